@@ -1,0 +1,50 @@
+"""Small linear algebra written as SQL formulas, so that it runs per series inside the JVM."""
+
+from collections.abc import Mapping, Sequence
+
+
+def solve_symmetric(
+    matrix: Sequence[Sequence[str]], right: Sequence[str], unknowns: Sequence[str]
+) -> dict[str, str]:
+    """Formulas that solve ``matrix @ unknowns = right`` for a positive definite matrix.
+
+    The result names the intermediate values first and the unknowns last, ready for
+    ``with_formulas``. Elimination stays accurate for nearly collinear columns, where determinants
+    would cancel. An unknown whose pivot vanishes is 0.
+    """
+    size = len(unknowns)
+    rows = [[f"({entry})" for entry in (*row, value)] for row, value in zip(matrix, right)]
+    formulas = {}
+    for pivot in range(size):
+        for row in range(pivot + 1, size):
+            factor = f"coalesce(try_divide({rows[pivot][row]}, {rows[pivot][pivot]}), 0)"
+            for column in range(row, size + 1):
+                name = f"{unknowns[row]}_pivot{pivot}_{column}"
+                formulas[name] = f"{rows[row][column]} - {factor} * {rows[pivot][column]}"
+                rows[row][column] = name
+    for row in reversed(range(size)):
+        known = "".join(f" - {rows[row][later]} * {unknowns[later]}" for later in range(row + 1, size))
+        formulas[unknowns[row]] = f"coalesce(try_divide({rows[row][size]}{known}, {rows[row][row]}), 0)"
+    return formulas
+
+
+def roll_forward(recent: str, inputs: str, weights: Mapping[int, str]) -> str:
+    """A formula that continues an autoregression, feeding on its own results.
+
+    Each new value is the next element of the array ``inputs`` plus, for every lag in ``weights``,
+    the weight times the value that many places back. ``recent`` holds exactly as many starting
+    values as the longest lag. The result holds the new values only.
+    """
+    feedback = " + ".join(f"{weight} * try_element_at(path, -{lag})" for lag, weight in weights.items())
+    return f"""aggregate(
+        {inputs},
+        CAST({recent} AS ARRAY<DOUBLE>),
+        (path, given) -> concat(path, array(given + {feedback})),
+        path -> slice(path, {max(weights) + 1}, size(path)))"""
+
+
+def error_growth(steps: int, weights: Mapping[int, str]) -> str:
+    """A formula for the variance of an autoregression at each step ahead, relative to that of one step."""
+    impulse = f"concat(array(1D), array_repeat(0D, {steps - 1}))"
+    response = roll_forward(f"array_repeat(0D, {max(weights)})", impulse, weights)
+    return roll_forward("array(0D)", f"transform({response}, echo -> echo * echo)", {1: "1"})

@@ -1,0 +1,22 @@
+"""Divide each series into an earlier and a later part. The input has one row per series and hour."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from gridweek.functions.clock import hours_between
+from gridweek.operators.timeline import last_hour
+from gridweek.settings import HORIZON, RUNUP
+
+TRAIN, TEST = "train", "test"
+
+
+def with_holdout(hours: DataFrame, test_rows: int = HORIZON) -> DataFrame:
+    """Add ``rows_from_end`` and ``split``. The test set counts rows, so gaps stretch it over more hours."""
+    ranked = hours.withColumn("rows_from_end", F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("time"))))
+    return ranked.withColumn("split", F.when(F.col("rows_from_end") <= test_rows, TEST).otherwise(TRAIN))
+
+
+def with_recency(hours: DataFrame) -> DataFrame:
+    """Add ``series_end`` and ``recent``, which is true in the 28 days that end with the series' last hour."""
+    ended = hours.withColumn("series_end", last_hour())
+    return ended.withColumn("recent", hours_between("time", "series_end") < RUNUP)
