@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridweek.functions.arrays import median
 from gridweek.functions.columns import named
 from gridweek.models import regression
-from gridweek.operators.timeline import Timeline
+from gridweek.operators.panel import OBSERVED_HOURS, Panel
 from gridweek.settings import TARGET
 
 # Turns a median absolute deviation into a standard deviation, for normal errors.
@@ -14,17 +15,16 @@ _SMALLEST_MAD = 1e-6
 _TIE = 1e-9
 
 
-def explain(timeline: Timeline) -> DataFrame:
+def explain(panel: Panel) -> DataFrame:
     """Split each day of the regression's forecast into the usual level and one effect per covariate."""
     effects = {
-        f"{name.removeprefix('coef_')}_effect": f"avg({regression.effect(name, covariate)})"
-        for name, covariate in regression.TERMS.items()
+        f"{name.removeprefix('coef_')}_effect": f"coefficients[{index}] * deviations[{index}][t]"
+        for index, name in enumerate(regression.TERMS)
     }
-    return (
-        regression.with_fit(timeline.fittable())
-        .rows.where("step > 0 AND covered")
-        .groupBy(*timeline.keys, F.to_date("time").alias("forecast_day"))
-        .agg(*named(n_hours="int(count(*))", baseline=f"first(mean_{TARGET})", **effects, day_mean="avg(expected)"))
+    hours = regression.with_fit(panel.fittable().where("covered")).horizon("level", **effects, day_mean="expected[t]")
+    return hours.groupBy(*panel.keys, F.to_date("time").alias("forecast_day")).agg(
+        *named(n_hours="int(count(*))", baseline="first(level)"),
+        *(F.avg(name).alias(name) for name in (*effects, "day_mean")),
     )
 
 
@@ -48,14 +48,18 @@ def cleanest_windows(forecasts: DataFrame, length: int = 3) -> DataFrame:
     return days.where("window_start IS NOT NULL")
 
 
-def outliers(timeline: Timeline, threshold: float = 4) -> DataFrame:
+def outliers(panel: Panel, threshold: float = 4) -> DataFrame:
     """The observed hours whose residual lies more than ``threshold`` robust deviations from the usual one."""
     hours = (
-        regression.with_fit(timeline.fittable())
-        .where("actual IS NOT NULL")
-        .per_series(centre="percentile(residual, 0.5)")
-        .per_series(deviation="percentile(abs(residual - centre), 0.5)")
-        .per_row(score=f"try_divide(residual - centre, {_MAD_TO_SIGMA} * deviation)")
-        .where(f"deviation >= {_SMALLEST_MAD} AND abs(score) > {threshold}")
+        regression.with_fit(panel.fittable())
+        .add(misses=f"transform({OBSERVED_HOURS}, t -> actual[t] - expected[t])")
+        .add(usual_miss=median("misses"))
+        .add(deviation=median("transform(misses, miss -> abs(miss - usual_miss))"))
+        .where(f"deviation >= {_SMALLEST_MAD}")
+        .past(
+            **{TARGET: "actual[t]"},
+            expected="expected[t]",
+            score=f"(actual[t] - expected[t] - usual_miss) / ({_MAD_TO_SIGMA} * deviation)",
+        )
     )
-    return hours.rows.select(*timeline.keys, "time", TARGET, "expected", "score")
+    return hours.where(F.abs("score") > threshold).drop("step")

@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from gridweek.functions.columns import ColumnOrName, as_column
 
+# Days of the week count from 0 on Monday.
+SATURDAY = 5
+HOURS_PER_WEEK = 7 * 24
+
 _EPOCH = date(1970, 1, 1)
-_SATURDAY = 5
 
 
 def midnight(day: ColumnOrName | date) -> Column:
@@ -37,9 +40,14 @@ def from_epoch_seconds(seconds: ColumnOrName) -> Column:
     return F.timestamp_add("SECOND", seconds, midnight(_EPOCH))
 
 
+def epoch_hour(time: ColumnOrName) -> Column:
+    """The number of an hour, counted from the start of 1970."""
+    return hours_between(midnight(_EPOCH), time)
+
+
 def is_weekend(time: ColumnOrName) -> Column:
     """True from Saturday 00:00 through Sunday 23:59."""
-    return F.weekday(time) >= _SATURDAY
+    return F.weekday(time) >= SATURDAY
 
 
 def within_days(time: ColumnOrName, day: ColumnOrName | date, before: int, after: int) -> Column:

@@ -1,6 +1,6 @@
 """Small helpers for building column expressions."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -10,16 +10,17 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
-def with_formulas(frame: DataFrame, /, **formulas: str) -> DataFrame:
-    """Add columns written as SQL. A formula may use the ones before it."""
-    return frame.selectExpr("*", *(f"{formula} AS {name}" for name, formula in formulas.items()))
-
-
 def named(**formulas: str) -> list[Column]:
     """Turn SQL formulas into aliased columns, for ``select`` or ``agg``."""
     return [F.expr(f"{formula} AS {name}") for name, formula in formulas.items()]
 
 
+def struct_of(**fields: str) -> str:
+    """A SQL formula for a struct with these fields."""
+    entries = (f"'{name}', {formula}" for name, formula in fields.items())
+    return f"named_struct({', '.join(entries)})"
+
+
 def double(value: float) -> str:
     """A SQL literal that is read as exactly this double rather than as a decimal."""
     return f"{float(value)!r}D"

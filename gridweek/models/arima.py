@@ -1,6 +1,6 @@
 """Seasonal ARIMA with its orders chosen per series, after Hyndman and Khandakar (2008).
 
-Windows decide how to difference each series: by the day if its daily cycle is strong, and by the
+A series is differenced by the day if its daily cycle is strong, and by the
 hour if the KPSS test still rejects a steady level. A stepwise search by corrected AIC then picks the
 other orders. Candidates are fitted in the frequency domain (Whittle, 1953), where filtering is a
 multiplication, so the search never loops over hours.
@@ -9,11 +9,10 @@ multiplication, so the search never loops over hours.
 from functools import cache, reduce
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
 
 from gridweek.functions.kernels import series_udf
 from gridweek.models.base import Model
-from gridweek.operators.timeline import Timeline, past_values
+from gridweek.operators.panel import Panel
 from gridweek.settings import HORIZON, MIN_HISTORY, SEASON, TARGET
 
 # A model has four factors, in this order: AR, MA, seasonal AR and seasonal MA.
@@ -36,47 +35,20 @@ class Arima(Model):
     """Forecasts from the series' own past alone. ``orders`` reads like ``(1,0,1)(0,1,1)``."""
 
     name = "arima"
-    summaries = {
-        "past": past_values(TARGET),
-        "by_day": "first(seasonal)",
-        "by_hour": f"""coalesce(
-            try_divide(avg(drift * drift) / count(swing), avg(burst * burst) / {_KPSS_WINDOW})
-            > {_KPSS_CRITICAL_VALUE}, false)""",
-    }
-    mean = "chosen.path[step - 1]"
-    sigma = "chosen.sigmas[step - 1]"
-    details = {"orders": "chosen.orders"}
-
-    def prepare(self, timeline: Timeline) -> Timeline:
-        in_order = timeline.series().orderBy("step")
-        return (
-            timeline.over(in_order.rowsBetween(-SEASON // 2, SEASON // 2 - 1), day_level=f"avg({TARGET})")
-            .per_hour_of_day(cycle=f"avg({TARGET} - day_level)")
-            .per_series(
-                with_cycle=f"var_pop({TARGET} - day_level)", without_cycle=f"var_pop({TARGET} - day_level - cycle)"
-            )
-            .with_lags(TARGET, [SEASON], prefix="lag")
-            .per_row(
-                seasonal=f"without_cycle < (1 - {_STRONG_SEASON}) * with_cycle",
-                deseasoned=f"{TARGET} - IF(seasonal, lag_{SEASON}, 0)",
-            )
-            .per_series(mean_deseasoned="avg(deseasoned)")
-            .per_row(swing="deseasoned - mean_deseasoned")
-            .over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow), swings="sum(swing)")
-            .with_lags("swings", [_KPSS_WINDOW], prefix="swings")
-            # Squared sums over a sliding window estimate the long-run variance with Bartlett weights.
-            .per_row(drift="IF(swing IS NULL, NULL, swings)", burst=f"drift - swings_{_KPSS_WINDOW}")
-        )
-
-    def extrapolate(self, series: DataFrame) -> DataFrame:
+    hourly = {"arima_mean": "chosen.path[step - 1]", "arima_sigma": "chosen.sigmas[step - 1]", "orders": "chosen.orders"}
+    details = ("orders",)
+
+    def prepare(self, panel: Panel) -> Panel:
         choose = series_udf(_choose_and_forecast, "orders string, path array<double>, sigmas array<double>")
-        return series.withColumn("chosen", choose("past", "by_hour", "by_day"))
+        return panel.add_column("chosen", choose(TARGET))
 
 
-def _choose_and_forecast(values: np.ndarray, by_hour: bool, by_day: bool) -> tuple:
+def _choose_and_forecast(values: np.ndarray) -> tuple:
     if len(values) < MIN_HISTORY:
         return None, None, None
-    differencing = np.convolve(_polynomial([1] * int(by_hour), 1), _polynomial([1] * int(by_day), SEASON))
+    by_day = _has_strong_cycle(values)
+    by_hour = _drifts(values[SEASON:] - values[:-SEASON] if by_day else values)
+    differencing = np.convolve(_polynomial([1] * by_hour, 1), _polynomial([1] * by_day, SEASON))
     level = values.mean()
     stationary = np.convolve(values - level, differencing, "valid")
     factors, shocks = _search(stationary)
@@ -89,6 +61,20 @@ def _choose_and_forecast(values: np.ndarray, by_hour: bool, by_day: bool) -> tup
     return f"({p},{int(by_hour)},{q})({seasonal_p},{int(by_day)},{seasonal_q})", path, sigmas
 
 
+def _has_strong_cycle(values: np.ndarray) -> bool:
+    """Whether the hour of the day explains most of how values differ from their day's mean."""
+    days = values[len(values) % SEASON :].reshape(-1, SEASON)
+    within_days = days - days.mean(axis=1, keepdims=True)
+    return bool(within_days.mean(axis=0).var() > _STRONG_SEASON * within_days.var() + _NO_VARIANCE)
+
+
+def _drifts(values: np.ndarray) -> bool:
+    """The KPSS test. Squared sums over a sliding window give the long-run variance with Bartlett weights."""
+    swings = values - values.mean()
+    long_run = np.sum(np.convolve(swings, np.ones(_KPSS_WINDOW)) ** 2) / _KPSS_WINDOW
+    return bool(np.mean(swings.cumsum() ** 2) > _KPSS_CRITICAL_VALUE * long_run + _NO_VARIANCE)
+
+
 def _polynomial(weights: np.ndarray, lag_unit: int) -> np.ndarray:
     """The coefficients of ``1 - w1 B^unit - w2 B^(2 unit) - ...``."""
     coefficients = np.zeros(len(weights) * lag_unit + 1)

@@ -1,12 +1,13 @@
-"""What a model is, and how any number of them forecast together in one pass over a timeline."""
+"""What a model is, and how any number of them forecast together in one pass over a panel."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from statistics import NormalDist
 
 from pyspark.sql import DataFrame
 
-from gridweek.functions.columns import double, named, with_formulas
-from gridweek.operators.timeline import Timeline
+from gridweek.functions.columns import double, named, struct_of
+from gridweek.operators.panel import Panel
 from gridweek.settings import DECILES, MIN_HISTORY
 
 FORECAST_COLUMNS = ("mean", *DECILES)
@@ -14,75 +15,54 @@ FORECAST_COLUMNS = ("mean", *DECILES)
 _HOUR_COLUMNS = ("time", "step", "actual", "covered")
 
 
-class Model:
-    """A model states its work in up to four stages, and ``forecast`` runs each stage for all models.
-
-    1. ``prepare`` adds columns to every hour of the timeline, through windows over the series.
-    2. ``summaries`` are aggregates that condense a series to one row, for what no window can do.
-    3. ``extrapolate`` works on that row; recurrences go here.
-    4. ``predict`` works on the hours of the horizon. They hold the columns named in ``hourly`` and
-       those of stages 2 and 3, which the formulas ``mean`` and ``sigma`` then turn into the forecast.
-    """
+class Model(ABC):
+    """A model works in two stages: once per series, and then once per hour of the horizon."""
 
     name: str
     needs_covariates = False
-    hourly: Sequence[str] = ()
-    summaries: Mapping[str, str] = {}
 
-    mean: str
-    sigma: str
+    # Formulas for each horizon hour, over the columns that ``prepare`` added. They, or ``predict``
+    # after them, must give ``<name>_mean`` and ``<name>_sigma``.
+    hourly: Mapping[str, str]
     # How many sigmas each decile lies from the mean.
     spread: Mapping[str, str] = {name: double(NormalDist().inv_cdf(level)) for name, level in DECILES.items()}
-    # What else the forecast tells about the fit.
-    details: Mapping[str, str] = {}
-
-    def prepare(self, timeline: Timeline) -> Timeline:
-        return timeline
+    # The hourly columns that tell more about the fit.
+    details: Sequence[str] = ()
 
-    def extrapolate(self, series: DataFrame) -> DataFrame:
-        return series
+    @abstractmethod
+    def prepare(self, panel: Panel) -> Panel:
+        """Add what the model derives from each series."""
 
     def predict(self, horizon: DataFrame) -> DataFrame:
+        """Do the work on the hourly columns that formulas cannot."""
         return horizon
 
 
-def forecast(timeline: Timeline, models: Sequence[Model], keep: Sequence[str] = ()) -> DataFrame:
+def forecast(panel: Panel, models: Sequence[Model], keep: Sequence[str] = ()) -> DataFrame:
     """One row per series with a target and hour of its horizon, with a struct column per model.
 
     Each struct holds ``mean``, ``sigma``, the deciles and the model's details. A series that is too
     short to fit repeats its last value. No model adds a shuffle or a join.
     """
-    timeline = timeline.with_target()
+    panel = panel.with_target()
     for model in models:
-        timeline = model.prepare(timeline)
-    horizon = _summarised_horizon(timeline, models, keep)
+        panel = model.prepare(panel)
+    hourly = {name: formula for model in models for name, formula in model.hourly.items()}
+    horizon = panel.horizon("n_hours", "last_value", "covered", *keep, actual="actual[t]", **hourly)
     for model in models:
         horizon = model.predict(horizon)
+    return horizon.select(*panel.keys, *_HOUR_COLUMNS, *keep, *named(**{model.name: _result(model) for model in models}))
 
-    fitted = f"n_hours >= {MIN_HISTORY}"
-    moments, structs = {}, {}
-    for model in models:
-        mean, sigma = f"{model.name}_mean", f"{model.name}_sigma"
-        moments[mean] = f"IF({fitted}, {model.mean}, last_value)"
-        moments[sigma] = f"IF({fitted}, {model.sigma}, 0D)"
-        structs[model.name] = _struct(
-            mean=mean,
-            sigma=sigma,
-            **{decile: f"{mean} + {sigmas} * {sigma}" for decile, sigmas in model.spread.items()},
-            **{detail: f"IF({fitted}, {formula}, NULL)" for detail, formula in model.details.items()},
-        )
-    return with_formulas(horizon, **moments).select(*timeline.keys, *_HOUR_COLUMNS, *keep, *named(**structs))
-
-
-def forecast_alone(timeline: Timeline, model: Model) -> DataFrame:
+
+def forecast_alone(panel: Panel, model: Model) -> DataFrame:
     """``forecast`` for a single model, with its struct unpacked into columns."""
-    return forecast(timeline, [model]).select(*timeline.keys, *_HOUR_COLUMNS, f"{model.name}.*")
+    return forecast(panel, [model]).select(*panel.keys, *_HOUR_COLUMNS, f"{model.name}.*")
 
 
 def stack(forecasts: DataFrame, names: Sequence[str]) -> DataFrame:
     """Turn the struct columns of the named models into a row each, with ``model_name``."""
     rows = (
-        _struct(model_name=f"'{name}'", **{column: f"`{name}`.{column}" for column in FORECAST_COLUMNS})
+        struct_of(model_name=f"'{name}'", **{column: f"`{name}`.{column}" for column in FORECAST_COLUMNS})
         for name in names
     )
     return forecasts.selectExpr("*", f"inline(array({', '.join(rows)}))").drop(*names)
@@ -94,21 +74,15 @@ def with_blend(forecasts: DataFrame, weights: Mapping[str, float], name: str) ->
         column: " + ".join(f"{double(weight)} * `{model}`.{column}" for model, weight in weights.items() if weight)
         for column in FORECAST_COLUMNS
     }
-    return with_formulas(forecasts, **{name: _struct(**sums)})
+    return forecasts.select("*", *named(**{name: struct_of(**sums)}))
 
 
-def _summarised_horizon(timeline: Timeline, models: Sequence[Model], keep: Sequence[str]) -> DataFrame:
-    summaries = {name: formula for model in models for name, formula in model.summaries.items()}
-    if not summaries:
-        return timeline.rows.where("step > 0")
-    # The week of horizon rows rides along in the summary, which saves joining it back.
-    carried = {*_HOUR_COLUMNS, "n_hours", "last_value", *keep, *(name for model in models for name in model.hourly)}
-    week = f"collect_list(IF(step > 0, struct({', '.join(sorted(carried))}), NULL))"
-    series = timeline.rows.groupBy(*timeline.keys).agg(*named(horizon=week, **summaries))
-    for model in models:
-        series = model.extrapolate(series)
-    return series.selectExpr("*", "inline(horizon)")
-
-
-def _struct(**fields: str) -> str:
-    return f"struct({', '.join(f'{formula} AS {name}' for name, formula in fields.items())})"
+def _result(model: Model) -> str:
+    fitted = f"n_hours >= {MIN_HISTORY}"
+    mean, sigma = f"IF({fitted}, {model.name}_mean, last_value)", f"IF({fitted}, {model.name}_sigma, 0D)"
+    return struct_of(
+        mean=mean,
+        sigma=sigma,
+        **{decile: f"{mean} + {sigmas} * {sigma}" for decile, sigmas in model.spread.items()},
+        **{detail: f"IF({fitted}, {detail}, NULL)" for detail in model.details},
+    )

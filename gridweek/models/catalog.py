@@ -10,10 +10,10 @@ from gridweek.models.neural import Neural
 from gridweek.models.recursive import Recursive
 from gridweek.models.regression import Regression
 from gridweek.models.seasonal_naive import SeasonalNaive
-from gridweek.models.shared import SharedModel, training_examples
+from gridweek.models.shared import SharedModel, staged_features, training_examples
 from gridweek.models.smoothing import ExponentialSmoothing
 from gridweek.models.theta import Theta
-from gridweek.operators.timeline import Timeline
+from gridweek.operators.panel import Panel
 
 MODEL_TYPES: dict[str, type[Model]] = {
     kind.name: kind
@@ -43,11 +43,14 @@ def without(names: Iterable[str], excluded: Collection[str]) -> list[str]:
     return remaining
 
 
-def build_models(names: Iterable[str], timeline: Timeline) -> list[Model]:
-    """The named models, ready to forecast. Shared ones are first trained on the past of ``timeline``."""
+def trained(names: Iterable[str], panel: Panel) -> tuple[Panel, list[Model]]:
+    """The named models, and the panel for them to forecast. Shared models are first trained on its past."""
     kinds = [_model_type(name) for name in names]
-    examples = training_examples(timeline) if any(issubclass(kind, SharedModel) for kind in kinds) else None
-    return [kind.fit(examples) if issubclass(kind, SharedModel) else kind() for kind in kinds]
+    if not any(issubclass(kind, SharedModel) for kind in kinds):
+        return panel, [kind() for kind in kinds]
+    panel = staged_features(panel)
+    with training_examples(panel) as examples:
+        return panel, [kind.fit(examples) if issubclass(kind, SharedModel) else kind() for kind in kinds]
 
 
 def _model_type(name: str) -> type[Model]:

@@ -7,7 +7,8 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridweek.models.shared import WEEK_AHEAD_FEATURES, SharedModel, in_shards
+from gridweek.functions.columns import named
+from gridweek.models.shared import FEATURES, PROFILE, SharedModel
 from gridweek.storage.versions import Version
 
 # Trees approach a straight line slowly, and every level of every tree is a pass over the examples.
@@ -20,26 +21,26 @@ class Direct(SharedModel):
     """One ensemble of trees for all series. No prediction feeds another."""
 
     name = "direct"
-    hourly = ("profile", "scale", *WEEK_AHEAD_FEATURES)
-    mean = f"profile + scale * ({_PERSISTENCE} + correction)"
-    sigma = "scale"
+    hourly = PROFILE | FEATURES
 
     def __init__(self, trees: GBTRegressionModel | None):
         """Without trees, which happens when there was nothing to learn from, nothing is corrected."""
         self.trees = trees
 
     @classmethod
-    def fit(cls, examples: DataFrame) -> Self:
-        n_examples = examples.count()
-        if not n_examples:
+    def fit(cls, examples: DataFrame | None) -> Self:
+        if examples is None:
             return cls(None)
-        labelled = in_shards(examples, n_examples).withColumn("label", F.expr(f"surprise - {_PERSISTENCE}"))
+        labelled = examples.withColumn("label", F.expr(f"surprise - {_PERSISTENCE}"))
         return cls(GBTRegressor(predictionCol="correction", **_BOOSTING).fit(_with_vector(labelled)))
 
     def predict(self, horizon: DataFrame) -> DataFrame:
         if self.trees is None:
-            return horizon.withColumn("correction", F.lit(0.0))
-        return self.trees.transform(_with_vector(horizon)).drop("features")
+            horizon = horizon.withColumn("correction", F.lit(0.0))
+        else:
+            horizon = self.trees.transform(_with_vector(horizon))
+        mean = f"profile + scale * ({_PERSISTENCE} + correction)"
+        return horizon.select("*", *named(direct_mean=mean, direct_sigma="scale"))
 
     def save(self, version: Version) -> None:
         version.manifest[self.name] = {"has_trees": self.trees is not None}
@@ -53,4 +54,4 @@ class Direct(SharedModel):
 
 
 def _with_vector(hours: DataFrame) -> DataFrame:
-    return VectorAssembler(inputCols=list(WEEK_AHEAD_FEATURES), outputCol="features").transform(hours)
+    return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(hours)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridweek.functions.clock import add_hours, hours_between
-from gridweek.operators.split import with_recency
+from gridweek.operators.timeline import with_recency
 from gridweek.settings import DECILES, HORIZON, SEASON, TARGET
 
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from gridweek.evaluation import blending, scores
 from gridweek.models import regression
 from gridweek.models.base import Model, forecast, stack, with_blend
-from gridweek.models.catalog import DEFAULT_CANDIDATES, MODEL_TYPES, build_models
+from gridweek.models.catalog import DEFAULT_CANDIDATES, MODEL_TYPES, trained
 from gridweek.models.shared import SharedModel
-from gridweek.operators.timeline import FILLED_COVARIATES, Timeline, filled, held_out
+from gridweek.operators.panel import FILLED_COVARIATES, Panel, held_out, whole
 from gridweek.settings import TARGET
 from gridweek.storage.model_store import ModelStore
 from gridweek.storage.workspace import concurrently, stage
@@ -41,9 +41,8 @@ class Forecaster:
     def fit(cls, hours: DataFrame, candidates: Sequence[str] = DEFAULT_CANDIDATES) -> Self:
         """Fit the candidates on all but each series' last week, and blend them by their loss on that week."""
         hours = stage(hours.select("item_id", "time", TARGET, *FILLED_COVARIATES), "training-hours")
-        timeline = held_out(hours)
-        models = build_models(candidates, timeline)
-        validation = stage(forecast(timeline, models), "validation")
+        panel, models = trained(candidates, held_out(hours))
+        validation = stage(forecast(panel, models), "validation")
         weights = blending.best_weights(validation, candidates)
 
         contenders = stack(with_blend(validation, weights, ENSEMBLE), [*candidates, ENSEMBLE])
@@ -51,15 +50,15 @@ class Forecaster:
         entries = hours.sparkSession.range(1, numPartitions=1).select(F.explode(shares).alias("model_name", "weight"))
         results = entries.join(scores.pooled(contenders), "model_name", "left").fillna(0, ["n_series", "n_scored"])
         leaderboard = scores.ranked(results).select(*scores.LEADERBOARD_COLUMNS, "weight")
-        return cls(models, weights, regression.fit(filled(hours)), leaderboard)
+        return cls(models, weights, regression.fit(whole(hours)), leaderboard)
 
-    def predict(self, timeline: Timeline) -> DataFrame:
+    def predict(self, panel: Panel) -> DataFrame:
         """The blended ``mean`` and deciles for each horizon hour. Models without a share are not run."""
         models = [model for model in self.models if self.weights[model.name]]
         if any(model.name in _USES_COEFFICIENTS for model in models):
-            timeline = regression.with_stored_fit(timeline, self.coefficients)
-        blended = with_blend(forecast(timeline, models), self.weights, ENSEMBLE)
-        return blended.select(*timeline.keys, "time", "step", "actual", f"{ENSEMBLE}.*")
+            panel = regression.with_stored_fit(panel, self.coefficients)
+        blended = with_blend(forecast(panel, models), self.weights, ENSEMBLE)
+        return blended.select(*panel.keys, "time", "step", "actual", f"{ENSEMBLE}.*")
 
     def save(self, store: ModelStore) -> None:
         with store.saving(_KIND) as version:

@@ -7,31 +7,29 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
-from gridweek.functions.algebra import roll_forward
-from gridweek.functions.columns import double, with_formulas
-from gridweek.models.shared import LAG_FEATURES, SharedModel
-from gridweek.operators.timeline import Timeline, past_values
+from gridweek.functions.arrays import let, roll_forward, tail
+from gridweek.functions.columns import double, named, struct_of
+from gridweek.models.shared import FEATURES, LAG_FEATURES, SharedModel
+from gridweek.operators.panel import Panel, each_horizon_hour
 from gridweek.settings import HORIZON
 from gridweek.storage.versions import Version
 
-# Curvature and interactions, which the linear profile of a series leaves out.
-_PRODUCTS = {
-    "green_squared": "green_score * green_score",
-    "temperature_squared": "temperature_score * temperature_score",
-    "green_by_sine": "green_score * hour_sine",
-    "green_by_cosine": "green_score * hour_cosine",
-    "green_by_weekend": "green_score * weekend_score",
+# The inputs that are known in advance, each the product of some features. The products supply the
+# curvature and the interactions that the linear profile of a series leaves out.
+_KNOWN = {
+    "last_week": ("last_week",),
+    "green": ("green_score",),
+    "temperature": ("temperature_score",),
+    "hour_sine": ("hour_sine",),
+    "hour_cosine": ("hour_cosine",),
+    "week_phase": ("week_phase",),
+    "weekend": ("weekend_score",),
+    "green_squared": ("green_score", "green_score"),
+    "temperature_squared": ("temperature_score", "temperature_score"),
+    "green_by_sine": ("green_score", "hour_sine"),
+    "green_by_cosine": ("green_score", "hour_cosine"),
+    "green_by_weekend": ("green_score", "weekend_score"),
 }
-_KNOWN = (
-    "last_week",
-    "green_score",
-    "temperature_score",
-    "hour_sine",
-    "hour_cosine",
-    "week_phase",
-    "weekend_score",
-    *_PRODUCTS,
-)
 _INPUTS = (*LAG_FEATURES.values(), *_KNOWN)
 _RIDGE = 1e-3
 # Partial sums arrive in any order. Rounding hides the last bits, which depend on it.
@@ -46,38 +44,35 @@ class GlobalRecursive(SharedModel):
     """
 
     name = "global_recursive"
-    hourly = ("profile", "scale")
-    summaries = {
-        "last_surprises": past_values("coalesce(surprise, 0)", last=HORIZON),
-        "pushes": "sort_array(collect_list(IF(step > 0, struct(step, push), NULL))).push",
+    hourly = {
+        "global_recursive_mean": "profiles[t] + scale * next_surprises[step - 1]",
+        "global_recursive_sigma": "scale",
     }
-    mean = "profile + scale * next_surprises[step - 1]"
-    sigma = "scale"
 
     def __init__(self, weights: Mapping[str, float]):
         self.weights = dict(weights)
 
     @classmethod
-    def fit(cls, examples: DataFrame) -> Self:
-        if examples.isEmpty():
+    def fit(cls, examples: DataFrame | None) -> Self:
+        if examples is None:
             return cls(dict.fromkeys(("intercept", *_INPUTS), 0.0))
         assembler = VectorAssembler(inputCols=list(_INPUTS), outputCol="features")
         learner = LinearRegression(labelCol="surprise", solver="normal", regParam=_RIDGE)
-        fitted = learner.fit(assembler.transform(with_formulas(examples, **_PRODUCTS)))
+        known = named(**{name: " * ".join(factors) for name, factors in _KNOWN.items()})
+        fitted = learner.fit(assembler.transform(examples.select("surprise", *LAG_FEATURES.values(), *known)))
         weights = {"intercept": fitted.intercept, **dict(zip(_INPUTS, fitted.coefficients))}
         # Feedback whose sizes sum to more than 1 could make the forecast explode.
         damping = max(1.0, sum(abs(weights[lag]) for lag in LAG_FEATURES.values()))
         weights.update({lag: weights[lag] / damping for lag in LAG_FEATURES.values()})
         return cls({name: round(float(weight), _DECIMALS) for name, weight in weights.items()})
 
-    def prepare(self, timeline: Timeline) -> Timeline:
-        terms = [double(self.weights["intercept"]), *(f"{double(self.weights[name])} * {name}" for name in _KNOWN)]
-        return super().prepare(timeline).per_row(**_PRODUCTS, push=" + ".join(terms))
-
-    def extrapolate(self, series: DataFrame) -> DataFrame:
-        full_week = f"concat(array_repeat(0D, {HORIZON} - size(last_surprises)), last_surprises)"
+    def prepare(self, panel: Panel) -> Panel:
+        terms = [double(self.weights["intercept"])]
+        for name, factors in _KNOWN.items():
+            terms.append(" * ".join([double(self.weights[name]), *(f"feature.{factor}" for factor in factors)]))
+        pushes = each_horizon_hour(let("feature", struct_of(**FEATURES), " + ".join(terms)))
         feedback = {lag: double(self.weights[name]) for lag, name in LAG_FEATURES.items()}
-        return with_formulas(series, next_surprises=roll_forward(full_week, "pushes", feedback))
+        return super().prepare(panel).add(next_surprises=roll_forward(tail("surprises", HORIZON), pushes, feedback))
 
     def save(self, version: Version) -> None:
         version.manifest[self.name] = self.weights

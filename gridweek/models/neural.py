@@ -16,13 +16,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridweek.functions.columns import named
 from gridweek.functions.kernels import matrix_udf
-from gridweek.models.shared import WEEK_AHEAD_FEATURES, SharedModel, in_shards
+from gridweek.models.shared import FEATURES, PROFILE, SharedModel
 from gridweek.settings import DECILES
 from gridweek.storage.versions import Version
 
-_WIDTHS = (len(WEEK_AHEAD_FEATURES), 32, 32, len(DECILES))
+_WIDTHS = (len(FEATURES), 32, 32, len(DECILES))
 _LEVELS = np.array(list(DECILES.values()))
+_MEAN_OUTPUT = f"outputs[{len(DECILES)}]"
 
 # The learning rate of each epoch.
 _SCHEDULE = (0.01, 0.008, 0.006, 0.004, 0.002)
@@ -34,34 +36,28 @@ class Neural(SharedModel):
     """Unlike the other models it can give skewed bands, and bands that depend on the weather."""
 
     name = "neural"
-    hourly = ("profile", "scale", *WEEK_AHEAD_FEATURES)
-    mean = "profile + scale * outputs_mean"
-    sigma = "scale"
-    spread = {decile: f"(outputs[{index}] - outputs_mean)" for index, decile in enumerate(DECILES)}
+    hourly = PROFILE | FEATURES
+    spread = {decile: f"(outputs[{index}] - {_MEAN_OUTPUT})" for index, decile in enumerate(DECILES)}
 
     def __init__(self, weights: Sequence[float]):
         self.weights = np.asarray(weights)
 
     @classmethod
-    def fit(cls, examples: DataFrame) -> Self:
-        weights, n_examples = _initial_weights(), examples.count()
-        if not n_examples:
+    def fit(cls, examples: DataFrame | None) -> Self:
+        weights = _initial_weights()
+        if examples is None:
             return cls(weights)
-        shards = in_shards(examples, n_examples).select("surprise", *WEEK_AHEAD_FEATURES).persist()
-        try:
-            for rate in _SCHEDULE:
-                copies = shards.mapInPandas(partial(_train_shard, weights, rate), "index int, weight double, seen long")
-                # Decimals add up exactly, so the order in which shards finish does not matter.
-                mean = F.expr("double(sum(CAST(weight * seen AS DECIMAL(28, 10))) / sum(seen))")
-                weights = np.array([weight for _, weight in sorted(copies.groupBy("index").agg(mean).collect())])
-        finally:
-            shards.unpersist()
+        shards = examples.select("surprise", *FEATURES)
+        # Decimals add up exactly, so the order in which shards finish does not matter.
+        mean = F.expr("double(sum(CAST(weight * seen AS DECIMAL(28, 10)))) / sum(seen)")
+        for rate in _SCHEDULE:
+            copies = shards.mapInPandas(partial(_train_shard, weights, rate), "index int, weight double, seen long")
+            weights = np.array([weight for _, weight in sorted(copies.groupBy("index").agg(mean).collect())])
         return cls(weights)
 
     def predict(self, horizon: DataFrame) -> DataFrame:
-        horizon = horizon.withColumn("outputs", matrix_udf(partial(_deciles, self.weights))(*WEEK_AHEAD_FEATURES))
-        total = " + ".join(f"outputs[{index}]" for index in range(len(DECILES)))
-        return horizon.withColumn("outputs_mean", F.expr(total) / len(DECILES))
+        horizon = horizon.withColumn("outputs", matrix_udf(partial(_deciles, self.weights))(*FEATURES))
+        return horizon.select("*", *named(neural_mean=f"profile + scale * {_MEAN_OUTPUT}", neural_sigma="scale"))
 
     def save(self, version: Version) -> None:
         version.manifest[self.name] = self.weights.tolist()
@@ -98,8 +94,9 @@ def _activations(layers: Sequence[np.ndarray], features: np.ndarray) -> list[np.
 
 
 def _deciles(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """The outputs in rising order, so that deciles never cross."""
-    return np.sort(_activations(_layers(weights), features)[-1], axis=1)
+    """The outputs in rising order, so that deciles never cross, followed by their mean."""
+    outputs = np.sort(_activations(_layers(weights), features)[-1], axis=1)
+    return np.column_stack([outputs, outputs.mean(axis=1)])
 
 
 def _gradient(layers: Sequence[np.ndarray], features: np.ndarray, labels: np.ndarray) -> np.ndarray:

@@ -8,29 +8,27 @@ from pyspark.sql import functions as F
 
 from gridweek.functions.kernels import series_udf
 from gridweek.models.regression import PARAMETERS, TERMS
-from gridweek.operators.timeline import Timeline
+from gridweek.operators.panel import OBSERVED_HOURS, Panel
 from gridweek.settings import MIN_HISTORY, TARGET
 
+_COLUMNS = (TARGET, *TERMS.values())
 _MAX_ITERATIONS = 100
 _RELATIVE_GAP = 1e-6
 _ABSOLUTE_GAP = 1e-12
 _RANK_TOLERANCE = 1e-9
 
 
-def fit(timeline: Timeline, percents: Sequence[int] = (10, 50, 90)) -> DataFrame:
+def fit(panel: Panel, percents: Sequence[int] = (10, 50, 90)) -> DataFrame:
     """Per series and ``level_pct``, the parameters with the least pinball loss on the observed hours."""
-    columns = (TARGET, *TERMS.values())
-    hour = F.struct("step", *(F.col(name).cast("double").alias(name) for name in columns))
-    series = (
-        timeline.rows.where("actual IS NOT NULL")
-        .groupBy(*timeline.keys)
-        .agg(F.count("*").alias("n_hours"), F.sort_array(F.collect_list(hour)).alias("hours"))
-        .where(F.col("n_hours") >= MIN_HISTORY)
-        .withColumn("level_pct", F.explode(F.lit(list(percents))))
+    samples = (
+        panel.add(observed=OBSERVED_HOURS)
+        .where(f"size(observed) >= {MIN_HISTORY}")
+        .add(**{f"seen_{name}": f"transform(observed, t -> {name}[t])" for name in _COLUMNS})
+        .add_column("level_pct", F.explode(F.lit(list(percents))))
     )
     solve = series_udf(_fit_level, ", ".join(f"{name} double" for name in (*PARAMETERS, "pinball")))
-    solved = series.withColumn("solution", solve(F.col("level_pct") / 100, *(f"hours.{name}" for name in columns)))
-    return solved.select(*timeline.keys, "level_pct", "n_hours", "solution.*")
+    solved = samples.add_column("solution", solve(F.col("level_pct") / 100, *(f"seen_{name}" for name in _COLUMNS)))
+    return solved.rows.selectExpr(*panel.keys, "level_pct", "bigint(size(observed)) AS n_hours", "solution.*")
 
 
 def _fit_level(level: float, target: np.ndarray, *covariates: np.ndarray) -> tuple:

@@ -1,16 +1,20 @@
 """The covariate regression, with its residuals rolled forward hour by hour."""
 
-from pyspark.sql import DataFrame
-
-from gridweek.functions.algebra import error_growth, roll_forward, solve_symmetric
-from gridweek.functions.columns import with_formulas
+from gridweek.functions.arrays import (
+    error_growth,
+    least_squares,
+    let,
+    roll_forward,
+    root_mean_square,
+    tail,
+    weighted_sum,
+)
 from gridweek.models import regression
 from gridweek.models.base import Model
-from gridweek.operators.timeline import Timeline, past_values
+from gridweek.operators.panel import Panel
 from gridweek.settings import HORIZON, SEASON
 
-_HOUR_AGO, _DAY_AGO = "residual_1", f"residual_{SEASON}"
-_FEEDBACK = {1: "hour_weight", SEASON: "day_weight"}
+_LAGS = (1, SEASON)
 _RIDGE = "1e-9"
 
 
@@ -19,40 +23,24 @@ class Recursive(Model):
 
     name = "recursive"
     needs_covariates = True
-    hourly = ("expected",)
-    summaries = {
-        "hour_weight": "first(stable_hour)",
-        "day_weight": "first(stable_day)",
-        "step_variance": f"avg(pow(residual - stable_hour * {_HOUR_AGO} - stable_day * {_DAY_AGO}, 2))",
-        "last_residuals": past_values("residual", last=SEASON),
+    hourly = {
+        "recursive_mean": "expected[t] + next_residuals[step - 1]",
+        "recursive_sigma": "step_rmse * sqrt(residual_growth[step - 1])",
     }
-    mean = "expected + next_residuals[step - 1]"
-    sigma = "sqrt(step_variance * residual_growth[step - 1])"
 
-    def prepare(self, timeline: Timeline) -> Timeline:
-        matrix = [[f"hour_hour + {_RIDGE}", "hour_day"], ["hour_day", f"day_day + {_RIDGE}"]]
+    def prepare(self, panel: Panel) -> Panel:
+        current, *earlier = (f"slice(residuals, {SEASON + 1 - lag}, greatest(n_hours - {SEASON}, 0))" for lag in (0, *_LAGS))
+        lagged = f"array({', '.join(earlier)})"
+        # Weights whose sizes sum to more than 1 could make the forecast explode.
+        damped = "transform(free, weight -> weight / greatest(1, abs(free[0]) + abs(free[1])))"
+        feedback = {lag: f"lag_weights[{index}]" for index, lag in enumerate(_LAGS)}
         return (
-            regression.with_fit(timeline)
-            .with_lags("residual", list(_FEEDBACK), prefix="residual")
-            .per_series(
-                hour_hour=f"sum(IF({_DAY_AGO} IS NULL, NULL, {_HOUR_AGO} * {_HOUR_AGO}))",
-                hour_day=f"sum({_HOUR_AGO} * {_DAY_AGO})",
-                day_day=f"sum({_DAY_AGO} * {_DAY_AGO})",
-                hour_now=f"sum(IF({_DAY_AGO} IS NULL, NULL, {_HOUR_AGO} * residual))",
-                day_now=f"sum({_DAY_AGO} * residual)",
-            )
-            .per_row(
-                **solve_symmetric(matrix, ["hour_now", "day_now"], ["free_hour", "free_day"]),
-                # Weights whose sizes sum to more than 1 could make the forecast explode.
-                damping="greatest(1, abs(free_hour) + abs(free_day))",
-                stable_hour="free_hour / damping",
-                stable_day="free_day / damping",
+            regression.with_fit(panel)
+            .add(residuals=regression.RESIDUALS)
+            .add(lag_weights=let("free", least_squares(lagged, current, ridge=_RIDGE), damped))
+            .add(
+                step_rmse=root_mean_square(weighted_sum(current, lagged, "transform(lag_weights, weight -> -weight)")),
+                next_residuals=roll_forward(tail("residuals", SEASON), f"array_repeat(0D, {HORIZON})", feedback),
+                residual_growth=error_growth(HORIZON, feedback),
             )
         )
-
-    def extrapolate(self, series: DataFrame) -> DataFrame:
-        return with_formulas(
-            series,
-            next_residuals=roll_forward("last_residuals", f"array_repeat(0D, {HORIZON})", _FEEDBACK),
-            residual_growth=error_growth(HORIZON, _FEEDBACK),
-        )

@@ -1,83 +1,59 @@
-"""Least squares of the target on the known covariates, per series, solved from window moments."""
+"""Least squares of the target on the known covariates, per series."""
 
-from collections.abc import Mapping
 from dataclasses import replace
-from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
 
-from gridweek.functions.algebra import solve_symmetric
+from gridweek.functions.arrays import dot, least_squares, mean, root_mean_square, weighted_sum
 from gridweek.functions.columns import named
 from gridweek.models.base import Model
-from gridweek.operators.timeline import Timeline
+from gridweek.operators.panel import Panel
 from gridweek.settings import TARGET
 
 # Each coefficient and its covariate.
 TERMS = {"coef_green": "volume_green", "coef_weekend": "weekend", "coef_temperature": "air_temperature"}
 PARAMETERS = ("intercept", *TERMS)
 
+RESIDUALS = f"transform({TARGET}, (value, t) -> value - expected[t])"
+
+_COVARIATES = f"array({', '.join(TERMS.values())})"
 # The share of its variance that is added to each covariate, just enough to settle collinear ones.
 _RIDGE = "1e-9"
 
 
-def with_coefficients(timeline: Timeline, target: str, terms: Mapping[str, str], ridge: str = _RIDGE) -> Timeline:
-    """Add the coefficients named in ``terms`` and ``mean_<column>`` for the target and the covariates.
+def with_fit(panel: Panel, covariates: str = _COVARIATES) -> Panel:
+    """Fit the past to an array of covariates. One that is constant or null there gets coefficient 0.
 
-    The fit uses the hours that have a target. A covariate that is constant or null gets 0.
+    Adds the target's mean ``level``, the covariates' ``centres`` and their ``deviations`` from those,
+    the ``coefficients``, and the value ``expected`` in each hour of the past and the horizon.
     """
-    covariates = list(terms.values())
-    values = {name: f"IF({target} IS NULL, NULL, double({name}))" for name in (*covariates, target)}
-    pairs = [*combinations_with_replacement(covariates, 2), *((name, target) for name in covariates)]
-    timeline = timeline.per_series(
-        **{f"mean_{name}": f"avg({value})" for name, value in values.items()},
-        **{_covariance(left, right): f"covar_pop({values[left]}, {values[right]})" for left, right in pairs},
-    )
-
-    def entry(left: str, right: str) -> str:
-        return f"coalesce({_covariance(left, right)}, 0)" + (f" * (1 + {ridge})" if left == right else "")
-
-    matrix = [[entry(left, right) for right in covariates] for left in covariates]
-    return timeline.per_row(**solve_symmetric(matrix, [entry(name, target) for name in covariates], list(terms)))
-
-
-def effect(coefficient: str, covariate: str) -> str:
-    """A formula for what a covariate adds to the series' usual level. An unknown one adds nothing."""
-    return f"coalesce({coefficient} * (double({covariate}) - mean_{covariate}), 0)"
-
+    if panel.has("expected"):
+        return panel
+    return _with_expected(_centred(panel, covariates).add(coefficients=_best_coefficients()))
 
-def fitted_value(target: str, terms: Mapping[str, str]) -> str:
-    """A formula for the value that a fit of ``with_coefficients`` expects in an hour."""
-    return " + ".join([f"mean_{target}", *(effect(*term) for term in terms.items())])
 
-
-def with_fit(timeline: Timeline) -> Timeline:
-    """Add the standard regression: its coefficients, each hour's ``expected`` value and its ``residual``."""
-    if "expected" in timeline.rows.columns:
-        return timeline
-    return _with_residual(with_coefficients(timeline, TARGET, TERMS))
-
-
-def with_stored_fit(timeline: Timeline, parameters: DataFrame) -> Timeline:
+def with_stored_fit(panel: Panel, parameters: DataFrame) -> Panel:
     """Like ``with_fit``, but with the coefficients that were learnt from a longer history.
 
-    The level still comes from the timeline, which absorbs shifts since training and the bias between
-    weather sources. A series is fitted afresh if it is unknown, or has a covariate it lacked then.
+    The level still comes from the panel, which absorbs shifts since training and the bias between
+    weather sources. A series is fitted afresh if it is unknown, or has other covariates than it had.
     """
-    stored = parameters.selectExpr("item_id", *(f"{name} AS stored_{name}" for name in TERMS))
-    timeline = with_coefficients(timeline, TARGET, {f"fresh_{name}": column for name, column in TERMS.items()})
-    timeline = replace(timeline, rows=timeline.rows.join(stored, "item_id", "left"))
-    usable = " AND ".join(f"stored_{name} IS NOT NULL AND (stored_{name} <> 0 OR fresh_{name} = 0)" for name in TERMS)
-    return _with_residual(timeline.per_row(**{name: f"IF({usable}, stored_{name}, fresh_{name})" for name in TERMS}))
+    stored = parameters.selectExpr("item_id", f"array({', '.join(TERMS)}) AS stored")
+    panel = _centred(replace(panel, rows=panel.rows.join(stored, "item_id", "left")), _COVARIATES)
+    varying = "transform(deviations, hours -> exists(slice(hours, 1, n_hours), value -> value <> 0))"
+    same_covariates = f"transform(stored, coefficient -> coefficient <> 0) = {varying}"
+    return _with_expected(panel.add(coefficients=f"IF({same_covariates}, stored, {_best_coefficients()})"))
 
 
-def fit(timeline: Timeline) -> DataFrame:
+def fit(panel: Panel) -> DataFrame:
     """One row per fittable series: ``n_hours``, the intercept, the coefficients and the fit's ``rmse``."""
-    at_zero = f"mean_{TARGET}" + "".join(f" - coalesce({name} * mean_{column}, 0)" for name, column in TERMS.items())
-    hours = with_fit(timeline.fittable()).per_row(intercept=at_zero).rows
-    # Residuals average to zero, so their standard deviation is their root mean square.
-    return hours.groupBy(*timeline.keys, "n_hours").agg(
-        *named(**{name: f"first({name})" for name in PARAMETERS}, rmse="stddev_pop(residual)")
+    parameters = named(
+        n_hours="bigint(n_hours)",
+        intercept=f"level - {dot('coefficients', 'centres')}",
+        **{name: f"coefficients[{index}]" for index, name in enumerate(TERMS)},
+        rmse=root_mean_square(RESIDUALS),
     )
+    return with_fit(panel.fittable()).rows.select(*panel.keys, *parameters)
 
 
 def prediction() -> str:
@@ -86,7 +62,7 @@ def prediction() -> str:
 
 
 def apply(parameters: DataFrame, horizon: DataFrame) -> DataFrame:
-    """Forecast horizon rows from stored parameters. A series without any repeats its last value."""
+    """Forecast horizon rows from stored parameters. A series without any repeats its ``last_value``."""
     hours = horizon.where("last_value IS NOT NULL").join(parameters, "item_id", "left")
     moments = named(mean=f"IF(intercept IS NULL, last_value, {prediction()})", sigma="coalesce(rmse, 0)")
     return hours.select("item_id", "time", "step", *moments)
@@ -97,17 +73,24 @@ class Regression(Model):
 
     name = "regression"
     needs_covariates = True
-    hourly = ("expected", "residual_spread")
-    mean = "expected"
-    sigma = "residual_spread"
+    hourly = {"regression_mean": "expected[t]", "regression_sigma": "fit_rmse"}
 
-    def prepare(self, timeline: Timeline) -> Timeline:
-        return with_fit(timeline).per_series(residual_spread="stddev_pop(residual)")
+    def prepare(self, panel: Panel) -> Panel:
+        return with_fit(panel).add(fit_rmse=root_mean_square(RESIDUALS))
+
+
+def _centred(panel: Panel, covariates: str) -> Panel:
+    centres = f"transform({covariates}, hours -> coalesce({mean('slice(hours, 1, n_hours)')}, 0))"
+    return panel.add(level=mean(TARGET), centres=centres).add(
+        swings=f"transform({TARGET}, value -> value - level)",
+        deviations=f"""zip_with({covariates}, centres, (hours, centre) ->
+            transform(hours, value -> coalesce(value - centre, 0)))""",
+    )
 
 
-def _with_residual(timeline: Timeline) -> Timeline:
-    return timeline.per_row(expected=fitted_value(TARGET, TERMS), residual=f"{TARGET} - expected")
+def _best_coefficients() -> str:
+    return least_squares("transform(deviations, hours -> slice(hours, 1, n_hours))", "swings", relative_ridge=_RIDGE)
 
 
-def _covariance(left: str, right: str) -> str:
-    return "_".join(["cov", *sorted([left, right])])
+def _with_expected(panel: Panel) -> Panel:
+    return panel.add(expected=weighted_sum("array_repeat(level, size(weekend))", "deviations", "coefficients"))

@@ -1,27 +1,22 @@
 """The baseline that every other model has to beat: tomorrow looks like today."""
 
+from gridweek.functions.arrays import root_mean_square
 from gridweek.models.base import Model
-from gridweek.operators.timeline import Timeline
+from gridweek.operators.panel import Panel
 from gridweek.settings import SEASON, TARGET
 
-
-def with_day_change(timeline: Timeline) -> Timeline:
-    """Add ``day_change``, the target minus its value a day earlier, and ``latest_at_hour``."""
-    same_hour = timeline.series("hour_of_day").orderBy("step")
-    return (
-        timeline.with_calendar()
-        .over(same_hour, day_before=f"lag({TARGET})", latest_at_hour=f"last({TARGET}, true)")
-        .per_row(day_change=f"{TARGET} - day_before")
-    )
+# The errors that this model would have made in the past: each value minus that of a day before.
+DAY_CHANGES = f"transform(slice({TARGET}, {SEASON + 1}, n_hours), (later, t) -> later - {TARGET}[t])"
 
 
 class SeasonalNaive(Model):
     """Repeats the last day. Its error grows like a random walk with one step a day."""
 
     name = "seasonal_naive"
-    hourly = ("latest_at_hour", "day_variance")
-    mean = "latest_at_hour"
-    sigma = f"sqrt(day_variance * ceil(step / {SEASON}))"
+    hourly = {
+        "seasonal_naive_mean": f"get({TARGET}, n_hours - {SEASON} + (step - 1) % {SEASON})",
+        "seasonal_naive_sigma": f"day_error * sqrt(ceil(step / {SEASON}))",
+    }
 
-    def prepare(self, timeline: Timeline) -> Timeline:
-        return with_day_change(timeline).per_series(day_variance="avg(day_change * day_change)")
+    def prepare(self, panel: Panel) -> Panel:
+        return panel.add(day_error=root_mean_square(DAY_CHANGES))

@@ -4,61 +4,69 @@ Regions differ in size, level and daily cycle, so each series is first described
 its usual value at that hour of the day, moved by how unusual the covariates are. A shared model then
 predicts the ``surprise``, the distance from that profile in units of the series' own ``scale``,
 which means the same in every region.
+
+The past is cut into weeks that end at the origin, and an hour only sees summaries of the week before
+its own. So the examples show a model just what it will know when it forecasts.
 """
 
 import math
-from abc import ABC, abstractmethod
+from abc import abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridweek.models import regression
+from gridweek.functions.arrays import least_squares, let, mean, root_mean_square, total, weighted_sum
 from gridweek.models.base import Model
-from gridweek.operators.timeline import Timeline
-from gridweek.settings import HORIZON, KNOWN_COVARIATES, SEASON
+from gridweek.operators.panel import DAY_OF_WEEK, HOUR_OF_DAY, PAST_BY_HOUR, Panel
+from gridweek.settings import HORIZON, SEASON, TARGET
 from gridweek.storage.versions import Version
 from gridweek.storage.workspace import stage
 
-# What is known of an hour a week ahead. None of these is ever null.
-WEEK_AHEAD_FEATURES = (
-    "week_ago",
-    "last_week",
-    "fading_day",
-    "fading_hours",
-    "green_score",
-    "temperature_score",
-    "hour_score",
-    "hour_sine",
-    "hour_cosine",
-    "week_phase",
-    "weekend_score",
-)
-# What is only known an hour ahead.
-RECENT_FEATURES = ("hour_ago", "day_ago")
-LAG_FEATURES = {1: "hour_ago", SEASON: "day_ago", HORIZON: "week_ago"}
-
-_PROFILE_TERMS = {f"slope_{name}": f"unusual_{name}" for name in KNOWN_COVARIATES}
-# Spikes are cut off at this many scales, so that they steer neither the fit nor the forecast.
-_LARGEST_SURPRISE = 4
-_LAST_HOURS = 4
+_HOURS_AHEAD = f"(pmod(step - 1, {HORIZON}) + 1)"
+_WEEK_BEFORE = f"week_ends[int(({HORIZON} - step) / {HORIZON})]"
+# The numbers of closing hours over which the surprises of each week are averaged.
+_CLOSING_HOURS = (HORIZON, SEASON, 4)
 
+LAG_FEATURES = {1: "hour_ago", SEASON: "day_ago", HORIZON: "week_ago"}
+_LAGS = {name: f"coalesce(get(surprises, t - {lag}), 0)" for lag, name in LAG_FEATURES.items()}
+
+# What is known of an hour a week ahead. None of it is ever null.
+FEATURES = {
+    "week_ago": _LAGS["week_ago"],
+    "last_week": f"{_WEEK_BEFORE}[0]",
+    "fading_day": f"({_WEEK_BEFORE}[1] - {_WEEK_BEFORE}[0]) * exp(-{_HOURS_AHEAD} / {2 * SEASON})",
+    "fading_hours": f"({_WEEK_BEFORE}[2] - {_WEEK_BEFORE}[0]) * exp(-{_HOURS_AHEAD} / {SEASON // 2})",
+    "green_score": "green_scores[t]",
+    "temperature_score": "temperature_scores[t]",
+    "hour_score": f"hour_scores[t % {SEASON}]",
+    "hour_sine": f"sin(2 * pi() / {SEASON} * ({HOUR_OF_DAY}))",
+    "hour_cosine": f"cos(2 * pi() / {SEASON} * ({HOUR_OF_DAY}))",
+    "week_phase": f"({DAY_OF_WEEK} - 3) / 3",
+    "weekend_score": "weekend[t]",
+}
+PROFILE = {"profile": "profiles[t]", "scale": "scale"}
+
+# Scores and surprises are cut off here, so that spikes steer neither the fit nor the forecast.
+_LIMIT = 4
 _ROWS_PER_SHARD = 1_000_000
 _FEWEST_SHARDS = 8
 
 
-class SharedModel(Model, ABC):
+class SharedModel(Model):
     """A model with one set of parameters for all series, which is trained once and then stored."""
 
     needs_covariates = True
 
-    def prepare(self, timeline: Timeline) -> Timeline:
-        return with_features(timeline)
+    def prepare(self, panel: Panel) -> Panel:
+        return with_features(panel)
 
     @classmethod
     @abstractmethod
-    def fit(cls, examples: DataFrame) -> Self:
-        """Train on the result of ``training_examples``, which may be empty."""
+    def fit(cls, examples: DataFrame | None) -> Self:
+        """Train on the result of ``training_examples``. With None, make a model that corrects nothing."""
 
     @abstractmethod
     def save(self, version: Version) -> None:
@@ -70,85 +78,97 @@ class SharedModel(Model, ABC):
         """Read what ``save`` stored."""
 
 
-def with_features(timeline: Timeline) -> Timeline:
-    """Add ``profile``, ``scale``, ``surprise`` and the features.
-
-    The past is cut into weeks that end at the origin, and an hour only sees summaries of the week
-    before its own. So the examples show a model exactly what it will know when it forecasts.
-    """
-    timeline = _with_surprise(timeline).per_row(
-        week=f"floor((step - 1) / {HORIZON})", hours_ahead=f"step - {HORIZON} * week"
-    )
-    lags = {f"surprise_{lag}": f"lag(surprise, {lag})" for lag in LAG_FEATURES}
+def with_features(panel: Panel) -> Panel:
+    """Add the per-series columns that ``FEATURES`` and ``PROFILE`` read."""
+    if panel.has("week_ends"):
+        return panel
+    miss = mean(f"transform(flatten(seen_by_hour), t -> abs({TARGET}[t] - profiles[t]))")
+    closing = total("sequence(week_end - hours, week_end - 1)", "coalesce(get(surprises, value), 0)")
     return (
-        timeline.over(timeline.series().orderBy("week", "step"), **lags)
-        .over(
-            timeline.series().orderBy("week").rangeBetween(-1, -1),
-            week_before="avg(surprise)",
-            its_last_day=f"avg(IF(hours_ahead > {HORIZON - SEASON}, surprise, NULL))",
-            its_last_hours=f"avg(IF(hours_ahead > {HORIZON - _LAST_HOURS}, surprise, NULL))",
+        _with_profiles(panel)
+        .add(
+            # For normal errors this is the standard deviation, but spikes inflate it far less.
+            scale=f"sqrt(pi() / 2) * round({miss}, 12)",
+            green_scores=_scores("volume_green", "n_hours"),
+            temperature_scores=_scores("air_temperature", "n_hours"),
+            hour_scores=_scores("transform(usual[0], value -> coalesce(value, last_value))", str(SEASON)),
         )
-        .per_row(
-            **{feature: f"coalesce(surprise_{lag}, 0)" for lag, feature in LAG_FEATURES.items()},
-            last_week="coalesce(week_before, 0)",
-            fading_day=f"coalesce(its_last_day - week_before, 0) * exp(-hours_ahead / {2 * SEASON})",
-            fading_hours=f"coalesce(its_last_hours - week_before, 0) * exp(-hours_ahead / {SEASON // 2})",
-            green_score=_score("volume_green", "green"),
-            temperature_score=_score("air_temperature", "temperature"),
-            hour_score=_score("usual_seen", "usual"),
-            hour_sine=f"sin(2 * pi() * hour_of_day / {SEASON})",
-            hour_cosine=f"cos(2 * pi() * hour_of_day / {SEASON})",
-            week_phase="(day_of_week - 3) / 3",
-            weekend_score="double(weekend)",
+        .add(
+            surprises=f"""transform({TARGET}, (value, t) ->
+                IF(actual[t] IS NULL OR scale = 0, NULL, {_limited("(value - profiles[t]) / scale")}))"""
+        )
+        .add(
+            week_ends=f"""transform(sequence(n_hours, -{HORIZON}, -{HORIZON}), week_end ->
+                transform(array{_CLOSING_HOURS}, hours -> {closing} / hours))"""
         )
     )
 
 
-def training_examples(timeline: Timeline) -> DataFrame:
-    """The observed past hours with their features, computed once for all models that learn from them."""
-    hours = with_features(timeline.fittable()).rows.where("surprise IS NOT NULL")
-    draw = F.xxhash64(*timeline.keys, "time").alias("draw")
-    return stage(hours.select(draw, "surprise", *WEEK_AHEAD_FEATURES, *RECENT_FEATURES), "examples")
-
-
-def in_shards(examples: DataFrame, n_examples: int) -> DataFrame:
-    """Deal the examples into equal, well-mixed shards.
+@contextmanager
+def training_examples(panel: Panel) -> Iterator[DataFrame | None]:
+    """The observed past hours with their features, cached in equal, well-mixed shards; None without any.
 
     Shards and their order depend on the rows alone, not on the cluster or the files they came from,
     so the same input trains the same model, also when a lost task is run again.
     """
-    shards = max(_FEWEST_SHARDS, math.ceil(n_examples / _ROWS_PER_SHARD))
-    return examples.repartition(shards, "draw").sortWithinPartitions("draw")
+    panel = with_features(panel).fittable().where("scale > 0")
+    (n_hours,) = panel.rows.select(F.sum("n_hours")).first()
+    if not n_hours:
+        yield None
+        return
+    hours = panel.past(surprise="surprises[t]", **FEATURES | _LAGS).where("surprise IS NOT NULL")
+    shards = (
+        hours.select(F.xxhash64(*panel.keys, "time").alias("draw"), "surprise", *FEATURES | _LAGS)
+        .repartition(max(_FEWEST_SHARDS, math.ceil(n_hours / _ROWS_PER_SHARD)), "draw")
+        .sortWithinPartitions("draw")
+        .persist()
+    )
+    try:
+        yield shards
+    finally:
+        shards.unpersist()
 
 
-def _with_surprise(timeline: Timeline) -> Timeline:
-    columns = ("seen", *KNOWN_COVARIATES)
-    timeline = (
-        timeline.per_row(seen="IF(step <= 0, actual, NULL)")
-        .per_hour_of_day(**{f"usual_{name}": f"avg(IF(seen IS NULL, NULL, double({name})))" for name in columns})
-        .per_row(**{f"unusual_{name}": f"double({name}) - usual_{name}" for name in columns})
-    )
+def staged_features(panel: Panel) -> Panel:
+    """Compute the features once, for training and for the forecast that follows it."""
+    featured = with_features(panel.with_target()).rows.drop("seen_by_hour", "usual", "unusual")
+    return Panel(stage(featured, "features"), panel.keys)
+
+
+def _with_profiles(panel: Panel) -> Panel:
+    """Regress how unusual the target is for its hour on how unusual the covariates are, where observed."""
+    columns = f"array({TARGET}, volume_green, weekend, air_temperature)"
+    covariates = "slice(unusual, 2, size(unusual))"
     # Few days tell little about slopes, so those of short series are drawn towards zero.
-    timeline = regression.with_coefficients(timeline, "unusual_seen", _PROFILE_TERMS, ridge="4 / n_hours")
-    standardised = {"green": "volume_green", "temperature": "air_temperature", "usual": "usual_seen"}
+    slopes = let(
+        "seen",
+        "transform(unusual, hours -> transform(flatten(seen_by_hour), t -> hours[t]))",
+        least_squares("slice(seen, 2, size(seen))", "seen[0]", relative_ridge="4 / n_hours"),
+    )
+    usual_target = f"transform(weekend, (_, t) -> coalesce(usual[0][t % {SEASON}], last_value))"
     return (
-        timeline.per_row(
-            profile=f"coalesce(usual_seen, last_value) + {regression.fitted_value('unusual_seen', _PROFILE_TERMS)}"
+        panel.add(
+            seen_by_hour=f"transform({PAST_BY_HOUR}, same -> filter(same, t -> t < n_hours AND actual[t] IS NOT NULL))"
         )
-        .per_series(
-            miss="avg(abs(seen - profile))",
-            **{f"{label}_centre": f"avg(IF(step <= 0, {name}, NULL))" for label, name in standardised.items()},
-            **{f"{label}_spread": f"stddev_pop(IF(step <= 0, {name}, NULL))" for label, name in standardised.items()},
+        .add(
+            usual=f"""transform({columns}, hours ->
+                transform(seen_by_hour, same -> {mean("transform(same, t -> hours[t])")}))"""
         )
-        .per_row(
-            # For normal errors this is the standard deviation, but spikes inflate it far less.
-            scale="IF(miss < 1e-12, 0, sqrt(pi() / 2) * miss)",
-            distance="try_divide(seen - profile, scale)",
-            surprise=f"sign(distance) * least(abs(distance), {_LARGEST_SURPRISE})",
+        .add(
+            unusual=f"""zip_with({columns}, usual, (hours, means) ->
+                transform(hours, (value, t) -> coalesce(value - means[t % {SEASON}], 0)))"""
         )
+        .add(profiles=weighted_sum(usual_target, covariates, slopes))
     )
 
 
-def _score(column: str, label: str) -> str:
-    score = f"coalesce(try_divide({column} - {label}_centre, {label}_spread), 0)"
-    return f"greatest(-{_LARGEST_SURPRISE}, least({score}, {_LARGEST_SURPRISE}))"
+def _scores(values: str, n_known: str) -> str:
+    """An array in standard deviations from the mean of its first ``n_known`` elements; 0 where unknown."""
+    known = f"slice({values}, 1, {n_known})"
+    spread = root_mean_square(f"transform({known}, value -> value - centre)")
+    scores = f"transform({values}, value -> IF(spread > 0, {_limited('(value - centre) / spread')}, 0))"
+    return let("centre", mean(known), let("spread", spread, scores))
+
+
+def _limited(value: str) -> str:
+    return f"greatest(-{_LIMIT}, least({value}, {_LIMIT}))"

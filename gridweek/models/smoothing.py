@@ -7,10 +7,9 @@ Each one-step error moves the level by ``alpha`` times itself, and its own hour
 import numpy as np
 from pyspark.sql import DataFrame
 
-from gridweek.functions.columns import named
 from gridweek.functions.kernels import series_udf
 from gridweek.models.base import Model
-from gridweek.operators.timeline import Timeline, past_values
+from gridweek.operators.panel import Panel
 from gridweek.settings import SEASON, TARGET
 
 ALPHAS = (0.05, 0.2, 0.5)
@@ -26,23 +25,26 @@ class ExponentialSmoothing(Model):
     """Smoothing with the pair from a small grid that fits each series best."""
 
     name = "ets"
-    summaries = {"past": past_values(TARGET)}
-    mean = f"smoothing.next_day[(step - 1) % {SEASON}]"
-    sigma = f"""smoothing.rmse * sqrt(
-        1 + pow(smoothing.alpha, 2) * (step - 1)
-        + smoothing.gamma * ((step - 1) DIV {SEASON}) * (2 * smoothing.alpha + smoothing.gamma))"""
-    details = {"alpha": "smoothing.alpha", "gamma": "smoothing.gamma"}
-
-    def extrapolate(self, series: DataFrame) -> DataFrame:
+    hourly = {
+        "ets_mean": f"smoothing.next_day[(step - 1) % {SEASON}]",
+        "ets_sigma": f"""smoothing.rmse * sqrt(
+            1 + smoothing.alpha * smoothing.alpha * (step - 1)
+            + smoothing.gamma * ((step - 1) DIV {SEASON}) * (2 * smoothing.alpha + smoothing.gamma))""",
+        "alpha": "smoothing.alpha",
+        "gamma": "smoothing.gamma",
+    }
+    details = ("alpha", "gamma")
+
+    def prepare(self, panel: Panel) -> Panel:
         fit = series_udf(_fit_on_grid, "alpha double, gamma double, rmse double, next_day array<double>")
-        return series.withColumn("smoothing", fit("past"))
+        return panel.add_column("smoothing", fit(TARGET))
 
 
-def tune(timeline: Timeline) -> DataFrame:
+def tune(panel: Panel) -> DataFrame:
     """Per series, the ``alpha`` and ``gamma`` with the least error among all that sum to at most 1."""
     search = series_udf(_search, "alpha double, gamma double, rmse double")
-    series = timeline.fittable().rows.groupBy(*timeline.keys, "n_hours").agg(*named(past=past_values(TARGET)))
-    return series.withColumn("best", search("past")).select(*timeline.keys, "n_hours", "best.*")
+    searched = panel.fittable().add_column("best", search(TARGET))
+    return searched.rows.selectExpr(*panel.keys, "bigint(n_hours)", "best.*")
 
 
 def _smooth(values: np.ndarray, alphas: np.ndarray, gammas: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

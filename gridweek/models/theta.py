@@ -1,33 +1,36 @@
 """The Theta method, as exponential smoothing with drift (Hyndman and Billah, 2003)."""
 
-from pyspark.sql import DataFrame
-
-from gridweek.functions.columns import double, with_formulas
+from gridweek.functions.arrays import let, mean, total
+from gridweek.functions.columns import double
 from gridweek.models.base import Model
-from gridweek.operators.timeline import Timeline, past_values
-from gridweek.settings import TARGET
+from gridweek.operators.panel import PAST_BY_HOUR, Panel
+from gridweek.settings import SEASON, TARGET
 
 _ALPHA = double(0.2)
-_ADJUSTED = f"{TARGET} - hour_mean"
 
 
 class Theta(Model):
     """The smoothed level plus half the linear trend, after the daily cycle is taken out."""
 
     name = "theta"
-    hourly = ("hour_mean",)
-    summaries = {"adjusted": past_values(_ADJUSTED), "trend": f"regr_slope({_ADJUSTED}, step)"}
-    mean = f"smoothed.level + trend / 2 * (step - 1 + (1 - pow(1 - {_ALPHA}, n_hours)) / {_ALPHA}) + hour_mean"
-    sigma = f"sqrt(smoothed.squared_errors / (n_hours - 1) * (1 + {_ALPHA} * {_ALPHA} * (step - 1)))"
-
-    def prepare(self, timeline: Timeline) -> Timeline:
-        return timeline.per_hour_of_day(hour_mean=f"avg({TARGET})")
-
-    def extrapolate(self, series: DataFrame) -> DataFrame:
-        smoothed = f"""aggregate(
+    hourly = {
+        "theta_mean": f"""theta_fit.level + hour_means[t % {SEASON}]
+            + theta_fit.trend / 2 * (step - 1 + (1 - pow(1 - {_ALPHA}, n_hours)) / {_ALPHA})""",
+        "theta_sigma": f"theta_fit.rmse * sqrt(1 + {_ALPHA} * {_ALPHA} * (step - 1))",
+    }
+
+    def prepare(self, panel: Panel) -> Panel:
+        hour_means = f"transform({PAST_BY_HOUR}, hours -> {mean(f'transform(hours, t -> get({TARGET}, t))')})"
+        adjusted = f"transform({TARGET}, (value, t) -> value - hour_means[t % {SEASON}])"
+        moment = total("transform(adjusted, (value, t) -> value * (t - (n_hours - 1) / 2))")
+        fit = f"""aggregate(
             adjusted,
-            named_struct('level', get(adjusted, 0), 'squared_errors', 0D),
+            named_struct('level', adjusted[0], 'squared_errors', 0D),
             (state, value) -> named_struct(
                 'level', state.level + {_ALPHA} * (value - state.level),
-                'squared_errors', state.squared_errors + pow(value - state.level, 2)))"""
-        return with_formulas(series, smoothed=smoothed)
+                'squared_errors', state.squared_errors + (value - state.level) * (value - state.level)),
+            state -> named_struct(
+                'level', state.level,
+                'rmse', sqrt(try_divide(state.squared_errors, n_hours - 1)),
+                'trend', try_divide({moment}, (pow(n_hours, 3) - n_hours) / 12)))"""
+        return panel.add(hour_means=hour_means).add(theta_fit=let("adjusted", adjusted, fit))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from gridweek.functions.columns import named
 from gridweek.functions.kernels import series_udf
-from gridweek.operators.split import with_recency
-from gridweek.operators.timeline import Timeline, past_values
+from gridweek.operators.panel import Panel
+from gridweek.operators.timeline import with_recency
 from gridweek.settings import HORIZON, RUNUP_DAYS, TARGET
 
 _SPREAD = {"q10": 0.1, "q50": 0.5, "q90": 0.9}
@@ -97,7 +97,7 @@ def drift(hours: DataFrame) -> DataFrame:
     )
 
 
-def autocorrelation(timeline: Timeline, longest_lag: int = HORIZON) -> DataFrame:
+def autocorrelation(panel: Panel, longest_lag: int = HORIZON) -> DataFrame:
     """The autocorrelation of the filled target at every lag, for the series that vary at all."""
 
     def correlate(values: np.ndarray) -> tuple[np.ndarray]:
@@ -106,11 +106,7 @@ def autocorrelation(timeline: Timeline, longest_lag: int = HORIZON) -> DataFrame
         products = np.correlate(np.pad(centred, (0, lags)), centred)
         return (products[1:] / products[0],)
 
-    series = timeline.rows.groupBy(*timeline.keys, "n_hours").agg(
-        *named(past=past_values(TARGET), varies=f"min({TARGET}) < max({TARGET})")
-    )
-    correlated = series.where("varies").withColumn("result", series_udf(correlate, "by_lag array<double>")("past"))
-    lags = correlated.selectExpr(*timeline.keys, "n_hours", "posexplode_outer(result.by_lag) AS (index, value)")
-    return lags.select(
-        *timeline.keys, *named(lag_hours="index + 1", n_pairs="n_hours - index - 1", autocorrelation="value")
-    )
+    varying = panel.where(f"array_min({TARGET}) < array_max({TARGET})")
+    correlated = varying.add_column("result", series_udf(correlate, "by_lag array<double>")(TARGET))
+    lags = correlated.rows.selectExpr(*panel.keys, "n_hours", "posexplode_outer(result.by_lag) AS (index, value)")
+    return lags.select(*panel.keys, *named(lag_hours="index + 1", n_pairs="n_hours - index - 1L", autocorrelation="value"))

@@ -1,101 +1,21 @@
-"""Gap-free hourly series, each cut at an origin into a past to learn from and a horizon to forecast.
+"""Row-wise operations along each series: its hourly grid, its test set and its recent part.
 
-The input has one row per series and hour, so the calendar bounds a series to 8,784 rows a year
-however often its hours were delivered. That is what makes a window over a series safe. Rows are
-shuffled by series once; filling, fitting and forecasting all reuse that partitioning.
+The input has one row per series and hour, so the calendar bounds every window here.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridweek.functions.clock import add_hours, hours_between, is_weekend
-from gridweek.functions.columns import named, with_formulas
-from gridweek.settings import HORIZON, MIN_HISTORY, TARGET
+from gridweek.functions.clock import add_hours, hours_between
+from gridweek.settings import HORIZON, RUNUP
 
-FILLED_COVARIATES = ("volume_green", "air_temperature")
-
-
-@dataclass(frozen=True)
-class Timeline:
-    """A row for every hour of every series, where ``keys`` identify a series. Its columns are:
-
-    ``time``, ``step``   the hour, and its distance from the origin: up to 0 past, from 1 horizon
-    ``present``          whether the input had a row for this hour
-    ``actual``           the target as delivered, unfilled, in the horizon too; never a model input there
-    ``emissionfactor``   the filled target; null in the horizon
-    the covariates       filled, and ``weekend``
-    ``n_hours``          the length of the series' past
-    ``last_value``       the last target of that past; null if it has none
-    ``covered``          whether every hour of the horizon is present
-
-    The methods add columns written as SQL. A column that is already there is not computed again,
-    so models can share their intermediate results.
-    """
-
-    rows: DataFrame
-    keys: tuple[str, ...] = ("item_id",)
-
-    def where(self, condition: Column | str) -> "Timeline":
-        return replace(self, rows=self.rows.where(condition))
-
-    def with_target(self) -> "Timeline":
-        """Only the series whose past holds some value of the target."""
-        return self.where("last_value IS NOT NULL")
-
-    def fittable(self) -> "Timeline":
-        """Only the series with a target and enough past to fit a model to."""
-        return self.with_target().where(f"n_hours >= {MIN_HISTORY}")
-
-    def per_row(self, **formulas: str) -> "Timeline":
-        """Add formulas over a single hour. Each may use the ones before it."""
-        formulas = self._new(formulas)
-        return replace(self, rows=with_formulas(self.rows, **formulas)) if formulas else self
-
-    def per_series(self, **aggregates: str) -> "Timeline":
-        """Add aggregates over the whole series."""
-        return self.over(self.series(), **aggregates)
-
-    def per_hour_of_day(self, **aggregates: str) -> "Timeline":
-        """Add aggregates over the series' rows at the same hour of the day."""
-        return self.with_calendar().over(self.series("hour_of_day"), **aggregates)
-
-    def over(self, window: WindowSpec, /, **functions: str) -> "Timeline":
-        columns = {name: F.expr(function).over(window) for name, function in self._new(functions).items()}
-        return replace(self, rows=self.rows.withColumns(columns)) if columns else self
-
-    def series(self, *subdivision: str) -> WindowSpec:
-        return Window.partitionBy(*self.keys, *subdivision)
-
-    def with_calendar(self) -> "Timeline":
-        """Add ``hour_of_day`` and ``day_of_week``, which is 0 on Monday."""
-        return self.per_row(hour_of_day="hour(time)", day_of_week="weekday(time)")
-
-    def with_lags(self, column: str, lags: Sequence[int], prefix: str) -> "Timeline":
-        """Add ``<prefix>_<lag>``: the column's value that many hours earlier."""
-        return self.over(self.series().orderBy("step"), **{f"{prefix}_{lag}": f"lag({column}, {lag})" for lag in lags})
-
-    def _new(self, formulas: dict[str, str]) -> dict[str, str]:
-        existing = set(self.rows.columns)
-        return {name: formula for name, formula in formulas.items() if name not in existing}
-
-
-def past_values(formula: str, last: int | None = None) -> str:
-    """An aggregate over one series of a timeline: the values of its past, or the last of them, in order."""
-    wanted = "step <= 0" if last is None else f"step <= 0 AND step > -{last}"
-    return f"sort_array(collect_list(IF({wanted}, struct(step, {formula} AS value), NULL))).value"
-
-
-def last_hour(among: Column | None = None) -> Column:
-    """The latest ``time`` of the row's series, of all its rows or of those that meet a condition."""
-    time = F.col("time") if among is None else F.when(among, F.col("time"))
-    return F.max(time).over(_whole(Window.partitionBy("item_id").orderBy("time")))
+TRAIN, TEST = "train", "test"
 
 
 def regularize(hours: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """A row for every hour from a series' first to its last. Added hours are not ``present`` and empty."""
+    """A row for every hour from a series' first to its last. Added hours are not ``present``, and empty."""
     following = F.lead("time").over(Window.partitionBy("item_id").orderBy("time"))
     spans = hours.withColumn("span", F.coalesce(hours_between("time", following), F.lit(1)))
     present = F.col("offset") == 0
@@ -107,103 +27,14 @@ def regularize(hours: DataFrame, measures: Sequence[str]) -> DataFrame:
     )
 
 
-def around_origin(
-    hours: DataFrame,
-    origin: Column,
-    keys: Sequence[str] = ("item_id",),
-    horizon: int = HORIZON,
-    covariates: Sequence[str] = FILLED_COVARIATES,
-) -> Timeline:
-    """The timeline from each series' first hour to ``horizon`` hours after ``origin``.
-
-    A missing value takes the latest earlier one, or failing that the first later one. The past is
-    never filled from the horizon, so nothing leaks into a fit.
-    """
-    steps = hours.withColumn("origin", origin).withColumn("own_step", hours_between("origin", "time"))
-    known = {TARGET: f"IF(own_step <= 0, {TARGET}, NULL)", **{name: name for name in covariates}}
-    in_order = Window.partitionBy(*keys).orderBy("time")
-    # Filling happens on the delivered rows; each then also stands in for the absent hours after it.
-    delivered = (
-        Timeline(steps.where(F.col("own_step") <= horizon), tuple(keys))
-        .over(in_order, next_step=f"lead(own_step, 1, {horizon + 1})")
-        .over(
-            in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow),
-            **{f"earlier_{name}": f"last({value}, true)" for name, value in known.items()},
-        )
-        .over(
-            _whole(in_order),
-            first_step="min(own_step)",
-            horizon_rows="count(IF(own_step > 0, 1, NULL))",
-            last_value=f"last({known[TARGET]}, true)",
-            **{f"first_{name}": f"first({value}, true)" for name, value in known.items()},
-            **{f"start_{name}": f"min(IF({name} IS NULL, NULL, own_step))" for name in covariates},
-        )
-    )
-    time = add_hours("origin", "step")
-    rows = delivered.rows.selectExpr("*", "explode(sequence(own_step, next_step - 1)) AS step").select(
-        *keys,
-        time.alias("time"),
-        "step",
-        is_weekend(time).alias("weekend"),
-        "last_value",
-        *named(
-            present="step = own_step",
-            actual=f"IF(step = own_step, {TARGET}, NULL)",
-            n_hours="1L - first_step",
-            covered=f"horizon_rows = {horizon}",
-            **{TARGET: f"IF(step <= 0, coalesce(earlier_{TARGET}, first_{TARGET}), NULL)"},
-            **{
-                name: f"coalesce(earlier_{name}, IF(start_{name} <= 0 OR step > 0, first_{name}, NULL))"
-                for name in covariates
-            },
-        ),
-    )
-    return Timeline(rows, tuple(keys))
-
-
-def filled(hours: DataFrame) -> Timeline:
-    """Each series from its first hour to its last, without a horizon."""
-    return around_origin(hours, last_hour(), horizon=0)
-
-
-def extended(hours: DataFrame, announced: DataFrame | None = None) -> Timeline:
-    """Each series and the week after its last hour, which takes its covariates from ``announced``."""
-    if announced is None:
-        return around_origin(hours, last_hour())
-    columns = ("item_id", "time", *FILLED_COVARIATES)
-    both = hours.select(*columns, TARGET, F.lit(True).alias("measured")).unionByName(
-        announced.select(*columns, F.lit(False).alias("measured")), allowMissingColumns=True
-    )
-    both = both.withColumn("end", last_hour(F.col("measured"))).where("measured OR time > end")
-    return around_origin(both, F.col("end"))
-
-
-def held_out(hours: DataFrame, weeks_back: int = 1, covariates: Sequence[str] = FILLED_COVARIATES) -> Timeline:
-    """The fittable series, with the horizon on their own last week or on one before it."""
-    return around_origin(hours, add_hours(last_hour(), -HORIZON * weeks_back), covariates=covariates).fittable()
-
-
-def rolling_folds(hours: DataFrame, folds: int) -> Timeline:
-    """``held_out`` for each of the last weeks at once, as separate series told apart by ``fold``."""
-    copies = hours.withColumn("end", last_hour()).selectExpr("*", f"explode(sequence(1, {folds})) AS fold")
-    return around_origin(copies, add_hours("end", -HORIZON * F.col("fold")), ("item_id", "fold")).fittable()
-
-
-def horizon_covariates(hours: DataFrame, announced: DataFrame) -> DataFrame:
-    """The horizon rows of ``extended``, without building the past: only its last values matter here."""
-    last_known = (
-        F.max_by(name, F.when(F.col(name).isNotNull(), F.col("time"))).alias(name)
-        for name in (TARGET, *FILLED_COVARIATES)
-    )
-    ends = hours.groupBy("item_id").agg(F.max("time").alias("time"), *last_known)
-    return extended(ends, announced).rows.where("step > 0").drop(TARGET, "actual", "n_hours")
-
-
-def uncovered_hours(horizon: DataFrame) -> DataFrame:
-    """The hours of a horizon for which no covariates were delivered."""
-    return horizon.where("NOT present").select("item_id", "time", "step", F.lit("no covariate row").alias("reason"))
+def with_holdout(hours: DataFrame, test_rows: int = HORIZON) -> DataFrame:
+    """Add ``rows_from_end`` and ``split``. The test set counts rows, so gaps stretch it over more hours."""
+    newest_first = Window.partitionBy("item_id").orderBy(F.desc("time"))
+    ranked = hours.withColumn("rows_from_end", F.row_number().over(newest_first))
+    return ranked.withColumn("split", F.when(F.col("rows_from_end") <= test_rows, TEST).otherwise(TRAIN))
 
 
-def _whole(window: WindowSpec) -> WindowSpec:
-    """All rows of an ordered window. Keeping the order lets it share a sort with its neighbours."""
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def with_recency(hours: DataFrame) -> DataFrame:
+    """Add ``series_end`` and ``recent``, which is true in the 28 days that end with the series' last hour."""
+    ended = hours.withColumn("series_end", F.max("time").over(Window.partitionBy("item_id")))
+    return ended.withColumn("recent", hours_between("time", "series_end") < RUNUP)

@@ -13,7 +13,7 @@ from gridweek.functions.clock import add_hours
 from gridweek.functions.codes import MIX
 from gridweek.models.forecaster import Forecaster
 from gridweek.operators import reading_log
-from gridweek.operators.timeline import around_origin
+from gridweek.operators.panel import around_origin
 from gridweek.plans.inputs import RUN, DailyInputs, landed_pages, origin
 from gridweek.settings import TARGET
 from gridweek.sources import readings

@@ -10,8 +10,8 @@ from gridweek.functions.covariates import with_covariates
 from gridweek.models.catalog import DEFAULT_CANDIDATES, without
 from gridweek.models.forecaster import Forecaster, stored_leaderboard
 from gridweek.operators.align import join_station_weather, side_by_side
-from gridweek.operators.split import TRAIN, with_holdout
-from gridweek.operators.timeline import around_origin, last_hour
+from gridweek.operators.panel import around_origin
+from gridweek.operators.timeline import TRAIN, with_holdout
 from gridweek.sources import downloads, energy_csv, stations
 from gridweek.storage.model_store import ModelStore
 from gridweek.storage.paths import Location
@@ -61,5 +61,5 @@ def train_on_frame(frame: DataFrame, store: ModelStore, candidates: Sequence[str
 
 def validate(frame: DataFrame, store: ModelStore) -> DataFrame:
     """Forecast the week after each series' train rows with the stored model, beside what was measured."""
-    timeline = around_origin(frame, last_hour(F.col("split") == TRAIN))
-    return Forecaster.load(store).predict(timeline).drop("step")
+    last_train_hour = F.max(F.when(F.col("split") == TRAIN, F.col("time")))
+    return Forecaster.load(store).predict(around_origin(frame, last_train_hour)).drop("step")

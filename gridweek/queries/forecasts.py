@@ -7,15 +7,15 @@ from gridweek.evaluation import insights
 from gridweek.models import empirical, pooled, quantile_regression, regression, smoothing
 from gridweek.models.arima import Arima
 from gridweek.models.base import FORECAST_COLUMNS, forecast, forecast_alone, stack
-from gridweek.models.catalog import CLASSICAL, build_models
+from gridweek.models.catalog import CLASSICAL, trained
 from gridweek.models.direct import Direct
 from gridweek.models.global_recursive import GlobalRecursive
 from gridweek.models.neural import Neural
 from gridweek.models.recursive import Recursive
 from gridweek.models.seasonal_naive import SeasonalNaive
-from gridweek.models.shared import SharedModel, training_examples
+from gridweek.models.shared import SharedModel
 from gridweek.models.theta import Theta
-from gridweek.operators.timeline import Timeline, extended, filled, held_out
+from gridweek.operators.panel import Panel, extended, held_out, whole
 from gridweek.plans.prediction import with_forecast_date
 from gridweek.queries.series import covered_horizon
 from gridweek.settings import DECILES
@@ -29,23 +29,23 @@ _STEP = ("item_id", "time", "step")
 
 def forecast_seasonal_naive(spark: SparkSession, data_folder: str) -> DataFrame:
     """The baseline: each series' last day, repeated for a week."""
-    return forecast_alone(extended(measured_hours(spark, data_folder)), SeasonalNaive()).select(*_STEP, "mean", "sigma")
+    return forecast_alone(_target_only(spark, data_folder), SeasonalNaive()).select(*_STEP, "mean", "sigma")
 
 
 def forecast_ets(spark: SparkSession, data_folder: str) -> DataFrame:
     """A week of seasonal exponential smoothing, with the smoothing parameters that each series chose."""
-    forecasts = forecast_alone(extended(measured_hours(spark, data_folder)), smoothing.ExponentialSmoothing())
+    forecasts = forecast_alone(_target_only(spark, data_folder), smoothing.ExponentialSmoothing())
     return forecasts.select(*_STEP, "mean", "sigma", "alpha", "gamma")
 
 
 def forecast_theta(spark: SparkSession, data_folder: str) -> DataFrame:
     """A week from each series' smoothed level, half its trend and its daily cycle."""
-    return forecast_alone(extended(measured_hours(spark, data_folder)), Theta()).select(*_STEP, "mean", "sigma")
+    return forecast_alone(_target_only(spark, data_folder), Theta()).select(*_STEP, "mean", "sigma")
 
 
 def forecast_arima(spark: SparkSession, data_folder: str) -> DataFrame:
     """A week from a seasonal ARIMA model, with its deciles and the ``orders`` that each series chose."""
-    forecasts = forecast_alone(extended(measured_hours(spark, data_folder)), Arima())
+    forecasts = forecast_alone(_target_only(spark, data_folder), Arima())
     return forecasts.select(*_STEP, "mean", "sigma", *DECILES, "orders")
 
 
@@ -56,7 +56,7 @@ def forecast_empirical(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def fit_covariate_regression(spark: SparkSession, data_folder: str) -> DataFrame:
     """How green production, weekends and temperature move each series, as read back from the stored model."""
-    return _through_store("regression", regression.fit(filled(measured_hours(spark, data_folder))))
+    return _through_store("regression", regression.fit(whole(measured_hours(spark, data_folder))))
 
 
 def fit_pooled_regression(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -66,12 +66,12 @@ def fit_pooled_regression(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def fit_quantile_regression(spark: SparkSession, data_folder: str) -> DataFrame:
     """Per series, the lower, middle and upper quantile of the emission factor as functions of the covariates."""
-    return quantile_regression.fit(filled(measured_hours(spark, data_folder)))
+    return quantile_regression.fit(whole(measured_hours(spark, data_folder)))
 
 
 def tune_smoothing(spark: SparkSession, data_folder: str) -> DataFrame:
     """The best smoothing parameters of each series over their whole range."""
-    return smoothing.tune(filled(measured_hours(spark, data_folder)))
+    return smoothing.tune(_target_only(spark, data_folder))
 
 
 def forecast_regression(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -108,10 +108,9 @@ def forecast_neural(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def quantile_bands(spark: SparkSession, data_folder: str) -> DataFrame:
     """The classical models' next week with nine deciles. Two of them need the week's covariates."""
-    timeline = _announced(spark, data_folder)
-    models = build_models(CLASSICAL, timeline)
+    panel, models = trained(CLASSICAL, _announced(spark, data_folder))
     self_contained = F.col("model_name").isin([model.name for model in models if not model.needs_covariates])
-    bands = stack(forecast(timeline, models), CLASSICAL).where(F.col("covered") | self_contained)
+    bands = stack(forecast(panel, models), CLASSICAL).where(F.col("covered") | self_contained)
     return bands.select("item_id", "model_name", "time", *FORECAST_COLUMNS)
 
 
@@ -130,11 +129,15 @@ def explain_forecast(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def cleanest_forecast_window(spark: SparkSession, data_folder: str) -> DataFrame:
     """The three consecutive hours of each coming day to which flexible demand is best shifted."""
-    timeline = _announced(spark, data_folder).where("covered")
-    return insights.cleanest_windows(forecast_alone(timeline, regression.Regression()))
+    panel = _announced(spark, data_folder).where("covered")
+    return insights.cleanest_windows(forecast_alone(panel, regression.Regression()))
 
 
-def _announced(spark: SparkSession, data_folder: str) -> Timeline:
+def _target_only(spark: SparkSession, data_folder: str) -> Panel:
+    return whole(measured_hours(spark, data_folder), covariates=())
+
+
+def _announced(spark: SparkSession, data_folder: str) -> Panel:
     return extended(measured_hours(spark, data_folder), announced_hours(spark, data_folder))
 
 
@@ -148,9 +151,10 @@ def _through_store(kind: str, parameters: DataFrame) -> DataFrame:
     return store.load_table(kind)
 
 
-def _train_and_forecast(kind: type[SharedModel], timeline: Timeline) -> DataFrame:
-    """Train a shared model on the timeline's past, store it, and forecast the horizon from the loaded copy."""
-    store = _new_store(timeline.rows.sparkSession, kind.name)
+def _train_and_forecast(kind: type[SharedModel], panel: Panel) -> DataFrame:
+    """Train a shared model on the panel's past, store it, and forecast the horizon from the loaded copy."""
+    store = _new_store(panel.rows.sparkSession, kind.name)
+    panel, (model,) = trained([kind.name], panel)
     with store.saving(kind.name) as version:
-        kind.fit(training_examples(timeline)).save(version)
-    return forecast_alone(timeline, kind.load(store.open(kind.name)))
+        model.save(version)
+    return forecast_alone(panel, kind.load(store.open(kind.name)))

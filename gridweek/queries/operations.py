@@ -15,7 +15,7 @@ from gridweek.models.base import forecast_alone
 from gridweek.models.catalog import CLASSICAL
 from gridweek.models.forecaster import Forecaster
 from gridweek.models.seasonal_naive import SeasonalNaive
-from gridweek.operators.timeline import around_origin, extended
+from gridweek.operators.panel import around_origin, extended
 from gridweek.plans import prediction, training
 from gridweek.plans.inputs import RUN, DailyInputs, origin
 from gridweek.queries.defaults import RUN_DATE
@@ -73,8 +73,8 @@ def model_store(spark: SparkSession, data_folder: str) -> DataFrame:
     hours = measured_hours(spark, data_folder)
     store = ModelStore(spark, new_folder(spark, "model").path)
     Forecaster.fit(hours, CLASSICAL).save(store)
-    timeline = extended(hours, announced_hours(spark, data_folder)).where("covered")
-    return Forecaster.load(store).predict(timeline).drop("actual")
+    panel = extended(hours, announced_hours(spark, data_folder)).where("covered")
+    return Forecaster.load(store).predict(panel).drop("actual")
 
 
 def _trained_model(spark: SparkSession, data_folder: str) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridweek.evaluation import insights
 from gridweek.operators import feed_quality, profiles
-from gridweek.operators.timeline import filled
+from gridweek.operators.panel import whole
 from gridweek.plans.history import current_lines
 from gridweek.plans.inputs import model_temperatures
 from gridweek.queries.defaults import RUN_DATE
@@ -69,9 +69,9 @@ def covariate_drift(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def seasonal_autocorrelation(spark: SparkSession, data_folder: str) -> DataFrame:
     """How strongly each series repeats itself at every lag up to a week, as a guide to seasons and lags."""
-    return profiles.autocorrelation(filled(measured_hours(spark, data_folder)))
+    return profiles.autocorrelation(whole(measured_hours(spark, data_folder), covariates=()))
 
 
 def flag_factor_outliers(spark: SparkSession, data_folder: str) -> DataFrame:
     """The measured emission factors that production, weekend and temperature cannot explain."""
-    return insights.outliers(filled(measured_hours(spark, data_folder)))
+    return insights.outliers(whole(measured_hours(spark, data_folder)))

@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridweek.operators import timeline
-from gridweek.operators.split import with_holdout
+from gridweek.operators import panel
+from gridweek.operators.timeline import regularize, with_holdout
 from gridweek.settings import HORIZON, MEASURES, PRODUCTION_VOLUMES, SEASON, TARGET
 from gridweek.sources.series import announced_hours, audited_hours, measured_hours, overruled_rows
 from gridweek.sources.tables import read_table
 from gridweek.storage.reports import Reports
 from gridweek.storage.workspace import stage
 
-_COVARIATES = ("volume_green", "air_temperature", "weekend")
 _LAGS = (1, SEASON, HORIZON)
-_OBSERVED = "actual IS NOT NULL AS observed"
+_FILLED_TARGET = {TARGET: f"{TARGET}[t]"}
+_OBSERVED = "actual[t] IS NOT NULL"
 
 
 def to_series_frame(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -49,30 +49,36 @@ def holdout_split(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def regularize_hourly(spark: SparkSession, data_folder: str) -> DataFrame:
     """A row for every hour of every series, with its gaps visible and empty."""
-    return timeline.regularize(measured_hours(spark, data_folder), MEASURES)
+    return regularize(measured_hours(spark, data_folder), MEASURES)
 
 
 def fill_missing(spark: SparkSession, data_folder: str) -> DataFrame:
     """The gap-free target and covariates that models are fitted on: filled forward, then backward."""
-    hours = timeline.filled(measured_hours(spark, data_folder)).rows
-    return hours.selectExpr("item_id", "time", TARGET, *_COVARIATES, _OBSERVED)
+    series = panel.whole(measured_hours(spark, data_folder))
+    return series.past(**_FILLED_TARGET, **panel.known_covariates(), observed=_OBSERVED).drop("step")
 
 
 def lag_features(spark: SparkSession, data_folder: str) -> DataFrame:
     """A table for supervised learning: the target, its lags in clock hours, the calendar and the covariates."""
-    hours = timeline.filled(measured_hours(spark, data_folder)).with_lags(TARGET, _LAGS, "lag").with_calendar().rows
-    lags = (f"lag_{lag}" for lag in _LAGS)
-    return hours.selectExpr("item_id", "time", TARGET, _OBSERVED, *lags, "hour_of_day", "day_of_week", *_COVARIATES)
+    hours = panel.whole(measured_hours(spark, data_folder)).past(
+        **_FILLED_TARGET,
+        observed=_OBSERVED,
+        **{f"lag_{lag}": f"get({TARGET}, t - {lag})" for lag in _LAGS},
+        hour_of_day=panel.HOUR_OF_DAY,
+        day_of_week=panel.DAY_OF_WEEK,
+        **panel.known_covariates(),
+    )
+    return hours.drop("step")
 
 
 def future_covariates(spark: SparkSession, data_folder: str) -> DataFrame:
     """The filled covariates of the week after each series. Series with uncovered hours are reported."""
-    return covered_horizon(spark, data_folder, Reports(spark)).select("item_id", "time", "step", *_COVARIATES)
+    return covered_horizon(spark, data_folder, Reports(spark)).drop("last_value")
 
 
 def covered_horizon(spark: SparkSession, data_folder: str, reports: Reports) -> DataFrame:
     """The horizon rows of the series whose next week is fully announced. The other series are reported."""
-    hours = timeline.horizon_covariates(measured_hours(spark, data_folder), announced_hours(spark, data_folder))
-    horizon = stage(hours, "horizon")
-    reports.write(uncovered_hours=timeline.uncovered_hours(horizon))
-    return horizon.where("covered")
+    ends = panel.series_ends(measured_hours(spark, data_folder))
+    weeks = panel.Panel(stage(panel.extended(ends, announced_hours(spark, data_folder)).rows, "horizons"))
+    reports.write(uncovered_hours=panel.uncovered_hours(weeks))
+    return weeks.where("covered").horizon("last_value", **panel.known_covariates())

@@ -10,6 +10,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A row of the file and page tables is a whole download, so read fewer of them at a time.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # A training run generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from gridweek.models.base import forecast_alone
 from gridweek.models.theta import Theta
 from gridweek.operators.latest import latest
-from gridweek.operators.split import with_recency
-from gridweek.operators.timeline import around_origin, last_hour
+from gridweek.operators.panel import whole
+from gridweek.operators.timeline import with_recency
 from gridweek.settings import TARGET
 from gridweek.storage.merged_table import MergedTable, series_bucket
 from gridweek.streaming.job import StreamJob
@@ -59,5 +59,4 @@ def _latest_runup(rows: DataFrame) -> DataFrame:
 
 
 def _forecast(runups: DataFrame) -> DataFrame:
-    timeline = around_origin(runups, last_hour(), covariates=())
-    return forecast_alone(timeline, Theta()).select("item_id", "time", "step", "mean", "sigma")
+    return forecast_alone(whole(runups, covariates=()), Theta()).select("item_id", "time", "step", "mean", "sigma")
