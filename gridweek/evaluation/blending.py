@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from itertools import combinations_with_replacement
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from gridweek.evaluation.scores import TIE_DECIMALS, pinball
@@ -73,8 +74,13 @@ def best_weights(validation: DataFrame, names: Sequence[str]) -> dict[str, float
 def as_table(spark: SparkSession, picks: Sequence[Pick]) -> DataFrame:
     """The picks in order, each with its model's final ``weight``."""
     weights = shares(picks)
-    rows = [(number, name, wql, weights[name]) for number, (name, wql) in enumerate(picks, start=1)]
-    return spark.createDataFrame(rows, "round_no int, model_name string, wql double, weight double").coalesce(1)
+    columns = {
+        "round_no": pa.array(range(1, len(picks) + 1), pa.int32()),
+        "model_name": pa.array([pick.model_name for pick in picks], pa.string()),
+        "wql": pa.array([pick.wql for pick in picks], pa.float64()),
+        "weight": pa.array([weights[pick.model_name] for pick in picks], pa.float64()),
+    }
+    return spark.createDataFrame(pa.table(columns)).coalesce(1)
 
 
 def _blend(*names: str) -> Blend:

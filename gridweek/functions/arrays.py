@@ -36,11 +36,12 @@ def dot(left: str, right: str) -> str:
 
 
 def weighted_sum(start: str, columns: str, weights: str) -> str:
-    """The array ``start`` plus each array in ``columns`` times its element of ``weights``."""
+    """The array ``start`` plus each array in ``columns`` times its weight. With weight 0 it may be null."""
     return f"""aggregate(
         zip_with({columns}, {weights}, (entries, weight) -> named_struct('entries', entries, 'weight', weight)),
         CAST({start} AS ARRAY<DOUBLE>),
-        (sums, term) -> zip_with(sums, term.entries, (so_far, entry) -> so_far + term.weight * entry))"""
+        (sums, term) -> IF(term.weight = 0, sums,
+            zip_with(sums, term.entries, (so_far, entry) -> so_far + term.weight * entry)))"""
 
 
 def least_squares(columns: str, target: str, relative_ridge: str = "0D", ridge: str = "0D") -> str:
@@ -50,8 +51,10 @@ def least_squares(columns: str, target: str, relative_ridge: str = "0D", ridge:
     squares. A column of zeros gets weight 0.
     """
     product = total("rows", "regressor[value] * partner[value]")
+    diagonal = f"{_squares('regressor')} * (1 + {relative_ridge}) + {ridge}"
+    # The normal equations are symmetric, so only their upper half is summed.
     upper = f"""transform(design, (regressor, i) -> transform(concat(design, array(goal)), (partner, j) ->
-        CASE WHEN j > i THEN {product} WHEN j = i THEN {_squares("regressor")} * (1 + {relative_ridge}) + {ridge} END))"""
+        CASE WHEN j > i THEN {product} WHEN j = i THEN {diagonal} END))"""
     mirrored = "transform(half, (sums, i) -> transform(sums, (entry, j) -> IF(j < i, half[j][i], entry)))"
     equations = let("rows", "slice(sequence(0, size(goal)), 1, size(goal))", let("half", upper, mirrored))
     solution = _solve(equations, "transform(design, (regressor, i) -> i)")

@@ -1,9 +1,9 @@
 """Seasonal ARIMA with its orders chosen per series, after Hyndman and Khandakar (2008).
 
-A series is differenced by the day if its daily cycle is strong, and by the
-hour if the KPSS test still rejects a steady level. A stepwise search by corrected AIC then picks the
-other orders. Candidates are fitted in the frequency domain (Whittle, 1953), where filtering is a
-multiplication, so the search never loops over hours.
+The average daily cycle, if there is one, is taken out first. What remains is differenced by the day
+if the cycle's shape wanders, and by the hour if the level does. A stepwise search by corrected AIC
+then picks the other orders. Candidates are fitted in the frequency domain (Whittle, 1953), where
+filtering is a multiplication, so the search never loops over hours.
 """
 
 from functools import cache, reduce
@@ -22,9 +22,9 @@ _LAG_UNITS = (1, 1, SEASON, SEASON)
 _EXPONENTS = (1, -1, 1, -1)
 _FIRST_GUESSES = (0.5, 0.1, 0.5, 0.1)
 
-_STRONG_SEASON = 0.64
+_CYCLE_F_RATIO = 4
 _KPSS_CRITICAL_VALUE = 0.463
-_KPSS_WINDOW = 2 * SEASON
+_MEMORY_DAYS = 4
 _UNIT_ROOT_MARGIN = 0.995
 _ITERATIONS = 20
 _CONVERGED = 1e-5
@@ -35,7 +35,11 @@ class Arima(Model):
     """Forecasts from the series' own past alone. ``orders`` reads like ``(1,0,1)(0,1,1)``."""
 
     name = "arima"
-    hourly = {"arima_mean": "chosen.path[step - 1]", "arima_sigma": "chosen.sigmas[step - 1]", "orders": "chosen.orders"}
+    hourly = {
+        "arima_mean": "chosen.path[step - 1]",
+        "arima_sigma": "chosen.sigmas[step - 1]",
+        "orders": "chosen.orders",
+    }
     details = ("orders",)
 
     def prepare(self, panel: Panel) -> Panel:
@@ -46,33 +50,34 @@ class Arima(Model):
 def _choose_and_forecast(values: np.ndarray) -> tuple:
     if len(values) < MIN_HISTORY:
         return None, None, None
-    by_day = _has_strong_cycle(values)
-    by_hour = _drifts(values[SEASON:] - values[:-SEASON] if by_day else values)
+    days = values[len(values) % SEASON :].reshape(-1, SEASON)
+    shapes = days - days.mean(axis=1, keepdims=True)
+    has_cycle = shapes.mean(axis=0).var() * (len(days) - 1) > _CYCLE_F_RATIO * shapes.var(axis=0).mean()
+    cycle = days.mean(axis=0) if has_cycle else np.full(SEASON, days.mean())
+    rest = values - cycle[np.arange(-len(values), 0) % SEASON]
+    by_day = _wanders(shapes, _MEMORY_DAYS)
+    by_hour = _wanders(rest[SEASON:] - rest[:-SEASON] if by_day else rest, _MEMORY_DAYS * SEASON)
     differencing = np.convolve(_polynomial([1] * by_hour, 1), _polynomial([1] * by_day, SEASON))
-    level = values.mean()
-    stationary = np.convolve(values - level, differencing, "valid")
+    stationary = np.convolve(rest, differencing, "valid")
     factors, shocks = _search(stationary)
 
     ar, ma, seasonal_ar, seasonal_ma = map(_polynomial, factors, _LAG_UNITS)
     ar, ma = reduce(np.convolve, (ar, seasonal_ar, differencing)), np.convolve(ma, seasonal_ma)
-    path = level + _continue(ar, values - level, np.convolve(shocks, ma)[len(shocks) :])
+    path = np.resize(cycle, HORIZON) + _continue(ar, rest, np.convolve(shocks, ma)[len(shocks) :])
     sigmas = np.sqrt(np.mean(shocks**2) * np.cumsum(_continue(ar, np.zeros(0), ma) ** 2))
     p, q, seasonal_p, seasonal_q = map(len, factors)
     return f"({p},{int(by_hour)},{q})({seasonal_p},{int(by_day)},{seasonal_q})", path, sigmas
 
 
-def _has_strong_cycle(values: np.ndarray) -> bool:
-    """Whether the hour of the day explains most of how values differ from their day's mean."""
-    days = values[len(values) % SEASON :].reshape(-1, SEASON)
-    within_days = days - days.mean(axis=1, keepdims=True)
-    return bool(within_days.mean(axis=0).var() > _STRONG_SEASON * within_days.var() + _NO_VARIANCE)
-
+def _wanders(values: np.ndarray, memory: int) -> bool:
+    """The KPSS test along the first axis, pooled over a second one.
 
-def _drifts(values: np.ndarray) -> bool:
-    """The KPSS test. Squared sums over a sliding window give the long-run variance with Bartlett weights."""
-    swings = values - values.mean()
-    long_run = np.sum(np.convolve(swings, np.ones(_KPSS_WINDOW)) ** 2) / _KPSS_WINDOW
-    return bool(np.mean(swings.cumsum() ** 2) > _KPSS_CRITICAL_VALUE * long_run + _NO_VARIANCE)
+    Squared sums over a sliding window of ``memory`` give the long-run variance with Bartlett weights.
+    """
+    drift = (values - values.mean(axis=0)).cumsum(axis=0)
+    silence = np.zeros((memory, *drift.shape[1:]))
+    long_run = np.sum((np.concatenate([drift, silence]) - np.concatenate([silence, drift])) ** 2) / memory
+    return bool(np.sum(drift**2) / len(drift) > _KPSS_CRITICAL_VALUE * long_run + _NO_VARIANCE)
 
 
 def _polynomial(weights: np.ndarray, lag_unit: int) -> np.ndarray:

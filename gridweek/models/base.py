@@ -51,7 +51,8 @@ def forecast(panel: Panel, models: Sequence[Model], keep: Sequence[str] = ()) ->
     horizon = panel.horizon("n_hours", "last_value", "covered", *keep, actual="actual[t]", **hourly)
     for model in models:
         horizon = model.predict(horizon)
-    return horizon.select(*panel.keys, *_HOUR_COLUMNS, *keep, *named(**{model.name: _result(model) for model in models}))
+    results = named(**{model.name: _result(model) for model in models})
+    return horizon.select(*panel.keys, *_HOUR_COLUMNS, *keep, *results)
 
 
 def forecast_alone(panel: Panel, model: Model) -> DataFrame:

@@ -8,20 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridweek.functions.columns import named
-from gridweek.models.shared import FEATURES, PROFILE, SharedModel
+from gridweek.models.shared import ANCHOR, FEATURES, SharedModel
 from gridweek.storage.versions import Version
 
-# Trees approach a straight line slowly, and every level of every tree is a pass over the examples.
-# So they start from the rule that most of a recent surprise persists, and only correct it.
-_PERSISTENCE = "(0.8D * last_week + 0.4D * fading_hours)"
-_BOOSTING = {"maxIter": 6, "maxDepth": 4, "stepSize": 0.5, "minInstancesPerNode": 200, "seed": 0}
+# Every level of every tree is a pass over the examples, and the anchor leaves little to learn.
+_BOOSTING = {"maxIter": 4, "maxDepth": 3, "stepSize": 0.5, "minInstancesPerNode": 200, "seed": 0}
 
 
 class Direct(SharedModel):
     """One ensemble of trees for all series. No prediction feeds another."""
 
     name = "direct"
-    hourly = PROFILE | FEATURES
+    hourly = ANCHOR | FEATURES
 
     def __init__(self, trees: GBTRegressionModel | None):
         """Without trees, which happens when there was nothing to learn from, nothing is corrected."""
@@ -31,16 +29,15 @@ class Direct(SharedModel):
     def fit(cls, examples: DataFrame | None) -> Self:
         if examples is None:
             return cls(None)
-        labelled = examples.withColumn("label", F.expr(f"surprise - {_PERSISTENCE}"))
-        return cls(GBTRegressor(predictionCol="correction", **_BOOSTING).fit(_with_vector(labelled)))
+        learner = GBTRegressor(labelCol="surprise", predictionCol="correction", **_BOOSTING)
+        return cls(learner.fit(_with_vector(examples)))
 
     def predict(self, horizon: DataFrame) -> DataFrame:
         if self.trees is None:
             horizon = horizon.withColumn("correction", F.lit(0.0))
         else:
             horizon = self.trees.transform(_with_vector(horizon))
-        mean = f"profile + scale * ({_PERSISTENCE} + correction)"
-        return horizon.select("*", *named(direct_mean=mean, direct_sigma="scale"))
+        return horizon.select("*", *named(direct_mean="anchor + scale * correction", direct_sigma="scale"))
 
     def save(self, version: Version) -> None:
         version.manifest[self.name] = {"has_trees": self.trees is not None}

@@ -13,8 +13,7 @@ from gridweek.models import regression
 from gridweek.models.base import Model, forecast, stack, with_blend
 from gridweek.models.catalog import DEFAULT_CANDIDATES, MODEL_TYPES, trained
 from gridweek.models.shared import SharedModel
-from gridweek.operators.panel import FILLED_COVARIATES, Panel, held_out, whole
-from gridweek.settings import TARGET
+from gridweek.operators.panel import Panel, held_out, staged_inputs, whole
 from gridweek.storage.model_store import ModelStore
 from gridweek.storage.workspace import concurrently, stage
 
@@ -40,7 +39,7 @@ class Forecaster:
     @classmethod
     def fit(cls, hours: DataFrame, candidates: Sequence[str] = DEFAULT_CANDIDATES) -> Self:
         """Fit the candidates on all but each series' last week, and blend them by their loss on that week."""
-        hours = stage(hours.select("item_id", "time", TARGET, *FILLED_COVARIATES), "training-hours")
+        hours = staged_inputs(hours)
         panel, models = trained(candidates, held_out(hours))
         validation = stage(forecast(panel, models), "validation")
         weights = blending.best_weights(validation, candidates)

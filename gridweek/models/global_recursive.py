@@ -7,17 +7,16 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
-from gridweek.functions.arrays import let, roll_forward, tail
+from gridweek.functions.arrays import let, roll_forward
 from gridweek.functions.columns import double, named, struct_of
-from gridweek.models.shared import FEATURES, LAG_FEATURES, SharedModel
+from gridweek.models.shared import ANCHOR, FEATURES, LAG_FEATURES, SharedModel
 from gridweek.operators.panel import Panel, each_horizon_hour
-from gridweek.settings import HORIZON
 from gridweek.storage.versions import Version
 
 # The inputs that are known in advance, each the product of some features. The products supply the
 # curvature and the interactions that the linear profile of a series leaves out.
 _KNOWN = {
-    "last_week": ("last_week",),
+    "recent_shift": ("recent_shift",),
     "green": ("green_score",),
     "temperature": ("temperature_score",),
     "hour_sine": ("hour_sine",),
@@ -45,7 +44,7 @@ class GlobalRecursive(SharedModel):
 
     name = "global_recursive"
     hourly = {
-        "global_recursive_mean": "profiles[t] + scale * next_surprises[step - 1]",
+        "global_recursive_mean": f"{ANCHOR['anchor']} + scale * next_surprises[step - 1]",
         "global_recursive_sigma": "scale",
     }
 
@@ -72,7 +71,8 @@ class GlobalRecursive(SharedModel):
             terms.append(" * ".join([double(self.weights[name]), *(f"feature.{factor}" for factor in factors)]))
         pushes = each_horizon_hour(let("feature", struct_of(**FEATURES), " + ".join(terms)))
         feedback = {lag: double(self.weights[name]) for lag, name in LAG_FEATURES.items()}
-        return super().prepare(panel).add(next_surprises=roll_forward(tail("surprises", HORIZON), pushes, feedback))
+        last_week = each_horizon_hour(FEATURES["week_ago"])
+        return super().prepare(panel).add(next_surprises=roll_forward(last_week, pushes, feedback))
 
     def save(self, version: Version) -> None:
         version.manifest[self.name] = self.weights

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gridweek.functions.columns import named
 from gridweek.functions.kernels import matrix_udf
-from gridweek.models.shared import FEATURES, PROFILE, SharedModel
+from gridweek.models.shared import ANCHOR, FEATURES, SharedModel
 from gridweek.settings import DECILES
 from gridweek.storage.versions import Version
 
@@ -27,7 +27,7 @@ _LEVELS = np.array(list(DECILES.values()))
 _MEAN_OUTPUT = f"outputs[{len(DECILES)}]"
 
 # The learning rate of each epoch.
-_SCHEDULE = (0.01, 0.008, 0.006, 0.004, 0.002)
+_SCHEDULE = (0.01, 0.006, 0.002)
 _BATCH_SIZE = 128
 _MOMENTUM, _VARIANCE_MEMORY = 0.9, 0.99
 
@@ -36,7 +36,7 @@ class Neural(SharedModel):
     """Unlike the other models it can give skewed bands, and bands that depend on the weather."""
 
     name = "neural"
-    hourly = PROFILE | FEATURES
+    hourly = ANCHOR | FEATURES
     spread = {decile: f"(outputs[{index}] - {_MEAN_OUTPUT})" for index, decile in enumerate(DECILES)}
 
     def __init__(self, weights: Sequence[float]):
@@ -57,7 +57,7 @@ class Neural(SharedModel):
 
     def predict(self, horizon: DataFrame) -> DataFrame:
         horizon = horizon.withColumn("outputs", matrix_udf(partial(_deciles, self.weights))(*FEATURES))
-        return horizon.select("*", *named(neural_mean=f"profile + scale * {_MEAN_OUTPUT}", neural_sigma="scale"))
+        return horizon.select("*", *named(neural_mean=f"anchor + scale * {_MEAN_OUTPUT}", neural_sigma="scale"))
 
     def save(self, version: Version) -> None:
         version.manifest[self.name] = self.weights.tolist()

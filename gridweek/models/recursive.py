@@ -29,7 +29,8 @@ class Recursive(Model):
     }
 
     def prepare(self, panel: Panel) -> Panel:
-        current, *earlier = (f"slice(residuals, {SEASON + 1 - lag}, greatest(n_hours - {SEASON}, 0))" for lag in (0, *_LAGS))
+        n_equations = f"greatest(n_hours - {SEASON}, 0)"
+        current, *earlier = (f"slice(residuals, {SEASON + 1 - lag}, {n_equations})" for lag in (0, *_LAGS))
         lagged = f"array({', '.join(earlier)})"
         # Weights whose sizes sum to more than 1 could make the forecast explode.
         damped = "transform(free, weight -> weight / greatest(1, abs(free[0]) + abs(free[1])))"

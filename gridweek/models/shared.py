@@ -1,12 +1,14 @@
 """Common ground for the models that learn from all series at once.
 
-Regions differ in size, level and daily cycle, so each series is first described by a ``profile``:
-its usual value at that hour of the day, moved by how unusual the covariates are. A shared model then
-predicts the ``surprise``, the distance from that profile in units of the series' own ``scale``,
-which means the same in every region.
-
-The past is cut into weeks that end at the origin, and an hour only sees summaries of the week before
-its own. So the examples show a model just what it will know when it forecasts.
+Regions differ in size, level and daily cycle, so each series first gets a profile: a linear effect of
+the covariates plus what is usual at that hour of the day. An hour's offset is its distance from the
+profile in units of the series' own ``scale``, which means the same in every region. The ``anchor`` of
+a forecast assumes that last week's mean offset persists, and a shared model predicts the ``surprise``
+that remains.
+
+The past is cut into weeks that end at the origin, and an hour only sees summaries of the weeks before
+its own. So the examples show a model what it will know when it forecasts. Offsets enter only as
+differences: they sum to zero over the past, so their level would give away what comes later.
 """
 
 import math
@@ -18,27 +20,28 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridweek.functions.arrays import least_squares, let, mean, root_mean_square, total, weighted_sum
+from gridweek.functions.arrays import least_squares, let, mean, root_mean_square, weighted_sum
 from gridweek.models.base import Model
-from gridweek.operators.panel import DAY_OF_WEEK, HOUR_OF_DAY, PAST_BY_HOUR, Panel
-from gridweek.settings import HORIZON, SEASON, TARGET
+from gridweek.operators.panel import DAY_OF_WEEK, HOUR_OF_DAY, OBSERVED_HOURS, PAST_BY_HOUR, Panel
+from gridweek.settings import HORIZON, KNOWN_COVARIATES, RUNUP, SEASON, TARGET
 from gridweek.storage.versions import Version
-from gridweek.storage.workspace import stage
 
 _HOURS_AHEAD = f"(pmod(step - 1, {HORIZON}) + 1)"
-_WEEK_BEFORE = f"week_ends[int(({HORIZON} - step) / {HORIZON})]"
-# The numbers of closing hours over which the surprises of each week are averaged.
-_CLOSING_HOURS = (HORIZON, SEASON, 4)
+# The mean offsets over the last month, week, day and hours before the week that an hour is in.
+_CLOSING_HOURS = (RUNUP, HORIZON, SEASON, 4)
+_LAST_MONTH, _LAST_WEEK, _LAST_DAY, _LAST_HOURS = (
+    f"week_ends[int(({HORIZON} - step) / {HORIZON})][{index}]" for index in range(len(_CLOSING_HOURS))
+)
 
 LAG_FEATURES = {1: "hour_ago", SEASON: "day_ago", HORIZON: "week_ago"}
-_LAGS = {name: f"coalesce(get(surprises, t - {lag}), 0)" for lag, name in LAG_FEATURES.items()}
+_LAGS = {name: f"coalesce(get(offsets, t - {lag}) - {_LAST_WEEK}, 0)" for lag, name in LAG_FEATURES.items()}
 
 # What is known of an hour a week ahead. None of it is ever null.
 FEATURES = {
     "week_ago": _LAGS["week_ago"],
-    "last_week": f"{_WEEK_BEFORE}[0]",
-    "fading_day": f"({_WEEK_BEFORE}[1] - {_WEEK_BEFORE}[0]) * exp(-{_HOURS_AHEAD} / {2 * SEASON})",
-    "fading_hours": f"({_WEEK_BEFORE}[2] - {_WEEK_BEFORE}[0]) * exp(-{_HOURS_AHEAD} / {SEASON // 2})",
+    "recent_shift": f"coalesce({_LAST_WEEK} - {_LAST_MONTH}, 0)",
+    "fading_day": f"coalesce({_LAST_DAY} - {_LAST_WEEK}, 0) * exp(-{_HOURS_AHEAD} / {2 * SEASON})",
+    "fading_hours": f"coalesce({_LAST_HOURS} - {_LAST_WEEK}, 0) * exp(-{_HOURS_AHEAD} / {SEASON // 2})",
     "green_score": "green_scores[t]",
     "temperature_score": "temperature_scores[t]",
     "hour_score": f"hour_scores[t % {SEASON}]",
@@ -47,9 +50,9 @@ FEATURES = {
     "week_phase": f"({DAY_OF_WEEK} - 3) / 3",
     "weekend_score": "weekend[t]",
 }
-PROFILE = {"profile": "profiles[t]", "scale": "scale"}
+ANCHOR = {"anchor": f"profiles[t] + scale * coalesce({_LAST_WEEK}, {_LAST_MONTH}, 0)", "scale": "scale"}
 
-# Scores and surprises are cut off here, so that spikes steer neither the fit nor the forecast.
+# Scores and offsets are cut off here, so that spikes steer neither the fit nor the forecast.
 _LIMIT = 4
 _ROWS_PER_SHARD = 1_000_000
 _FEWEST_SHARDS = 8
@@ -79,11 +82,11 @@ class SharedModel(Model):
 
 
 def with_features(panel: Panel) -> Panel:
-    """Add the per-series columns that ``FEATURES`` and ``PROFILE`` read."""
+    """Add the per-series columns that ``FEATURES`` and ``ANCHOR`` read."""
     if panel.has("week_ends"):
         return panel
-    miss = mean(f"transform(flatten(seen_by_hour), t -> abs({TARGET}[t] - profiles[t]))")
-    closing = total("sequence(week_end - hours, week_end - 1)", "coalesce(get(surprises, value), 0)")
+    miss = mean(f"transform({OBSERVED_HOURS}, t -> abs(actual[t] - profiles[t]))")
+    closing = "slice(offsets, greatest(1, week_end - hours + 1), greatest(0, least(week_end, hours)))"
     return (
         _with_profiles(panel)
         .add(
@@ -91,15 +94,15 @@ def with_features(panel: Panel) -> Panel:
             scale=f"sqrt(pi() / 2) * round({miss}, 12)",
             green_scores=_scores("volume_green", "n_hours"),
             temperature_scores=_scores("air_temperature", "n_hours"),
-            hour_scores=_scores("transform(usual[0], value -> coalesce(value, last_value))", str(SEASON)),
+            hour_scores=_scores("usual", str(SEASON)),
         )
         .add(
-            surprises=f"""transform({TARGET}, (value, t) ->
+            offsets=f"""transform({TARGET}, (value, t) ->
                 IF(actual[t] IS NULL OR scale = 0, NULL, {_limited("(value - profiles[t]) / scale")}))"""
         )
         .add(
             week_ends=f"""transform(sequence(n_hours, -{HORIZON}, -{HORIZON}), week_end ->
-                transform(array{_CLOSING_HOURS}, hours -> {closing} / hours))"""
+                transform(array{_CLOSING_HOURS}, hours -> {mean(f"array_compact({closing})")}))"""
         )
     )
 
@@ -111,54 +114,46 @@ def training_examples(panel: Panel) -> Iterator[DataFrame | None]:
     Shards and their order depend on the rows alone, not on the cluster or the files they came from,
     so the same input trains the same model, also when a lost task is run again.
     """
-    panel = with_features(panel).fittable().where("scale > 0")
+    panel = with_features(panel).fittable()
     (n_hours,) = panel.rows.select(F.sum("n_hours")).first()
-    if not n_hours:
-        yield None
-        return
-    hours = panel.past(surprise="surprises[t]", **FEATURES | _LAGS).where("surprise IS NOT NULL")
     shards = (
-        hours.select(F.xxhash64(*panel.keys, "time").alias("draw"), "surprise", *FEATURES | _LAGS)
-        .repartition(max(_FEWEST_SHARDS, math.ceil(n_hours / _ROWS_PER_SHARD)), "draw")
+        panel.past(surprise=f"offsets[t] - {_LAST_WEEK}", **FEATURES | _LAGS)
+        .where("surprise IS NOT NULL")
+        .select(F.xxhash64(*panel.keys, "time").alias("draw"), "surprise", *FEATURES | _LAGS)
+        .repartition(max(_FEWEST_SHARDS, math.ceil((n_hours or 0) / _ROWS_PER_SHARD)), "draw")
         .sortWithinPartitions("draw")
         .persist()
     )
     try:
-        yield shards
+        yield shards if shards.count() else None
     finally:
         shards.unpersist()
 
 
 def staged_features(panel: Panel) -> Panel:
     """Compute the features once, for training and for the forecast that follows it."""
-    featured = with_features(panel.with_target()).rows.drop("seen_by_hour", "usual", "unusual")
-    return Panel(stage(featured, "features"), panel.keys)
+    return with_features(panel.with_target()).staged("features", without=["driven", "usual"])
 
 
 def _with_profiles(panel: Panel) -> Panel:
-    """Regress how unusual the target is for its hour on how unusual the covariates are, where observed."""
-    columns = f"array({TARGET}, volume_green, weekend, air_temperature)"
-    covariates = "slice(unusual, 2, size(unusual))"
-    # Few days tell little about slopes, so those of short series are drawn towards zero.
-    slopes = let(
-        "seen",
-        "transform(unusual, hours -> transform(flatten(seen_by_hour), t -> hours[t]))",
-        least_squares("slice(seen, 2, size(seen))", "seen[0]", relative_ridge="4 / n_hours"),
+    """Add what the covariates contribute to each hour, and what is ``usual`` beyond that at its time of day.
+
+    The slopes come from observed changes since the day before, in which both the daily cycle and
+    slow shifts of the level cancel. Few days tell little, so short series get smaller slopes.
+    """
+    covariates = f"array({', '.join(KNOWN_COVARIATES)})"
+    slopes = least_squares(
+        f"transform({covariates}, hours -> transform(pairs, t -> coalesce(hours[t] - hours[t - {SEASON}], 0)))",
+        f"transform(pairs, t -> actual[t] - actual[t - {SEASON}])",
+        relative_ridge="4 / n_hours",
     )
-    usual_target = f"transform(weekend, (_, t) -> coalesce(usual[0][t % {SEASON}], last_value))"
+    pairs = f"filter({OBSERVED_HOURS}, t -> get(actual, t - {SEASON}) IS NOT NULL)"
+    remainders = "array_compact(transform(same, t -> IF(t < n_hours, actual[t] - driven[t], NULL)))"
+    usual = f"transform({PAST_BY_HOUR}, same -> coalesce({mean(remainders)}, last_value - driven[n_hours - 1]))"
     return (
-        panel.add(
-            seen_by_hour=f"transform({PAST_BY_HOUR}, same -> filter(same, t -> t < n_hours AND actual[t] IS NOT NULL))"
-        )
-        .add(
-            usual=f"""transform({columns}, hours ->
-                transform(seen_by_hour, same -> {mean("transform(same, t -> hours[t])")}))"""
-        )
-        .add(
-            unusual=f"""zip_with({columns}, usual, (hours, means) ->
-                transform(hours, (value, t) -> coalesce(value - means[t % {SEASON}], 0)))"""
-        )
-        .add(profiles=weighted_sum(usual_target, covariates, slopes))
+        panel.add(driven=weighted_sum("array_repeat(0D, size(weekend))", covariates, let("pairs", pairs, slopes)))
+        .add(usual=usual)
+        .add(profiles=f"transform(driven, (effect, t) -> effect + usual[t % {SEASON}])")
     )
 
 

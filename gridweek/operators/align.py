@@ -50,7 +50,8 @@ def outer_merge(lines: DataFrame, sources: Sequence[str]) -> DataFrame:
     merged = lines.where(F.col("source_name").isin(*sources)).select(*HOUR).distinct()
     for source in sources:
         values = [F.col(field).alias(column) for column, field in WIDE_COLUMNS[source].items()]
-        merged = merged.join(lines.where(F.col("source_name") == source).select(*HOUR, *values), list(HOUR), "left")
+        of_source = lines.where(F.col("source_name") == source).select(*HOUR, *values)
+        merged = merged.join(of_source.hint("merge"), list(HOUR), "left")
     return merged
 
 
@@ -62,4 +63,6 @@ def join_station_weather(hours: DataFrame, series_stations: DataFrame, temperatu
 
 def join_model_weather(hours: DataFrame, temperatures: DataFrame) -> DataFrame:
     """Add the ``air_temperature`` that the weather model gave on the same run date."""
-    return hours.join(temperatures, ["item_id", "run_date", "time"], "left").select(*hours.columns, "air_temperature")
+    # Spark sizes unpacked rows like the packs they came from, and would broadcast far too many of them.
+    joined = hours.join(temperatures.hint("merge"), ["item_id", "run_date", "time"], "left")
+    return joined.select(*hours.columns, "air_temperature")

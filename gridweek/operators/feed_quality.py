@@ -80,10 +80,11 @@ def reconcile(file_hours: DataFrame, log: DataFrame) -> DataFrame:
 
 def temperature_skew(modelled: DataFrame, series_stations: DataFrame, observed: DataFrame) -> DataFrame:
     """Per series, how far the weather model's temperature lies from that of its station."""
+    # Spark underestimates unpacked rows, and left to itself would broadcast them.
     pairs = (
         modelled.selectExpr("item_id", "time", "air_temperature AS modelled")
-        .join(series_stations, "item_id")
-        .join(observed, ["station_id", "time"])
+        .join(series_stations.hint("merge"), "item_id")
+        .join(observed.hint("merge"), ["station_id", "time"])
         .selectExpr("item_id", "station_id", "modelled - air_temperature AS difference")
     )
     return (

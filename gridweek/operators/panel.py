@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from gridweek.functions.arrays import let
 from gridweek.functions.clock import HOURS_PER_WEEK, SATURDAY, add_hours, epoch_hour
-from gridweek.functions.columns import struct_of
+from gridweek.functions.columns import named, struct_of
 from gridweek.settings import HORIZON, MIN_HISTORY, SEASON, TARGET
+from gridweek.storage.workspace import stage
 
 FILLED_COVARIATES = ("volume_green", "air_temperature")
 
@@ -58,6 +59,10 @@ class Panel:
         """Only the series with a target and enough past to fit a model to."""
         return self.where(f"last_value IS NOT NULL AND n_hours >= {MIN_HISTORY}")
 
+    def staged(self, label: str, without: Sequence[str] = ()) -> "Panel":
+        """Compute the panel once, for several uses."""
+        return replace(self, rows=stage(self.rows.drop(*without), label))
+
     def has(self, column: str) -> bool:
         return column in self.rows.columns
 
@@ -138,6 +143,11 @@ def rolling_folds(hours: DataFrame, folds: int) -> Panel:
     return _filled(copies, ["item_id", "fold"], FILLED_COVARIATES).fittable()
 
 
+def staged_inputs(hours: DataFrame) -> DataFrame:
+    """Just the columns that panels are made of, computed once for several panels."""
+    return stage(hours.select("item_id", "time", TARGET, *FILLED_COVARIATES), "hours")
+
+
 def series_ends(hours: DataFrame) -> DataFrame:
     """Each series reduced to its last hour, filled. That is all a horizon needs to know of the past."""
     last_known = (
@@ -169,30 +179,28 @@ def _packed(hours: DataFrame, keys: Sequence[str], origin: Column, columns: Sequ
 
 
 def _filled(packed: DataFrame, keys: Sequence[str], covariates: Sequence[str]) -> Panel:
-    """Spread the delivered rows of the series that have a past over their hours."""
-    end = f"origin_hour + {HORIZON}"
-    started = packed.withColumn("origin_hour", epoch_hour("origin"))
-    bounded = Panel(started, tuple(keys)).add(
-        first_hour="get(delivered, 0).hour",
-        past_end="origin_hour",
-        horizon_end=end,
-        n_hours="origin_hour - get(delivered, 0).hour + 1",
-        uncovered=f"array_except(sequence(origin_hour + 1, {end}), filter(delivered.hour, hour -> hour > origin_hour))",
+    """Spread the delivered rows of the series that have a past over their hours.
+
+    The target is filled from the past alone. A covariate that is first known in the horizon becomes
+    a constant in the past, from which no fit can learn anything.
+    """
+    bounded = Panel(packed.withColumn("origin_hour", epoch_hour("origin")), tuple(keys)).add(
+        first_hour="delivered[0].hour", past_end="origin_hour", n_hours="origin_hour - delivered[0].hour + 1"
     )
+    horizon_end = f"past_end + {HORIZON}"
     week_hour = f"pmod(weekday(origin) * {SEASON} + hour(origin) - n_hours + 1, {HOURS_PER_WEEK})"
-    week = f"concat(array_repeat(0D, {SATURDAY * SEASON}), array_repeat(1D, {HOURS_PER_WEEK - SATURDAY * SEASON}))"
-    weeks = f"flatten(array_repeat({week}, int((n_hours + {HORIZON}) / {HOURS_PER_WEEK}) + 2))"
-    arrays = struct_of(
-        **{TARGET: _carried_forward(TARGET, "past_end")},
-        **{name: _carried_forward(name, "horizon_end") for name in covariates},
-        weekend=f"slice({weeks}, {week_hour} + 1, n_hours + {HORIZON})",
-        week_hour=week_hour,
-        actual=_with_gaps(TARGET, "horizon_end"),
-        uncovered="transform(uncovered, hour -> hour - past_end)",
-        covered="size(uncovered) = 0",
-    )
-    rows = bounded.rows.where("n_hours > 0").selectExpr(*keys, "origin", "n_hours", f"inline_outer(array({arrays}))")
-    return Panel(rows.selectExpr("*", f"element_at({TARGET}, -1) AS last_value"), tuple(keys))
+    delivered_steps = "transform(filter(delivered.hour, hour -> hour > past_end), hour -> hour - past_end)"
+    columns = {
+        "week_hour": week_hour,
+        TARGET: _carried_forward(TARGET, "past_end"),
+        **{name: _carried_forward(name, horizon_end) for name in covariates},
+        "weekend": _weekends(week_hour, f"n_hours + {HORIZON}"),
+        "actual": _with_gaps(TARGET, horizon_end),
+        "uncovered": f"array_except(sequence(1, {HORIZON}), {delivered_steps})",
+    }
+    summaries = named(last_value=f"element_at({TARGET}, -1)", covered="size(uncovered) = 0")
+    rows = bounded.where("n_hours > 0").add(**columns).rows
+    return Panel(rows.select(*keys, "origin", "n_hours", *columns, *summaries), tuple(keys))
 
 
 def _carried_forward(column: str, end: str) -> str:
@@ -212,6 +220,11 @@ def _with_gaps(column: str, end: str) -> str:
     absent = f"coalesce(get(known, i + 1).hour, {end} + 1) - entry.hour - 1"
     value = f"array(entry.{column})"
     padded = f"IF({absent} = 0, {value}, concat({value}, array_repeat(double(NULL), {absent})))"
-    return let(
-        "known", f"filter(delivered, entry -> entry.hour <= {end})", f"flatten(transform(known, (entry, i) -> {padded}))"
-    )
+    known = f"filter(delivered, entry -> entry.hour <= {end})"
+    return let("known", known, f"flatten(transform(known, (entry, i) -> {padded}))")
+
+
+def _weekends(week_hour: str, length: str) -> str:
+    """The weekend flag of ``length`` hours that begin at the given hour of the week."""
+    week = f"concat(array_repeat(0D, {SATURDAY * SEASON}), array_repeat(1D, {HOURS_PER_WEEK - SATURDAY * SEASON}))"
+    return f"slice(flatten(array_repeat({week}, int(({length}) / {HOURS_PER_WEEK}) + 2)), {week_hour} + 1, {length})"

@@ -109,4 +109,5 @@ def autocorrelation(panel: Panel, longest_lag: int = HORIZON) -> DataFrame:
     varying = panel.where(f"array_min({TARGET}) < array_max({TARGET})")
     correlated = varying.add_column("result", series_udf(correlate, "by_lag array<double>")(TARGET))
     lags = correlated.rows.selectExpr(*panel.keys, "n_hours", "posexplode_outer(result.by_lag) AS (index, value)")
-    return lags.select(*panel.keys, *named(lag_hours="index + 1", n_pairs="n_hours - index - 1L", autocorrelation="value"))
+    results = named(lag_hours="index + 1", n_pairs="n_hours - index - 1L", autocorrelation="value")
+    return lags.select(*panel.keys, *results)

@@ -43,9 +43,10 @@ class RegressionRegistry:
             .when(F.col("old_mae") - F.col("new_mae") > _SMALLEST_GAIN, "promoted")
             .otherwise("kept")
         )
+        winner = F.when(outcome == "kept", F.col("old")).otherwise(F.col("new"))
         decisions = (
             pairs.where(F.isnull("challenged_by") | (F.col("challenged_by") < version))
-            .withColumns({"outcome": outcome, "winner": F.when(outcome == "kept", F.col("old")).otherwise(F.col("new"))})
+            .withColumns({"outcome": outcome, "winner": winner})
             .select("item_id", "winner.*", "outcome", "old_mae", "new_mae")
         )
         self._merge(stage(decisions, "promotions"), version)

@@ -1,6 +1,6 @@
 """The queries of ``backtests`` that have one right answer, stated in DuckDB SQL."""
 
-from gridweek.queries.forecasts_sql import FORECAST_REGRESSION, MODELS, NORMAL_DECILES, PERCENTS, QUANTILE_BANDS
+from gridweek.queries.forecasts_sql import FITTED, FORECAST_REGRESSION, MODELS, NORMAL_DECILES, PERCENTS, QUANTILE_BANDS
 from gridweek.queries.series_sql import MEASURED_HOURS, SERIES_SPANS, filled
 
 _DECILES = ", ".join(f"q{p}" for p in PERCENTS)
@@ -132,7 +132,7 @@ COMPARE_COVARIATE_SETS = " UNION ALL ".join(
 
 RETRAIN_AND_PROMOTE = f"""{_backtest(folds=2)}, versions AS (
     SELECT item_id, 3 - solved.fold AS model_version, intercept, cg, cw, ca,
-        avg(abs(intercept + coalesce(cg * g, 0) + cw * w + coalesce(ca * a, 0) - actual)) AS mae
+        avg(abs({FITTED} - actual)) AS mae
     FROM solved JOIN (FROM ahead WHERE fold = 1) USING (item_id) GROUP BY ALL
 ), decisions AS (
     SELECT item_id, max(mae) FILTER (model_version = 1) AS old_mae, max(mae) FILTER (model_version = 2) AS new_mae,

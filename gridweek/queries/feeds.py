@@ -13,6 +13,7 @@ from gridweek.settings import MEASURES, PRODUCTION_VOLUMES
 from gridweek.sources import pages, weather
 from gridweek.sources.tables import read_table, spread
 from gridweek.storage.reports import Reports
+from gridweek.storage.workspace import stage
 
 
 def flatten_mix_pages(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -38,7 +39,8 @@ def flatten_production_pages(spark: SparkSession, data_folder: str) -> DataFrame
 
 def page_manifest(spark: SparkSession, data_folder: str) -> DataFrame:
     """The pages that each request should have, and whether they landed: the list of what to fetch again."""
-    return pages.manifest(pages.decode(spread(landed_pages(spark, data_folder))))
+    decoded = pages.decode(spread(landed_pages(spark, data_folder)))
+    return pages.manifest(stage(decoded.drop("members"), "page-states"))
 
 
 def canonical_time(spark: SparkSession, data_folder: str) -> DataFrame:

@@ -147,7 +147,9 @@ SELECT file_id, station_id,
 FROM lines WHERE fields <> ['']
 """
 
-SCAN_STATION_HOURLY = f"SELECT file_id, station_id, time, air_temperature FROM ({_STATION_LINES}) WHERE time IS NOT NULL"
+SCAN_STATION_HOURLY = f"""
+SELECT file_id, station_id, time, air_temperature FROM ({_STATION_LINES}) WHERE time IS NOT NULL
+"""
 
 HOUR_ENDING_TO_TIME = f"SELECT file_id, station_id, day, closing_hour, time FROM ({_STATION_LINES})"
 

@@ -6,10 +6,11 @@ from gridweek.queries.series_sql import FILL_MISSING, FUTURE_COVARIATES, MEASURE
 
 PERCENTS = range(10, 100, 10)
 NORMAL_DECILES = ", ".join(f"mean + '{NormalDist().inv_cdf(p / 100)!r}'::DOUBLE * sigma AS q{p}" for p in PERCENTS)
+FITTED = "intercept + coalesce(cg * g, 0) + coalesce(cw * w, 0) + coalesce(ca * a, 0)"
 
 # The five classical models. They read the tables ``past`` (item_id, fold, time, y, and the covariates
 # g, w, a) and ``ahead`` (item_id, fold, step, g, w, a), and end in the table ``points``.
-MODELS = """
+MODELS = f"""
 hours AS (
     SELECT *, row_number() OVER (PARTITION BY item_id, fold ORDER BY time) AS t FROM past WHERE y IS NOT NULL
 ), all_series AS (
@@ -83,13 +84,13 @@ hours AS (
         my - coalesce(cg * mg, 0) - coalesce(cw * mw, 0) - coalesce(ca * ma, 0) AS intercept
     FROM correlations JOIN scales USING (item_id, fold)
 ), residuals AS (
-    SELECT item_id, fold, time, t, y - (intercept + coalesce(cg * g, 0) + coalesce(cw * w, 0) + coalesce(ca * a, 0)) AS r
+    SELECT item_id, fold, time, t, y - ({FITTED}) AS r
     FROM hours JOIN solved USING (item_id, fold)
 ), fits AS (
     FROM solved JOIN (SELECT item_id, fold, count(*) AS n_hours, sqrt(avg(r * r)) AS rmse FROM residuals GROUP BY ALL)
         USING (item_id, fold)
 ), regression AS (
-    SELECT item_id, fold, step, intercept + coalesce(cg * g, 0) + coalesce(cw * w, 0) + coalesce(ca * a, 0) AS mean, rmse AS sigma
+    SELECT item_id, fold, step, {FITTED} AS mean, rmse AS sigma
     FROM ahead JOIN fits USING (item_id, fold)
 ), lagged AS (
     SELECT *, lag(r, 1) OVER along AS r1, lag(r, 24) OVER along AS r24

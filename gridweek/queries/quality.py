@@ -11,6 +11,7 @@ from gridweek.plans.history import current_lines
 from gridweek.plans.inputs import model_temperatures
 from gridweek.queries.defaults import RUN_DATE
 from gridweek.sources import downloads, energy_csv, stations
+from gridweek.sources.readings import read_log
 from gridweek.sources.series import measured_hours
 from gridweek.sources.tables import read_table
 from gridweek.storage.reports import Reports
@@ -18,7 +19,7 @@ from gridweek.storage.reports import Reports
 
 def gap_report(spark: SparkSession, data_folder: str) -> DataFrame:
     """Every run of hours in which a measured source has no volume, before filling hides it."""
-    return feed_quality.gaps(read_table(spark, data_folder, "grid_readings"))
+    return feed_quality.gaps(read_log(spark, data_folder))
 
 
 def approx_feed_coverage(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -28,20 +29,21 @@ def approx_feed_coverage(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def production_forecast_accuracy(spark: SparkSession, data_folder: str) -> DataFrame:
     """How good the sun and wind forecasts are that serve as covariates, by days ahead."""
-    return feed_quality.production_forecast_errors(read_table(spark, data_folder, "grid_readings"))
+    return feed_quality.production_forecast_errors(read_log(spark, data_folder))
 
 
 def reconcile_files_with_feed(spark: SparkSession, data_folder: str) -> DataFrame:
     """Whether the files that training reads agree with the feed that prediction reads."""
-    lines = energy_csv.accepted(energy_csv.parse_lines(energy_csv.find_files(spark, data_folder, [energy_csv.HISTORY])))
-    return feed_quality.reconcile(current_lines(lines), read_table(spark, data_folder, "grid_readings"))
+    lines = energy_csv.read_lines(energy_csv.find_files(spark, data_folder, [energy_csv.HISTORY]), Reports(spark))
+    return feed_quality.reconcile(current_lines(lines), read_log(spark, data_folder))
 
 
 def weather_source_skew(spark: SparkSession, data_folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """How far the model temperature used in prediction lies from the station temperature used in training."""
-    lines = stations.accepted(stations.parse_lines(downloads.station_files(spark, data_folder)))
+    reports = Reports(spark)
+    lines = stations.read_lines(downloads.station_files(spark, data_folder), reports)
     return feed_quality.temperature_skew(
-        model_temperatures(spark, data_folder, [run_date], Reports(spark)),
+        model_temperatures(spark, data_folder, [run_date], reports),
         downloads.series_stations(spark, data_folder),
         stations.current_temperatures(lines),
     )

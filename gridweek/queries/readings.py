@@ -24,42 +24,39 @@ def select_readings(
 ) -> DataFrame:
     """The hourly readings that a request for these sources and days would return, with every revision."""
     classification = codes.FORECAST if forecast else codes.MEASURED
-    selected = readings.select(_log(spark, data_folder), sources, classification, start, end)
+    selected = readings.select(read_table(spark, data_folder, "grid_readings"), sources, classification, start, end)
     return selected.select("reading_id", "item_id", "source_name", "time", "volume", "emissionfactor")
 
 
 def source_code_lookup(spark: SparkSession, data_folder: str) -> DataFrame:
     """The type codes that each series delivers and their source names. No name means no job reads them."""
-    counts = _log(spark, data_folder).groupBy("item_id", "type_code")
+    counts = read_table(spark, data_folder, "grid_readings").groupBy("item_id", "type_code")
     return counts.agg(codes.source_name("type_code").alias("source_name"), F.count("*").alias("n_rows"))
 
 
 def assemble_sources(spark: SparkSession, data_folder: str, sources: Sequence[str] = codes.ALL_SOURCES) -> DataFrame:
     """The current measurements, one row per series and hour with the sources side by side."""
-    return reading_log.assemble(_log(spark, data_folder), sources)
+    return reading_log.assemble(readings.read_log(spark, data_folder), sources)
 
 
 def runup_window(spark: SparkSession, data_folder: str, run_dates: Sequence[date] = REPLAY_DATES) -> DataFrame:
     """The 28-day run-up of each run date as it was known that morning, without later corrections."""
-    hours = reading_log.replay_runup(_log(spark, data_folder), run_dates)
+    hours = reading_log.replay_runup(readings.read_log(spark, data_folder), run_dates)
     return hours.select("run_date", *hours.drop("run_date").columns)
 
 
 def horizon_window(spark: SparkSession, data_folder: str, run_dates: Sequence[date] = REPLAY_DATES) -> DataFrame:
     """The newest sun and wind forecasts for the week from each run date that were known that morning."""
-    hours = reading_log.replay_horizon(_log(spark, data_folder), run_dates)
+    hours = reading_log.replay_horizon(readings.read_log(spark, data_folder), run_dates)
     return hours.select("run_date", *hours.drop("run_date").columns)
 
 
 def resample_to_hourly(spark: SparkSession, data_folder: str) -> DataFrame:
     """The quarter-hour measurements summed to the hourly frequency that the models work at."""
-    return reading_log.quarters_to_hours(_log(spark, data_folder))
+    return reading_log.quarters_to_hours(readings.read_log(spark, data_folder))
 
 
 def reading_revisions(spark: SparkSession, data_folder: str) -> DataFrame:
     """Write the version history of every measured hour, from which any past training set can be rebuilt."""
-    return write_table(reading_log.revisions(_log(spark, data_folder)), new_folder(spark, "revisions") / "versions")
-
-
-def _log(spark: SparkSession, data_folder: str) -> DataFrame:
-    return read_table(spark, data_folder, "grid_readings")
+    versions = reading_log.revisions(readings.read_log(spark, data_folder))
+    return write_table(versions, new_folder(spark, "revisions") / "versions")

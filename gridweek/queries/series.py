@@ -79,6 +79,6 @@ def future_covariates(spark: SparkSession, data_folder: str) -> DataFrame:
 def covered_horizon(spark: SparkSession, data_folder: str, reports: Reports) -> DataFrame:
     """The horizon rows of the series whose next week is fully announced. The other series are reported."""
     ends = panel.series_ends(measured_hours(spark, data_folder))
-    weeks = panel.Panel(stage(panel.extended(ends, announced_hours(spark, data_folder)).rows, "horizons"))
+    weeks = panel.extended(ends, announced_hours(spark, data_folder)).staged("horizons")
     reports.write(uncovered_hours=panel.uncovered_hours(weeks))
     return weeks.where("covered").horizon("last_value", **panel.known_covariates())

@@ -27,7 +27,9 @@ def filled(column: str, series: str = "item_id") -> str:
 MEASURED_HOURS = _current("series_hours", _MEASURES)
 ANNOUNCED_HOURS = _current("covariate_hours", _ANNOUNCED_MEASURES)
 
-SERIES_SPANS = "SELECT item_id, min(hour_start) AS first_hour, max(hour_start) AS last_hour FROM series_hours GROUP BY 1"
+SERIES_SPANS = """
+SELECT item_id, min(hour_start) AS first_hour, max(hour_start) AS last_hour FROM series_hours GROUP BY item_id
+"""
 
 TO_SERIES_FRAME = f"""
 SELECT item_id, time, {", ".join(f"arg_max_null(d.{name}, row_id) AS {name}" for name in _MEASURES)},

@@ -10,7 +10,6 @@ from gridweek.operators.latest import latest
 from gridweek.sources import pages
 from gridweek.sources.tables import spread
 from gridweek.storage.merged_table import MergedTable
-from gridweek.storage.reports import Reports
 from gridweek.streaming.job import StreamJob
 
 _READING = ("item_id", "source_name", "classification", "time")
@@ -18,7 +17,7 @@ _ORDER = ("page_id", "member_no")
 
 
 class PageIngest(StreamJob):
-    """Keeps the latest value of every reading on any good page. Each batch reports its bad pages."""
+    """Keeps the latest value of every reading on any good page, and the bad pages and members apart."""
 
     source = "api_pages"
 
@@ -26,14 +25,22 @@ class PageIngest(StreamJob):
     def readings(self) -> MergedTable:
         return self.table_by_day("readings", "to_date(time)")
 
+    @cached_property
+    def rejects(self) -> MergedTable:
+        return self.table_by_day("rejected_pages", "run_date")
+
     def select(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col("source_name").isin(*ALL_SOURCES))
 
     def merge_batch(self, batch: DataFrame) -> None:
-        parsed = pages.read_pages(spread(batch), Reports(self.spark, (self.folder / "reports").path))
+        parsed = pages.parse(spread(batch)).persist()
         factor = F.when(F.col("source_name") == MIX, F.col("emissionfactor")).alias("emissionfactor")
-        members = pages.accepted(parsed).select(*_READING, "volume", factor, *_ORDER)
-        self.readings.merge(members, lambda rows: latest(rows, _READING, _ORDER))
+        try:
+            self.rejects.merge(pages.rejected(parsed), lambda rows: rows.distinct())
+            members = pages.accepted(parsed).select(*_READING, "volume", factor, *_ORDER)
+            self.readings.merge(members, lambda rows: latest(rows, _READING, _ORDER))
+        finally:
+            parsed.unpersist()
 
     def result(self) -> DataFrame:
         return self.readings.read().drop("member_no")

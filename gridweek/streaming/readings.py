@@ -16,6 +16,7 @@ from gridweek.operators.latest import latest
 from gridweek.operators.profiles import emission_sums
 from gridweek.sources import readings
 from gridweek.sources.readings import DELIVERY_ORDER
+from gridweek.sources.tables import spread
 from gridweek.storage.merged_table import MergedTable
 from gridweek.streaming.job import StreamJob
 
@@ -50,13 +51,17 @@ class CurrentReadings(StreamJob):
         return self.wanted(rows).select(*self.keys, "reading_id", "landed_at", *self.values, first_landed_at)
 
     def merge_batch(self, batch: DataFrame) -> None:
-        self.current.merge(batch, self._combine)
+        self.merge_readings(batch)
 
     def result(self) -> DataFrame:
         return self.current.read()
 
-    def _combine(self, rows: DataFrame) -> DataFrame:
-        return latest(rows, self.keys, DELIVERY_ORDER, first_landed_at=F.min("first_landed_at"))
+    def merge_readings(self, batch: DataFrame) -> set[str]:
+        """Merge a batch into the current readings, and return the partitions that it touched."""
+        return self.current.merge(
+            spread(batch, "item_id", "validfrom"),
+            lambda rows: latest(rows, self.keys, DELIVERY_ORDER, first_landed_at=F.min("first_landed_at")),
+        )
 
 
 class DerivedFromReadings(CurrentReadings):
@@ -77,7 +82,7 @@ class DerivedFromReadings(CurrentReadings):
         """The result for some whole days of current readings, which have a ``time`` and a ``source_name``."""
 
     def merge_batch(self, batch: DataFrame) -> None:
-        days = self.current.merge(batch, self._combine)
+        days = self.merge_readings(batch)
         current = self.current.read(days).withColumnRenamed("validfrom", "time")
         self.derived.replace(self.derive(current.withColumn("source_name", codes.source_name("type_code"))), days)
 

@@ -76,7 +76,7 @@ def _energy_files() -> list[dict]:
     return [
         energy_file(-1, mix, MIX_HEADER, *(f"u,{first}:00:00,{number},{number}" for number in numbers)),
         energy_file(-1, mix, MIX_HEADER, *(f"u,{stamp},1,1" for stamp in stamps), ",,,", "u", MIX_HEADER, "  "),
-        energy_file(-1, mix, "﻿", " ", MIX_HEADER, f"u, {second}:00:00 ,9,", f"u,{second}:00:00,,0.2", end="\r\n"),
+        energy_file(-1, mix, "\ufeff", " ", MIX_HEADER, f"u, {second}:00:00 ,9,", f"u,{second}:00:00,,0.2", end="\r\n"),
         energy_file(-1, sun, '"a,b","volume (kWh)","validfrom (UTC)"', f'"say ""hi"", ok",4,"{first}:00:00"'),
         energy_file(-1, sun, VOLUME_HEADER, f'5" disk,{first}:00:00', landed_at=datetime(2025, 1, 14)),
         energy_file(-2, sun, MIX_HEADER, f"u,{first}:00:00,1,0.5", landed_at=datetime(2025, 1, 15)),
@@ -95,9 +95,10 @@ def _energy_files() -> list[dict]:
 
 def _station_files() -> list[dict]:
     damaged = ["1,20240230,1,0,5", "1,20240331,0,0,5", "1,20240331,25,0,5", "1,20240331,1.5,0,5", "1,2024331,1,0,5"]
+    restated = ["1,7,4,20240331", "1,9,4,20240331", "1,80,1,20250121"]
     return [
         station_file(-1, "  1,20240331,    3,  200,  -12", "1,20240331,4,0,3", "1,20241231,24,0,", *damaged, " ", "x"),
-        station_file(-1, "1,7,4,20240331", "1,9,4,20240331", "1,80,1,20250121", header="# STN, T,HH , YYYYMMDD ", end="\r\n"),
+        station_file(-1, *restated, header="# STN, T,HH , YYYYMMDD ", end="\r\n"),
         station_file(-1, "1,20240331,3"),
         station_file(-2, "1,20240331,3,0,5", header="# STN,YYYYMMDD,HH,DD,T10N"),
         station_file(-2, file_text="too short"),
@@ -166,9 +167,9 @@ def _readings() -> list[dict]:
         reading(-1, 27, time, 6.0, six, emissionfactor=NAN),
         reading(-1, 27, time, 7.0, six - hours(1), emissionfactor=0.1),
         *(reading(-1, code, time, None, six) for code in (1, 17, 41)),
-        *(reading(-1, 2, time, 3.0 + early, time - hours(early), classification=1) for early in (-1, 0, 1, 2, 167, 168)),
+        *(reading(-1, 2, time, 3.0 + lead, time - hours(lead), classification=1) for lead in (-1, 0, 1, 2, 167, 168)),
         *(reading(-1, 1, RUN_MIDNIGHT + hours(hour), 1.0, six, classification=1) for hour in (0, 167, 168)),
-        *(reading(-2, 1, clock_change + hours(hour), volume, six) for hour, volume in ((-3, None), (-1, 0.0), (4, NAN))),
+        *(reading(-2, 1, clock_change + hours(hour), kwh, six) for hour, kwh in ((-3, None), (-1, 0.0), (4, NAN))),
         *(reading(-2, 2, time, 1.0, six + hours(later)) for later in (0, 36, 72.01, 72.01, 90, 200)),
         *(
             reading(-3, 27, clock_change + hours(index / 4), volume, six, granularity=4, emissionfactor=factor)
