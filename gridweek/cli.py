@@ -1,6 +1,7 @@
 """Forecast the emission factor of electricity a week ahead, for many grid regions."""
 
 import argparse
+import importlib
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -80,6 +81,19 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job.start(options.data_folder, options.files_per_batch, options.every).awaitTermination()
 
 
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run one of the ready-made queries and write its result."""
+    options.query(spark, options.data_folder).write.parquet(options.result_folder)
+
+
+def _ready_made(name: str) -> Callable:
+    topic, _, function = name.partition(".")
+    try:
+        return getattr(importlib.import_module(f"gridweek.queries.{topic}"), function)
+    except (ModuleNotFoundError, AttributeError):
+        raise argparse.ArgumentTypeError(f"there is no query gridweek.queries.{name}") from None
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gridweek", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -106,4 +120,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running and look for files this often, as in '10 minutes'")
     stream.add_argument("--files-per-batch", type=int, help="split a backlog into batches of this many files")
     stream.add_argument("--buckets", type=int, default=1, help="partitions per day; fixed at the first run")
+    query = command(_query, "data", "result", reports=False)
+    query.add_argument("query", type=_ready_made, help="its module and name, as in quality.gap_report")
     return parser

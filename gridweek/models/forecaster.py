@@ -20,6 +20,7 @@ from gridweek.storage.workspace import concurrently, stage
 ENSEMBLE = "ensemble"
 
 _KIND = "forecaster"
+_SCORE_DECIMALS = 13
 _USES_COEFFICIENTS = {"regression", "recursive"}
 
 
@@ -43,13 +44,7 @@ class Forecaster:
         panel, models = trained(candidates, held_out(hours))
         validation = stage(forecast(panel, models), "validation")
         weights = blending.best_weights(validation, candidates)
-
-        contenders = stack(with_blend(validation, weights, ENSEMBLE), [*candidates, ENSEMBLE])
-        shares = F.create_map(*(F.lit(part) for share in {**weights, ENSEMBLE: None}.items() for part in share))
-        entries = hours.sparkSession.range(1, numPartitions=1).select(F.explode(shares).alias("model_name", "weight"))
-        results = entries.join(scores.pooled(contenders), "model_name", "left").fillna(0, ["n_series", "n_scored"])
-        leaderboard = scores.ranked(results).select(*scores.LEADERBOARD_COLUMNS, "weight")
-        return cls(models, weights, regression.fit(whole(hours)), leaderboard)
+        return cls(models, weights, regression.fit(whole(hours)), _leaderboard(validation, weights))
 
     def predict(self, panel: Panel) -> DataFrame:
         """The blended ``mean`` and deciles for each horizon hour. Models without a share are not run."""
@@ -82,3 +77,15 @@ class Forecaster:
 def stored_leaderboard(store: ModelStore) -> DataFrame:
     """The leaderboard of the stored forecaster, without loading its models."""
     return store.open(_KIND).read_table("leaderboard")
+
+
+def _leaderboard(validation: DataFrame, weights: Mapping[str, float]) -> DataFrame:
+    """A row for every candidate and for their blend, also if there was nothing to validate them on."""
+    shares = {**weights, ENSEMBLE: None}
+    listed = F.explode(F.create_map(*(F.lit(part) for share in shares.items() for part in share)))
+    entrants = validation.sparkSession.range(1, numPartitions=1).select(listed.alias("model_name", "weight"))
+    results = scores.pooled(stack(with_blend(validation, weights, ENSEMBLE), list(shares)))
+    # Without the last bits, which depend on the order of summation, a blend of one model ties with it.
+    results = results.withColumns({score: F.round(score, _SCORE_DECIMALS) for score in ("mae", "wql")})
+    board = entrants.join(results, "model_name", "left").fillna(0, ["n_series", "n_scored"])
+    return scores.ranked(board).select(*scores.LEADERBOARD_COLUMNS, "weight")

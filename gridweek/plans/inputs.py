@@ -40,7 +40,7 @@ class LandedFeed:
     def read(cls, landed: DataFrame, reports: Reports) -> Self:
         """Parse landed pages once, and report the bad ones and the missing ones."""
         parsed = stage(pages.parse(spread(landed)), "pages")
-        reports.write(rejected_pages=pages.rejected(parsed), missing_pages=pages.missing_pages(parsed))
+        reports.write(rejected_pages=pages.rejected(parsed), missing_pages=pages.missing_pages(pages.attempts(parsed)))
         return cls(parsed, reports["missing_pages"])
 
     def hours(self) -> DataFrame:

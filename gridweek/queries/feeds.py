@@ -98,7 +98,7 @@ def run_readiness(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def _members(spark: SparkSession, data_folder: str, sources: Sequence[str]) -> DataFrame:
     landed = landed_pages(spark, data_folder).where(F.col("source_name").isin(*sources))
-    return pages.accepted(pages.read_pages(spread(landed), Reports(spark)))
+    return pages.read_members(spread(landed), Reports(spark))
 
 
 def _retrieve(spark: SparkSession, data_folder: str, run_date: date, classification: int) -> DataFrame:

@@ -52,41 +52,46 @@ def decode(pages: DataFrame) -> DataFrame:
 
 
 def parse(pages: DataFrame) -> DataFrame:
-    """Like ``decode``, with typed members. A member without a valid ``time`` keeps its ``bad_stamp``."""
+    """One row per member, numbered from 1 within its page, and one for each page without members.
 
-    def with_time(member: Column) -> Column:
-        return member.withField("time", feed_time(member["validfrom"]))
-
-    def typed(member: Column) -> Column:
-        return F.struct(
-            member["time"].alias("time"),
-            finite_number(member["volume"]).alias("volume"),
-            finite_number(member["emissionfactor"]).alias("emissionfactor"),
-            F.when(member["time"].isNull(), member["validfrom"]).alias("bad_stamp"),
-        )
-
-    return decode(pages).withColumn("members", F.transform(F.transform("members", with_time), typed))
+    Accepted members have a ``time``. Bad members and bad pages have a ``reason``.
+    """
+    members = decode(pages).select("*", F.posexplode_outer("members").alias("position", "member"))
+    is_bad_member = F.col("position").isNotNull() & F.isnull("time")
+    return members.withColumn("time", feed_time("member.validfrom")).select(
+        *_PAGE_COLUMNS,
+        "last_page",
+        (F.col("position") + 1).alias("member_no"),
+        "time",
+        finite_number("member.volume").alias("volume"),
+        finite_number("member.emissionfactor").alias("emissionfactor"),
+        F.when(is_bad_member, F.col("member.validfrom")).alias("bad_stamp"),
+        F.coalesce("reason", F.when(is_bad_member, "invalid time")).alias("reason"),
+    )
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
-    """One row per member with a valid time, numbered from 1 within its page."""
-    members = _members(parsed).where(F.col("member.time").isNotNull())
-    return members.select(*_PAGE_COLUMNS, "member_no", "member.time", "member.volume", "member.emissionfactor")
+    """The members with a valid time."""
+    return parsed.where(F.col("time").isNotNull()).drop("last_page", "bad_stamp", "reason")
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
     """The bad members and pages, each with a reason. ``member_no`` is null for a whole page."""
-    bad_member = F.col("member_no").isNotNull() & F.isnull("member.time")
-    reason = F.coalesce("reason", F.when(bad_member, "invalid time"))
-    members = _members(parsed).where(reason.isNotNull())
-    return members.select(*_PAGE_COLUMNS, "member_no", "member.bad_stamp", reason.alias("reason"))
+    return parsed.where(F.col("reason").isNotNull()).select(*_PAGE_COLUMNS, "member_no", "bad_stamp", "reason")
 
 
-def read_pages(pages: DataFrame, reports: Reports) -> DataFrame:
-    """Parse pages once, report the bad pages and members, and return the parsed pages."""
+def attempts(parsed: DataFrame) -> DataFrame:
+    """One row per page again, as ``decode`` gives it but without the members."""
+    first_rows = parsed.where(F.isnull("member_no") | (F.col("member_no") == 1))
+    page_reason = F.when(F.isnull("member_no"), F.col("reason"))
+    return first_rows.select(*_PAGE_COLUMNS, "last_page", page_reason.alias("reason"))
+
+
+def read_members(pages: DataFrame, reports: Reports) -> DataFrame:
+    """Parse pages once, report the bad pages and members, and return the accepted members."""
     parsed = stage(parse(pages), "pages")
     reports.write(rejected_pages=rejected(parsed))
-    return parsed
+    return accepted(parsed)
 
 
 def manifest(decoded: DataFrame) -> DataFrame:
@@ -95,19 +100,19 @@ def manifest(decoded: DataFrame) -> DataFrame:
     The latest good first page says how many pages there are. If it does not, there is one.
     """
     good = F.isnull("reason")
-    attempts = decoded.groupBy(*REQUEST, "page_no").agg(
+    tried = decoded.groupBy(*REQUEST, "page_no").agg(
         F.count("*").alias("n_attempts"),
         F.bool_or(good).alias("landed"),
         F.max_by("last_page", F.when(good, F.col("page_id"))).alias("announced"),
     )
     announced = F.max(F.when(F.col("page_no") == 1, F.col("announced")))
     expected = (
-        attempts.groupBy(*REQUEST)
+        tried.groupBy(*REQUEST)
         .agg(F.coalesce(announced, F.lit(1)).alias("last_page"))
         .withColumn("page_no", F.explode(F.sequence(F.lit(1), "last_page")))
     )
     return (
-        expected.join(attempts, [*REQUEST, "page_no"], "left")
+        expected.join(tried, [*REQUEST, "page_no"], "left")
         .select(*REQUEST, "page_no", "last_page", "n_attempts", "landed")
         .fillna({"n_attempts": 0, "landed": False})
     )
@@ -133,11 +138,6 @@ def offset_summary(decoded: DataFrame) -> DataFrame:
     )
 
 
-def _members(parsed: DataFrame) -> DataFrame:
-    members = parsed.select(*_PAGE_COLUMNS, "reason", F.posexplode_outer("members").alias("position", "member"))
-    return members.withColumn("member_no", F.col("position") + 1)
-
-
 def _content(whole: Column, members: Column, last_link: Column) -> Column:
     return F.when(whole, F.struct(members.alias("members"), last_link.alias("last_link")))
 

@@ -1,7 +1,8 @@
 """One Spark session and one sample data folder for all tests."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
@@ -27,7 +28,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[4]", conf)
+    session = build_session("local[*]", conf)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -47,3 +48,20 @@ def sample_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def reports(spark: SparkSession) -> Reports:
     return Reports(spark)
+
+
+@pytest.fixture(scope="module")
+def start_cases(request: pytest.FixtureRequest) -> Iterator[Callable]:
+    """Start ``work`` for every selected value of a test parameter, a few at a time, and give the futures.
+
+    On inputs this small Spark mostly plans and compiles, which takes one core per query.
+    """
+    pool = ThreadPoolExecutor(4)
+    cases = [item.callspec for item in request.session.items if item.path == request.path and hasattr(item, "callspec")]
+
+    def start(parameter: str, work: Callable) -> dict[object, Future]:
+        values = [case.params[parameter] for case in cases if parameter in case.params]
+        return {value: pool.submit(work, value) for value in values}
+
+    yield start
+    pool.shutdown(cancel_futures=True)

@@ -17,9 +17,13 @@ from gridweek.storage.model_store import ModelStore
 from tests.support import (
     MIX_HEADER,
     RUN_DATE,
+    RUN_MIDNIGHT,
     assert_same_rows,
     assert_valid_deciles,
     energy_file,
+    hours,
+    member,
+    page,
     rows,
     run_sql,
     to_pandas,
@@ -135,6 +139,26 @@ def test_the_daily_job_publishes_ready_series_and_reports_the_others(
     assert set(skipped.item_id) == set(readiness.item_id[~readiness.ready]) and skipped.reason.notna().all()
 
 
+def test_unknown_series_are_forecast_even_from_one_hour_or_without_covariates(spark, model_folder, tmp_path, reports):
+    def run(item: int, runup: range, week: range = range(168)) -> list[dict]:
+        measured = [member(RUN_MIDNIGHT + hours(hour), 1, 0.3 + hour % 5 / 100) for hour in runup]
+        announced = [member(RUN_MIDNIGHT + hours(hour), None) for hour in week]
+        return [page(item, "mix", measured), page(item, "sun", announced, classification=1)]
+
+    ready = run(-7, range(-1, 0)) + run(-8, range(-300, 0))
+    unready = run(-9, range(-9, -1)) + run(-10, range(-9, 0), range(167))
+    folder = write_tables(tmp_path / "data", api_pages=ready + unready)
+
+    weeks = to_pandas(prediction.predict(spark, folder, RUN_DATE, model_folder, str(tmp_path), reports))
+
+    assert weeks.groupby("item_id").size().to_dict() == {-7: 168, -8: 168} and weeks["mean"].between(0.25, 0.4).all()
+    assert_valid_deciles(weeks)
+    assert rows(reports["skipped_series"], "item_id", "reason") == [
+        (-10, "the production forecast does not cover the week"),
+        (-9, "the run-up ends early"),
+    ]
+
+
 def test_a_stopped_backfill_resumes_and_its_archive_can_be_scored(
     spark, sample_folder, model_folder, measured_later, tmp_path, monkeypatch
 ):
@@ -183,3 +207,11 @@ def test_jobs_refuse_missing_folders_before_doing_any_work(spark, sample_folder,
         cli.main(["train", "--training-folder", absent, "--model-folder", absent])
     with pytest.raises(SystemExit):
         cli.main(["train", "--training-folder", sample_folder])
+
+
+def test_the_command_line_writes_a_ready_made_query(spark, sample_folder, tmp_path):
+    folders = ["--data-folder", sample_folder, "--result-folder", str(tmp_path / "result")]
+    cli.main(["query", "readings.source_code_lookup", *folders])
+    assert_same_rows(pd.read_parquet(tmp_path / "result"), run_sql(sample_folder, readings_sql.SOURCE_CODE_LOOKUP))
+    with pytest.raises(SystemExit):
+        cli.main(["query", "readings.nothing", *folders])

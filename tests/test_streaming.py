@@ -4,6 +4,7 @@ from datetime import datetime
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -16,7 +17,7 @@ from gridweek.streaming.forecasts import RollingForecast
 from gridweek.streaming.job import StreamJob
 from gridweek.streaming.pages import PageIngest
 from gridweek.streaming.readings import CurrentReadings, DailyFactor, FeedOutages, ForecastErrors, GreenVolume
-from tests.support import arrow_table, assert_same_rows, hours, reading, rows, run_sql, series, to_pandas
+from tests.support import arrow_table, assert_same_rows, hours, page, reading, rows, run_sql, series, to_pandas
 
 NOON = datetime(2025, 1, 10, 12)
 
@@ -29,6 +30,7 @@ STATEMENTS = {
     FeedOutages: streams_sql.STREAM_FEED_OUTAGES,
     RollingForecast: streams_sql.STREAM_ROLLING_FORECAST,
 }
+MERGED_TABLES = {PageIngest: "readings", FeedOutages: "deliveries", RollingForecast: "runups"}
 
 
 def deliver(job: StreamJob, folder: Path, delivery: pa.Table | list[dict]) -> DataFrame:
@@ -40,23 +42,43 @@ def deliver(job: StreamJob, folder: Path, delivery: pa.Table | list[dict]) -> Da
     return job.catch_up(str(folder))
 
 
-@pytest.mark.parametrize("job_type", STATEMENTS)
-def test_disorder_repeats_and_a_stop_change_nothing(spark, sample_folder, tmp_path, monkeypatch, job_type):
-    table = pq.read_table(f"{sample_folder}/{job_type.source}.parquet")
-    table = table.take(np.random.default_rng(0).permutation(len(table)))
-    state, merge = str(tmp_path / "state"), MergedTable.merge
+def stopping_after_its_merge(job: StreamJob) -> StreamJob:
+    """Make the job fail when it has merged a batch, before anything is derived from it or checkpointed."""
+    table: MergedTable = getattr(job, MERGED_TABLES.get(type(job), "current"))
 
     def merge_and_stop(*arguments) -> None:
-        merge(*arguments)
+        MergedTable.merge(table, *arguments)
         raise InterruptedError
 
-    deliver(job_type(spark, state), tmp_path, table[: len(table) * 6 // 10])
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(MergedTable, "merge", merge_and_stop)
-        deliver(job_type(spark, state), tmp_path, table[len(table) // 2 :])
-    result = job_type(spark, state).catch_up(str(tmp_path))
+    table.merge = merge_and_stop
+    return job
+
+
+@pytest.fixture(scope="module")
+def results(spark, sample_folder, tmp_path_factory, start_cases) -> dict:
+    folders = {job_type: tmp_path_factory.mktemp(job_type.__name__) for job_type in STATEMENTS}
+
+    def run_with_mishaps(job_type: type[StreamJob]) -> pd.DataFrame:
+        table = pq.read_table(f"{sample_folder}/{job_type.source}.parquet")
+        table = table.take(np.random.default_rng(0).permutation(len(table)))
+        folder, state = folders[job_type], str(folders[job_type] / "state")
+        deliver(job_type(spark, state), folder, table[: len(table) * 6 // 10])
+        with pytest.raises(StreamingQueryException, match="InterruptedError"):
+            deliver(stopping_after_its_merge(job_type(spark, state)), folder, table[len(table) // 2 :])
+        return to_pandas(job_type(spark, state).catch_up(str(folder)))
+
+    return start_cases("job_type", run_with_mishaps)
+
+
+@pytest.mark.parametrize("job_type", STATEMENTS)
+def test_disorder_repeats_and_a_stop_change_nothing(sample_folder, results, job_type):
+    assert_same_rows(results[job_type].result(), run_sql(sample_folder, STATEMENTS[job_type]))
+
 
-    assert_same_rows(to_pandas(result), run_sql(sample_folder, STATEMENTS[job_type]))
+def test_a_page_that_lands_twice_is_rejected_once(spark, tmp_path):
+    job, landed = PageIngest(spark, str(tmp_path / "state")), [page(1, "sun", status_code=None)]
+    assert deliver(job, tmp_path, landed).isEmpty() and deliver(job, tmp_path, landed).isEmpty()
+    assert rows(job.rejects.read(), "item_id", "reason") == [(1, "timeout")]
 
 
 def test_a_correction_can_take_a_day_away_again(spark, tmp_path):
