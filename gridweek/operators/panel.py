@@ -127,7 +127,8 @@ def extended(hours: DataFrame, announced: DataFrame) -> Panel:
     )
     packed = _packed(both, ["item_id"], F.expr("max(IF(measured, time, NULL))"), [*FILLED_COVARIATES, "measured"])
     usable = F.filter("delivered", lambda row: row["measured"] | (row["hour"] > epoch_hour("origin")))
-    return _filled(packed.withColumn("delivered", usable), ["item_id"], FILLED_COVARIATES)
+    measured = packed.where("origin IS NOT NULL").withColumn("delivered", usable)
+    return _filled(measured, ["item_id"], FILLED_COVARIATES)
 
 
 def held_out(hours: DataFrame, weeks_back: int = 1, covariates: Sequence[str] = FILLED_COVARIATES) -> Panel:
@@ -171,11 +172,20 @@ def uncovered_hours(panel: Panel) -> DataFrame:
 
 
 def _packed(hours: DataFrame, keys: Sequence[str], origin: Column, columns: Sequence[str]) -> DataFrame:
-    # A fixed number of tasks: fitting costs far more per byte than adaptive coalescing assumes.
-    spark = hours.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
     delivered = F.sort_array(F.collect_list(F.struct(epoch_hour("time").alias("hour"), TARGET, *columns)))
-    return hours.repartition(tasks, *keys).groupBy(*keys).agg(origin.alias("origin"), delivered.alias("delivered"))
+    return _by_series(hours, keys).groupBy(*keys).agg(origin.alias("origin"), delivered.alias("delivered"))
+
+
+def _by_series(hours: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle plain rows, since collecting them on the map side first would not make them fewer.
+
+    Fitting costs more per byte than adaptive coalescing assumes. So unless the session is set up for
+    large shuffles, every core is given a task.
+    """
+    spark = hours.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    large = int(spark.conf.get("spark.sql.shuffle.partitions", str(cores))) > 2 * cores
+    return hours.repartition(*keys) if large else hours.repartition(cores, *keys)
 
 
 def _filled(packed: DataFrame, keys: Sequence[str], covariates: Sequence[str]) -> Panel:

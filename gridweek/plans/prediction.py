@@ -17,7 +17,6 @@ from gridweek.operators.panel import around_origin
 from gridweek.plans.inputs import RUN, DailyInputs, landed_pages, origin
 from gridweek.settings import TARGET
 from gridweek.sources import readings
-from gridweek.sources.tables import read_table
 from gridweek.storage.bundles import PREDICTION, PRODUCTION_FORECAST, RUNUP_DATA, ForecastArchive
 from gridweek.storage.model_store import ModelStore
 from gridweek.storage.reports import Reports
@@ -63,7 +62,7 @@ def backfill(
 
 def score_published(spark: SparkSession, data_folder: str, output_folder: str) -> DataFrame:
     """Score all published predictions against the emission factors that were measured afterwards."""
-    measured = readings.select(read_table(spark, data_folder, "grid_readings"), [MIX])
+    measured = readings.select(readings.read_log(spark, data_folder), [MIX])
     actuals = reading_log.current(measured, [TARGET]).select("item_id", "time", F.col(TARGET).alias("actual"))
     return scores.of_published(ForecastArchive(spark, output_folder).read(PREDICTION), actuals)
 

@@ -13,7 +13,6 @@ from gridweek.queries.defaults import RUN_DATE
 from gridweek.sources import downloads, energy_csv, stations
 from gridweek.sources.readings import read_log
 from gridweek.sources.series import measured_hours
-from gridweek.sources.tables import read_table
 from gridweek.storage.reports import Reports
 
 
@@ -24,7 +23,7 @@ def gap_report(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def approx_feed_coverage(spark: SparkSession, data_folder: str) -> DataFrame:
     """Per day and source, about how many series and distinct readings the feed delivered."""
-    return feed_quality.daily_coverage(read_table(spark, data_folder, "grid_readings"))
+    return feed_quality.daily_coverage(read_log(spark, data_folder))
 
 
 def production_forecast_accuracy(spark: SparkSession, data_folder: str) -> DataFrame:

@@ -10,7 +10,6 @@ from gridweek.functions import codes
 from gridweek.operators import reading_log
 from gridweek.queries.defaults import PERIOD_END, PERIOD_START, REPLAY_DATES
 from gridweek.sources import readings
-from gridweek.sources.tables import read_table
 from gridweek.storage.workspace import new_folder, write_table
 
 
@@ -24,13 +23,13 @@ def select_readings(
 ) -> DataFrame:
     """The hourly readings that a request for these sources and days would return, with every revision."""
     classification = codes.FORECAST if forecast else codes.MEASURED
-    selected = readings.select(read_table(spark, data_folder, "grid_readings"), sources, classification, start, end)
+    selected = readings.select(readings.read_log(spark, data_folder), sources, classification, start, end)
     return selected.select("reading_id", "item_id", "source_name", "time", "volume", "emissionfactor")
 
 
 def source_code_lookup(spark: SparkSession, data_folder: str) -> DataFrame:
     """The type codes that each series delivers and their source names. No name means no job reads them."""
-    counts = read_table(spark, data_folder, "grid_readings").groupBy("item_id", "type_code")
+    counts = readings.read_log(spark, data_folder).groupBy("item_id", "type_code")
     return counts.agg(codes.source_name("type_code").alias("source_name"), F.count("*").alias("n_rows"))
 
 

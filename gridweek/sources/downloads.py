@@ -5,7 +5,8 @@ The files may lie there as they were downloaded, or be archived in the tables ``
 layouts give the same rows.
 
 Loose energy files belong to the series named by an enclosing ``item_id=<n>`` folder, or else to the
-national grid. Of two loose files, the one that was modified last counts as the later download.
+national grid. Of two loose files, the one that was modified last counts as the later download. Spark does
+not list files of zero bytes, so those count as absent.
 """
 
 from collections.abc import Collection
@@ -40,9 +41,12 @@ def energy_files(spark: SparkSession, folder: str, patterns: Collection[str] = (
         for pattern in patterns:
             wanted |= matches(F.col("file_name"), pattern)
         return spread(read_table(spark, folder, "energy_files").where(wanted))
+    files = _loose_files(spark, folder, patterns)
+    if files.isEmpty():
+        raise FileNotFoundError(f"{folder} holds neither the table energy_files nor files named {list(patterns)}")
     series = F.regexp_extract("path", r"/item_id=(-?\d+)/", 1).try_cast("bigint")
     item_id = F.coalesce(series, F.lit(NATIONAL_GRID)).alias("item_id")
-    return _loose_files(spark, folder, patterns).select("file_id", item_id, "file_name", "landed_at", "file_text")
+    return files.select("file_id", item_id, "file_name", "landed_at", "file_text")
 
 
 def station_files(spark: SparkSession, folder: str) -> DataFrame:

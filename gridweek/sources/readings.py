@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 
 from gridweek.functions import codes
 from gridweek.functions.clock import midnight
-from gridweek.sources.tables import read_table, spread
+from gridweek.sources.tables import read_table
 
 # Of two rows for the same reading, the one that is greater in these columns counts.
 DELIVERY_ORDER = ("landed_at", "reading_id")
 
 
 def read_log(spark: SparkSession, folder: str) -> DataFrame:
-    """The log, for jobs that go on to group it by series and time."""
-    return spread(read_table(spark, folder, "grid_readings"), "item_id", "validfrom")
+    return read_table(spark, folder, "grid_readings")
 
 
 def select(

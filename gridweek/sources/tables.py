@@ -51,14 +51,14 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
     return _nan_as_null(reader.parquet(path))
 
 
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of a scan that has too few input splits, by ``keys`` if there are any.
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core a share of a scan whose rows are costly to unpack.
 
-    These tables compress so well that one split can hold minutes of work. A scan with enough splits
+    Raw text compresses so well that one split can hold minutes of work. A scan with enough splits
     is left alone, so large inputs are never shuffled for this.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def _location(spark: SparkSession, folder: str, name: str) -> Location:

@@ -16,7 +16,6 @@ from gridweek.operators.latest import latest
 from gridweek.operators.profiles import emission_sums
 from gridweek.sources import readings
 from gridweek.sources.readings import DELIVERY_ORDER
-from gridweek.sources.tables import spread
 from gridweek.storage.merged_table import MergedTable
 from gridweek.streaming.job import StreamJob
 
@@ -59,8 +58,7 @@ class CurrentReadings(StreamJob):
     def merge_readings(self, batch: DataFrame) -> set[str]:
         """Merge a batch into the current readings, and return the partitions that it touched."""
         return self.current.merge(
-            spread(batch, "item_id", "validfrom"),
-            lambda rows: latest(rows, self.keys, DELIVERY_ORDER, first_landed_at=F.min("first_landed_at")),
+            batch, lambda rows: latest(rows, self.keys, DELIVERY_ORDER, first_landed_at=F.min("first_landed_at"))
         )
 
 

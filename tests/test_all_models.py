@@ -8,6 +8,7 @@ import pytest
 
 from gridweek.models.base import FORECAST_COLUMNS, forecast, stack
 from gridweek.models.catalog import MODEL_TYPES, trained
+from gridweek.models.forecaster import Forecaster
 from gridweek.models.shared import SharedModel
 from gridweek.operators.panel import Panel, held_out
 from gridweek.queries import backtests_sql, forecasts, forecasts_sql
@@ -76,6 +77,14 @@ def test_a_loaded_model_forecasts_exactly_as_before(spark, fitted, backtest, tmp
     pd.testing.assert_frame_equal(reloaded, before, rtol=1e-14, atol=0)
 
 
+def test_a_loaded_blend_forecasts_as_before(spark, sample_folder, fitted, tmp_path):
+    store, panel = ModelStore(spark, str(tmp_path)), fitted[0]
+    forecaster = Forecaster.fit(measured_hours(spark, sample_folder), ["seasonal_naive", "regression"])
+    forecaster.save(store)
+    assert all(forecaster.weights.values())
+    assert_same_rows(to_pandas(Forecaster.load(store).predict(panel)), to_pandas(forecaster.predict(panel)))
+
+
 def test_shared_models_cope_with_nothing_to_learn_from(spark, tmp_path):
     folder = write_tables(tmp_path, series_hours=series(1, [0.25] * 300, air_temperature=None))
     weeks = last_weeks(*trained(SHARED, held_out(measured_hours(spark, folder))))

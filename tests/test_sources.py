@@ -89,6 +89,12 @@ def test_loose_file_names_are_kept_as_they_are(spark, tmp_path):
     assert rows(energy_csv.find_files(spark, str(tmp_path)), "file_name", "kind") == [(name, "forecast")]
 
 
+def test_a_folder_without_any_export_is_an_error(spark, tmp_path):
+    save_loose(tmp_path, energy_file(0, "notes.txt", "nothing to read"))
+    with pytest.raises(FileNotFoundError, match="uur-data"):
+        energy_csv.find_files(spark, str(tmp_path))
+
+
 def test_a_missing_page_drops_only_its_own_dataset(spark, tmp_path, reports):
     yesterday = RUN_MIDNIGHT - hours(1)
     landed = [
