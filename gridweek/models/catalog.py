@@ -5,12 +5,13 @@ from collections.abc import Collection, Iterable
 from gridweek.models.arima import Arima
 from gridweek.models.base import Model
 from gridweek.models.direct import Direct
+from gridweek.models.features import staged_features
 from gridweek.models.global_recursive import GlobalRecursive
 from gridweek.models.neural import Neural
 from gridweek.models.recursive import Recursive
 from gridweek.models.regression import Regression
 from gridweek.models.seasonal_naive import SeasonalNaive
-from gridweek.models.shared import SharedModel, staged_features, training_examples
+from gridweek.models.shared import SharedModel, training_examples
 from gridweek.models.smoothing import ExponentialSmoothing
 from gridweek.models.theta import Theta
 from gridweek.operators.panel import Panel

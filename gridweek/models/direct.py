@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridweek.functions.columns import named
-from gridweek.models.shared import ANCHOR, FEATURES, SharedModel
+from gridweek.models.features import FEATURES
+from gridweek.models.shared import SharedModel
 from gridweek.storage.versions import Version
 
 # Every level of every tree is a pass over the examples, and the anchor leaves little to learn.
@@ -19,7 +20,6 @@ class Direct(SharedModel):
     """One ensemble of trees for all series. No prediction feeds another."""
 
     name = "direct"
-    hourly = ANCHOR | FEATURES
 
     def __init__(self, trees: GBTRegressionModel | None):
         """Without trees, which happens when there was nothing to learn from, nothing is corrected."""

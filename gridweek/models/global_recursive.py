@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 
 from gridweek.functions.arrays import let, roll_forward
 from gridweek.functions.columns import double, named, struct_of
-from gridweek.models.shared import ANCHOR, FEATURES, LAG_FEATURES, SharedModel
+from gridweek.models.features import ANCHOR, FEATURES, LAG_NAMES
+from gridweek.models.shared import SharedModel
 from gridweek.operators.panel import Panel, each_horizon_hour
 from gridweek.storage.versions import Version
 
@@ -29,7 +30,7 @@ _KNOWN = {
     "green_by_cosine": ("green_score", "hour_cosine"),
     "green_by_weekend": ("green_score", "weekend_score"),
 }
-_INPUTS = (*LAG_FEATURES.values(), *_KNOWN)
+_INPUTS = (*LAG_NAMES.values(), *_KNOWN)
 _RIDGE = 1e-3
 # Partial sums arrive in any order. Rounding hides the last bits, which depend on it.
 _DECIMALS = 8
@@ -44,7 +45,7 @@ class GlobalRecursive(SharedModel):
 
     name = "global_recursive"
     hourly = {
-        "global_recursive_mean": f"{ANCHOR['anchor']} + scale * next_surprises[step - 1]",
+        "global_recursive_mean": f"{ANCHOR} + scale * next_surprises[step - 1]",
         "global_recursive_sigma": "scale",
     }
 
@@ -58,11 +59,11 @@ class GlobalRecursive(SharedModel):
         assembler = VectorAssembler(inputCols=list(_INPUTS), outputCol="features")
         learner = LinearRegression(labelCol="surprise", solver="normal", regParam=_RIDGE)
         known = named(**{name: " * ".join(factors) for name, factors in _KNOWN.items()})
-        fitted = learner.fit(assembler.transform(examples.select("surprise", *LAG_FEATURES.values(), *known)))
+        fitted = learner.fit(assembler.transform(examples.select("surprise", *LAG_NAMES.values(), *known)))
         weights = {"intercept": fitted.intercept, **dict(zip(_INPUTS, fitted.coefficients))}
         # Feedback whose sizes sum to more than 1 could make the forecast explode.
-        damping = max(1.0, sum(abs(weights[lag]) for lag in LAG_FEATURES.values()))
-        weights.update({lag: weights[lag] / damping for lag in LAG_FEATURES.values()})
+        damping = max(1.0, sum(abs(weights[lag]) for lag in LAG_NAMES.values()))
+        weights.update({lag: weights[lag] / damping for lag in LAG_NAMES.values()})
         return cls({name: round(float(weight), _DECIMALS) for name, weight in weights.items()})
 
     def prepare(self, panel: Panel) -> Panel:
@@ -70,7 +71,7 @@ class GlobalRecursive(SharedModel):
         for name, factors in _KNOWN.items():
             terms.append(" * ".join([double(self.weights[name]), *(f"feature.{factor}" for factor in factors)]))
         pushes = each_horizon_hour(let("feature", struct_of(**FEATURES), " + ".join(terms)))
-        feedback = {lag: double(self.weights[name]) for lag, name in LAG_FEATURES.items()}
+        feedback = {lag: double(self.weights[name]) for lag, name in LAG_NAMES.items()}
         last_week = each_horizon_hour(FEATURES["week_ago"])
         return super().prepare(panel).add(next_surprises=roll_forward(last_week, pushes, feedback))
 

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from gridweek.functions.columns import named
 from gridweek.functions.kernels import matrix_udf
-from gridweek.models.shared import ANCHOR, FEATURES, SharedModel
+from gridweek.models.features import FEATURES
+from gridweek.models.shared import SharedModel
 from gridweek.settings import DECILES
 from gridweek.storage.versions import Version
 
@@ -36,7 +37,6 @@ class Neural(SharedModel):
     """Unlike the other models it can give skewed bands, and bands that depend on the weather."""
 
     name = "neural"
-    hourly = ANCHOR | FEATURES
     spread = {decile: f"(outputs[{index}] - {_MEAN_OUTPUT})" for index, decile in enumerate(DECILES)}
 
     def __init__(self, weights: Sequence[float]):

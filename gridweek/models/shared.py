@@ -1,15 +1,4 @@
-"""Common ground for the models that learn from all series at once.
-
-Regions differ in size, level and daily cycle, so each series first gets a profile: a linear effect of
-the covariates plus what is usual at that hour of the day. An hour's offset is its distance from the
-profile in units of the series' own ``scale``, which means the same in every region. The ``anchor`` of
-a forecast assumes that last week's mean offset persists, and a shared model predicts the ``surprise``
-that remains.
-
-The past is cut into weeks that end at the origin, and an hour only sees summaries of the weeks before
-its own. So the examples show a model what it will know when it forecasts. Offsets enter only as
-differences: they sum to zero over the past, so their level would give away what comes later.
-"""
+"""Models that learn from all series at once, and the examples they learn from."""
 
 import math
 from abc import abstractmethod
@@ -20,40 +9,11 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridweek.functions.arrays import least_squares, let, mean, root_mean_square, weighted_sum
 from gridweek.models.base import Model
-from gridweek.operators.panel import DAY_OF_WEEK, HOUR_OF_DAY, OBSERVED_HOURS, PAST_BY_HOUR, Panel
-from gridweek.settings import HORIZON, KNOWN_COVARIATES, RUNUP, SEASON, TARGET
+from gridweek.models.features import ANCHOR, FEATURES, LAGS, SURPRISE, with_features
+from gridweek.operators.panel import Panel
 from gridweek.storage.versions import Version
 
-_HOURS_AHEAD = f"(pmod(step - 1, {HORIZON}) + 1)"
-# The mean offsets over the last month, week, day and hours before the week that an hour is in.
-_CLOSING_HOURS = (RUNUP, HORIZON, SEASON, 4)
-_LAST_MONTH, _LAST_WEEK, _LAST_DAY, _LAST_HOURS = (
-    f"week_ends[int(({HORIZON} - step) / {HORIZON})][{index}]" for index in range(len(_CLOSING_HOURS))
-)
-
-LAG_FEATURES = {1: "hour_ago", SEASON: "day_ago", HORIZON: "week_ago"}
-_LAGS = {name: f"coalesce(get(offsets, t - {lag}) - {_LAST_WEEK}, 0)" for lag, name in LAG_FEATURES.items()}
-
-# What is known of an hour a week ahead. None of it is ever null.
-FEATURES = {
-    "week_ago": _LAGS["week_ago"],
-    "recent_shift": f"coalesce({_LAST_WEEK} - {_LAST_MONTH}, 0)",
-    "fading_day": f"coalesce({_LAST_DAY} - {_LAST_WEEK}, 0) * exp(-{_HOURS_AHEAD} / {2 * SEASON})",
-    "fading_hours": f"coalesce({_LAST_HOURS} - {_LAST_WEEK}, 0) * exp(-{_HOURS_AHEAD} / {SEASON // 2})",
-    "green_score": "green_scores[t]",
-    "temperature_score": "temperature_scores[t]",
-    "hour_score": f"hour_scores[t % {SEASON}]",
-    "hour_sine": f"sin(2 * pi() / {SEASON} * ({HOUR_OF_DAY}))",
-    "hour_cosine": f"cos(2 * pi() / {SEASON} * ({HOUR_OF_DAY}))",
-    "week_phase": f"({DAY_OF_WEEK} - 3) / 3",
-    "weekend_score": "weekend[t]",
-}
-ANCHOR = {"anchor": f"profiles[t] + scale * coalesce({_LAST_WEEK}, {_LAST_MONTH}, 0)", "scale": "scale"}
-
-# Scores and offsets are cut off here, so that spikes steer neither the fit nor the forecast.
-_LIMIT = 4
 _ROWS_PER_SHARD = 1_000_000
 _FEWEST_SHARDS = 8
 
@@ -62,6 +22,7 @@ class SharedModel(Model):
     """A model with one set of parameters for all series, which is trained once and then stored."""
 
     needs_covariates = True
+    hourly = {"anchor": ANCHOR, "scale": "scale", **FEATURES}
 
     def prepare(self, panel: Panel) -> Panel:
         return with_features(panel)
@@ -69,7 +30,7 @@ class SharedModel(Model):
     @classmethod
     @abstractmethod
     def fit(cls, examples: DataFrame | None) -> Self:
-        """Train on the result of ``training_examples``. With None, make a model that corrects nothing."""
+        """Train on the result of ``training_examples``. With None, make a model that expects no surprise."""
 
     @abstractmethod
     def save(self, version: Version) -> None:
@@ -81,46 +42,20 @@ class SharedModel(Model):
         """Read what ``save`` stored."""
 
 
-def with_features(panel: Panel) -> Panel:
-    """Add the per-series columns that ``FEATURES`` and ``ANCHOR`` read."""
-    if panel.has("week_ends"):
-        return panel
-    miss = mean(f"transform({OBSERVED_HOURS}, t -> abs(actual[t] - profiles[t]))")
-    closing = "slice(offsets, greatest(1, week_end - hours + 1), greatest(0, least(week_end, hours)))"
-    return (
-        _with_profiles(panel)
-        .add(
-            # For normal errors this is the standard deviation, but spikes inflate it far less.
-            scale=f"sqrt(pi() / 2) * round({miss}, 12)",
-            green_scores=_scores("volume_green", "n_hours"),
-            temperature_scores=_scores("air_temperature", "n_hours"),
-            hour_scores=_scores("usual", str(SEASON)),
-        )
-        .add(
-            offsets=f"""transform({TARGET}, (value, t) ->
-                IF(actual[t] IS NULL OR scale = 0, NULL, {_limited("(value - profiles[t]) / scale")}))"""
-        )
-        .add(
-            week_ends=f"""transform(sequence(n_hours, -{HORIZON}, -{HORIZON}), week_end ->
-                transform(array{_CLOSING_HOURS}, hours -> {mean(f"array_compact({closing})")}))"""
-        )
-    )
-
-
 @contextmanager
 def training_examples(panel: Panel) -> Iterator[DataFrame | None]:
-    """The observed past hours with their features, cached in equal, well-mixed shards; None without any.
+    """All past hours with a ``surprise`` and their features, cached in well-mixed shards; None without any.
 
     Shards and their order depend on the rows alone, not on the cluster or the files they came from,
     so the same input trains the same model, also when a lost task is run again.
     """
-    panel = with_features(panel).fittable()
-    (n_hours,) = panel.rows.select(F.sum("n_hours")).first()
+    panel, inputs = with_features(panel).fittable(), FEATURES | LAGS
+    (n_hours,) = panel.rows.select(F.zeroifnull(F.sum("n_hours"))).first()
     shards = (
-        panel.past(surprise=f"offsets[t] - {_LAST_WEEK}", **FEATURES | _LAGS)
+        panel.past(surprise=SURPRISE, **inputs)
         .where("surprise IS NOT NULL")
-        .select(F.xxhash64(*panel.keys, "time").alias("draw"), "surprise", *FEATURES | _LAGS)
-        .repartition(max(_FEWEST_SHARDS, math.ceil((n_hours or 0) / _ROWS_PER_SHARD)), "draw")
+        .select(F.xxhash64(*panel.keys, "time").alias("draw"), "surprise", *inputs)
+        .repartition(max(_FEWEST_SHARDS, math.ceil(n_hours / _ROWS_PER_SHARD)), "draw")
         .sortWithinPartitions("draw")
         .persist()
     )
@@ -128,42 +63,3 @@ def training_examples(panel: Panel) -> Iterator[DataFrame | None]:
         yield shards if shards.count() else None
     finally:
         shards.unpersist()
-
-
-def staged_features(panel: Panel) -> Panel:
-    """Compute the features once, for training and for the forecast that follows it."""
-    return with_features(panel.with_target()).staged("features", without=["driven", "usual"])
-
-
-def _with_profiles(panel: Panel) -> Panel:
-    """Add what the covariates contribute to each hour, and what is ``usual`` beyond that at its time of day.
-
-    The slopes come from observed changes since the day before, in which both the daily cycle and
-    slow shifts of the level cancel. Few days tell little, so short series get smaller slopes.
-    """
-    covariates = f"array({', '.join(KNOWN_COVARIATES)})"
-    slopes = least_squares(
-        f"transform({covariates}, hours -> transform(pairs, t -> coalesce(hours[t] - hours[t - {SEASON}], 0)))",
-        f"transform(pairs, t -> actual[t] - actual[t - {SEASON}])",
-        relative_ridge="4 / n_hours",
-    )
-    pairs = f"filter({OBSERVED_HOURS}, t -> get(actual, t - {SEASON}) IS NOT NULL)"
-    remainders = "array_compact(transform(same, t -> IF(t < n_hours, actual[t] - driven[t], NULL)))"
-    usual = f"transform({PAST_BY_HOUR}, same -> coalesce({mean(remainders)}, last_value - driven[n_hours - 1]))"
-    return (
-        panel.add(driven=weighted_sum("array_repeat(0D, size(weekend))", covariates, let("pairs", pairs, slopes)))
-        .add(usual=usual)
-        .add(profiles=f"transform(driven, (effect, t) -> effect + usual[t % {SEASON}])")
-    )
-
-
-def _scores(values: str, n_known: str) -> str:
-    """An array in standard deviations from the mean of its first ``n_known`` elements; 0 where unknown."""
-    known = f"slice({values}, 1, {n_known})"
-    spread = root_mean_square(f"transform({known}, value -> value - centre)")
-    scores = f"transform({values}, value -> IF(spread > 0, {_limited('(value - centre) / spread')}, 0))"
-    return let("centre", mean(known), let("spread", spread, scores))
-
-
-def _limited(value: str) -> str:
-    return f"greatest(-{_LIMIT}, least({value}, {_LIMIT}))"

@@ -16,8 +16,8 @@ from gridweek.models.seasonal_naive import SeasonalNaive
 from gridweek.models.shared import SharedModel
 from gridweek.models.theta import Theta
 from gridweek.operators.panel import Panel, extended, held_out, whole
+from gridweek.plans.next_week import covered_horizon
 from gridweek.plans.prediction import with_forecast_date
-from gridweek.queries.series import covered_horizon
 from gridweek.settings import DECILES
 from gridweek.sources.series import announced_hours, measured_hours
 from gridweek.storage.model_store import ModelStore
@@ -76,10 +76,11 @@ def tune_smoothing(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def forecast_regression(spark: SparkSession, data_folder: str) -> DataFrame:
     """A week from each series' stored regression. Series without covariates for it are reported."""
+    hours, announced = measured_hours(spark, data_folder), announced_hours(spark, data_folder)
     parameters, horizon = concurrently(
         spark,
         lambda: fit_covariate_regression(spark, data_folder),
-        lambda: covered_horizon(spark, data_folder, Reports(spark)),
+        lambda: covered_horizon(hours, announced, Reports(spark)),
     )
     return regression.apply(parameters, horizon)
 

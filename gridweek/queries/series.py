@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gridweek.operators import panel
 from gridweek.operators.timeline import regularize, with_holdout
+from gridweek.plans.next_week import covered_horizon
 from gridweek.settings import HORIZON, MEASURES, PRODUCTION_VOLUMES, SEASON, TARGET
 from gridweek.sources.series import announced_hours, audited_hours, measured_hours, overruled_rows
 from gridweek.sources.tables import read_table
@@ -73,12 +74,5 @@ def lag_features(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def future_covariates(spark: SparkSession, data_folder: str) -> DataFrame:
     """The filled covariates of the week after each series. Series with uncovered hours are reported."""
-    return covered_horizon(spark, data_folder, Reports(spark)).drop("last_value")
-
-
-def covered_horizon(spark: SparkSession, data_folder: str, reports: Reports) -> DataFrame:
-    """The horizon rows of the series whose next week is fully announced. The other series are reported."""
-    ends = panel.series_ends(measured_hours(spark, data_folder))
-    weeks = panel.extended(ends, announced_hours(spark, data_folder)).staged("horizons")
-    reports.write(uncovered_hours=panel.uncovered_hours(weeks))
-    return weeks.where("covered").horizon("last_value", **panel.known_covariates())
+    hours, announced = measured_hours(spark, data_folder), announced_hours(spark, data_folder)
+    return covered_horizon(hours, announced, Reports(spark)).drop("last_value")

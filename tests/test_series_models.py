@@ -9,10 +9,10 @@ import pytest
 from gridweek.models import regression
 from gridweek.models.base import forecast_alone
 from gridweek.operators.panel import held_out
+from gridweek.plans.next_week import blended_forecast, covered_horizon
 from gridweek.queries import forecasts, series_sql
-from gridweek.queries.series import covered_horizon
 from gridweek.settings import MEASURES
-from gridweek.sources.series import measured_hours
+from gridweek.sources.series import announced_hours, measured_hours
 from tests.support import (
     NAN,
     assert_valid_deciles,
@@ -67,12 +67,20 @@ def test_stored_coefficients_apply_only_to_series_they_describe(spark, tmp_path)
     assert exact.to_dict() == {1: False, 2: True, 3: True}
 
 
-def test_uncovered_hours_are_reported(spark, tmp_path, reports):
-    first, second = weather_driven(1, 200), weather_driven(2, 200)
-    folder = write_tables(tmp_path, series_hours=first[:32] + second[:32], covariate_hours=first[32:] + second[34:])
+def test_series_without_a_forecast_are_reported(spark, tmp_path, reports):
+    short, late, blank = weather_driven(1, 200), weather_driven(2, 200), weather_driven(3, 200, emissionfactor=None)
+    measured, coming = short[:32] + late[:32] + blank[:32], short[32:] + late[34:] + blank[32:]
+    folder = write_tables(tmp_path, series_hours=measured, covariate_hours=coming)
+    inputs = measured_hours(spark, folder), announced_hours(spark, folder)
 
-    assert rows(covered_horizon(spark, folder, reports), "item_id") == [(1,)] * 168
-    assert rows(reports["uncovered_hours"], "item_id", "time") == [(2, row["hour_start"]) for row in second[32:34]]
+    assert rows(covered_horizon(*inputs, reports), "item_id") == [(1,)] * 168 + [(3,)] * 168
+    assert rows(reports["uncovered_hours"], "item_id", "time") == [(2, row["hour_start"]) for row in late[32:34]]
+    assert blended_forecast(*inputs, reports).isEmpty()
+    assert rows(reports["skipped_series"], "item_id", "reason") == [
+        (1, "no series could validate the blend"),
+        (2, "the covariates do not cover the week"),
+        (3, "no emission factor"),
+    ]
 
 
 def test_tuned_smoothing_is_at_least_as_good_as_a_fine_grid(spark, sample_folder):

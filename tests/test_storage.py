@@ -9,7 +9,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridweek.models.regression import PARAMETERS, TERMS
 from gridweek.operators.latest import latest
+from gridweek.plans.promotion import RegressionRegistry
 from gridweek.storage import model_store
 from gridweek.storage.bundles import DATASETS, PREDICTION, RUNUP_DATA, ForecastArchive
 from gridweek.storage.merged_table import MergedTable
@@ -113,3 +115,20 @@ def test_a_writer_removes_only_its_own_superseded_versions(spark, tmp_path):
     for _ in range(3):
         table.merge(change, newest)
     assert sorted(int(folder.name[-1]) for folder in Path(tmp_path).iterdir()) == [1, 3, 4]
+
+
+def test_repeating_a_challenge_changes_nothing(spark, tmp_path):
+    def constant_models(*levels: float) -> DataFrame:
+        values = ", ".join(f"({item}L, {level}D, 0D, 0D, 0D)" for item, level in enumerate(levels))
+        return spark.sql(f"VALUES {values} AS t(item_id, {', '.join(PARAMETERS)})")
+
+    window = spark.range(3).selectExpr("id AS item_id", "1D AS actual", *(f"0D AS {name}" for name in TERMS.values()))
+    registry = RegressionRegistry(spark, str(tmp_path), buckets=2)
+    registry.seed(constant_models(3, 2), version=1)
+    for _ in range(2):
+        registry.challenge(constant_models(2, 3, 5), version=2, window=window)
+        assert rows(registry.read(), "item_id", "outcome", "model_version", "old_mae", "new_mae", "intercept") == [
+            (0, "promoted", 2, 2, 1, 2),
+            (1, "kept", 1, 1, 2, 2),
+            (2, "inserted", 2, None, 4, 5),
+        ]
