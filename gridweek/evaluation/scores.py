@@ -6,7 +6,7 @@ the summed absolute actuals. MASE follows Hyndman and Koehler (2006).
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridweek.functions.columns import double, named
@@ -46,9 +46,11 @@ def pooled(forecasts: DataFrame) -> DataFrame:
 
 
 def ranked(model_scores: DataFrame) -> DataFrame:
-    """Add ``model_rank`` by rising loss to a table that has one row per model."""
-    by_loss = Window.orderBy(F.round("wql", TIE_DECIMALS).asc_nulls_last(), "model_name")
-    return model_scores.withColumn("model_rank", F.row_number().over(by_loss))
+    """Add ``model_rank`` to a table with one row per model: by rising loss, unscored last, ties by name."""
+    entry = F.struct(F.isnull("wql"), F.round("wql", TIE_DECIMALS), "model_name", F.struct("*").alias("scores"))
+    board = model_scores.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    places = board.select(F.posexplode("entries").alias("place", "entry"))
+    return places.select("entry.scores.*", (F.col("place") + 1).alias("model_rank"))
 
 
 def by_lead_day(forecasts: DataFrame) -> DataFrame:

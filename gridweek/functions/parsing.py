@@ -72,7 +72,9 @@ def tenths_to_degrees(text: ColumnOrName) -> Column:
 
 def text_lines(text: ColumnOrName) -> Column:
     """The lines of a text, without a byte-order mark and without line ends."""
-    return F.split(F.replace(F.ltrim(text, F.lit("\ufeff")), F.lit("\r\n"), F.lit("\n")), "\n")
+    text = as_column(text)
+    unmarked = F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
+    return F.split(F.replace(unmarked, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
 def csv_fields(line: ColumnOrName) -> Column:
