@@ -37,7 +37,7 @@ class Direct(SharedModel):
             horizon = horizon.withColumn("correction", F.lit(0.0))
         else:
             horizon = self.trees.transform(_with_vector(horizon))
-        return horizon.select("*", *named(direct_mean="anchor + scale * correction", direct_sigma="scale"))
+        return horizon.select("*", *named(direct_mean="anchor + scale * correction", direct_sigma="anchor_sigma"))
 
     def save(self, version: Version) -> None:
         version.manifest[self.name] = {"has_trees": self.trees is not None}

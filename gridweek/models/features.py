@@ -30,6 +30,8 @@ _HOURS_INTO_WEEK = f"(pmod(step - 1, {HORIZON}) + 1)"
 # The rest are formulas for an hour of a panel that went through ``with_features``.
 ANCHOR = f"profiles[t] + scale * coalesce({_LAST_WEEK}, {_LAST_MONTH}, 0)"
 SURPRISE = f"offsets[t] - {_LAST_WEEK}"
+# The scale is measured on the weeks that the profile was fitted to. The fewer they are, the more it flatters.
+SIGMA = f"scale * sqrt(1 + 2 * {HORIZON} / n_hours)"
 
 LAG_NAMES = {1: "hour_ago", SEASON: "day_ago", HORIZON: "week_ago"}
 LAGS = {name: f"coalesce(get(offsets, t - {lag}) - {_LAST_WEEK}, 0)" for lag, name in LAG_NAMES.items()}

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from gridweek.functions.arrays import let, roll_forward
 from gridweek.functions.columns import double, named, struct_of
-from gridweek.models.features import ANCHOR, FEATURES, LAG_NAMES
+from gridweek.models.features import ANCHOR, FEATURES, LAG_NAMES, SIGMA
 from gridweek.models.shared import SharedModel
 from gridweek.operators.panel import Panel, each_horizon_hour
 from gridweek.storage.versions import Version
@@ -46,7 +46,7 @@ class GlobalRecursive(SharedModel):
     name = "global_recursive"
     hourly = {
         "global_recursive_mean": f"{ANCHOR} + scale * next_surprises[step - 1]",
-        "global_recursive_sigma": "scale",
+        "global_recursive_sigma": SIGMA,
     }
 
     def __init__(self, weights: Mapping[str, float]):

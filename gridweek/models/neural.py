@@ -57,7 +57,7 @@ class Neural(SharedModel):
 
     def predict(self, horizon: DataFrame) -> DataFrame:
         horizon = horizon.withColumn("outputs", matrix_udf(partial(_deciles, self.weights))(*FEATURES))
-        return horizon.select("*", *named(neural_mean=f"anchor + scale * {_MEAN_OUTPUT}", neural_sigma="scale"))
+        return horizon.select("*", *named(neural_mean=f"anchor + scale * {_MEAN_OUTPUT}", neural_sigma="anchor_sigma"))
 
     def save(self, version: Version) -> None:
         version.manifest[self.name] = self.weights.tolist()

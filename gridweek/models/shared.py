@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridweek.models.base import Model
-from gridweek.models.features import ANCHOR, FEATURES, LAGS, SURPRISE, with_features
+from gridweek.models.features import ANCHOR, FEATURES, LAGS, SIGMA, SURPRISE, with_features
 from gridweek.operators.panel import Panel
 from gridweek.storage.versions import Version
 
@@ -22,7 +22,7 @@ class SharedModel(Model):
     """A model with one set of parameters for all series, which is trained once and then stored."""
 
     needs_covariates = True
-    hourly = {"anchor": ANCHOR, "scale": "scale", **FEATURES}
+    hourly = {"anchor": ANCHOR, "scale": "scale", "anchor_sigma": SIGMA, **FEATURES}
 
     def prepare(self, panel: Panel) -> Panel:
         return with_features(panel)

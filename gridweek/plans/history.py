@@ -8,6 +8,7 @@ from gridweek.operators.align import outer_merge
 from gridweek.sources import energy_csv
 from gridweek.storage.merged_table import MergedTable, period_and_bucket
 from gridweek.storage.reports import Reports
+from gridweek.storage.workspace import concurrently
 
 _SOURCE_HOUR = ("item_id", "source_name", "time")
 _VALUES = ("volume", "emissionfactor")
@@ -17,8 +18,12 @@ def merge_exports(spark: SparkSession, folder: str, kind: str, reports: Reports)
     """The history or the forecast exports of a folder, sources side by side and nothing deduplicated."""
     sources = ALL_SOURCES if kind == energy_csv.HISTORY else PRODUCTION_SOURCES
     files = energy_csv.find_files(spark, folder, [kind], sources)
-    reports.write(missing_sources=energy_csv.missing_sources(files, sources))
-    return outer_merge(energy_csv.read_lines(files, reports), sources)
+    lines, _ = concurrently(
+        spark,
+        lambda: energy_csv.read_lines(files, reports),
+        lambda: reports.write(missing_sources=energy_csv.missing_sources(files, sources)),
+    )
+    return outer_merge(lines, sources)
 
 
 def current_lines(lines: DataFrame, **aggregates: Column) -> DataFrame:

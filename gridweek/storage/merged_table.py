@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridweek.storage.paths import Location, OwnFolder
-from gridweek.storage.versions import begin_version, commit_version, current_version
+from gridweek.storage.versions import begin_version, commit_version, current_version, version_folders
 
 _PARTITION = "part"
 
@@ -79,6 +79,13 @@ class MergedTable:
         self._remove_own_versions(keep={draft.name, *after.values(), *before.values()})
         return written
 
+    def unused_folders(self) -> list[str]:
+        """The versions that hold no current rows. Those of earlier runs are left for an operator to delete."""
+        current = current_version(self._root)
+        needed = set(self._holders().values())
+        older = (folder for folder in version_folders(self._root) if current and folder.name < current.folder.name)
+        return [folder.path for folder in older if folder.name not in needed]
+
     def _holders(self) -> dict[str, str]:
         version = current_version(self._root)
         if version is None:

@@ -32,9 +32,14 @@ class Version:
         return self.folder.spark.read.schema(schema).parquet((self.folder / name).path)
 
 
+def version_folders(root: Location) -> list[Location]:
+    """The folders of all versions that were begun, oldest first."""
+    return [root / name for name in root.names(_PREFIX)]
+
+
 def begin_version(root: Location) -> OwnFolder:
     """Create the folder of the next version. Two writers that race for it cannot both succeed."""
-    taken = [int(name.removeprefix(_PREFIX)) for name in root.names(_PREFIX)]
+    taken = [int(folder.name.removeprefix(_PREFIX)) for folder in version_folders(root)]
     return (root / f"{_PREFIX}{max(taken, default=0) + 1:08d}").create_folder()
 
 
@@ -45,8 +50,8 @@ def commit_version(folder: Location, manifest: dict) -> None:
 
 def current_version(root: Location) -> Version | None:
     """The newest committed version, if there is one."""
-    for name in reversed(root.names(_PREFIX)):
-        manifest = root / name / _MANIFEST
+    for folder in reversed(version_folders(root)):
+        manifest = folder / _MANIFEST
         if manifest.exists():
-            return Version(root / name, manifest.read_json())
+            return Version(folder, manifest.read_json())
     return None

@@ -1,7 +1,6 @@
 """Stored results are complete or absent, and nothing is removed that the run did not make."""
 
 from datetime import date
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -114,7 +113,8 @@ def test_a_writer_removes_only_its_own_superseded_versions(spark, tmp_path):
     table = MergedTable(spark, str(tmp_path), "key")
     for _ in range(3):
         table.merge(change, newest)
-    assert sorted(int(folder.name[-1]) for folder in Path(tmp_path).iterdir()) == [1, 3, 4]
+    assert sorted(int(folder.name[-1]) for folder in tmp_path.iterdir()) == [1, 3, 4]
+    assert [int(folder[-1]) for folder in table.unused_folders()] == [1, 3]
 
 
 def test_repeating_a_challenge_changes_nothing(spark, tmp_path):
