@@ -193,7 +193,9 @@ def test_a_stopped_backfill_resumes_and_its_archive_can_be_scored(
         mae=("miss", "mean"),
         coverage_80=("inside", "mean"),
     )
-    assert_same_rows(to_pandas(prediction.score_published(spark, sample_folder, output)), expected)
+    result = str(tmp_path / "scores")
+    cli.main(["score", "--data-folder", sample_folder, "--output-folder", output, "--result-folder", result])
+    assert_same_rows(pd.read_parquet(result), expected)
 
 
 def test_jobs_refuse_missing_folders_before_doing_any_work(spark, sample_folder, tmp_path):

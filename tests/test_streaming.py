@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from gridweek import cli
 from gridweek.queries import streams_sql
 from gridweek.storage.merged_table import MergedTable
 from gridweek.streaming.forecasts import RollingForecast
@@ -103,3 +104,17 @@ def test_a_series_that_loses_its_target_loses_its_forecast(spark, tmp_path):
         (1, NOON + hours(672)),
         *((item, NOON + hours(1)) for item in range(2, 20)),
     ]
+
+
+def test_the_command_line_works_off_a_backlog_file_by_file(spark, tmp_path):
+    landing, state = tmp_path / "grid_readings.parquet", tmp_path / "state"
+    landing.mkdir()
+    for number, age in enumerate((0, 5)):
+        delivery = [reading(1, 2, NOON, float(age), NOON - hours(age))]
+        pq.write_table(arrow_table("grid_readings", delivery), landing / f"part-{number}.parquet")
+
+    folders = ["--data-folder", str(tmp_path), "--state-folder", str(state)]
+    cli.main(["stream", "readings", *folders, "--files-per-batch", "1"])
+
+    assert len(list(state.glob("checkpoint/commits/[0-9]"))) == 2
+    assert rows(CurrentReadings(spark, str(state)).result(), "volume", "first_landed_at") == [(0.0, NOON - hours(5))]
