@@ -21,6 +21,11 @@ class Location:
     def name(self) -> str:
         return self.path.rstrip("/").rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The full address, with its scheme, which means the same on every machine."""
+        return self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
@@ -50,11 +55,14 @@ class Location:
             stream.close()
 
     def write_json(self, content: dict) -> None:
+        self.write_bytes(json.dumps(content, indent=1).encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Write a new file under another name first, so that it never exists half-written."""
         draft = Location(self.spark, f"{self.path}.draft")._hadoop_path
         stream = self._file_system.create(draft, False)
         try:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._file_system.rename(draft, self._hadoop_path):
