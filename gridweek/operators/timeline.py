@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridweek.functions.clock import add_hours, hours_between
+from gridweek.operators.ranges import with_each_number
 from gridweek.settings import HORIZON, RUNUP
 
 TRAIN, TEST = "train", "test"
@@ -19,7 +20,7 @@ def regularize(hours: DataFrame, measures: Sequence[str]) -> DataFrame:
     following = F.lead("time").over(Window.partitionBy("item_id").orderBy("time"))
     spans = hours.withColumn("span", F.coalesce(hours_between("time", following), F.lit(1)))
     present = F.col("offset") == 0
-    return spans.withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("span") - 1))).select(
+    return with_each_number(spans, "offset", "0", "span - 1").select(
         "item_id",
         add_hours("time", "offset").alias("time"),
         *(F.when(present, F.col(measure)).alias(measure) for measure in measures),

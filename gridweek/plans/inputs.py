@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gridweek.functions.clock import add_hours, midnight, within_days
 from gridweek.functions.codes import ALL_SOURCES, FORECAST, MEASURED, PRODUCTION_SOURCES
+from gridweek.functions.columns import named
 from gridweek.functions.covariates import with_covariates
 from gridweek.operators.align import join_model_weather, side_by_side
 from gridweek.settings import HORIZON, HORIZON_DAYS, RUNUP_DAYS, TARGET
@@ -74,6 +75,23 @@ def landed_pages(spark: SparkSession, folder: str, run_dates: Collection[date] |
     return _of_dates(read_table(spark, folder, "api_pages"), run_dates)
 
 
+def arrivals(spark: SparkSession, folder: str, run_dates: Collection[date] | None = None) -> dict[date, dict]:
+    """For each run date with a page: how many pages and weather packs have landed, and when the last did."""
+    landed, packs = (
+        read_table(spark, folder, table).select("run_date", "fetched_at", F.lit(table).alias("table"))
+        for table in ("api_pages", "weather_packs")
+    )
+    counts = _of_dates(landed.union(packs), run_dates).groupBy("run_date").agg(
+        *named(
+            n_pages="count_if(table = 'api_pages')",
+            n_packs="count_if(table = 'weather_packs')",
+            last_fetched_at="string(max(fetched_at))",
+        )
+    )
+    rows = (row.asDict() for row in counts.where("n_pages > 0").collect())
+    return {row.pop("run_date"): row for row in rows}
+
+
 def model_temperatures(
     spark: SparkSession,
     folder: str,
@@ -112,7 +130,7 @@ class DailyInputs:
         """Per series and run date, how much of ``hours`` there is, and the ``reason`` if it is too little."""
         in_runup = F.col("dataset") == RUNUP_DATA
         counts = [
-            self.feed.missing.groupBy(RUN).agg(F.count("*").alias("pages_missing")),
+            self.feed.missing.groupBy(RUN).agg(F.sum("n_pages").alias("pages_missing")),
             hours.groupBy(RUN).agg(
                 F.count_if(in_runup).alias("runup_hours"),
                 F.count(TARGET).alias("factor_hours"),
@@ -121,7 +139,7 @@ class DailyInputs:
             ),
             self.temperatures.groupBy(RUN).agg(F.count("air_temperature").alias("weather_hours")),
         ]
-        runs = self.feed.parsed.select(RUN).distinct()
+        runs = pages.attempts(self.feed.parsed).select(RUN).distinct()
         for count in counts:
             runs = runs.join(count, RUN, "left")
         shortfall = (

@@ -5,12 +5,15 @@ The files may lie there as they were downloaded, or be archived in the tables ``
 layouts give the same rows.
 
 Loose energy files belong to the series named by an enclosing ``item_id=<n>`` folder, or else to the
-national grid. Of two loose files, the one that was modified last counts as the later download. Spark does
-not list files of zero bytes, so those count as absent.
+national grid. Of two loose files, the one that comes last by name, and then by folder, counts as the later
+download; so a copy of the folder gives the same history.
 """
 
 from collections.abc import Collection
+from pathlib import PurePosixPath
+from urllib.parse import unquote, urlsplit
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +29,6 @@ NATIONAL_STATION = 260
 _STATION_FILES = "uurgeg_*.txt"
 _STATION_IN_NAME = r"^uurgeg_(\d+)"
 
-_IDS_PER_MILLISECOND = 2**20
-
 
 def matches(file_name: Column, pattern: str) -> Column:
     """True if the whole name fits a pattern in which ``*`` stands for any text."""
@@ -69,13 +70,16 @@ def _loose_files(spark: SparkSession, folder: str, patterns: Collection[str]) ->
     Location(spark, folder).require_folder("download")
     names = "{" + ",".join(patterns) + "}"
     files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=names)
-    modified, path = F.col("_metadata.file_modification_time"), F.col("_metadata.file_path")
-    # Ids rise with the modification time; the path tells files of the same millisecond apart.
-    file_id = F.unix_millis(modified) * _IDS_PER_MILLISECOND + F.pmod(F.xxhash64(path), _IDS_PER_MILLISECOND)
-    return files.select(
-        file_id.alias("file_id"),
-        path.alias("path"),
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        from_epoch_seconds(F.unix_seconds(modified)).alias("landed_at"),
+    escaped_path = F.replace(F.parse_url("_metadata.file_path", F.lit("PATH")), F.lit("+"), F.lit("%2B"))
+    texts = files.select(
+        F.url_decode(escaped_path).alias("path"),
+        from_epoch_seconds(F.unix_seconds("_metadata.file_modification_time")).alias("landed_at"),
         F.col("value").alias("file_text"),
     )
+    # Spark lists a file of zero bytes but gives it no row, so the rows come from its listing.
+    listed = (PurePosixPath(unquote(urlsplit(address).path)) for address in files.inputFiles())
+    paths = sorted(listed, key=lambda path: (path.stem, path.parent))
+    columns = {"path": [str(path) for path in paths], "file_name": [path.name for path in paths]}
+    listing = pa.table({name: pa.array(values, pa.string()) for name, values in columns.items()})
+    numbered = listing.append_column("file_id", pa.array(range(len(paths)), pa.int64()))
+    return spark.createDataFrame(numbered).join(texts.hint("merge"), "path", "left")

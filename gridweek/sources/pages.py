@@ -1,23 +1,30 @@
 """Landed pages of the energy feed: one row per attempt to fetch a page of a paged JSON collection."""
 
-from pyspark.sql import Column, DataFrame
+import uuid
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridweek.functions.columns import struct_of
 from gridweek.functions.parsing import feed_time, finite_number, utc_offset_minutes, whole_number
+from gridweek.operators.ranges import with_each_number
 from gridweek.storage.reports import Reports
 from gridweek.storage.workspace import stage
 
 REQUEST = ("item_id", "request_id", "source_name", "classification", "run_date")
 
+# A key that no body can know. It opens and closes the JSON in which a body is enclosed.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+
 # The parts of a page that are read. Numbers come bare or quoted, so they are read as text.
 _MEMBERS_TYPE = "array<struct<validfrom: string, volume: string, emissionfactor: string>>"
-_PAGE_TYPE = f"struct<`hydra:member`: {_MEMBERS_TYPE}, `hydra:view`: struct<`hydra:last`: string>>"
+_PAGE_TYPE = f"struct<`hydra:member`: {_MEMBERS_TYPE}, `hydra:view`: struct<`hydra:last`: string>, {_SEAL}: int>"
 _MEMBERS_PATH = '$["hydra:member"]'
 _LAST_LINK_PATH = '$["hydra:view"]["hydra:last"]'
 _PAGE_PARAMETER = "&page="
 _HTTP_OK = 200
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damaged"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damaged"}
 _PAGE_COLUMNS = ("page_id", *REQUEST, "page_no")
 
 
@@ -25,12 +32,12 @@ def decode(pages: DataFrame) -> DataFrame:
     """One row per page with its ``members`` as text and its ``last_page``, or the ``reason`` it is bad.
 
     A page is good if it was fetched successfully and is one well-formed JSON object with a list of
-    members.
+    members. A bare ``NaN`` or ``Infinity`` is not JSON, so it makes the page malformed.
     """
     fetched = F.col("status_code") == _HTTP_OK
     # Spark's JSON readers stop after the first value. Enclosing the body exposes what trails it.
-    enclosed = F.when(fetched, F.concat(F.lit('{"pages":['), "body", F.lit('],"closed":true}')))
-    typed = F.from_json(enclosed, f"pages array<{_PAGE_TYPE}>, closed boolean, damaged string", _STRICT_JSON)
+    enclosed = F.when(fetched, F.concat(F.lit(f'{{"{_SEAL}":['), "body", F.lit(f',{{"{_SEAL}":1}}]}}')))
+    typed = F.from_json(enclosed, f"{_SEAL} array<{_PAGE_TYPE}>, damaged string", _STRICT_JSON)
     pages = pages.withColumn("typed", typed)
     # The typed reader also gives up on well-formed pages with, say, a number for a member.
     # Only those pages are read again, by the slower reader that takes any shape.
@@ -95,33 +102,49 @@ def read_members(pages: DataFrame, reports: Reports) -> DataFrame:
 
 
 def manifest(decoded: DataFrame) -> DataFrame:
-    """One row for every page that a request should have, with its attempts and whether it landed.
+    """One row for every page that a request should have, with its attempts and whether it landed."""
+    pages = with_each_number(page_ranges(decoded), "page_no", "first_page", "first_page + n_pages - 1", spread=True)
+    return pages.select(*REQUEST, "page_no", "last_page", "n_attempts", "landed")
+
+
+def missing_pages(decoded: DataFrame) -> DataFrame:
+    """The ranges of pages that have not landed, each with a reason."""
+    reason = F.when(F.col("n_attempts") == 0, "never fetched").otherwise("every attempt failed")
+    return page_ranges(decoded).where(~F.col("landed")).drop("landed").withColumn("reason", reason)
 
-    The latest good first page says how many pages there are. If it does not, there is one.
+
+def page_ranges(decoded: DataFrame) -> DataFrame:
+    """The pages that a request should have, as ranges of ``n_pages`` from ``first_page``.
+
+    A page that was tried is a range of its own, and the pages between two of those are one range. So the
+    work depends on what has landed, and not on the count that a response announces. That count comes from
+    the latest good first page; without it there is one page.
     """
     good = F.isnull("reason")
-    tried = decoded.groupBy(*REQUEST, "page_no").agg(
-        F.count("*").alias("n_attempts"),
-        F.bool_or(good).alias("landed"),
-        F.max_by("last_page", F.when(good, F.col("page_id"))).alias("announced"),
-    )
-    announced = F.max(F.when(F.col("page_no") == 1, F.col("announced")))
-    expected = (
-        tried.groupBy(*REQUEST)
-        .agg(F.coalesce(announced, F.lit(1)).alias("last_page"))
-        .withColumn("page_no", F.explode(F.sequence(F.lit(1), "last_page")))
+    tried = decoded.groupBy(*REQUEST, F.col("page_no").cast("long").alias("tried")).agg(
+        F.count("*").alias("tries"),
+        F.bool_or(good).alias("good"),
+        F.max_by("last_page", F.when(good & (F.col("page_no") == 1), F.col("page_id"))).alias("announced"),
     )
-    return (
-        expected.join(tried, [*REQUEST, "page_no"], "left")
-        .select(*REQUEST, "page_no", "last_page", "n_attempts", "landed")
-        .fillna({"n_attempts": 0, "landed": False})
+    request = Window.partitionBy(*REQUEST)
+    neighbours = tried.select(
+        "*",
+        F.coalesce(F.max("announced").over(request), F.lit(1)).alias("last_page"),
+        F.lag("tried").over(request.orderBy("tried")).alias("before"),
+        F.lead("tried").over(request.orderBy("tried")).alias("after"),
     )
 
+    def pages_between(low: str, high: str, n_attempts: str = "0L", landed: str = "false") -> str:
+        first = f"greatest({low}, 1)"
+        n_pages = f"least({high}, last_page) - {first} + 1"
+        return struct_of(first_page=first, n_pages=n_pages, n_attempts=n_attempts, landed=landed)
 
-def missing_pages(decoded: DataFrame) -> DataFrame:
-    """The rows of the manifest that have not landed, each with a reason."""
-    reason = F.when(F.col("n_attempts") == 0, "never fetched").otherwise("every attempt failed")
-    return manifest(decoded).where(~F.col("landed")).drop("landed").withColumn("reason", reason)
+    ranges = (
+        pages_between("before + 1", "tried - 1"),
+        pages_between("tried", "tried", "tries", "good"),
+        pages_between("tried + 1", "IF(after IS NULL, last_page, 0)"),
+    )
+    return neighbours.selectExpr(*REQUEST, "last_page", f"inline(array({', '.join(ranges)}))").where("n_pages > 0")
 
 
 def offset_summary(decoded: DataFrame) -> DataFrame:
@@ -143,16 +166,16 @@ def _content(whole: Column, members: Column, last_link: Column) -> Column:
 
 
 def _typed_content() -> Column:
-    page = F.get("typed.pages", 0)
-    whole = F.isnull("typed.damaged") & F.col("typed.closed") & (F.size("typed.pages") == 1)
+    values = F.col("typed")[_SEAL]
+    page = F.get(values, 0)
+    whole = F.isnull("typed.damaged") & (F.get(values, 1)[_SEAL] == 1)
     return _content(whole, page["hydra:member"], page["hydra:view"]["hydra:last"])
 
 
 def _untyped_content() -> Column:
-    pages = F.try_variant_get("untyped", "$.pages", "array<variant>")
-    page = F.get(pages, 0)
+    page = F.try_variant_get("untyped", f"$.{_SEAL}[0]", "variant")
     return _content(
-        F.try_variant_get("untyped", "$.closed", "boolean") & (F.size(pages) == 1),
+        F.try_variant_get("untyped", f"$.{_SEAL}[1].{_SEAL}", "int") == 1,
         F.try_variant_get(page, _MEMBERS_PATH, _MEMBERS_TYPE),
         F.try_variant_get(page, _LAST_LINK_PATH, "string"),
     )

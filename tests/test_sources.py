@@ -1,5 +1,6 @@
 """What the readers set aside, and folders of loose files. The damaged input is made up for these tests."""
 
+import json
 import os
 from datetime import datetime
 from pathlib import Path
@@ -8,6 +9,7 @@ import pytest
 
 from gridweek.plans import history, training
 from gridweek.plans.inputs import DailyInputs, model_temperatures
+from gridweek.queries import feeds
 from gridweek.queries.readings import assemble_sources, select_readings
 from gridweek.sources import downloads, energy_csv, stations
 from gridweek.sources.series import audited_hours, overruled_rows
@@ -89,6 +91,15 @@ def test_loose_file_names_are_kept_as_they_are(spark, tmp_path):
     assert rows(energy_csv.find_files(spark, str(tmp_path)), "file_name", "kind") == [(name, "forecast")]
 
 
+def test_an_empty_loose_file_is_rejected_and_file_times_do_not_matter(spark, tmp_path, reports):
+    save_loose(tmp_path, energy_file(0, MIX))
+    save_loose(tmp_path, energy_file(0, "zon-2024-uur-data.csv", VOLUME_HEADER, f"u,{NEW_YEAR},1"), 1_800_000_000)
+    save_loose(tmp_path / "a b+c%", energy_file(0, "zon-2025-uur-data.csv", VOLUME_HEADER, f"u,{NEW_YEAR},2"))
+
+    assert rows(training.training_frame(spark, str(tmp_path), reports), "volume_sun") == [(2,)]
+    assert rows(reports["rejected_energy_lines"], "file_name", "reason") == [(MIX, "empty file")]
+
+
 def test_a_folder_without_any_export_is_an_error(spark, tmp_path):
     save_loose(tmp_path, energy_file(0, "notes.txt", "nothing to read"))
     with pytest.raises(FileNotFoundError, match="uur-data"):
@@ -112,12 +123,31 @@ def test_a_missing_page_drops_only_its_own_dataset(spark, tmp_path, reports):
         (1, 1, "pending", "invalid time"),
         (2, None, None, "malformed JSON"),
     ]
-    assert rows(reports["missing_pages"], "item_id", "page_no", "reason") == [
+    assert rows(reports["missing_pages"], "item_id", "first_page", "reason") == [
         (2, 2, "every attempt failed"),
         (2, 3, "never fetched"),
     ]
 
 
+def test_only_a_body_that_is_one_json_object_counts(spark, tmp_path):
+    good = json.dumps(member(NEW_YEAR))
+    bodies = [f'{{"hydra:member":[{good}{others}]}}' for others in ("", ",1", ',{"volume":NaN}', ',{"volume":NaN},1')]
+    bodies += [body + tail for body in bodies[:2] for tail in ('],"x":[1', ",{}", "]}", " ")]
+    folder = write_tables(tmp_path, api_pages=[page(item, "mix", body=body) for item, body in enumerate(bodies)])
+    assert rows(feeds.flatten_mix_pages(spark, folder), "item_id") == [(0,), (1,), (7,), (11,)]
+
+
+def test_missing_pages_are_counted_without_a_row_for_each(spark, tmp_path):
+    landed = [page(1, "mix", last=2**31 - 1), *(page(1, "mix", page_no=number) for number in (-3, 0, 7, 2**31 - 1))]
+    assert rows(feeds.run_readiness(spark, write_tables(tmp_path, api_pages=landed)), "pages_missing") == [(2**31 - 4,)]
+
+
+def test_a_long_manifest_lists_every_page_once(spark, tmp_path):
+    folder = write_tables(tmp_path, api_pages=[page(1, "mix", last=200_000), page(1, "mix", page_no=70_000)])
+    counts = "count(*)", "count(DISTINCT page_no)", "max(page_no)", "count_if(landed)"
+    assert tuple(feeds.page_manifest(spark, folder).selectExpr(*counts).first()) == (200_000, 200_000, 200_000, 2)
+
+
 def test_an_invalid_pack_does_not_hide_an_earlier_valid_one(spark, tmp_path, reports):
     packs = [
         pack(1, [4.0, NAN]),
