@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridweek.functions.codes import WIDE_COLUMNS
+from gridweek.storage.workspace import stage
 
 HOUR = ("item_id", "time")
 
@@ -44,15 +45,24 @@ def newest_of(source: str, order: Sequence[str], field: str) -> Column:
 def outer_merge(lines: DataFrame, sources: Sequence[str]) -> DataFrame:
     """The full outer join of the sources on series and hour. Repeated hours are kept, so they multiply.
 
-    Joining each source to the list of all hours keeps one partitioning throughout; full outer joins
-    would lose it and shuffle their result again at every step.
+    One aggregation widens every hour in which no source repeats. Only the few others go through joins.
     """
-    merged = lines.where(F.col("source_name").isin(*sources)).select(*HOUR).distinct()
+    lines = lines.where(F.col("source_name").isin(*sources))
+    of_source = {source: F.col("source_name") == source for source in sources}
+    values = [
+        F.max(F.when(of_source[source], F.col(field))).alias(column)
+        for source in sources
+        for column, field in WIDE_COLUMNS[source].items()
+    ]
+    n_sources = sum(F.max(condition.cast("int")) for condition in of_source.values())
+    hours = stage(lines.groupBy(*HOUR).agg(*values, (F.count("*") > n_sources).alias("repeats")), "merged")
+
+    multiplied = hours.where("repeats").select(*HOUR)
+    repeated = stage(lines.join(multiplied, list(HOUR), "left_semi"), "repeats")
     for source in sources:
-        values = [F.col(field).alias(column) for column, field in WIDE_COLUMNS[source].items()]
-        of_source = lines.where(F.col("source_name") == source).select(*HOUR, *values)
-        merged = merged.join(of_source.hint("merge"), list(HOUR), "left")
-    return merged
+        columns = [F.col(field).alias(column) for column, field in WIDE_COLUMNS[source].items()]
+        multiplied = multiplied.join(repeated.where(of_source[source]).select(*HOUR, *columns), list(HOUR), "left")
+    return hours.where("NOT repeats").drop("repeats").unionByName(multiplied)
 
 
 def join_station_weather(hours: DataFrame, series_stations: DataFrame, temperatures: DataFrame) -> DataFrame:
