@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from gridweek.models.catalog import DEFAULT_CANDIDATES, MODEL_TYPES
 from gridweek.plans import prediction, training
 from gridweek.session import build_session
+from gridweek.settings import HORIZON, KNOWN_COVARIATES, TARGET, ForecastSpec
 from gridweek.storage.model_store import ModelStore
 from gridweek.storage.reports import Reports
 from gridweek.streaming.forecasts import RollingForecast
@@ -49,7 +50,8 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     """Train a forecaster on downloaded files, store it, and print its leaderboard."""
     reports = Reports(spark, options.report_folder)
     folders = (options.training_folder, options.model_folder)
-    training.train(spark, *folders, reports, options.exclude, options.candidates).orderBy("model_rank").show()
+    spec = ForecastSpec(options.target, options.horizon, tuple(options.known), tuple(options.past))
+    training.train(spark, *folders, reports, options.exclude, options.candidates, spec).orderBy("model_rank").show()
 
 
 def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -66,7 +68,7 @@ def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Publish the forecast of every landed run date that has none yet."""
+    """Publish the forecast of every landed run date that has none yet, or for which more has landed since."""
     prediction.backfill(spark, options.data_folder, options.model_folder, options.output_folder, options.report_folder)
 
 
@@ -110,6 +112,10 @@ def _parser() -> argparse.ArgumentParser:
     train = command(_train, "training", "model")
     train.add_argument("--candidates", nargs="+", choices=MODEL_TYPES, default=DEFAULT_CANDIDATES, help="models to try")
     train.add_argument("--exclude", nargs="+", default=(), metavar="MODEL", help="model types to leave out")
+    train.add_argument("--target", default=TARGET, help="the column to forecast")
+    train.add_argument("--horizon", type=int, default=HORIZON, help="how many hours to forecast")
+    train.add_argument("--known", nargs="*", default=KNOWN_COVARIATES, help="covariates that are known in advance")
+    train.add_argument("--past", nargs="*", default=(), help="covariates that are only known for the past")
     command(_validate, "training", "model", "result")
     predict = command(_predict, "data", "model", "output")
     predict.add_argument("--run-date", required=True, type=date.fromisoformat, help="the first forecast day")

@@ -31,7 +31,9 @@ def greedy_picks(validation: DataFrame, names: Sequence[str], n_picks: int = DEF
     ``validation`` has a struct column per model. Each pass over it scores every way to make the next
     two picks, and returns one number per blend. Without an actual to compare with there are no picks.
     """
-    errors = _decile_errors(validation, names).persist()
+    deciles = (f"array({', '.join(f'`{name}`.{decile}' for decile in DECILES)}) AS `{name}`" for name in names)
+    scored = validation.where("actual IS NOT NULL").selectExpr("actual", *deciles).persist()
+    errors = _decile_errors(scored, names)
     picks: list[Pick] = []
     losses: dict[Blend, float | None] = {}
     try:
@@ -46,7 +48,7 @@ def greedy_picks(validation: DataFrame, names: Sequence[str], n_picks: int = DEF
             best = min(options, key=lambda name: round(losses[options[name]], TIE_DECIMALS))
             picks.append(Pick(best, losses[options[best]]))
     finally:
-        errors.unpersist()
+        scored.unpersist()
     return picks
 
 
@@ -64,7 +66,7 @@ def best_weights(validation: DataFrame, names: Sequence[str]) -> dict[str, float
 
     With nothing to validate on, all get the same share.
     """
-    picks = greedy_picks(validation, names)
+    picks = greedy_picks(validation, names) if len(names) > 1 else []
     if not picks:
         return equal_shares(names)
     losses = [round(pick.wql, TIE_DECIMALS) for pick in picks]
@@ -87,13 +89,11 @@ def _blend(*names: str) -> Blend:
     return tuple(sorted(names))
 
 
-def _decile_errors(validation: DataFrame, names: Sequence[str]) -> DataFrame:
+def _decile_errors(scored: DataFrame, names: Sequence[str]) -> DataFrame:
     """A row per scored hour and decile, with each model's error. A blend's error is their average."""
-    deciles = (
-        f"struct({double(level)} AS level, {', '.join(f'actual - `{name}`.{decile} AS `{name}`' for name in names)})"
-        for decile, level in DECILES.items()
-    )
-    return validation.where("actual IS NOT NULL").selectExpr("actual", f"inline(array({', '.join(deciles)}))")
+    levels = f"posexplode(array({', '.join(map(double, DECILES.values()))})) AS (decile, level)"
+    errors = (f"actual - `{name}`[decile] AS `{name}`" for name in names)
+    return scored.selectExpr("*", levels).selectExpr("actual", "level", *errors)
 
 
 def _losses(errors: DataFrame, blends: Sequence[Blend]) -> dict[Blend, float | None]:

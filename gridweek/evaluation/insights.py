@@ -7,7 +7,6 @@ from gridweek.functions.arrays import median
 from gridweek.functions.columns import named
 from gridweek.models import regression
 from gridweek.operators.panel import OBSERVED_HOURS, Panel
-from gridweek.settings import TARGET
 
 # Turns a median absolute deviation into a standard deviation, for normal errors.
 _MAD_TO_SIGMA = 1.4826
@@ -19,7 +18,7 @@ def explain(panel: Panel) -> DataFrame:
     """Split each day of the regression's forecast into the usual level and one effect per covariate."""
     effects = {
         f"{name.removeprefix('coef_')}_effect": f"coefficients[{index}] * deviations[{index}][t]"
-        for index, name in enumerate(regression.TERMS)
+        for index, name in enumerate(regression.terms(panel.spec))
     }
     hours = regression.with_fit(panel.fittable().where("covered")).horizon("level", **effects, day_mean="expected[t]")
     return hours.groupBy(*panel.keys, F.to_date("time").alias("forecast_day")).agg(
@@ -57,7 +56,7 @@ def outliers(panel: Panel, threshold: float = 4) -> DataFrame:
         .add(deviation=median("transform(misses, miss -> abs(miss - usual_miss))"))
         .where(f"deviation >= {_SMALLEST_MAD}")
         .past(
-            **{TARGET: "actual[t]"},
+            **{panel.spec.target: "actual[t]"},
             expected="expected[t]",
             score=f"(actual[t] - expected[t] - usual_miss) / ({_MAD_TO_SIGMA} * deviation)",
         )

@@ -3,7 +3,7 @@
 Every function takes SQL formulas and returns one.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 
 def let(name: str, value: str, formula: str) -> str:
@@ -11,6 +11,11 @@ def let(name: str, value: str, formula: str) -> str:
     return f"transform(array({value}), {name} -> {formula})[0]"
 
 
+def array_of(columns: Iterable[str], kind: str = "ARRAY<DOUBLE>") -> str:
+    """An array of the columns, which has its type even if there are none."""
+    return f"CAST(array({', '.join(columns)}) AS ARRAY<{kind}>)"
+
+
 def total(values: str, term: str = "value") -> str:
     """The sum of ``term`` over each ``value`` of an array."""
     return f"aggregate({values}, 0D, (so_far, value) -> so_far + ({term}))"

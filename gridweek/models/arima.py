@@ -3,17 +3,18 @@
 The average daily cycle, if there is one, is taken out first. What remains is differenced by the day
 if the cycle's shape wanders, and by the hour if the level does. A stepwise search by corrected AIC
 then picks the other orders. Candidates are fitted in the frequency domain (Whittle, 1953), where
-filtering is a multiplication, so the search never loops over hours.
+filtering is a multiplication, so the search never loops over hours. A gap of many weeks says nothing
+about these dynamics, and counts only with its packed length.
 """
 
-from functools import cache, reduce
+from functools import cache, partial, reduce
 
 import numpy as np
 
 from gridweek.functions.kernels import series_udf
 from gridweek.models.base import Model
 from gridweek.operators.panel import Panel
-from gridweek.settings import HORIZON, MIN_HISTORY, SEASON, TARGET
+from gridweek.settings import MIN_HISTORY, SEASON
 
 # A model has four factors, in this order: AR, MA, seasonal AR and seasonal MA.
 _MAX_ORDERS = (2, 2, 1, 1)
@@ -26,30 +27,37 @@ _CYCLE_F_RATIO = 4
 _KPSS_CRITICAL_VALUE = 0.463
 _MEMORY_DAYS = 4
 _UNIT_ROOT_MARGIN = 0.995
-_ITERATIONS = 20
 _CONVERGED = 1e-5
 _NO_VARIANCE = 1e-20
 
 
 class Arima(Model):
-    """Forecasts from the series' own past alone. ``orders`` reads like ``(1,0,1)(0,1,1)``."""
+    """Forecasts from the series' own past alone. ``orders`` reads like ``(1,0,1)(0,1,1)``.
+
+    ``converged`` is false if the chosen fit was still improving after ``max_iterations``.
+    """
 
     name = "arima"
     hourly = {
         "arima_mean": "chosen.path[step - 1]",
         "arima_sigma": "chosen.sigmas[step - 1]",
         "orders": "chosen.orders",
+        "converged": "chosen.converged",
     }
-    details = ("orders",)
+    details = ("orders", "converged")
+
+    def __init__(self, max_iterations: int = 100):
+        self.max_iterations = max_iterations
 
     def prepare(self, panel: Panel) -> Panel:
-        choose = series_udf(_choose_and_forecast, "orders string, path array<double>, sigmas array<double>")
-        return panel.add_column("chosen", choose(TARGET))
+        kernel = partial(_choose_and_forecast, panel.spec.horizon, self.max_iterations)
+        choose = series_udf(kernel, "orders string, converged boolean, path array<double>, sigmas array<double>")
+        return panel.add_column("chosen", choose("target"))
 
 
-def _choose_and_forecast(values: np.ndarray) -> tuple:
+def _choose_and_forecast(steps: int, max_iterations: int, values: np.ndarray) -> tuple:
     if len(values) < MIN_HISTORY:
-        return None, None, None
+        return None, None, None, None
     days = values[len(values) % SEASON :].reshape(-1, SEASON)
     shapes = days - days.mean(axis=1, keepdims=True)
     has_cycle = shapes.mean(axis=0).var() * (len(days) - 1) > _CYCLE_F_RATIO * shapes.var(axis=0).mean()
@@ -59,14 +67,14 @@ def _choose_and_forecast(values: np.ndarray) -> tuple:
     by_hour = _wanders(rest[SEASON:] - rest[:-SEASON] if by_day else rest, _MEMORY_DAYS * SEASON)
     differencing = np.convolve(_polynomial([1] * by_hour, 1), _polynomial([1] * by_day, SEASON))
     stationary = np.convolve(rest, differencing, "valid")
-    factors, shocks = _search(stationary)
+    factors, shocks, converged = _search(stationary, max_iterations)
 
     ar, ma, seasonal_ar, seasonal_ma = map(_polynomial, factors, _LAG_UNITS)
     ar, ma = reduce(np.convolve, (ar, seasonal_ar, differencing)), np.convolve(ma, seasonal_ma)
-    path = np.resize(cycle, HORIZON) + _continue(ar, rest, np.convolve(shocks, ma)[len(shocks) :])
-    sigmas = np.sqrt(np.mean(shocks**2) * np.cumsum(_continue(ar, np.zeros(0), ma) ** 2))
+    path = np.resize(cycle, steps) + _continue(ar, rest, np.convolve(shocks, ma)[len(shocks) :], steps)
+    sigmas = np.sqrt(np.mean(shocks**2) * np.cumsum(_continue(ar, np.zeros(0), ma, steps) ** 2))
     p, q, seasonal_p, seasonal_q = map(len, factors)
-    return f"({p},{int(by_hour)},{q})({seasonal_p},{int(by_day)},{seasonal_q})", path, sigmas
+    return f"({p},{int(by_hour)},{q})({seasonal_p},{int(by_day)},{seasonal_q})", converged, path, sigmas
 
 
 def _wanders(values: np.ndarray, memory: int) -> bool:
@@ -87,22 +95,22 @@ def _polynomial(weights: np.ndarray, lag_unit: int) -> np.ndarray:
     return coefficients
 
 
-def _continue(ar: np.ndarray, past: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-    path = np.concatenate([np.zeros(len(ar)), past[-len(ar) :], np.pad(inputs, (0, HORIZON))[:HORIZON]])
-    for hour in range(len(path) - HORIZON, len(path)):
+def _continue(ar: np.ndarray, past: np.ndarray, inputs: np.ndarray, steps: int) -> np.ndarray:
+    path = np.concatenate([np.zeros(len(ar)), past[-len(ar) :], np.pad(inputs, (0, steps))[:steps]])
+    for hour in range(len(path) - steps, len(path)):
         path[hour] -= ar[:0:-1] @ path[hour - len(ar) + 1 : hour]
-    return path[-HORIZON:]
+    return path[-steps:]
 
 
-def _search(stationary: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """Move to the best model one order away until none is better. Returns its factors and errors."""
+def _search(stationary: np.ndarray, max_iterations: int) -> tuple[list[np.ndarray], np.ndarray, bool]:
+    """Move to the best model one order away until none is better. Gives its factors, errors and convergence."""
     size, spectrum = len(stationary), np.fft.rfft(stationary)
     backshift = np.exp(-2j * np.pi * np.fft.rfftfreq(size))
 
     @cache
-    def fit(orders: tuple[int, ...]) -> tuple[list[np.ndarray], np.ndarray]:
-        factors, errors = _whittle(spectrum, backshift, orders)
-        return factors, np.fft.irfft(errors, size)
+    def fit(orders: tuple[int, ...]) -> tuple[list[np.ndarray], np.ndarray, bool]:
+        factors, errors, converged = _whittle(spectrum, backshift, orders, max_iterations)
+        return factors, np.fft.irfft(errors, size), converged
 
     def criterion(orders: tuple[int, ...]) -> float:
         unknowns = sum(orders) + 1
@@ -117,8 +125,8 @@ def _search(stationary: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
 
 
 def _whittle(
-    spectrum: np.ndarray, backshift: np.ndarray, orders: tuple[int, ...]
-) -> tuple[list[np.ndarray], np.ndarray]:
+    spectrum: np.ndarray, backshift: np.ndarray, orders: tuple[int, ...], max_iterations: int
+) -> tuple[list[np.ndarray], np.ndarray, bool]:
     """Damped Gauss-Newton on the errors' spectrum, keeping every factor stationary and invertible."""
     terms = [(factor, lag) for factor, order in enumerate(orders) for lag in range(1, order + 1)]
     owner = np.array([factor for factor, _ in terms], dtype=int)
@@ -132,8 +140,8 @@ def _whittle(
 
     weights = np.array([_FIRST_GUESSES[factor] * (lag == 1) for factor, lag in terms])
     gains, errors, loss = filtered(weights)
-    damping = 1e-3
-    for _ in range(_ITERATIONS if terms and loss > _NO_VARIANCE else 0):
+    damping, converged = 1e-3, not terms or loss <= _NO_VARIANCE
+    for _ in range(0 if converged else max_iterations):
         slopes = np.take(_EXPONENTS, owner)[:, None] * shifts * (errors / gains)[owner]
         curvature = (slopes.conj() @ slopes.T).real + damping * loss * np.eye(len(terms))
         trial = weights + np.linalg.solve(curvature, (slopes.conj() @ errors).real)
@@ -142,10 +150,10 @@ def _whittle(
         gain = 1 - outcome[2] / loss
         if gain > 0:
             weights, (gains, errors, loss) = trial, outcome
-        if abs(gain) < _CONVERGED:
+        if converged := abs(gain) < _CONVERGED or loss <= _NO_VARIANCE:
             break
         damping *= 0.3 if gain > 0 else 30
-    return [weights[own] for own in belongs], errors
+    return [weights[own] for own in belongs], errors, bool(converged)
 
 
 def _stable(weights: np.ndarray) -> np.ndarray:

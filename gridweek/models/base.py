@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from gridweek.functions.columns import double, named, struct_of
 from gridweek.operators.panel import Panel
-from gridweek.settings import DECILES, MIN_HISTORY
+from gridweek.settings import DECILES, MIN_HISTORY, ForecastSpec
 
 FORECAST_COLUMNS = ("mean", *DECILES)
 
@@ -33,7 +33,11 @@ class Model(ABC):
     def prepare(self, panel: Panel) -> Panel:
         """Add what the model derives from each series."""
 
-    def predict(self, horizon: DataFrame) -> DataFrame:
+    def hourly_formulas(self, spec: ForecastSpec) -> Mapping[str, str]:
+        """``hourly``, for a model whose formulas depend on the task."""
+        return self.hourly
+
+    def predict(self, horizon: DataFrame, spec: ForecastSpec) -> DataFrame:
         """Do the work on the hourly columns that formulas cannot."""
         return horizon
 
@@ -47,10 +51,10 @@ def forecast(panel: Panel, models: Sequence[Model], keep: Sequence[str] = ()) ->
     panel = panel.with_target()
     for model in models:
         panel = model.prepare(panel)
-    hourly = {name: formula for model in models for name, formula in model.hourly.items()}
+    hourly = {name: formula for model in models for name, formula in model.hourly_formulas(panel.spec).items()}
     horizon = panel.horizon("n_hours", "last_value", "covered", *keep, actual="actual[t]", **hourly)
     for model in models:
-        horizon = model.predict(horizon)
+        horizon = model.predict(horizon, panel.spec)
     results = named(**{model.name: _result(model) for model in models})
     return horizon.select(*panel.keys, *_HOUR_COLUMNS, *keep, *results)
 

@@ -1,6 +1,7 @@
 """The model types by name, and the sets of them that jobs use."""
 
 from collections.abc import Collection, Iterable
+from functools import partial
 
 from gridweek.models.arima import Arima
 from gridweek.models.base import Model
@@ -11,10 +12,11 @@ from gridweek.models.neural import Neural
 from gridweek.models.recursive import Recursive
 from gridweek.models.regression import Regression
 from gridweek.models.seasonal_naive import SeasonalNaive
-from gridweek.models.shared import SharedModel, training_examples
+from gridweek.models.shared import SharedModel, Stopping, training_examples
 from gridweek.models.smoothing import ExponentialSmoothing
 from gridweek.models.theta import Theta
 from gridweek.operators.panel import Panel
+from gridweek.storage.workspace import concurrently
 
 MODEL_TYPES: dict[str, type[Model]] = {
     kind.name: kind
@@ -44,14 +46,16 @@ def without(names: Iterable[str], excluded: Collection[str]) -> list[str]:
     return remaining
 
 
-def trained(names: Iterable[str], panel: Panel) -> tuple[Panel, list[Model]]:
+def trained(names: Iterable[str], panel: Panel, stopping: Stopping = Stopping()) -> tuple[Panel, list[Model]]:
     """The named models, and the panel for them to forecast. Shared models are first trained on its past."""
     kinds = [_model_type(name) for name in names]
-    if not any(issubclass(kind, SharedModel) for kind in kinds):
+    shared = [kind for kind in kinds if issubclass(kind, SharedModel)]
+    if not shared:
         return panel, [kind() for kind in kinds]
     panel = staged_features(panel)
-    with training_examples(panel) as examples:
-        return panel, [kind.fit(examples) if issubclass(kind, SharedModel) else kind() for kind in kinds]
+    examples = training_examples(panel, shared, stopping)
+    makers = (partial(kind.fit, examples, panel.spec, stopping) if kind in shared else kind for kind in kinds)
+    return panel, concurrently(panel.rows.sparkSession, *makers)
 
 
 def _model_type(name: str) -> type[Model]:

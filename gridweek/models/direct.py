@@ -1,4 +1,4 @@
-"""Gradient-boosted trees (Friedman, 2001) that predict every hour of the week directly."""
+"""Gradient-boosted trees (Friedman, 2001) that predict every hour of the horizon directly."""
 
 from typing import Self
 
@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridweek.functions.columns import named
-from gridweek.models.features import FEATURES
-from gridweek.models.shared import SharedModel
+from gridweek.models.features import Features
+from gridweek.models.shared import SharedModel, Stopping
+from gridweek.settings import ForecastSpec
 from gridweek.storage.versions import Version
 
-# Every level of every tree is a pass over the examples, and the anchor leaves little to learn.
-_BOOSTING = {"maxIter": 4, "maxDepth": 3, "stepSize": 0.5, "minInstancesPerNode": 200, "seed": 0}
+_BINS = 16
 
 
 class Direct(SharedModel):
-    """One ensemble of trees for all series. No prediction feeds another."""
+    """One ensemble of trees for all series, fitted to the absolute error. No prediction feeds another."""
 
     name = "direct"
 
@@ -26,17 +26,39 @@ class Direct(SharedModel):
         self.trees = trees
 
     @classmethod
-    def fit(cls, examples: DataFrame | None) -> Self:
+    def fit(
+        cls,
+        examples: DataFrame | None,
+        spec: ForecastSpec,
+        stopping: Stopping = Stopping(),
+        depth: int = 3,
+        step_size: float = 0.8,
+        min_leaf_hours: int = 200,
+    ) -> Self:
         if examples is None:
             return cls(None)
-        learner = GBTRegressor(labelCol="surprise", predictionCol="correction", **_BOOSTING)
-        return cls(learner.fit(_with_vector(examples)))
+        learner = GBTRegressor(
+            labelCol="surprise",
+            predictionCol="correction",
+            lossType="absolute",
+            validationIndicatorCol="validates",
+            validationTol=stopping.min_gain,
+            maxIter=stopping.max_rounds,
+            maxDepth=depth,
+            stepSize=step_size,
+            minInstancesPerNode=min_leaf_hours,
+            seed=0,
+        )
+        trees = learner.fit(_with_vector(examples, spec))
+        if trees.getNumTrees == stopping.max_rounds:
+            stopping.warn_of_limit(cls.name)
+        return cls(trees)
 
-    def predict(self, horizon: DataFrame) -> DataFrame:
+    def predict(self, horizon: DataFrame, spec: ForecastSpec) -> DataFrame:
         if self.trees is None:
             horizon = horizon.withColumn("correction", F.lit(0.0))
         else:
-            horizon = self.trees.transform(_with_vector(horizon))
+            horizon = self.trees.transform(_with_vector(horizon, spec))
         return horizon.select("*", *named(direct_mean="anchor + scale * correction", direct_sigma="anchor_sigma"))
 
     def save(self, version: Version) -> None:
@@ -50,5 +72,9 @@ class Direct(SharedModel):
         return cls(GBTRegressionModel.load((version.folder / cls.name).path) if has_trees else None)
 
 
-def _with_vector(hours: DataFrame) -> DataFrame:
-    return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(hours)
+def _with_vector(hours: DataFrame, spec: ForecastSpec) -> DataFrame:
+    """Features share one scale, so fixed bins serve them all. MLlib would draw its own from a sample of partitions."""
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": _BINS}}
+    bins = {f"{name}_bin": f"rint({_BINS - 1} / (1 + exp(-2 * {name})))" for name in Features(spec).in_advance}
+    binned = hours.select("*", *(F.expr(formula).alias(name, metadata=nominal) for name, formula in bins.items()))
+    return VectorAssembler(inputCols=list(bins), outputCol="features").transform(binned)

@@ -5,87 +5,133 @@ Regions differ in size, level and daily cycle, so each series is first taken apa
 profile    a linear effect of the covariates, plus what is usual at that hour of the day
 scale      the typical distance between the target and its profile
 offset     that distance in one hour, in units of the scale
-anchor     the forecast if last week's mean offset persists
-surprise   the offset minus last week's mean offset; this is what a shared model predicts
+anchor     the forecast if last week's median offset persists
+surprise   the offset minus last week's median offset; this is what a shared model predicts
 
-The past is cut into weeks that end at the origin, and an hour only sees summaries of the weeks before
+The past is cut into horizons that end at the origin, and an hour only sees summaries of the time before
 its own. So the examples show a model what it will know when it forecasts. Offsets enter only as
-differences: they sum to zero over the past, so their level would give away what comes later.
+differences: they sum to zero over the past, so their level would give away what comes later. Nothing is
+clipped; spikes are met by medians here, and by robust losses in the models.
 """
 
-from gridweek.functions.arrays import least_squares, let, mean, root_mean_square, weighted_sum
-from gridweek.operators.panel import DAY_OF_WEEK, HOUR_OF_DAY, OBSERVED_HOURS, PAST_BY_HOUR, Panel
-from gridweek.settings import HORIZON, KNOWN_COVARIATES, RUNUP, SEASON, TARGET
+import math
 
-# Scores and offsets are cut off here, so that spikes steer neither the fit nor the forecast.
-_LIMIT = 4
+from pyspark.sql import DataFrame
 
-# The mean offsets over the last month, week, day and few hours before the week that an hour is in.
-_CLOSING_HOURS = (RUNUP, HORIZON, SEASON, 4)
-_LAST_MONTH, _LAST_WEEK, _LAST_DAY, _LAST_HOURS = (
-    f"closing_offsets[int(({HORIZON} - step) / {HORIZON})][{index}]" for index in range(len(_CLOSING_HOURS))
-)
-_HOURS_INTO_WEEK = f"(pmod(step - 1, {HORIZON}) + 1)"
+from gridweek.functions.arrays import array_of, dot, least_squares, let, mean, median, root_mean_square, weighted_sum
+from gridweek.functions.clock import HOURS_PER_WEEK
+from gridweek.operators.panel import DAY_OF_WEEK, HOUR_OF_DAY, OBSERVED_HOURS, PAST_BY_HOUR, Panel
+from gridweek.settings import RUNUP, SEASON, ForecastSpec
 
-# The rest are formulas for an hour of a panel that went through ``with_features``.
-ANCHOR = f"profiles[t] + scale * coalesce({_LAST_WEEK}, {_LAST_MONTH}, 0)"
-SURPRISE = f"offsets[t] - {_LAST_WEEK}"
+LAG_NAMES = {1: "hour_ago", SEASON: "day_ago", HOURS_PER_WEEK: "week_ago"}
 # The scale is measured on the weeks that the profile was fitted to. The fewer they are, the more it flatters.
-SIGMA = f"scale * sqrt(1 + 2 * {HORIZON} / n_hours)"
-
-LAG_NAMES = {1: "hour_ago", SEASON: "day_ago", HORIZON: "week_ago"}
-LAGS = {name: f"coalesce(get(offsets, t - {lag}) - {_LAST_WEEK}, 0)" for lag, name in LAG_NAMES.items()}
-
-# What is known of an hour a week ahead. None of it is ever null.
-FEATURES = {
-    "week_ago": LAGS["week_ago"],
-    "recent_shift": f"coalesce({_LAST_WEEK} - {_LAST_MONTH}, 0)",
-    "fading_day": f"coalesce({_LAST_DAY} - {_LAST_WEEK}, 0) * exp(-{_HOURS_INTO_WEEK} / {2 * SEASON})",
-    "fading_hours": f"coalesce({_LAST_HOURS} - {_LAST_WEEK}, 0) * exp(-{_HOURS_INTO_WEEK} / {SEASON // 2})",
-    "green_score": "green_scores[t]",
-    "temperature_score": "temperature_scores[t]",
-    "hour_score": f"hour_scores[t % {SEASON}]",
-    "hour_sine": f"sin(2 * pi() / {SEASON} * ({HOUR_OF_DAY}))",
-    "hour_cosine": f"cos(2 * pi() / {SEASON} * ({HOUR_OF_DAY}))",
-    "week_phase": f"({DAY_OF_WEEK} - 3) / 3",
-    "weekend_score": "weekend[t]",
-}
+SIGMA = f"scale * sqrt(1 + 2 * {HOURS_PER_WEEK} / n_hours)"
+
+# The last month, week, day and few hours before a horizon, over which offsets are summarised.
+_CLOSING_HOURS = (RUNUP, HOURS_PER_WEEK, SEASON, 4)
+# A past covariate seldom matters, so its slope starts as if so many hours had shown no effect.
+_DOUBTING_HOURS = 2 * SEASON
+
+
+class Features:
+    """Formulas for an hour of a panel that went through ``with_features``.
+
+    ``in_advance`` is what is known of the hour a whole horizon ahead, and ``lags`` what is known an hour
+    ahead. None of those is ever null.
+    """
+
+    def __init__(self, spec: ForecastSpec):
+        horizons_back = f"int(({spec.horizon} - step) / {spec.horizon})"
+        month, week, day, hours = (f"closing_offsets[{horizons_back}][{index}]" for index in range(len(_CLOSING_HOURS)))
+        lead = f"(pmod(step - 1, {spec.horizon}) + 1)"
+
+        def lagged(lag: int) -> str:
+            return f"coalesce(get(offsets, t - {lag}) - {week}, 0)"
+
+        self.anchor = f"profiles[t] + scale * coalesce({week}, {month}, 0)"
+        self.surprise = f"offsets[t] - {week}"
+        self.lags = {name: lagged(lag) for lag, name in LAG_NAMES.items()}
+        last_week = f"sequence(n_hours - {HOURS_PER_WEEK}, n_hours - 1)"
+        self.last_surprises = let("step", "1", f"transform({last_week}, t -> {lagged(0)})")
+        self.scores = {f"{name}_score": f"{name}_scores[t]" for name in spec.announced_covariates}
+        self.in_advance = {
+            "weeks_ago": lagged(HOURS_PER_WEEK * math.ceil(spec.horizon / HOURS_PER_WEEK)),
+            "recent_shift": f"coalesce({week} - {month}, 0)",
+            "fading_day": f"coalesce({day} - {week}, 0) * exp(-{lead} / {2 * SEASON})",
+            "fading_hours": f"coalesce({hours} - {week}, 0) * exp(-{lead} / {SEASON // 2})",
+            **self.scores,
+            "hour_score": f"hour_scores[t % {SEASON}]",
+            "hour_sine": f"sin(2 * pi() / {SEASON} * ({HOUR_OF_DAY}))",
+            "hour_cosine": f"cos(2 * pi() / {SEASON} * ({HOUR_OF_DAY}))",
+            "week_phase": f"({DAY_OF_WEEK} - 3) / 3",
+            "weekend_score": "weekend[t]",
+        }
 
 
 def with_features(panel: Panel) -> Panel:
-    """Add the per-series columns that the formulas of this module read."""
+    """Add the per-series columns that ``Features`` reads."""
     if panel.has("closing_offsets"):
         return panel
     return _with_offsets(_with_profiles(panel)).add(
-        closing_offsets=_closing_offsets(),
-        green_scores=_scores("volume_green", "n_hours"),
-        temperature_scores=_scores("air_temperature", "n_hours"),
+        closing_offsets=_closing_offsets(panel.spec.horizon),
         hour_scores=_scores("usual", str(SEASON)),
+        **{f"{name}_scores": _scores(name, "n_hours") for name in panel.spec.announced_covariates},
     )
 
 
 def staged_features(panel: Panel) -> Panel:
     """Compute the features once, for training and for the forecast that follows it."""
-    return with_features(panel.with_target()).staged("features", without=["driven", "usual"])
+    return with_features(panel.with_target()).staged("features", without=["pairs", "changes", "driven", "usual"])
 
 
-def _with_profiles(panel: Panel) -> Panel:
-    """Add the part of each hour that is ``driven`` by the covariates, what is ``usual`` besides, and their sum.
+def learn_slopes(panel: Panel) -> DataFrame:
+    """What its past teaches about each series: a slope per covariate, and the weight of the evidence for it.
+
+    A panel that is joined with this table starts its profiles from these slopes. The level and the daily
+    cycle change with the season, so those always come from the panel itself.
+    """
+    evidence = f"transform(changes, column -> {dot('column', 'column')}) AS learnt_evidence"
+    return _with_slopes(panel.fittable()).rows.selectExpr("item_id", "slopes AS learnt_slopes", evidence)
 
-    The slopes come from observed changes since the day before, in which both the daily cycle and
-    slow shifts of the level cancel. Few days tell little, so short series get smaller slopes.
+
+def _covariates(spec: ForecastSpec) -> str:
+    return array_of([*spec.known_covariates, *spec.past_covariates])
+
+
+def _with_slopes(panel: Panel) -> Panel:
+    """Fit observed changes since the day before, in which the daily cycle and slow shifts of the level cancel.
+
+    Few days tell little, so short series get smaller slopes. What is believed beforehand enters as one
+    more equation per covariate.
     """
-    covariates = f"array({', '.join(KNOWN_COVARIATES)})"
+    usual_change = root_mean_square("filter(column, change -> change <> 0)")
+    doubt = f"IF(i < {len(panel.spec.known_covariates)}, 0, {_DOUBTING_HOURS} * pow({usual_change}, 2))"
+    evidence, believed = doubt if panel.spec.past_covariates else "0D", "0D"
+    if panel.has("learnt_slopes"):
+        evidence, believed = f"greatest(learnt_evidence[i], {evidence})", "coalesce(learnt_slopes[i], 0)"
+    target_changes = f"transform(pairs, t -> actual[t] - actual[t - {SEASON}])"
     slopes = least_squares(
-        f"transform({covariates}, hours -> transform(pairs, t -> coalesce(hours[t] - hours[t - {SEASON}], 0)))",
-        f"transform(pairs, t -> actual[t] - actual[t - {SEASON}])",
+        "transform(changes, (column, i) -> concat(column, transform(beliefs, (weight, j) -> IF(i = j, weight, 0))))",
+        f"concat({target_changes}, transform(beliefs, (weight, i) -> weight * {believed}))",
         relative_ridge="4 / n_hours",
     )
-    pairs = f"filter({OBSERVED_HOURS}, t -> get(actual, t - {SEASON}) IS NOT NULL)"
+    changes = f"transform(pairs, t -> coalesce(hours[t] - hours[t - {SEASON}], 0))"
+    return (
+        panel.add(pairs=f"filter({OBSERVED_HOURS}, t -> get(actual, t - {SEASON}) IS NOT NULL)")
+        .add(changes=f"transform({_covariates(panel.spec)}, hours -> {changes})")
+        .add(slopes=let("beliefs", f"transform(changes, (column, i) -> sqrt(coalesce({evidence}, 0)))", slopes))
+    )
+
+
+def _with_profiles(panel: Panel) -> Panel:
+    """Add the part of each hour that is ``driven`` by the covariates, what is ``usual`` besides, and their sum."""
+    covariates = _covariates(panel.spec)
+    usable_slopes = f"zip_with({covariates}, slopes, (hours, slope) -> IF(hours[0] IS NULL, 0, slope))"
     remainders = "array_compact(transform(same, t -> IF(t < n_hours, actual[t] - driven[t], NULL)))"
     usual = f"transform({PAST_BY_HOUR}, same -> coalesce({mean(remainders)}, last_value - driven[n_hours - 1]))"
     return (
-        panel.add(driven=weighted_sum("array_repeat(0D, size(weekend))", covariates, let("pairs", pairs, slopes)))
+        _with_slopes(panel)
+        .add(driven=weighted_sum("array_repeat(0D, size(weekend))", covariates, usable_slopes))
         .add(usual=usual)
         .add(profiles=f"transform(driven, (effect, t) -> effect + usual[t % {SEASON}])")
     )
@@ -95,25 +141,20 @@ def _with_offsets(panel: Panel) -> Panel:
     """Add ``scale`` and ``offsets``, which are null where nothing was observed or the profile is exact."""
     # For normal errors this scale is the standard deviation, but spikes inflate it far less.
     miss = mean(f"transform({OBSERVED_HOURS}, t -> abs(actual[t] - profiles[t]))")
-    offset = f"IF(actual[t] IS NULL OR scale = 0, NULL, {_limited('(value - profiles[t]) / scale')})"
     scaled = panel.add(scale=f"sqrt(pi() / 2) * round({miss}, 12)")
-    return scaled.add(offsets=f"transform({TARGET}, (value, t) -> {offset})")
+    return scaled.add(offsets="transform(target, (value, t) -> try_divide(actual[t] - profiles[t], scale))")
 
 
-def _closing_offsets() -> str:
-    """For each week's end, from the origin backwards, the mean offset over each span of ``_CLOSING_HOURS``."""
-    span = "array_compact(slice(offsets, greatest(1, week_end - hours + 1), greatest(0, least(week_end, hours))))"
-    means = f"transform(array({', '.join(map(str, _CLOSING_HOURS))}), hours -> {mean(span)})"
-    return f"transform(sequence(n_hours, -{HORIZON}, -{HORIZON}), week_end -> {means})"
+def _closing_offsets(horizon: int) -> str:
+    """For each horizon's end, from the origin backwards, the median offset over each of ``_CLOSING_HOURS``."""
+    closing = "array_compact(slice(offsets, greatest(1, ending - hours + 1), greatest(0, least(ending, hours))))"
+    medians = f"transform(array({', '.join(map(str, _CLOSING_HOURS))}), hours -> {median(closing)})"
+    return f"transform(sequence(n_hours, -{horizon}, -{horizon}), ending -> {medians})"
 
 
 def _scores(values: str, n_known: str) -> str:
     """An array in standard deviations from the mean of its first ``n_known`` elements; 0 where unknown."""
     known = f"slice({values}, 1, {n_known})"
     spread = root_mean_square(f"transform({known}, value -> value - centre)")
-    scores = f"transform({values}, value -> IF(spread > 0, {_limited('(value - centre) / spread')}, 0))"
+    scores = f"transform({values}, value -> IF(spread > 0, (value - centre) / spread, 0))"
     return let("centre", mean(known), let("spread", spread, scores))
-
-
-def _limited(value: str) -> str:
-    return f"greatest(-{_LIMIT}, least({value}, {_LIMIT}))"

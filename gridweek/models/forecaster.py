@@ -12,71 +12,95 @@ from gridweek.evaluation import blending, scores
 from gridweek.models import regression
 from gridweek.models.base import Model, forecast, stack, with_blend
 from gridweek.models.catalog import DEFAULT_CANDIDATES, MODEL_TYPES, trained
-from gridweek.models.shared import SharedModel
-from gridweek.operators.panel import Panel, held_out, staged_inputs, whole
-from gridweek.storage.model_store import ModelStore
+from gridweek.models.features import learn_slopes
+from gridweek.models.shared import SharedModel, Stopping
+from gridweek.operators.panel import PackedSeries, Panel
+from gridweek.settings import WEEK_AHEAD, ForecastSpec
+from gridweek.storage.model_store import ModelStore, stored_spec
 from gridweek.storage.workspace import concurrently, stage
 
 ENSEMBLE = "ensemble"
 
 _KIND = "forecaster"
+_LEADERBOARD = "leaderboard"
 _SCORE_DECIMALS = 13
 _USES_COEFFICIENTS = {"regression", "recursive"}
 
 
 @dataclass(frozen=True)
 class Forecaster:
-    """Models, their shares in the blend, each series' regression, and how all did in validation.
+    """A task, its models with their shares in the blend, and how all did in validation.
 
-    Shared models and the regression coefficients are learnt once, from the long history. The other
-    models have nothing to store: they follow whatever recent past they are given.
+    Shared models are learnt once, from the long history, and so are the tables ``by_series``: the
+    ``coefficients`` of the regressions and the ``slopes`` of the shared models' profiles, as far as the
+    blend needs them. The other models have nothing to store: they follow whatever recent past they are given.
     """
 
+    spec: ForecastSpec
     models: Sequence[Model]
     weights: Mapping[str, float]
-    coefficients: DataFrame
+    by_series: Mapping[str, DataFrame]
     leaderboard: DataFrame
 
     @classmethod
-    def fit(cls, hours: DataFrame, candidates: Sequence[str] = DEFAULT_CANDIDATES) -> Self:
-        """Fit the candidates on all but each series' last week, and blend them by their loss on that week."""
-        hours = staged_inputs(hours)
-        panel, models = trained(candidates, held_out(hours))
+    def fit(
+        cls,
+        hours: DataFrame,
+        candidates: Sequence[str] = DEFAULT_CANDIDATES,
+        spec: ForecastSpec = WEEK_AHEAD,
+        stopping: Stopping = Stopping(),
+    ) -> Self:
+        """Fit the candidates on all but each series' last horizon, and blend them by their loss on that one."""
+        return cls.fit_packed(PackedSeries.of(hours, spec).staged(), candidates, stopping)
+
+    @classmethod
+    def fit_packed(cls, series: PackedSeries, candidates: Sequence[str], stopping: Stopping = Stopping()) -> Self:
+        """``fit`` for series that are packed already, on their hours up to the origin."""
+        panel, models = trained(candidates, series.held_out(), stopping)
         validation = stage(forecast(panel, models), "validation")
         weights = blending.best_weights(validation, candidates)
-        return cls(models, weights, regression.fit(whole(hours)), _leaderboard(validation, weights))
+        models, by_series = [model for model in models if weights[model.name]], {}
+        if any(model.name in _USES_COEFFICIENTS for model in models):
+            by_series["coefficients"] = regression.fit(series.whole())
+        if any(isinstance(model, SharedModel) for model in models):
+            by_series["slopes"] = learn_slopes(series.whole())
+        return cls(series.spec, models, weights, by_series, _leaderboard(validation, weights))
 
     def predict(self, panel: Panel) -> DataFrame:
-        """The blended ``mean`` and deciles for each horizon hour. Models without a share are not run."""
-        models = [model for model in self.models if self.weights[model.name]]
-        if any(model.name in _USES_COEFFICIENTS for model in models):
-            panel = regression.with_stored_fit(panel, self.coefficients)
-        blended = with_blend(forecast(panel, models), self.weights, ENSEMBLE)
+        """The blended ``mean`` and deciles for each horizon hour, also of series that training never saw."""
+        if panel.spec != self.spec:
+            raise ValueError(f"The forecaster was fitted for {self.spec}, but the panel is cut for {panel.spec}")
+        if "coefficients" in self.by_series:
+            panel = regression.with_stored_fit(panel, self.by_series["coefficients"])
+        if "slopes" in self.by_series:
+            panel = panel.joined(self.by_series["slopes"])
+        blended = with_blend(forecast(panel, self.models), self.weights, ENSEMBLE)
         return blended.select(*panel.keys, "time", "step", "actual", f"{ENSEMBLE}.*")
 
     def save(self, store: ModelStore) -> None:
-        with store.saving(_KIND) as version:
+        with store.saving(_KIND, self.spec) as version:
             version.manifest["weights"] = dict(self.weights)
+            tables = {**self.by_series, _LEADERBOARD: self.leaderboard}
             concurrently(
                 version.folder.spark,
-                partial(version.write_table, "coefficients", self.coefficients),
-                partial(version.write_table, "leaderboard", self.leaderboard),
+                *(partial(version.write_table, name, rows) for name, rows in tables.items()),
                 *(partial(model.save, version) for model in self.models if isinstance(model, SharedModel)),
             )
 
     @classmethod
     def load(cls, store: ModelStore) -> Self:
-        """The newest complete forecaster in the store, with the models that have a share in its blend."""
+        """The newest complete forecaster in the store, with the task that it was fitted for."""
         version = store.open(_KIND)
         weights = version.manifest["weights"]
         kinds = [MODEL_TYPES[name] for name, weight in weights.items() if weight]
         models = [kind.load(version) if issubclass(kind, SharedModel) else kind() for kind in kinds]
-        return cls(models, weights, version.read_table("coefficients"), version.read_table("leaderboard"))
+        by_series = {name: version.read_table(name) for name in version.manifest["tables"] if name != _LEADERBOARD}
+        return cls(stored_spec(version), models, weights, by_series, version.read_table(_LEADERBOARD))
 
 
 def stored_leaderboard(store: ModelStore) -> DataFrame:
     """The leaderboard of the stored forecaster, without loading its models."""
-    return store.open(_KIND).read_table("leaderboard")
+    return store.open(_KIND).read_table(_LEADERBOARD)
 
 
 def _leaderboard(validation: DataFrame, weights: Mapping[str, float]) -> DataFrame:

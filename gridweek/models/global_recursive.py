@@ -1,6 +1,6 @@
-"""One next-hour model for all series, rolled forward for a week on its own predictions."""
+"""One next-hour model for all series, rolled forward over the horizon on its own predictions."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from typing import Self
 
 from pyspark.ml.feature import VectorAssembler
@@ -9,71 +9,56 @@ from pyspark.sql import DataFrame
 
 from gridweek.functions.arrays import let, roll_forward
 from gridweek.functions.columns import double, named, struct_of
-from gridweek.models.features import ANCHOR, FEATURES, LAG_NAMES, SIGMA
-from gridweek.models.shared import SharedModel
-from gridweek.operators.panel import Panel, each_horizon_hour
+from gridweek.models.features import LAG_NAMES, SIGMA, Features
+from gridweek.models.shared import SharedModel, Stopping
+from gridweek.operators.panel import Panel
+from gridweek.settings import ForecastSpec
 from gridweek.storage.versions import Version
 
-# The inputs that are known in advance, each the product of some features. The products supply the
-# curvature and the interactions that the linear profile of a series leaves out.
-_KNOWN = {
-    "recent_shift": ("recent_shift",),
-    "green": ("green_score",),
-    "temperature": ("temperature_score",),
-    "hour_sine": ("hour_sine",),
-    "hour_cosine": ("hour_cosine",),
-    "week_phase": ("week_phase",),
-    "weekend": ("weekend_score",),
-    "green_squared": ("green_score", "green_score"),
-    "temperature_squared": ("temperature_score", "temperature_score"),
-    "green_by_sine": ("green_score", "hour_sine"),
-    "green_by_cosine": ("green_score", "hour_cosine"),
-    "green_by_weekend": ("green_score", "weekend_score"),
-}
-_INPUTS = (*LAG_NAMES.values(), *_KNOWN)
+_CALENDAR = ("hour_sine", "hour_cosine", "weekend_score")
 _RIDGE = 1e-3
 # Partial sums arrive in any order. Rounding hides the last bits, which depend on it.
 _DECIMALS = 8
 
 
 class GlobalRecursive(SharedModel):
-    """A linear model of the next surprise.
+    """A linear model of the next surprise, fitted to the Cauchy loss so that spikes do not steer it.
 
     Being linear, it splits into what the known inputs add, computed per hour, and a feedback on three
-    lags. So the whole week is one fold per series instead of 168 passes over the table.
+    lags. So the whole horizon is one fold per series instead of a pass over the table for every hour.
     """
 
     name = "global_recursive"
-    hourly = {
-        "global_recursive_mean": f"{ANCHOR} + scale * next_surprises[step - 1]",
-        "global_recursive_sigma": SIGMA,
-    }
+    learns_from_lags = True
 
     def __init__(self, weights: Mapping[str, float]):
         self.weights = dict(weights)
 
     @classmethod
-    def fit(cls, examples: DataFrame | None) -> Self:
+    def fit(cls, examples: DataFrame | None, spec: ForecastSpec, stopping: Stopping = Stopping()) -> Self:
+        known = _known_inputs(spec)
+        weights = dict.fromkeys(("intercept", *LAG_NAMES.values(), *known), 0.0)
         if examples is None:
-            return cls(dict.fromkeys(("intercept", *_INPUTS), 0.0))
-        assembler = VectorAssembler(inputCols=list(_INPUTS), outputCol="features")
-        learner = LinearRegression(labelCol="surprise", solver="normal", regParam=_RIDGE)
-        known = named(**{name: " * ".join(factors) for name, factors in _KNOWN.items()})
-        fitted = learner.fit(assembler.transform(examples.select("surprise", *LAG_NAMES.values(), *known)))
-        weights = {"intercept": fitted.intercept, **dict(zip(_INPUTS, fitted.coefficients))}
+            return cls(weights)
+        rows = examples.selectExpr("*", "struct(*) AS feature").select(
+            "validates", "surprise", *LAG_NAMES.values(), *named(**known)
+        )
+        weights = stopping.best_of(_reweighted_fits(rows, weights), cls.name)
         # Feedback whose sizes sum to more than 1 could make the forecast explode.
         damping = max(1.0, sum(abs(weights[lag]) for lag in LAG_NAMES.values()))
-        weights.update({lag: weights[lag] / damping for lag in LAG_NAMES.values()})
-        return cls({name: round(float(weight), _DECIMALS) for name, weight in weights.items()})
+        return cls(weights | {lag: weights[lag] / damping for lag in LAG_NAMES.values()})
+
+    def hourly_formulas(self, spec: ForecastSpec) -> Mapping[str, str]:
+        mean = f"{Features(spec).anchor} + scale * next_surprises[step - 1]"
+        return {"global_recursive_mean": mean, "global_recursive_sigma": SIGMA}
 
     def prepare(self, panel: Panel) -> Panel:
-        terms = [double(self.weights["intercept"])]
-        for name, factors in _KNOWN.items():
-            terms.append(" * ".join([double(self.weights[name]), *(f"feature.{factor}" for factor in factors)]))
-        pushes = each_horizon_hour(let("feature", struct_of(**FEATURES), " + ".join(terms)))
+        features = Features(panel.spec)
+        terms = {"intercept": "1", **_known_inputs(panel.spec)}
+        push = " + ".join(f"{double(self.weights[name])} * {formula}" for name, formula in terms.items())
+        pushes = panel.each_horizon_hour(let("feature", struct_of(**features.in_advance), push))
         feedback = {lag: double(self.weights[name]) for lag, name in LAG_NAMES.items()}
-        last_week = each_horizon_hour(FEATURES["week_ago"])
-        return super().prepare(panel).add(next_surprises=roll_forward(last_week, pushes, feedback))
+        return super().prepare(panel).add(next_surprises=roll_forward(features.last_surprises, pushes, feedback))
 
     def save(self, version: Version) -> None:
         version.manifest[self.name] = self.weights
@@ -81,3 +66,28 @@ class GlobalRecursive(SharedModel):
     @classmethod
     def load(cls, version: Version) -> Self:
         return cls(version.manifest[cls.name])
+
+
+def _known_inputs(spec: ForecastSpec) -> dict[str, str]:
+    """Formulas over the struct ``feature``. Products supply the curvature and interactions that a profile lacks."""
+    inputs = {name: f"feature.{name}" for name in ("recent_shift", "week_phase", *_CALENDAR)}
+    for name in Features(spec).scores:
+        # On this scale, weather far outside the past's range cannot make a square explode.
+        score = f"asinh(feature.{name})"
+        inputs |= {name: score, f"{name}_squared": f"{score} * {score}"}
+        inputs |= {f"{name}_by_{other}": f"{score} * feature.{other}" for other in _CALENDAR}
+    return inputs
+
+
+def _reweighted_fits(rows: DataFrame, weights: dict[str, float]) -> Iterator[tuple[dict[str, float], float]]:
+    """Least squares again and again, each time trusting the hours less that the last fit missed by far."""
+    _, *inputs = weights
+    learner = LinearRegression(labelCol="surprise", weightCol="trust", solver="normal", regParam=_RIDGE)
+    rows = VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)
+    while True:
+        fit = " + ".join([double(weights["intercept"]), *(f"{double(weights[name])} * {name}" for name in inputs)])
+        judged = rows.selectExpr("*", f"1 / (1 + pow(surprise - ({fit}), 2)) AS trust")
+        yield weights, round(judged.where("validates").selectExpr("avg(-ln(trust))").first()[0], _DECIMALS)
+        fitted = learner.fit(judged.where("NOT validates"))
+        solution = (fitted.intercept, *fitted.coefficients)
+        weights = {name: round(float(weight), _DECIMALS) for name, weight in zip(weights, solution)}

@@ -1,8 +1,8 @@
 """A feed-forward network that predicts all nine deciles, trained on the pinball loss.
 
-Training is data-parallel (McDonald, Hall and Mann, 2010): in each epoch every shard of the examples
-improves its own copy of the weights, and Spark averages the copies. A shard is streamed in batches,
-and only the weights, a few thousand numbers, ever leave the executors.
+Each round, Spark sums the gradient over all examples, so their partitioning only affects the speed. It also
+sums the products of each layer's inputs. Dividing by those (Benzing, 2022) lets a few dozen rounds do the
+work of thousands of small steps. Only these sums, a few thousand numbers, ever leave the executors.
 """
 
 from collections.abc import Iterator, Sequence
@@ -12,25 +12,24 @@ from statistics import NormalDist
 from typing import Self
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridweek.functions.columns import named
 from gridweek.functions.kernels import matrix_udf
-from gridweek.models.features import FEATURES
-from gridweek.models.shared import SharedModel
-from gridweek.settings import DECILES
+from gridweek.models.features import Features
+from gridweek.models.shared import SharedModel, Stopping
+from gridweek.settings import DECILES, ForecastSpec
 from gridweek.storage.versions import Version
 
-_WIDTHS = (len(FEATURES), 32, 32, len(DECILES))
 _LEVELS = np.array(list(DECILES.values()))
 _MEAN_OUTPUT = f"outputs[{len(DECILES)}]"
-
-# The learning rate of each epoch.
-_SCHEDULE = (0.01, 0.006, 0.002)
-_BATCH_SIZE = 128
-_MOMENTUM, _VARIANCE_MEMORY = 0.9, 0.99
+_MOMENTUM = 0.5
+_DAMPING = 0.003
+_TRIES_PER_ROUND = 5
+# Partial sums arrive in any order. Rounding hides the last bits, which depend on it.
+_DECIMALS = 7
 
 
 class Neural(SharedModel):
@@ -39,90 +38,101 @@ class Neural(SharedModel):
     name = "neural"
     spread = {decile: f"(outputs[{index}] - {_MEAN_OUTPUT})" for index, decile in enumerate(DECILES)}
 
-    def __init__(self, weights: Sequence[float]):
-        self.weights = np.asarray(weights)
+    def __init__(self, layers: Sequence):
+        """A matrix of weights per layer, whose last row is the bias."""
+        self.layers = [np.asarray(layer) for layer in layers]
 
     @classmethod
-    def fit(cls, examples: DataFrame | None) -> Self:
-        weights = _initial_weights()
+    def fit(
+        cls,
+        examples: DataFrame | None,
+        spec: ForecastSpec,
+        stopping: Stopping = Stopping(),
+        hidden_units: int = 48,
+        step_size: float = 1.0,
+    ) -> Self:
+        features = Features(spec).in_advance
+        layers = _initial_layers(len(features), hidden_units)
         if examples is None:
-            return cls(weights)
-        shards = examples.select("surprise", *FEATURES)
-        # Decimals add up exactly, so the order in which shards finish does not matter.
-        mean = F.expr("double(sum(CAST(weight * seen AS DECIMAL(28, 10)))) / sum(seen)")
-        for rate in _SCHEDULE:
-            copies = shards.mapInPandas(partial(_train_shard, weights, rate), "index int, weight double, seen long")
-            weights = np.array([weight for _, weight in sorted(copies.groupBy("index").agg(mean).collect())])
-        return cls(weights)
-
-    def predict(self, horizon: DataFrame) -> DataFrame:
-        horizon = horizon.withColumn("outputs", matrix_udf(partial(_deciles, self.weights))(*FEATURES))
+            return cls(layers)
+        rounds = _descend(examples.selectExpr("double(validates)", "surprise", *features), layers, step_size)
+        return cls(stopping.best_of(rounds, cls.name))
+
+    def predict(self, horizon: DataFrame, spec: ForecastSpec) -> DataFrame:
+        horizon = horizon.withColumn("outputs", matrix_udf(partial(_deciles, self.layers))(*Features(spec).in_advance))
         return horizon.select("*", *named(neural_mean=f"anchor + scale * {_MEAN_OUTPUT}", neural_sigma="anchor_sigma"))
 
     def save(self, version: Version) -> None:
-        version.manifest[self.name] = self.weights.tolist()
+        version.manifest[self.name] = [layer.tolist() for layer in self.layers]
 
     @classmethod
     def load(cls, version: Version) -> Self:
         return cls(version.manifest[cls.name])
 
 
-def _layers(weights: np.ndarray) -> list[np.ndarray]:
-    """Views of the flat weights as one matrix per layer, whose last row is the bias."""
-    shapes = [(inputs + 1, outputs) for inputs, outputs in pairwise(_WIDTHS)]
-    ends = np.cumsum([rows * columns for rows, columns in shapes])
-    return [part.reshape(shape) for part, shape in zip(np.split(weights, ends[:-1]), shapes)]
-
-
-def _initial_weights() -> np.ndarray:
-    """Random hidden layers under an output layer that gives the deciles of the normal distribution."""
-    weights = np.zeros(sum((inputs + 1) * outputs for inputs, outputs in pairwise(_WIDTHS)))
-    *hidden, output = _layers(weights)
-    random = np.random.default_rng(0)
-    for layer in hidden:
-        layer[:-1] = random.normal(0, np.sqrt(2 / len(layer)), layer[:-1].shape)
-    output[-1] = [NormalDist().inv_cdf(level) for level in _LEVELS]
-    return weights
+def _initial_layers(n_features: int, hidden_units: int) -> list[np.ndarray]:
+    """A random hidden layer under an output layer that gives the deciles of the normal distribution."""
+    hidden = np.random.default_rng(0).normal(0, np.sqrt(2 / n_features), (n_features + 1, hidden_units))
+    return [hidden, np.vstack([np.zeros((hidden_units, len(_LEVELS))), list(map(NormalDist().inv_cdf, _LEVELS))])]
 
 
-def _activations(layers: Sequence[np.ndarray], features: np.ndarray) -> list[np.ndarray]:
-    values = [features]
+def _forward(layers: Sequence[np.ndarray], features: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """What enters each layer, with a last column of ones, and the outputs."""
+    inputs, values = [], np.arcsinh(features)
     for layer in layers:
-        linear = values[-1] @ layer[:-1] + layer[-1]
-        values.append(linear if layer is layers[-1] else np.maximum(linear, 0))
-    return values
+        inputs.append(np.column_stack([np.maximum(values, 0) if inputs else values, np.ones(len(values))]))
+        values = inputs[-1] @ layer
+    return inputs, values
 
 
-def _deciles(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
+def _deciles(layers: Sequence[np.ndarray], features: np.ndarray) -> np.ndarray:
     """The outputs in rising order, so that deciles never cross, followed by their mean."""
-    outputs = np.sort(_activations(_layers(weights), features)[-1], axis=1)
+    outputs = np.sort(_forward(layers, features)[1], axis=1)
     return np.column_stack([outputs, outputs.mean(axis=1)])
 
 
-def _gradient(layers: Sequence[np.ndarray], features: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    *inputs, outputs = _activations(layers, features)
-    slope = ((outputs > labels[:, None]) - _LEVELS) / len(labels)
-    parts = []
-    for layer, entering in zip(reversed(layers), reversed(inputs)):
-        parts += [slope.sum(axis=0), (entering.T @ slope).ravel()]
-        slope = (slope @ layer[:-1].T) * (entering > 0)
-    return np.concatenate(parts[::-1])
-
-
-def _train_shard(start: np.ndarray, rate: float, chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One pass of Adam (Kingma and Ba, 2015) over a shard whose first column is the label."""
-    weights = start.copy()
-    layers, momentum, variance = _layers(weights), np.zeros_like(weights), np.zeros_like(weights)
-    updates = seen = 0
-    for chunk in chunks:
-        rows = chunk.to_numpy()
-        seen += len(rows)
-        for first in range(0, len(rows), _BATCH_SIZE):
-            batch = rows[first : first + _BATCH_SIZE]
-            gradient = _gradient(layers, batch[:, 1:], batch[:, 0])
-            updates += 1
-            momentum += (1 - _MOMENTUM) * (gradient - momentum)
-            variance += (1 - _VARIANCE_MEMORY) * (gradient**2 - variance)
-            unbiased = np.sqrt(1 - _VARIANCE_MEMORY**updates) / (1 - _MOMENTUM**updates)
-            weights -= rate * unbiased * momentum / (np.sqrt(variance) + 1e-8)
-    yield pd.DataFrame({"index": np.arange(len(weights)), "weight": weights, "seen": seen})
+def _sum_partition(layers: Sequence[np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The number of examples, the training and validation loss, and per layer its input products and gradient."""
+    totals = 0.0
+    for batch in batches:
+        validates, labels, features = np.split(np.column_stack(batch.columns), [1, 2], axis=1)
+        inputs, outputs = _forward(layers, features)
+        slope = (outputs > labels) - _LEVELS
+        losses = (slope * (outputs - labels)).sum(axis=1) @ np.hstack([1 - validates, validates])
+        slope, sums = slope * (1 - validates), []
+        for layer, entering in zip(reversed(layers), reversed(inputs)):
+            sums.insert(0, entering.T @ np.hstack([entering, slope]))
+            slope = (slope @ layer[:-1].T) * (entering[:, :-1] > 0)
+        totals = totals + np.concatenate([len(labels), losses, *sums], axis=None)
+    yield pa.record_batch({"index": np.arange(np.size(totals)), "total": np.atleast_1d(totals)})
+
+
+def _evaluate(examples: DataFrame, layers: list[np.ndarray]) -> tuple[float, float, list[np.ndarray]]:
+    """One pass over the examples: the training loss, the validation loss, and which way each layer should go."""
+    hidden, output = layers
+    parts = examples.mapInArrow(partial(_sum_partition, layers), "index long, total double")
+    totals = parts.groupBy("index").agg(F.sum("total")).toArrow().sort_by("index")[1].to_numpy()
+    means = np.round(totals[1:] / totals[0], _DECIMALS)
+    losses, *sums = np.split(means, [2, 2 + len(hidden) * sum(hidden.shape)])
+    # What the hidden layer does is amplified by the output weights, so it moves less as they grow.
+    gains, directions = (max(1.0, np.sum(output[:-1] ** 2)), 1.0), []
+    for layer, own, gain in zip(layers, sums, gains):
+        products, gradient = np.hsplit(own.reshape(len(layer), -1), [len(layer)])
+        directions.append(-np.linalg.solve(products + _DAMPING * np.eye(len(layer)), gradient) / gain)
+    return *losses, directions
+
+
+def _descend(examples: DataFrame, layers: list[np.ndarray], step_size: float) -> Iterator[tuple[list, float]]:
+    """Give the layers with their validation loss, round after round. A step that overshoots is tried shorter."""
+    loss, validation_loss, directions = _evaluate(examples, layers)
+    moves = (0.0, 0.0)
+    while True:
+        yield layers, validation_loss
+        for _ in range(_TRIES_PER_ROUND):
+            moves = [_MOMENTUM * move + step_size * direction for move, direction in zip(moves, directions)]
+            moved = [layer + move for layer, move in zip(layers, moves)]
+            outcome = _evaluate(examples, moved)
+            if outcome[0] < loss:
+                layers, (loss, validation_loss, directions), step_size = moved, outcome, step_size * 1.1
+                break
+            moves, step_size = (0.0, 0.0), step_size / 3

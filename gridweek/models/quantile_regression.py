@@ -1,6 +1,7 @@
 """Quantiles of the target as linear functions of the covariates (Koenker and Bassett, 1978)."""
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -9,29 +10,32 @@ from pyspark.sql import functions as F
 from gridweek.functions.kernels import series_udf
 from gridweek.models.regression import PARAMETERS, TERMS
 from gridweek.operators.panel import OBSERVED_HOURS, Panel
-from gridweek.settings import MIN_HISTORY, TARGET
+from gridweek.settings import MIN_HISTORY
 
-_COLUMNS = (TARGET, *TERMS.values())
-_MAX_ITERATIONS = 100
+_COLUMNS = ("target", *TERMS.values())
 _RELATIVE_GAP = 1e-6
 _ABSOLUTE_GAP = 1e-12
 _RANK_TOLERANCE = 1e-9
 
 
-def fit(panel: Panel, percents: Sequence[int] = (10, 50, 90)) -> DataFrame:
-    """Per series and ``level_pct``, the parameters with the least pinball loss on the observed hours."""
+def fit(panel: Panel, percents: Sequence[int] = (10, 50, 90), max_iterations: int = 200) -> DataFrame:
+    """Per series and ``level_pct``, the parameters with the least pinball loss on the observed hours.
+
+    ``converged`` is false where ``max_iterations`` did not suffice to prove that the loss is the least.
+    """
     samples = (
         panel.add(observed=OBSERVED_HOURS)
         .where(f"size(observed) >= {MIN_HISTORY}")
         .add(**{f"seen_{name}": f"transform(observed, t -> {name}[t])" for name in _COLUMNS})
         .add_column("level_pct", F.explode(F.lit(list(percents))))
     )
-    solve = series_udf(_fit_level, ", ".join(f"{name} double" for name in (*PARAMETERS, "pinball")))
+    fields = [*(f"{name} double" for name in (*PARAMETERS, "pinball")), "converged boolean"]
+    solve = series_udf(partial(_fit_level, max_iterations), ", ".join(fields))
     solved = samples.add_column("solution", solve(F.col("level_pct") / 100, *(f"seen_{name}" for name in _COLUMNS)))
     return solved.rows.selectExpr(*panel.keys, "level_pct", "bigint(size(observed)) AS n_hours", "solution.*")
 
 
-def _fit_level(level: float, target: np.ndarray, *covariates: np.ndarray) -> tuple:
+def _fit_level(max_iterations: int, level: float, target: np.ndarray, *covariates: np.ndarray) -> tuple:
     """Solve in an orthonormal basis, so that neither units nor collinear covariates matter."""
     design = np.nan_to_num(np.column_stack(covariates).astype(float))
     centre = design.mean(axis=0)
@@ -40,17 +44,18 @@ def _fit_level(level: float, target: np.ndarray, *covariates: np.ndarray) -> tup
     basis, strengths, rotation = np.linalg.svd(standardised, full_matrices=False)
     kept = strengths > _RANK_TOLERANCE * strengths[0]
 
-    solution = (_interior_point(basis[:, kept], target, level) / strengths[kept]) @ rotation[kept]
+    in_basis, converged = _interior_point(basis[:, kept], target, level, max_iterations)
+    solution = (in_basis / strengths[kept]) @ rotation[kept]
     coefficients = solution[1:] / spread + 0.0
     intercept = solution[0] - centre @ coefficients
-    return intercept, *coefficients, _pinball(target - intercept - design @ coefficients, level)
+    return intercept, *coefficients, _pinball(target - intercept - design @ coefficients, level), converged
 
 
 def _pinball(errors: np.ndarray, level: float) -> float:
     return np.maximum(level * errors, (level - 1) * errors).mean()
 
 
-def _interior_point(design: np.ndarray, target: np.ndarray, level: float) -> np.ndarray:
+def _interior_point(design: np.ndarray, target: np.ndarray, level: float, iterations: int) -> tuple[np.ndarray, bool]:
     """The primal-dual method of Portnoy and Koenker (1997).
 
     Each error is split into a part ``above`` and a part ``below`` the fit, and each hour has a dual
@@ -61,10 +66,10 @@ def _interior_point(design: np.ndarray, target: np.ndarray, level: float) -> np.
     slack = np.abs(errors).mean()
     above, below = np.maximum(errors, 0) + slack, np.maximum(-errors, 0) + slack
     share, rest = np.full(len(target), 1 - level), np.full(len(target), level)
-    for _ in range(_MAX_ITERATIONS):
+    for _ in range(iterations):
         gap = (share @ below + rest @ above) / len(target)
         if gap <= _RELATIVE_GAP * _pinball(above - below, level) + _ABSOLUTE_GAP:
-            break
+            return solution, True
         barrier = gap / 20
         weight = 1 / (above / rest + below / share)
         pull = above - below + barrier * (1 / share - 1 / rest)
@@ -78,7 +83,7 @@ def _interior_point(design: np.ndarray, target: np.ndarray, level: float) -> np.
         share, rest = share + dual_step * share_move, rest - dual_step * share_move
         above, below = above + primal_step * above_move, below + primal_step * below_move
         solution = solution + primal_step * move
-    return solution
+    return solution, False
 
 
 def _safe_step(*relative_moves: np.ndarray) -> float:

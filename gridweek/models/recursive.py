@@ -1,18 +1,11 @@
 """The covariate regression, with its residuals rolled forward hour by hour."""
 
-from gridweek.functions.arrays import (
-    error_growth,
-    least_squares,
-    let,
-    roll_forward,
-    root_mean_square,
-    tail,
-    weighted_sum,
-)
+from gridweek.functions.arrays import error_growth, least_squares, let, roll_forward, tail, total, weighted_sum
 from gridweek.models import regression
 from gridweek.models.base import Model
+from gridweek.operators.long_gaps import weighted
 from gridweek.operators.panel import Panel
-from gridweek.settings import HORIZON, SEASON
+from gridweek.settings import SEASON
 
 _LAGS = (1, SEASON)
 _RIDGE = "1e-9"
@@ -30,18 +23,21 @@ class Recursive(Model):
 
     def prepare(self, panel: Panel) -> Panel:
         n_equations = f"greatest(n_hours - {SEASON}, 0)"
-        current, *earlier = (f"slice(residuals, {SEASON + 1 - lag}, {n_equations})" for lag in (0, *_LAGS))
+        shifted = (f"slice(residuals, {SEASON + 1 - lag}, {n_equations})" for lag in (0, *_LAGS))
+        current, *earlier = (weighted(residuals, first=SEASON) for residuals in shifted)
         lagged = f"array({', '.join(earlier)})"
         # Weights whose sizes sum to more than 1 could make the forecast explode.
         damped = "transform(free, weight -> weight / greatest(1, abs(free[0]) + abs(free[1])))"
         feedback = {lag: f"lag_weights[{index}]" for index, lag in enumerate(_LAGS)}
+        errors = weighted_sum(current, lagged, "transform(lag_weights, weight -> -weight)")
+        steps = panel.spec.horizon
         return (
             regression.with_fit(panel)
             .add(residuals=regression.RESIDUALS)
             .add(lag_weights=let("free", least_squares(lagged, current, ridge=_RIDGE), damped))
             .add(
-                step_rmse=root_mean_square(weighted_sum(current, lagged, "transform(lag_weights, weight -> -weight)")),
-                next_residuals=roll_forward(tail("residuals", SEASON), f"array_repeat(0D, {HORIZON})", feedback),
-                residual_growth=error_growth(HORIZON, feedback),
+                step_rmse=f"sqrt({total(errors, 'value * value')} / greatest(span - {SEASON}, 1))",
+                next_residuals=roll_forward(tail("residuals", SEASON), f"array_repeat(0D, {steps})", feedback),
+                residual_growth=error_growth(steps, feedback),
             )
         )

@@ -1,34 +1,40 @@
 """Least squares of the target on the known covariates, per series."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 
-from gridweek.functions.arrays import dot, least_squares, mean, root_mean_square, weighted_sum
+from gridweek.functions.arrays import array_of, dot, least_squares, weighted_sum
 from gridweek.functions.columns import named
 from gridweek.models.base import Model
+from gridweek.operators.long_gaps import past_mean, past_root_mean_square, weighted
 from gridweek.operators.panel import Panel
-from gridweek.settings import TARGET
+from gridweek.settings import WEEK_AHEAD, ForecastSpec
 
-# Each coefficient and its covariate.
-TERMS = {"coef_green": "volume_green", "coef_weekend": "weekend", "coef_temperature": "air_temperature"}
-PARAMETERS = ("intercept", *TERMS)
+RESIDUALS = "transform(target, (value, t) -> value - expected[t])"
+FIT_RMSE = past_root_mean_square(RESIDUALS)
+# The share of its variance that is added to each covariate, just enough to settle collinear ones.
+RIDGE = "1e-9"
 
-RESIDUALS = f"transform({TARGET}, (value, t) -> value - expected[t])"
+_SHORT_NAMES = {"volume_green": "green", "air_temperature": "temperature"}
 
-_COVARIATES = f"array({', '.join(TERMS.values())})"
-# The share of its variance that is added to each covariate, just enough to settle collinear ones.
-_RIDGE = "1e-9"
+
+def terms(spec: ForecastSpec) -> dict[str, str]:
+    """Each coefficient and its covariate."""
+    return {f"coef_{_SHORT_NAMES.get(name, name)}": name for name in spec.known_covariates}
+
+
+TERMS = terms(WEEK_AHEAD)
+PARAMETERS = ("intercept", *TERMS)
 
 
-def with_fit(panel: Panel, covariates: str = _COVARIATES) -> Panel:
-    """Fit the past to an array of covariates. One that is constant or null there gets coefficient 0.
+def with_fit(panel: Panel, covariates: str | None = None) -> Panel:
+    """Fit the past to an array of covariates, by default the known ones. A constant or null one gets 0.
 
     Adds the target's mean ``level``, the covariates' ``centres`` and their ``deviations`` from those,
     the ``coefficients``, and the value ``expected`` in each hour of the past and the horizon.
     """
     if panel.has("expected"):
         return panel
+    covariates = covariates or array_of(panel.spec.known_covariates)
     return _with_expected(_centred(panel, covariates).add(coefficients=_best_coefficients()))
 
 
@@ -36,22 +42,24 @@ def with_stored_fit(panel: Panel, parameters: DataFrame) -> Panel:
     """Like ``with_fit``, but with the coefficients that were learnt from a longer history.
 
     The level still comes from the panel, which absorbs shifts since training and the bias between
-    weather sources. A series is fitted afresh if it is unknown, or has other covariates than it had.
+    weather sources. A series is fitted afresh if it is unknown, lacks a covariate that it had, or has a
+    varying one that it lacked.
     """
-    stored = parameters.selectExpr("item_id", f"array({', '.join(TERMS)}) AS stored")
-    panel = _centred(replace(panel, rows=panel.rows.join(stored, "item_id", "left")), _COVARIATES)
-    varying = "transform(deviations, hours -> exists(slice(hours, 1, n_hours), value -> value <> 0))"
-    same_covariates = f"transform(stored, coefficient -> coefficient <> 0) = {varying}"
-    return _with_expected(panel.add(coefficients=f"IF({same_covariates}, stored, {_best_coefficients()})"))
+    stored = parameters.selectExpr("item_id", f"{array_of(terms(panel.spec), 'DOUBLE')} AS stored")
+    covariates = array_of(panel.spec.known_covariates)
+    varies = "exists(slice(deviations[i], 1, n_hours), value -> value <> 0)"
+    misfits = f"filter({covariates}, (hours, i) -> IF(stored[i] = 0, {varies}, hours[0] IS NULL))"
+    coefficients = f"IF(stored IS NOT NULL AND size({misfits}) = 0, stored, {_best_coefficients()})"
+    return _with_expected(_centred(panel.joined(stored), covariates).add(coefficients=coefficients))
 
 
 def fit(panel: Panel) -> DataFrame:
     """One row per fittable series: ``n_hours``, the intercept, the coefficients and the fit's ``rmse``."""
     parameters = named(
-        n_hours="bigint(n_hours)",
+        n_hours="bigint(span)",
         intercept=f"level - {dot('coefficients', 'centres')}",
-        **{name: f"coefficients[{index}]" for index, name in enumerate(TERMS)},
-        rmse=root_mean_square(RESIDUALS),
+        **{name: f"coefficients[{index}]" for index, name in enumerate(terms(panel.spec))},
+        rmse=FIT_RMSE,
     )
     return with_fit(panel.fittable()).rows.select(*panel.keys, *parameters)
 
@@ -76,20 +84,21 @@ class Regression(Model):
     hourly = {"regression_mean": "expected[t]", "regression_sigma": "fit_rmse"}
 
     def prepare(self, panel: Panel) -> Panel:
-        return with_fit(panel).add(fit_rmse=root_mean_square(RESIDUALS))
+        return with_fit(panel).add(fit_rmse=FIT_RMSE)
 
 
 def _centred(panel: Panel, covariates: str) -> Panel:
-    centres = f"transform({covariates}, hours -> coalesce({mean('slice(hours, 1, n_hours)')}, 0))"
-    return panel.add(level=mean(TARGET), centres=centres).add(
-        swings=f"transform({TARGET}, value -> value - level)",
+    centres = f"transform({covariates}, hours -> coalesce({past_mean('slice(hours, 1, n_hours)')}, 0))"
+    return panel.add(level=past_mean("target"), centres=centres).add(
+        swings="transform(target, value -> value - level)",
         deviations=f"""zip_with({covariates}, centres, (hours, centre) ->
             transform(hours, value -> coalesce(value - centre, 0)))""",
     )
 
 
 def _best_coefficients() -> str:
-    return least_squares("transform(deviations, hours -> slice(hours, 1, n_hours))", "swings", relative_ridge=_RIDGE)
+    columns = f"transform(deviations, hours -> {weighted('slice(hours, 1, n_hours)')})"
+    return least_squares(columns, weighted("swings"), relative_ridge=RIDGE)
 
 
 def _with_expected(panel: Panel) -> Panel:

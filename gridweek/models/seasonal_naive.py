@@ -1,12 +1,12 @@
 """The baseline that every other model has to beat: tomorrow looks like today."""
 
-from gridweek.functions.arrays import root_mean_square
 from gridweek.models.base import Model
+from gridweek.operators.long_gaps import past_root_mean_square
 from gridweek.operators.panel import Panel
-from gridweek.settings import SEASON, TARGET
+from gridweek.settings import SEASON
 
 # The errors that this model would have made in the past: each value minus that of a day before.
-DAY_CHANGES = f"transform(slice({TARGET}, {SEASON + 1}, n_hours), (later, t) -> later - {TARGET}[t])"
+DAY_CHANGES = f"transform(slice(target, {SEASON + 1}, n_hours), (later, t) -> later - target[t])"
 
 
 class SeasonalNaive(Model):
@@ -14,9 +14,9 @@ class SeasonalNaive(Model):
 
     name = "seasonal_naive"
     hourly = {
-        "seasonal_naive_mean": f"get({TARGET}, n_hours - {SEASON} + (step - 1) % {SEASON})",
+        "seasonal_naive_mean": f"get(target, n_hours - {SEASON} + (step - 1) % {SEASON})",
         "seasonal_naive_sigma": f"day_error * sqrt(ceil(step / {SEASON}))",
     }
 
     def prepare(self, panel: Panel) -> Panel:
-        return panel.add(day_error=root_mean_square(DAY_CHANGES))
+        return panel.add(day_error=past_root_mean_square(DAY_CHANGES, first=SEASON))

@@ -1,35 +1,72 @@
-"""Models that learn from all series at once, and the examples they learn from."""
+"""Models that learn from all series at once, the examples they learn from, and when they stop."""
 
-import math
+import logging
 from abc import abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
-from typing import Self
+from collections.abc import Collection, Iterator, Mapping
+from dataclasses import dataclass
+from itertools import islice
+from typing import Self, TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridweek.models.base import Model
-from gridweek.models.features import ANCHOR, FEATURES, LAGS, SIGMA, SURPRISE, with_features
+from gridweek.models.features import SIGMA, Features, with_features
 from gridweek.operators.panel import Panel
+from gridweek.settings import ForecastSpec
 from gridweek.storage.versions import Version
+from gridweek.storage.workspace import stage
 
-_ROWS_PER_SHARD = 1_000_000
-_FEWEST_SHARDS = 8
+logger = logging.getLogger(__name__)
+
+T = TypeVar("T")
+
+
+@dataclass(frozen=True)
+class Stopping:
+    """Training goes on while it lowers the loss on the ``validation_share`` of the days that it does not see.
+
+    It ends after ``patience`` rounds in a row that gain less than the share ``min_gain``; boosting ends
+    at the first. ``max_rounds`` only guards against an endless run, and reaching it is logged as a warning.
+    """
+
+    validation_share: float = 0.2
+    min_gain: float = 0.002
+    patience: int = 3
+    max_rounds: int = 200
+
+    def best_of(self, rounds: Iterator[tuple[T, float]], name: str) -> T:
+        """Draw parameters with their validation loss until it is time to stop, and return the best."""
+        (best, lowest), idle = next(rounds), 0
+        for parameters, loss in islice(rounds, self.max_rounds):
+            idle = 0 if loss < lowest * (1 - self.min_gain) else idle + 1
+            if loss < lowest:
+                best, lowest = parameters, loss
+            if idle >= self.patience:
+                return best
+        self.warn_of_limit(name)
+        return best
+
+    def warn_of_limit(self, name: str) -> None:
+        logger.warning("The model %s was still improving after %d rounds; raise max_rounds", name, self.max_rounds)
 
 
 class SharedModel(Model):
     """A model with one set of parameters for all series, which is trained once and then stored."""
 
     needs_covariates = True
-    hourly = {"anchor": ANCHOR, "scale": "scale", "anchor_sigma": SIGMA, **FEATURES}
+    learns_from_lags = False
 
     def prepare(self, panel: Panel) -> Panel:
         return with_features(panel)
 
+    def hourly_formulas(self, spec: ForecastSpec) -> Mapping[str, str]:
+        features = Features(spec)
+        return {"anchor": features.anchor, "scale": "scale", "anchor_sigma": SIGMA, **features.in_advance}
+
     @classmethod
     @abstractmethod
-    def fit(cls, examples: DataFrame | None) -> Self:
+    def fit(cls, examples: DataFrame | None, spec: ForecastSpec, stopping: Stopping = Stopping()) -> Self:
         """Train on the result of ``training_examples``. With None, make a model that expects no surprise."""
 
     @abstractmethod
@@ -42,24 +79,17 @@ class SharedModel(Model):
         """Read what ``save`` stored."""
 
 
-@contextmanager
-def training_examples(panel: Panel) -> Iterator[DataFrame | None]:
-    """All past hours with a ``surprise`` and their features, cached in well-mixed shards; None without any.
+def training_examples(
+    panel: Panel, kinds: Collection[type[SharedModel]], stopping: Stopping = Stopping()
+) -> DataFrame | None:
+    """All past hours with a ``surprise``, the features that ``kinds`` read, and whether the hour ``validates``.
 
-    Shards and their order depend on the rows alone, not on the cluster or the files they came from,
-    so the same input trains the same model, also when a lost task is run again.
+    They are written once to the shared folder, unshuffled: no model depends on how they are partitioned.
+    Without hours to train on and to validate on, the result is None.
     """
-    panel, inputs = with_features(panel).fittable(), FEATURES | LAGS
-    (n_hours,) = panel.rows.select(F.zeroifnull(F.sum("n_hours"))).first()
-    shards = (
-        panel.past(surprise=SURPRISE, **inputs)
-        .where("surprise IS NOT NULL")
-        .select(F.xxhash64(*panel.keys, "time").alias("draw"), "surprise", *inputs)
-        .repartition(max(_FEWEST_SHARDS, math.ceil(n_hours / _ROWS_PER_SHARD)), "draw")
-        .sortWithinPartitions("draw")
-        .persist()
-    )
-    try:
-        yield shards if shards.count() else None
-    finally:
-        shards.unpersist()
+    features = Features(panel.spec)
+    inputs = features.in_advance | (features.lags if any(kind.learns_from_lags for kind in kinds) else {})
+    hours = with_features(panel).fittable().past(surprise=features.surprise, **inputs).where("surprise IS NOT NULL")
+    validates = F.pmod(F.xxhash64(*panel.keys, F.to_date("time")), F.lit(1000)) < 1000 * stopping.validation_share
+    examples = stage(hours.select(validates.alias("validates"), "surprise", *inputs), "examples")
+    return examples if examples.selectExpr("max(validates) AND NOT min(validates)").first()[0] else None

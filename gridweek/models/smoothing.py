@@ -7,14 +7,16 @@ Each one-step error moves the level by ``alpha`` times itself, and its own hour
 import numpy as np
 from pyspark.sql import DataFrame
 
+from gridweek.functions.clock import HOURS_PER_WEEK
 from gridweek.functions.kernels import series_udf
 from gridweek.models.base import Model
 from gridweek.operators.panel import Panel
-from gridweek.settings import SEASON, TARGET
+from gridweek.settings import SEASON
 
 ALPHAS = (0.05, 0.2, 0.5)
 GAMMAS = (0.05, 0.2)
 
+_SERIES = ("target", "folds.start", "folds.weeks")
 _TIE_DECIMALS = 9
 _COARSE_STEP = 0.05
 _ZOOMS = 2
@@ -37,22 +39,24 @@ class ExponentialSmoothing(Model):
 
     def prepare(self, panel: Panel) -> Panel:
         fit = series_udf(_fit_on_grid, "alpha double, gamma double, rmse double, next_day array<double>")
-        return panel.add_column("smoothing", fit(TARGET))
+        return panel.add_column("smoothing", fit(*_SERIES))
 
 
 def tune(panel: Panel) -> DataFrame:
     """Per series, the ``alpha`` and ``gamma`` with the least error among all that sum to at most 1."""
     search = series_udf(_search, "alpha double, gamma double, rmse double")
-    searched = panel.fittable().add_column("best", search(TARGET))
-    return searched.rows.selectExpr(*panel.keys, "bigint(n_hours)", "best.*")
+    searched = panel.fittable().add_column("best", search(*_SERIES))
+    return searched.rows.selectExpr(*panel.keys, "bigint(span) AS n_hours", "best.*")
 
 
-def _smooth(values: np.ndarray, alphas: np.ndarray, gammas: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _smooth(series: tuple[np.ndarray, ...], alphas: np.ndarray, gammas: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Summed squared errors and the next day's forecast, for each alpha and each gamma in its row.
 
     Within a day only the level moves, so a day's errors are a fixed linear function of its distance
     from the morning's forecast. That turns 24 steps into one matrix product.
     """
+    values, fold_starts, fold_weeks = series
+    days_left_out = dict(zip(fold_starts - fold_starts % SEASON, 7 * fold_weeks))
     alphas, gammas = alphas[:, None, None], gammas[:, :, None]
     hours = np.arange(SEASON)
     delay = hours[None, :] - hours[:, None]
@@ -62,6 +66,10 @@ def _smooth(values: np.ndarray, alphas: np.ndarray, gammas: np.ndarray) -> tuple
     squared = np.zeros_like(expected)
     for start in range(SEASON, len(values), SEASON):
         day = values[start : start + SEASON]
+        if start in days_left_out:
+            distance, in_gap = _cross_gap(day - expected, days_left_out[start], to_errors, alphas, gammas)
+            expected = day - distance
+            squared[..., 0] += in_gap
         seen = slice(len(day))
         errors = (day - expected[..., seen]) @ to_errors[:, seen, seen]
         squared[..., seen] += errors * errors
@@ -70,27 +78,45 @@ def _smooth(values: np.ndarray, alphas: np.ndarray, gammas: np.ndarray) -> tuple
     return squared.sum(axis=-1), np.roll(expected, -len(values), axis=-1)
 
 
-def _rmse(squared_errors: float, values: np.ndarray) -> float:
-    return np.sqrt(squared_errors / max(len(values) - SEASON, 1))
+def _cross_gap(
+    distance: np.ndarray, days: int, to_errors: np.ndarray, alphas: np.ndarray, gammas: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distance from a constant target after many days, and the squared errors on the way.
+
+    One day maps the distance linearly, so the map for twice as many days is its square.
+    """
+    to_errors, distance, squared = to_errors[:, None], distance[..., None, :], 0.0
+    onward = np.eye(SEASON) - to_errors @ (gammas[..., None] * np.eye(SEASON) + alphas[..., None])
+    cost = to_errors @ to_errors.mT
+    while days:
+        if days % 2:
+            distance, squared = distance @ onward, squared + distance @ cost @ distance.mT
+        days, cost, onward = days // 2, cost + onward @ cost @ onward.mT, onward @ onward
+    return distance[..., 0, :], squared[..., 0, 0]
+
+
+def _rmse(squared_errors: float, series: tuple[np.ndarray, ...]) -> float:
+    values, _, fold_weeks = series
+    return np.sqrt(squared_errors / max(len(values) + HOURS_PER_WEEK * fold_weeks.sum() - SEASON, 1))
 
 
-def _fit_on_grid(values: np.ndarray) -> tuple:
-    squared, next_day = _smooth(values, np.array(ALPHAS), np.tile(GAMMAS, (len(ALPHAS), 1)))
+def _fit_on_grid(*series: np.ndarray) -> tuple:
+    squared, next_day = _smooth(series, np.array(ALPHAS), np.tile(GAMMAS, (len(ALPHAS), 1)))
     row, column = np.unravel_index(squared.round(_TIE_DECIMALS).argmin(), squared.shape)
-    return ALPHAS[row], GAMMAS[column], _rmse(squared[row, column], values), next_day[row, column]
+    return ALPHAS[row], GAMMAS[column], _rmse(squared[row, column], series), next_day[row, column]
 
 
-def _search(values: np.ndarray) -> tuple:
+def _search(*series: np.ndarray) -> tuple:
     """Try a coarse grid over the whole range, then finer grids that are centred on the best pair."""
     step = _COARSE_STEP
     alphas = gammas = np.linspace(0, 1, round(1 / step) + 1)
     for _ in range(_ZOOMS + 1):
         alphas = alphas.clip(0, 1)
         allowed = gammas.clip(0, 1 - alphas[:, None])
-        squared, _ = _smooth(values, alphas, allowed)
+        squared, _ = _smooth(series, alphas, allowed)
         row, column = np.unravel_index(squared.argmin(), squared.shape)
         alpha, gamma = alphas[row], allowed[row, column]
         step /= _ZOOM_FACTOR
         around = step * np.arange(-_ZOOM_FACTOR, _ZOOM_FACTOR + 1)
         alphas, gammas = alpha + around, gamma + around
-    return alpha, gamma, _rmse(squared[row, column], values)
+    return alpha, gamma, _rmse(squared[row, column], series)

@@ -1,10 +1,12 @@
 """The Theta method, as exponential smoothing with drift (Hyndman and Billah, 2003)."""
 
 from gridweek.functions.arrays import let, mean, total
+from gridweek.functions.clock import HOURS_PER_WEEK
 from gridweek.functions.columns import double
 from gridweek.models.base import Model
+from gridweek.operators.long_gaps import CLOCK
 from gridweek.operators.panel import PAST_BY_HOUR, Panel
-from gridweek.settings import SEASON, TARGET
+from gridweek.settings import SEASON
 
 _ALPHA = double(0.2)
 
@@ -15,22 +17,39 @@ class Theta(Model):
     name = "theta"
     hourly = {
         "theta_mean": f"""theta_fit.level + hour_means[t % {SEASON}]
-            + theta_fit.trend / 2 * (step - 1 + (1 - pow(1 - {_ALPHA}, n_hours)) / {_ALPHA})""",
+            + theta_fit.trend / 2 * (step - 1 + (1 - pow(1 - {_ALPHA}, span)) / {_ALPHA})""",
         "theta_sigma": f"theta_fit.rmse * sqrt(1 + {_ALPHA} * {_ALPHA} * (step - 1))",
     }
 
     def prepare(self, panel: Panel) -> Panel:
-        hour_means = f"transform({PAST_BY_HOUR}, hours -> {mean(f'transform(hours, t -> get({TARGET}, t))')})"
-        adjusted = f"transform({TARGET}, (value, t) -> value - hour_means[t % {SEASON}])"
-        moment = total("transform(adjusted, (value, t) -> value * (t - (n_hours - 1) / 2))")
-        fit = f"""aggregate(
-            adjusted,
-            named_struct('level', adjusted[0], 'squared_errors', 0D),
-            (state, value) -> named_struct(
-                'level', state.level + {_ALPHA} * (value - state.level),
-                'squared_errors', state.squared_errors + (value - state.level) * (value - state.level)),
-            state -> named_struct(
-                'level', state.level,
-                'rmse', sqrt(try_divide(state.squared_errors, n_hours - 1)),
-                'trend', try_divide({moment}, (pow(n_hours, 3) - n_hours) / 12)))"""
-        return panel.add(hour_means=hour_means).add(theta_fit=let("adjusted", adjusted, fit))
+        in_gaps = total(f"filter(repeated, hour -> hour.t % {SEASON} = hours[0])", "value.more * (target[value.t] - m)")
+        hour_mean = let(
+            "m",
+            mean("transform(hours, t -> get(target, t))"),
+            f"m + {in_gaps} / (size(hours) + (span - n_hours) / {SEASON})",
+        )
+        hour_means = f"transform({PAST_BY_HOUR}, hours -> {hour_mean})"
+        adjusted = f"transform(target, (value, t) -> value - hour_means[t % {SEASON}])"
+        middle_of_repeats = f"value.clock + {HOURS_PER_WEEK // 2} * (value.more + 1)"
+        moment = f"""{total(f"transform(adjusted, (value, t) -> value * ({CLOCK} - (span - 1) / 2))")}
+            + {total("repeated", f"value.more * adjusted[value.t] * ({middle_of_repeats} - (span - 1) / 2)")}"""
+        # In a long gap the level has long settled into its cycle, so the week before gives the same start.
+        week = f"slice(adjusted, value.start + 1, {HOURS_PER_WEEK})"
+        settled = _smoothed(week, "adjusted[value.start]")
+        gap_errors = total("folds", f"value.weeks * {_smoothed(week, f'{settled}.level')}.squared_errors")
+        fit = f"""named_struct(
+            'level', last.level,
+            'rmse', sqrt(try_divide(last.squared_errors + {gap_errors}, span - 1)),
+            'trend', try_divide({moment}, (pow(span, 3) - span) / 12))"""
+        fit = let("adjusted", adjusted, let("last", _smoothed("adjusted", "adjusted[0]"), fit))
+        return panel.add(hour_means=hour_means).add(theta_fit=fit)
+
+
+def _smoothed(values: str, start: str) -> str:
+    """The ``level`` after following ``values`` from ``start``, and the ``squared_errors`` on the way."""
+    return f"""aggregate(
+        {values},
+        named_struct('level', {start}, 'squared_errors', 0D),
+        (state, seen) -> named_struct(
+            'level', state.level + {_ALPHA} * (seen - state.level),
+            'squared_errors', state.squared_errors + (seen - state.level) * (seen - state.level)))"""

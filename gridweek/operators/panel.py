@@ -1,24 +1,24 @@
 """Gap-free hourly series, each cut at an origin into a past to learn from and a horizon to forecast.
 
-A series is packed into one row of arrays. Its hours are deduplicated first, so the calendar bounds
-that row to 8,784 values a year per array (70 kB) however often they were delivered. One shuffle
-packs it; filling, fitting and forecasting then need no further shuffle, sort or join.
+A series is packed into one row of arrays. Its hours are deduplicated first and its long gaps are folded,
+so that row holds at most 8,784 values (70 kB) per array for each year with deliveries. One shuffle packs
+it; filling, fitting and forecasting then need no further shuffle, sort or join.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridweek.functions.arrays import let
+from gridweek.functions.arrays import let, mean
 from gridweek.functions.clock import HOURS_PER_WEEK, SATURDAY, add_hours, epoch_hour
 from gridweek.functions.columns import named, struct_of
-from gridweek.settings import HORIZON, MIN_HISTORY, SEASON, TARGET
+from gridweek.operators import long_gaps
+from gridweek.settings import MIN_HISTORY, SEASON, WEEK_AHEAD, ForecastSpec
 from gridweek.storage.workspace import stage
 
-FILLED_COVARIATES = ("volume_green", "air_temperature")
-
 # Formulas for the calendar of the hour at index ``t``.
 HOUR_OF_DAY = f"(week_hour + t) % {SEASON}"
 DAY_OF_WEEK = f"int((week_hour + t) % {HOURS_PER_WEEK} DIV {SEASON})"
@@ -35,11 +35,12 @@ class Panel:
     """One row per series, identified by ``keys``. Its arrays are indexed from the series' first hour.
 
     ``origin``           the last hour of the past
-    ``n_hours``          the length of the past
+    ``n_hours``          the packed length of the past; see ``long_gaps`` for the columns that go with it
     ``week_hour``        the hour of the week at which the series starts
-    ``emissionfactor``   the filled target, for the past only
+    ``target``           the filled target, for the past only
     ``last_value``       its last element; null if the past has no target at all
-    the covariates       filled, and ``weekend`` as 0 or 1, for the past and the horizon
+    known covariates     filled, and ``weekend`` as 0 or 1, for the past and the horizon
+    past covariates      filled within the past and moved one horizon later, so they cover the horizon too
     ``actual``           the target as delivered, for the past and the horizon; no model reads the latter
     ``uncovered``        the steps of the horizon for which no row was delivered
     ``covered``          true if there are none
@@ -47,6 +48,7 @@ class Panel:
 
     rows: DataFrame
     keys: tuple[str, ...] = ("item_id",)
+    spec: ForecastSpec = WEEK_AHEAD
 
     def where(self, condition: Column | str) -> "Panel":
         return replace(self, rows=self.rows.where(condition))
@@ -77,90 +79,136 @@ class Panel:
     def add_column(self, name: str, column: Column) -> "Panel":
         return replace(self, rows=self.rows.withColumn(name, column))
 
-    def past(self, *carried: str, **formulas: str) -> DataFrame:
-        """A row per past hour. See ``horizon``."""
-        return self._unpacked(_each_past_hour, carried, formulas)
+    def joined(self, by_series: DataFrame) -> "Panel":
+        """Add the columns of a table with one row per ``item_id``; they are null for a series that it lacks."""
+        return replace(self, rows=self.rows.join(by_series, "item_id", "left"))
+
+    def each_horizon_hour(self, formula: str) -> str:
+        """An array with the value of a formula in ``t`` and ``step`` for each hour of the horizon."""
+        steps = self.spec.horizon
+        return f"zip_with(sequence(n_hours, n_hours + {steps - 1}), sequence(1, {steps}), (t, step) -> {formula})"
 
     def horizon(self, *carried: str, **formulas: str) -> DataFrame:
         """A row per horizon hour: the keys, ``time``, ``step``, the ``carried`` columns and the formulas.
 
         A formula may use the hour's index ``t`` and its ``step``, which is 0 at the origin.
         """
-        return self._unpacked(each_horizon_hour, carried, formulas)
+        each_hour = f"inline({self.each_horizon_hour(struct_of(step='step', **formulas))})"
+        return self._timed(self.rows.selectExpr(*self.keys, "origin", *carried, each_hour), *carried, *formulas)
 
-    def _unpacked(self, each_hour: Callable[[str], str], carried: Sequence[str], formulas: dict[str, str]) -> DataFrame:
-        hours = f"inline({each_hour(struct_of(step='step', **formulas))})"
-        return self.rows.selectExpr(*self.keys, "origin", *carried, hours).select(
-            *self.keys, add_hours("origin", "step").alias("time"), "step", *carried, *formulas
-        )
+    def past(self, *carried: str, **formulas: str) -> DataFrame:
+        """Like ``horizon``, with a row for every clock hour of the past. Long gaps are unfolded row by row."""
+        steps = struct_of(first_step=f"{long_gaps.CLOCK} - span + 1", more=long_gaps.MORE, **formulas)
+        packed = f"inline(transform(sequence(1 - n_hours, 0), (step, t) -> {steps}))"
+        repeats = f"sequence(first_step, first_step + {HOURS_PER_WEEK} * more, {HOURS_PER_WEEK})"
+        hours = self.rows.selectExpr(*self.keys, "origin", *carried, packed)
+        return self._timed(hours.selectExpr("*", f"explode_outer({repeats}) AS step"), *carried, *formulas)
 
+    def _timed(self, hours: DataFrame, *columns: str) -> DataFrame:
+        return hours.select(*self.keys, add_hours("origin", "step").alias("time"), "step", *columns)
 
-def each_horizon_hour(formula: str) -> str:
-    """An array with the value of a formula in ``t`` and ``step`` for each hour of the horizon."""
-    return f"zip_with(sequence(n_hours, n_hours + {HORIZON - 1}), sequence(1, {HORIZON}), (t, step) -> {formula})"
 
+@dataclass(frozen=True)
+class PackedSeries:
+    """Each series' ``origin`` and its ``delivered`` hours in order. Any number of panels can be cut from it."""
 
-def _each_past_hour(formula: str) -> str:
-    return f"transform(sequence(1 - n_hours, 0), (step, t) -> {formula})"
+    rows: DataFrame
+    keys: tuple[str, ...]
+    spec: ForecastSpec
+
+    @classmethod
+    def of(
+        cls,
+        hours: DataFrame,
+        spec: ForecastSpec = WEEK_AHEAD,
+        origin: Column | None = None,
+        keys: Sequence[str] = ("item_id",),
+        marks: Sequence[str] = (),
+    ) -> Self:
+        """Pack rows of ``keys`` and ``time``. The origin is an aggregate over them, by default the last hour."""
+        names = {"target": spec.target, **{name: name for name in spec.delivered_covariates}}
+        values = (F.col(column).cast("double").alias(name) for name, column in names.items())
+        delivered = F.sort_array(F.collect_list(F.struct(epoch_hour("time").alias("hour"), *values, *marks)))
+        origin = F.max("time") if origin is None else origin
+        rows = _by_series(hours, keys).groupBy(*keys).agg(origin.alias("origin"), delivered.alias("delivered"))
+        return cls(rows, tuple(keys), spec)
+
+    @classmethod
+    def with_announced(cls, hours: DataFrame, announced: DataFrame, spec: ForecastSpec = WEEK_AHEAD) -> Self:
+        """Pack each whole series, and after it the known covariates that are ``announced``."""
+        past = hours.selectExpr("item_id", "time", spec.target, *spec.delivered_covariates, "true AS measured")
+        coming = announced.selectExpr("item_id", "time", *spec.announced_covariates, "false AS measured")
+        both = past.unionByName(coming, allowMissingColumns=True)
+        packed = cls.of(both, spec, F.expr("max(IF(measured, time, NULL))"), marks=["measured"])
+        usable = F.filter("delivered", lambda row: row["measured"] | (row["hour"] > epoch_hour("origin")))
+        return replace(packed, rows=packed.rows.where("origin IS NOT NULL").withColumn("delivered", usable))
+
+    def staged(self) -> Self:
+        return replace(self, rows=stage(self.rows, "series"))
+
+    def whole(self) -> Panel:
+        """Each series that has a past, cut at its origin."""
+        return _filled(_folded(Panel(self.rows, self.keys, self.spec)))
+
+    def earlier(self, hours: Column | int) -> Self:
+        """The same series with their origin moved back."""
+        return replace(self, rows=self.rows.withColumn("origin", add_hours("origin", -hours)))
+
+    def last(self, hours: int) -> Self:
+        """Without the past before its last ``hours``. The first of those carries the values it would be filled with."""
+        _, *fields = self.rows.schema["delivered"].dataType.elementType.names
+        filled = {name: f"try_element_at(array_compact(before.{name}), -1)" for name in fields}
+        opening = f"slice(array({struct_of(hour='start', **filled)}), 1, least(size(before), 1))"
+        kept = f"concat({opening}, slice(delivered, size(before) + 1, size(delivered)))"
+        started = Panel(self.rows.withColumn("start", epoch_hour("origin") - hours + 1))
+        rows = started.add(kept=let("before", "filter(delivered, entry -> entry.hour <= start)", kept)).rows
+        return replace(self, rows=rows.selectExpr(*self.keys, "origin", "kept AS delivered"))
+
+    def held_out(self) -> Panel:
+        """The fittable series, with the horizon on the last hours up to their origin."""
+        return self.earlier(self.spec.horizon).whole().fittable()
+
+    def rolling_folds(self, folds: int) -> Panel:
+        """``held_out`` for each of the last horizons, told apart by ``fold``."""
+        rows = self.rows.selectExpr("*", f"explode(sequence(1, {folds})) AS fold")
+        copies = replace(self, rows=rows, keys=(*self.keys, "fold"))
+        return copies.earlier(self.spec.horizon * F.col("fold")).whole().fittable()
 
 
 def around_origin(
-    hours: DataFrame,
-    origin: Column,
-    keys: Sequence[str] = ("item_id",),
-    covariates: Sequence[str] = FILLED_COVARIATES,
+    hours: DataFrame, origin: Column, keys: Sequence[str] = ("item_id",), spec: ForecastSpec = WEEK_AHEAD
 ) -> Panel:
-    """Each series from its first hour to a week after ``origin``, which is an aggregate over its rows."""
-    return _filled(_packed(hours, keys, origin, covariates), keys, covariates)
+    """Each series from its first hour to a horizon after ``origin``, which is an aggregate over its rows."""
+    return PackedSeries.of(hours, spec, origin, keys).whole()
 
 
-def whole(hours: DataFrame, covariates: Sequence[str] = FILLED_COVARIATES) -> Panel:
+def whole(hours: DataFrame, spec: ForecastSpec = WEEK_AHEAD) -> Panel:
     """Each series with all its hours as the past."""
-    return around_origin(hours, F.max("time"), covariates=covariates)
+    return PackedSeries.of(hours, spec).whole()
 
 
-def extended(hours: DataFrame, announced: DataFrame) -> Panel:
+def extended(hours: DataFrame, announced: DataFrame, spec: ForecastSpec = WEEK_AHEAD) -> Panel:
     """Each whole series, with a horizon that takes its covariates from ``announced``."""
-    columns = ("item_id", "time", *FILLED_COVARIATES)
-    both = hours.select(*columns, TARGET, F.lit(True).alias("measured")).unionByName(
-        announced.select(*columns, F.lit(False).alias("measured")), allowMissingColumns=True
-    )
-    packed = _packed(both, ["item_id"], F.expr("max(IF(measured, time, NULL))"), [*FILLED_COVARIATES, "measured"])
-    usable = F.filter("delivered", lambda row: row["measured"] | (row["hour"] > epoch_hour("origin")))
-    measured = packed.where("origin IS NOT NULL").withColumn("delivered", usable)
-    return _filled(measured, ["item_id"], FILLED_COVARIATES)
-
-
-def held_out(hours: DataFrame, weeks_back: int = 1, covariates: Sequence[str] = FILLED_COVARIATES) -> Panel:
-    """The fittable series, with the horizon on their own last week or on one before it."""
-    return around_origin(hours, add_hours(F.max("time"), -HORIZON * weeks_back), covariates=covariates).fittable()
+    return PackedSeries.with_announced(hours, announced, spec).whole()
 
 
-def rolling_folds(hours: DataFrame, folds: int) -> Panel:
-    """``held_out`` for each of the last weeks, told apart by ``fold``. The folds share a single shuffle."""
-    packed = _packed(hours, ["item_id"], F.max("time"), FILLED_COVARIATES)
-    copies = packed.selectExpr("*", f"explode(sequence(1, {folds})) AS fold")
-    copies = copies.withColumn("origin", add_hours("origin", -HORIZON * F.col("fold")))
-    return _filled(copies, ["item_id", "fold"], FILLED_COVARIATES).fittable()
+def held_out(hours: DataFrame, spec: ForecastSpec = WEEK_AHEAD) -> Panel:
+    """The fittable series, with the horizon on their own last hours."""
+    return PackedSeries.of(hours, spec).held_out()
 
 
-def staged_inputs(hours: DataFrame) -> DataFrame:
-    """Just the columns that panels are made of, computed once for several panels."""
-    return stage(hours.select("item_id", "time", TARGET, *FILLED_COVARIATES), "hours")
-
-
-def series_ends(hours: DataFrame) -> DataFrame:
-    """Each series reduced to its last hour, filled. That is all a horizon needs to know of the past."""
+def series_ends(hours: DataFrame, spec: ForecastSpec = WEEK_AHEAD) -> DataFrame:
+    """Each series reduced to its last hour, filled. That is all that the known covariates need of the past."""
     last_known = (
         F.max_by(name, F.when(F.col(name).isNotNull(), F.col("time"))).alias(name)
-        for name in (TARGET, *FILLED_COVARIATES)
+        for name in (spec.target, *spec.delivered_covariates)
     )
     return hours.groupBy("item_id").agg(F.max("time").alias("time"), *last_known)
 
 
-def known_covariates() -> dict[str, str]:
+def known_covariates(spec: ForecastSpec = WEEK_AHEAD) -> dict[str, str]:
     """Formulas for the covariates of an hour, for ``Panel.past`` and ``Panel.horizon``."""
-    return {**{name: f"{name}[t]" for name in FILLED_COVARIATES}, "weekend": "weekend[t] = 1"}
+    return {**{name: f"{name}[t]" for name in spec.announced_covariates}, "weekend": "weekend[t] = 1"}
 
 
 def uncovered_hours(panel: Panel) -> DataFrame:
@@ -171,11 +219,6 @@ def uncovered_hours(panel: Panel) -> DataFrame:
     )
 
 
-def _packed(hours: DataFrame, keys: Sequence[str], origin: Column, columns: Sequence[str]) -> DataFrame:
-    delivered = F.sort_array(F.collect_list(F.struct(epoch_hour("time").alias("hour"), TARGET, *columns)))
-    return _by_series(hours, keys).groupBy(*keys).agg(origin.alias("origin"), delivered.alias("delivered"))
-
-
 def _by_series(hours: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Shuffle plain rows, since collecting them on the map side first would not make them fewer.
 
@@ -188,29 +231,48 @@ def _by_series(hours: DataFrame, keys: Sequence[str]) -> DataFrame:
     return hours.repartition(*keys) if large else hours.repartition(cores, *keys)
 
 
-def _filled(packed: DataFrame, keys: Sequence[str], covariates: Sequence[str]) -> Panel:
-    """Spread the delivered rows of the series that have a past over their hours.
+def _folded(series: Panel) -> Panel:
+    """Renumber the delivered hours of the series that have a past, so that its long gaps are short."""
+    bounded = series.add_column("origin_hour", epoch_hour("origin")).add(
+        first_hour="delivered[0].hour",
+        span="origin_hour - delivered[0].hour + 1",
+        gaps=long_gaps.find_gaps("delivered.hour", "origin_hour"),
+    )
+    values = {name: f"entry.{name}" for name in series.rows.schema["delivered"].dataType.elementType.names}
+    renumbered = struct_of(**values | {"hour": long_gaps.packed_hour("entry.hour")})
+    past_end = long_gaps.packed_hour("origin_hour")
+    return bounded.where("span > 0").add(
+        entries=f"IF(size(gaps) = 0, delivered, transform(delivered, entry -> {renumbered}))",
+        past_end=past_end,
+        n_hours=f"{past_end} - first_hour + 1",
+        folds=long_gaps.folds_of_gaps("first_hour"),
+    )
+
+
+def _filled(series: Panel) -> Panel:
+    """Spread the delivered entries over their hours.
 
     The target is filled from the past alone. A covariate that is first known in the horizon becomes
     a constant in the past, from which no fit can learn anything.
     """
-    bounded = Panel(packed.withColumn("origin_hour", epoch_hour("origin")), tuple(keys)).add(
-        first_hour="delivered[0].hour", past_end="origin_hour", n_hours="origin_hour - delivered[0].hour + 1"
-    )
-    horizon_end = f"past_end + {HORIZON}"
+    spec = series.spec
+    horizon_end = f"past_end + {spec.horizon}"
     week_hour = f"pmod(weekday(origin) * {SEASON} + hour(origin) - n_hours + 1, {HOURS_PER_WEEK})"
-    delivered_steps = "transform(filter(delivered.hour, hour -> hour > past_end), hour -> hour - past_end)"
+    delivered_steps = "transform(filter(entries.hour, hour -> hour > past_end), hour -> hour - past_end)"
+    delayed = f"concat(array_repeat({mean('measured')}, {spec.horizon}), measured)"
     columns = {
+        "repeated": long_gaps.REPEATED,
         "week_hour": week_hour,
-        TARGET: _carried_forward(TARGET, "past_end"),
-        **{name: _carried_forward(name, horizon_end) for name in covariates},
-        "weekend": _weekends(week_hour, f"n_hours + {HORIZON}"),
-        "actual": _with_gaps(TARGET, horizon_end),
-        "uncovered": f"array_except(sequence(1, {HORIZON}), {delivered_steps})",
+        "target": _carried_forward("target", "past_end"),
+        **{name: _carried_forward(name, horizon_end) for name in spec.announced_covariates},
+        **{name: let("measured", _carried_forward(name, "past_end"), delayed) for name in spec.past_covariates},
+        "weekend": _weekends(week_hour, f"n_hours + {spec.horizon}"),
+        "actual": _with_gaps("target", horizon_end),
+        "uncovered": f"array_except(sequence(1, {spec.horizon}), {delivered_steps})",
     }
-    summaries = named(last_value=f"element_at({TARGET}, -1)", covered="size(uncovered) = 0")
-    rows = bounded.where("n_hours > 0").add(**columns).rows
-    return Panel(rows.select(*keys, "origin", "n_hours", *columns, *summaries), tuple(keys))
+    summaries = named(last_value="element_at(target, -1)", covered="size(uncovered) = 0")
+    rows = series.add(**columns).rows
+    return replace(series, rows=rows.select(*series.keys, "origin", "n_hours", "span", "folds", *columns, *summaries))
 
 
 def _carried_forward(column: str, end: str) -> str:
@@ -218,7 +280,7 @@ def _carried_forward(column: str, end: str) -> str:
     length = f"coalesce(get(known, i + 1).hour, {end} + 1) - IF(i = 0, first_hour, entry.hour)"
     return let(
         "known",
-        f"filter(delivered, entry -> entry.{column} IS NOT NULL AND entry.hour <= {end})",
+        f"filter(entries, entry -> entry.{column} IS NOT NULL AND entry.hour <= {end})",
         f"""IF(size(known) = 0,
             array_repeat(double(NULL), {end} - first_hour + 1),
             flatten(transform(known, (entry, i) -> array_repeat(entry.{column}, {length}))))""",
@@ -230,7 +292,7 @@ def _with_gaps(column: str, end: str) -> str:
     absent = f"coalesce(get(known, i + 1).hour, {end} + 1) - entry.hour - 1"
     value = f"array(entry.{column})"
     padded = f"IF({absent} = 0, {value}, concat({value}, array_repeat(double(NULL), {absent})))"
-    known = f"filter(delivered, entry -> entry.hour <= {end})"
+    known = f"filter(entries, entry -> entry.hour <= {end})"
     return let("known", known, f"flatten(transform(known, (entry, i) -> {padded}))")
 
 

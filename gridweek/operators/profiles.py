@@ -100,14 +100,15 @@ def drift(hours: DataFrame) -> DataFrame:
 def autocorrelation(panel: Panel, longest_lag: int = HORIZON) -> DataFrame:
     """The autocorrelation of the filled target at every lag, for the series that vary at all."""
 
-    def correlate(values: np.ndarray) -> tuple[np.ndarray]:
-        centred = values - values.mean()
+    def correlate(values: np.ndarray, repeated: np.ndarray, more: np.ndarray) -> tuple[np.ndarray]:
+        centred = values - (values.sum() + values[repeated] @ more) / (len(values) + more.sum())
         lags = min(longest_lag, len(values) - 1)
-        products = np.correlate(np.pad(centred, (0, lags)), centred)
+        # The target is constant in a long gap, so its hours add the same to every lag.
+        products = np.correlate(np.pad(centred, (0, lags)), centred) + centred[repeated] ** 2 @ more
         return (products[1:] / products[0],)
 
-    varying = panel.where(f"array_min({TARGET}) < array_max({TARGET})")
-    correlated = varying.add_column("result", series_udf(correlate, "by_lag array<double>")(TARGET))
-    lags = correlated.rows.selectExpr(*panel.keys, "n_hours", "posexplode_outer(result.by_lag) AS (index, value)")
+    result = series_udf(correlate, "by_lag array<double>")("target", "repeated.t", "repeated.more")
+    correlated = panel.where("array_min(target) < array_max(target)").add_column("result", result).rows
+    lags = correlated.selectExpr(*panel.keys, "span AS n_hours", "posexplode_outer(result.by_lag) AS (index, value)")
     results = named(lag_hours="index + 1", n_pairs="n_hours - index - 1L", autocorrelation="value")
     return lags.select(*panel.keys, *results)

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridweek.evaluation import backtest, blending
+from gridweek.evaluation import blending
 from gridweek.models.base import forecast, with_blend
 from gridweek.models.catalog import CLASSICAL, trained
-from gridweek.operators.panel import extended, known_covariates, series_ends, staged_inputs, uncovered_hours
+from gridweek.operators.panel import PackedSeries, Panel, extended, known_covariates, series_ends, uncovered_hours
 from gridweek.storage.reports import Reports
 
 
@@ -25,17 +25,24 @@ def blended_forecast(hours: DataFrame, announced: DataFrame, reports: Reports) -
 
     Series that get no forecast go to the report ``skipped_series``.
     """
-    hours = staged_inputs(hours)
-    picks = blending.greedy_picks(backtest.last_week(hours), CLASSICAL)
+    series = PackedSeries.with_announced(hours, announced).staged()
+    picks = blending.greedy_picks(forecast(*trained(CLASSICAL, series.held_out())), CLASSICAL)
+    panel = forecastable(series.whole(), reports, None if picks else "no series could validate the blend")
+
+    # Without picks every series has a reason, and the weights only shape an empty result.
+    weights = blending.shares(picks) or blending.equal_shares(CLASSICAL)
+    return with_blend(forecast(*trained(weights, panel)), weights, "blend").select("item_id", "time", "blend.*")
+
+
+def forecastable(panel: Panel, reports: Reports, obstacle: str | None = None) -> Panel:
+    """The series with a target and announced covariates, unless an ``obstacle`` stops all.
+
+    The others go to the report ``skipped_series``.
+    """
     reason = (
         F.when(F.isnull("last_value"), "no emission factor")
         .when(~F.col("covered"), "the covariates do not cover the week")
-        .when(F.lit(not picks), "no series could validate the blend")
+        .otherwise(F.lit(obstacle))
     )
-    verdicts = extended(series_ends(hours), announced).rows.select("item_id", reason.alias("reason"))
-    reports.write(skipped_series=verdicts.where("reason IS NOT NULL"))
-
-    # Without picks every series has a reason, and the weights only shape an empty result.
-    weights = blending.shares(picks) or blending.equal_shares(CLASSICAL)
-    forecasts = forecast(*trained(weights, extended(hours, announced).where(reason.isNull())))
-    return with_blend(forecasts, weights, "blend").select("item_id", "time", "blend.*")
+    reports.write(skipped_series=panel.rows.select(*panel.keys, reason.alias("reason")).where("reason IS NOT NULL"))
+    return panel.where(reason.isNull())

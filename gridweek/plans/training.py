@@ -12,6 +12,7 @@ from gridweek.models.forecaster import Forecaster, stored_leaderboard
 from gridweek.operators.align import join_station_weather, side_by_side
 from gridweek.operators.panel import around_origin
 from gridweek.operators.timeline import TRAIN, with_holdout
+from gridweek.settings import WEEK_AHEAD, ForecastSpec
 from gridweek.sources import downloads, energy_csv, stations
 from gridweek.storage.model_store import ModelStore
 from gridweek.storage.paths import Location
@@ -46,20 +47,24 @@ def train(
     reports: Reports,
     excluded_model_types: Collection[str] = (),
     candidates: Sequence[str] = DEFAULT_CANDIDATES,
+    spec: ForecastSpec = WEEK_AHEAD,
 ) -> DataFrame:
     """Train on the files in ``training_folder``, store the forecaster, and return its leaderboard."""
     candidates = without(candidates, excluded_model_types)
     store = ModelStore(spark, model_folder)
-    train_on_frame(training_frame(spark, training_folder, reports), store, candidates)
+    train_on_frame(training_frame(spark, training_folder, reports), store, candidates, spec)
     return stored_leaderboard(store)
 
 
-def train_on_frame(frame: DataFrame, store: ModelStore, candidates: Sequence[str] = DEFAULT_CANDIDATES) -> None:
+def train_on_frame(
+    frame: DataFrame, store: ModelStore, candidates: Sequence[str] = DEFAULT_CANDIDATES, spec: ForecastSpec = WEEK_AHEAD
+) -> None:
     """Fit and store a forecaster. The test rows are dropped first, so they cannot influence it."""
-    Forecaster.fit(frame.where(F.col("split") == TRAIN), candidates).save(store)
+    Forecaster.fit(frame.where(F.col("split") == TRAIN), candidates, spec).save(store)
 
 
 def validate(frame: DataFrame, store: ModelStore) -> DataFrame:
-    """Forecast the week after each series' train rows with the stored model, beside what was measured."""
+    """Forecast the hours after each series' train rows with the stored model, beside what was measured."""
     last_train_hour = F.max(F.when(F.col("split") == TRAIN, F.col("time")))
-    return Forecaster.load(store).predict(around_origin(frame, last_train_hour)).drop("step")
+    forecaster = Forecaster.load(store)
+    return forecaster.predict(around_origin(frame, last_train_hour, spec=forecaster.spec)).drop("step")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridweek.evaluation import insights
+from gridweek.functions.clock import add_hours
 from gridweek.models import empirical, pooled, quantile_regression, regression, smoothing
 from gridweek.models.arima import Arima
 from gridweek.models.base import FORECAST_COLUMNS, forecast, forecast_alone, stack
@@ -16,13 +17,12 @@ from gridweek.models.seasonal_naive import SeasonalNaive
 from gridweek.models.shared import SharedModel
 from gridweek.models.theta import Theta
 from gridweek.operators.panel import Panel, extended, held_out, whole
-from gridweek.plans.next_week import covered_horizon
-from gridweek.plans.prediction import with_forecast_date
-from gridweek.settings import DECILES
+from gridweek.plans.next_week import covered_horizon, forecastable
+from gridweek.settings import DECILES, HORIZON, TARGET, WITHOUT_COVARIATES
 from gridweek.sources.series import announced_hours, measured_hours
 from gridweek.storage.model_store import ModelStore
 from gridweek.storage.reports import Reports
-from gridweek.storage.workspace import concurrently, new_folder
+from gridweek.storage.workspace import concurrently, new_folder, stage
 
 _STEP = ("item_id", "time", "step")
 
@@ -44,9 +44,9 @@ def forecast_theta(spark: SparkSession, data_folder: str) -> DataFrame:
 
 
 def forecast_arima(spark: SparkSession, data_folder: str) -> DataFrame:
-    """A week from a seasonal ARIMA model, with its deciles and the ``orders`` that each series chose."""
+    """A week from a seasonal ARIMA model, with deciles, the chosen ``orders`` and whether their fit ``converged``."""
     forecasts = forecast_alone(_target_only(spark, data_folder), Arima())
-    return forecasts.select(*_STEP, "mean", "sigma", *DECILES, "orders")
+    return forecasts.select(*_STEP, "mean", "sigma", *DECILES, "orders", "converged")
 
 
 def forecast_empirical(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -66,7 +66,10 @@ def fit_pooled_regression(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def fit_quantile_regression(spark: SparkSession, data_folder: str) -> DataFrame:
     """Per series, the lower, middle and upper quantile of the emission factor as functions of the covariates."""
-    return quantile_regression.fit(whole(measured_hours(spark, data_folder)))
+    fits = stage(quantile_regression.fit(whole(measured_hours(spark, data_folder))), "quantile-fits")
+    unfinished = fits.where("NOT converged").selectExpr("item_id", "level_pct", "'iteration limit reached' AS reason")
+    Reports(spark).write(unfinished_fits=unfinished)
+    return fits.drop("converged")
 
 
 def tune_smoothing(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -92,19 +95,20 @@ def forecast_recursive(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def forecast_direct(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each series' last week, beside its forecast by boosted trees that were trained on all earlier hours."""
-    return _train_and_forecast(Direct, held_out(measured_hours(spark, data_folder))).select(*_STEP, "actual", "mean")
+    return _last_week(Direct, measured_hours(spark, data_folder))
 
 
 def forecast_global_recursive(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each series' last week, beside its forecast by one next-hour model that is rolled forward."""
-    forecasts = _train_and_forecast(GlobalRecursive, held_out(measured_hours(spark, data_folder)))
-    return forecasts.select(*_STEP, "actual", "mean")
+    return _last_week(GlobalRecursive, measured_hours(spark, data_folder))
 
 
-def forecast_neural(spark: SparkSession, data_folder: str) -> DataFrame:
-    """A week of deciles from one neural network for all series whose covariates are announced."""
-    forecasts = _train_and_forecast(Neural, _announced(spark, data_folder))
-    return forecasts.where("covered").select(*_STEP, *FORECAST_COLUMNS)
+def forecast_neural(spark: SparkSession, data_folder: str, report_folder: str | None = None) -> DataFrame:
+    """A week of deciles from one neural network for all series. Those without announced covariates are reported."""
+    panel = _announced(spark, data_folder).staged("announced")
+    ready = forecastable(panel, Reports(spark, report_folder))
+    _, model = _trained_and_reloaded(Neural, panel)
+    return forecast_alone(ready, model).select(*_STEP, *FORECAST_COLUMNS)
 
 
 def quantile_bands(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -117,10 +121,11 @@ def quantile_bands(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def forecast_date_label(spark: SparkSession, data_folder: str) -> DataFrame:
     """The date under which each series' next forecast would be filed. An early one marks a stale series."""
-    labelled = with_forecast_date(forecast_seasonal_naive(spark, data_folder))
-    return labelled.groupBy("item_id", "forecast_date").agg(
-        F.min("time").alias("first_time"), F.max("time").alias("last_time")
-    )
+    by_series = measured_hours(spark, data_folder).groupBy("item_id")
+    ends = by_series.agg(F.max("time").alias("origin"), F.count(TARGET).alias("n_known")).where("n_known > 0")
+    first, last = add_hours("origin", 1), add_hours("origin", HORIZON)
+    label = F.to_date(first).alias("forecast_date")
+    return ends.select("item_id", label, first.alias("first_time"), last.alias("last_time"))
 
 
 def explain_forecast(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -135,7 +140,7 @@ def cleanest_forecast_window(spark: SparkSession, data_folder: str) -> DataFrame
 
 
 def _target_only(spark: SparkSession, data_folder: str) -> Panel:
-    return whole(measured_hours(spark, data_folder), covariates=())
+    return whole(measured_hours(spark, data_folder), WITHOUT_COVARIATES)
 
 
 def _announced(spark: SparkSession, data_folder: str) -> Panel:
@@ -152,10 +157,14 @@ def _through_store(kind: str, parameters: DataFrame) -> DataFrame:
     return store.load_table(kind)
 
 
-def _train_and_forecast(kind: type[SharedModel], panel: Panel) -> DataFrame:
-    """Train a shared model on the panel's past, store it, and forecast the horizon from the loaded copy."""
+def _trained_and_reloaded(kind: type[SharedModel], panel: Panel) -> tuple[Panel, SharedModel]:
+    """Train a shared model on the panel's past and store it. Gives the panel to forecast, and the loaded copy."""
     store = _new_store(panel.rows.sparkSession, kind.name)
     panel, (model,) = trained([kind.name], panel)
     with store.saving(kind.name) as version:
         model.save(version)
-    return forecast_alone(panel, kind.load(store.open(kind.name)))
+    return panel, kind.load(store.open(kind.name))
+
+
+def _last_week(kind: type[SharedModel], hours: DataFrame) -> DataFrame:
+    return forecast_alone(*_trained_and_reloaded(kind, held_out(hours))).select(*_STEP, "actual", "mean")

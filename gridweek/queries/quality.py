@@ -10,6 +10,7 @@ from gridweek.operators.panel import whole
 from gridweek.plans.history import current_lines
 from gridweek.plans.inputs import model_temperatures
 from gridweek.queries.defaults import RUN_DATE
+from gridweek.settings import WITHOUT_COVARIATES
 from gridweek.sources import downloads, energy_csv, stations
 from gridweek.sources.readings import read_log
 from gridweek.sources.series import measured_hours
@@ -70,7 +71,7 @@ def covariate_drift(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def seasonal_autocorrelation(spark: SparkSession, data_folder: str) -> DataFrame:
     """How strongly each series repeats itself at every lag up to a week, as a guide to seasons and lags."""
-    return profiles.autocorrelation(whole(measured_hours(spark, data_folder), covariates=()))
+    return profiles.autocorrelation(whole(measured_hours(spark, data_folder), WITHOUT_COVARIATES))
 
 
 def flag_factor_outliers(spark: SparkSession, data_folder: str) -> DataFrame:

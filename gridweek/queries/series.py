@@ -13,7 +13,7 @@ from gridweek.storage.reports import Reports
 from gridweek.storage.workspace import stage
 
 _LAGS = (1, SEASON, HORIZON)
-_FILLED_TARGET = {TARGET: f"{TARGET}[t]"}
+_FILLED_TARGET = {TARGET: "target[t]"}
 _OBSERVED = "actual[t] IS NOT NULL"
 
 
@@ -64,7 +64,7 @@ def lag_features(spark: SparkSession, data_folder: str) -> DataFrame:
     hours = panel.whole(measured_hours(spark, data_folder)).past(
         **_FILLED_TARGET,
         observed=_OBSERVED,
-        **{f"lag_{lag}": f"get({TARGET}, t - {lag})" for lag in _LAGS},
+        **{f"lag_{lag}": f"get(target, t - {lag})" for lag in _LAGS},
         hour_of_day=panel.HOUR_OF_DAY,
         day_of_week=panel.DAY_OF_WEEK,
         **panel.known_covariates(),

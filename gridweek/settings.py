@@ -1,7 +1,11 @@
 """What is forecast, from what, and how far ahead."""
 
+from dataclasses import asdict, dataclass, fields
+from typing import Self
+
 TARGET = "emissionfactor"
-KNOWN_COVARIATES = ("volume_green", "weekend", "air_temperature")
+WEEKEND = "weekend"
+KNOWN_COVARIATES = ("volume_green", WEEKEND, "air_temperature")
 FREQUENCY = "1h"
 
 PRODUCTION_VOLUMES = ("volume_sun", "volume_land_wind", "volume_sea_wind")
@@ -21,12 +25,43 @@ MIN_HISTORY = 2 * SEASON
 DECILES = {f"q{percent}": percent / 100 for percent in range(10, 100, 10)}
 
 
-def forecast_settings() -> dict:
-    """The settings that a stored model must share with the code that applies it."""
-    return {
-        "target": TARGET,
-        "known_covariates": list(KNOWN_COVARIATES),
-        "frequency": FREQUENCY,
-        "horizon": HORIZON,
-        "quantile_levels": list(DECILES.values()),
-    }
+@dataclass(frozen=True)
+class ForecastSpec:
+    """A forecasting task: the column to forecast, for how many hours, and the columns to forecast it from.
+
+    Known covariates have values for the horizon too; ``weekend`` comes from the calendar. Past covariates
+    are measured like the target, so a forecast only uses their values of one horizon earlier.
+    """
+
+    target: str = TARGET
+    horizon: int = HORIZON
+    known_covariates: tuple[str, ...] = KNOWN_COVARIATES
+    past_covariates: tuple[str, ...] = ()
+
+    def __post_init__(self):
+        columns = [self.target, *self.known_covariates, *self.past_covariates]
+        if self.horizon < 1 or len(set(columns)) < len(columns) or WEEKEND in (self.target, *self.past_covariates):
+            raise ValueError(f"A task needs a positive horizon and one fitting role for each column: {self}")
+
+    @property
+    def announced_covariates(self) -> tuple[str, ...]:
+        """The known covariates whose values must be delivered for the horizon."""
+        return tuple(name for name in self.known_covariates if name != WEEKEND)
+
+    @property
+    def delivered_covariates(self) -> tuple[str, ...]:
+        """All covariates that are read from the data."""
+        return (*self.announced_covariates, *self.past_covariates)
+
+    def to_settings(self) -> dict:
+        """The task as it is stored with a model."""
+        return {**asdict(self), "frequency": FREQUENCY, "quantile_levels": list(DECILES.values())}
+
+    @classmethod
+    def from_settings(cls, settings: dict) -> Self:
+        values = {field.name: settings.get(field.name, field.default) for field in fields(cls)}
+        return cls(**{name: tuple(value) if isinstance(value, list) else value for name, value in values.items()})
+
+
+WEEK_AHEAD = ForecastSpec()
+WITHOUT_COVARIATES = ForecastSpec(known_covariates=())

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridweek.settings import forecast_settings
+from gridweek.settings import WEEK_AHEAD, ForecastSpec
 from gridweek.storage.paths import Location
 from gridweek.storage.versions import Version, begin_version, commit_version, current_version
 
@@ -18,27 +18,33 @@ class ModelStore:
         self._root = Location(spark, folder)
 
     @contextmanager
-    def saving(self, kind: str) -> Iterator[Version]:
+    def saving(self, kind: str, spec: ForecastSpec = WEEK_AHEAD) -> Iterator[Version]:
         """Yield a new version to fill. It is committed only if the block ends without an error."""
-        draft = Version(begin_version(self._root), {"kind": kind, "settings": forecast_settings()})
+        draft = Version(begin_version(self._root), {"kind": kind, "settings": spec.to_settings()})
         yield draft
         commit_version(draft.folder, draft.manifest)
 
     def open(self, kind: str) -> Version:
-        """The current version, which must be of this kind and fit the present settings."""
+        """The current version, which must be of this kind."""
         version = current_version(self._root)
         if version is None:
             raise FileNotFoundError(f"No complete model is stored in {self._root.path}")
         if version.manifest["kind"] != kind:
             raise ValueError(f"{self._root.path} holds a {version.manifest['kind']} model, not a {kind} model")
-        if version.manifest["settings"] != forecast_settings():
-            raise ValueError(f"The model in {self._root.path} was fitted for {version.manifest['settings']}")
         return version
 
-    def save_table(self, kind: str, parameters: DataFrame) -> None:
+    def save_table(self, kind: str, parameters: DataFrame, spec: ForecastSpec = WEEK_AHEAD) -> None:
         """Store a model that consists of one table of parameters."""
-        with self.saving(kind) as version:
+        with self.saving(kind, spec) as version:
             version.write_table("parameters", parameters)
 
-    def load_table(self, kind: str) -> DataFrame:
-        return self.open(kind).read_table("parameters")
+    def load_table(self, kind: str, spec: ForecastSpec = WEEK_AHEAD) -> DataFrame:
+        """The stored table, which must have been fitted for this task."""
+        version = self.open(kind)
+        if stored_spec(version) != spec:
+            raise ValueError(f"The model in {self._root.path} was fitted for {stored_spec(version)}")
+        return version.read_table("parameters")
+
+
+def stored_spec(version: Version) -> ForecastSpec:
+    return ForecastSpec.from_settings(version.manifest["settings"])

@@ -11,7 +11,8 @@ from gridweek.models.catalog import MODEL_TYPES, trained
 from gridweek.models.forecaster import Forecaster
 from gridweek.models.shared import SharedModel
 from gridweek.operators.panel import Panel, held_out
-from gridweek.queries import backtests_sql, forecasts, forecasts_sql
+from gridweek.queries import backtests, backtests_sql, forecasts, forecasts_sql, operations
+from gridweek.settings import DECILES
 from gridweek.sources.series import measured_hours
 from gridweek.storage.model_store import ModelStore
 from tests.support import assert_same_rows, assert_valid_deciles, run_sql, series, to_pandas, write_tables
@@ -91,11 +92,36 @@ def test_shared_models_cope_with_nothing_to_learn_from(spark, tmp_path):
     assert len(weeks) == 168 * len(SHARED) and (weeks[list(FORECAST_COLUMNS)] == 0.25).all(axis=None)
 
 
-def test_the_neural_forecast_covers_the_series_with_an_announced_week(spark, sample_folder):
-    weeks = to_pandas(forecasts.forecast_neural(spark, sample_folder))
-    columns = ["item_id", "time", "step"]
+@pytest.mark.parametrize("query", [forecasts.forecast_neural, operations.model_store])
+def test_series_with_an_announced_week_are_forecast_and_the_others_reported(spark, sample_folder, tmp_path, query):
+    weeks = to_pandas(query(spark, sample_folder, str(tmp_path)))
+    columns, expected = ["item_id", "time", "step"], run_sql(sample_folder, forecasts_sql.FORECAST_REGRESSION)
+    skipped = pd.read_parquet(next(tmp_path.glob("*/skipped_series")))
+    every_series = run_sql(sample_folder, "SELECT DISTINCT item_id FROM series_hours").item_id
+
     assert_valid_deciles(weeks)
-    assert_same_rows(weeks[columns], run_sql(sample_folder, forecasts_sql.FORECAST_REGRESSION)[columns])
+    assert_same_rows(weeks[columns], expected[columns])
+    assert weeks.merge(expected, on=columns)[["mean_x", "mean_y"]].corr().iloc[0, 1] > 0.9
+    assert sorted(skipped.item_id) == sorted(set(every_series) - set(weeks.item_id)) != []
+
+
+@pytest.mark.parametrize("query", [forecasts.forecast_direct, forecasts.forecast_global_recursive])
+def test_a_shared_model_forecasts_alone_as_among_the_others(spark, sample_folder, backtest, query):
+    weeks = to_pandas(query(spark, sample_folder))
+    model_name = query.__name__.removeprefix("forecast_")
+    assert_same_rows(weeks, backtest.loc[backtest.model_name == model_name, weeks.columns])
+
+
+def test_all_model_types_are_ranked_by_their_pooled_loss(spark, sample_folder, backtest):
+    scored = backtest.dropna(subset="actual")
+    errors, levels = scored[["actual"]].to_numpy() - scored[list(DECILES)].to_numpy(), np.array([*DECILES.values()])
+    pinball = 2 * np.maximum(levels * errors, (levels - 1) * errors).mean(axis=1)
+    by_model = scored.assign(miss=abs(scored["mean"] - scored.actual), loss=pinball / scored.actual.abs().mean())
+    expected = by_model.groupby("model_name", as_index=False).agg(
+        n_series=("item_id", "nunique"), n_scored=("actual", "size"), mae=("miss", "mean"), wql=("loss", "mean")
+    )
+    ranking = to_pandas(backtests.rank_all_model_types(spark, sample_folder))
+    assert_same_rows(ranking, expected.assign(model_rank=expected.wql.rank().astype(int)))
 
 
 def test_an_unknown_model_type_is_an_error(fitted):

@@ -6,7 +6,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from gridweek.models import regression
+from gridweek.models import quantile_regression, regression
+from gridweek.models.arima import Arima
 from gridweek.models.base import forecast_alone
 from gridweek.operators.panel import held_out
 from gridweek.plans.next_week import blended_forecast, covered_horizon
@@ -169,3 +170,10 @@ def test_arima_identifies_planted_processes(spark, tmp_path):
     np.testing.assert_allclose(exact["mean"], cycle[48:216], atol=1e-9)
     np.testing.assert_allclose(constant[["q10", "q90"]], 0.3)
     assert set(single["mean"]) == {0.2} and single.orders.isna().all()
+
+
+def test_solvers_say_when_they_reach_their_limit(spark, tmp_path):
+    panel = held_out(measured_hours(spark, write_tables(tmp_path, series_hours=weather_driven(1, 600))))
+    for limit, converged in ((1, False), (200, True)):
+        assert rows(quantile_regression.fit(panel, [50], limit), "converged") == [(converged,)]
+        assert set(rows(forecast_alone(panel, Arima(limit)), "converged")) == {(converged,)}
