@@ -37,17 +37,12 @@ class HistoryTable:
     """The current value of every downloaded hour. Partitioned by year, as the exports are, and by series."""
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 8):
-        self._table = MergedTable(spark, folder, period_and_bucket("year(time)", buckets))
+        self._table = MergedTable(spark, folder, period_and_bucket("year(time)", buckets), _current_with_loads)
 
     def merge_load(self, files: DataFrame, load_no: int, reports: Reports) -> None:
         """Merge a numbered load of history files. Earlier files are not read, and a load may be repeated."""
         lines = energy_csv.read_lines(files, reports).select(*_SOURCE_HOUR, *_VALUES, "file_id")
-        self._table.merge(
-            lines.withColumns({"first_load": F.lit(load_no), "winning_load": F.lit(load_no)}),
-            lambda rows: current_lines(
-                rows, first_load=F.min("first_load"), winning_load=F.max_by("winning_load", "file_id")
-            ),
-        )
+        self._table.merge(lines.withColumns({"first_load": F.lit(load_no), "winning_load": F.lit(load_no)}))
 
     def read(self) -> DataFrame:
         return self._table.read().drop("first_load", "winning_load")
@@ -60,3 +55,7 @@ class HistoryTable:
             .otherwise("kept")
         )
         return self._table.read().select(*_SOURCE_HOUR, *_VALUES, "file_id", outcome.alias("outcome"))
+
+
+def _current_with_loads(lines: DataFrame) -> DataFrame:
+    return current_lines(lines, first_load=F.min("first_load"), winning_load=F.max_by("winning_load", "file_id"))

@@ -7,7 +7,6 @@ from gridweek.functions.columns import named
 from gridweek.models import regression
 from gridweek.operators.latest import latest
 from gridweek.storage.merged_table import MergedTable, series_bucket
-from gridweek.storage.workspace import stage
 
 _MODEL = ("model_version", *regression.PARAMETERS)
 _SMALLEST_GAIN = 1e-9
@@ -17,7 +16,7 @@ class RegressionRegistry:
     """The regression in use for each series, and the outcome of the last challenge to it."""
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 1):
-        self._table = MergedTable(spark, folder, series_bucket(buckets))
+        self._table = MergedTable(spark, folder, series_bucket(buckets), _last_challenged)
 
     def read(self) -> DataFrame:
         return self._table.read().select(
@@ -49,11 +48,14 @@ class RegressionRegistry:
             .withColumns({"outcome": outcome, "winner": winner})
             .select("item_id", "winner.*", "outcome", "old_mae", "new_mae")
         )
-        self._merge(stage(decisions, "promotions"), version)
+        self._merge(decisions, version)
 
     def _merge(self, rows: DataFrame, version: int) -> None:
-        rows = rows.withColumn("challenged_by", F.lit(version))
-        self._table.merge(rows, lambda both: latest(both, ["item_id"], ["challenged_by"]))
+        self._table.merge(rows.withColumn("challenged_by", F.lit(version)), combined=True)
+
+
+def _last_challenged(models: DataFrame) -> DataFrame:
+    return latest(models, ["item_id"], ["challenged_by"])
 
 
 def _scored(models: DataFrame, window: DataFrame, label: str, *kept: str) -> DataFrame:

@@ -1,15 +1,18 @@
 """Upserts into partitioned Parquet, for clusters without a table format that has ``MERGE``."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridweek.storage.paths import Location, OwnFolder
-from gridweek.storage.versions import begin_version, commit_version, current_version, version_folders
+from gridweek.storage.versions import begin_version, commit_version, current_version, version_folders, version_number
 
 _PARTITION = "part"
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def series_bucket(buckets: int) -> str:
     """A partition formula that deals the series over a fixed number of buckets."""
@@ -21,50 +24,67 @@ def period_and_bucket(period: str, buckets: int) -> str:
     return f"concat_ws('-', {period}, {series_bucket(buckets)})"
 
 
+@dataclass(frozen=True)
+class Change:
+    """What a merge added: a number that rises with every merge, the reduced rows, and their partitions."""
+
+    number: int
+    rows: DataFrame
+    partitions: set[str]
+
+
 class MergedTable:
-    """A table with one writer, who rewrites only the partitions that new rows fall in.
+    """A table with one writer. A merge writes only its own rows, as a new layer; readers combine the layers.
 
-    Each change is a version that holds the rewritten partitions. Its manifest says for every
-    partition which version has it, so a change takes effect at once or not at all.
+    Each change is a version, whose manifest lists the layers of every partition, so it takes effect at once
+    or not at all. A partition with more than ``max_layers`` has its newest ones compacted.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, partition_by: str):
-        """``partition_by`` is a SQL formula with few, non-null values that can serve as folder names."""
+    def __init__(self, spark: SparkSession, folder: str, partition_by: str, combine: Step, max_layers: int = 8):
+        """``partition_by`` is a SQL formula with few, non-null values that can serve as folder names.
+
+        ``combine`` reduces rows to one per key, and must give the same when it is applied in stages. If it
+        ignores order and repeats, as ``max`` and ``min`` do, then merging the same rows twice changes nothing.
+        """
         self._spark = spark
         self._root = Location(spark, folder)
         self._partition_by = partition_by
+        self._combine = combine
+        self._max_layers = max_layers
         self._own_versions: list[OwnFolder] = []
 
     def exists(self) -> bool:
         return current_version(self._root) is not None
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all partitions or of the given ones."""
-        version = current_version(self._root)
-        if version is None:
-            raise FileNotFoundError(f"Nothing has been written to {self._root.path} yet")
-        paths = [
-            (self._root / holder / "rows" / f"{_PARTITION}={partition}").path
-            for partition, holder in version.manifest["partitions"].items()
-            if partitions is None or partition in partitions
-        ]
-        return self._spark.read.schema(version.manifest["schema"]).parquet(*paths)
-
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> set[str]:
-        """Fold ``rows`` into the table and return the partitions that were rewritten.
-
-        ``combine`` reduces stored and new rows to one row per key. If it ignores order and repeats,
-        as ``max`` and ``min`` do, then merging the same rows twice changes nothing.
-        """
+    def read(self, partitions: Collection[str] | None = None, narrow: Step = lambda rows: rows) -> DataFrame:
+        """The current rows, of all partitions or of some. ``narrow`` may drop whole keys before they are combined."""
         if not self.exists():
-            return self.replace(combine(rows), ())
-        partitions = rows.select(F.expr(self._partition_by).cast("string")).distinct()
-        touched = {partition for (partition,) in partitions.collect()}
-        return self.replace(combine(self.read(touched).unionByName(rows)), touched) if touched else touched
-
-    def replace(self, rows: DataFrame, partitions: Collection[str]) -> set[str]:
-        """Let ``rows`` take the place of the given partitions, and return those that now hold them."""
-        before = self._holders()
+            raise FileNotFoundError(f"Nothing has been written to {self._root.path} yet")
+        wanted = {name: own for name, own in self._layers().items() if partitions is None or name in partitions}
+        layered = {name: own for name, own in wanted.items() if len(own) > 1}
+        settled = narrow(self._scan({name: own for name, own in wanted.items() if name not in layered}))
+        return settled.unionByName(self._combine(narrow(self._scan(layered)))) if layered else settled
+
+    def merge(self, rows: DataFrame, combined: bool = False) -> Change:
+        """Fold ``rows`` into the table. If they are ``combined`` already, no key repeats among them."""
+        before = self._layers()
+        layer, partitions = self._add_layer(rows if combined else self._combine(rows), {})
+        layers = self._layers().items()
+        crowded = {name: self._worth_compacting(name, own) for name, own in layers if len(own) > self._max_layers}
+        if crowded:
+            self._add_layer(self._combine(self._scan(crowded)), crowded)
+        needed = {layer.name, self._own_versions[-1].name, *_names(self._layers())}
+        self._remove_own_versions(keep={*needed, *_names(before)})
+        return Change(version_number(layer), self._scan(dict.fromkeys(partitions, [layer.name])), partitions)
+
+    def unused_folders(self) -> list[str]:
+        """The versions that hold no current rows. Those of earlier runs are left for an operator to delete."""
+        current, needed = current_version(self._root), set(_names(self._layers()))
+        older = (folder for folder in version_folders(self._root) if current and folder.name < current.folder.name)
+        return [folder.path for folder in older if folder.name not in needed]
+
+    def _add_layer(self, rows: DataFrame, replaced: Mapping[str, list[str]]) -> tuple[Location, set[str]]:
+        layers = self._layers()
         draft = begin_version(self._root)
         self._own_versions.append(draft)
         # Rebalancing gives few files for small partitions and splits large ones over many tasks.
@@ -72,30 +92,39 @@ class MergedTable:
         labelled.write.partitionBy(_PARTITION).parquet((draft / "rows").path)
 
         written = {name.partition("=")[2] for name in (draft / "rows").names(f"{_PARTITION}=")}
-        after = {partition: holder for partition, holder in before.items() if partition not in partitions}
-        after.update(dict.fromkeys(sorted(written), draft.name))
-        manifest = {"schema": rows.schema.toDDL(), "partition_by": self._partition_by, "partitions": after}
-        commit_version(draft, manifest)
-        self._remove_own_versions(keep={draft.name, *after.values(), *before.values()})
-        return written
-
-    def unused_folders(self) -> list[str]:
-        """The versions that hold no current rows. Those of earlier runs are left for an operator to delete."""
-        current = current_version(self._root)
-        needed = set(self._holders().values())
-        older = (folder for folder in version_folders(self._root) if current and folder.name < current.folder.name)
-        return [folder.path for folder in older if folder.name not in needed]
-
-    def _holders(self) -> dict[str, str]:
+        layers |= {name: layers[name][: -len(gone)] for name, gone in replaced.items()}
+        layers |= {name: [*layers.get(name, []), draft.name] for name in sorted(written)}
+        commit_version(draft, {"schema": rows.schema.toDDL(), "partition_by": self._partition_by, "layers": layers})
+        return draft, written
+
+    def _worth_compacting(self, partition: str, layers: list[str]) -> list[str]:
+        """The layers from the oldest that the newer ones outweigh. So a row is rewritten only as its layer doubles."""
+        sizes = [self._folder(partition, layer).size() for layer in layers]
+        outweighed = (index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :]))
+        return layers[next(outweighed, len(layers) - 2) :]
+
+    def _scan(self, layers: Mapping[str, list[str]]) -> DataFrame:
+        paths = [self._folder(partition, layer).path for partition, own in layers.items() for layer in own]
+        return self._spark.read.schema(current_version(self._root).manifest["schema"]).parquet(*paths)
+
+    def _folder(self, partition: str, layer: str) -> Location:
+        return self._root / layer / "rows" / f"{_PARTITION}={partition}"
+
+    def _layers(self) -> dict[str, list[str]]:
+        """For each partition the versions that hold its rows, oldest first."""
         version = current_version(self._root)
         if version is None:
             return {}
         if version.manifest["partition_by"] != self._partition_by:
             raise ValueError(f"{self._root.path} is partitioned by {version.manifest['partition_by']}")
-        return version.manifest["partitions"]
+        return version.manifest["layers"]
 
     def _remove_own_versions(self, keep: Collection[str]) -> None:
         """Drop what this writer made and has since superseded. The previous state stays for its readers."""
         for version in [version for version in self._own_versions if version.name not in keep]:
             version.remove()
             self._own_versions.remove(version)
+
+
+def _names(layers: Mapping[str, list[str]]) -> Iterable[str]:
+    return (layer for own in layers.values() for layer in own)

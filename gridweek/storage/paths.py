@@ -43,6 +43,15 @@ class Location:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if name.startswith(prefix))
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files in this folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
+    def move_to(self, target: "Location") -> None:
+        """Rename this file or folder. Nothing is overwritten."""
+        if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"Could not move {self.path} to {target.path}")
+
     def claim(self) -> bool:
         """Create this file, empty. False if it is there already."""
         return self._file_system.createNewFile(self._hadoop_path)

@@ -37,9 +37,13 @@ def version_folders(root: Location) -> list[Location]:
     return [root / name for name in root.names(_PREFIX)]
 
 
+def version_number(folder: Location) -> int:
+    return int(folder.name.removeprefix(_PREFIX))
+
+
 def begin_version(root: Location) -> OwnFolder:
     """Create the folder of the next version. Two writers that race for it cannot both succeed."""
-    taken = [int(folder.name.removeprefix(_PREFIX)) for folder in version_folders(root)]
+    taken = map(version_number, version_folders(root))
     return (root / f"{_PREFIX}{max(taken, default=0) + 1:08d}").create_folder()
 
 

@@ -3,13 +3,15 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridweek.models.base import forecast_alone
 from gridweek.models.theta import Theta
 from gridweek.operators.latest import latest
 from gridweek.operators.panel import whole
 from gridweek.operators.timeline import with_recency
-from gridweek.settings import TARGET
+from gridweek.settings import TARGET, WITHOUT_COVARIATES
+from gridweek.storage.derived_table import DerivedTable
 from gridweek.storage.merged_table import MergedTable, series_bucket
 from gridweek.streaming.job import StreamJob
 
@@ -20,38 +22,31 @@ class RollingForecast(StreamJob):
     """Keeps each series' latest 28 days, and a Theta forecast from them.
 
     A series' last hour never moves back, so an hour that has left the run-up can be forgotten. The
-    stored state thus stays at 672 rows per series.
+    stored state thus stays at 672 rows per series and layer.
     """
 
     source = "series_hours"
 
     @cached_property
     def runups(self) -> MergedTable:
-        return self._table_by_series("runups")
+        return self.table("runups", self._by_series, _latest_runup)
 
     @cached_property
-    def forecasts(self) -> MergedTable:
-        return self._table_by_series("forecasts")
+    def forecasts(self) -> DerivedTable:
+        return self.result_table(self._by_series, self.runups, {"item_id": "item_id"}, _forecast)
 
     def select(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr("item_id", "hour_start AS time", "row_id", TARGET)
 
     def merge_batch(self, batch: DataFrame) -> None:
-        buckets = self.runups.merge(batch, _latest_runup)
-        runups = self.runups.read(buckets)
-        if self.forecasts.exists():
-            changed = batch.select("item_id").distinct()
-            unchanged = self.forecasts.read(buckets).join(changed, "item_id", "left_anti")
-            forecasts = _forecast(runups.join(changed, "item_id", "left_semi")).unionByName(unchanged)
-        else:
-            forecasts = _forecast(runups)
-        self.forecasts.replace(forecasts, buckets)
+        self.forecasts.follow(self.runups.merge(batch))
 
     def result(self) -> DataFrame:
-        return self.forecasts.read()
+        return self.forecasts.read().select("item_id", F.inline("week"))
 
-    def _table_by_series(self, name: str) -> MergedTable:
-        return MergedTable(self.spark, (self.folder / name).path, series_bucket(max(self.buckets, _FEWEST_BUCKETS)))
+    @property
+    def _by_series(self) -> str:
+        return series_bucket(max(self.buckets, _FEWEST_BUCKETS))
 
 
 def _latest_runup(rows: DataFrame) -> DataFrame:
@@ -59,4 +54,5 @@ def _latest_runup(rows: DataFrame) -> DataFrame:
 
 
 def _forecast(runups: DataFrame) -> DataFrame:
-    return forecast_alone(whole(runups, covariates=()), Theta()).select("item_id", "time", "step", "mean", "sigma")
+    hours = forecast_alone(whole(runups, WITHOUT_COVARIATES), Theta())
+    return hours.groupBy("item_id").agg(F.collect_list(F.struct("time", "step", "mean", "sigma")).alias("week"))

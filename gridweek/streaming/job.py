@@ -7,12 +7,14 @@ order of arrival nor a batch that is replayed after a stop can change the result
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gridweek.sources.tables import stream_table
-from gridweek.storage.merged_table import MergedTable, period_and_bucket
+from gridweek.storage.derived_table import DerivedTable
+from gridweek.storage.merged_table import MergedTable, Step, period_and_bucket
 from gridweek.storage.paths import Location
 
 
@@ -22,7 +24,7 @@ class StreamJob(ABC):
     source: str
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 1):
-        """More ``buckets`` split the tables further by series, so that a small batch rewrites less."""
+        """More ``buckets`` split the tables further by series, so that a small batch reads less."""
         self.spark = spark
         self.folder = Location(spark, folder)
         self.buckets = buckets
@@ -55,6 +57,14 @@ class StreamJob(ABC):
         self.start(data_folder, files_per_batch).awaitTermination()
         return self.result()
 
-    def table_by_day(self, name: str, day: str) -> MergedTable:
-        """A table of this job that is partitioned by the date that the formula ``day`` gives."""
-        return MergedTable(self.spark, (self.folder / name).path, period_and_bucket(day, self.buckets))
+    def by_day(self, day: str) -> str:
+        """A partition formula from a formula that gives a date."""
+        return period_and_bucket(day, self.buckets)
+
+    def table(self, name: str, partition_by: str, combine: Step) -> MergedTable:
+        return MergedTable(self.spark, (self.folder / name).path, partition_by, combine)
+
+    def result_table(
+        self, partition_by: str, source: MergedTable, groups: Mapping[str, str], derive: Step
+    ) -> DerivedTable:
+        return DerivedTable(self.spark, (self.folder / "result").path, partition_by, source, groups, derive)

@@ -23,11 +23,11 @@ class PageIngest(StreamJob):
 
     @cached_property
     def readings(self) -> MergedTable:
-        return self.table_by_day("readings", "to_date(time)")
+        return self.table("readings", self.by_day("to_date(time)"), lambda rows: latest(rows, _READING, _ORDER))
 
     @cached_property
     def rejects(self) -> MergedTable:
-        return self.table_by_day("rejected_pages", "run_date")
+        return self.table("rejected_pages", self.by_day("run_date"), lambda rows: rows.distinct())
 
     def select(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col("source_name").isin(*ALL_SOURCES))
@@ -36,9 +36,8 @@ class PageIngest(StreamJob):
         parsed = pages.parse(spread(batch)).persist()
         factor = F.when(F.col("source_name") == MIX, F.col("emissionfactor")).alias("emissionfactor")
         try:
-            self.rejects.merge(pages.rejected(parsed), lambda rows: rows.distinct())
-            members = pages.accepted(parsed).select(*_READING, "volume", factor, *_ORDER)
-            self.readings.merge(members, lambda rows: latest(rows, _READING, _ORDER))
+            self.rejects.merge(pages.rejected(parsed))
+            self.readings.merge(pages.accepted(parsed).select(*_READING, "volume", factor, *_ORDER))
         finally:
             parsed.unpersist()
 

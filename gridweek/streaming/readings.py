@@ -1,7 +1,7 @@
 """Jobs that follow the log of coded readings."""
 
 from abc import abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
@@ -16,6 +16,7 @@ from gridweek.operators.latest import latest
 from gridweek.operators.profiles import emission_sums
 from gridweek.sources import readings
 from gridweek.sources.readings import DELIVERY_ORDER
+from gridweek.storage.derived_table import DerivedTable
 from gridweek.storage.merged_table import MergedTable
 from gridweek.streaming.job import StreamJob
 
@@ -40,7 +41,7 @@ class CurrentReadings(StreamJob):
 
     @cached_property
     def current(self) -> MergedTable:
-        return self.table_by_day("readings", "to_date(validfrom)")
+        return self.table("readings", self.by_day("to_date(validfrom)"), self._latest)
 
     def wanted(self, log: DataFrame) -> DataFrame:
         return log
@@ -50,43 +51,39 @@ class CurrentReadings(StreamJob):
         return self.wanted(rows).select(*self.keys, "reading_id", "landed_at", *self.values, first_landed_at)
 
     def merge_batch(self, batch: DataFrame) -> None:
-        self.merge_readings(batch)
+        self.current.merge(batch)
 
     def result(self) -> DataFrame:
         return self.current.read()
 
-    def merge_readings(self, batch: DataFrame) -> set[str]:
-        """Merge a batch into the current readings, and return the partitions that it touched."""
-        return self.current.merge(
-            batch, lambda rows: latest(rows, self.keys, DELIVERY_ORDER, first_landed_at=F.min("first_landed_at"))
-        )
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest(rows, self.keys, DELIVERY_ORDER, first_landed_at=F.min("first_landed_at"))
 
 
 class DerivedFromReadings(CurrentReadings):
-    """Also keeps a table that is computed from the current readings, day by day.
-
-    The days that a batch touches are derived anew rather than adjusted. So a correction replaces
-    what its hour contributed before, and can make a row disappear.
-    """
+    """Also keeps a table with a row for each of the ``groups`` of the current readings."""
 
+    groups: Mapping[str, str] = {"item_id": "item_id", "time": "validfrom"}
     derived_day = "to_date(time)"
 
     @cached_property
-    def derived(self) -> MergedTable:
-        return self.table_by_day("result", self.derived_day)
+    def derived(self) -> DerivedTable:
+        return self.result_table(self.by_day(self.derived_day), self.current, self.groups, self._derive_named)
 
     @abstractmethod
     def derive(self, current: DataFrame) -> DataFrame:
-        """The result for some whole days of current readings, which have a ``time`` and a ``source_name``."""
+        """The result for some whole groups of current readings, which have a ``time`` and a ``source_name``."""
 
     def merge_batch(self, batch: DataFrame) -> None:
-        days = self.merge_readings(batch)
-        current = self.current.read(days).withColumnRenamed("validfrom", "time")
-        self.derived.replace(self.derive(current.withColumn("source_name", codes.source_name("type_code"))), days)
+        self.derived.follow(self.current.merge(batch))
 
     def result(self) -> DataFrame:
         return self.derived.read()
 
+    def _derive_named(self, current: DataFrame) -> DataFrame:
+        timed = current.withColumnRenamed("validfrom", "time")
+        return self.derive(timed.withColumn("source_name", codes.source_name("type_code")))
+
 
 class GreenVolume(DerivedFromReadings):
     """Keeps the green covariate of every hour for which sun, land wind and sea wind have all arrived."""
@@ -110,6 +107,7 @@ class DailyFactor(DerivedFromReadings):
     """Keeps each day's production, emissions and volume-weighted emission factor."""
 
     keys = ("item_id", "type_code", "validfrom")
+    groups = {"item_id": "item_id", "reading_day": "to_date(validfrom)"}
     derived_day = "reading_day"
 
     def wanted(self, log: DataFrame) -> DataFrame:
@@ -129,6 +127,7 @@ class ForecastErrors(DerivedFromReadings):
 
     keys = ("item_id", "type_code", "classification", "validfrom")
     values = ("volume",)
+    groups = {"item_id": "item_id", "type_code": "type_code", "time": "validfrom"}
 
     def wanted(self, log: DataFrame) -> DataFrame:
         rows = readings.select(log, codes.PRODUCTION_SOURCES, classification=None)
@@ -137,7 +136,7 @@ class ForecastErrors(DerivedFromReadings):
 
     def derive(self, current: DataFrame) -> DataFrame:
         is_forecast = F.col("classification") == codes.FORECAST
-        pairs = current.groupBy("item_id", "source_name", "time").agg(
+        pairs = current.groupBy(*self.groups).agg(
             F.max(F.when(is_forecast, F.col("landed_at"))).alias("issued_at"),
             F.max(F.when(is_forecast, F.col("volume"))).alias("forecast_volume"),
             F.max(F.when(~is_forecast, F.col("volume"))).alias("actual_volume"),
@@ -146,6 +145,10 @@ class ForecastErrors(DerivedFromReadings):
         error = F.col("forecast_volume") - F.col("actual_volume")
         return pairs.where("matched").drop("matched").withColumn("volume_error", error)
 
+    def result(self) -> DataFrame:
+        errors = self.derived.read().withColumn("type_code", codes.source_name("type_code"))
+        return errors.withColumnRenamed("type_code", "source_name")
+
 
 class FeedOutages(StreamJob):
     """Finds the periods in which a source was delivering; the outages are the times between them.
@@ -159,28 +162,31 @@ class FeedOutages(StreamJob):
 
     @cached_property
     def deliveries(self) -> MergedTable:
-        return self.table_by_day("deliveries", "to_date(landed_at)")
+        keys, by_day = [*self._FEED, "landed_at"], self.by_day("to_date(landed_at)")
+        return self.table("deliveries", by_day, lambda rows: latest(rows, keys, ["validfrom"]))
 
     @cached_property
-    def days(self) -> MergedTable:
-        return self.table_by_day("days", "to_date(session_start)")
+    def days(self) -> DerivedTable:
+        groups = {"item_id": "item_id", "type_code": "type_code", "session": "to_date(landed_at)"}
+        return self.result_table(self.by_day("session"), self.deliveries, groups, self._daily_sessions)
 
     def select(self, rows: DataFrame) -> DataFrame:
         return readings.select(rows, sources=None).select(*self._FEED, "landed_at", "validfrom")
 
     def merge_batch(self, batch: DataFrame) -> None:
-        touched = self.deliveries.merge(batch, lambda rows: latest(rows, [*self._FEED, "landed_at"], ["validfrom"]))
-        single = self.deliveries.read(touched).select(
-            *self._FEED,
-            *named(session_start="landed_at", session_end="landed_at", n_deliveries="1L", newest_validfrom="validfrom"),
-        )
-        self.days.replace(self._join_up(single.withColumn("session", F.to_date("session_start"))), touched)
+        self.days.follow(self.deliveries.merge(batch))
 
     def result(self) -> DataFrame:
         in_order = Window.partitionBy(*self._FEED).orderBy("session_start")
         resumed = F.col("session_start") > add_hours(F.lag("session_end").over(in_order), LONGEST_SILENCE_HOURS)
         days = self.days.read().withColumn("resumed", resumed)
-        return self._join_up(days.withColumn("session", F.count_if("resumed").over(in_order)))
+        return self._join_up(days.withColumn("session", F.count_if("resumed").over(in_order))).drop("session")
+
+    def _daily_sessions(self, deliveries: DataFrame) -> DataFrame:
+        single = named(
+            session_start="landed_at", session_end="landed_at", n_deliveries="1L", newest_validfrom="validfrom"
+        )
+        return self._join_up(deliveries.select(*self._FEED, *single, F.to_date("landed_at").alias("session")))
 
     def _join_up(self, pieces: DataFrame) -> DataFrame:
         """Combine the pieces that carry the same ``session`` label."""
@@ -190,4 +196,4 @@ class FeedOutages(StreamJob):
             n_deliveries="sum(n_deliveries)",
             newest_validfrom="max(newest_validfrom)",
         )
-        return pieces.groupBy(*self._FEED, "session").agg(*totals).drop("session")
+        return pieces.groupBy(*self._FEED, "session").agg(*totals)

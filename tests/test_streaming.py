@@ -89,6 +89,15 @@ def test_a_correction_can_take_a_day_away_again(spark, tmp_path):
     assert rows(deliver(job, tmp_path, [reading(1, 27, NOON, None, NOON + hours(999))]), "co2_kg") == []
 
 
+def test_a_late_row_writes_one_row_however_many_series_share_its_day(spark, tmp_path):
+    job = DailyFactor(spark, str(tmp_path / "state"))
+    deliver(job, tmp_path, [reading(item, 27, NOON, 10.0, NOON, emissionfactor=0.5) for item in range(500)])
+    result = deliver(job, tmp_path, [reading(7, 27, NOON + hours(1), 10.0, NOON + hours(99), emissionfactor=0.1)])
+
+    assert rows(result.where("n_hours > 1"), "item_id", "co2_kg") == [(7, 6.0)] and result.count() == 500
+    assert [pq.read_metadata(file).num_rows for file in tmp_path.glob("state/*/*2/rows/*/*.parquet")] == [1, 1]
+
+
 def test_a_late_row_joins_two_sessions(spark, tmp_path):
     job = FeedOutages(spark, str(tmp_path / "state"))
     first, between, last = (reading(1, 2, NOON, 1.0, NOON + hours(later)) for later in (0, 36, 72))
