@@ -1,40 +1,51 @@
 """The daily job: apply the stored forecaster to what has landed, and publish the result."""
 
 import logging
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Mapping
+from datetime import date, timedelta
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridweek.evaluation import scores
 from gridweek.functions.clock import add_hours
-from gridweek.functions.codes import MIX
+from gridweek.functions.codes import MEASURED, MIX
+from gridweek.models.base import FORECAST_COLUMNS
 from gridweek.models.forecaster import Forecaster
 from gridweek.operators import reading_log
 from gridweek.operators.panel import around_origin
-from gridweek.plans.inputs import RUN, DailyInputs, landed_pages, origin
-from gridweek.settings import TARGET
+from gridweek.plans.inputs import RUN, DailyInputs, arrivals, origin
+from gridweek.settings import HORIZON, HORIZON_DAYS, TARGET
 from gridweek.sources import readings
 from gridweek.storage.bundles import PREDICTION, PRODUCTION_FORECAST, RUNUP_DATA, ForecastArchive
 from gridweek.storage.model_store import ModelStore
 from gridweek.storage.reports import Reports
-from gridweek.storage.workspace import stage
+from gridweek.storage.workspace import concurrently, stage
 
 logger = logging.getLogger(__name__)
 
 
+class NothingLanded(LookupError):
+    """No page has landed for a run date, so there is nothing to forecast from."""
+
+
 def predict(
     spark: SparkSession, data_folder: str, run_date: date, model_folder: str, output_folder: str, reports: Reports
 ) -> DataFrame:
     """Publish the bundle of one run date, replacing an earlier one, and return its prediction.
 
-    Series that cannot be forecast go to the report ``skipped_series`` and do not stop the run.
+    Series that cannot be forecast go to the report ``skipped_series`` and do not stop the run. A date without
+    any page goes to ``skipped_dates`` and raises ``NothingLanded``; what is published for it stays.
     """
     archive = ForecastArchive(spark, output_folder)
-    forecaster = Forecaster.load(ModelStore(spark, model_folder))
-    _publish(spark, data_folder, [run_date], forecaster, archive, reports)
+    forecaster, landed = concurrently(
+        spark, lambda: _daily_forecaster(spark, model_folder), lambda: arrivals(spark, data_folder, [run_date])
+    )
+    if not landed:
+        reports.write(skipped_dates=spark.sql("SELECT ? AS run_date, 'no page has landed' AS reason", [run_date]))
+        raise NothingLanded(f"No page of {run_date} has landed in {data_folder}")
+    _publish(spark, data_folder, landed, forecaster, archive, reports)
     return archive.read(PREDICTION, [run_date])
 
 
@@ -46,56 +57,76 @@ def backfill(
     report_folder: str | None = None,
     dates_per_pass: int = 7,
 ) -> list[date]:
-    """Publish every landed run date that has no complete bundle yet, and return those dates.
+    """Publish every landed run date whose bundle is missing or older than its inputs, and return those dates.
 
     Several dates share a pass over the inputs, but each is committed on its own, so a job that was
     stopped resumes with the dates that remain.
     """
     archive = ForecastArchive(spark, output_folder)
-    forecaster = Forecaster.load(ModelStore(spark, model_folder))
-    landed = {run_date for (run_date,) in landed_pages(spark, data_folder).select("run_date").distinct().collect()}
-    pending = sorted(landed.difference(archive.dates()))
+    forecaster, landed = _daily_forecaster(spark, model_folder), arrivals(spark, data_folder)
+    pending = sorted(run_date for run_date, inputs in landed.items() if archive.inputs_of(run_date) != inputs)
     for run_dates in batched(pending, dates_per_pass):
-        _publish(spark, data_folder, run_dates, forecaster, archive, Reports(spark, report_folder))
+        runs = {run_date: landed[run_date] for run_date in run_dates}
+        _publish(spark, data_folder, runs, forecaster, archive, Reports(spark, report_folder))
     return pending
 
 
 def score_published(spark: SparkSession, data_folder: str, output_folder: str) -> DataFrame:
     """Score all published predictions against the emission factors that were measured afterwards."""
-    measured = readings.select(readings.read_log(spark, data_folder), [MIX])
+    archive = ForecastArchive(spark, output_folder)
+    dates = archive.dates()
+    period = (dates[0], dates[-1] + timedelta(HORIZON_DAYS)) if dates else ()
+    measured = readings.select(readings.read_log(spark, data_folder), [MIX], MEASURED, *period)
     actuals = reading_log.current(measured, [TARGET]).select("item_id", "time", F.col(TARGET).alias("actual"))
-    return scores.of_published(ForecastArchive(spark, output_folder).read(PREDICTION), actuals)
+    return scores.of_published(archive.read(PREDICTION), actuals)
 
 
-def with_forecast_date(forecasts: DataFrame) -> DataFrame:
-    """Label each forecast hour with the date of the forecast's first hour."""
-    return forecasts.withColumn("forecast_date", F.to_date(add_hours("time", 1 - F.col("step"))))
+def newest_forecasts(archive: ForecastArchive) -> DataFrame:
+    """For each series and hour, the newest published forecast, its file name, and the mean of the one before."""
+    predictions = archive.read(PREDICTION).withColumn("path_name", F.expr("split_part(_metadata.file_path, '/', -2)"))
+    hour = Window.partitionBy("item_id", "time").orderBy("forecast_date")
+    ranked = predictions.select(
+        "*",
+        F.count("*").over(hour).alias("n_forecasts"),
+        F.lag("mean").over(hour).alias("previous_mean"),
+        F.lead("forecast_date").over(hour).alias("superseded_on"),
+    )
+    return ranked.where("superseded_on IS NULL").select(
+        "item_id", "time", "forecast_date", "path_name", "n_forecasts", *FORECAST_COLUMNS, "previous_mean"
+    )
 
 
 def publish_bundles(
-    archive: ForecastArchive, run_dates: Sequence[date], forecasts: DataFrame, input_hours: DataFrame
+    archive: ForecastArchive, runs: Mapping[date, dict | None], forecasts: DataFrame, input_hours: DataFrame
 ) -> None:
-    """Publish, date by date, the forecasts together with the inputs they were made from."""
+    """Publish, date by date, the forecasts together with their inputs. ``runs`` says what had landed for each."""
     inputs = input_hours.withColumnRenamed("run_date", "forecast_date")
     datasets = {name: inputs.where(F.col("dataset") == name) for name in (RUNUP_DATA, PRODUCTION_FORECAST)}
-    forecasts = with_forecast_date(forecasts)
-    datasets[PREDICTION] = stage(forecasts, "forecasts") if len(run_dates) > 1 else forecasts
-    for run_date in run_dates:
+    forecasts = forecasts.withColumn("forecast_date", F.to_date(add_hours("time", 1 - F.col("step"))))
+    datasets[PREDICTION] = stage(forecasts, "forecasts") if len(runs) > 1 else forecasts
+    for run_date, landed in runs.items():
         of_date = F.col("forecast_date") == run_date
-        archive.publish(run_date, {name: rows.where(of_date) for name, rows in datasets.items()})
+        archive.publish(run_date, {name: rows.where(of_date) for name, rows in datasets.items()}, landed)
         logger.info("Published the forecast of %s", run_date)
 
 
+def _daily_forecaster(spark: SparkSession, model_folder: str) -> Forecaster:
+    forecaster = Forecaster.load(ModelStore(spark, model_folder))
+    if (forecaster.spec.target, forecaster.spec.horizon) != (TARGET, HORIZON):
+        raise ValueError(f"The daily job publishes a week of {TARGET}, but the model is fitted for {forecaster.spec}")
+    return forecaster
+
+
 def _publish(
     spark: SparkSession,
     data_folder: str,
-    run_dates: Sequence[date],
+    runs: Mapping[date, dict],
     forecaster: Forecaster,
     archive: ForecastArchive,
     reports: Reports,
 ) -> None:
-    inputs = DailyInputs.read(spark, data_folder, run_dates, reports)
+    inputs = DailyInputs.read(spark, data_folder, list(runs), reports)
     hours = stage(inputs.hours(), "daily-inputs")
     reports.write(skipped_series=inputs.readiness(hours).where("NOT ready").select(*RUN, "reason"))
     ready = hours.join(reports["skipped_series"], RUN, "left_anti")
-    publish_bundles(archive, run_dates, forecaster.predict(around_origin(ready, origin(), RUN)), hours)
+    publish_bundles(archive, runs, forecaster.predict(around_origin(ready, origin(), RUN, forecaster.spec)), hours)

@@ -15,9 +15,10 @@ from gridweek.models.base import forecast_alone
 from gridweek.models.catalog import CLASSICAL
 from gridweek.models.forecaster import Forecaster
 from gridweek.models.seasonal_naive import SeasonalNaive
-from gridweek.operators.panel import around_origin, extended
+from gridweek.operators.panel import PackedSeries, around_origin
 from gridweek.plans import prediction, training
 from gridweek.plans.inputs import RUN, DailyInputs, origin
+from gridweek.plans.next_week import forecastable
 from gridweek.queries.defaults import RUN_DATE
 from gridweek.sources.series import announced_hours, measured_hours
 from gridweek.storage.bundles import DATASETS, PREDICTION, ForecastArchive
@@ -64,17 +65,27 @@ def write_forecast_bundle(spark: SparkSession, data_folder: str, run_date: date
     hours = stage(DailyInputs.read(spark, data_folder, [run_date], Reports(spark)).hours(), "daily-inputs")
     forecasts = forecast_alone(around_origin(hours, origin(), RUN), SeasonalNaive())
     archive = ForecastArchive(spark, new_folder(spark, "forecasts").path)
-    prediction.publish_bundles(archive, [run_date], forecasts, hours)
+    prediction.publish_bundles(archive, {run_date: None}, forecasts, hours)
     return _contents(archive)
 
 
-def model_store(spark: SparkSession, data_folder: str) -> DataFrame:
-    """Store a blend that is trained on the delivered series, and forecast their next week from the loaded copy."""
-    hours = measured_hours(spark, data_folder)
+def publish_current_forecasts(spark: SparkSession, data_folder: str, model_folder: str | None = None) -> DataFrame:
+    """Publish every landed run date and then the latest again, and give each hour's newest forecast from the files."""
+    model_folder = model_folder or _trained_model(spark, data_folder)
+    output_folder = _backfilled(spark, data_folder, model_folder)
+    archive = ForecastArchive(spark, output_folder)
+    for latest_date in archive.dates()[-1:]:
+        prediction.predict(spark, data_folder, latest_date, model_folder, output_folder, Reports(spark))
+    return prediction.newest_forecasts(archive)
+
+
+def model_store(spark: SparkSession, data_folder: str, report_folder: str | None = None) -> DataFrame:
+    """Store a blend of the delivered series and forecast their next week from the loaded copy; report the rest."""
+    hours, announced = measured_hours(spark, data_folder), announced_hours(spark, data_folder)
+    series = PackedSeries.with_announced(hours, announced).staged()
     store = ModelStore(spark, new_folder(spark, "model").path)
-    Forecaster.fit(hours, CLASSICAL).save(store)
-    panel = extended(hours, announced_hours(spark, data_folder)).where("covered")
-    return Forecaster.load(store).predict(panel).drop("actual")
+    Forecaster.fit_packed(series, CLASSICAL).save(store)
+    return Forecaster.load(store).predict(forecastable(series.whole(), Reports(spark, report_folder))).drop("actual")
 
 
 def _trained_model(spark: SparkSession, data_folder: str) -> str:

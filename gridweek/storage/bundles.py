@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridweek.settings import DECILES, MEASURES
 from gridweek.storage.paths import Location
-from gridweek.storage.versions import begin_version, commit_version, current_version
+from gridweek.storage.versions import Version, begin_version, commit_version, current_version, version_folders
 from gridweek.storage.workspace import concurrently
 
 # The names under which the three datasets are published.
@@ -31,39 +31,68 @@ DATASETS = {
 }
 
 _DATE_PREFIX = "forecast-"
+_SWAP_BEGUN = "_SWAP_BEGUN"
 _CSV_OPTIONS = {"header": True, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 
 
 class ForecastArchive:
-    """An output folder, laid out as ``forecast-<date>/version-<n>/<dataset>/*.csv``."""
+    """An output folder in which any CSV reader finds a date's current datasets as ``<dataset>_<date>.csv``.
+
+    Beside them, ``forecast-<date>/version-<n>`` has the manifest of each run and the datasets that it replaced.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         """The folder must exist: a mistyped or unmounted path would otherwise swallow the forecasts."""
         self._spark = spark
         self._root = Location(spark, folder).require_folder("output")
 
-    def publish(self, forecast_date: date, datasets: Mapping[str, DataFrame]) -> None:
-        """Write the bundle of one date. It replaces that date's earlier bundle once it is complete."""
+    def publish(self, forecast_date: date, datasets: Mapping[str, DataFrame], inputs: Mapping | None = None) -> None:
+        """Write the bundle of one date, and only then move it into place. ``inputs`` describes what it was made from.
+
+        A run that stops during those few moves leaves its date incomplete, to be published again.
+        """
         draft = begin_version(self._date_folder(forecast_date))
 
         def write(name: str) -> None:
             datasets[name].select(*DATASETS[name]).write.options(**_CSV_OPTIONS).csv((draft / name).path)
 
         concurrently(self._spark, *(partial(write, name) for name in DATASETS))
-        commit_version(draft, {"forecast_date": forecast_date.isoformat(), "datasets": DATASETS})
+        (draft / _SWAP_BEGUN).claim()
+        for name in DATASETS:
+            published = self._published(name, forecast_date)
+            if published.exists():
+                published.move_to(draft / f"replaced_{name}")
+            (draft / name).move_to(published)
+        commit_version(draft, {"forecast_date": forecast_date.isoformat(), "datasets": DATASETS, "inputs": inputs})
 
     def dates(self) -> list[date]:
         """The dates that have a complete bundle."""
         begun = (date.fromisoformat(name.removeprefix(_DATE_PREFIX)) for name in self._root.names(_DATE_PREFIX))
-        return [day for day in begun if current_version(self._date_folder(day))]
+        return [day for day in begun if self._complete_run(day)]
+
+    def inputs_of(self, forecast_date: date) -> Mapping | None:
+        """What the complete bundle of a date was made from, if there is one."""
+        run = self._complete_run(forecast_date)
+        return run and run.manifest.get("inputs")
 
     def read(self, dataset: str, dates: Iterable[date] | None = None) -> DataFrame:
-        """One dataset of the complete bundles, of all dates or of the given ones."""
-        versions = (current_version(self._date_folder(day)) for day in (self.dates() if dates is None else dates))
-        paths = [(version.folder / dataset).path for version in versions if version]
+        """One dataset, of all dates or of the given ones, from the fixed paths alone."""
+        names = set(self._root.names(f"{dataset}_"))
+        if dates is not None:
+            names &= {self._published(dataset, day).name for day in dates}
+        paths = [(self._root / name).path for name in sorted(names)]
         schema = ", ".join(f"{name} {kind}" for name, kind in DATASETS[dataset].items())
         reader = self._spark.read.schema(schema).options(**_CSV_OPTIONS, enforceSchema=False, mode="FAILFAST")
         return reader.csv(paths)
 
+    def _complete_run(self, forecast_date: date) -> Version | None:
+        folder = self._date_folder(forecast_date)
+        run = current_version(folder)
+        later = (draft for draft in version_folders(folder) if run and draft.name > run.folder.name)
+        return None if any((draft / _SWAP_BEGUN).exists() for draft in later) else run
+
+    def _published(self, dataset: str, forecast_date: date) -> Location:
+        return self._root / f"{dataset}_{forecast_date.isoformat()}.csv"
+
     def _date_folder(self, forecast_date: date) -> Location:
         return self._root / f"{_DATE_PREFIX}{forecast_date.isoformat()}"

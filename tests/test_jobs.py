@@ -14,6 +14,7 @@ from gridweek.plans import prediction, training
 from gridweek.queries import feeds_sql, files_sql, operations, readings_sql
 from gridweek.storage.bundles import PREDICTION, RUNUP_DATA, ForecastArchive
 from gridweek.storage.model_store import ModelStore
+from gridweek.storage.reports import Reports
 from tests.support import (
     MIX_HEADER,
     RUN_DATE,
@@ -57,6 +58,13 @@ def measured_later(sample_folder) -> pd.DataFrame:
     return run_sql(sample_folder, mix).dropna()
 
 
+def run(item: int, runup: range, week: range = range(168), last: int | None = None) -> list[dict]:
+    """The pages of one series' daily run, for the given hours from the run date's midnight."""
+    measured = [member(RUN_MIDNIGHT + hours(hour), 1, 0.3 + hour % 5 / 100) for hour in runup]
+    announced = [member(RUN_MIDNIGHT + hours(hour), None) for hour in week]
+    return [page(item, "mix", measured, last), page(item, "sun", announced, classification=1)]
+
+
 def assert_beats_repeating_the_last_day(forecasts: pd.DataFrame, past: pd.DataFrame) -> None:
     past = past.sort_values("time")
     last_day = past.groupby(["item_id", past.time.dt.hour]).emissionfactor.last()
@@ -140,13 +148,8 @@ def test_the_daily_job_publishes_ready_series_and_reports_the_others(
 
 
 def test_unknown_series_are_forecast_even_from_one_hour_or_without_covariates(spark, model_folder, tmp_path, reports):
-    def run(item: int, runup: range, week: range = range(168)) -> list[dict]:
-        measured = [member(RUN_MIDNIGHT + hours(hour), 1, 0.3 + hour % 5 / 100) for hour in runup]
-        announced = [member(RUN_MIDNIGHT + hours(hour), None) for hour in week]
-        return [page(item, "mix", measured), page(item, "sun", announced, classification=1)]
-
     ready = run(-7, range(-1, 0)) + run(-8, range(-300, 0))
-    unready = run(-9, range(-9, -1)) + run(-10, range(-9, 0), range(167))
+    unready = run(-9, range(-9, -1)) + run(-10, range(-9, 0), range(167)) + run(-11, range(-9, 0), last=2**31 - 1)
     folder = write_tables(tmp_path / "data", api_pages=ready + unready)
 
     weeks = to_pandas(prediction.predict(spark, folder, RUN_DATE, model_folder, str(tmp_path), reports))
@@ -154,21 +157,48 @@ def test_unknown_series_are_forecast_even_from_one_hour_or_without_covariates(sp
     assert weeks.groupby("item_id").size().to_dict() == {-7: 168, -8: 168} and weeks["mean"].between(0.25, 0.4).all()
     assert_valid_deciles(weeks)
     assert rows(reports["skipped_series"], "item_id", "reason") == [
+        (-11, "no emission factor in the run-up (pages are missing)"),
         (-10, "the production forecast does not cover the week"),
         (-9, "the run-up ends early"),
     ]
 
 
+def test_an_early_run_is_redone_and_a_run_without_pages_replaces_nothing(spark, model_folder, tmp_path, reports):
+    output, landed = str(tmp_path), run(1, range(-9, 0))
+    nothing, early, complete = (write_tables(tmp_path / f"data{n}", api_pages=landed[:n]) for n in range(3))
+
+    assert prediction.predict(spark, early, RUN_DATE, model_folder, output, Reports(spark)).isEmpty()
+    assert prediction.backfill(spark, complete, model_folder, output) == [RUN_DATE]
+    with pytest.raises(prediction.NothingLanded):
+        prediction.predict(spark, nothing, RUN_DATE, model_folder, output, reports)
+
+    assert rows(reports["skipped_dates"], "run_date") == [(RUN_DATE,)]
+    assert ForecastArchive(spark, output).read(PREDICTION).count() == 168
+
+
+def test_each_hour_gets_its_newest_forecast_and_the_one_before(spark, sample_folder, model_folder):
+    newest = to_pandas(operations.publish_current_forecasts(spark, sample_folder, model_folder))
+    expected = f"""
+        SELECT item_id, run_date + to_hours(range) AS time, max(run_date) AS forecast_date,
+            'prediction_' || max(run_date) || '.csv' AS path_name, count(*) AS n_forecasts
+        FROM ({feeds_sql.RUN_READINESS}), range(168) WHERE ready GROUP BY ALL"""
+
+    assert_same_rows(newest.iloc[:, :5], run_sql(sample_folder, expected))
+    assert_valid_deciles(newest)
+    assert newest.previous_mean.isna().equals(newest.n_forecasts == 1)
+    assert 0 < (newest["mean"] - newest.previous_mean).abs().mean() < 0.05
+
+
 def test_a_stopped_backfill_resumes_and_its_archive_can_be_scored(
     spark, sample_folder, model_folder, measured_later, tmp_path, monkeypatch
 ):
     output, publish = str(tmp_path), ForecastArchive.publish
 
-    def publish_until_stopped(archive: ForecastArchive, day: date, datasets: dict) -> None:
+    def publish_until_stopped(archive: ForecastArchive, day: date, *contents: dict) -> None:
         if day == date(2025, 1, 22):
             (tmp_path / f"forecast-{day}" / "version-00000001" / PREDICTION).mkdir(parents=True)
             raise InterruptedError
-        publish(archive, day, datasets)
+        publish(archive, day, *contents)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(ForecastArchive, "publish", publish_until_stopped)
@@ -176,7 +206,7 @@ def test_a_stopped_backfill_resumes_and_its_archive_can_be_scored(
     assert prediction.backfill(spark, sample_folder, model_folder, output) == [date(2025, 1, 22)]
     assert prediction.backfill(spark, sample_folder, model_folder, output) == []
 
-    files = Path(output).glob(f"*/*/{PREDICTION}/*.csv")
+    files = Path(output).glob(f"{PREDICTION}_*.csv/*.csv")
     published = pd.concat(pd.read_csv(file, float_precision="round_trip") for file in files if file.stat().st_size > 99)
     pairs = published.astype({"time": "datetime64[us]", "forecast_date": "datetime64[us]"}).merge(measured_later)
     pairs = pairs.assign(

@@ -5,7 +5,10 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from gridweek.queries import backtests, forecasts, quality, readings
+from gridweek.plans.prediction import score_published
+from gridweek.queries import backtests, files, forecasts, quality, readings
+from gridweek.storage.bundles import ForecastArchive
+from tests.test_storage import FIRST, bundle
 
 
 @pytest.fixture
@@ -63,3 +66,23 @@ def test_all_models_and_folds_share_one_shuffle_of_the_hours(spark, sample_folde
 @pytest.mark.parametrize("query", [quality.gap_report, quality.production_forecast_accuracy, quality.covariate_drift])
 def test_a_series_meets_in_one_task_only_after_its_hours_are_deduplicated(spark, sample_folder, plan_of, query):
     assert "time" in shuffle_keys(plan_of(query(spark, sample_folder)))[0]
+
+
+def test_scoring_reads_only_the_published_period(spark, sample_folder, plan_of, tmp_path):
+    ForecastArchive(spark, str(tmp_path)).publish(FIRST, bundle(spark, FIRST, 1.0))
+    pushed = " ".join(re.findall(r"PushedFilters: (.*)", plan_of(score_published(spark, sample_folder, str(tmp_path)))))
+    assert "GreaterThanOrEqual(validfrom,2025-01-20" in pushed and "LessThan(validfrom,2025-01-27" in pushed
+
+
+def test_a_date_label_needs_no_model(spark, sample_folder, plan_of):
+    assert not operators(plan_of(forecasts.forecast_date_label(spark, sample_folder)), "Generate")
+
+
+def test_both_cuts_of_a_calibration_come_from_series_that_were_packed_once(spark, sample_folder, plan_of):
+    plan = plan_of(backtests.calibrate_bands(spark, sample_folder))
+    assert "series_hours" not in plan and "collect_list" not in plan
+
+
+def test_only_repeated_hours_of_a_merge_are_joined(spark, sample_folder, plan_of):
+    plan = plan_of(files.merge_history(spark, sample_folder))
+    assert sorted(re.findall(r"Location: .*/staged-([a-z]+)", plan)) == ["merged"] * 2 + ["repeats"] * 4

@@ -3,6 +3,8 @@
 from datetime import date
 from types import SimpleNamespace
 
+import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +13,11 @@ from pyspark.sql import functions as F
 from gridweek.models.regression import PARAMETERS, TERMS
 from gridweek.operators.latest import latest
 from gridweek.plans.promotion import RegressionRegistry
-from gridweek.storage import model_store
+from gridweek.settings import ForecastSpec
 from gridweek.storage.bundles import DATASETS, PREDICTION, RUNUP_DATA, ForecastArchive
 from gridweek.storage.merged_table import MergedTable
 from gridweek.storage.model_store import ModelStore
+from gridweek.storage.paths import Location
 from gridweek.storage.workspace import shared_folder, stage
 from tests.support import rows
 
@@ -62,14 +65,13 @@ def test_a_half_written_model_does_not_load(spark, tmp_path):
     assert store.load_table("toy").count() == 2
 
 
-def test_a_model_of_another_kind_or_horizon_is_refused(spark, tmp_path, monkeypatch):
+def test_a_model_of_another_kind_or_horizon_is_refused(spark, tmp_path):
     store = ModelStore(spark, str(tmp_path))
     store.save_table("toy", spark.range(1))
     with pytest.raises(ValueError, match="toy"):
         store.load_table("forecaster")
-    monkeypatch.setattr(model_store, "forecast_settings", lambda: {"horizon": 24})
     with pytest.raises(ValueError, match="fitted for"):
-        store.load_table("toy")
+        store.load_table("toy", ForecastSpec(horizon=24))
 
 
 def test_a_rerun_replaces_its_own_date_only(spark, tmp_path):
@@ -77,6 +79,7 @@ def test_a_rerun_replaces_its_own_date_only(spark, tmp_path):
     for day, value in ((FIRST, 1.0), (SECOND, 0.1 + 0.2), (FIRST, 3.0)):
         archive.publish(day, bundle(spark, day, value))
     assert rows(archive.read(PREDICTION), "forecast_date", "mean") == [(FIRST, 3.0), (SECOND, 0.1 + 0.2)]
+    assert sorted(pd.read_csv(file)["mean"].item() for file in tmp_path.glob("prediction_*.csv/*.csv")) == [0.3, 3.0]
 
     archive.publish(FIRST, bundle(spark, FIRST, 4.0, n_series=0))
     assert rows(archive.read(RUNUP_DATA), "forecast_date") == [(SECOND,)]
@@ -95,26 +98,46 @@ def test_a_failed_run_leaves_the_archive_as_it_was(spark, tmp_path):
     assert rows(archive.read(RUNUP_DATA), "volume_green") == [(1.0,)]
 
 
-def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
-    table = MergedTable(spark, str(tmp_path), "key % 2")
-    table.merge(spark.sql("VALUES (1, 1), (2, 1), (3, 1) AS t(key, version)"), newest)
-    even_files = table.read(["0"]).inputFiles()
+def test_a_stop_between_two_moves_leaves_the_date_to_be_published_again(spark, tmp_path, monkeypatch):
+    archive, move = ForecastArchive(spark, str(tmp_path)), Location.move_to
+    archive.publish(FIRST, bundle(spark, FIRST, 1.0), {"n_pages": 1})
+
+    def move_until_stopped(source: Location, target: Location) -> None:
+        if source.name == RUNUP_DATA:
+            raise InterruptedError
+        move(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Location, "move_to", move_until_stopped)
+        archive.publish(FIRST, bundle(spark, FIRST, 2.0), {"n_pages": 1})
+    assert archive.dates() == [] and archive.inputs_of(FIRST) is None
+    archive.publish(FIRST, bundle(spark, FIRST, 3.0), {"n_pages": 1})
+    assert archive.inputs_of(FIRST) == {"n_pages": 1} and rows(archive.read(RUNUP_DATA), "volume_green") == [(3.0,)]
+
+
+def test_small_merges_write_in_proportion_to_their_size(spark, tmp_path):
+    table, written = MergedTable(spark, str(tmp_path), "key % 2", newest, max_layers=3), {}
+    table.merge(spark.range(20_000).selectExpr("id AS key", "0 AS version"))
+    for version in range(1, 13):
+        change = table.merge(spark.range(1, 21, 2).selectExpr(f"id + {4 * version} AS key", f"{version} AS version"))
+        written |= {file: pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")}
+        assert change.partitions == {"1"} and len(table.read(["1"]).inputFiles()) <= 3
 
-    assert table.merge(spark.sql("VALUES (1, 2), (3, 0), (5, 1) AS t(key, version)"), newest) == {"1"}
-    assert rows(table.read(), "key", "version") == [(1, 2), (2, 1), (3, 1), (5, 1)]
-    assert table.read(["0"]).inputFiles() == even_files
+    assert sum(written.values()) - 20_000 <= 4 * 12 * 10
+    expected = dict.fromkeys(range(20_000), 0) | {key + 4 * v: v for v in range(1, 13) for key in range(1, 21, 2)}
+    assert rows(table.read(), "key", "version") == list(expected.items())
     with pytest.raises(ValueError, match="partitioned by"):
-        MergedTable(spark, str(tmp_path), "key % 3").merge(table.read(), newest)
+        MergedTable(spark, str(tmp_path), "key % 3", newest).merge(table.read())
 
 
 def test_a_writer_removes_only_its_own_superseded_versions(spark, tmp_path):
     change = spark.sql("VALUES (1, 1) AS t(key, version)")
-    MergedTable(spark, str(tmp_path), "key").merge(change, newest)
-    table = MergedTable(spark, str(tmp_path), "key")
+    MergedTable(spark, str(tmp_path), "key", newest).merge(change)
+    table = MergedTable(spark, str(tmp_path), "key", newest, max_layers=1)
     for _ in range(3):
-        table.merge(change, newest)
-    assert sorted(int(folder.name[-1]) for folder in tmp_path.iterdir()) == [1, 3, 4]
-    assert [int(folder[-1]) for folder in table.unused_folders()] == [1, 3]
+        table.merge(change)
+    assert sorted(int(folder.name[-1]) for folder in tmp_path.iterdir()) == [1, 5, 6, 7]
+    assert [int(folder[-1]) for folder in table.unused_folders()] == [1, 5, 6]
 
 
 def test_repeating_a_challenge_changes_nothing(spark, tmp_path):
