@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridweek.evaluation.replay import replay_runs
 from gridweek.functions import codes
 from gridweek.operators import reading_log
 from gridweek.queries.defaults import PERIOD_END, PERIOD_START, REPLAY_DATES
@@ -50,6 +51,11 @@ def horizon_window(spark: SparkSession, data_folder: str, run_dates: Sequence[da
     return hours.select("run_date", *hours.drop("run_date").columns)
 
 
+def replay_runs_as_known(spark: SparkSession, data_folder: str, run_dates: Sequence[date] = REPLAY_DATES) -> DataFrame:
+    """Each morning's regression forecast by day ahead: its error as run, and had sun and wind been known exactly."""
+    return replay_runs(readings.read_log(spark, data_folder), run_dates)
+
+
 def resample_to_hourly(spark: SparkSession, data_folder: str) -> DataFrame:
     """The quarter-hour measurements summed to the hourly frequency that the models work at."""
     return reading_log.quarters_to_hours(readings.read_log(spark, data_folder))

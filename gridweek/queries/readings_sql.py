@@ -73,3 +73,25 @@ SELECT item_id, type_code, time, (row_number() OVER versions)::INT AS version_no
     landed_at AS known_from, lead(landed_at) OVER versions AS known_to
 FROM starts WINDOW versions AS (PARTITION BY item_id, type_code, time ORDER BY landed_at, reading_id)
 """
+
+_GREEN = "volume_sun + (volume_land_wind + volume_sea_wind)"
+
+REPLAY_RUNS_AS_KNOWN = f"""
+WITH runups AS (SELECT *, emissionfactor AS y, {_GREEN} AS g, (isodow(time) > 5)::DOUBLE AS w FROM ({RUNUP_WINDOW})),
+moments AS (
+    SELECT run_date, item_id, count(*) AS n_fit, avg(y) AS my, avg(g) AS mg, avg(w) AS mw,
+        if(min(g) < max(g), var_pop(g) * (1 + 1e-9), 1) AS gg, if(min(w) < max(w), var_pop(w) * (1 + 1e-9), 1) AS ww,
+        covar_pop(g, w) AS gw, covar_pop(g, y) AS gy, covar_pop(w, y) AS wy,
+        (gy * ww - wy * gw) / (gg * ww - gw * gw) AS bg, (wy * gg - gy * gw) / (gg * ww - gw * gw) AS bw
+    FROM runups WHERE y + g IS NOT NULL GROUP BY run_date, item_id HAVING count(*) >= 48
+), scored AS (
+    SELECT *, my + bw * ((isodow(time) > 5)::DOUBLE - mw) - actual AS rest
+    FROM (SELECT run_date, item_id, time, {_GREEN} AS announced FROM ({HORIZON_WINDOW}))
+    JOIN (SELECT item_id, time, {_GREEN} AS measured, emissionfactor AS actual FROM ({ASSEMBLE_SOURCES}))
+        USING (item_id, time)
+    JOIN moments USING (run_date, item_id) WHERE announced + measured + actual IS NOT NULL
+)
+SELECT run_date, item_id, (time::DATE - run_date + 1)::INT AS lead_day, n_fit, count(*) AS n_scored,
+    avg(abs(rest + bg * (announced - mg))) AS mae_as_known, avg(abs(rest + bg * (measured - mg))) AS mae_hindsight
+FROM scored GROUP BY ALL
+"""
