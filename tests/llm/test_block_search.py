@@ -8,8 +8,8 @@ from gridweek.llm.block_search import BlockIndex, quantized, search_top_k
 
 
 def embeddings(spark, rows: list):
-    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").selectExpr("*", "0 AS segment", "0 AS rank")
-    return table.withColumn("vector", quantized("embedding", scale=2))
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    return table.selectExpr("*", "0 AS segment", "0 AS rank").withColumn("vector", quantized("embedding", scale=2))
 
 
 def brute_force(rows: list, k: int) -> list[tuple]:
@@ -17,7 +17,8 @@ def brute_force(rows: list, k: int) -> list[tuple]:
     vectors = {key: [math.floor(2 * x) for x in values] for key, values in usable}
     found = []
     for query in sorted(key for key in vectors if key % 10 == 0):
-        scores = sorted((-sum(a * b for a, b in zip(vectors[query], vectors[key])), key) for key in vectors.keys() - {query})
+        others = vectors.keys() - {query}
+        scores = sorted((-sum(a * b for a, b in zip(vectors[query], vectors[key])), key) for key in others)
         found += [(query, rank, key, -score) for rank, (score, key) in enumerate(scores[:k], start=1)]
     return found
 

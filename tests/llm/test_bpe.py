@@ -31,7 +31,7 @@ def library() -> Tokenizer:
 
 def test_ids_equal_the_librarys_on_tricky_texts(library):
     generator = random.Random(11)
-    long_words = ["".join(generator.choices(letters, k=n)) for letters in ("a", "ab", "etaoinsé") for n in (48, 49, 3001)]
+    long_words = ["".join(generator.choices(pool, k=n)) for pool in ("a", "ab", "etaoinsé") for n in (48, 49, 3001)]
     every_character = [f"a{chr(code)}1{chr(code)}!" for code in range(0, 0x32000, 7) if not 0xD800 <= code < 0xE000]
     texts = [*tricky_texts(20_000), *long_words, *every_character]
     lexicon = Lexicon.compile({b"<|endoftext|>": (50256,)})

@@ -34,5 +34,6 @@ def test_query_has_the_rows_of_its_sql(spark, folder, query):
 
 
 def test_quality_is_predicted_for_the_held_out_documents(spark, folder):
-    judged = queries.quality_scores(spark, folder).where("held_out").join(read_corpus(spark, folder, "labels"), "doc_id")
+    held_out = queries.quality_scores(spark, folder).where("held_out")
+    judged = held_out.join(read_corpus(spark, folder, "labels"), "doc_id")
     assert judged.selectExpr("avg(int(predicted = quality))").first()[0] >= 0.97

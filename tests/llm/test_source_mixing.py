@@ -50,7 +50,8 @@ def test_the_mix_has_the_rows_in_slot_order(spark, schedule):
     docs = documents(spark, TEXTS, SOURCES).repartition(5)
     mix = mix_sources(docs, table(spark, WEIGHTS), block_bytes=10, resolution=20)
     assert mix.columns == docs.columns
-    assert [row.doc_id for row in mix.collect()] == [key for _, key in sorted((r.slot, r.doc_id) for r in schedule if r.in_mix)]
+    in_slot_order = sorted((row.slot, row.doc_id) for row in schedule if row.in_mix)
+    assert [row.doc_id for row in mix.collect()] == [key for _, key in in_slot_order]
 
 
 def test_a_hot_source_is_capped_and_tiny_ones_do_not_end_the_mix(spark):

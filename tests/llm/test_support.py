@@ -44,7 +44,8 @@ def test_descent_finds_the_minimum_and_warns_when_it_cannot(caplog):
 
 def test_the_row_kept_for_an_id_does_not_depend_on_order(spark):
     rows = [(1, "a"), (1, "b"), (1, None), (2, "c"), (None, "d")]
-    kept = [by_id(one_row_per_id(spark.createDataFrame(r, "doc_id long, row string")), "row") for r in (rows, rows[::-1])]
+    tables = [spark.createDataFrame(ordered, "doc_id long, row string") for ordered in (rows, rows[::-1])]
+    kept = [by_id(one_row_per_id(table), "row") for table in tables]
     assert kept[0] == kept[1] and set(kept[0]) == {1, 2}
 
 

@@ -12,7 +12,7 @@ from gridweek.llm.warc_records import format_record, parse_records
 from tests.llm.corpora import by_id, documents, prose, with_odd_texts
 
 # Made up for the test: a payload that looks like a record, and an address that tries to add a header.
-HTML = with_odd_texts([prose(random.Random(n), 80) for n in range(60)] + ["<p>same</p>"] * 30 + ["\r\n\r\nWARC/1.1\r\n"])
+HTML = with_odd_texts([prose(random.Random(n), 80) for n in range(60)] + ["<p>same"] * 30 + ["\r\n\r\nWARC/1.1\r\n"])
 URL = "CASE lang WHEN 'en' THEN concat('http://example.org/', doc_id % 7) WHEN 'de' THEN 'http://é\r\nPage-ID: 1' END"
 LAYOUT = WarcLayout(min_shards=5, max_file_bytes=5000)
 
@@ -48,7 +48,8 @@ def test_files_are_sorted_rolled_and_listed(spark, archive):
     files = contents(archive)
     ids = {name: [record[0] for record in parse_records(gzip.open(io.BytesIO(data)))] for name, data in files.items()}
     listed = by_id(archive.files(), "n_records", "n_bytes", "sha256", id_column="file")
-    assert listed == {name: (len(ids[name]), len(data), hashlib.sha256(data).hexdigest()) for name, data in files.items()}
+    checksums = {name: hashlib.sha256(data).hexdigest() for name, data in files.items()}
+    assert listed == {name: (len(ids[name]), len(data), checksums[name]) for name, data in files.items()}
     assert len(files) > LAYOUT.min_shards
     assert all(n_bytes <= LAYOUT.max_file_bytes or n_records == 1 for n_records, n_bytes, _ in listed.values())
     order = pages(spark, HTML).select("url", "page_id").dropna(subset="page_id").distinct().orderBy("url", "page_id")
