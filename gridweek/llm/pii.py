@@ -25,6 +25,8 @@ _LETTER_SHAPES = bytes.maketrans(
 )
 _OPENING = string.punctuation.replace("+", "").replace("(", "")
 _FEATURES_PER_SHAPE = 9
+# The words of a span from this place on share a label.
+_LAST_PLACE = 7
 
 
 def shape_features(shape: str) -> list[str]:
@@ -49,9 +51,12 @@ def shape_features(shape: str) -> list[str]:
 
 @dataclass(frozen=True)
 class PiiTagger:
-    """Labels each word of a line as outside, or as the beginning or inside of one of ``kinds``."""
+    """Gives each word of a line one of ``labels``: a kind and a place within its span. The first is for plain text.
 
-    kinds: tuple[str, ...]
+    With one label for all later words of a span, the best path could stay in it through text of an unfamiliar style.
+    """
+
+    labels: tuple[tuple[str, int], ...]
     features: dict[str, int]
     crf: Crf
 
@@ -65,19 +70,19 @@ class PiiTagger:
         complete = F.filter("spans", lambda span: span.kind.isNotNull() & (span.start < span.end))
         examples = labelled.where(F.length("text") > 0).select("text", complete.alias("spans"))
         rows = examples.orderBy(F.xxhash64("text", "spans")).limit(max_examples).collect()
-        kinds = tuple(sorted({span.kind for row in rows for span in row.spans or ()}))
+        labels = {("", 0): 0}
         lines = _Lines(Ragged.of(pa.array([row.text for row in rows] or [""], pa.string())))
         names = sorted({name for shape in lines.shapes for name in shape_features(shape)})
         features = {name: number for number, name in enumerate(names, start=1)}
 
-        labels = np.zeros(len(lines.tokens.values), np.int64)
+        truth = np.zeros(len(lines.tokens.values), np.int64)
         for number, row in enumerate(rows):
             starts, ends = lines.word_bounds(number)
             for span in row.spans or ():
                 touched = lines.words.offsets[number] + np.flatnonzero((starts < span.end) & (ends > span.start))
-                labels[touched] = 2 * kinds.index(span.kind) + 2
-                labels[touched[:1]] -= 1
-        return cls(kinds, features, Crf.fit(lines.chains(features), labels, 2 * len(kinds) + 1, penalty, max_steps))
+                for place, word in enumerate(touched):
+                    truth[word] = labels.setdefault((span.kind, min(place, _LAST_PLACE)), len(labels))
+        return cls(tuple(labels), features, Crf.fit(lines.chains(features), truth, len(labels), penalty, max_steps))
 
     def find(self, docs: DataFrame) -> DataFrame:
         """One row per input row: ``doc_id`` and its ``spans``, in code points, by start and then kind.
@@ -114,9 +119,10 @@ class PiiTagger:
 
     def _tagged(self, lines: "_Lines") -> Iterator[tuple[int, tuple[str, int, int]]]:
         """Each run of words that the model labels, as its text's row with kind, start and end."""
-        labels = self.crf.decode(lines.chains(self.features))
-        kinds = (labels + 1) // 2
-        continues = np.append((labels % 2 == 0) & (kinds == np.roll(kinds, 1)), False)
+        path = self.crf.decode(lines.chains(self.features))
+        names, kinds = np.unique([kind for kind, _ in self.labels], return_inverse=True)
+        kinds, is_later = kinds[path], np.array([place > 0 for _, place in self.labels])[path]
+        continues = np.append(is_later & (kinds == np.roll(kinds, 1)), False)
         continues[lines.tokens.offsets] = False
         firsts, lasts = np.flatnonzero((kinds > 0) & ~continues[:-1]), np.flatnonzero((kinds > 0) & ~continues[1:])
         offsets = lines.words.offsets
@@ -125,7 +131,7 @@ class PiiTagger:
             starts, ends = lines.word_bounds(row)
             for first, last in zip(firsts[runs[row] : runs[row + 1]], lasts[runs[row] : runs[row + 1]]):
                 bounds = int(starts[first - offsets[row]]), int(ends[last - offsets[row]])
-                yield row, (self.kinds[kinds[first] - 1], *bounds)
+                yield row, (str(names[kinds[first]]), *bounds)
 
 
 class _Lines:

@@ -109,6 +109,11 @@ def test_the_model_finds_held_out_spans(tagger):
     assert np.mean([a == b for a, b in zip(found, expected)]) >= 0.98
 
 
+def test_long_lines_in_an_unfamiliar_style_stay_clean(tagger):
+    line = prose(random.Random(2), 3000)
+    assert tagger.spans(pa.array([line, line.upper().replace(" ", "!! "), line.replace(" ", " | ")])) == [[]] * 3
+
+
 def test_every_row_is_answered_and_clean_texts_stay(spark, tagger):
     planted = "é " * 40_000 + "call (555) 010-9999.\nor a.1@example.org, 10.0.0.1"
     texts = with_odd_texts(["first", planted])
