@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gridweek.llm.crf import Chains, Crf
 from gridweek.llm.pii_patterns import KINDS, digits_of, is_card, is_octet, pattern_spans
+from gridweek.llm.support.frames import valid_texts
 from gridweek.llm.support.ragged import Ragged, map_chunks, offsets_of, row_sums
 from gridweek.llm.support.words import Words
 
@@ -91,7 +92,7 @@ class PiiTagger:
         punctuation around them, unless such matches cover them already. A null or empty text has none.
         """
         return map_chunks(
-            docs.select("doc_id", "text"),
+            valid_texts(docs),
             lambda chunk: (chunk["doc_id"], self.spans(chunk["text"])),
             f"doc_id long, spans {SPANS}",
         )
@@ -102,7 +103,7 @@ class PiiTagger:
         def redact(chunk: pa.RecordBatch) -> tuple:
             return chunk["doc_id"], list(map(_redacted, chunk["text"].to_pylist(), self.spans(chunk["text"])))
 
-        return map_chunks(docs.select("doc_id", "text"), redact, "doc_id long, text string")
+        return map_chunks(valid_texts(docs), redact, "doc_id long, text string")
 
     def spans(self, texts: pa.Array) -> list[list[tuple[str, int, int, bool]]]:
         """The spans of a batch of texts."""

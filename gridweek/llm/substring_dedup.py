@@ -43,7 +43,8 @@ def remove_repeated_passages(
     full_counters = blocks.answer(blocks.send(passes.sketch_windows), sketch.merge)
     suspects = blocks.receive(full_counters, 1, passes.suspect_windows, PARCEL)
     repeats = blocks.answer(suspects, _first_documents)
-    return blocks.receive(repeats, 2, passes.cut, "doc_id long, text string, n_words long, n_removed long")
+    cleaned = blocks.receive(repeats, 2, passes.cut, "doc_id long, text binary, n_words long, n_removed long")
+    return cleaned.withColumn("text", cleaned["text"].cast("string"))
 
 
 class _Windows:

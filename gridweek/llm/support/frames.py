@@ -30,6 +30,11 @@ class Scratch:
         return write_table(frame, self._folder / uuid.uuid4().hex)
 
 
+def valid_texts(docs: DataFrame) -> DataFrame:
+    """Just ``doc_id`` and ``text``, with U+FFFD for bytes that are no UTF-8. Spark lets those pass; Python does not."""
+    return docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
+
+
 def broadcast_if_small(narrow: DataFrame) -> DataFrame:
     """Count a written table of narrow rows, and have it broadcast if they are few. Otherwise its join shuffles."""
     return F.broadcast(narrow) if narrow.count() <= BROADCAST_ROWS else narrow

@@ -62,7 +62,7 @@ class WarcArchive:
         """
         spark = pages.sparkSession
         payload = F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload")
-        pages = one_row_per_id(pages, "page_id").select("url", "page_id", payload)
+        pages = one_row_per_id(pages, "page_id").select(F.make_valid_utf8("url").alias("url"), "page_id", payload)
         version = Version(begin_version(Location(spark, folder)), {"crawl_date": layout.crawl_date})
         with Scratch(spark, "warc") as scratch:
             digest = F.unhex(F.sha2("payload", 256)).alias("digest")

@@ -54,3 +54,10 @@ def test_result_equals_brute_force_whatever_the_sketch(spark, width, counters_pe
 )
 def test_small_tables(spark, texts, expected):
     assert by_id(remove_repeated_passages(documents(spark, texts), window_words=2), "text") == expected
+
+
+def test_bytes_that_are_no_utf8_are_kept_as_they_are(spark):
+    # Corrupted on purpose for the test.
+    docs = spark.range(2).selectExpr("id AS doc_id", "concat('a b ', string(x'FF'), id) AS text")
+    cleaned = remove_repeated_passages(docs, window_words=2).selectExpr("doc_id", "binary(text) AS left")
+    assert by_id(cleaned, "left") == {0: (b"a b \xff0",), 1: (b"\xff1",)}
