@@ -7,7 +7,6 @@ work of thousands of small steps. Only these sums, a few thousand numbers, ever
 
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import pairwise
 from statistics import NormalDist
 from typing import Self
 
