@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from gridweek.llm.quality_features import N_FEATURES, N_SUMMARIES, text_features
 from gridweek.llm.support.descent import minimize
 from gridweek.llm.support.frames import Scratch, one_row_per_id, without_ids
-from gridweek.llm.support.ordering import even_runs, run_of
 from gridweek.llm.support.ragged import Ragged, map_chunks
 from gridweek.storage.workspace import stage
 
@@ -76,8 +75,9 @@ class QualityClassifier:
     """Learns from ``labels`` of ``doc_id`` and ``quality``, where 1 is preferred to 0.
 
     Up to ``max_per_label`` documents of either label are paired ``pairings`` times. The threshold is the
-    ``reject_share`` quantile of all documents' strengths, to ``1 / quantiles``. Without a share, it is the
-    quantile that the most labels agree with. Equal strengths always fall on the same side.
+    ``reject_share`` quantile of all documents' strengths, read from a histogram whose bins are ``resolution``
+    wide. Without a share, it is the quantile that the most labels agree with. Equal strengths always fall on
+    the same side.
 
     Labels that are null, or name no document, are ignored; without both labels nothing is rejected. A null
     text scores as an empty one. Rows without an id are left out, and a repeated id counts once.
@@ -87,7 +87,7 @@ class QualityClassifier:
     accept_score: float = 0.7
     max_per_label: int = 5000
     pairings: int = 8
-    quantiles: int = 10_000
+    resolution: float = 0.001
 
     def score(self, docs: DataFrame, labels: DataFrame) -> DataFrame:
         """One row per document: ``doc_id``, ``strength``, ``score`` and whether it is ``accepted``.
@@ -108,7 +108,7 @@ class QualityClassifier:
             labels = scratch.stage(usable.join(docs.select("doc_id"), "doc_id", "left_semi"))
             ranker = Ranker.fit(docs, self._preferences(labels), self.max_per_label * self.pairings)
             strengths = stage(ranker.strengths(docs), "quality")
-            rival = self._threshold(strengths, labels, scratch) - math.log(self.accept_score / (1 - self.accept_score))
+            rival = self._threshold(strengths, labels) - math.log(self.accept_score / (1 - self.accept_score))
         scored = strengths.withColumn("score", 1 / (1 + F.exp(rival - F.col("strength"))))
         return scored.withColumn("accepted", F.col("score") >= self.accept_score)
 
@@ -124,21 +124,22 @@ class QualityClassifier:
         pairs = {"winner_id": good.take(places, mode="wrap"), "loser_id": bad.take(places + shifts, mode="wrap")}
         return labels.sparkSession.createDataFrame(pa.table({name: ids.reshape(-1) for name, ids in pairs.items()}))
 
-    def _threshold(self, strengths: DataFrame, labels: DataFrame, scratch: Scratch) -> float:
-        """The strength halfway between the last rejected document and the first accepted one."""
-        counts = strengths.groupBy("strength").agg(F.count("*").alias("weight"))
-        runs = scratch.stage(even_runs(counts, ["strength"], self.quantiles, scratch))
-        by_run = strengths.join(labels, "doc_id").groupBy(run_of(runs, "strength").alias("run"))
-        votes = runs.join(by_run.agg(F.expr("sum(1 - 2 * quality) AS against")), "run", "left")
-        table = sorted(votes.selectExpr("run", "first.strength", "last.strength", "nvl(against, 0)").collect())
-        if len(table) < 2:
-            return table[0][1] - 1.0 if table else 0.0
-        numbers, lowest, highest, against = np.array(table).T
+    def _threshold(self, strengths: DataFrame, labels: DataFrame) -> float:
+        """The strength halfway between the last rejected document and the first accepted one.
+
+        Features are bounded, so the bins depend on the weights and not on the size of the corpus.
+        """
+        votes = labels.groupBy("doc_id").agg(F.expr("sum(1 - 2 * quality) AS against"))
+        bins = strengths.join(votes, "doc_id", "left").groupBy(F.floor(F.col("strength") / self.resolution))
+        histogram = bins.agg(F.min("strength"), F.max("strength"), F.count("*"), F.zeroifnull(F.sum("against")))
+        _, lowest, highest, counts, against = np.array(sorted(histogram.collect())).reshape(-1, 5).T
+        if len(counts) < 2:
+            return float(lowest.sum()) - 1
         below, above = np.append(lowest[0] - 2, highest), np.append(lowest, highest[-1] + 2)
         if self.reject_share is None:
             cut = np.lexsort((above - below, np.append(0, np.cumsum(against))))[-1]
         else:
-            cut = np.searchsorted(numbers, round(self.reject_share * self.quantiles))
+            cut = np.abs(np.append(0, np.cumsum(counts)) / counts.sum() - self.reject_share).argmin()
         return float(below[cut] + above[cut]) / 2
 
 
