@@ -11,6 +11,7 @@ once, whatever the size of the corpus, and every block finds its slot by arithme
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridweek.functions.arrays import let
 from gridweek.llm.support.frames import Scratch, broadcast_if_small, one_row_per_id
 from gridweek.llm.support.ordering import running_totals
 from gridweek.llm.support.words import stored_size
@@ -19,20 +20,19 @@ from gridweek.storage.workspace import stage
 BLOCK_BYTES = 16_384
 RESOLUTION = 10_000
 
+# The state of the fold is the slots that each lane was ``given`` so far, so its next block is their number.
 _EARLIEST_RELEASED_DEADLINE = """
     array_min(transform(quotas, (quota, lane) -> struct(
-        if(state.served[lane] * period div quota <= slot,
-           ((state.served[lane] + 1) * period + quota - 1) div quota,
+        if(size(given[lane]) * period div quota <= slot,
+           ((size(given[lane]) + 1) * period + quota - 1) div quota,
            period + 1) AS deadline,
         lane AS lane))).lane"""
-_LANE_OF_EACH_SLOT = f"""
+_GIVE_TO_CHOSEN = "transform(given, (slots, lane) -> if(lane = chosen, concat(slots, array(slot)), slots))"
+_SLOTS_BY_LANE = f"""
     aggregate(
         sequence(0, period - 1),
-        struct(array_repeat(0L, size(quotas)) AS served, cast(array() AS array<int>) AS lanes),
-        (state, slot) -> transform(array({_EARLIEST_RELEASED_DEADLINE}), chosen -> struct(
-            transform(state.served, (blocks, lane) -> if(lane = chosen, blocks + 1, blocks)) AS served,
-            concat(state.lanes, array(chosen)) AS lanes))[0],
-        state -> state.lanes)"""
+        cast(array_repeat(array(), size(quotas)) AS array<array<long>>),
+        (given, slot) -> {let("chosen", _EARLIEST_RELEASED_DEADLINE, _GIVE_TO_CHOSEN)})"""
 
 
 def capped_weights(docs: DataFrame, max_ratio: float = 2.0) -> DataFrame:
@@ -116,8 +116,8 @@ def _one_period(lanes: DataFrame) -> DataFrame:
     quotas = lanes.groupBy("lane", "pooled").agg(F.expr("greatest(floor(round(sum(share), 6)), 1) AS quota"))
     in_lane_order = "sort_array(collect_list(struct(lane, quota))).quota AS quotas"
     together = quotas.selectExpr(in_lane_order, "sum(quota) AS period")
-    slots = together.where("period > 0").selectExpr("period", f"posexplode_outer({_LANE_OF_EACH_SLOT}) AS (slot, lane)")
-    return slots.groupBy("lane", "period").agg(F.sort_array(F.collect_list("slot")).alias("slots")).join(quotas, "lane")
+    slots = together.where("period > 0").selectExpr("period", f"posexplode_outer({_SLOTS_BY_LANE}) AS (lane, slots)")
+    return slots.join(quotas, "lane")
 
 
 def _source_key() -> Column:
