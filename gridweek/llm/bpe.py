@@ -1,6 +1,7 @@
 """Byte-level BPE encoding and decoding. Frequent words come from a lexicon, and the others are merged exactly."""
 
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import Self
 
 import numpy as np
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from gridweek.llm.bpe_lexicon import Lexicon
 from gridweek.llm.bpe_vocabulary import Vocabulary
 from gridweek.llm.bpe_words import split_words
+from gridweek.llm.support.frames import Scratch, valid_texts
 from gridweek.llm.support.ragged import Ragged, map_chunks, offsets_of
 from gridweek.storage.workspace import new_folder
 
@@ -37,8 +39,7 @@ class BytePairCodec:
             counts = words.to_binary().value_counts()
             return counts.filter(pc.less_equal(pc.binary_length(counts.field(0)), _MAX_LEXICON_WORD_BYTES)).flatten()
 
-        counts = map_chunks(_texts(docs), count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-        words = counts.orderBy(F.desc("n"), "word").limit(lexicon_words).toArrow()["word"].to_pylist()
+        words = _commonest(map_chunks(valid_texts(docs), count_words, "word binary, n long"), lexicon_words)
         ids = vocabulary.merge(Ragged.from_rows(words, np.uint8)).to_lists().to_pylist()
         entries = dict(zip(words, map(tuple, ids))) | {text: (number,) for text, number in vocabulary.specials.items()}
 
@@ -62,7 +63,7 @@ class BytePairCodec:
             return chunk["doc_id"], ids.lengths, ids.to_binary() if packed else ids.to_lists()
 
         fields = f"doc_id long, n_tokens long, ids {'binary' if packed else 'array<int>'}"
-        return map_chunks(_texts(docs), encode, fields)
+        return map_chunks(valid_texts(docs), encode, fields)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """One row per input row: ``doc_id``, ``ids`` in either form, and their ``text``, special tokens included.
@@ -100,5 +101,12 @@ def decode_ids(ids: Ragged, spellings: Ragged) -> list[str]:
     return [text.decode(errors="replace") for text in texts.to_binary().to_pylist()]
 
 
-def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
+def _commonest(partial_counts: DataFrame, n_words: int) -> list[bytes]:
+    """A histogram first tells how often a word must occur, so that not every task offers its own best words."""
+    with Scratch(partial_counts.sparkSession, "word-counts") as scratch:
+        counts = scratch.stage(partial_counts.groupBy("word").agg(F.sum("n").alias("n")))
+        octaves = sorted(counts.groupBy(F.length(F.bin("n")) - 1).count().collect(), reverse=True)
+        reached = zip(octaves, accumulate(n for _, n in octaves))
+        least = next((1 << octave for (octave, _), words in reached if words >= n_words), 1)
+        ranked = counts.where(F.col("n") >= least).orderBy(F.desc("n"), "word")
+        return ranked.limit(n_words).toArrow()["word"].to_pylist()
