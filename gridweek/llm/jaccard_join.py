@@ -18,11 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridweek.llm.exact_dedup import find_exact_duplicates
 from gridweek.llm.jaccard_tiles import Verifier, shingle_sets
 from gridweek.llm.partenum import PartEnum, Signatures
 from gridweek.llm.support.blocks import MAX_BLOCK_BYTES, Blocks, parcels_of
-from gridweek.llm.support.frames import Scratch, one_row_per_id, without_ids
+from gridweek.llm.support.frames import Scratch, one_row_per_id, with_group_totals, without_ids
 from gridweek.llm.support.ragged import Ragged, offsets_of, run_offsets
 from gridweek.storage.workspace import stage
 
@@ -82,7 +81,9 @@ class JaccardJoin:
     def _candidates(self, docs: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
         """The distinct texts with their candidate groups, and the copies. Only candidates keep their text."""
         docs = docs.select("doc_id", "text")
-        copies = find_exact_duplicates(docs, normalize=lambda text: text).where("NOT kept").select("doc_id", "keep_id")
+        digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest")
+        grouped = with_group_totals(scratch.stage(docs.select("doc_id", digest)), "digest")
+        copies = stage(grouped.where("doc_id > first_id").selectExpr("doc_id", "first_id AS keep_id"), "copies")
         blocks = Blocks.of(without_ids(docs, copies), self.max_block_bytes)
         key_bits = min(blocks.text_bytes.bit_length() + _SPARE_KEY_BITS, 63)
         passes = _Passes(self.shingle_words, PartEnum(self._verifier.threshold), key_bits, blocks.count)
