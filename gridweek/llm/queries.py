@@ -54,7 +54,7 @@ def personal_data_report(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's place in a mix in which no source weighs more than twice the average one."""
+    """Each document's place in a mix that weighs the sources by their size, with dominant ones capped."""
     docs = read_corpus(spark, folder)
     return schedule_sources(docs, capped_weights(docs))
 

@@ -35,10 +35,13 @@ _SLOTS_BY_LANE = f"""
         (given, slot) -> {let("chosen", _EARLIEST_RELEASED_DEADLINE, _GIVE_TO_CHOSEN)})"""
 
 
-def capped_weights(docs: DataFrame, max_ratio: float = 2.0) -> DataFrame:
-    """Weigh each ``source`` by its bytes, but none above ``max_ratio`` times the average source."""
+def capped_weights(docs: DataFrame, max_ratio: float = 2.0, safe_share: float = 0.1) -> DataFrame:
+    """Weigh each ``source`` by its bytes, but none above ``max_ratio`` times the average source.
+
+    Many tiny sources pull that average down, so the cap is never below ``safe_share`` of all bytes.
+    """
     sizes = stage(docs.groupBy("source").agg(F.sum(stored_size("text")).alias("size")), "source-sizes")
-    cap = sizes.agg(F.avg("size") * max_ratio).scalar()
+    cap = sizes.agg(F.greatest(F.avg("size") * max_ratio, F.sum("size") * safe_share)).scalar()
     return sizes.select("source", F.least(F.col("size").cast("double"), cap).alias("weight"))
 
 
@@ -47,8 +50,8 @@ def schedule_sources(
 ) -> DataFrame:
     """Place every document in the mix that ``weights``, a ``weight`` per ``source``, asks for.
 
-    A source's documents are shuffled by ``seed``, ties by id, and laid end to end. A document's row gives
-    the ``offset`` and ``block`` in which it starts, that block's ``release``, ``deadline`` and ``slot``, and
+    A source's documents are shuffled by ``seed``, ties by id, and laid end to end. None is split: its row
+    gives the ``offset`` and ``block`` in which it starts, that block's ``release``, ``deadline`` and ``slot``, and
     the ``target_share``: the weight rounded down to ``1 / resolution``, with the remainder spread over all.
     The mix ends when the first source runs dry, with the blocks that are released by then; ``in_mix`` is
     false for the surplus.

@@ -61,9 +61,9 @@ def test_a_hot_source_is_capped_and_tiny_ones_do_not_end_the_mix(spark):
     docs = documents(spark, texts, sources)
     found = by_id(schedule_sources(docs, capped_weights(docs)), "in_mix", "size")
     assert {sources[key] for key in texts if not found[key][0]} == {"hot"}
-    average = sum(size for _, size in found.values()) / len(set(sources.values()))
+    cap = 0.1 * sum(size for _, size in found.values())
     hot = sum(size for key, (in_mix, size) in found.items() if in_mix and sources[key] == "hot")
-    assert 2 * average - 50_000 < hot < 2 * average + 350_000
+    assert cap - 50_000 < hot < cap + 350_000
 
 
 def test_empty_table(spark):
