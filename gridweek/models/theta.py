@@ -2,7 +2,7 @@
 
 from gridweek.functions.arrays import let, mean, total
 from gridweek.functions.clock import HOURS_PER_WEEK
-from gridweek.functions.columns import double
+from gridweek.functions.columns import double, struct_of
 from gridweek.models.base import Model
 from gridweek.operators.long_gaps import CLOCK
 from gridweek.operators.panel import PAST_BY_HOUR, Panel
@@ -22,27 +22,37 @@ class Theta(Model):
     }
 
     def prepare(self, panel: Panel) -> Panel:
-        in_gaps = total(f"filter(repeated, hour -> hour.t % {SEASON} = hours[0])", "value.more * (target[value.t] - m)")
-        hour_mean = let(
-            "m",
-            mean("transform(hours, t -> get(target, t))"),
-            f"m + {in_gaps} / (size(hours) + (span - n_hours) / {SEASON})",
-        )
-        hour_means = f"transform({PAST_BY_HOUR}, hours -> {hour_mean})"
         adjusted = f"transform(target, (value, t) -> value - hour_means[t % {SEASON}])"
-        middle_of_repeats = f"value.clock + {HOURS_PER_WEEK // 2} * (value.more + 1)"
-        moment = f"""{total(f"transform(adjusted, (value, t) -> value * ({CLOCK} - (span - 1) / 2))")}
-            + {total("repeated", f"value.more * adjusted[value.t] * ({middle_of_repeats} - (span - 1) / 2)")}"""
-        # In a long gap the level has long settled into its cycle, so the week before gives the same start.
-        week = f"slice(adjusted, value.start + 1, {HOURS_PER_WEEK})"
-        settled = _smoothed(week, "adjusted[value.start]")
-        gap_errors = total("folds", f"value.weeks * {_smoothed(week, f'{settled}.level')}.squared_errors")
-        fit = f"""named_struct(
-            'level', last.level,
-            'rmse', sqrt(try_divide(last.squared_errors + {gap_errors}, span - 1)),
-            'trend', try_divide({moment}, (pow(span, 3) - span) / 12))"""
+        fit = struct_of(
+            level="last.level",
+            rmse=f"sqrt(try_divide(last.squared_errors + {_squared_errors_in_gaps()}, span - 1))",
+            trend=_trend(),
+        )
         fit = let("adjusted", adjusted, let("last", _smoothed("adjusted", "adjusted[0]"), fit))
-        return panel.add(hour_means=hour_means).add(theta_fit=fit)
+        return panel.add(hour_means=f"transform({PAST_BY_HOUR}, hours -> {_hour_mean()})").add(theta_fit=fit)
+
+
+def _hour_mean() -> str:
+    """The target's mean at the indexes ``hours``, and at the same time of day in long gaps."""
+    same_hour = f"filter(repeated, hour -> hour.t % {SEASON} = hours[0])"
+    in_gaps = total(same_hour, "value.more * (target[value.t] - packed)")
+    count = f"size(hours) + (span - n_hours) / {SEASON}"
+    return let("packed", mean("transform(hours, t -> get(target, t))"), f"packed + {in_gaps} / ({count})")
+
+
+def _trend() -> str:
+    """The least-squares slope of ``adjusted`` over the clock. The repeats of an hour count at their middle."""
+    middle = f"value.clock + {HOURS_PER_WEEK // 2} * (value.more + 1)"
+    packed = total(f"transform(adjusted, (value, t) -> value * ({CLOCK} - (span - 1) / 2))")
+    in_gaps = total("repeated", f"value.more * adjusted[value.t] * ({middle} - (span - 1) / 2)")
+    return f"try_divide({packed} + {in_gaps}, (pow(span, 3) - span) / 12)"
+
+
+def _squared_errors_in_gaps() -> str:
+    """The level forgets its start within a week, so every repeat of a week has the errors of its second run."""
+    week = f"slice(adjusted, value.start + 1, {HOURS_PER_WEEK})"
+    first_run = _smoothed(week, "adjusted[value.start]")
+    return total("folds", f"value.weeks * {_smoothed(week, f'{first_run}.level')}.squared_errors")
 
 
 def _smoothed(values: str, start: str) -> str:
