@@ -1,7 +1,8 @@
 """One Spark session and one sample data folder for all tests."""
 
+import inspect
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
@@ -15,6 +16,10 @@ from gridweek.storage.reports import Reports
 from tests.awkward import awkward_tables
 from tests.support import arrow_table
 
+# A test with one of these fixtures changes or watches the whole process, so it runs alone.
+_RUNS_ALONE = {"monkeypatch", "caplog", "capsys"}
+_OUTCOME = pytest.StashKey[Future]()
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -50,18 +55,30 @@ def reports(spark: SparkSession) -> Reports:
     return Reports(spark)
 
 
-@pytest.fixture(scope="module")
-def start_cases(request: pytest.FixtureRequest) -> Iterator[Callable]:
-    """Start ``work`` for every selected value of a test parameter, a few at a time, and give the futures.
+@pytest.fixture(scope="module", autouse=True)
+def side_by_side(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFactory) -> None:
+    """Run a module's selected Spark tests ahead, several at a time, and keep their outcomes.
 
     On inputs this small Spark mostly plans and compiles, which takes one core per query.
     """
-    pool = ThreadPoolExecutor(4)
-    cases = [item.callspec for item in request.session.items if item.path == request.path and hasattr(item, "callspec")]
 
-    def start(parameter: str, work: Callable) -> dict[object, Future]:
-        values = [case.params[parameter] for case in cases if parameter in case.params]
-        return {value: pool.submit(work, value) for value in values}
+    def argument(test: pytest.Function, name: str) -> object:
+        if hasattr(test, "callspec") and name in test.callspec.params:
+            return test.callspec.params[name]
+        if name == "tmp_path":
+            return tmp_path_factory.mktemp("test")
+        return Reports(request.getfixturevalue("spark")) if name == "reports" else request.getfixturevalue(name)
+
+    with ThreadPoolExecutor(6) as pool:
+        for test in request.session.items:
+            if test.path == request.path and "spark" in test.fixturenames and _RUNS_ALONE.isdisjoint(test.fixturenames):
+                arguments = [argument(test, name) for name in inspect.signature(test.function).parameters]
+                test.stash[_OUTCOME] = pool.submit(test.function, *arguments)
+
 
-    yield start
-    pool.shutdown(cancel_futures=True)
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """A test that ran ahead passes or raises as it did then."""
+    if _OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[_OUTCOME].result()
+    return True

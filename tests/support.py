@@ -136,8 +136,8 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
 
 def run_sql(folder: str, sql: str) -> pd.DataFrame:
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.sql(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for table in Path(folder).glob("*.parquet"):
+            database.sql(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return database.sql(sql).to_arrow_table().to_pandas()
 
 

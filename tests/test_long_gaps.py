@@ -47,14 +47,9 @@ def gapped_folder(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("gaps"), series_hours=delivered)
 
 
-@pytest.fixture(scope="module")
-def results(spark, gapped_folder, start_cases) -> dict:
-    return start_cases("query", lambda query: to_pandas(query(spark, gapped_folder)))
-
-
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_folded_gaps_give_what_every_hour_written_out_gives(gapped_folder, results, query):
-    assert_same_rows(results[query].result(), run_sql(gapped_folder, STATEMENTS[query]))
+def test_folded_gaps_give_what_every_hour_written_out_gives(spark, gapped_folder, query):
+    assert_same_rows(to_pandas(query(spark, gapped_folder)), run_sql(gapped_folder, STATEMENTS[query]))
 
 
 def test_a_stray_line_from_the_year_one_is_trained_on_in_little_memory(spark, tmp_path):

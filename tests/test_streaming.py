@@ -4,7 +4,6 @@ from datetime import datetime
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -55,25 +54,17 @@ def stopping_after_its_merge(job: StreamJob) -> StreamJob:
     return job
 
 
-@pytest.fixture(scope="module")
-def results(spark, sample_folder, tmp_path_factory, start_cases) -> dict:
-    folders = {job_type: tmp_path_factory.mktemp(job_type.__name__) for job_type in STATEMENTS}
-
-    def run_with_mishaps(job_type: type[StreamJob]) -> pd.DataFrame:
-        table = pq.read_table(f"{sample_folder}/{job_type.source}.parquet")
-        table = table.take(np.random.default_rng(0).permutation(len(table)))
-        folder, state = folders[job_type], str(folders[job_type] / "state")
-        deliver(job_type(spark, state), folder, table[: len(table) * 6 // 10])
-        with pytest.raises(StreamingQueryException, match="InterruptedError"):
-            deliver(stopping_after_its_merge(job_type(spark, state)), folder, table[len(table) // 2 :])
-        return to_pandas(job_type(spark, state).catch_up(str(folder)))
-
-    return start_cases("job_type", run_with_mishaps)
+@pytest.mark.parametrize("job_type", STATEMENTS)
+def test_disorder_repeats_and_a_stop_change_nothing(spark, sample_folder, tmp_path, job_type):
+    table = pq.read_table(f"{sample_folder}/{job_type.source}.parquet")
+    table, state = table.take(np.random.default_rng(0).permutation(len(table))), str(tmp_path / "state")
 
+    deliver(job_type(spark, state), tmp_path, table[: len(table) * 6 // 10])
+    with pytest.raises(StreamingQueryException, match="InterruptedError"):
+        deliver(stopping_after_its_merge(job_type(spark, state)), tmp_path, table[len(table) // 2 :])
+    result = to_pandas(job_type(spark, state).catch_up(str(tmp_path)))
 
-@pytest.mark.parametrize("job_type", STATEMENTS)
-def test_disorder_repeats_and_a_stop_change_nothing(sample_folder, results, job_type):
-    assert_same_rows(results[job_type].result(), run_sql(sample_folder, STATEMENTS[job_type]))
+    assert_same_rows(result, run_sql(sample_folder, STATEMENTS[job_type]))
 
 
 def test_a_page_that_lands_twice_is_rejected_once(spark, tmp_path):
