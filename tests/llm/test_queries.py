@@ -3,11 +3,11 @@
 import os
 from pathlib import Path
 
-import duckdb
 import pytest
 
 from gridweek.llm import queries, queries_sql
 from gridweek.llm.corpus import read_corpus
+from tests.support import assert_same_rows, run_sql, to_pandas
 
 STATED_IN_SQL = {
     queries.exact_duplicates: queries_sql.EXACT_DUPLICATES,
@@ -24,13 +24,7 @@ def folder() -> str:
 
 @pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
 def test_query_has_the_rows_of_its_sql(spark, folder, query):
-    with duckdb.connect() as database:
-        for table in ("documents", "embeddings"):
-            database.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
-        expected = database.sql(STATED_IN_SQL[query])
-        found = query(spark, folder)
-        assert found.columns == expected.columns
-        assert sorted(map(tuple, found.collect())) == sorted(expected.fetchall())
+    assert_same_rows(to_pandas(query(spark, folder)), run_sql(folder, STATED_IN_SQL[query]))
 
 
 def test_quality_is_predicted_for_the_held_out_documents(spark, folder):
