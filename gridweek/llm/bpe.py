@@ -51,19 +51,21 @@ class BytePairCodec:
         spark.sparkContext.addFile(file.uri)
         return cls(vocabulary, file.name)
 
-    def encode(self, docs: DataFrame, packed: bool = False) -> DataFrame:
+    def encode(self, docs: DataFrame, packed: bool = False, decoded: bool = False) -> DataFrame:
         """One row per input row: ``doc_id``, ``n_tokens`` and ``ids``.
 
-        The ids are an array, or if ``packed`` little-endian unsigned 32-bit integers in a binary. A special
-        token's text becomes its id. A null or empty text has no ids, and invalid UTF-8 counts as U+FFFD.
+        The ids are an array, or if ``packed`` little-endian unsigned 32-bit integers in a binary. ``decoded``
+        adds the ``text`` that ``decode`` makes of them, without the memory of a second Python worker per task.
+        A special token's text becomes its id. A null or empty text has no ids, and invalid UTF-8 counts as U+FFFD.
         """
 
-        def encode(chunk: pa.RecordBatch) -> tuple:
+        def encode(chunk: pa.RecordBatch) -> list:
             ids = encode_texts(chunk["text"], self.vocabulary, Lexicon.map_file(SparkFiles.get(self.lexicon_file)))
-            return chunk["doc_id"], ids.lengths, ids.to_binary() if packed else ids.to_lists()
+            columns = [chunk["doc_id"], ids.lengths, ids.to_binary() if packed else ids.to_lists()]
+            return [*columns, decode_ids(ids, self.vocabulary.spellings)] if decoded else columns
 
         fields = f"doc_id long, n_tokens long, ids {'binary' if packed else 'array<int>'}"
-        return map_chunks(valid_texts(docs), encode, fields)
+        return map_chunks(valid_texts(docs), encode, f"{fields}, text string" if decoded else fields)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """One row per input row: ``doc_id``, ``ids`` in either form, and their ``text``, special tokens included.

@@ -95,8 +95,8 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document and decode it again, and give digests of both."""
     docs = read_corpus(spark, folder)
     codec = BytePairCodec.compile(docs, tokenizer_file())
-    return codec.decode(codec.encode(docs, packed=True)).selectExpr(
-        "doc_id", "length(ids) div 4 AS n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(text, 256) AS decoded_sha256"
+    return codec.encode(docs, packed=True, decoded=True).selectExpr(
+        "doc_id", "n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(text, 256) AS decoded_sha256"
     )
 
 

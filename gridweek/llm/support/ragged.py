@@ -124,5 +124,7 @@ def map_chunks(rows: DataFrame, kernel: Callable[[pa.RecordBatch], Sequence], fi
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             yield pa.record_batch(list(kernel(chunk)), schema=schema)
+        # The worker lives on, idle, beside the next stages.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(apply, fields)

@@ -64,7 +64,9 @@ def test_other_kinds_of_tokenizer_are_refused():
 def test_every_row_makes_the_round_trip(spark, library, lexicon_words, packed):
     docs = documents(spark, with_odd_texts(tricky_texts(200)))
     codec = BytePairCodec.compile(docs, tokenizer_file(), lexicon_words)
-    for given, found in zip(docs.collect(), codec.decode(codec.encode(docs, packed)).collect(), strict=True):
+    decoded = codec.decode(codec.encode(docs, packed)).collect()
+    assert codec.encode(docs, packed, decoded=True).drop("n_tokens").collect() == decoded
+    for given, found in zip(docs.collect(), decoded, strict=True):
         ids = np.frombuffer(found.ids, "<u4").tolist() if packed else found.ids
         assert ids == library.encode(given.text or "", add_special_tokens=False).ids
         assert (found.doc_id, found.text) == (given.doc_id, given.text or "")
