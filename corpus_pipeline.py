@@ -33,16 +33,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources by size, none above twice the average; what a source has beyond its share goes."""
+    """Interleave the sources by their size, with dominant ones capped. What a source has beyond its share goes."""
     return mix_sources(docs, capped_weights(docs))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, with a digest of the text that they decode to."""
-    codec = BytePairCodec.compile(docs, tokenizer_file())
-    return codec.decode(codec.encode(docs)).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.sha2("text", 256).alias("decoded_sha256")
-    )
+    tokens = BytePairCodec.compile(docs, tokenizer_file()).encode(docs, decoded=True)
+    return tokens.select("doc_id", "n_tokens", "ids", F.sha2("text", 256).alias("decoded_sha256"))
 
 
 STAGES = [
