@@ -26,13 +26,14 @@ class CountMin:
         runs = run_offsets(touched)
         return np.stack([touched[runs[:-1]], np.minimum(np.diff(runs), self.limit).astype(np.uint64)])
 
-    def merge(self, sketches: list[np.ndarray]) -> list[np.ndarray]:
-        """Add up one stretch of many sketches, and give for each those of its counters that are now full."""
-        first = min(counters[0] for counters, _ in sketches)
-        merged = np.zeros(max(counters[-1] for counters, _ in sketches) - first + 1, np.uint8)
-        for counters, values in sketches:
-            merged[counters - first] = np.minimum(merged[counters - first] + values, self.limit)
-        return [sketch[:1, merged[sketch[0] - first] == self.limit] for sketch in sketches]
+    def merge(self, sketches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Add up one stretch of many sketches, laid end to end: where their now full counters lie, and those."""
+        counters, values = sketches
+        places = (counters - counters.min()).view(np.int64)
+        merged = np.zeros(places.max() + 1, np.uint32)
+        np.add.at(merged, places, values.astype(np.uint32))
+        full = np.flatnonzero(merged[places] >= self.limit)
+        return full, sketches[:1, full]
 
     def reaching_limit(self, keys: np.ndarray, full: np.ndarray) -> np.ndarray:
         """The positions of the keys whose estimate reaches the limit, given the full counters in rising order."""

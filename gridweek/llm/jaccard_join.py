@@ -10,7 +10,6 @@
 
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 
 from gridweek.llm.jaccard_tiles import Verifier, shingle_sets
 from gridweek.llm.partenum import PartEnum, Signatures
-from gridweek.llm.support.blocks import MAX_BLOCK_BYTES, Blocks, parcels_of
+from gridweek.llm.support.blocks import MAX_BLOCK_BYTES, Blocks
 from gridweek.llm.support.frames import Scratch, one_row_per_id, with_group_totals, without_ids
 from gridweek.llm.support.ragged import Ragged, offsets_of, run_offsets
 from gridweek.storage.workspace import stage
@@ -86,10 +85,11 @@ class JaccardJoin:
         copies = stage(grouped.where("doc_id > first_id").selectExpr("doc_id", "first_id AS keep_id"), "copies")
         blocks = Blocks.of(without_ids(docs, copies), self.max_block_bytes)
         key_bits = min(blocks.text_bytes.bit_length() + _SPARE_KEY_BITS, 63)
-        passes = _Passes(self.shingle_words, PartEnum(self._verifier.threshold), key_bits, blocks.count)
-        shared = blocks.answer(blocks.send(passes.count_signatures), _shared_signatures)
+        passes = _Passes(self.shingle_words, PartEnum(self._verifier.threshold), key_bits)
+        signatures = blocks.ask(passes.count_signatures, n_keys=1 << key_bits)
+        shared = blocks.answer(signatures, _shared_signatures, n_columns=3)
         fields = "doc_id long, n_shingles long, groups array<long>, text string"
-        return scratch.stage(blocks.receive(shared, 3, passes.choose_groups, fields)), copies
+        return scratch.stage(blocks.finish(shared, passes.choose_groups, fields)), copies
 
 
 @dataclass(frozen=True)
@@ -97,16 +97,15 @@ class _Passes:
     shingle_words: int
     scheme: PartEnum
     key_bits: int
-    n_shards: int
 
-    def count_signatures(self, block: int, docs: pa.Table) -> list:
+    def count_signatures(self, block: int, docs: pa.Table) -> np.ndarray:
         """Each distinct signature of the block with its count and first holder, named by block and row."""
         signatures = self.scheme.sign(shingle_sets(docs["text"], self.shingle_words))
         groups, _ = np.nonzero(signatures.filled)
         holders = (block << 32) + signatures.sets[signatures.entries][groups]
         keys = self._keys(signatures)[signatures.filled]
         totals, _ = _totals(keys, np.ones_like(keys), holders.view(np.uint64))
-        return parcels_of(block, totals, (1 << self.key_bits) // self.n_shards + 1)
+        return totals
 
     def choose_groups(self, _block: int, docs: pa.Table, shared: np.ndarray) -> tuple:
         sets = shingle_sets(docs["text"], self.shingle_words)
@@ -139,12 +138,11 @@ def _totals(keys: np.ndarray, counts: np.ndarray, holders: np.ndarray) -> tuple[
     return np.stack(totals), places
 
 
-def _shared_signatures(parcels: list[np.ndarray]) -> list[np.ndarray]:
+def _shared_signatures(signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Tell each block the count and first holder of those of its signatures that occur more than once."""
-    totals, places = _totals(*np.hstack(parcels))
-    is_shared = totals[1] > 1
-    asked = (places[start:end] for start, end in pairwise(offsets_of([parcel.shape[1] for parcel in parcels])))
-    return [totals[:, own[is_shared[own]]] for own in asked]
+    totals, places = _totals(*signatures)
+    shared = np.flatnonzero(totals[1, places] > 1)
+    return shared, totals[:, places[shared]]
 
 
 def _distinct_per_row(rows: np.ndarray, values: np.ndarray, n_rows: int) -> Ragged:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gridweek.llm.count_min import CountMin
-from gridweek.llm.support.blocks import MAX_BLOCK_BYTES, PARCEL, Blocks, parcels_of
+from gridweek.llm.support.blocks import MAX_BLOCK_BYTES, Blocks
 from gridweek.llm.support.frames import one_row_per_id
 from gridweek.llm.support.ragged import Ragged, offsets_of, row_sums, run_offsets
 from gridweek.llm.support.words import Words, window_hashes, window_starts
@@ -39,11 +39,12 @@ def remove_repeated_passages(
     """
     blocks = Blocks.of(one_row_per_id(docs), max_block_bytes)
     sketch = CountMin(sketch_depth, math.ceil(blocks.text_bytes * counters_per_byte))
-    passes = _Passes(window_words, sketch, blocks.count)
-    full_counters = blocks.answer(blocks.send(passes.sketch_windows), sketch.merge)
-    suspects = blocks.receive(full_counters, 1, passes.suspect_windows, PARCEL)
-    repeats = blocks.answer(suspects, _first_documents)
-    cleaned = blocks.receive(repeats, 2, passes.cut, "doc_id long, text binary, n_words long, n_removed long")
+    passes = _Passes(window_words, sketch)
+    counters = blocks.ask(passes.sketch_windows, n_keys=sketch.depth * sketch.width)
+    full_counters = blocks.answer(counters, sketch.merge, n_columns=1)
+    suspects = blocks.ask_again(full_counters, passes.suspect_windows, n_keys=2**64)
+    repeats = blocks.answer(suspects, _first_documents, n_columns=2)
+    cleaned = blocks.finish(repeats, passes.cut, "doc_id long, text binary, n_words long, n_removed long")
     return cleaned.withColumn("text", cleaned["text"].cast("string"))
 
 
@@ -68,20 +69,18 @@ class _Windows:
 class _Passes:
     width: int
     sketch: CountMin
-    n_shards: int
 
-    def sketch_windows(self, block: int, docs: pa.Table) -> list:
-        counters = self.sketch.sketch(_Windows(docs, self.width).fingerprints(0))
-        return parcels_of(block, counters, self.sketch.depth * self.sketch.width // self.n_shards + 1)
+    def sketch_windows(self, _block: int, docs: pa.Table) -> np.ndarray:
+        return self.sketch.sketch(_Windows(docs, self.width).fingerprints(0))
 
-    def suspect_windows(self, block: int, docs: pa.Table, full_counters: np.ndarray) -> list:
+    def suspect_windows(self, _block: int, docs: pa.Table, full_counters: np.ndarray) -> np.ndarray:
         """Each distinct suspect once: its fingerprint, first document and number, and whether later ones have it."""
         windows = _Windows(docs, self.width)
         high, low, ids = windows.fingerprints(0), windows.fingerprints(1), windows.doc_ids.view(np.uint64)
         suspects, runs = _grouped(self.sketch.reaching_limit(high, full_counters[0]), high, low)
         first, last = suspects[runs[:-1]], suspects[runs[1:] - 1]
         tag = (2 * first + (ids[first] != ids[last])).astype(np.uint64)
-        return parcels_of(block, np.stack([high[first], low[first], ids[first], tag]), (2**64 - 1) // self.n_shards)
+        return np.stack([high[first], low[first], ids[first], tag])
 
     def cut(self, _block: int, docs: pa.Table, repeats: np.ndarray) -> tuple:
         windows = _Windows(docs, self.width)
@@ -98,17 +97,15 @@ class _Passes:
         return docs["doc_id"], left, np.diff(words.offsets), row_sums(removed, words.offsets)
 
 
-def _first_documents(parcels: list[np.ndarray]) -> list[np.ndarray]:
+def _first_documents(suspects: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Tell each block the number and the first document of those of its suspects that several documents have."""
-    high, low, ids, tags = np.hstack(parcels)
+    high, low, ids, tags = suspects
     order, runs = _grouped(np.arange(len(high)), high, low)
     first_ids = np.empty_like(ids)
     first_ids[order] = np.repeat(np.minimum.reduceat(ids.view(np.int64)[order], runs[:-1]), np.diff(runs))
     numbers, shared_in_block = np.divmod(tags, np.uint64(2))
     to_cut = np.flatnonzero((first_ids != ids) | (shared_in_block == 1))
-    offsets = offsets_of([parcel.shape[1] for parcel in parcels])
-    answers = np.split(np.stack([numbers[to_cut], first_ids[to_cut]]), np.searchsorted(to_cut, offsets[1:-1]), axis=1)
-    return [answer[:, np.argsort(answer[0])] for answer in answers]
+    return to_cut, np.stack([numbers[to_cut], first_ids[to_cut]])
 
 
 def _grouped(positions: np.ndarray, high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,15 +1,14 @@
 """Corpus-wide counts of keys that are about as many as the words, such as windows and signatures.
 
-The texts are shuffled once, into blocks. A block reduces its own keys and sends each shard of the key
-space one parcel: a row with those keys, sorted and compressed. A shard adds its parcels up and answers
-each block about the keys that turned out to matter. So a key that occurs a billion times costs one entry
-per block, no table of all keys is broadcast, and an entry takes a few bytes where a row takes dozens.
+The texts are shuffled once, into blocks. A block reduces its own keys and sends them, in parcels, to the
+shards of the key space. A shard adds up what it gets, and answers each block about the keys that turned out
+to matter. So a key that occurs a billion times costs one entry per block, no table of all keys is broadcast,
+and an entry takes a few bytes where a row takes dozens.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import Self
 
 import numpy as np
@@ -17,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridweek.llm.support.ragged import arrow_schema, run_offsets
+from gridweek.llm.support.parcels import PARCEL, Route
+from gridweek.llm.support.ragged import arrow_schema
 from gridweek.llm.support.words import stored_size
 
-PARCEL = "sender long, receiver long, n_columns int, n_entries int, payload binary"
 # A task needs about 30 times a block's size in memory.
 MAX_BLOCK_BYTES = 64 << 20
 _MIN_BLOCK_BYTES = 3 << 20
@@ -28,79 +27,93 @@ _TEXT_BYTES_PER_PARCEL = 1024
 _BLOCKS_PER_TASK = 8
 
 
+@dataclass(frozen=True)
+class Answers:
+    """The parcels that the shards send back to the blocks, whose entries have ``n_columns`` numbers."""
+
+    parcels: DataFrame
+    n_columns: int
+
+
 @dataclass(frozen=True)
 class Blocks:
-    """Documents dealt into ``count`` blocks by a hash of their id, so that copies spread like any others."""
+    """Documents dealt into ``count`` blocks by a hash of their id, so that copies spread like any others.
+
+    There are as many shards as blocks. A kernel gets a block's number, and its documents in id order.
+    """
 
     rows: DataFrame
     count: int
     text_bytes: int
     tasks: int
+    route: Route
 
     @classmethod
     def of(cls, docs: DataFrame, max_block_bytes: int = MAX_BLOCK_BYTES) -> Self:
-        """Blocks grow with the square root of the corpus, up to ``max_block_bytes``, to keep parcels filled."""
         text_bytes = docs.agg(F.sum(stored_size("text"))).first()[0] or 1
-        block_bytes = max(_MIN_BLOCK_BYTES, math.isqrt(text_bytes * _TEXT_BYTES_PER_PARCEL))
-        count = math.ceil(text_bytes / min(block_bytes, max_block_bytes))
+        count, route = block_layout(text_bytes, max_block_bytes)
         tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), count // _BLOCKS_PER_TASK)
         rows = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(count)).alias("block"), "doc_id", "text")
-        return cls(rows.repartition(tasks, "block"), count, text_bytes, tasks)
+        return cls(rows.repartition(tasks, "block"), count, text_bytes, tasks, route)
 
-    def send(self, kernel: Callable[[int, pa.Table], Sequence]) -> DataFrame:
-        """The parcels that ``kernel`` makes of each block's number and documents, which come in id order."""
-        schema = arrow_schema(PARCEL)
+    def ask(self, kernel: Callable[[int, pa.Table], np.ndarray], n_keys: int) -> DataFrame:
+        """Send the shards the entries that ``kernel`` makes of each block. Their keys rise, below ``n_keys``."""
+        pack = self._packer(n_keys)
 
         def apply(key, docs):
-            return pa.table(list(kernel(key[0].as_py(), docs.sort_by("doc_id"))), schema=schema)
+            return pack(key[0].as_py(), kernel(key[0].as_py(), docs.sort_by("doc_id")))
 
         return self.rows.groupBy("block").applyInArrow(apply, PARCEL)
 
-    def answer(self, parcels: DataFrame, kernel: Callable[[list[np.ndarray]], Iterable[np.ndarray]]) -> DataFrame:
-        """The shards' answers. ``kernel`` gets the entries of each parcel of a shard, and gives entries for each."""
-        schema = arrow_schema(PARCEL)
+    def ask_again(
+        self, answers: Answers, kernel: Callable[[int, pa.Table, np.ndarray], np.ndarray], n_keys: int
+    ) -> DataFrame:
+        """Like ``ask``, with a kernel that also gets all entries that its block was answered."""
+        pack = self._packer(n_keys)
+        return self._with_answers(answers, lambda block, *inputs: pack(block, kernel(block, *inputs)), PARCEL)
+
+    def answer(
+        self, questions: DataFrame, kernel: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]], n_columns: int
+    ) -> Answers:
+        """``kernel`` gets all entries of a shard, and gives the positions that it answers and an entry for each."""
+        route = self.route
 
         def apply(key, received):
-            answers = zip(received["sender"].to_pylist(), kernel(list(_unpack(received))))
-            return pa.table(_pack(key[0].as_py(), answers), schema=schema)
+            senders, entries = route.unpack(received)
+            answered, answers = kernel(entries)
+            order = np.lexsort((answers[0], senders[answered]))
+            return route.pack(key[0].as_py(), senders[answered[order]], answers[:, order])
 
-        return parcels.repartition(self.tasks, "receiver").groupBy("receiver").applyInArrow(apply, PARCEL)
+        shards = route.relayed(questions, self.tasks).repartition(self.tasks, "receiver").groupBy("receiver")
+        return Answers(route.relayed(shards.applyInArrow(apply, PARCEL), self.tasks), n_columns)
 
-    def receive(
-        self, answers: DataFrame, n_columns: int, kernel: Callable[[int, pa.Table, np.ndarray], Sequence], fields: str
+    def finish(
+        self, answers: Answers, kernel: Callable[[int, pa.Table, np.ndarray], Sequence], fields: str
     ) -> DataFrame:
-        """Apply ``kernel`` to each block's number, its documents and all entries that it was answered."""
+        """Have ``kernel`` turn each block, and all entries that it was answered, into an array per field."""
         schema = arrow_schema(fields)
+        return self._with_answers(answers, lambda *inputs: pa.table(list(kernel(*inputs)), schema=schema), fields)
 
-        def apply(key, docs, received):
-            entries = np.hstack([np.empty((n_columns, 0), np.uint64), *_unpack(received.sort_by("sender"))])
-            return pa.table(list(kernel(key[0].as_py(), docs.sort_by("doc_id"), entries)), schema=schema)
+    def _packer(self, n_keys: int) -> Callable[[int, np.ndarray], pa.Table]:
+        route, last_shard, keys_per_shard = self.route, self.count - 1, max((n_keys - 1) // self.count, 1)
+        return lambda block, entries: route.pack(block, np.minimum(entries[0] // keys_per_shard, last_shard), entries)
 
-        return self.rows.groupBy("block").cogroup(answers.groupBy("receiver")).applyInArrow(apply, fields)
+    def _with_answers(self, answers: Answers, kernel: Callable[..., pa.Table], fields: str) -> DataFrame:
+        route, nothing = self.route, np.empty((answers.n_columns, 0), np.uint64)
 
+        def apply(key, docs, received):
+            entries = route.unpack(received)[1] if received.num_rows else nothing
+            return kernel(key[0].as_py(), docs.sort_by("doc_id"), entries)
 
-def parcels_of(block: int, entries: np.ndarray, keys_per_shard: int) -> list[list]:
-    """Cut entries into a parcel per shard. They are rows of unsigned 64-bit columns, the first a rising key."""
-    shards = entries[0] // np.uint64(keys_per_shard)
-    return _pack(block, ((int(shards[start]), entries[:, start:end]) for start, end in pairwise(run_offsets(shards))))
-
+        return self.rows.groupBy("block").cogroup(answers.parcels.groupBy("receiver")).applyInArrow(apply, fields)
 
-def _pack(sender: int, parcels: Iterable[tuple[int, np.ndarray]]) -> list[list]:
-    """Keys are stored as gaps and all numbers byte plane by byte plane, so unused high bytes cost nothing."""
-    rows = []
-    for receiver, entries in parcels:
-        if entries.size:
-            gaps = np.array(entries, "<u8", order="C")
-            gaps[0, 1:] -= entries[0, :-1]
-            planes = np.ascontiguousarray(gaps.reshape(-1, 1).view(np.uint8).T)
-            rows.append((sender, receiver, *entries.shape, pa.compress(planes, "zstd", asbytes=True)))
-    return [[row[field] for row in rows] for field in range(5)]
 
+def block_layout(text_bytes: int, max_block_bytes: int = MAX_BLOCK_BYTES) -> tuple[int, Route]:
+    """The number of blocks for a corpus, and the route that keeps their parcels filled.
 
-def _unpack(parcels: pa.Table) -> Iterator[np.ndarray]:
-    for parcel in parcels.select(["n_columns", "n_entries", "payload"]).to_pylist():
-        shape = parcel["n_columns"], parcel["n_entries"]
-        planes = np.frombuffer(pa.decompress(parcel["payload"], 8 * math.prod(shape), "zstd"), np.uint8)
-        entries = np.stack(planes.reshape(8, -1), axis=1).view("<u8").reshape(shape)
-        np.cumsum(entries[0], out=entries[0])
-        yield entries
+    Blocks grow with the square root of the corpus. Where ``max_block_bytes`` stops that, by default at
+    4 TiB, direct parcels would thin out, so from there on they go through relays.
+    """
+    block_bytes = math.isqrt(text_bytes * _TEXT_BYTES_PER_PARCEL)
+    count = math.ceil(text_bytes / min(max(block_bytes, _MIN_BLOCK_BYTES), max_block_bytes))
+    return count, Route(math.isqrt(count) if block_bytes > max_block_bytes else 1)

@@ -24,20 +24,25 @@ def test_merged_sketches_lose_no_repeat_and_pass_few_others():
     generator, sketch = np.random.default_rng(0), CountMin(depth=2, width=60_000)
     partitions = [generator.integers(0, 50_000, 2500).astype(np.uint64) * np.uint64(1 << 40) for _ in range(4)]
     counts = Counter(np.concatenate(partitions).tolist())
-    for keys, (full,) in zip(partitions, sketch.merge([sketch.sketch(keys) for keys in partitions])):
+    sketches = [sketch.sketch(keys) for keys in partitions]
+    answered, (full_counters,) = sketch.merge(np.hstack(sketches))
+    owners = np.repeat(range(4), [counters.size for counters, _ in sketches])[answered]
+    for number, keys in enumerate(partitions):
+        full = full_counters[owners == number]
         repeated = {place for place, key in enumerate(keys.tolist()) if counts[key] > 1}
         passed = set(sketch.reaching_limit(keys, full).tolist())
         assert repeated <= passed and len(passed - repeated) < 0.05 * len(keys)
 
 
+@pytest.mark.parametrize("max_block_bytes", [100_000, 4_000], ids=["direct", "relayed"])
 @pytest.mark.parametrize(("width", "counters_per_byte"), [(13, 1.0), (3, 1e-5)])
-def test_result_equals_brute_force_whatever_the_sketch(spark, width, counters_per_byte):
+def test_result_equals_brute_force_whatever_the_sketch(spark, width, counters_per_byte, max_block_bytes):
     generator = random.Random(1)
     passages = [prose(generator, length) for length in (12, 13, 14, 60, 200)]
     texts = [f"{prose(generator, n % 20)}\n{generator.choice(passages)} {prose(generator, n % 3)}" for n in range(150)]
     texts += [edited(generator, passages[-1], 4) for _ in range(10)]
     texts = with_odd_texts([*texts, "la " * 40, "la " * 13, "la " * 12, f"{prose(generator, 20)} " * 2])
-    cleaned = remove_repeated_passages(documents(spark, texts), width, 2, counters_per_byte, max_block_bytes=100_000)
+    cleaned = remove_repeated_passages(documents(spark, texts), width, 2, counters_per_byte, max_block_bytes)
     found = by_id(cleaned, "text", "n_words", "n_removed")
     assert {key: (words_of(text), *counts) for key, (text, *counts) in found.items()} == brute_force(texts, width)
     assert all(text == (texts[key] or "") for key, (text, _, n_removed) in found.items() if not n_removed)
