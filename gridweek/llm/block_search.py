@@ -4,6 +4,9 @@ Vectors are cut into blocks of neighbouring ids. A term is a dimension with a si
 term's largest value, which bounds every score in it. A query takes the blocks by falling bound, scores each
 from its forward index, and stops once the bound is below its k-th best score. How much that skips depends
 on how alike neighbours are; the result never does.
+
+A query first searches the segment of its own id. Its k-th score there is the floor with which it enters all
+other segments, so that those skip blocks from the start and return only hits that can still count.
 """
 
 import math
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 
 from gridweek.llm.support.frames import one_row_per_id
 from gridweek.llm.support.ragged import Ragged, arrow_schema, ranges
+from gridweek.storage.workspace import stage
 
 _HITS = "query_id long, hits array<struct<vec_id: long, score: long>>"
 _NO_SCORE = -np.iinfo(np.int64).max
@@ -44,19 +48,30 @@ def search_top_k(
     the smaller id. A task gets one segment of vectors and one batch of queries, so neither side is broadcast.
 
     A vector that is null or holds a null takes no part, and a short one counts as padded with zeros. Rows
-    without an id are left out, and a repeated id counts once. Scores that might not fit 64 bits raise an error.
+    without an id are left out, and a repeated id counts once. Other columns are ignored, and an empty table
+    gives no rows. Scores that might not fit 64 bits raise an error.
     """
     vectors, queries = _usable(vectors), _usable(queries)
-    segments = max(math.ceil(vectors.count() / segment_rows), 1)
-    batches = max(math.ceil(queries.count() / batch_rows), 1)
-    vectors = vectors.selectExpr(
-        "*",
-        f"pmod(xxhash64(vec_id div {_IDS_PER_RANGE}), {segments}) AS segment",
-        f"explode(sequence(0L, {batches - 1})) AS batch",
-    )
-    queries = queries.selectExpr(
-        "*", f"explode(sequence(0L, {segments - 1})) AS segment", f"pmod(xxhash64(vec_id), {batches}) AS batch"
+    segments, batches = max(math.ceil(vectors.count() / segment_rows), 1), queries.count() // batch_rows + 1
+    home = F.expr(f"pmod(xxhash64(vec_id div {_IDS_PER_RANGE}), {segments})")
+    vectors = vectors.withColumn("segment", home)
+
+    at_home = queries.withColumns({"segment": home, "floor": F.lit(_NO_SCORE)})
+    near = stage(_search_tiles(vectors, at_home, math.ceil(batches / segments), k, block_rows), "near-hits")
+    kth_score = F.coalesce(F.get("hits", k - 1)["score"], F.lit(_NO_SCORE))
+    floors = near.select(F.col("query_id").alias("vec_id"), kth_score.alias("floor"))
+    everywhere = queries.join(floors, "vec_id", "left").selectExpr(
+        "*", f"explode(sequence(0L, {segments - 1})) AS segment"
     )
+    far = _search_tiles(vectors, everywhere.where(F.col("segment") != home), batches, k, block_rows)
+
+    hits = near.union(far).select("query_id", F.inline("hits"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+def _search_tiles(vectors: DataFrame, queries: DataFrame, batches: int, k: int, block_rows: int) -> DataFrame:
+    """For each row of ``queries``, the best hits in its ``segment`` that reach its ``floor``, best first."""
     schema = arrow_schema(_HITS)
 
     def search_segment(segment, batch):
@@ -66,16 +81,17 @@ def search_top_k(
         rows, asked = Ragged.of(segment["vector"]), Ragged.of(batch["vector"])
         width = max(rows.lengths.max(), asked.lengths.max(), 1)
         index = BlockIndex.build(segment["vec_id"].to_numpy(), _matrix(rows, width), block_rows)
-        ids, scores, _ = index.search(batch["vec_id"].to_numpy(), _matrix(asked, width), k)
+        floors = batch["floor"].fill_null(_NO_SCORE).to_numpy()
+        ids, scores, _ = index.search(batch["vec_id"].to_numpy(), _matrix(asked, width), k, floors)
         found = scores != _NO_SCORE
         hits = pa.StructArray.from_arrays([ids[found], scores[found]], ["vec_id", "score"])
         ends = pa.array(np.append(0, found.sum(axis=1).cumsum()), pa.int32())
         return pa.table([batch["vec_id"], pa.ListArray.from_arrays(ends, hits)], schema=schema)
 
-    tiles = vectors.groupBy("segment", "batch").cogroup(queries.groupBy("segment", "batch"))
-    hits = tiles.applyInArrow(search_segment, _HITS).select("query_id", F.inline("hits"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    tile = "segment", "batch"
+    vectors = vectors.selectExpr("*", f"explode(sequence(0L, {batches - 1})) AS batch")
+    queries = queries.selectExpr("*", f"pmod(xxhash64(vec_id), {batches}) AS batch")
+    return vectors.groupBy(*tile).cogroup(queries.groupBy(*tile)).applyInArrow(search_segment, _HITS)
 
 
 @dataclass(frozen=True)
@@ -94,30 +110,34 @@ class BlockIndex:
         forward = vectors[rows]
         return cls(ids[rows], forward, slots < len(ids), np.hstack([forward.max(axis=1), -forward.min(axis=1)]))
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
-        """The best ids and scores of all queries, which advance in step, and how many blocks they scored."""
+    def search(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, floors: np.ndarray | int = _NO_SCORE
+    ) -> tuple[np.ndarray, np.ndarray, int]:
+        """Each query's best ids and scores from its floor up, and how many blocks were scored. All advance in step."""
         if (np.abs(queries, dtype=float) @ np.abs(self.forward).max(axis=(0, 1))).max() >= 2.0**62:
             raise OverflowError("Inner products may not fit 64 bits: quantize the vectors more coarsely")
         bounds = np.maximum(np.hstack([queries, -queries]), 0) @ self.term_maxima.T
         best_ids, best_scores = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), _NO_SCORE)
-        active, scored = np.arange(len(queries)), 0
+        active, needed, scored = np.arange(len(queries)), np.full(len(queries), floors), 0
         for next_blocks in np.argsort(-bounds, axis=1).T:
             # A bound equal to the k-th score can still hide a tie with a smaller id.
-            active = active[bounds[active, next_blocks[active]] >= best_scores[active, -1]]
+            active = active[bounds[active, next_blocks[active]] >= needed[active]]
             if not len(active):
                 break
             blocks = next_blocks[active]
             ids, scores = self.ids[blocks], np.einsum("qrd,qd->qr", self.forward[blocks], queries[active])
-            scores[~self.is_real[blocks] | (ids == query_ids[active, None])] = _NO_SCORE
+            is_candidate = self.is_real[blocks] & (ids != query_ids[active, None])
+            scores[~is_candidate | (scores < needed[active, None])] = _NO_SCORE
             scored += len(active)
 
-            improves = scores.max(axis=1) >= best_scores[active, -1]
+            improves = scores.max(axis=1) > _NO_SCORE
             improved = active[improves]
             ids = np.hstack([best_ids[improved], ids[improves]])
             scores = np.hstack([best_scores[improved], scores[improves]])
             best = np.lexsort((ids, -scores))[:, :k]
             best_ids[improved] = np.take_along_axis(ids, best, axis=1)
             best_scores[improved] = np.take_along_axis(scores, best, axis=1)
+            np.maximum(needed, best_scores[:, -1], out=needed)
         return best_ids, best_scores, scored
 
 

@@ -48,6 +48,20 @@ def test_most_blocks_are_skipped_when_neighbours_are_alike():
     assert scored < 0.1 * 32 * 100
 
 
+def test_a_floor_skips_blocks_but_keeps_ties():
+    index, query = BlockIndex.build(np.arange(64), np.arange(64)[:, None], 8), (np.array([-1]), np.array([[1]]))
+    ids, scores, scored = index.search(*query, 20, floors=np.array([62]))
+    assert ids[scores >= 0].tolist() == [63, 62] and scored == 1
+    assert index.search(*query, 20, floors=np.array([64]))[2] == 0
+
+
+def test_queries_from_another_table_find_ties_in_every_segment(spark):
+    vectors = spark.range(0, 6000, 500).selectExpr("id AS vec_id", "array(1) AS vector")
+    queries = spark.range(100_000, 110_000, 250).selectExpr("id AS vec_id", "array(3) AS vector")
+    found = search_top_k(vectors, queries, k=2, segment_rows=1, batch_rows=16)
+    assert sorted(found.groupBy("rank", "vec_id", "score").count().collect()) == [(1, 0, 3, 40), (2, 500, 3, 40)]
+
+
 def test_scores_never_overflow_silently():
     huge = np.full((2, 1), 2**32)
     with pytest.raises(OverflowError):
