@@ -57,6 +57,7 @@ class BytePairCodec:
         The ids are an array, or if ``packed`` little-endian unsigned 32-bit integers in a binary. ``decoded``
         adds the ``text`` that ``decode`` makes of them, without the memory of a second Python worker per task.
         A special token's text becomes its id. A null or empty text has no ids, and invalid UTF-8 counts as U+FFFD.
+        Nothing is truncated. Other columns are ignored, and an empty table gives no rows.
         """
 
         def encode(chunk: pa.RecordBatch) -> list:

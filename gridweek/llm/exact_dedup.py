@@ -29,7 +29,8 @@ def find_exact_duplicates(
     The hash only says where to look: a document that is alone with its hash is settled by that, and the
     others are grouped again by their bytes, so a collision never merges two texts.
 
-    Null and empty texts are equal. Rows without an id are left out, and a repeated id counts once.
+    Null and empty texts are equal, and long ones are compared whole. Rows without an id are left out, and a
+    repeated id counts once. Other columns are ignored, and an empty table gives no rows.
     """
     return _duplicate_groups(one_row_per_id(docs), normalize, content_hash, rows_per_part)
 

@@ -61,7 +61,8 @@ class HilbertShards:
         Shards differ by one row at most, or are even in a positive integer ``weight`` such as the size.
 
         Rows without an id are left out, and a repeated id counts once. Columns named ``shard``, ``slot`` or
-        ``curve_index`` are replaced. The texts are shuffled once, and nothing counts until all is written.
+        ``curve_index`` are replaced, and all others, null and long texts too, are stored as they are. An empty
+        table commits no files. The texts are shuffled once, and nothing counts until all is written.
         """
         if not 0 < bits * len(dimensions) < 64:
             raise ValueError("The curve index needs 1 to 63 bits over all dimensions")

@@ -34,8 +34,8 @@ class JaccardJoin:
 
     Words are compared with A-Z in lower case, and shingles by 64-bit hashes. The threshold is applied in
     integers, so a pair exactly on it links. A text with fewer words is one shingle. A text without words,
-    or a null one, has none and links with nothing. Rows without an id are left out, and a repeated id
-    counts once.
+    or a null one, has none and links with nothing; a long one is read whole. Rows without an id are left
+    out, and a repeated id counts once. Other columns play no part, and an empty table gives no rows.
     """
 
     shingle_words: int = 5

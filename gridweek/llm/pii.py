@@ -89,7 +89,8 @@ class PiiTagger:
         """One row per input row: ``doc_id`` and its ``spans``, in code points, by start and then kind.
 
         Every match of the patterns stays, marked ``by_pattern``. The model adds its spans, without the
-        punctuation around them, unless such matches cover them already. A null or empty text has none.
+        punctuation around them, unless such matches cover them already. A null or empty text has none, and
+        a long one is read whole. Other columns are ignored, and an empty table gives no rows.
         """
         return map_chunks(
             valid_texts(docs),

@@ -80,7 +80,8 @@ class QualityClassifier:
     the same side.
 
     Labels that are null, or name no document, are ignored; without both labels nothing is rejected. A null
-    text scores as an empty one. Rows without an id are left out, and a repeated id counts once.
+    text scores as an empty one, and a long one is read whole. Rows without an id are left out, and a repeated
+    id counts once. Other columns play no part, and an empty table gives no rows.
     """
 
     reject_share: float | None = None

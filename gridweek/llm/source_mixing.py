@@ -58,7 +58,9 @@ def schedule_sources(
 
     Sources that weigh less than ``1 / resolution`` share one lane, which does not end the mix. Null is a
     source like any other. A source without a positive weight gets no slot, and the weight of a source
-    without documents is ignored. Rows without an id are left out, and a repeated id counts once.
+    without documents is ignored. A null or empty text takes one byte, and a long one fills several blocks.
+    Rows without an id are left out, and a repeated id counts once. Other columns are ignored, and an empty
+    table gives no rows.
     """
     return _schedule(one_row_per_id(docs), weights, block_bytes, resolution, seed)
 

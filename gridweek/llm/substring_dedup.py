@@ -34,8 +34,9 @@ def remove_repeated_passages(
     stay. Each row of the sketch has ``counters_per_byte`` counters for every byte of the corpus; a smaller
     sketch sends more windows to the exact pass, and never changes the result.
 
-    Texts with fewer words than a window stay as they are, and a null text becomes empty. Rows without an
-    id are left out, and a repeated id counts once.
+    Texts with fewer words than a window stay as they are, a null text becomes empty, and a long one is read
+    whole. Rows without an id are left out, and a repeated id counts once. Other columns are ignored, and an
+    empty table gives no rows.
     """
     blocks = Blocks.of(one_row_per_id(docs), max_block_bytes)
     sketch = CountMin(sketch_depth, math.ceil(blocks.text_bytes * counters_per_byte))

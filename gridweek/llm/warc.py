@@ -57,8 +57,9 @@ class WarcArchive:
         writes under a temporary name and renames the finished file; a retry makes the same bytes. The
         archive exists once its manifest is committed, and files that the manifest lacks are never read.
 
-        A null ``html`` is an empty payload, and a missing address becomes ``urn:page:<id>``. Rows without an
-        id are left out, and a repeated id counts once.
+        A null ``html`` is an empty payload, a long one is stored whole, and a missing address becomes
+        ``urn:page:<id>``. Rows without an id are left out, and a repeated id counts once. Other columns are
+        ignored, and an empty table commits no files.
         """
         spark = pages.sparkSession
         payload = F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload")
