@@ -5,7 +5,8 @@
    candidates, and a document with enough signatures of its own is finished here.
 3. Documents meet in candidate groups, one for all signatures that have the same first holder. A family of
    near copies thus forms a few groups, however many signatures it shares.
-4. Groups are verified on the full shingle sets, in tiles of bounded size.
+4. Groups are verified on the full shingle sets, in tiles of bounded size. In a large group, members that are
+   connected already, or whose sizes rule a link out, do not meet.
 """
 
 from dataclasses import dataclass
@@ -21,7 +22,7 @@ from gridweek.llm.jaccard_tiles import Verifier, shingle_sets
 from gridweek.llm.partenum import PartEnum, Signatures
 from gridweek.llm.support.blocks import MAX_BLOCK_BYTES, Blocks
 from gridweek.llm.support.frames import Scratch, one_row_per_id, with_group_totals, without_ids
-from gridweek.llm.support.ragged import Ragged, offsets_of, run_offsets
+from gridweek.llm.support.ragged import Ragged, offsets_of, row_sums, run_offsets
 from gridweek.storage.workspace import stage
 
 # Signatures are counted under keys this much longer than the corpus size. A collision only adds a candidate.
@@ -64,7 +65,8 @@ class JaccardJoin:
 
     @property
     def _verifier(self) -> Verifier:
-        return Verifier(self.shingle_words, Fraction(self.threshold).limit_denominator(10**6), self.slice_bytes)
+        threshold = Fraction(self.threshold).limit_denominator(10**6)
+        return Verifier(self.shingle_words, threshold, self.slice_bytes, self.max_block_bytes)
 
     def _components(self, docs: DataFrame) -> DataFrame:
         with Scratch(docs.sparkSession, "jaccard-components") as scratch:
@@ -88,7 +90,7 @@ class JaccardJoin:
         passes = _Passes(self.shingle_words, PartEnum(self._verifier.threshold), key_bits)
         signatures = blocks.ask(passes.count_signatures, n_keys=1 << key_bits)
         shared = blocks.answer(signatures, _shared_signatures, n_columns=3)
-        fields = "doc_id long, n_shingles long, groups array<long>, text string"
+        fields = "doc_id long, n_shingles long, typicality float, groups array<long>, text string"
         return scratch.stage(blocks.finish(shared, passes.choose_groups, fields)), copies
 
 
@@ -121,7 +123,8 @@ class _Passes:
         holders = np.append(first_holders, 0)[found[taken]]
         groups = np.where(filled.reshape(-1)[taken], holders, -1 - signatures.bands[entries])
         groups = _distinct_per_row(signatures.sets[entries], groups, len(sets))
-        return docs["doc_id"], sets.lengths, groups.to_lists(), pc.if_else(groups.lengths > 0, docs["text"], None)
+        texts = pc.if_else(groups.lengths > 0, docs["text"], None)
+        return docs["doc_id"], sets.lengths, _typicality(signatures, counts, len(sets)), groups.to_lists(), texts
 
     def _keys(self, signatures: Signatures) -> np.ndarray:
         return signatures.values >> np.uint64(64 - self.key_bits)
@@ -145,6 +148,14 @@ def _shared_signatures(signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return shared, totals[:, places[shared]]
 
 
+def _typicality(signatures: Signatures, counts: np.ndarray, n_sets: int) -> np.ndarray:
+    """The mean count of a set's signatures, in its best band. It is highest for the text that others derive from."""
+    means = row_sums(counts.sum(axis=1), signatures.offsets) / (np.diff(signatures.offsets) * counts.shape[1])
+    typicality = np.zeros(n_sets)
+    np.maximum.at(typicality, signatures.sets, means)
+    return typicality.astype(np.float32)
+
+
 def _distinct_per_row(rows: np.ndarray, values: np.ndarray, n_rows: int) -> Ragged:
     order = np.lexsort((values, rows))
     distinct = order[run_offsets(rows[order], values[order])[:-1]]

@@ -1,13 +1,15 @@
 """Verification of candidate groups on their full shingle sets, in tiles that each fit one task.
 
-A group that is too large is cut into slices. Every slice is first verified together with one anchor, which
-connects a family of near copies in linear time. Only the documents that then lie outside the group's
-largest component are compared with all slices, so no link that joins two components is lost.
+A group that is too large is cut into slices. Every slice is first verified together with two anchors, the
+group's first and its most typical member, which connects a family of near copies in linear time. After that only
+open members are compared with all slices. Those are the ones outside the group's largest component or, if they
+are fewer, the ones that a size filter cannot rule out. Either way no link that joins two components is lost.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -15,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridweek.llm.jaccard_reach import Reach, open_by_reach
 from gridweek.llm.support.components import connected_components
 from gridweek.llm.support.frames import Scratch, broadcast_if_small
 from gridweek.llm.support.ragged import Ragged, map_chunks, offsets_of, ranges, run_offsets
@@ -23,6 +26,8 @@ from gridweek.llm.support.words import Words, ascii_lower, window_hashes, window
 # A document counts as at least this many bytes, which bounds the side of a tile's overlap matrix.
 _MIN_LOAD = 4096
 _SHINGLES_PER_PRODUCT = 4096
+# Up to this many open slices, comparing them costs less than measuring their reach.
+_FEW_SLICES = 4
 
 
 def shingle_sets(texts: pa.Array | pa.ChunkedArray, width: int) -> Ragged:
@@ -41,18 +46,21 @@ def shingle_sets(texts: pa.Array | pa.ChunkedArray, width: int) -> Ragged:
 
 @dataclass(frozen=True)
 class Verifier:
-    """Works on a written table of ``doc_id``, ``text`` and the array of its candidate ``groups``."""
+    """Works on a written table of ``doc_id``, ``text``, ``typicality`` and the array of its candidate ``groups``."""
 
     shingle_words: int
     threshold: Fraction
     slice_bytes: int
+    max_block_bytes: int
 
     def components(self, texts: DataFrame, scratch: Scratch) -> DataFrame:
         """``doc_id`` and ``component_id`` of the documents that reach a smaller id."""
         members = _members(texts)
-        sizes = members.groupBy("group").agg(self._slices("load").alias("slices"), F.min("doc_id").alias("anchor"))
+        anchors = F.array(F.min("doc_id"), F.max_by("doc_id", "typicality")).alias("anchors")
+        sizes = members.groupBy("group").agg(self._slices("load").alias("slices"), anchors)
         large = scratch.stage(sizes.where("slices > 1"))
-        own_slices = """CASE WHEN slices IS NULL THEN array(0L) WHEN doc_id = anchor THEN sequence(0L, slices - 1)
+        own_slices = """CASE WHEN slices IS NULL THEN array(0L)
+            WHEN array_contains(anchors, doc_id) THEN sequence(0L, slices - 1)
             ELSE array(pmod(xxhash64(doc_id), slices)) END"""
         anchored = members.join(broadcast_if_small(large), "group", "left")
         links = scratch.stage(self._spanning_links(anchored.withColumn("tile", F.explode(F.expr(own_slices)))))
@@ -65,22 +73,44 @@ class Verifier:
         loads = crowd.groupBy("group", "component_id").agg(F.sum("load").alias("load"))
         cores = loads.groupBy("group").agg(
             F.max(F.struct("load", "component_id"))["component_id"].alias("core"),
-            F.ceil(F.max("load") / self.slice_bytes).alias("core_slices"),
+            F.ceil(F.max("load") / self.slice_bytes).alias("closed_slices"),
             F.ceil((F.sum("load") - F.max("load")) / self.slice_bytes).alias("open_slices"),
         )
-        unsettled = crowd.join(broadcast_if_small(scratch.stage(cores.where("open_slices > 0"))), "group")
-        links = self._spanning_links(_slice_pairs(unsettled.withColumn("in_core", F.expr("component_id = core"))))
+        cores = scratch.stage(cores.where("open_slices > 0"))
+        most_open = cores.agg(F.max("open_slices")).first()[0]
+        if most_open is None:
+            return found
+
+        unsettled = crowd.join(broadcast_if_small(cores), "group").withColumn("is_open", F.expr("component_id != core"))
+        if most_open > _FEW_SLICES:
+            unsettled = self._narrowed(unsettled, texts, scratch)
+        links = self._spanning_links(_slice_pairs(unsettled))
         return connected_components(scratch.stage(links.union(found).distinct()), scratch)
 
     def all_links(self, texts: DataFrame, scratch: Scratch) -> DataFrame:
         """Every linked pair once: ``doc_id``, the smaller ``linked_id`` and their ``similarity``."""
         members = _members(texts)
         sizes = scratch.stage(members.groupBy("group").agg(self._slices("load").alias("open_slices")))
-        tiled = _slice_pairs(members.join(sizes, "group").selectExpr("*", "0L AS core_slices", "false AS in_core"))
+        tiled = _slice_pairs(members.join(sizes, "group").selectExpr("*", "0L AS closed_slices", "true AS is_open"))
         return self._verify(tiled, _every_link, "doc_id long, linked_id long, similarity double").distinct()
 
+    def _narrowed(self, unsettled: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
+        """In groups with many open members, open those that the size filter asks for instead, if they are fewer."""
+        crowded = unsettled.where(F.col("open_slices") > _FEW_SLICES)
+        components = scratch.stage(crowded.select("doc_id", "component_id").distinct())
+        reach = Reach(partial(shingle_sets, width=self.shingle_words), self.threshold)
+        reaches = reach.measure(texts.join(broadcast_if_small(components), "doc_id"), self.max_block_bytes)
+        filtered = open_by_reach(crowded.join(broadcast_if_small(scratch.stage(reaches)), "doc_id"), scratch)
+        sizes = filtered.groupBy("group", F.col("open_slices").alias("open_before")).agg(
+            self._slices("if(is_open, load, 0)").alias("open_slices"),
+            self._slices("if(is_open, 0, load)").alias("closed_slices"),
+        )
+        fewer = broadcast_if_small(scratch.stage(sizes.where("open_slices < open_before")))
+        narrowed = filtered.drop("open_slices", "closed_slices").join(fewer, "group").where("open_slices > 0")
+        return unsettled.join(fewer, "group", "left_anti").unionByName(narrowed.select(unsettled.columns))
+
     def _slices(self, load: str) -> Column:
-        return F.ceil(F.sum(load) / self.slice_bytes)
+        return F.ceil(F.sum(F.expr(load)) / self.slice_bytes)
 
     def _spanning_links(self, tiled: DataFrame) -> DataFrame:
         return self._verify(tiled, _link_to_smallest, "doc_id long, linked_id long")
@@ -105,13 +135,13 @@ class Verifier:
 
 def _members(texts: DataFrame) -> DataFrame:
     load = F.greatest(F.octet_length("text"), F.lit(_MIN_LOAD)).alias("load")
-    return texts.select(F.explode("groups").alias("group"), "doc_id", "text", load)
+    return texts.select(F.explode("groups").alias("group"), "doc_id", "text", "typicality", load)
 
 
 def _slice_pairs(members: DataFrame) -> DataFrame:
-    """Deal members into the tiles that pair each open slice with every slice. Core slices never meet each other."""
-    own = "if(in_core, open_slices + pmod(xxhash64(doc_id), core_slices), pmod(xxhash64(doc_id), open_slices))"
-    others = "sequence(0L, if(in_core, 0L, core_slices) + open_slices - 1)"
+    """Deal members into the tiles that pair each open slice with every slice. Closed slices never meet."""
+    own = "if(is_open, pmod(xxhash64(doc_id), open_slices), open_slices + pmod(xxhash64(doc_id), closed_slices))"
+    others = "sequence(0L, if(is_open, closed_slices, 0L) + open_slices - 1)"
     paired = members.withColumn("own", F.expr(own)).withColumn("other", F.explode(F.expr(others)))
     return paired.withColumn("tile", F.array(F.least("own", "other"), F.greatest("own", "other")))
 

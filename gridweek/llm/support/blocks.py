@@ -49,11 +49,12 @@ class Blocks:
     route: Route
 
     @classmethod
-    def of(cls, docs: DataFrame, max_block_bytes: int = MAX_BLOCK_BYTES) -> Self:
+    def of(cls, docs: DataFrame, max_block_bytes: int = MAX_BLOCK_BYTES, carried: Sequence[str] = ()) -> Self:
+        """Kernels see ``doc_id``, ``text`` and the ``carried`` columns."""
         text_bytes = docs.agg(F.sum(stored_size("text"))).first()[0] or 1
         count, route = block_layout(text_bytes, max_block_bytes)
         tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), count // _BLOCKS_PER_TASK)
-        rows = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(count)).alias("block"), "doc_id", "text")
+        rows = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(count)).alias("block"), "doc_id", "text", *carried)
         return cls(rows.repartition(tasks, "block"), count, text_bytes, tasks, route)
 
     def ask(self, kernel: Callable[[int, pa.Table], np.ndarray], n_keys: int) -> DataFrame:

@@ -1,6 +1,7 @@
 import random
 from collections import defaultdict
 from fractions import Fraction
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -8,8 +9,10 @@ import pyarrow as pa
 import pytest
 
 from gridweek.llm.jaccard_join import JaccardJoin
+from gridweek.llm.jaccard_reach import Reach, open_by_reach
 from gridweek.llm.jaccard_tiles import shingle_sets
 from gridweek.llm.partenum import PartEnum
+from gridweek.llm.support.frames import Scratch
 from gridweek.llm.support.ragged import Ragged
 from tests.llm.corpora import by_id, documents, edited, prose, with_odd_texts, words_of
 
@@ -43,6 +46,16 @@ def looked_up(scheme: PartEnum, sets: Ragged) -> dict[int, set]:
     return taken
 
 
+def open_members(spark, texts: list[str], components: list[int]) -> set[int]:
+    """The positions of the texts that the size filter leaves open when all are in one group."""
+    rows = [(0, key, text, 1, component) for key, (text, component) in enumerate(zip(texts, components))]
+    members = spark.createDataFrame(rows, "group long, doc_id long, text string, load long, component_id long")
+    reaches = Reach(partial(shingle_sets, width=5), Fraction(4, 5)).measure(members, max_block_bytes=30_000)
+    with Scratch(spark, "reach") as scratch:
+        found = open_by_reach(members.join(scratch.stage(reaches), "doc_id"), scratch)
+        return {key for key, (is_open,) in by_id(found, "is_open").items() if is_open is not False}
+
+
 @pytest.fixture(scope="module")
 def texts() -> dict:
     generator = random.Random(2)
@@ -82,6 +95,43 @@ def test_components_equal_brute_force_when_groups_are_sliced(spark, texts, max_b
     assert by_id(join.components(documents(spark, texts)), "n_shingles", "component_id") == expected
 
 
+def test_pages_of_one_template_need_not_meet(spark):
+    generator = random.Random(5)
+    template = prose(generator, 150)
+    pages = [f"{template} {prose(generator, generator.randint(24, 30))}" for _ in range(100)]
+    assert open_members(spark, pages, list(range(-50, 50))) == set()
+
+
+@pytest.mark.parametrize(("first_own", "second_own"), [(25, 25), (0, 50), (50, 0)])
+def test_two_families_that_do_not_link_need_not_meet(spark, first_own, second_own):
+    generator = random.Random(6)
+    common = prose(generator, 150)
+    bases = [f"{common} {prose(generator, own)}" for own in (first_own, second_own)]
+    families = [0] * 40 + [1] * 30
+    assert open_members(spark, [f"{bases[n]} end{key}" for key, n in enumerate(families)], families) == set()
+
+
+def test_every_link_between_components_has_an_open_end(spark):
+    generator = random.Random(7)
+    template = prose(generator, 100)
+    pages = [f"{edited(generator, template, n % 2)} {prose(generator, generator.randint(0, 30))}" for n in range(150)]
+    components = [generator.choice([0, 0, 1, key]) for key in range(150)]
+    opened = open_members(spark, pages, components)
+    links = brute_force_links({key: shingles(text, 5) for key, text in enumerate(pages)}, Fraction(4, 5))
+    joining = [link for link in links if components[link[0]] != components[link[1]]]
+    assert joining and all(opened.intersection(link) for link in joining) and len(opened) < 75
+
+
+def test_components_equal_brute_force_in_a_crowd_that_hardly_links(spark):
+    generator = random.Random(8)
+    template = prose(generator, 150)
+    pages = [f"{template} {prose(generator, own)}" for own in [13, 14, 17, *range(20, 28), *[25, 26] * 30]]
+    texts = with_odd_texts([*pages, edited(generator, pages[-1], 1), edited(generator, template, 1)])
+    expected = brute_force_components({key: shingles(text, 5) for key, text in texts.items()}, Fraction(4, 5))
+    found = JaccardJoin(slice_bytes=15_000).components(documents(spark, texts))
+    assert by_id(found, "n_shingles", "component_id") == expected
+
+
 def test_pairs_hold_every_link_between_different_texts(spark, texts):
     links, copies = JaccardJoin(slice_bytes=50_000).pairs(documents(spark, texts))
     first = {text or "": key for key, text in sorted(texts.items(), reverse=True)}
