@@ -68,11 +68,12 @@ class WarcArchive:
         with Scratch(spark, "warc") as scratch:
             digest = F.unhex(F.sha2("payload", 256)).alias("digest")
             index = scratch.stage(pages.select("url", "page_id", F.length("payload").alias("size"), digest))
+            n_shards, shard = _shards(index, layout, scratch)
             # Revisit marks travel beside the pages instead of being joined to them, so payloads are shuffled once.
             records = (
                 pages.unionByName(_revisits(index, layout, scratch), allowMissingColumns=True)
-                .withColumn("shard", _shard(index, layout, scratch))
-                .repartition("shard")
+                .withColumn("shard", shard)
+                .repartitionById(n_shards, "shard")
                 .groupBy("shard", "url", "page_id")
                 .agg(F.max("payload").alias("payload"), F.max("original").alias("original"))
                 .sortWithinPartitions("shard", "url", "page_id")
@@ -116,11 +117,12 @@ def _revisits(index: DataFrame, layout: WarcLayout, scratch: Scratch) -> DataFra
     return repeated.where("page_id != original.page_id").select("url", "page_id", "original")
 
 
-def _shard(index: DataFrame, layout: WarcLayout, scratch: Scratch) -> Column:
+def _shards(index: DataFrame, layout: WarcLayout, scratch: Scratch) -> tuple[int, Column]:
+    """The number of shards, and a page's shard. It names the task too, since a hash would give some tasks several."""
     keys = index.select("url", "page_id", (F.col("size").cast("long") + _HEADER_BYTES).alias("weight"))
     needed = math.ceil((keys.agg(F.sum("weight")).first()[0] or 0) / layout.shard_bytes)
-    runs = even_runs(keys, ["url", "page_id"], min(max(needed, layout.min_shards), MAX_RUNS), scratch)
-    return run_of(runs, "url", "page_id")
+    n_shards = min(max(needed, layout.min_shards), MAX_RUNS)
+    return n_shards, run_of(even_runs(keys, ["url", "page_id"], n_shards, scratch), "url", "page_id")
 
 
 @dataclass(frozen=True)
