@@ -5,11 +5,15 @@ term's largest value, which bounds every score in it. A query takes the blocks b
 from its forward index, and stops once the bound is below its k-th best score. How much that skips depends
 on how alike neighbours are; the result never does.
 
+Queries go down their orders in waves that grow. Within a wave a block is read once, and scored for all queries
+that still want it in one matrix product.
+
 A query first searches the segment of its own id. Its k-th score there is the floor with which it enters all
 other segments, so that those skip blocks from the start and return only hits that can still count.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
 
@@ -26,6 +30,10 @@ _HITS = "query_id long, hits array<struct<vec_id: long, score: long>>"
 _NO_SCORE = -np.iinfo(np.int64).max
 # So many neighbouring ids stay together when vectors are dealt into segments.
 _IDS_PER_RANGE = 256
+# The most numbers in one matrix of a task: a segment, a batch of queries, or their bounds.
+_MATRIX_VALUES = 1 << 22
+_MAX_TILE_ROWS = 65_536
+_WAVE_GROWTH = 8
 
 
 def quantized(embedding: Column | str, scale: int = 1024) -> Column:
@@ -39,20 +47,26 @@ def search_top_k(
     queries: DataFrame,
     k: int = 10,
     block_rows: int = 32,
-    segment_rows: int = 8192,
-    batch_rows: int = 2048,
+    segment_rows: int | None = None,
+    batch_rows: int | None = None,
 ) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Both tables hold a ``vec_id`` and an integer ``vector``. A query never finds its own id, and ties go to
     the smaller id. A task gets one segment of vectors and one batch of queries, so neither side is broadcast.
+    Each side is shuffled once per part of the other, so by default both are as large as 32 MB allow, and
+    segments are only cut smaller to give every core one.
 
     A vector that is null or holds a null takes no part, and a short one counts as padded with zeros. Rows
     without an id are left out, and a repeated id counts once. Other columns are ignored, and an empty table
     gives no rows. Scores that might not fit 64 bits raise an error.
     """
     vectors, queries = _usable(vectors), _usable(queries)
-    segments, batches = max(math.ceil(vectors.count() / segment_rows), 1), queries.count() // batch_rows + 1
+    n_vectors, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
+    fitting = min(math.ceil(_MATRIX_VALUES / (width or 1)), _MAX_TILE_ROWS)
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    segments = max(math.ceil(n_vectors / (segment_rows or fitting)), cores)
+    batches = queries.count() // (batch_rows or fitting) + 1
     home = F.expr(f"pmod(xxhash64(vec_id div {_IDS_PER_RANGE}), {segments})")
     vectors = vectors.withColumn("segment", home)
 
@@ -113,32 +127,57 @@ class BlockIndex:
     def search(
         self, query_ids: np.ndarray, queries: np.ndarray, k: int, floors: np.ndarray | int = _NO_SCORE
     ) -> tuple[np.ndarray, np.ndarray, int]:
-        """Each query's best ids and scores from its floor up, and how many blocks were scored. All advance in step."""
-        if (np.abs(queries, dtype=float) @ np.abs(self.forward).max(axis=(0, 1))).max() >= 2.0**62:
+        """Each query's best ids and scores from its floor up, and how many blocks were scored."""
+        largest = (np.abs(queries, dtype=float) @ np.abs(self.forward).max(axis=(0, 1))).max()
+        if largest >= 2.0**62:
             raise OverflowError("Inner products may not fit 64 bits: quantize the vectors more coarsely")
-        bounds = np.maximum(np.hstack([queries, -queries]), 0) @ self.term_maxima.T
-        best_ids, best_scores = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), _NO_SCORE)
-        active, needed, scored = np.arange(len(queries)), np.full(len(queries), floors), 0
-        for next_blocks in np.argsort(-bounds, axis=1).T:
-            # A bound equal to the k-th score can still hide a tie with a smaller id.
-            active = active[bounds[active, next_blocks[active]] >= needed[active]]
-            if not len(active):
-                break
-            blocks = next_blocks[active]
-            ids, scores = self.ids[blocks], np.einsum("qrd,qd->qr", self.forward[blocks], queries[active])
-            is_candidate = self.is_real[blocks] & (ids != query_ids[active, None])
-            scores[~is_candidate | (scores < needed[active, None])] = _NO_SCORE
-            scored += len(active)
-
-            improves = scores.max(axis=1) > _NO_SCORE
-            improved = active[improves]
-            ids = np.hstack([best_ids[improved], ids[improves]])
-            scores = np.hstack([best_scores[improved], scores[improves]])
-            best = np.lexsort((ids, -scores))[:, :k]
-            best_ids[improved] = np.take_along_axis(ids, best, axis=1)
-            best_scores[improved] = np.take_along_axis(scores, best, axis=1)
-            np.maximum(needed, best_scores[:, -1], out=needed)
-        return best_ids, best_scores, scored
+        # Doubles multiply far faster, and are exact while every partial sum stays below 2 ** 53.
+        exact = np.float64 if largest < 2.0**52 else np.int64
+        forward, queries, term_maxima = (part.astype(exact) for part in (self.forward, queries, self.term_maxima))
+        best, scored = _Best(len(queries), k, floors), 0
+        for some in np.array_split(np.arange(len(queries)), math.ceil(len(queries) * len(forward) / _MATRIX_VALUES)):
+            terms = np.maximum(np.hstack([queries[some], -queries[some]]), 0)
+            for block, asking, bounds in _by_falling_bound((terms @ term_maxima.T).astype(np.int64)):
+                # A bound equal to the k-th score can still hide a tie with a smaller id.
+                asking = some[asking][bounds >= best.needed[some[asking]]]
+                if len(asking):
+                    scores = (queries[asking] @ forward[block].T).astype(np.int64)
+                    scores[~self.is_real[block] | (self.ids[block] == query_ids[asking, None])] = _NO_SCORE
+                    best.offer(asking, self.ids[block], scores)
+                    scored += len(asking)
+        return best.ids, best.scores, scored
+
+
+class _Best:
+    """Each query's ``k`` best hits so far, and the score ``needed`` to join them."""
+
+    def __init__(self, n_queries: int, k: int, floors: np.ndarray | int):
+        self.ids, self.scores = np.zeros((n_queries, k), np.int64), np.full((n_queries, k), _NO_SCORE)
+        self.needed = np.full(n_queries, floors)
+
+    def offer(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Take in the ``scores`` that some queries gave to the same ``ids``."""
+        counts = scores >= self.needed[queries, None]
+        improves = counts.any(axis=1)
+        queries, scores = queries[improves], np.where(counts[improves], scores[improves], _NO_SCORE)
+        ids = np.hstack([self.ids[queries], np.broadcast_to(ids, scores.shape)])
+        scores = np.hstack([self.scores[queries], scores])
+        kept = np.arange(len(queries))[:, None], np.lexsort((ids, -scores))[:, : self.ids.shape[1]]
+        self.ids[queries], self.scores[queries] = ids[kept], scores[kept]
+        self.needed[queries] = np.maximum(self.needed[queries], self.scores[queries, -1])
+
+
+def _by_falling_bound(bounds: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Wave by wave, each block with the queries that have come to it and their bounds on it."""
+    order, start = np.argsort(-bounds, axis=1), 0
+    while start < bounds.shape[1]:
+        end = start * _WAVE_GROWTH + 1
+        is_due = np.zeros(bounds.shape[::-1], bool)
+        is_due[order[:, start:end], np.arange(len(bounds))[:, None]] = True
+        for block in np.flatnonzero(is_due.any(axis=1)).tolist():
+            queries = np.flatnonzero(is_due[block])
+            yield block, queries, bounds[queries, block]
+        start = end
 
 
 def _usable(vectors: DataFrame) -> DataFrame:

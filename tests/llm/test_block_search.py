@@ -62,6 +62,20 @@ def test_queries_from_another_table_find_ties_in_every_segment(spark):
     assert sorted(found.groupBy("rank", "vec_id", "score").count().collect()) == [(1, 0, 3, 40), (2, 500, 3, 40)]
 
 
+def test_scores_beyond_the_precision_of_doubles_stay_exact():
+    vectors = np.array([[2**30, last] for last in (1, 3, 2)])
+    ids, scores, _ = BlockIndex.build(np.arange(3), vectors, 2).search(np.array([-1]), np.array([[2**30, 1]]), 3)
+    assert ids.tolist() == [[1, 2, 0]] and (scores - 2**60).tolist() == [[3, 2, 1]]
+
+
+def test_queries_that_are_taken_in_several_steps_find_the_same(monkeypatch):
+    monkeypatch.setattr("gridweek.llm.block_search._MATRIX_VALUES", 100)
+    vectors = np.random.default_rng(1).integers(-2, 3, (500, 3))
+    ids, _, _ = BlockIndex.build(np.arange(500), vectors, 3).search(np.arange(60), vectors[:60], 10)
+    scores = vectors[:60] @ vectors.T - 10**9 * np.eye(60, 500, dtype=np.int64)
+    assert np.array_equal(ids, np.argsort(-scores, axis=1, kind="stable")[:, :10])
+
+
 def test_scores_never_overflow_silently():
     huge = np.full((2, 1), 2**32)
     with pytest.raises(OverflowError):
