@@ -4,42 +4,35 @@ Each source is a lane of equal blocks. With weight ``w``, its block ``j`` is rel
 and due by ``ceil((j + 1) / w)``. Every slot goes to the released block with the earliest deadline, so after
 any number of slots each lane is less than one block away from its share.
 
-Weights are whole quotas of a period, after which the schedule repeats. One period is therefore worked out
-once, whatever the size of the corpus, and every block finds its slot by arithmetic.
+Every source has a lane of its own, however light it is, and all times are worked out in whole numbers.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridweek.functions.arrays import let
 from gridweek.llm.support.frames import Scratch, broadcast_if_small, one_row_per_id
 from gridweek.llm.support.ordering import running_totals
+from gridweek.llm.support.timetable import with_slots
 from gridweek.llm.support.words import stored_size
 from gridweek.storage.workspace import stage
 
 BLOCK_BYTES = 16_384
 RESOLUTION = 10_000
 
-# The state of the fold is the slots that each lane was ``given`` so far, so its next block is their number.
-_EARLIEST_RELEASED_DEADLINE = """
-    array_min(transform(quotas, (quota, lane) -> struct(
-        if(size(given[lane]) * period div quota <= slot,
-           ((size(given[lane]) + 1) * period + quota - 1) div quota,
-           period + 1) AS deadline,
-        lane AS lane))).lane"""
-_GIVE_TO_CHOSEN = "transform(given, (slots, lane) -> if(lane = chosen, concat(slots, array(slot)), slots))"
-_SLOTS_BY_LANE = f"""
-    aggregate(
-        sequence(0, period - 1),
-        cast(array_repeat(array(), size(quotas)) AS array<array<long>>),
-        (given, slot) -> {let("chosen", _EARLIEST_RELEASED_DEADLINE, _GIVE_TO_CHOSEN)})"""
+# Times stop here, far beyond the end of any mix, so that they fit into a long.
+_END_OF_TIME = 2**62
+# The sum of the weights gets this many digits, which leaves 13 of a decimal's 38 for the number of a block.
+_WEIGHT_DIGITS = 25
+_BLOCKS_PER_ARRAY = 4096
 
 
 def capped_weights(docs: DataFrame, max_ratio: float = 2.0, safe_share: float = 0.1) -> DataFrame:
     """Weigh each ``source`` by its bytes, but none above ``max_ratio`` times the average source.
 
     Many tiny sources pull that average down, so the cap is never below ``safe_share`` of all bytes.
+    Rows count as they do in the mix: not without an id, and a repeated id once.
     """
+    docs = one_row_per_id(docs)
     sizes = stage(docs.groupBy("source").agg(F.sum(stored_size("text")).alias("size")), "source-sizes")
     cap = sizes.agg(F.greatest(F.avg("size") * max_ratio, F.sum("size") * safe_share)).scalar()
     return sizes.select("source", F.least(F.col("size").cast("double"), cap).alias("weight"))
@@ -52,11 +45,11 @@ def schedule_sources(
 
     A source's documents are shuffled by ``seed``, ties by id, and laid end to end. None is split: its row
     gives the ``offset`` and ``block`` in which it starts, that block's ``release``, ``deadline`` and ``slot``, and
-    the ``target_share``: the weight rounded down to ``1 / resolution``, with the remainder spread over all.
-    The mix ends when the first source runs dry, with the blocks that are released by then; ``in_mix`` is
-    false for the surplus.
+    the ``target_share``: the source's part of all weights. The mix ends when the first source runs dry, with the
+    blocks that are released by then; ``in_mix`` is false for the surplus. Weights in proportion to the sources'
+    bytes leave no surplus. A surplus block that would be released after ``2 ** 62`` slots gets no slot.
 
-    Sources that weigh less than ``1 / resolution`` share one lane, which does not end the mix. Null is a
+    Stretches of ``resolution`` slots are worked on side by side, which changes no result. Null is a
     source like any other. A source without a positive weight gets no slot, and the weight of a source
     without documents is ignored. A null or empty text takes one byte, and a long one fills several blocks.
     Rows without an id are left out, and a repeated id counts once. Other columns are ignored, and an empty
@@ -79,50 +72,69 @@ def _schedule(docs: DataFrame, weights: DataFrame, block_bytes: int, resolution:
     with Scratch(docs.sparkSession, "source-mix") as scratch:
         draw = F.xxhash64("doc_id", F.lit(seed)).alias("draw")
         rows = scratch.stage(docs.select("doc_id", "source", stored_size("text").alias("weight"), draw))
-        lanes = scratch.stage(_lanes(rows, weights, resolution, scratch))
-        timetable = scratch.stage(_one_period(lanes))
-        rows = rows.withColumn("key", _source_key()).join(broadcast_if_small(lanes), "key", "left")
-
-        queued = rows.where("lane IS NOT NULL").select("doc_id", "source", "weight", "draw", "lane")
-        # The timetable holds one number for each slot of a period: at most ``resolution + 1`` in all.
-        placed = running_totals(queued, ["draw", "doc_id"], scratch, "lane").join(F.broadcast(timetable), "lane")
-        supply = queued.groupBy("lane").agg(F.expr(f"(sum(weight) - 1) div {block_bytes} + 1 AS blocks"))
-        periods = supply.join(timetable, "lane").where("NOT pooled").agg(F.expr("min(blocks / quota)")).scalar()
-        scheduled = placed.withColumn("block", F.expr(f"before div {block_bytes}")).select(
+        rows = rows.withColumn("lane", _source_key())
+        lanes = scratch.stage(_lanes(rows, weights, block_bytes, scratch))
+        blocks = scratch.stage(_blocks(lanes))
+        jobs = blocks.where(F.col("release") < _END_OF_TIME).select("lane", "block", "release", "deadline")
+        slots = with_slots(jobs, ["deadline", "lane"], resolution, scratch).select("lane", "block", "slot")
+
+        wanted = broadcast_if_small(lanes.select("lane"))
+        placed = running_totals(rows.join(wanted, "lane", "left_semi"), ["draw", "doc_id"], scratch, "lane")
+        placed = placed.withColumn("block", F.expr(f"before div {block_bytes}"))
+        timetable = blocks.join(slots, ["lane", "block"], "left")
+        scheduled = placed.join(timetable, ["lane", "block"]).select(
             "doc_id",
             "source",
             F.col("weight").alias("size"),
-            F.expr("quota / period AS target_share"),
+            "target_share",
             F.col("before").alias("offset"),
             "block",
-            F.expr("block * period div quota AS release"),
-            F.expr("((block + 1) * period + quota - 1) div quota AS deadline"),
-            F.expr("block div quota * period + slots[cast(block % quota AS int)] AS slot"),
-            F.coalesce(F.expr("block / quota") < periods, F.lit(True)).alias("in_mix"),
+            "release",
+            "deadline",
+            "slot",
+            "in_mix",
         )
-        unwanted = rows.where("lane IS NULL").selectExpr("doc_id", "source", "weight AS size", "false AS in_mix")
+        unwanted = rows.join(wanted, "lane", "left_anti")
+        unwanted = unwanted.selectExpr("doc_id", "source", "weight AS size", "false AS in_mix")
         return stage(scheduled.unionByName(unwanted, allowMissingColumns=True), "source-mix")
 
 
-def _lanes(rows: DataFrame, weights: DataFrame, resolution: int, scratch: Scratch) -> DataFrame:
-    """Each wanted source's lane and exact quota. At most ``resolution`` sources can have a lane of their own."""
-    wanted = weights.groupBy(_source_key().alias("key")).agg(F.sum("weight").cast("double").alias("weight"))
-    present = rows.select(_source_key().alias("key")).distinct()
-    wanted = scratch.stage(wanted.where("weight > 0 AND weight < double('inf')").join(present, "key"))
-    shares = wanted.select("key", (F.col("weight") / wanted.agg(F.sum("weight")).scalar() * resolution).alias("share"))
-    shares = shares.selectExpr("key", "round(share, 9) AS share", "round(share, 9) < 1 AS pooled")
-    names = shares.where("NOT pooled").agg(F.sort_array(F.collect_list("key")).alias("keys"))
-    numbered = shares.join(names.select(F.posexplode("keys").alias("lane", "key")), "key", "left")
-    return numbered.withColumn("lane", F.coalesce("lane", names.select(F.size("keys")).scalar()))
-
-
-def _one_period(lanes: DataFrame) -> DataFrame:
-    """For each lane its ``quota`` of the ``period``, and the ``slots`` that earliest-deadline-first gives it."""
-    quotas = lanes.groupBy("lane", "pooled").agg(F.expr("greatest(floor(round(sum(share), 6)), 1) AS quota"))
-    in_lane_order = "sort_array(collect_list(struct(lane, quota))).quota AS quotas"
-    together = quotas.selectExpr(in_lane_order, "sum(quota) AS period")
-    slots = together.where("period > 0").selectExpr("period", f"posexplode_outer({_SLOTS_BY_LANE}) AS (lane, slots)")
-    return slots.join(quotas, "lane")
+def _lanes(rows: DataFrame, weights: DataFrame, block_bytes: int, scratch: Scratch) -> DataFrame:
+    """Each wanted source's number of ``blocks``, and its weight as a whole number of ``units``."""
+    wanted = weights.groupBy(_source_key().alias("lane")).agg(F.sum("weight").cast("double").alias("weight"))
+    supply = rows.groupBy("lane").agg(F.expr(f"(sum(weight) - 1) div {block_bytes} + 1 AS blocks"))
+    wanted = scratch.stage(wanted.where("weight > 0 AND weight < double('inf')").join(supply, "lane"))
+    shift = _WEIGHT_DIGITS - 1 - wanted.agg(F.floor(F.log10(F.sum("weight")))).scalar()
+    # The decimal point is moved in the written number, because multiplying a double would change its digits.
+    written = F.split(F.col("weight").cast("string"), "E")
+    exponent = F.coalesce(F.get(written, 1).cast("int"), F.lit(0)) + shift
+    units = F.concat_ws("E", written[0], exponent.cast("string")).try_cast("decimal(38)")
+    return wanted.select("lane", "blocks", "weight", F.greatest(units, F.lit(1)).alias("units"))
+
+
+def _blocks(lanes: DataFrame) -> DataFrame:
+    """Every block of every lane with its ``release`` and ``deadline``, and whether it is ``in_mix``."""
+    whole = lanes.selectExpr(
+        "sum(units) AS all_units",
+        "sum(weight) AS all_weight",
+        "min_by(struct(blocks, units), struct(blocks / double(units), lane)) AS first_dry",
+    )
+    starts = lanes.withColumn("start", F.explode(F.expr(f"sequence(0, blocks - 1, {_BLOCKS_PER_ARRAY})")))
+    numbers = F.expr(f"sequence(start, least(start + {_BLOCKS_PER_ARRAY}, blocks) - 1)")
+    blocks = starts.repartition("lane", "start").crossJoin(F.broadcast(whole)).withColumn("block", F.explode(numbers))
+    return blocks.select(
+        "lane",
+        "block",
+        F.expr("weight / all_weight AS target_share"),
+        _time("block * all_units").alias("release"),
+        _time("(block + 1) * all_units + units - 1").alias("deadline"),
+        F.expr("block * first_dry.units < first_dry.blocks * units AS in_mix"),
+    )
+
+
+def _time(earned: str) -> Column:
+    """The whole slots that a lane takes to earn so much, at its ``units`` a slot."""
+    return F.expr(f"if(double({earned}) / double(units) < {_END_OF_TIME}, ({earned}) div units, {_END_OF_TIME})")
 
 
 def _source_key() -> Column:

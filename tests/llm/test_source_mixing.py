@@ -1,4 +1,7 @@
+import math
+import random
 from collections import Counter
+from fractions import Fraction
 
 import pytest
 
@@ -17,6 +20,33 @@ def table(spark, weights: dict):
     return spark.createDataFrame([(name, float(w)) for name, w in weights.items()], "source string, weight double")
 
 
+def one_block_documents(spark, sizes: dict):
+    sources = dict(enumerate(Counter(sizes).elements()))
+    return documents(spark, dict.fromkeys(sources, "nine long"), sources)
+
+
+def slot_by_slot(sizes: dict, weights: dict) -> dict:
+    """The release, deadline, slot and ``in_mix`` of each source's blocks, in exact fractions."""
+    weights = {name: Fraction(str(weight)) for name, weight in weights.items()}
+    steps = {name: sum(weights.values()) / weight for name, weight in weights.items()}
+    end = min(sizes[name] * step for name, step in steps.items())
+    waiting = sorted(
+        (math.ceil((block + 1) * step), name, block, math.floor(block * step))
+        for name, step in steps.items()
+        for block in range(sizes[name])
+    )
+    slot, placed = -1, {}
+    while waiting:
+        slot = max(slot + 1, min(job[-1] for job in waiting))
+        deadline, name, block, release = waiting.pop(next(n for n, job in enumerate(waiting) if job[-1] <= slot))
+        placed[name, block] = (release, deadline, slot, block * steps[name] < end)
+    return placed
+
+
+def by_block(rows: list) -> dict:
+    return {(row.source, row.block): (row.release, row.deadline, row.slot, row.in_mix) for row in rows}
+
+
 @pytest.fixture(scope="module")
 def schedule(spark) -> list:
     weights = table(spark, WEIGHTS | {"absent": 5, "unwanted": float("nan")})
@@ -66,6 +96,22 @@ def test_a_hot_source_is_capped_and_tiny_ones_do_not_end_the_mix(spark):
     assert cap - 50_000 < hot < cap + 350_000
 
 
+def test_a_long_tail_of_uncapped_sources_keeps_every_document(spark):
+    sizes = {f"large {n}": 70 for n in range(10)} | {f"small {n}": 15 for n in range(20)}
+    docs = one_block_documents(spark, sizes)
+    mix = mix_sources(docs, capped_weights(docs), block_bytes=10, resolution=100)
+    assert Counter(row.source for row in mix.collect()) == sizes
+
+
+@pytest.mark.parametrize("resolution", [7, 10_000])
+def test_uneven_weights_are_scheduled_as_if_slot_by_slot(spark, resolution):
+    generator = random.Random(3)
+    sizes = {"hot": 500} | {f"s{n}": generator.randint(1, 60) for n in range(25)}
+    weights = {name: size * generator.uniform(0.07, 0.1) for name, size in sizes.items()}
+    rows = schedule_sources(one_block_documents(spark, sizes), table(spark, weights), 10, resolution).collect()
+    assert by_block(rows) == slot_by_slot(sizes, weights)
+
+
 def test_empty_table(spark):
     docs = documents(spark, {})
     assert mix_sources(docs, capped_weights(docs)).collect() == []
