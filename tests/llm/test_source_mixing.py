@@ -112,6 +112,30 @@ def test_uneven_weights_are_scheduled_as_if_slot_by_slot(spark, resolution):
     assert by_block(rows) == slot_by_slot(sizes, weights)
 
 
+def test_a_large_source_of_little_weight_does_not_push_out_other_light_ones(spark):
+    sizes = {"main": 200, "bulk": 300} | {f"small {n}": 2 for n in range(5)}
+    weights = dict.fromkeys(sizes, 1) | {"main": 94}
+    rows = schedule_sources(one_block_documents(spark, sizes), table(spark, weights), 10, resolution=20).collect()
+    assert Counter(row.source for row in rows if row.in_mix) == {name: 2 * w for name, w in weights.items()}
+    assert all(row.target_share == weights[row.source] / 100 for row in rows)
+    assert by_block(rows) == slot_by_slot(sizes, weights)
+
+
+def test_each_of_very_many_sources_has_its_own_deadlines(spark):
+    names = [f"s{n:05}" for n in range(12_000)]
+    docs = one_block_documents(spark, dict.fromkeys(names, 2))
+    assert by_block(schedule_sources(docs, capped_weights(docs), block_bytes=10).collect()) == {
+        (name, block): (block * 12_000, (block + 1) * 12_000, block * 12_000 + n, True)
+        for n, name in enumerate(names)
+        for block in range(2)
+    }
+
+
+def test_a_vanishing_weight_gets_only_its_first_block(spark):
+    docs, weights = one_block_documents(spark, {"a": 3, "b": 3}), table(spark, {"a": 1e30, "b": 1e-30})
+    assert [row.source for row in mix_sources(docs, weights, block_bytes=10).collect()] == ["a", "a", "a", "b"]
+
+
 def test_empty_table(spark):
     docs = documents(spark, {})
     assert mix_sources(docs, capped_weights(docs)).collect() == []
