@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from gridweek.llm.count_min import CountMin
 from gridweek.llm.support.blocks import MAX_BLOCK_BYTES, Blocks
 from gridweek.llm.support.frames import one_row_per_id
-from gridweek.llm.support.ragged import Ragged, offsets_of, row_sums, run_offsets
+from gridweek.llm.support.ragged import Ragged, covered, row_sums, run_offsets
 from gridweek.llm.support.words import Words, window_hashes, window_starts
 
 
@@ -93,8 +93,8 @@ class _Passes:
         earliest = np.repeat(np.minimum.reduceat(earliest[members], runs[:-1]), np.diff(runs))
         starts = windows.starts.values[members[ids[members] > earliest]]
         words = windows.words
-        removed = _covered(starts, starts + self.width, len(words.starts))
-        left = _without_words(words, removed).to_binary()
+        removed = covered(starts, starts + self.width, len(words.starts))
+        left = words.without(removed).to_binary()
         return docs["doc_id"], left, np.diff(words.offsets), row_sums(removed, words.offsets)
 
 
@@ -120,20 +120,3 @@ def _roughly_in(hashes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     seen = np.zeros(16 * len(wanted) + 1, bool)
     seen[wanted % np.uint64(len(seen))] = True
     return seen[hashes % np.uint64(len(seen))]
-
-
-def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
-    """Which of ``size`` positions lie in one of the ranges. No two ranges share a start or an end."""
-    depth = np.zeros(size + 1, np.int32)
-    depth[starts] += 1
-    depth[ends] -= 1
-    return np.cumsum(depth[:-1], dtype=np.int32) > 0
-
-
-def _without_words(words: Words, removed: np.ndarray) -> Ragged:
-    texts = words.texts
-    text_ends = np.repeat(texts.offsets[1:], np.diff(words.offsets))
-    ends = np.minimum(np.append(words.starts, len(texts.values))[1:], text_ends)
-    gone = _covered(words.starts[removed], ends[removed], len(texts.values))
-    lengths = texts.lengths - row_sums((ends - words.starts) * removed, words.offsets)
-    return Ragged(texts.values[~gone], offsets_of(lengths))

@@ -92,6 +92,14 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
+def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``size`` positions lie in at least one of the ranges."""
+    depth = np.zeros(size + 1, np.int32)
+    np.add.at(depth, starts, np.int32(1))
+    np.subtract.at(depth, ends, np.int32(1))
+    return np.cumsum(depth[:-1], dtype=np.int32) > 0
+
+
 def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of each row's integers or flags; 0 for an empty row."""
     return np.diff(offsets_of(values)[offsets])

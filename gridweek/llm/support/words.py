@@ -4,10 +4,11 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridweek.llm.support.ragged import Ragged, offsets_of, ranges
+from gridweek.llm.support.ragged import Ragged, covered, offsets_of, ranges, row_sums
 
 # Keeps the first 0 to 8 bytes of a little-endian 64-bit load.
 _LEADING_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -35,7 +36,7 @@ class Words:
 
     @classmethod
     def of(cls, texts: Ragged) -> Self:
-        solid = (texts.values != 0x20) & (texts.values - np.uint8(0x09) > 0x04)
+        solid = _is_solid(texts.values)
         is_edge = np.ones(len(solid) + 1, bool)
         is_edge[1:-1] = solid[:-1] != solid[1:]
         is_edge[texts.offsets] = True
@@ -58,6 +59,21 @@ class Words:
         np.add.at(hashes, word, lane(self.starts[word] + 8 * ranges(1, more), self.ends[word]))
         return Ragged(mix(hashes), self.offsets)
 
+    def coded(self) -> tuple[Ragged, pa.Array]:
+        """Every word as a number, text by text, and the spelling of each number. Unlike hashes, none collide."""
+        letters = Ragged(self.texts.values[_is_solid(self.texts.values)], offsets_of(self.ends - self.starts))
+        encoded = letters.to_binary().dictionary_encode()
+        return Ragged(encoded.indices.to_numpy(), self.offsets), encoded.dictionary
+
+    def without(self, removed: np.ndarray) -> Ragged:
+        """The texts without the flagged words and the white space after each."""
+        texts = self.texts
+        text_ends = np.repeat(texts.offsets[1:], np.diff(self.offsets))
+        ends = np.minimum(np.append(self.starts, len(texts.values))[1:], text_ends)
+        gone = covered(self.starts[removed], ends[removed], len(texts.values))
+        lengths = texts.lengths - row_sums((ends - self.starts) * removed, self.offsets)
+        return Ragged(texts.values[~gone], offsets_of(lengths))
+
 
 def window_starts(offsets: np.ndarray, width: int) -> Ragged:
     """The first word of every run of ``width`` words that lies within one text."""
@@ -87,3 +103,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 def ascii_lower(texts: Ragged) -> Ragged:
     is_upper = texts.values - np.uint8(ord("A")) < 26
     return Ragged(texts.values + (is_upper.view(np.uint8) << 5), texts.offsets)
+
+
+def _is_solid(text_bytes: np.ndarray) -> np.ndarray:
+    return (text_bytes != 0x20) & (text_bytes - np.uint8(0x09) > 0x04)
