@@ -6,6 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridweek.llm.support.shelf import Shelf
 from gridweek.storage.workspace import new_folder, write_table
 
 # The most narrow rows that are ever broadcast: some tens of megabytes as a hash table.
@@ -29,6 +30,10 @@ class Scratch:
         """Compute ``frame`` once and cut its lineage."""
         return write_table(frame, self._folder / uuid.uuid4().hex)
 
+    def shelve(self, rows: DataFrame) -> Shelf:
+        """Write rows by their column ``slice``, for tasks to read slice by slice."""
+        return Shelf.write(rows, self._folder / uuid.uuid4().hex)
+
 
 def valid_texts(docs: DataFrame) -> DataFrame:
     """Just ``doc_id`` and ``text``, with U+FFFD for bytes that are no UTF-8. Spark lets those pass; Python does not."""
