@@ -7,8 +7,10 @@ from gridweek.llm.block_search import quantized, search_top_k
 from gridweek.llm.bpe import BytePairCodec
 from gridweek.llm.corpus import is_held_out, read_corpus, tokenizer_file, training_labels
 from gridweek.llm.exact_dedup import find_exact_duplicates
+from gridweek.llm.hard_negatives import HardNegativeMiner
 from gridweek.llm.hilbert_shards import HilbertShards
 from gridweek.llm.jaccard_join import JaccardJoin
+from gridweek.llm.periodic_runs import PeriodicRuns
 from gridweek.llm.pii import PiiTagger
 from gridweek.llm.pii_patterns import KINDS
 from gridweek.llm.quality import QualityClassifier
@@ -16,6 +18,7 @@ from gridweek.llm.source_mixing import capped_weights, schedule_sources
 from gridweek.llm.substring_dedup import remove_repeated_passages
 from gridweek.llm.support.frames import one_row_per_id
 from gridweek.llm.support.words import single_spaced, stored_size
+from gridweek.llm.toxicity import ToxicityScorer
 from gridweek.llm.warc import WarcArchive
 from gridweek.storage.workspace import new_folder
 
@@ -100,6 +103,35 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def hard_negative_triples(embeddings: DataFrame) -> DataFrame:
+    """For every hundredth embedding, its five best positives, each with the five negatives closest below it."""
+    return HardNegativeMiner(n_positives=5, n_negatives=5, scale=256).mine(embeddings, F.col("vec_id") % 100 == 0)
+
+
+def toxicity_scores(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:
+    """Every document's toxicity and its worst passage, learnt without the labels of the held-out quarter."""
+    docs = read_corpus(spark, folder)
+    scored = ToxicityScorer.fit(docs, training_labels(spark, folder)).score(docs)
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted, "worst_start", "worst_end")
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Per document: the number of runs, the longest one, and digests of all runs and of the words that are left."""
+    by_length = "transform(runs, run -> struct(-run.length, run.start, run.period, run))"
+    listing = r"array_join(transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\n')), '')"
+    collapsed = PeriodicRuns(min_words=6, min_repeats=4).collapse(docs)
+    return collapsed.withColumn("longest", F.expr(f"array_min({by_length}).run")).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length DIV longest.period").alias("exponent_milli"),
+        F.sha2(F.expr(listing), 256).alias("runs_sha256"),
+        F.sha2(F.trim(single_spaced("text")), 256).alias("collapsed_sha256"),
+        "n_dropped",
+    )
+
+
 def _listed(spans: str) -> Column:
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 

@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridweek.llm import queries, queries_sql
 from gridweek.llm.corpus import read_corpus
@@ -31,3 +32,10 @@ def test_quality_is_predicted_for_the_held_out_documents(spark, folder):
     held_out = queries.quality_scores(spark, folder).where("held_out")
     judged = held_out.join(read_corpus(spark, folder, "labels"), "doc_id")
     assert judged.selectExpr("avg(int(predicted = quality))").first()[0] >= 0.97
+
+
+def test_toxicity_is_predicted_for_the_held_out_documents(spark, folder):
+    held_out = queries.toxicity_scores(spark, folder).where("held_out")
+    judged = held_out.join(read_corpus(spark, folder, "labels"), "doc_id")
+    right = dict(judged.groupBy("toxic").agg(F.expr("avg(int(predicted = toxic))")).collect())
+    assert right[0] >= 0.97 and right[1] >= 0.6
