@@ -1,6 +1,12 @@
-"""A row for every number of a range, however long the range is."""
+"""A row for every number of a range, and a number for every row, however many there are."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from gridweek.storage.workspace import stage
 
 _BLOCK = 65_536
 
@@ -15,3 +21,15 @@ def with_each_number(rows: DataFrame, name: str, first: str, last: str, spread:
         blocks = blocks.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     numbers = f"sequence(int(block_start), int(least(block_start + {_BLOCK - 1}, {last})))"
     return blocks.selectExpr("*", f"explode({numbers}) AS {name}").drop("block_start")
+
+
+def numbered(rows: DataFrame, name: str, order: Sequence[Column]) -> DataFrame:
+    """Number the rows from 0 in an order without ties. Only the count of each range of rows is collected.
+
+    The ranges are written down first, because Spark draws them from a sample and might draw others next time.
+    """
+    ranged = stage(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()), "ranges")
+    counts = dict(ranged.groupBy("range").count().collect())
+    starts = list(accumulate((counts.get(number, 0) for number in range(max(counts, default=0))), initial=0))
+    within = F.row_number().over(Window.partitionBy("range").orderBy(*order))
+    return ranged.withColumn(name, F.get(F.lit(starts).cast("array<bigint>"), "range") + within - 1).drop("range")

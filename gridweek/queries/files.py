@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridweek.functions.clock import midnight
 from gridweek.functions.codes import MIX, PRODUCTION_SOURCES
-from gridweek.plans import history, training
+from gridweek.plans import history, restore, training
 from gridweek.queries.defaults import SECOND_LOAD_FROM
 from gridweek.sources import downloads, energy_csv, stations
 from gridweek.sources.energy_csv import FORECAST, HISTORY
@@ -20,6 +20,13 @@ def scan_file_set(spark: SparkSession, data_folder: str) -> DataFrame:
     return energy_csv.catalogue(downloads.energy_files(spark, data_folder))
 
 
+def restore_downloads(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Restore the archived downloads as a folder of plain files, and catalogue its energy files as they read back."""
+    folder = (new_folder(spark, "restored") / "downloads").path
+    restore.restore_downloads(spark, data_folder, folder, Reports(spark))
+    return restore.restored_exports(spark, folder)
+
+
 def scan_mix_csv(spark: SparkSession, data_folder: str) -> DataFrame:
     """Every readable line of the electricity mix exports, typed. Repeats stay; rejects are set aside."""
     lines = energy_csv.read_lines(energy_csv.find_files(spark, data_folder, sources=[MIX]), Reports(spark))

@@ -176,3 +176,9 @@ SELECT *, {COVARIATES},
     CASE WHEN row_number() OVER (PARTITION BY item_id ORDER BY time DESC) <= 168 THEN 'test' ELSE 'train' END AS split
 FROM ({JOIN_OBSERVED_WEATHER})
 """
+
+RESTORE_DOWNLOADS = rf"""
+SELECT file_id, file_name, coalesce(strlen(file_text), 0) AS n_bytes, catalogue.* EXCLUDE (file_id)
+FROM energy_files JOIN ({SCAN_FILE_SET}) catalogue USING (file_id)
+WHERE NOT regexp_matches(file_name, '^$|^[._]|[/\\:\x00-\x1f]|\._COPYING_$') AND strlen(file_name) <= 255
+"""

@@ -1,4 +1,4 @@
-"""A folder of downloads, as one row per file.
+"""A folder of downloads.
 
 The files may lie there as they were downloaded, or be archived in the tables ``energy_files`` and
 ``station_files``, which spares a large installation from listing millions of small files. Both
@@ -6,19 +6,17 @@ layouts give the same rows.
 
 Loose energy files belong to the series named by an enclosing ``item_id=<n>`` folder, or else to the
 national grid. Of two loose files, the one that comes last by name, and then by folder, counts as the later
-download; so a copy of the folder gives the same history.
+download, unless folders ``download=<n>`` give their order.
 """
 
 from collections.abc import Collection
-from pathlib import PurePosixPath
-from urllib.parse import unquote, urlsplit
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridweek.functions.clock import from_epoch_seconds
 from gridweek.sources.tables import has_table, read_table, spread
+from gridweek.sources.text_files import LooseFiles, StoredTexts, TextFiles, folder_number
 from gridweek.storage.paths import Location
 
 # The series and the weather station of a folder that names neither.
@@ -26,7 +24,7 @@ NATIONAL_GRID = 0
 NATIONAL_STATION = 260
 
 # Station files are named after their station and decade, as in uurgeg_260_2021-2030.txt.
-_STATION_FILES = "uurgeg_*.txt"
+STATION_FILES = "uurgeg_*.txt"
 _STATION_IN_NAME = r"^uurgeg_(\d+)"
 
 
@@ -35,28 +33,25 @@ def matches(file_name: Column, pattern: str) -> Column:
     return file_name.like(pattern.replace("%", r"\%").replace("_", r"\_").replace("*", "%"))
 
 
-def energy_files(spark: SparkSession, folder: str, patterns: Collection[str] = ("*",)) -> DataFrame:
-    """The energy files whose name fits one of the patterns."""
+def energy_files(spark: SparkSession, folder: str, patterns: Collection[str] = ("*",)) -> TextFiles:
+    """The energy files whose name fits one of the patterns, with their ``item_id`` and ``landed_at``."""
     if has_table(spark, folder, "energy_files"):
         wanted = F.lit(False)
         for pattern in patterns:
             wanted |= matches(F.col("file_name"), pattern)
-        return spread(read_table(spark, folder, "energy_files").where(wanted))
-    files = _loose_files(spark, folder, patterns)
-    if files.isEmpty():
+        return StoredTexts(spread(read_table(spark, folder, "energy_files").where(wanted)))
+    files = _loose_files(spark, folder, patterns, item_id=F.coalesce(folder_number("item_id"), F.lit(NATIONAL_GRID)))
+    if files.listing.isEmpty():
         raise FileNotFoundError(f"{folder} holds neither the table energy_files nor files named {list(patterns)}")
-    series = F.regexp_extract("path", r"/item_id=(-?\d+)/", 1).try_cast("bigint")
-    item_id = F.coalesce(series, F.lit(NATIONAL_GRID)).alias("item_id")
-    return files.select("file_id", item_id, "file_name", "landed_at", "file_text")
+    return files
 
 
-def station_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The weather-station files."""
+def station_files(spark: SparkSession, folder: str) -> TextFiles:
+    """The weather-station files, with their ``station_id`` and ``landed_at``."""
     if has_table(spark, folder, "station_files"):
-        return spread(read_table(spark, folder, "station_files"))
-    station_id = F.regexp_extract("file_name", _STATION_IN_NAME, 1).try_cast("bigint").alias("station_id")
-    files = _loose_files(spark, folder, [_STATION_FILES])
-    return files.select("file_id", station_id, "file_name", "landed_at", "file_text")
+        return StoredTexts(spread(read_table(spark, folder, "station_files")))
+    in_name = F.regexp_extract("file_name", _STATION_IN_NAME, 1).try_cast("bigint")
+    return _loose_files(spark, folder, [STATION_FILES], station_id=F.coalesce(folder_number("station_id"), in_name))
 
 
 def series_stations(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,20 +61,7 @@ def series_stations(spark: SparkSession, folder: str) -> DataFrame:
     return spark.sql(f"SELECT {NATIONAL_GRID}L AS item_id, {NATIONAL_STATION}L AS station_id")
 
 
-def _loose_files(spark: SparkSession, folder: str, patterns: Collection[str]) -> DataFrame:
-    Location(spark, folder).require_folder("download")
-    names = "{" + ",".join(patterns) + "}"
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=names)
-    escaped_path = F.replace(F.parse_url("_metadata.file_path", F.lit("PATH")), F.lit("+"), F.lit("%2B"))
-    texts = files.select(
-        F.url_decode(escaped_path).alias("path"),
-        from_epoch_seconds(F.unix_seconds("_metadata.file_modification_time")).alias("landed_at"),
-        F.col("value").alias("file_text"),
-    )
-    # Spark lists a file of zero bytes but gives it no row, so the rows come from its listing.
-    listed = (PurePosixPath(unquote(urlsplit(address).path)) for address in files.inputFiles())
-    paths = sorted(listed, key=lambda path: (path.stem, path.parent))
-    columns = {"path": [str(path) for path in paths], "file_name": [path.name for path in paths]}
-    listing = pa.table({name: pa.array(values, pa.string()) for name, values in columns.items()})
-    numbered = listing.append_column("file_id", pa.array(range(len(paths)), pa.int64()))
-    return spark.createDataFrame(numbered).join(texts.hint("merge"), "path", "left")
+def _loose_files(spark: SparkSession, folder: str, patterns: Collection[str], **owner: Column) -> LooseFiles:
+    files = LooseFiles.find(Location(spark, folder).require_folder("download"), patterns)
+    landed_at = from_epoch_seconds(F.unix_seconds("modified_at"))
+    return files.described(lambda listing: listing.withColumns({**owner, "landed_at": landed_at}))

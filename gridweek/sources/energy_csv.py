@@ -1,8 +1,8 @@
 """CSV exports of the electricity mix and of sun and wind production.
 
 Spark's CSV reader binds one column order to all files and keeps no trace of what it skips. These
-exports differ in column order and are often damaged, so each file is split into lines here and its
-columns are found through its own header. Nothing is shuffled.
+exports differ in column order and are often damaged, so each file is read line by line and its
+columns are found through its own header.
 """
 
 from collections.abc import Collection
@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridweek.functions.codes import ALL_SOURCES, MIX
-from gridweek.functions.parsing import csv_fields, csv_time, finite_number, position_in, text_lines, unquote
+from gridweek.functions.parsing import csv_fields, csv_time, finite_number, position_in, unquote
 from gridweek.sources import downloads
+from gridweek.sources.text_files import TextFiles
 from gridweek.storage.reports import Reports
 from gridweek.storage.workspace import stage
 
@@ -42,12 +43,12 @@ def find_files(
     folder: str,
     kinds: Collection[str] = (HISTORY, FORECAST),
     sources: Collection[str] = ALL_SOURCES,
-) -> DataFrame:
+) -> TextFiles:
     """The exports of the given kinds and sources in a folder, with ``kind`` and ``source_name``."""
     patterns = [name for (kind, source), name in FILE_PATTERNS.items() if kind in kinds and source in sources]
     if not patterns:
         raise ValueError(f"No export is of kind {list(kinds)} and source {list(sources)}")
-    return classify(downloads.energy_files(spark, folder, patterns)).where(F.col("kind").isin(*kinds))
+    return downloads.energy_files(spark, folder, patterns).described(classify).where(F.col("kind").isin(*kinds))
 
 
 def classify(files: DataFrame) -> DataFrame:
@@ -61,39 +62,26 @@ def classify(files: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines(files: DataFrame) -> DataFrame:
+def parse_lines(files: TextFiles) -> DataFrame:
     """Split classified files into one row for the header and one for each other line that is not blank.
 
     Accepted lines have a ``time``. Rejected lines have a ``reason``, with their ``file_name`` and
     ``line``. A file that is rejected as a whole has only its header row, which carries the reason.
     """
-    lines = _with_layout(files).select(
-        *_FILE_COLUMNS,
-        "file_name",
-        "file_reason",
-        "header_at",
-        "time_at",
-        "volume_at",
-        "factor_at",
-        F.posexplode_outer(F.when(F.isnull("file_reason"), F.col("lines"))).alias("position", "line"),
-    )
-    is_header = F.isnull("position") | (F.col("position") == F.col("header_at"))
-    lines = lines.where(is_header | (F.trim("line") != "")).withColumn("fields", csv_fields("line"))
+    lines = files.lines(_with_layout).withColumn("fields", csv_fields("line"))
     texts = lines.withColumns(
         {name: F.trim(unquote(F.get("fields", f"{name}_at"))) for name in ("time", "volume", "factor")}
     )
-    parsed = texts.withColumns({"time": csv_time("time"), "is_header": is_header})
+    parsed = texts.withColumns({"time": csv_time("time"), "is_header": F.isnull("line_no")})
     reason = F.when(F.col("is_header"), F.col("file_reason")).when(F.isnull("time"), "invalid time")
+    rejection = F.struct("file_name", "line_no", "line", reason.alias("reason"))
     return parsed.select(
         *_FILE_COLUMNS,
         "time",
         finite_number("volume").alias("volume"),
         finite_number("factor").alias("emissionfactor"),
         "is_header",
-        F.when(
-            reason.isNotNull(),
-            F.struct("file_name", (F.col("position") + 1).alias("line_no"), "line", reason.alias("reason")),
-        ).alias("rejection"),
+        F.when(reason.isNotNull(), rejection).alias("rejection"),
     )
 
 
@@ -107,14 +95,14 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("rejection.reason").isNotNull()).select("file_id", "item_id", "rejection.*")
 
 
-def read_lines(files: DataFrame, reports: Reports) -> DataFrame:
+def read_lines(files: TextFiles, reports: Reports) -> DataFrame:
     """Parse classified files once, report what is rejected, and return the accepted lines."""
     parsed = stage(parse_lines(files), "energy-lines")
     reports.write(rejected_energy_lines=rejected(parsed))
     return accepted(parsed)
 
 
-def catalogue(files: DataFrame) -> DataFrame:
+def catalogue(files: TextFiles) -> DataFrame:
     """One row per file: what it is, whether it was read, and which hours it covers."""
     is_rejected = F.col("rejection").isNotNull()
     totals = {
@@ -126,33 +114,26 @@ def catalogue(files: DataFrame) -> DataFrame:
     unread = F.bool_or(F.col("is_header") & is_rejected)
     status = F.when(F.isnull("kind"), "ignored").when(unread, "rejected").otherwise("read")
     return (
-        parse_lines(classify(files))
+        parse_lines(files.described(classify))
         .groupBy(*_FILE_COLUMNS)
         .agg(status.alias("status"), *(F.when(~unread, total).alias(name) for name, total in totals.items()))
     )
 
 
-def missing_sources(files: DataFrame, sources: Collection[str]) -> DataFrame:
+def missing_sources(files: TextFiles, sources: Collection[str]) -> DataFrame:
     """The sources for which a series has no file although it has files for others."""
     absent = F.array_except(F.lit(list(sources)), F.collect_set("source_name"))
     return (
-        files.groupBy("item_id")
+        files.listing.groupBy("item_id")
         .agg(absent.alias("absent"))
         .select("item_id", F.explode("absent").alias("source_name"), F.lit("no file").alias("reason"))
     )
 
 
 def _with_layout(files: DataFrame) -> DataFrame:
-    """Add each file's ``lines``, where its header and columns are, and why it cannot be read, if so."""
+    """Add where each file's columns are, and why it cannot be read, if so."""
     is_export, is_mix = F.col("kind").isNotNull(), F.col("source_name") == MIX
-    leading_blanks = F.regexp_extract("file_text", r"^\ufeff?([ \r\n]*+)", 1)
-    files = files.withColumns(
-        {
-            "lines": F.when(is_export, text_lines("file_text")),
-            "header_at": F.regexp_count(leading_blanks, F.lit(r"\n")),
-        }
-    )
-    files = files.withColumn("headers", F.transform(csv_fields(F.get("lines", "header_at")), unquote))
+    files = files.withColumn("headers", F.transform(csv_fields("header"), unquote))
     files = files.withColumns(
         {
             "time_at": position_in("headers", TIME_HEADER),
@@ -167,4 +148,4 @@ def _with_layout(files: DataFrame) -> DataFrame:
         .when(F.isnull("time_at"), f"no column {TIME_HEADER}")
         .when(F.isnull("volume_at"), f"no column {VOLUME_HEADER}")
         .when(is_mix & F.isnull("factor_at"), f"no column {FACTOR_HEADER}"),
-    )
+    ).drop("headers")

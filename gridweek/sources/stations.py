@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridweek.functions.parsing import hour_ending_to_time, position_in, tenths_to_degrees, text_lines
+from gridweek.functions.parsing import hour_ending_to_time, position_in, tenths_to_degrees
+from gridweek.sources.text_files import TextFiles
 from gridweek.storage.reports import Reports
 from gridweek.storage.workspace import stage
 
@@ -12,28 +13,14 @@ PREAMBLE_LINES = 31
 HEADERS = {"day": "YYYYMMDD", "closing_hour": "HH", "tenths": "T"}
 
 
-def split_fields(files: DataFrame) -> DataFrame:
+def split_fields(files: TextFiles) -> DataFrame:
     """One row per line after the header that is not blank: the fields of ``HEADERS`` as text, and their meaning.
 
     A file whose header lacks one of them gives a single row, with a ``file_reason``.
     """
-    files = files.withColumn("lines", text_lines("file_text"))
-    files = files.withColumn("headers", F.split(F.trim(F.get("lines", PREAMBLE_LINES)), " *, *"))
-    files = files.withColumns({f"{name}_at": position_in("headers", header) for name, header in HEADERS.items()})
-    file_reason = F.when(F.isnull("headers"), "no header line")
-    for name, header in HEADERS.items():
-        file_reason = file_reason.when(F.isnull(f"{name}_at"), f"no column {header}")
-    lines = files.withColumn("file_reason", file_reason).select(
-        "file_id",
-        "station_id",
-        "file_name",
-        "file_reason",
-        *(f"{name}_at" for name in HEADERS),
-        F.posexplode_outer(F.when(F.isnull("file_reason"), F.col("lines"))).alias("position", "line"),
-    )
-    is_data = (F.col("position") > PREAMBLE_LINES) & (F.trim("line") != "")
     return (
-        lines.where(F.col("file_reason").isNotNull() | is_data)
+        files.lines(_with_layout, PREAMBLE_LINES)
+        .where("file_reason IS NOT NULL OR line_no IS NOT NULL")
         .withColumn("fields", F.split("line", ","))
         .withColumns({name: F.trim(F.get("fields", f"{name}_at")) for name in HEADERS})
         .withColumns(
@@ -42,10 +29,10 @@ def split_fields(files: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines(files: DataFrame) -> DataFrame:
+def parse_lines(files: TextFiles) -> DataFrame:
     """One row per data line. Accepted lines have a ``time``; rejected lines and files a ``rejection``."""
     reason = F.coalesce("file_reason", F.lit("invalid date or hour"))
-    rejection = F.struct("file_name", (F.col("position") + 1).alias("line_no"), "line", reason.alias("reason"))
+    rejection = F.struct("file_name", "line_no", "line", reason.alias("reason"))
     return split_fields(files).select(
         "file_id", "station_id", "time", "air_temperature", F.when(F.isnull("time"), rejection).alias("rejection")
     )
@@ -61,7 +48,7 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.isnull("time")).select("file_id", "station_id", "rejection.*")
 
 
-def read_lines(files: DataFrame, reports: Reports) -> DataFrame:
+def read_lines(files: TextFiles, reports: Reports) -> DataFrame:
     """Parse station files once, report what is rejected, and return the accepted lines."""
     parsed = stage(parse_lines(files), "station-lines")
     reports.write(rejected_station_lines=rejected(parsed))
@@ -72,3 +59,13 @@ def current_temperatures(lines: DataFrame) -> DataFrame:
     """One temperature per station and hour: from the latest file, and the highest within that file."""
     newest = F.max(F.struct("file_id", "air_temperature"))
     return lines.groupBy("station_id", "time").agg(newest["air_temperature"].alias("air_temperature"))
+
+
+def _with_layout(files: DataFrame) -> DataFrame:
+    """Add where each file's fields are, and why it cannot be read, if so."""
+    files = files.withColumn("headers", F.split(F.nullif(F.trim("header"), F.lit("")), " *, *"))
+    files = files.withColumns({f"{name}_at": position_in("headers", header) for name, header in HEADERS.items()})
+    file_reason = F.when(F.isnull("headers"), "no header line")
+    for name, header in HEADERS.items():
+        file_reason = file_reason.when(F.isnull(f"{name}_at"), f"no column {header}")
+    return files.withColumn("file_reason", file_reason).drop("headers")

@@ -4,7 +4,7 @@ import json
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -47,11 +47,6 @@ class Location:
         """The bytes of this file, or of all files in this folder."""
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
-    def move_to(self, target: "Location") -> None:
-        """Rename this file or folder. Nothing is overwritten."""
-        if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
-            raise OSError(f"Could not move {self.path} to {target.path}")
-
     def claim(self) -> bool:
         """Create this file, empty. False if it is there already."""
         return self._file_system.createNewFile(self._hadoop_path)
@@ -100,3 +95,14 @@ class OwnFolder(Location):
 
     def remove_on_exit(self) -> None:
         self._file_system.deleteOnExit(self._hadoop_path)
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``address`` of every file behind a scan, including the empty ones, which give the scan no row.
+
+    Spark's listing is turned into rows within the JVM, so no path passes through Python.
+    """
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    addresses = getattr(jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+    rows = spark._jsparkSession.createDataset(addresses, getattr(jvm, "org.apache.spark.sql.Encoders").STRING())
+    return DataFrame(rows.toDF(), spark).toDF("address").hint("rebalance")

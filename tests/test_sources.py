@@ -88,7 +88,7 @@ def test_a_plain_download_folder_is_a_training_folder(spark, tmp_path, reports):
 def test_loose_file_names_are_kept_as_they_are(spark, tmp_path):
     name = "zon-uur-voorspelling (1)+50%.csv"
     save_loose(tmp_path, energy_file(0, name, VOLUME_HEADER))
-    assert rows(energy_csv.find_files(spark, str(tmp_path)), "file_name", "kind") == [(name, "forecast")]
+    assert rows(energy_csv.find_files(spark, str(tmp_path)).listing, "file_name", "kind") == [(name, "forecast")]
 
 
 def test_an_empty_loose_file_is_rejected_and_file_times_do_not_matter(spark, tmp_path, reports):
