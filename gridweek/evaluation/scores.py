@@ -71,6 +71,13 @@ def by_lead_day(forecasts: DataFrame) -> DataFrame:
     )
 
 
+def band_reliability(forecasts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group: how often the actual lay within the 80% band, below it and above it, and how wide the band was."""
+    shares = {"coverage_80": _coverage(0), "below": "avg(int(actual < q10))", "above": "avg(int(actual > q90))"}
+    scored = forecasts.where("actual IS NOT NULL").groupBy(*keys)
+    return scored.agg(*named(n_scored="count(*)", **shares, band_width="avg(q90 - q10)", wql=_WQL))
+
+
 def of_published(predictions: DataFrame, actuals: DataFrame) -> DataFrame:
     """Per forecast date, series and day ahead, how published predictions compare with ``actuals``."""
     return (

@@ -62,7 +62,7 @@ def least_squares(columns: str, target: str, relative_ridge: str = "0D", ridge:
         CASE WHEN j > i THEN {product} WHEN j = i THEN {diagonal} END))"""
     mirrored = "transform(half, (sums, i) -> transform(sums, (entry, j) -> IF(j < i, half[j][i], entry)))"
     equations = let("rows", "slice(sequence(0, size(goal)), 1, size(goal))", let("half", upper, mirrored))
-    solution = _solve(equations, "transform(design, (regressor, i) -> i)")
+    solution = solve(equations, "transform(design, (regressor, i) -> i)")
     return f"zip_with(array({columns}), array({target}), (design, goal) -> {solution})[0]"
 
 
@@ -92,11 +92,7 @@ def tail(values: str, count: int) -> str:
     return f"slice({values}, greatest(1, size({values}) - {count - 1}), {count})"
 
 
-def _squares(values: str) -> str:
-    return total(values, "value * value")
-
-
-def _solve(equations: str, pivots: str) -> str:
+def solve(equations: str, pivots: str) -> str:
     """Gauss-Jordan elimination, which unlike determinants stays accurate for nearly collinear columns."""
     return f"""aggregate(
         {pivots},
@@ -104,3 +100,7 @@ def _solve(equations: str, pivots: str) -> str:
         (matrix, p) -> transform(matrix, (equation, i) -> zip_with(equation, matrix[p], (entry, pivot_entry) ->
             IF(i = p, 0, entry) + IF(i = p, 1, -equation[p]) * coalesce(try_divide(pivot_entry, matrix[p][p]), 0))),
         matrix -> transform(matrix, equation -> element_at(equation, -1)))"""
+
+
+def _squares(values: str) -> str:
+    return total(values, "value * value")

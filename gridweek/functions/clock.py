@@ -45,6 +45,17 @@ def epoch_hour(time: ColumnOrName) -> Column:
     return hours_between(midnight(_EPOCH), time)
 
 
+def from_epoch_hour(hour: ColumnOrName) -> Column:
+    return add_hours(midnight(_EPOCH), hour)
+
+
+def weekend_hours_before(hour: ColumnOrName) -> Column:
+    """A running count of weekend hours up to an ``epoch_hour``. Differences of it count those of any stretch."""
+    since_monday, working_week = as_column(hour) + 24 * _EPOCH.weekday(), 24 * SATURDAY
+    this_week = F.greatest(F.pmod(since_monday, F.lit(HOURS_PER_WEEK)) - working_week, F.lit(0))
+    return F.floor(since_monday / HOURS_PER_WEEK) * (HOURS_PER_WEEK - working_week) + this_week
+
+
 def is_weekend(time: ColumnOrName) -> Column:
     """True from Saturday 00:00 through Sunday 23:59."""
     return F.weekday(time) >= SATURDAY
@@ -54,3 +65,9 @@ def within_days(time: ColumnOrName, day: ColumnOrName | date, before: int, after
     """True from midnight ``before`` days ahead of ``day`` up to, not including, midnight ``after`` days on."""
     time, start = as_column(time), midnight(day)
     return (time >= add_hours(start, -24 * before)) & (time < add_hours(start, 24 * after))
+
+
+def in_period(time: ColumnOrName, start: date | None, end: date | None) -> Column:
+    """True from the day ``start`` up to, not including, the day ``end``, for times and for dates. None is no limit."""
+    time, always = as_column(time), F.lit(True)
+    return (always if start is None else time >= F.lit(start)) & (always if end is None else time < F.lit(end))

@@ -10,6 +10,11 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def literally(name: str) -> Column:
+    """The column of exactly this name, even if it holds a dot or a backtick."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def named(**formulas: str) -> list[Column]:
     """Turn SQL formulas into aliased columns, for ``select`` or ``agg``."""
     return [F.expr(f"{formula} AS {name}") for name, formula in formulas.items()]

@@ -3,8 +3,8 @@
 The average daily cycle, if there is one, is taken out first. What remains is differenced by the day
 if the cycle's shape wanders, and by the hour if the level does. A stepwise search by corrected AIC
 then picks the other orders. Candidates are fitted in the frequency domain (Whittle, 1953), where
-filtering is a multiplication, so the search never loops over hours. A gap of many weeks says nothing
-about these dynamics, and counts only with its packed length.
+filtering is a multiplication, so the search never loops over hours. The filled hours of a gap say
+nothing about these dynamics, so a long one is shortened by whole days, to less than three.
 """
 
 from functools import cache, partial, reduce
@@ -52,12 +52,13 @@ class Arima(Model):
     def prepare(self, panel: Panel) -> Panel:
         kernel = partial(_choose_and_forecast, panel.spec.horizon, self.max_iterations)
         choose = series_udf(kernel, "orders string, converged boolean, path array<double>, sigmas array<double>")
-        return panel.add_column("chosen", choose("target"))
+        return panel.add_column("chosen", choose("target", "actual"))
 
 
-def _choose_and_forecast(steps: int, max_iterations: int, values: np.ndarray) -> tuple:
-    if len(values) < MIN_HISTORY:
+def _choose_and_forecast(steps: int, max_iterations: int, filled: np.ndarray, actual: np.ndarray) -> tuple:
+    if len(filled) < MIN_HISTORY:
         return None, None, None, None
+    values = filled[_outside_long_gaps(~np.isnan(actual[: len(filled)].astype(float)))]
     days = values[len(values) % SEASON :].reshape(-1, SEASON)
     shapes = days - days.mean(axis=1, keepdims=True)
     has_cycle = shapes.mean(axis=0).var() * (len(days) - 1) > _CYCLE_F_RATIO * shapes.var(axis=0).mean()
@@ -77,6 +78,13 @@ def _choose_and_forecast(steps: int, max_iterations: int, values: np.ndarray) ->
     return f"({p},{int(by_hour)},{q})({seasonal_p},{int(by_day)},{seasonal_q})", converged, path, sigmas
 
 
+def _outside_long_gaps(observed: np.ndarray) -> np.ndarray:
+    """The observed hours, and of each gap the first two days and what is left over from whole days."""
+    starts = np.flatnonzero(np.append(True, observed[1:]))
+    lengths = np.diff(starts, append=len(observed))
+    return np.arange(len(observed)) < np.repeat(starts + MIN_HISTORY + lengths % SEASON, lengths)
+
+
 def _wanders(values: np.ndarray, memory: int) -> bool:
     """The KPSS test along the first axis, pooled over a second one.
 

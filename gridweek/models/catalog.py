@@ -54,7 +54,7 @@ def trained(names: Iterable[str], panel: Panel, stopping: Stopping = Stopping())
         return panel, [kind() for kind in kinds]
     panel = staged_features(panel)
     examples = training_examples(panel, shared, stopping)
-    makers = (partial(kind.fit, examples, panel.spec, stopping) if kind in shared else kind for kind in kinds)
+    makers = (partial(kind.train, panel, examples, stopping) if kind in shared else kind for kind in kinds)
     return panel, concurrently(panel.rows.sparkSession, *makers)
 
 

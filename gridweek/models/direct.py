@@ -1,29 +1,56 @@
 """Gradient-boosted trees (Friedman, 2001) that predict every hour of the horizon directly."""
 
+from collections.abc import Mapping
+from functools import partial
 from typing import Self
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridweek.functions.columns import named
-from gridweek.models.features import Features
+from gridweek.models.features import Features, rehearsals
+from gridweek.models.leaf_bands import LeafBands, with_bins
 from gridweek.models.shared import SharedModel, Stopping
-from gridweek.settings import ForecastSpec
+from gridweek.operators.panel import Panel
+from gridweek.settings import DECILES, ForecastSpec
 from gridweek.storage.versions import Version
+from gridweek.storage.workspace import concurrently, stage
 
-_BINS = 16
+# With fewer validation errors than this, normal bands are the safer guess.
+_MIN_BAND_HOURS = 1000
 
 
 class Direct(SharedModel):
-    """One ensemble of trees for all series, fitted to the absolute error. No prediction feeds another."""
+    """One ensemble of trees for all series, fitted to the absolute error. No prediction feeds another.
+
+    Its deciles come from the errors of rehearsed forecasts. ``leaf`` says whose errors an hour was given.
+    """
 
     name = "direct"
+    spread = {decile: f"direct_spread[{index}]" for index, decile in enumerate(DECILES)}
+    details = ("leaf",)
 
-    def __init__(self, trees: GBTRegressionModel | None):
-        """Without trees, which happens when there was nothing to learn from, nothing is corrected."""
+    def __init__(self, trees: GBTRegressionModel | None, bands: LeafBands | None = None):
+        """Without trees nothing is corrected, and without bands they are normal. Both need enough to learn from."""
         self.trees = trees
+        self.bands = bands
+
+    @classmethod
+    def train(cls, panel: Panel, examples: DataFrame | None, stopping: Stopping = Stopping()) -> Self:
+        """Fit the trees, and then the bands to what they leave of the misses in the panel's rehearsals."""
+        features = Features(panel.spec)
+        inputs = features.in_advance | features.doubts
+        hours = rehearsals(panel).horizon(miss=f"try_divide(actual[t] - ({features.anchor}), scale)", **inputs)
+        model, hours = concurrently(
+            panel.rows.sparkSession,
+            partial(cls.fit, examples, panel.spec, stopping),
+            partial(stage, hours.where("miss IS NOT NULL").select("miss", *inputs), "rehearsals"),
+        )
+        if hours.count() < _MIN_BAND_HOURS:
+            return model
+        errors = model._corrected(hours, panel.spec).withColumn("error", F.expr("miss - correction"))
+        return cls(model.trees, LeafBands.fit(errors, list(features.doubts)))
 
     @classmethod
     def fit(
@@ -49,32 +76,38 @@ class Direct(SharedModel):
             minInstancesPerNode=min_leaf_hours,
             seed=0,
         )
-        trees = learner.fit(_with_vector(examples, spec))
+        trees = learner.fit(with_bins(examples, Features(spec).in_advance, "features"))
         if trees.getNumTrees == stopping.max_rounds:
             stopping.warn_of_limit(cls.name)
         return cls(trees)
 
+    def hourly_formulas(self, spec: ForecastSpec) -> Mapping[str, str]:
+        return {**super().hourly_formulas(spec), **Features(spec).doubts}
+
     def predict(self, horizon: DataFrame, spec: ForecastSpec) -> DataFrame:
-        if self.trees is None:
-            horizon = horizon.withColumn("correction", F.lit(0.0))
-        else:
-            horizon = self.trees.transform(_with_vector(horizon, spec))
-        return horizon.select("*", *named(direct_mean="anchor + scale * correction", direct_sigma="anchor_sigma"))
+        horizon = self._corrected(horizon, spec).select("*", *named(direct_mean="anchor + scale * correction"))
+        if self.bands is None:
+            normal = f"array({', '.join(SharedModel.spread.values())})"
+            return horizon.select("*", *named(direct_sigma="anchor_sigma", direct_spread=normal, leaf="int(NULL)"))
+        return self.bands.apply(horizon).select("*", *named(direct_sigma="scale", direct_spread="error_deciles"))
 
     def save(self, version: Version) -> None:
         version.manifest[self.name] = {"has_trees": self.trees is not None}
-        if self.trees is not None:
-            self.trees.save((version.folder / self.name).path)
+        concurrently(
+            version.folder.spark,
+            lambda: self.trees and self.trees.save((version.folder / self.name).path),
+            lambda: self.bands and self.bands.save(version),
+        )
 
     @classmethod
     def load(cls, version: Version) -> Self:
-        has_trees = version.manifest[cls.name]["has_trees"]
-        return cls(GBTRegressionModel.load((version.folder / cls.name).path) if has_trees else None)
+        def trees() -> GBTRegressionModel | None:
+            has_trees = version.manifest[cls.name]["has_trees"]
+            return GBTRegressionModel.load((version.folder / cls.name).path) if has_trees else None
 
+        return cls(*concurrently(version.folder.spark, trees, partial(LeafBands.load, version)))
 
-def _with_vector(hours: DataFrame, spec: ForecastSpec) -> DataFrame:
-    """Features share one scale, so fixed bins serve them all. MLlib would draw its own from a sample of partitions."""
-    nominal = {"ml_attr": {"type": "nominal", "num_vals": _BINS}}
-    bins = {f"{name}_bin": f"rint({_BINS - 1} / (1 + exp(-2 * {name})))" for name in Features(spec).in_advance}
-    binned = hours.select("*", *(F.expr(formula).alias(name, metadata=nominal) for name, formula in bins.items()))
-    return VectorAssembler(inputCols=list(bins), outputCol="features").transform(binned)
+    def _corrected(self, hours: DataFrame, spec: ForecastSpec) -> DataFrame:
+        if self.trees is None:
+            return hours.withColumn("correction", F.lit(0.0))
+        return self.trees.transform(with_bins(hours, Features(spec).in_advance, "features"))

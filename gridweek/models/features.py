@@ -11,21 +11,25 @@ surprise   the offset minus last week's median offset; this is what a shared mod
 The past is cut into horizons that end at the origin, and an hour only sees summaries of the time before
 its own. So the examples show a model what it will know when it forecasts. Offsets enter only as
 differences: they sum to zero over the past, so their level would give away what comes later. Nothing is
-clipped; spikes are met by medians here, and by robust losses in the models.
+clipped; spikes are met by medians here, and by robust losses in the models. Every statistic is taken over
+the observed hours alone, so the length of a gap changes none of them.
 """
 
 import math
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridweek.functions.arrays import array_of, dot, least_squares, let, mean, median, root_mean_square, weighted_sum
-from gridweek.functions.clock import HOURS_PER_WEEK
+from gridweek.functions.clock import HOURS_PER_WEEK, add_hours
+from gridweek.functions.columns import named
 from gridweek.operators.panel import DAY_OF_WEEK, HOUR_OF_DAY, OBSERVED_HOURS, PAST_BY_HOUR, Panel
-from gridweek.settings import RUNUP, SEASON, ForecastSpec
+from gridweek.settings import MIN_HISTORY, RUNUP, SEASON, WEEKEND, ForecastSpec
 
 LAG_NAMES = {1: "hour_ago", SEASON: "day_ago", HOURS_PER_WEEK: "week_ago"}
 # The scale is measured on the weeks that the profile was fitted to. The fewer they are, the more it flatters.
-SIGMA = f"scale * sqrt(1 + 2 * {HOURS_PER_WEEK} / n_hours)"
+SIGMA = f"scale * sqrt(1 + 2 * {HOURS_PER_WEEK} / n_observed)"
 
 # The last month, week, day and few hours before a horizon, over which offsets are summarised.
 _CLOSING_HOURS = (RUNUP, HOURS_PER_WEEK, SEASON, 4)
@@ -37,7 +41,7 @@ class Features:
     """Formulas for an hour of a panel that went through ``with_features``.
 
     ``in_advance`` is what is known of the hour a whole horizon ahead, and ``lags`` what is known an hour
-    ahead. None of those is ever null.
+    ahead. ``doubts`` is what tells in advance how far off a forecast may be. None of those is ever null.
     """
 
     def __init__(self, spec: ForecastSpec):
@@ -53,7 +57,7 @@ class Features:
         self.lags = {name: lagged(lag) for lag, name in LAG_NAMES.items()}
         last_week = f"sequence(n_hours - {HOURS_PER_WEEK}, n_hours - 1)"
         self.last_surprises = let("step", "1", f"transform({last_week}, t -> {lagged(0)})")
-        self.scores = {f"{name}_score": f"{name}_scores[t]" for name in spec.announced_covariates}
+        self.scores = {f"{name}_score": f"{name}_scores[t]" for name in spec.internal.announced_covariates}
         self.in_advance = {
             "weeks_ago": lagged(HOURS_PER_WEEK * math.ceil(spec.horizon / HOURS_PER_WEEK)),
             "recent_shift": f"coalesce({week} - {month}, 0)",
@@ -66,22 +70,54 @@ class Features:
             "week_phase": f"({DAY_OF_WEEK} - 3) / 3",
             "weekend_score": "weekend[t]",
         }
+        self.doubts = {
+            "lead_score": f"ln({lead} / {SEASON}) / 2",
+            "evidence_score": f"ln(n_observed / {RUNUP})",
+            "restlessness_score": "restlessness",
+            "hour_score": self.in_advance["hour_score"],
+            **self.scores,
+        }
 
 
 def with_features(panel: Panel) -> Panel:
     """Add the per-series columns that ``Features`` reads."""
     if panel.has("closing_offsets"):
         return panel
+    announced = panel.spec.internal.announced_covariates
     return _with_offsets(_with_profiles(panel)).add(
         closing_offsets=_closing_offsets(panel.spec.horizon),
-        hour_scores=_scores("usual", str(SEASON)),
-        **{f"{name}_scores": _scores(name, "n_hours") for name in panel.spec.announced_covariates},
+        restlessness=_restlessness(),
+        hour_scores=_scores("usual", "usual"),
+        **{f"{name}_scores": _scores(name, f"transform(observed, t -> {name}[t])") for name in announced},
     )
 
 
 def staged_features(panel: Panel) -> Panel:
     """Compute the features once, for training and for the forecast that follows it."""
-    return with_features(panel.with_target()).staged("features", without=["pairs", "changes", "driven", "usual"])
+    by_products = ["observed", "pairs", "changes", "driven", "usual"]
+    return with_features(panel.with_target()).staged("features", without=by_products)
+
+
+def rehearsals(panel: Panel) -> Panel:
+    """Each series with the features that it would have had at two earlier origins, whose horizons are measured.
+
+    One lies a horizon back and knows its whole past. The other lies two back and, like a daily run, knows a run-up.
+    Neither profile nor scale has seen the hours that follow, so what they miss there does not flatter them.
+    """
+    spec = panel.spec.internal
+    first_hours = f"array(0, greatest(n_hours - {2 * spec.horizon + RUNUP}, 0))"
+    cuts = panel.rows.selectExpr("*", f"posexplode({first_hours}) AS (earlier, skipped)")
+    cuts = cuts.withColumn("n_hours", F.expr(f"n_hours - (earlier + 1) * {spec.horizon} - skipped"))
+    timed = (*spec.delivered_covariates, WEEKEND, "actual")
+    columns = named(
+        week_hour=f"(week_hour + skipped) % {HOURS_PER_WEEK}",
+        target="slice(target, skipped + 1, n_hours)",
+        last_value="target[skipped + n_hours - 1]",
+        **{name: f"slice({name}, skipped + 1, n_hours + {spec.horizon})" for name in timed},
+    )
+    enough = f"size(array_compact(slice(actual, skipped + 1, greatest(n_hours, 0)))) >= {MIN_HISTORY}"
+    origin = add_hours("origin", -spec.horizon * (F.col("earlier") + 1)).alias("origin")
+    return with_features(replace(panel, rows=cuts.where(enough).select(*panel.keys, origin, "n_hours", *columns)))
 
 
 def learn_slopes(panel: Panel) -> DataFrame:
@@ -95,7 +131,7 @@ def learn_slopes(panel: Panel) -> DataFrame:
 
 
 def _covariates(spec: ForecastSpec) -> str:
-    return array_of([*spec.known_covariates, *spec.past_covariates])
+    return array_of([*spec.internal.known_covariates, *spec.internal.past_covariates])
 
 
 def _with_slopes(panel: Panel) -> Panel:
@@ -113,11 +149,12 @@ def _with_slopes(panel: Panel) -> Panel:
     slopes = least_squares(
         "transform(changes, (column, i) -> concat(column, transform(beliefs, (weight, j) -> IF(i = j, weight, 0))))",
         f"concat({target_changes}, transform(beliefs, (weight, i) -> weight * {believed}))",
-        relative_ridge="4 / n_hours",
+        relative_ridge="4 / n_observed",
     )
     changes = f"transform(pairs, t -> coalesce(hours[t] - hours[t - {SEASON}], 0))"
     return (
-        panel.add(pairs=f"filter({OBSERVED_HOURS}, t -> get(actual, t - {SEASON}) IS NOT NULL)")
+        panel.add(observed=OBSERVED_HOURS)
+        .add(n_observed="size(observed)", pairs=f"filter(observed, t -> get(actual, t - {SEASON}) IS NOT NULL)")
         .add(changes=f"transform({_covariates(panel.spec)}, hours -> {changes})")
         .add(slopes=let("beliefs", f"transform(changes, (column, i) -> sqrt(coalesce({evidence}, 0)))", slopes))
     )
@@ -140,7 +177,7 @@ def _with_profiles(panel: Panel) -> Panel:
 def _with_offsets(panel: Panel) -> Panel:
     """Add ``scale`` and ``offsets``, which are null where nothing was observed or the profile is exact."""
     # For normal errors this scale is the standard deviation, but spikes inflate it far less.
-    miss = mean(f"transform({OBSERVED_HOURS}, t -> abs(actual[t] - profiles[t]))")
+    miss = mean("transform(observed, t -> abs(actual[t] - profiles[t]))")
     scaled = panel.add(scale=f"sqrt(pi() / 2) * round({miss}, 12)")
     return scaled.add(offsets="transform(target, (value, t) -> try_divide(actual[t] - profiles[t], scale))")
 
@@ -152,9 +189,15 @@ def _closing_offsets(horizon: int) -> str:
     return f"transform(sequence(n_hours, -{horizon}, -{horizon}), ending -> {medians})"
 
 
-def _scores(values: str, n_known: str) -> str:
-    """An array in standard deviations from the mean of its first ``n_known`` elements; 0 where unknown."""
-    known = f"slice({values}, 1, {n_known})"
-    spread = root_mean_square(f"transform({known}, value -> value - centre)")
+def _restlessness() -> str:
+    """By what share the last week's offsets lay further from their median than the scale expects."""
+    week = f"array_compact(slice(offsets, greatest(1, n_hours - {HOURS_PER_WEEK - 1}), {HOURS_PER_WEEK}))"
+    distance = let("middle", median("week"), mean("transform(week, offset -> abs(offset - middle))"))
+    return f"coalesce(sqrt(pi() / 2) * {let('week', week, distance)} - 1, 0)"
+
+
+def _scores(values: str, known: str) -> str:
+    """An array in standard deviations from the mean of the array ``known``; 0 where it has none."""
+    spread = root_mean_square("transform(known, value -> value - centre)")
     scores = f"transform({values}, value -> IF(spread > 0, (value - centre) / spread, 0))"
-    return let("centre", mean(known), let("spread", spread, scores))
+    return let("known", known, let("centre", mean("known"), let("spread", spread, scores)))

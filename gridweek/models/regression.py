@@ -19,7 +19,7 @@ _SHORT_NAMES = {"volume_green": "green", "air_temperature": "temperature"}
 
 def terms(spec: ForecastSpec) -> dict[str, str]:
     """Each coefficient and its covariate."""
-    return {f"coef_{_SHORT_NAMES.get(name, name)}": name for name in spec.known_covariates}
+    return {f"coef_{_SHORT_NAMES.get(name, name)}": name for name in spec.internal.known_covariates}
 
 
 TERMS = terms(WEEK_AHEAD)
@@ -34,7 +34,7 @@ def with_fit(panel: Panel, covariates: str | None = None) -> Panel:
     """
     if panel.has("expected"):
         return panel
-    covariates = covariates or array_of(panel.spec.known_covariates)
+    covariates = covariates or array_of(panel.spec.internal.known_covariates)
     return _with_expected(_centred(panel, covariates).add(coefficients=_best_coefficients()))
 
 
@@ -46,7 +46,7 @@ def with_stored_fit(panel: Panel, parameters: DataFrame) -> Panel:
     varying one that it lacked.
     """
     stored = parameters.selectExpr("item_id", f"{array_of(terms(panel.spec), 'DOUBLE')} AS stored")
-    covariates = array_of(panel.spec.known_covariates)
+    covariates = array_of(panel.spec.internal.known_covariates)
     varies = "exists(slice(deviations[i], 1, n_hours), value -> value <> 0)"
     misfits = f"filter({covariates}, (hours, i) -> IF(stored[i] = 0, {varies}, hours[0] IS NULL))"
     coefficients = f"IF(stored IS NOT NULL AND size({misfits}) = 0, stored, {_best_coefficients()})"

@@ -64,6 +64,11 @@ class SharedModel(Model):
         features = Features(spec)
         return {"anchor": features.anchor, "scale": "scale", "anchor_sigma": SIGMA, **features.in_advance}
 
+    @classmethod
+    def train(cls, panel: Panel, examples: DataFrame | None, stopping: Stopping = Stopping()) -> Self:
+        """``fit``, and whatever else the model learns from the panel that the examples were drawn from."""
+        return cls.fit(examples, panel.spec, stopping)
+
     @classmethod
     @abstractmethod
     def fit(cls, examples: DataFrame | None, spec: ForecastSpec, stopping: Stopping = Stopping()) -> Self:

@@ -12,14 +12,13 @@ The formulas read these columns of a panel:
 ``repeated``   the hours of those weeks: their index ``t``, their ``clock`` index, and how many ``more`` there are
 """
 
+import math
+
 from gridweek.functions.arrays import let, total
 from gridweek.functions.clock import HOURS_PER_WEEK as WEEK
 from gridweek.functions.columns import struct_of
 from gridweek.settings import RUNUP
 
-# A run-up lies before the repeated week and almost a week after it, so no lag or summary sees the fold.
-_KEPT_WEEKS = RUNUP // WEEK + 2
-
 # For the hour at index ``t``: how many hours after the first it is on the clock, and for how many more it stands.
 CLOCK = f"aggregate(folds, t, (hour, gap) -> hour + IF(t >= gap.start + {WEEK}, {WEEK} * gap.weeks, 0))"
 MORE = f"aggregate(folds, 0, (more, gap) -> more + IF(t >= gap.start AND t < gap.start + {WEEK}, gap.weeks, 0))"
@@ -27,9 +26,14 @@ REPEATED = f"""flatten(transform(folds, own -> transform(
     sequence(own.start, own.start + {WEEK - 1}), t -> {struct_of(t="t", clock=CLOCK, more="own.weeks")})))"""
 
 
-def find_gaps(hours: str, end: str) -> str:
-    """The long gaps up to the hour ``end``, each with the hour that it comes ``after`` and its spare ``weeks``."""
-    weeks = f"int((least(get(stamps, i + 1), {end} + 1) - hour) DIV {WEEK}) - {_KEPT_WEEKS}"
+def find_gaps(hours: str, end: str, horizon: int) -> str:
+    """The long gaps up to the hour ``end``, each with the hour that it comes ``after`` and its spare ``weeks``.
+
+    A run-up and two horizons of each gap stay, so no lag or summary sees the fold. What goes is whole horizons as
+    well as whole weeks, so the past is cut into the same horizons as on the clock.
+    """
+    kept, unit = RUNUP // WEEK + 2 * math.ceil(horizon / WEEK), math.lcm(horizon, WEEK) // WEEK
+    weeks = f"int(((least(get(stamps, i + 1), {end} + 1) - hour) DIV {WEEK} - {kept}) DIV {unit}) * {unit}"
     gaps = f"transform(stamps, (hour, i) -> IF({weeks} > 0, {struct_of(after='hour', weeks=weeks)}, NULL))"
     return let("stamps", hours, f"filter({gaps}, gap -> gap IS NOT NULL)")
 

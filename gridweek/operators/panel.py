@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gridweek.functions.arrays import let, mean
 from gridweek.functions.clock import HOURS_PER_WEEK, SATURDAY, add_hours, epoch_hour
-from gridweek.functions.columns import named, struct_of
+from gridweek.functions.columns import literally, named, struct_of
 from gridweek.operators import long_gaps
 from gridweek.settings import MIN_HISTORY, SEASON, WEEK_AHEAD, ForecastSpec
 from gridweek.storage.workspace import stage
@@ -44,6 +44,8 @@ class Panel:
     ``actual``           the target as delivered, for the past and the horizon; no model reads the latter
     ``uncovered``        the steps of the horizon for which no row was delivered
     ``covered``          true if there are none
+
+    Covariates have the names of ``spec.internal``.
     """
 
     rows: DataFrame
@@ -126,8 +128,7 @@ class PackedSeries:
         marks: Sequence[str] = (),
     ) -> Self:
         """Pack rows of ``keys`` and ``time``. The origin is an aggregate over them, by default the last hour."""
-        names = {"target": spec.target, **{name: name for name in spec.delivered_covariates}}
-        values = (F.col(column).cast("double").alias(name) for name, column in names.items())
+        values = task_columns(spec).values()
         delivered = F.sort_array(F.collect_list(F.struct(epoch_hour("time").alias("hour"), *values, *marks)))
         origin = F.max("time") if origin is None else origin
         rows = _by_series(hours, keys).groupBy(*keys).agg(origin.alias("origin"), delivered.alias("delivered"))
@@ -136,12 +137,14 @@ class PackedSeries:
     @classmethod
     def with_announced(cls, hours: DataFrame, announced: DataFrame, spec: ForecastSpec = WEEK_AHEAD) -> Self:
         """Pack each whole series, and after it the known covariates that are ``announced``."""
-        past = hours.selectExpr("item_id", "time", spec.target, *spec.delivered_covariates, "true AS measured")
-        coming = announced.selectExpr("item_id", "time", *spec.announced_covariates, "false AS measured")
+        values = task_columns(spec)
+        known = (values[name] for name in spec.internal.announced_covariates)
+        past = hours.select("item_id", "time", *values.values(), F.lit(True).alias("measured"))
+        coming = announced.select("item_id", "time", *known, F.lit(False).alias("measured"))
         both = past.unionByName(coming, allowMissingColumns=True)
-        packed = cls.of(both, spec, F.expr("max(IF(measured, time, NULL))"), marks=["measured"])
+        packed = cls.of(both, spec.internal, F.expr("max(IF(measured, time, NULL))"), marks=["measured"])
         usable = F.filter("delivered", lambda row: row["measured"] | (row["hour"] > epoch_hour("origin")))
-        return replace(packed, rows=packed.rows.where("origin IS NOT NULL").withColumn("delivered", usable))
+        return cls(packed.rows.where("origin IS NOT NULL").withColumn("delivered", usable), packed.keys, spec)
 
     def staged(self) -> Self:
         return replace(self, rows=stage(self.rows, "series"))
@@ -200,15 +203,21 @@ def held_out(hours: DataFrame, spec: ForecastSpec = WEEK_AHEAD) -> Panel:
 def series_ends(hours: DataFrame, spec: ForecastSpec = WEEK_AHEAD) -> DataFrame:
     """Each series reduced to its last hour, filled. That is all that the known covariates need of the past."""
     last_known = (
-        F.max_by(name, F.when(F.col(name).isNotNull(), F.col("time"))).alias(name)
+        F.max_by(literally(name), F.when(literally(name).isNotNull(), F.col("time"))).alias(name)
         for name in (spec.target, *spec.delivered_covariates)
     )
     return hours.groupBy("item_id").agg(F.max("time").alias("time"), *last_known)
 
 
+def task_columns(spec: ForecastSpec) -> dict[str, Column]:
+    """The target and the delivered covariates as doubles, under their internal names."""
+    given, internal = ((task.target, *task.delivered_covariates) for task in (spec, spec.internal))
+    return {name: literally(column).cast("double").alias(name) for name, column in zip(internal, given)}
+
+
 def known_covariates(spec: ForecastSpec = WEEK_AHEAD) -> dict[str, str]:
     """Formulas for the covariates of an hour, for ``Panel.past`` and ``Panel.horizon``."""
-    return {**{name: f"{name}[t]" for name in spec.announced_covariates}, "weekend": "weekend[t] = 1"}
+    return {**{name: f"{name}[t]" for name in spec.internal.announced_covariates}, "weekend": "weekend[t] = 1"}
 
 
 def uncovered_hours(panel: Panel) -> DataFrame:
@@ -236,7 +245,7 @@ def _folded(series: Panel) -> Panel:
     bounded = series.add_column("origin_hour", epoch_hour("origin")).add(
         first_hour="delivered[0].hour",
         span="origin_hour - delivered[0].hour + 1",
-        gaps=long_gaps.find_gaps("delivered.hour", "origin_hour"),
+        gaps=long_gaps.find_gaps("delivered.hour", "origin_hour", series.spec.horizon),
     )
     values = {name: f"entry.{name}" for name in series.rows.schema["delivered"].dataType.elementType.names}
     renumbered = struct_of(**values | {"hour": long_gaps.packed_hour("entry.hour")})
@@ -255,17 +264,16 @@ def _filled(series: Panel) -> Panel:
     The target is filled from the past alone. A covariate that is first known in the horizon becomes
     a constant in the past, from which no fit can learn anything.
     """
-    spec = series.spec
+    spec = series.spec.internal
     horizon_end = f"past_end + {spec.horizon}"
     week_hour = f"pmod(weekday(origin) * {SEASON} + hour(origin) - n_hours + 1, {HOURS_PER_WEEK})"
     delivered_steps = "transform(filter(entries.hour, hour -> hour > past_end), hour -> hour - past_end)"
-    delayed = f"concat(array_repeat({mean('measured')}, {spec.horizon}), measured)"
     columns = {
         "repeated": long_gaps.REPEATED,
         "week_hour": week_hour,
         "target": _carried_forward("target", "past_end"),
         **{name: _carried_forward(name, horizon_end) for name in spec.announced_covariates},
-        **{name: let("measured", _carried_forward(name, "past_end"), delayed) for name in spec.past_covariates},
+        **{name: _delayed(name, spec.horizon) for name in spec.past_covariates},
         "weekend": _weekends(week_hour, f"n_hours + {spec.horizon}"),
         "actual": _with_gaps("target", horizon_end),
         "uncovered": f"array_except(sequence(1, {spec.horizon}), {delivered_steps})",
@@ -287,6 +295,12 @@ def _carried_forward(column: str, end: str) -> str:
     )
 
 
+def _delayed(column: str, hours: int) -> str:
+    """The filled past, so many hours later. The hours before it get the mean of what was delivered."""
+    delivered = f"array_compact(transform(entries, entry -> IF(entry.hour <= past_end, entry.{column}, NULL)))"
+    return f"concat(array_repeat({mean(delivered)}, {hours}), {_carried_forward(column, 'past_end')})"
+
+
 def _with_gaps(column: str, end: str) -> str:
     """Each delivered value, followed by a null for every absent hour after it."""
     absent = f"coalesce(get(known, i + 1).hour, {end} + 1) - entry.hour - 1"

@@ -11,6 +11,9 @@ FREQUENCY = "1h"
 PRODUCTION_VOLUMES = ("volume_sun", "volume_land_wind", "volume_sea_wind")
 MEASURES = ("total_volume", TARGET, *PRODUCTION_VOLUMES, "air_temperature")
 
+# The columns whose names are known to be safe within formulas.
+_OWN_COLUMNS = {*MEASURES, *KNOWN_COVARIATES, "volume_wind"}
+
 HORIZON_DAYS = 7
 RUNUP_DAYS = 28
 WEATHER_DAYS_AHEAD = 10
@@ -30,7 +33,8 @@ class ForecastSpec:
     """A forecasting task: the column to forecast, for how many hours, and the columns to forecast it from.
 
     Known covariates have values for the horizon too; ``weekend`` comes from the calendar. Past covariates
-    are measured like the target, so a forecast only uses their values of one horizon earlier.
+    are measured like the target, so a forecast only uses their values of one horizon earlier. The columns
+    may have any names.
     """
 
     target: str = TARGET
@@ -53,6 +57,16 @@ class ForecastSpec:
         """All covariates that are read from the data."""
         return (*self.announced_covariates, *self.past_covariates)
 
+    @property
+    def internal(self) -> "ForecastSpec":
+        """The same task under the names that its columns have in a panel, where no name of a user's may clash."""
+        names = {name: f"covariate_{index}" for index, name in enumerate(self.delivered_covariates)}
+        known, past = (
+            tuple(name if name in _OWN_COLUMNS else names[name] for name in role)
+            for role in (self.known_covariates, self.past_covariates)
+        )
+        return ForecastSpec("target", self.horizon, known, past)
+
     def to_settings(self) -> dict:
         """The task as it is stored with a model."""
         return {**asdict(self), "frequency": FREQUENCY, "quantile_levels": list(DECILES.values())}

@@ -5,11 +5,16 @@ from datetime import datetime
 import numpy as np
 import pytest
 
+from gridweek.models.base import forecast, stack
+from gridweek.models.catalog import MODEL_TYPES, trained
 from gridweek.models.forecaster import Forecaster
-from gridweek.operators.panel import whole
+from gridweek.operators import long_gaps
+from gridweek.operators.panel import held_out, whole
 from gridweek.queries import backtests, backtests_sql, forecasts, forecasts_sql, quality, quality_sql, series_sql
 from gridweek.queries import series as series_queries
+from gridweek.settings import WEEK_AHEAD, ForecastSpec
 from gridweek.sources.series import measured_hours
+from gridweek.storage.workspace import concurrently
 from tests.support import (
     MONDAY,
     assert_same_rows,
@@ -52,6 +57,22 @@ def test_folded_gaps_give_what_every_hour_written_out_gives(spark, gapped_folder
     assert_same_rows(to_pandas(query(spark, gapped_folder)), run_sql(gapped_folder, STATEMENTS[query]))
 
 
+@pytest.mark.parametrize(
+    ("spec", "names"),
+    [(WEEK_AHEAD, list(MODEL_TYPES)), (ForecastSpec(horizon=48, past_covariates=("volume_sun",)), ["direct"])],
+)
+def test_every_model_forecasts_the_same_with_folding_on_and_off(spark, gapped_folder, monkeypatch, spec, names):
+    folded = held_out(measured_hours(spark, gapped_folder), spec)
+    monkeypatch.setattr(long_gaps, "RUNUP", 168 * 10**6)
+    unfolded = held_out(measured_hours(spark, gapped_folder), spec)
+    assert folded.rows.where("n_hours < span").count() >= 3 and unfolded.rows.where("n_hours < span").isEmpty()
+
+    def forecasts_of(panel):
+        return lambda: to_pandas(stack(forecast(*trained(names, panel)), names))
+
+    assert_same_rows(*concurrently(spark, forecasts_of(folded), forecasts_of(unfolded)))
+
+
 def test_a_stray_line_from_the_year_one_is_trained_on_in_little_memory(spark, tmp_path):
     delivered = series(1, [0.5], datetime(1, 1, 1)) + weather_driven(1, 900) + weather_driven(2, 900)
     measured = measured_hours(spark, write_tables(tmp_path, series_hours=delivered))

@@ -5,12 +5,23 @@ import pandas as pd
 import pytest
 
 from gridweek.models.forecaster import Forecaster
-from gridweek.operators.panel import held_out
+from gridweek.operators.panel import extended, held_out
 from gridweek.plans import prediction
 from gridweek.queries import backtests_sql, series_sql, trials
-from gridweek.sources.series import measured_hours
+from gridweek.settings import ForecastSpec
+from gridweek.sources.series import announced_hours, measured_hours
 from gridweek.storage.model_store import ModelStore
-from tests.support import RUN_DATE, assert_same_rows, assert_valid_deciles, run_sql, series, to_pandas, write_tables
+from gridweek.storage.workspace import concurrently
+from tests.support import (
+    RUN_DATE,
+    assert_same_rows,
+    assert_valid_deciles,
+    run_sql,
+    series,
+    to_pandas,
+    weather_driven,
+    write_tables,
+)
 
 WINDOW = ["item_id", "time", "step", "actual"]
 
@@ -71,3 +82,24 @@ def test_a_past_covariate_acts_a_week_later_and_its_window_values_are_not_read(s
     assert_valid_deciles(weeks)
     assert mae(weeks) < 0.3 * mae(regression_backtest(folder))
     assert_same_rows(forecasts(1e9)[0], weeks)
+
+
+def test_columns_of_any_name_train_store_load_and_forecast_as_under_plain_names(spark, tmp_path):
+    delivered = [weather_driven(item, 768, total_volume=np.arange(768.0) % 31) for item in range(1, 5)]
+    past, coming = ([row for own in delivered for row in own[part]] for part in (slice(600), slice(600, None)))
+    folder = write_tables(tmp_path / "data", series_hours=past, covariate_hours=coming)
+    plain = ["emissionfactor", "volume_sun", "air_temperature", "volume_land_wind", "volume_sea_wind", "total_volume"]
+    odd = ["kg `CO2`/kWh", "hour", "level", "volume_land-wind", "measured", "a.b"]
+
+    def next_week(names: list[str]) -> tuple[pd.DataFrame, pd.DataFrame]:
+        spec = ForecastSpec(names[0], known_covariates=(*names[1:5], "weekend"), past_covariates=(names[5],))
+        renamed = dict(zip(plain, names))
+        hours, ahead = (read(spark, folder).withColumnsRenamed(renamed) for read in (measured_hours, announced_hours))
+        store = ModelStore(spark, str(tmp_path / names[1]))
+        Forecaster.fit(hours, ["recursive", "direct", "global_recursive", "neural"], spec).save(store)
+        loaded = Forecaster.load(store)
+        assert loaded.spec == spec
+        return to_pandas(loaded.predict(extended(hours, ahead, spec))), to_pandas(loaded.leaderboard)
+
+    for under_both_names in zip(*concurrently(spark, lambda: next_week(odd), lambda: next_week(plain))):
+        assert_same_rows(*under_both_names)
