@@ -16,7 +16,17 @@ from gridweek.functions.clock import add_hours, midnight, within_days
 from gridweek.functions.codes import ALL_SOURCES, FORECAST, MEASURED, PRODUCTION_SOURCES
 from gridweek.functions.columns import named
 from gridweek.functions.covariates import with_covariates
-from gridweek.operators.align import join_model_weather, side_by_side
+from gridweek.operators.align import side_by_side
+from gridweek.plans.run_weather import (
+    NEAREST_CELL,
+    OWN_PACK,
+    RUN,
+    OwnPacks,
+    Place,
+    RunWeather,
+    SharedCells,
+    WeatherChoice,
+)
 from gridweek.settings import HORIZON, HORIZON_DAYS, RUNUP_DAYS, TARGET
 from gridweek.sources import pages, weather
 from gridweek.sources.tables import read_table, spread
@@ -24,8 +34,6 @@ from gridweek.storage.bundles import PRODUCTION_FORECAST, RUNUP_DATA
 from gridweek.storage.reports import Reports
 from gridweek.storage.workspace import concurrently, stage
 
-RUN = ["item_id", "run_date"]
-
 # The sources that a daily run asks for, measured and forecast.
 _REQUESTED = {MEASURED: ALL_SOURCES, FORECAST: PRODUCTION_SOURCES}
 
@@ -101,9 +109,21 @@ def model_temperatures(
     variable: str = weather.DEFAULT_VARIABLE,
 ) -> DataFrame:
     """The weather model's hourly temperature for the given run dates. Invalid packs are reported."""
-    packs = weather.of_variable(_of_dates(read_table(spark, folder, "weather_packs"), run_dates), model, variable)
-    reports.write(rejected_packs=weather.rejected(packs))
-    return weather.temperature_windows(packs)
+    return weather.temperature_windows(_landed_packs(spark, folder, run_dates, reports, model, variable))
+
+
+def run_weather(
+    spark: SparkSession, folder: str, run_dates: Collection[date] | None, reports: Reports, choice: WeatherChoice
+) -> RunWeather:
+    """The weather of the given run dates: each series' own, that of its nearest cell, or that of one place for all."""
+    if choice == OWN_PACK:
+        return OwnPacks(model_temperatures(spark, folder, run_dates, reports))
+    if choice != NEAREST_CELL and not isinstance(choice, Place):
+        raise ValueError(f"Weather comes from {OWN_PACK!r}, {NEAREST_CELL!r} or a Place, not from {choice!r}")
+    packs = _landed_packs(spark, folder, run_dates, reports)
+    if isinstance(choice, Place):
+        return SharedCells.near(choice, packs)
+    return SharedCells.near_each(read_table(spark, folder, "grid_points"), packs)
 
 
 @dataclass(frozen=True)
@@ -111,20 +131,27 @@ class DailyInputs:
     """All that has landed for some run dates."""
 
     feed: LandedFeed
-    temperatures: DataFrame
+    weather: RunWeather
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str, run_dates: Collection[date] | None, reports: Reports) -> Self:
+    def read(
+        cls,
+        spark: SparkSession,
+        folder: str,
+        run_dates: Collection[date] | None,
+        reports: Reports,
+        weather_from: WeatherChoice = OWN_PACK,
+    ) -> Self:
         feed, temperatures = concurrently(
             spark,
             lambda: LandedFeed.read(landed_pages(spark, folder, run_dates), reports),
-            lambda: model_temperatures(spark, folder, run_dates, reports),
+            lambda: run_weather(spark, folder, run_dates, reports, weather_from),
         )
         return cls(feed, temperatures)
 
     def hours(self) -> DataFrame:
         """The run-up and the production forecast, told apart by ``dataset``, with weather and covariates."""
-        return with_covariates(join_model_weather(self.feed.hours(), self.temperatures))
+        return with_covariates(self.weather.joined(self.feed.hours()))
 
     def readiness(self, hours: DataFrame) -> DataFrame:
         """Per series and run date, how much of ``hours`` there is, and the ``reason`` if it is too little."""
@@ -137,11 +164,11 @@ class DailyInputs:
                 F.count_if(~in_runup).alias("horizon_hours"),
                 F.count_if(F.col("time") == origin()).alias("origin_hours"),
             ),
-            self.temperatures.groupBy(RUN).agg(F.count("air_temperature").alias("weather_hours")),
         ]
         runs = pages.attempts(self.feed.parsed).select(RUN).distinct()
         for count in counts:
             runs = runs.join(count, RUN, "left")
+        runs = self.weather.counted(runs)
         shortfall = (
             F.when(F.col("factor_hours") == 0, "no emission factor in the run-up")
             .when(F.col("origin_hours") == 0, "the run-up ends early")
@@ -156,6 +183,14 @@ def origin() -> Column:
     return add_hours(midnight("run_date"), -1)
 
 
+def _landed_packs(
+    spark: SparkSession, folder: str, run_dates: Collection[date] | None, reports: Reports, *variable: str
+) -> DataFrame:
+    packs = weather.of_variable(_of_dates(read_table(spark, folder, "weather_packs"), run_dates), *variable)
+    reports.write(rejected_packs=weather.rejected(packs))
+    return packs
+
+
 def _dataset(measured: Column) -> Column:
     return F.when(measured, RUNUP_DATA).otherwise(PRODUCTION_FORECAST)
 

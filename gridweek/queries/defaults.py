@@ -7,3 +7,7 @@ REPLAY_DATES = (date(2025, 1, 20), date(2025, 1, 21), date(2025, 1, 22))
 PERIOD_START = date(2025, 1, 1)
 PERIOD_END = date(2025, 1, 15)
 SECOND_LOAD_FROM = date(2025, 1, 14)
+# The first load of the reading archive ends a day after the second begins.
+ARCHIVE_LOADS_OVERLAP = (date(2025, 1, 20), date(2025, 1, 21))
+# The days with which the second and the third load of the running regression begin.
+MODEL_UPDATE_DAYS = (date(2024, 4, 6), date(2024, 4, 7))

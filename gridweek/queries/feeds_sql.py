@@ -89,7 +89,7 @@ SELECT item_id, time, volume_sun, volume_land_wind, volume_sea_wind
 FROM ({_FEED_HOURS}) WHERE run_date = DATE '2025-01-21' AND dataset = 'ned_forecast'
 """
 
-_PACK_ENTRIES = f"""
+PACK_ENTRIES = f"""
 WITH entries AS (
     SELECT * EXCLUDE (vals), unnest(vals) AS entry, generate_subscripts(vals, 1) - 1 AS steps
     FROM weather_packs
@@ -100,11 +100,11 @@ SELECT pack_id, make_timestamp((time_start + steps * interval_s) * 1000000) AS t
 FROM entries
 """
 
-EXPAND_PACKED_SERIES = f"SELECT * EXCLUDE (run_date, interval_s) FROM ({_PACK_ENTRIES})"
+EXPAND_PACKED_SERIES = f"SELECT * EXCLUDE (run_date, interval_s) FROM ({PACK_ENTRIES})"
 
 _MODEL_TEMPERATURES = f"""
 SELECT item_id, run_date, time, reading AS air_temperature
-FROM ({_PACK_ENTRIES})
+FROM ({PACK_ENTRIES})
 WHERE model_name = 'knmi_seamless' AND variable_name = 'temperature_2m' AND interval_s = 3600
 QUALIFY pack_id = max(pack_id) OVER (PARTITION BY item_id, run_date) AND time >= run_date - 28 AND time < run_date + 10
 """

@@ -1,4 +1,4 @@
-"""Queries on the log of coded readings."""
+"""Queries on the log of coded readings. Those that read nothing else also take the folder of a reading archive."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -8,10 +8,17 @@ from pyspark.sql import functions as F
 
 from gridweek.evaluation.replay import replay_runs
 from gridweek.functions import codes
+from gridweek.functions.clock import in_period
+from gridweek.functions.covariates import with_covariates
 from gridweek.operators import reading_log
-from gridweek.queries.defaults import PERIOD_END, PERIOD_START, REPLAY_DATES
+from gridweek.plans.inputs import run_weather
+from gridweek.plans.run_weather import NEAREST_CELL, Place
+from gridweek.queries.defaults import ARCHIVE_LOADS_OVERLAP, PERIOD_END, PERIOD_START, REPLAY_DATES
 from gridweek.sources import readings
-from gridweek.storage.workspace import new_folder, write_table
+from gridweek.sources.tables import read_as_delivered
+from gridweek.storage.reading_archive import READING_DAY, ReadingArchive
+from gridweek.storage.reports import Reports
+from gridweek.storage.workspace import concurrently, new_folder, stage, write_table
 
 
 def select_readings(
@@ -65,3 +72,39 @@ def reading_revisions(spark: SparkSession, data_folder: str) -> DataFrame:
     """Write the version history of every measured hour, from which any past training set can be rebuilt."""
     versions = reading_log.revisions(readings.read_log(spark, data_folder))
     return write_table(versions, new_folder(spark, "revisions") / "versions")
+
+
+def archive_reading_log(
+    spark: SparkSession, data_folder: str, overlap: tuple[date, date] = ARCHIVE_LOADS_OVERLAP
+) -> DataFrame:
+    """Archive the log by day in two overlapping loads, and sum up each day and series with what the second added."""
+    log = read_as_delivered(spark, data_folder, "grid_readings")
+    archive = ReadingArchive(spark, new_folder(spark, "reading-archive").path)
+    archive.add(log.where(in_period("landed_at", None, overlap[1])))
+    second_load = archive.add(log.where(in_period("landed_at", overlap[0], None)))
+    days = archive.read().groupBy(READING_DAY, "item_id")
+    return days.agg(
+        F.count("*").alias("n_readings"),
+        F.count_if(F.col("load_no") == second_load).alias("n_added"),
+        F.sum(F.nanvl("volume", F.lit(None))).alias("volume_sum"),
+        F.max("landed_at").alias("last_landed_at"),
+    )
+
+
+def weather_by_location(
+    spark: SparkSession, data_folder: str, run_dates: Sequence[date] = REPLAY_DATES, place: Place | None = None
+) -> DataFrame:
+    """Each morning's run-up and week ahead, with the weather of the cell nearest to the series, or else to ``place``.
+
+    Invalid packs, and the series that get no cell, are reported.
+    """
+    log, reports = readings.read_log(spark, data_folder), Reports(spark)
+    runups, weeks = reading_log.replay_runup(log, run_dates), reading_log.replay_horizon(log, run_dates)
+    hours = with_covariates(runups.unionByName(weeks, allowMissingColumns=True))
+    hours, weather = concurrently(
+        spark,
+        lambda: stage(hours.select("run_date", "item_id", "time", "emissionfactor", "volume_green"), "replayed"),
+        lambda: run_weather(spark, data_folder, run_dates, reports, place or NEAREST_CELL),
+    )
+    weather.report(hours, reports)
+    return weather.joined(hours)

@@ -1,5 +1,6 @@
 """The queries of ``readings``, stated in DuckDB SQL."""
 
+from gridweek.queries.feeds_sql import PACK_ENTRIES
 from gridweek.queries.files_sql import WIDE_PRODUCTION, WIDE_SOURCES, without_nan
 
 LOG = f"""
@@ -95,3 +96,34 @@ SELECT run_date, item_id, (time::DATE - run_date + 1)::INT AS lead_day, n_fit, c
     avg(abs(rest + bg * (announced - mg))) AS mae_as_known, avg(abs(rest + bg * (measured - mg))) AS mae_hindsight
 FROM scored GROUP BY ALL
 """
+
+ARCHIVE_READING_LOG = f"""
+SELECT validfrom::DATE AS reading_day, item_id, count(*) AS n_readings,
+    count(*) FILTER (landed_at >= DATE '2025-01-21') AS n_added, sum(volume) AS volume_sum,
+    max(landed_at) AS last_landed_at
+FROM (SELECT DISTINCT * FROM ({LOG})) GROUP BY ALL
+"""
+
+_LOCATED = "latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180"
+
+WEATHER_BY_LOCATION = f"""
+WITH entries AS (
+    FROM ({PACK_ENTRIES}) WHERE model_name = 'knmi_seamless' AND variable_name = 'temperature_2m' AND interval_s = 3600
+), cells AS (
+    SELECT run_date, latitude, longitude, max(pack_id) AS pack_id
+    FROM weather_packs SEMI JOIN entries USING (pack_id) WHERE {_LOCATED} GROUP BY ALL
+), closest AS (
+    SELECT item_id, cells.*,
+        2 * 6371 * asin(least(1, sqrt(sin(radians(p.latitude - cells.latitude) / 2) ** 2
+            + cos(radians(p.latitude)) * cos(radians(cells.latitude))
+                * sin(radians(p.longitude - cells.longitude) / 2) ** 2))) AS distance_km
+    FROM (FROM grid_points WHERE {_LOCATED}) p, cells
+    QUALIFY distance_km <= min(distance_km) OVER (PARTITION BY run_date, item_id) + 1e-6
+), chosen AS (
+    FROM closest QUALIFY row_number() OVER (PARTITION BY run_date, item_id ORDER BY latitude, longitude) = 1
+)
+SELECT run_date, item_id, time, emissionfactor, {_GREEN} AS volume_green, pack_id, distance_km, air_temperature
+FROM (FROM ({RUNUP_WINDOW}) UNION ALL BY NAME FROM ({HORIZON_WINDOW}))
+LEFT JOIN chosen USING (run_date, item_id)
+LEFT JOIN (SELECT pack_id, time, reading AS air_temperature FROM entries) USING (pack_id, time)
+"""

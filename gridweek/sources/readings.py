@@ -7,15 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridweek.functions import codes
-from gridweek.functions.clock import midnight
-from gridweek.sources.tables import read_table
+from gridweek.functions.clock import in_period
+from gridweek.sources.tables import nan_as_null, read_table
+from gridweek.storage.reading_archive import READING_DAY, ReadingArchive
 
 # Of two rows for the same reading, the one that is greater in these columns counts.
 DELIVERY_ORDER = ("landed_at", "reading_id")
 
 
 def read_log(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "grid_readings")
+    """The log of a data folder, or of a folder that is a ``ReadingArchive``."""
+    archive = ReadingArchive(spark, folder)
+    return nan_as_null(archive.read()) if archive.exists() else read_table(spark, folder, "grid_readings")
 
 
 def select(
@@ -29,19 +32,19 @@ def select(
     """Keep the readings of provided energy in UTC periods, and add ``source_name`` and ``time``.
 
     The period runs from the midnight of ``start`` up to, not including, that of ``end``. None means
-    no restriction. Every condition is a plain comparison, so all of them reach the Parquet scan.
+    no restriction. Every condition is a plain comparison, so all of them reach the Parquet scan. In an
+    archive by day the period also selects the partitions, so no file of another day is opened.
     """
     wanted = (
         (F.col("granularity") == granularity)
         & (F.col("granularitytimezone") == codes.UTC_PERIODS)
         & (F.col("activity") == codes.PROVIDING)
+        & in_period("validfrom", start, end)
     )
     if sources is not None:
         wanted &= F.col("type_code").isin(codes.type_codes(sources))
     if classification is not None:
         wanted &= F.col("classification") == classification
-    if start is not None:
-        wanted &= F.col("validfrom") >= midnight(start)
-    if end is not None:
-        wanted &= F.col("validfrom") < midnight(end)
+    if READING_DAY in log.columns:
+        wanted &= in_period(READING_DAY, start, end)
     return log.where(wanted).withColumns({"source_name": codes.source_name("type_code"), "time": F.col("validfrom")})

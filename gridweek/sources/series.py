@@ -1,8 +1,11 @@
 """Series that are delivered in wide form, a row per hour. A later row restates its hour in full."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridweek.functions.clock import in_period
 from gridweek.functions.covariates import with_covariates
 from gridweek.operators.latest import latest
 from gridweek.settings import MEASURES
@@ -16,9 +19,10 @@ def current_hours(deliveries: DataFrame) -> DataFrame:
     return latest(deliveries.withColumnRenamed("hour_start", "time"), _HOUR, ["row_id"]).drop("row_id")
 
 
-def measured_hours(spark: SparkSession, folder: str) -> DataFrame:
-    """The current measurements of every series, with covariates."""
-    return with_covariates(current_hours(read_table(spark, folder, "series_hours")))
+def measured_hours(spark: SparkSession, folder: str, start: date | None = None, end: date | None = None) -> DataFrame:
+    """The current measurements of every series, with covariates: all, or those from ``start`` until before ``end``."""
+    deliveries = read_table(spark, folder, "series_hours").where(in_period("hour_start", start, end))
+    return with_covariates(current_hours(deliveries))
 
 
 def announced_hours(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,7 +35,11 @@ def has_table(spark: SparkSession, folder: str, name: str) -> bool:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table with its declared schema. NaN becomes null, the one mark of a missing value."""
-    return _nan_as_null(spark.read.schema(SCHEMAS[name]).parquet(_location(spark, folder, name).path))
+    return nan_as_null(read_as_delivered(spark, folder, name))
+
+
+def read_as_delivered(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[name]).parquet(_location(spark, folder, name).path)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -48,7 +52,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes a folder or a pattern, so a single file is named by a pattern of one.
     path = table.path if table.is_folder() else (Location(spark, folder) / f"{{{table.name}}}").path
-    return _nan_as_null(reader.parquet(path))
+    return nan_as_null(reader.parquet(path))
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -61,11 +65,11 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
-def _location(spark: SparkSession, folder: str, name: str) -> Location:
-    return Location(spark, folder) / f"{name}.parquet"
-
-
-def _nan_as_null(table: DataFrame) -> DataFrame:
+def nan_as_null(table: DataFrame) -> DataFrame:
     return table.selectExpr(
         *(f"nanvl({name}, NULL) AS {name}" if kind == "double" else name for name, kind in table.dtypes)
     )
+
+
+def _location(spark: SparkSession, folder: str, name: str) -> Location:
+    return Location(spark, folder) / f"{name}.parquet"

@@ -44,16 +44,23 @@ def temperature_windows(packs: DataFrame) -> DataFrame:
     Only the latest valid hourly pack counts, and it is chosen before anything is unpacked.
     """
     newest = (
-        accepted(packs.where(F.col("interval_s") == _SECONDS_PER_HOUR))
+        hourly_packs(packs)
         .groupBy("item_id", "run_date")
         .agg(F.max_by(F.struct("time_start", "interval_s", "vals"), "pack_id").alias("pack"))
         .select("item_id", "run_date", "pack.*")
     )
-    return (
-        expand(newest)
-        .where(within_days("time", "run_date", RUNUP_DAYS, WEATHER_DAYS_AHEAD))
-        .select("item_id", "run_date", "time", F.col("reading").alias("air_temperature"))
-    )
+    return in_window(newest, "item_id", "run_date")
+
+
+def hourly_packs(packs: DataFrame) -> DataFrame:
+    """The valid packs with a value for each hour."""
+    return accepted(packs.where(F.col("interval_s") == _SECONDS_PER_HOUR))
+
+
+def in_window(packs: DataFrame, *keys: str) -> DataFrame:
+    """The ``air_temperature`` at each ``time`` of valid packs that lies in the window of their own run date."""
+    hours = expand(packs).where(within_days("time", "run_date", RUNUP_DAYS, WEATHER_DAYS_AHEAD))
+    return hours.select(*keys, "time", F.col("reading").alias("air_temperature"))
 
 
 def _fault() -> Column:
