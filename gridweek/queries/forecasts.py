@@ -1,5 +1,10 @@
 """Queries that fit models to the delivered series and forecast them."""
 
+from collections.abc import Sequence
+from datetime import date
+from functools import reduce
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,11 +18,13 @@ from gridweek.models.direct import Direct
 from gridweek.models.global_recursive import GlobalRecursive
 from gridweek.models.neural import Neural
 from gridweek.models.recursive import Recursive
+from gridweek.models.running_regression import RunningRegression
 from gridweek.models.seasonal_naive import SeasonalNaive
 from gridweek.models.shared import SharedModel
 from gridweek.models.theta import Theta
 from gridweek.operators.panel import Panel, extended, held_out, whole
 from gridweek.plans.next_week import covered_horizon, forecastable
+from gridweek.queries.defaults import MODEL_UPDATE_DAYS
 from gridweek.settings import DECILES, HORIZON, TARGET, WITHOUT_COVARIATES
 from gridweek.sources.series import announced_hours, measured_hours
 from gridweek.storage.model_store import ModelStore
@@ -59,6 +66,15 @@ def fit_covariate_regression(spark: SparkSession, data_folder: str) -> DataFrame
     return _through_store("regression", regression.fit(whole(measured_hours(spark, data_folder))))
 
 
+def update_model_daily(spark: SparkSession, data_folder: str, days: Sequence[date] = MODEL_UPDATE_DAYS) -> DataFrame:
+    """Feed the series to a stored regression in loads that begin on these days, and give the model after each load."""
+    model, versions = RunningRegression(spark, new_folder(spark, "regression-model").path), []
+    for load_no, period in enumerate(pairwise([None, *sorted(days), None]), 1):
+        parameters = model.update(measured_hours(spark, data_folder, *period), Reports(spark))
+        versions.append(parameters.select(F.lit(load_no).alias("load_no"), "*"))
+    return reduce(DataFrame.union, versions)
+
+
 def fit_pooled_regression(spark: SparkSession, data_folder: str) -> DataFrame:
     """Covariate effects shared by all series, so that short ones get a model too, as read back from the store."""
     return _through_store("pooled_regression", pooled.fit(measured_hours(spark, data_folder)))

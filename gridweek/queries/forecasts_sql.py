@@ -157,6 +157,16 @@ FIT_COVARIATE_REGRESSION = f"""{WHOLE_SERIES}
 SELECT item_id, n_hours, intercept, cg AS coef_green, cw AS coef_weekend, ca AS coef_temperature, rmse FROM fits
 """
 
+_LOAD_ENDS = ("2024-04-06", "2024-04-07", "infinity")
+
+UPDATE_MODEL_DAILY = " UNION ALL ".join(
+    f"""(
+    WITH series_hours AS (FROM main.series_hours WHERE hour_start < TIMESTAMP '{end}')
+    SELECT {load_no} AS load_no, item_id, last_hour AS last_time, fit.* EXCLUDE (item_id)
+    FROM ({FIT_COVARIATE_REGRESSION}) fit JOIN ({SERIES_SPANS}) USING (item_id))"""
+    for load_no, end in enumerate(_LOAD_ENDS, 1)
+)
+
 FORECAST_DATE_LABEL = f"""
 SELECT item_id, min(time)::DATE AS forecast_date, min(time) AS first_time, max(time) AS last_time
 FROM ({FORECAST_SEASONAL_NAIVE}) GROUP BY item_id

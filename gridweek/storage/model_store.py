@@ -17,6 +17,9 @@ class ModelStore:
         self._spark = spark
         self._root = Location(spark, folder)
 
+    def exists(self) -> bool:
+        return current_version(self._root) is not None
+
     @contextmanager
     def saving(self, kind: str, spec: ForecastSpec = WEEK_AHEAD) -> Iterator[Version]:
         """Yield a new version to fill. It is committed only if the block ends without an error."""
@@ -38,12 +41,12 @@ class ModelStore:
         with self.saving(kind, spec) as version:
             version.write_table("parameters", parameters)
 
-    def load_table(self, kind: str, spec: ForecastSpec = WEEK_AHEAD) -> DataFrame:
-        """The stored table, which must have been fitted for this task."""
+    def load_table(self, kind: str, spec: ForecastSpec = WEEK_AHEAD, name: str = "parameters") -> DataFrame:
+        """A stored table, which must have been fitted for this task."""
         version = self.open(kind)
         if stored_spec(version) != spec:
             raise ValueError(f"The model in {self._root.path} was fitted for {stored_spec(version)}")
-        return version.read_table("parameters")
+        return version.read_table(name)
 
 
 def stored_spec(version: Version) -> ForecastSpec:

@@ -141,11 +141,13 @@ def run_sql(folder: str, sql: str) -> pd.DataFrame:
         return database.sql(sql).to_arrow_table().to_pandas()
 
 
-def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame) -> None:
-    """The same columns and the same multiset of rows, with doubles equal up to rounding."""
+def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, **tolerances: float) -> None:
+    """The same columns and the same multiset of rows, with doubles equal up to rounding or their own tolerance."""
     assert list(actual.columns) == list(expected.columns)
     order = sorted(actual.columns, key=lambda column: actual[column].dtype.kind == "f")
     actual, expected = (table.sort_values(order, ignore_index=True) for table in (actual, expected))
+    for column, tolerance in tolerances.items():
+        np.testing.assert_allclose(actual.pop(column), expected.pop(column), rtol=1e-8, atol=tolerance)
     pd.testing.assert_frame_equal(actual, expected, check_dtype=False, rtol=1e-8, atol=1e-11)
 
 
