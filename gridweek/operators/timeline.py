@@ -1,33 +1,17 @@
-"""Row-wise operations along each series: its hourly grid, its test set and its recent part.
+"""Row-wise operations along each series: its test set and its recent part.
 
 The input has one row per series and hour, so the calendar bounds every window here.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridweek.functions.clock import add_hours, hours_between
-from gridweek.operators.ranges import with_each_number
+from gridweek.functions.clock import hours_between
 from gridweek.settings import HORIZON, RUNUP
 
 TRAIN, TEST = "train", "test"
 
 
-def regularize(hours: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """A row for every hour from a series' first to its last. Added hours are not ``present``, and empty."""
-    following = F.lead("time").over(Window.partitionBy("item_id").orderBy("time"))
-    spans = hours.withColumn("span", F.coalesce(hours_between("time", following), F.lit(1)))
-    present = F.col("offset") == 0
-    return with_each_number(spans, "offset", "0", "span - 1").select(
-        "item_id",
-        add_hours("time", "offset").alias("time"),
-        *(F.when(present, F.col(measure)).alias(measure) for measure in measures),
-        present.alias("present"),
-    )
-
-
 def with_holdout(hours: DataFrame, test_rows: int = HORIZON) -> DataFrame:
     """Add ``rows_from_end`` and ``split``. The test set counts rows, so gaps stretch it over more hours."""
     newest_first = Window.partitionBy("item_id").orderBy(F.desc("time"))

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridweek.operators import panel
-from gridweek.operators.timeline import regularize, with_holdout
+from gridweek.functions.clock import is_weekend
+from gridweek.operators.time_blocks import TimeBlocks
+from gridweek.operators.timeline import with_holdout
 from gridweek.plans.next_week import covered_horizon
 from gridweek.settings import HORIZON, MEASURES, PRODUCTION_VOLUMES, SEASON, TARGET
 from gridweek.sources.series import announced_hours, audited_hours, measured_hours, overruled_rows
@@ -12,9 +13,8 @@ from gridweek.sources.tables import read_table
 from gridweek.storage.reports import Reports
 from gridweek.storage.workspace import stage
 
-_LAGS = (1, SEASON, HORIZON)
-_FILLED_TARGET = {TARGET: "target[t]"}
-_OBSERVED = "actual[t] IS NOT NULL"
+_LAGS = {f"lag_{lag}": lag for lag in (1, SEASON, HORIZON)}
+_COVARIATES = ("volume_green", "air_temperature")
 
 
 def to_series_frame(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -50,26 +50,21 @@ def holdout_split(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def regularize_hourly(spark: SparkSession, data_folder: str) -> DataFrame:
     """A row for every hour of every series, with its gaps visible and empty."""
-    return regularize(measured_hours(spark, data_folder), MEASURES)
+    return TimeBlocks().regularize(measured_hours(spark, data_folder), MEASURES)
 
 
 def fill_missing(spark: SparkSession, data_folder: str) -> DataFrame:
     """The gap-free target and covariates that models are fitted on: filled forward, then backward."""
-    series = panel.whole(measured_hours(spark, data_folder))
-    return series.past(**_FILLED_TARGET, **panel.known_covariates(), observed=_OBSERVED).drop("step")
+    hours = TimeBlocks().fill(measured_hours(spark, data_folder), [TARGET, *_COVARIATES])
+    return hours.select("item_id", "time", TARGET, *_COVARIATES, is_weekend("time").alias("weekend"), "observed")
 
 
 def lag_features(spark: SparkSession, data_folder: str) -> DataFrame:
     """A table for supervised learning: the target, its lags in clock hours, the calendar and the covariates."""
-    hours = panel.whole(measured_hours(spark, data_folder)).past(
-        **_FILLED_TARGET,
-        observed=_OBSERVED,
-        **{f"lag_{lag}": f"get(target, t - {lag})" for lag in _LAGS},
-        hour_of_day=panel.HOUR_OF_DAY,
-        day_of_week=panel.DAY_OF_WEEK,
-        **panel.known_covariates(),
-    )
-    return hours.drop("step")
+    hours = TimeBlocks().fill(measured_hours(spark, data_folder), [TARGET, *_COVARIATES], _LAGS)
+    calendar = F.hour("time").alias("hour_of_day"), F.weekday("time").alias("day_of_week")
+    weekend = is_weekend("time").alias("weekend")
+    return hours.select("item_id", "time", TARGET, "observed", *_LAGS, *calendar, *_COVARIATES, weekend)
 
 
 def future_covariates(spark: SparkSession, data_folder: str) -> DataFrame:
