@@ -8,11 +8,17 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from gridweek.functions.clock import in_period
 from gridweek.models.catalog import DEFAULT_CANDIDATES, MODEL_TYPES
-from gridweek.plans import prediction, training
+from gridweek.models.running_regression import RunningRegression
+from gridweek.plans import handover, prediction, restore, training
+from gridweek.plans.run_weather import NEAREST_CELL, OWN_PACK, Place, WeatherChoice
 from gridweek.session import build_session
 from gridweek.settings import HORIZON, KNOWN_COVARIATES, TARGET, ForecastSpec
+from gridweek.sources.series import measured_hours
+from gridweek.sources.tables import read_as_delivered
 from gridweek.storage.model_store import ModelStore
+from gridweek.storage.reading_archive import ReadingArchive
 from gridweek.storage.reports import Reports
 from gridweek.streaming.forecasts import RollingForecast
 from gridweek.streaming.pages import PageIngest
@@ -33,6 +39,8 @@ _FOLDERS = {
     "data": "the landed tables",
     "model": "where the forecaster is stored",
     "output": "where forecasts are published; it must exist",
+    "export": "where each series gets its plain files; it must exist",
+    "archive": "where the reading log is kept by day",
     "result": "a new folder for the resulting Parquet table",
     "state": "where the job keeps its tables and its checkpoint",
 }
@@ -64,12 +72,36 @@ def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish the forecast of one run date."""
     reports = Reports(spark, options.report_folder)
     folders = (options.model_folder, options.output_folder)
-    prediction.predict(spark, options.data_folder, options.run_date, *folders, reports)
+    prediction.predict(spark, options.data_folder, options.run_date, *folders, reports, options.weather)
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish the forecast of every landed run date that has none yet, or for which more has landed since."""
-    prediction.backfill(spark, options.data_folder, options.model_folder, options.output_folder, options.report_folder)
+    folders = (options.data_folder, options.model_folder, options.output_folder, options.report_folder)
+    prediction.backfill(spark, *folders, weather_from=options.weather)
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Hand each series its published run as three plain CSV files, and print where they are."""
+    print(handover.export_run(spark, options.output_folder, options.run_date, options.export_folder))
+
+
+def _reproduce(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Forecast again from exported files and the stored model alone, beside the exported forecast."""
+    lines = handover.reproduce_run(spark, options.export_folder, options.run_date, options.model_folder)
+    lines.write.parquet(options.result_folder)
+
+
+def _update(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add the measured hours of some days to each series' stored regression."""
+    hours = measured_hours(spark, options.data_folder, options.start, options.end)
+    RunningRegression(spark, options.model_folder).update(hours, Reports(spark, options.report_folder))
+
+
+def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add the readings that landed on some days to the archive by day."""
+    log = read_as_delivered(spark, options.data_folder, "grid_readings")
+    ReadingArchive(spark, options.archive_folder).add(log.where(in_period("landed_at", options.start, options.end)))
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -77,6 +109,12 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     prediction.score_published(spark, options.data_folder, options.output_folder).write.parquet(options.result_folder)
 
 
+def _restore(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the archived downloads back into a new training folder, as plain files."""
+    reports = Reports(spark, options.report_folder)
+    restore.restore_downloads(spark, options.data_folder, options.training_folder, reports)
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a table current while files land."""
     job = _STREAM_JOBS[options.name](spark, options.state_folder, options.buckets)
@@ -96,6 +134,10 @@ def _ready_made(name: str) -> Callable:
         raise argparse.ArgumentTypeError(f"there is no query gridweek.queries.{name}") from None
 
 
+def _weather_choice(text: str) -> WeatherChoice:
+    return text if text in (OWN_PACK, NEAREST_CELL) else Place(*map(float, text.split(",")))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gridweek", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -118,9 +160,17 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--past", nargs="*", default=(), help="covariates that are only known for the past")
     command(_validate, "training", "model", "result")
     predict = command(_predict, "data", "model", "output")
-    predict.add_argument("--run-date", required=True, type=date.fromisoformat, help="the first forecast day")
-    command(_backfill, "data", "model", "output")
+    for daily in (predict, command(_backfill, "data", "model", "output")):
+        choices = f"{OWN_PACK} pack, {NEAREST_CELL} cell, or that nearest to LATITUDE,LONGITUDE for all series"
+        daily.add_argument("--weather", type=_weather_choice, default=OWN_PACK, help=choices)
+    export = command(_export, "output", "export", reports=False)
+    for dated in (predict, export, command(_reproduce, "export", "model", "result", reports=False)):
+        dated.add_argument("--run-date", required=True, type=date.fromisoformat, help="the first forecast day")
+    for load in (command(_update, "data", "model"), command(_archive, "data", "archive", reports=False)):
+        load.add_argument("--start", type=date.fromisoformat, help="the first day of the load")
+        load.add_argument("--end", type=date.fromisoformat, help="the day after its last")
     command(_score, "data", "output", "result", reports=False)
+    command(_restore, "data", "training")
     stream = command(_stream, "data", "state", reports=False)
     stream.add_argument("name", choices=_STREAM_JOBS)
     stream.add_argument("--every", help="keep running and look for files this often, as in '10 minutes'")

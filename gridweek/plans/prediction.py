@@ -16,6 +16,7 @@ from gridweek.models.forecaster import Forecaster
 from gridweek.operators import reading_log
 from gridweek.operators.panel import around_origin
 from gridweek.plans.inputs import RUN, DailyInputs, arrivals, origin
+from gridweek.plans.run_weather import OWN_PACK, WeatherChoice
 from gridweek.settings import HORIZON, HORIZON_DAYS, TARGET
 from gridweek.sources import readings
 from gridweek.storage.bundles import PREDICTION, PRODUCTION_FORECAST, RUNUP_DATA, ForecastArchive
@@ -31,7 +32,13 @@ class NothingLanded(LookupError):
 
 
 def predict(
-    spark: SparkSession, data_folder: str, run_date: date, model_folder: str, output_folder: str, reports: Reports
+    spark: SparkSession,
+    data_folder: str,
+    run_date: date,
+    model_folder: str,
+    output_folder: str,
+    reports: Reports,
+    weather_from: WeatherChoice = OWN_PACK,
 ) -> DataFrame:
     """Publish the bundle of one run date, replacing an earlier one, and return its prediction.
 
@@ -40,12 +47,12 @@ def predict(
     """
     archive = ForecastArchive(spark, output_folder)
     forecaster, landed = concurrently(
-        spark, lambda: _daily_forecaster(spark, model_folder), lambda: arrivals(spark, data_folder, [run_date])
+        spark, lambda: daily_forecaster(spark, model_folder), lambda: arrivals(spark, data_folder, [run_date])
     )
     if not landed:
         reports.write(skipped_dates=spark.sql("SELECT ? AS run_date, 'no page has landed' AS reason", [run_date]))
         raise NothingLanded(f"No page of {run_date} has landed in {data_folder}")
-    _publish(spark, data_folder, landed, forecaster, archive, reports)
+    _publish(spark, data_folder, _with_weather(landed, weather_from), forecaster, archive, reports, weather_from)
     return archive.read(PREDICTION, [run_date])
 
 
@@ -56,6 +63,7 @@ def backfill(
     output_folder: str,
     report_folder: str | None = None,
     dates_per_pass: int = 7,
+    weather_from: WeatherChoice = OWN_PACK,
 ) -> list[date]:
     """Publish every landed run date whose bundle is missing or older than its inputs, and return those dates.
 
@@ -63,11 +71,13 @@ def backfill(
     stopped resumes with the dates that remain.
     """
     archive = ForecastArchive(spark, output_folder)
-    forecaster, landed = _daily_forecaster(spark, model_folder), arrivals(spark, data_folder)
+    forecaster = daily_forecaster(spark, model_folder)
+    archive.finish_stopped_runs()
+    landed = _with_weather(arrivals(spark, data_folder), weather_from)
     pending = sorted(run_date for run_date, inputs in landed.items() if archive.inputs_of(run_date) != inputs)
     for run_dates in batched(pending, dates_per_pass):
         runs = {run_date: landed[run_date] for run_date in run_dates}
-        _publish(spark, data_folder, runs, forecaster, archive, Reports(spark, report_folder))
+        _publish(spark, data_folder, runs, forecaster, archive, Reports(spark, report_folder), weather_from)
     return pending
 
 
@@ -83,7 +93,8 @@ def score_published(spark: SparkSession, data_folder: str, output_folder: str) -
 
 def newest_forecasts(archive: ForecastArchive) -> DataFrame:
     """For each series and hour, the newest published forecast, its file name, and the mean of the one before."""
-    predictions = archive.read(PREDICTION).withColumn("path_name", F.expr("split_part(_metadata.file_path, '/', -2)"))
+    path_name = F.expr("split_part(_metadata.file_path, '/', -2)")
+    predictions = archive.read_fixed_paths(PREDICTION).withColumn("path_name", path_name)
     hour = Window.partitionBy("item_id", "time").orderBy("forecast_date")
     ranked = predictions.select(
         "*",
@@ -110,13 +121,19 @@ def publish_bundles(
         logger.info("Published the forecast of %s", run_date)
 
 
-def _daily_forecaster(spark: SparkSession, model_folder: str) -> Forecaster:
+def daily_forecaster(spark: SparkSession, model_folder: str) -> Forecaster:
+    """The stored forecaster, which must be one that the daily job can publish."""
     forecaster = Forecaster.load(ModelStore(spark, model_folder))
     if (forecaster.spec.target, forecaster.spec.horizon) != (TARGET, HORIZON):
         raise ValueError(f"The daily job publishes a week of {TARGET}, but the model is fitted for {forecaster.spec}")
     return forecaster
 
 
+def _with_weather(landed: Mapping[date, dict], choice: WeatherChoice) -> dict[date, dict]:
+    """The choice of weather is an input too, so a backfill under another choice publishes every date again."""
+    return {run_date: {**inputs, "weather_from": str(choice)} for run_date, inputs in landed.items()}
+
+
 def _publish(
     spark: SparkSession,
     data_folder: str,
@@ -124,9 +141,11 @@ def _publish(
     forecaster: Forecaster,
     archive: ForecastArchive,
     reports: Reports,
+    weather_from: WeatherChoice,
 ) -> None:
-    inputs = DailyInputs.read(spark, data_folder, list(runs), reports)
+    inputs = DailyInputs.read(spark, data_folder, list(runs), reports, weather_from)
     hours = stage(inputs.hours(), "daily-inputs")
+    inputs.weather.report(hours, reports)
     reports.write(skipped_series=inputs.readiness(hours).where("NOT ready").select(*RUN, "reason"))
     ready = hours.join(reports["skipped_series"], RUN, "left_anti")
     publish_bundles(archive, runs, forecaster.predict(around_origin(ready, origin(), RUN, forecaster.spec)), hours)

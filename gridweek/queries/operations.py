@@ -16,7 +16,7 @@ from gridweek.models.catalog import CLASSICAL
 from gridweek.models.forecaster import Forecaster
 from gridweek.models.seasonal_naive import SeasonalNaive
 from gridweek.operators.panel import PackedSeries, around_origin
-from gridweek.plans import prediction, training
+from gridweek.plans import handover, prediction, training
 from gridweek.plans.inputs import RUN, DailyInputs, origin
 from gridweek.plans.next_week import forecastable
 from gridweek.queries.defaults import RUN_DATE
@@ -79,6 +79,17 @@ def publish_current_forecasts(spark: SparkSession, data_folder: str, model_folde
     return prediction.newest_forecasts(archive)
 
 
+def export_and_reproduce_run(
+    spark: SparkSession, data_folder: str, run_date: date = RUN_DATE, model_folder: str | None = None
+) -> DataFrame:
+    """Hand each series its run as three plain files, and list their lines with the forecast that they give again."""
+    model_folder = model_folder or _trained_model(spark, data_folder)
+    output_folder, export_folder = new_folder(spark, "forecasts").path, new_folder(spark, "exports").path
+    prediction.predict(spark, data_folder, run_date, model_folder, output_folder, Reports(spark))
+    handover.export_run(spark, output_folder, run_date, export_folder)
+    return handover.reproduce_run(spark, export_folder, run_date, model_folder)
+
+
 def model_store(spark: SparkSession, data_folder: str, report_folder: str | None = None) -> DataFrame:
     """Store a blend of the delivered series and forecast their next week from the loaded copy; report the rest."""
     hours, announced = measured_hours(spark, data_folder), announced_hours(spark, data_folder)

@@ -1,14 +1,18 @@
 """Published forecasts: per forecast date, the prediction and the two inputs it was made from, as CSV."""
 
+import re
 from collections.abc import Iterable, Mapping
 from datetime import date
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from gridweek.settings import DECILES, MEASURES
 from gridweek.storage.paths import Location
-from gridweek.storage.versions import Version, begin_version, commit_version, current_version, version_folders
+from gridweek.storage.plain_files import for_each_file
+from gridweek.storage.task_files import TaskFolder
+from gridweek.storage.versions import Version, begin_version, commit_version, current_version
 from gridweek.storage.workspace import concurrently
 
 # The names under which the three datasets are published.
@@ -29,16 +33,27 @@ DATASETS = {
     RUNUP_DATA: _INPUT_COLUMNS,
     PRODUCTION_FORECAST: _INPUT_COLUMNS,
 }
+CSV_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 
 _DATE_PREFIX = "forecast-"
-_SWAP_BEGUN = "_SWAP_BEGUN"
-_CSV_OPTIONS = {"header": True, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
+_COPIED = "_COPIED_TO_FIXED_PATHS"
+
+
+def dated_name(dataset: str, forecast_date: date) -> str:
+    return f"{dataset}_{forecast_date.isoformat()}.csv"
+
+
+def schema_of(dataset: str) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in DATASETS[dataset].items())
 
 
 class ForecastArchive:
-    """An output folder in which any CSV reader finds a date's current datasets as ``<dataset>_<date>.csv``.
+    """An output folder with one writer per date. Each run writes its bundle to ``forecast-<date>/version-<n>``.
 
-    Beside them, ``forecast-<date>/version-<n>`` has the manifest of each run and the datasets that it replaced.
+    The commit is one small file, the version's manifest. No folder is renamed, which an object store would do by
+    copying, and no version changes again. So whenever a run stops, ``read`` gives a whole bundle, old or new.
+
+    For plain CSV readers, the current datasets are then copied to the fixed paths ``<dataset>_<date>.csv``.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -47,52 +62,69 @@ class ForecastArchive:
         self._root = Location(spark, folder).require_folder("output")
 
     def publish(self, forecast_date: date, datasets: Mapping[str, DataFrame], inputs: Mapping | None = None) -> None:
-        """Write the bundle of one date, and only then move it into place. ``inputs`` describes what it was made from.
-
-        A run that stops during those few moves leaves its date incomplete, to be published again.
-        """
+        """Write and commit the bundle of one date, and copy it out. ``inputs`` describes what it was made from."""
         draft = begin_version(self._date_folder(forecast_date))
 
         def write(name: str) -> None:
-            datasets[name].select(*DATASETS[name]).write.options(**_CSV_OPTIONS).csv((draft / name).path)
+            datasets[name].select(*DATASETS[name]).write.options(**CSV_OPTIONS).csv((draft / name).path, header=True)
 
         concurrently(self._spark, *(partial(write, name) for name in DATASETS))
-        (draft / _SWAP_BEGUN).claim()
-        for name in DATASETS:
-            published = self._published(name, forecast_date)
-            if published.exists():
-                published.move_to(draft / f"replaced_{name}")
-            (draft / name).move_to(published)
         commit_version(draft, {"forecast_date": forecast_date.isoformat(), "datasets": DATASETS, "inputs": inputs})
+        self._copy_out(forecast_date, draft)
+
+    def finish_stopped_runs(self) -> list[date]:
+        """Copy out the bundles whose run stopped after its commit, and give their dates. Nothing is forecast again."""
+        stopped = {day: run.folder for day, run in self._runs().items() if not (run.folder / _COPIED).exists()}
+        for day, folder in stopped.items():
+            self._copy_out(day, folder)
+        return list(stopped)
 
     def dates(self) -> list[date]:
-        """The dates that have a complete bundle."""
-        begun = (date.fromisoformat(name.removeprefix(_DATE_PREFIX)) for name in self._root.names(_DATE_PREFIX))
-        return [day for day in begun if self._complete_run(day)]
+        """The dates that have a bundle."""
+        return list(self._runs())
 
     def inputs_of(self, forecast_date: date) -> Mapping | None:
-        """What the complete bundle of a date was made from, if there is one."""
-        run = self._complete_run(forecast_date)
+        """What the bundle of a date was made from, if there is one."""
+        run = current_version(self._date_folder(forecast_date))
         return run and run.manifest.get("inputs")
 
     def read(self, dataset: str, dates: Iterable[date] | None = None) -> DataFrame:
-        """One dataset, of all dates or of the given ones, from the fixed paths alone."""
-        names = set(self._root.names(f"{dataset}_"))
-        if dates is not None:
-            names &= {self._published(dataset, day).name for day in dates}
-        paths = [(self._root / name).path for name in sorted(names)]
-        schema = ", ".join(f"{name} {kind}" for name, kind in DATASETS[dataset].items())
-        reader = self._spark.read.schema(schema).options(**_CSV_OPTIONS, enforceSchema=False, mode="FAILFAST")
-        return reader.csv(paths)
-
-    def _complete_run(self, forecast_date: date) -> Version | None:
-        folder = self._date_folder(forecast_date)
-        run = current_version(folder)
-        later = (draft for draft in version_folders(folder) if run and draft.name > run.folder.name)
-        return None if any((draft / _SWAP_BEGUN).exists() for draft in later) else run
-
-    def _published(self, dataset: str, forecast_date: date) -> Location:
-        return self._root / f"{dataset}_{forecast_date.isoformat()}.csv"
+        """One dataset of the current bundles, of all dates or of the given ones. Later runs do not disturb it."""
+        return self._scan(dataset, [run.folder / dataset for run in self._runs(dates).values()])
+
+    def read_fixed_paths(self, dataset: str) -> DataFrame:
+        """One dataset of all dates, as a plain CSV reader finds it."""
+        return self._scan(dataset, [self._root / name for name in self._root.names(f"{dataset}_")])
+
+    def _copy_out(self, forecast_date: date, version: Location) -> None:
+        """Have tasks copy the parts under fixed names. All earlier copies are first cut back to their header.
+
+        So the fixed paths may be incomplete for a moment, but never mix the rows of two runs. Nothing is deleted,
+        and what is overwritten is still in its own version.
+        """
+        emptied, copies, folder = [], [], TaskFolder.of(self._root)
+        for dataset, columns in DATASETS.items():
+            fixed = dated_name(dataset, forecast_date)
+            for part in (self._root / fixed).names("part-"):
+                if not re.fullmatch(r"part-\d+\.csv", part):
+                    raise FileExistsError(f"{fixed}/{part} in {self._root.path} is no copy that this archive made")
+                emptied.append({"name": f"{fixed}/{part}", "content": (",".join(columns) + "\n").encode()})
+            for number, part in enumerate((version / dataset).names("part-")):
+                source = f"{self._date_folder(forecast_date).name}/{version.name}/{dataset}/{part}"
+                copies.append({"source": source, "name": f"{fixed}/part-{number:05d}.csv"})
+        for files, action in ((emptied, folder.put), (copies, folder.copy)):
+            if files:
+                for_each_file(self._spark.createDataFrame(pa.Table.from_pylist(files)), action)
+        (version / _COPIED).claim()
+
+    def _scan(self, dataset: str, folders: Iterable[Location]) -> DataFrame:
+        reader = self._spark.read.schema(schema_of(dataset)).options(**CSV_OPTIONS, enforceSchema=False)
+        return reader.csv([folder.path for folder in folders], header=True, mode="FAILFAST")
+
+    def _runs(self, dates: Iterable[date] | None = None) -> dict[date, Version]:
+        begun = (date.fromisoformat(name.removeprefix(_DATE_PREFIX)) for name in self._root.names(_DATE_PREFIX))
+        runs = {day: current_version(self._date_folder(day)) for day in (begun if dates is None else dates)}
+        return {day: run for day, run in runs.items() if run}
 
     def _date_folder(self, forecast_date: date) -> Location:
         return self._root / f"{_DATE_PREFIX}{forecast_date.isoformat()}"

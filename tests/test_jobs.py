@@ -1,16 +1,19 @@
 """The training job and the daily job from end to end, on the sample files and pages."""
 
 import re
+import shutil
 from datetime import date
 from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark.errors import PySparkException
 
 from gridweek import cli
 from gridweek.models.catalog import DEFAULT_CANDIDATES
 from gridweek.models.forecaster import stored_leaderboard
-from gridweek.plans import prediction, training
+from gridweek.plans import handover, prediction, training
+from gridweek.plans.run_weather import Place
 from gridweek.queries import feeds_sql, files_sql, operations, readings_sql
 from gridweek.storage.bundles import PREDICTION, RUNUP_DATA, ForecastArchive
 from gridweek.storage.model_store import ModelStore
@@ -24,6 +27,7 @@ from tests.support import (
     energy_file,
     hours,
     member,
+    pack,
     page,
     rows,
     run_sql,
@@ -228,6 +232,70 @@ def test_a_stopped_backfill_resumes_and_its_archive_can_be_scored(
     assert_same_rows(pd.read_parquet(result), expected)
 
 
+def test_a_daily_run_can_take_the_weather_of_one_place_for_all_series(spark, model_folder, tmp_path):
+    packs = [pack(99, [7.5] * 177, RUN_MIDNIGHT - hours(9), latitude=52.0, longitude=5.0)]
+    landed = run(1, range(-9, 0)) + run(2, range(-9, 0))
+    folder, output = write_tables(tmp_path / "data", api_pages=landed, weather_packs=packs), str(tmp_path)
+
+    def temperatures() -> list[tuple]:
+        return rows(ForecastArchive(spark, output).read(RUNUP_DATA), "air_temperature")
+
+    folders = ["--data-folder", folder, "--model-folder", model_folder, "--output-folder", output]
+    cli.main(["predict", "--run-date", str(RUN_DATE), *folders, "--weather", "52.1,5.4"])
+    assert temperatures() == [(7.5,)] * 18
+    assert prediction.backfill(spark, folder, model_folder, output, weather_from=Place(52.1, 5.4)) == []
+    assert prediction.backfill(spark, folder, model_folder, output) == [RUN_DATE] and temperatures() == [(None,)] * 18
+
+
+def test_each_series_gets_three_plain_files_that_reproduce_its_forecast(
+    spark, sample_folder, model_folder, tmp_path, reports
+):
+    published = prediction.predict(spark, sample_folder, RUN_DATE, model_folder, str(tmp_path), reports)
+    published = to_pandas(published, *HOUR)
+    version = Path(handover.export_run(spark, str(tmp_path), RUN_DATE, str(tmp_path)))
+    inputs = run_sql(sample_folder, feeds_sql.BUILD_PREDICTION_INPUTS).query("item_id in @published.item_id")
+    inputs = inputs.rename(columns={"volume_land_wind": "volume_land-wind", "volume_sea_wind": "volume_sea-wind"})
+    expected = {PREDICTION: published} | {name: own.drop(columns="dataset") for name, own in inputs.groupby("dataset")}
+
+    assert len(list(version.glob("*/*"))) == 3 * published.item_id.nunique()
+    for dataset, own in expected.items():
+        paths = (version / f"item_id={item}" / f"{dataset}_{RUN_DATE}.csv" for item in sorted(set(own.item_id)))
+        files = pd.concat((pd.read_csv(path, float_precision="round_trip") for path in paths), ignore_index=True)
+        own = own.drop(columns="forecast_date", errors="ignore").sort_values(HOUR, ignore_index=True)
+        pd.testing.assert_frame_equal(files.astype(own.dtypes)[own.columns], own, check_exact=True)
+
+    shutil.copytree(version.parent, tmp_path / "elsewhere" / version.parent.name)
+    lines = to_pandas(handover.reproduce_run(spark, str(tmp_path / "elsewhere"), RUN_DATE, model_folder), *HOUR)
+    assert len(lines) == len(published) + len(inputs)
+    assert lines.line_no.eq(lines.groupby(["item_id", "file_name"]).cumcount() + 1).all()
+    forecast = lines[lines.file_name.str.startswith(PREDICTION)]
+    assert list(forecast.published_mean) == list(published["mean"])
+    assert ((forecast.published_mean - forecast.reproduced_mean).abs() < 1e-12).all()
+
+
+def test_an_export_that_was_tampered_with_does_not_pass_as_reproduced(spark, model_folder, tmp_path, reports):
+    folder, output = write_tables(tmp_path / "data", api_pages=run(1, range(-9, 0))), str(tmp_path)
+    with pytest.raises(FileNotFoundError, match="No forecast"):
+        handover.export_run(spark, output, RUN_DATE, output)
+    prediction.predict(spark, folder, RUN_DATE, model_folder, output, reports)
+    runup = Path(handover.export_run(spark, output, RUN_DATE, output)) / "item_id=1" / f"{RUNUP_DATA}_{RUN_DATE}.csv"
+
+    runup.write_text(runup.read_text().replace(",0.3", ",1.3"))
+    moved = to_pandas(handover.reproduce_run(spark, output, RUN_DATE, model_folder)).dropna(subset="published_mean")
+    assert list(moved.reproduced_mean - moved.published_mean) == pytest.approx([1] * 168)
+    runup.write_text(runup.read_text().replace("emissionfactor", "factor"))
+    with pytest.raises(PySparkException, match="Unexpected header"):
+        handover.reproduce_run(spark, output, RUN_DATE, model_folder)
+    runup.unlink()
+    with pytest.raises(FileNotFoundError, match="3 files"):
+        handover.reproduce_run(spark, output, RUN_DATE, model_folder)
+
+
+def test_a_run_that_forecasts_no_series_exports_no_lines(spark, model_folder, tmp_path):
+    folder = write_tables(tmp_path, api_pages=run(1, range(-9, -1)))
+    assert operations.export_and_reproduce_run(spark, folder, model_folder=model_folder).isEmpty()
+
+
 def test_jobs_refuse_missing_folders_before_doing_any_work(spark, sample_folder, tmp_path):
     absent = str(tmp_path / "absent")
     daily = ["predict", "--run-date", str(RUN_DATE), "--data-folder", sample_folder, "--model-folder", absent]

@@ -1,6 +1,8 @@
 """Stored results are complete or absent, and nothing is removed that the run did not make."""
 
+import itertools
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pandas as pd
@@ -14,10 +16,10 @@ from gridweek.models.regression import PARAMETERS, TERMS
 from gridweek.operators.latest import latest
 from gridweek.plans.promotion import RegressionRegistry
 from gridweek.settings import ForecastSpec
+from gridweek.storage import bundles
 from gridweek.storage.bundles import DATASETS, PREDICTION, RUNUP_DATA, ForecastArchive
 from gridweek.storage.merged_table import MergedTable
 from gridweek.storage.model_store import ModelStore
-from gridweek.storage.paths import Location
 from gridweek.storage.workspace import shared_folder, stage
 from tests.support import rows
 
@@ -98,21 +100,49 @@ def test_a_failed_run_leaves_the_archive_as_it_was(spark, tmp_path):
     assert rows(archive.read(RUNUP_DATA), "volume_green") == [(1.0,)]
 
 
-def test_a_stop_between_two_moves_leaves_the_date_to_be_published_again(spark, tmp_path, monkeypatch):
-    archive, move = ForecastArchive(spark, str(tmp_path)), Location.move_to
-    archive.publish(FIRST, bundle(spark, FIRST, 1.0), {"n_pages": 1})
+def fixed_means(folder: Path) -> list[float]:
+    """What a plain CSV reader finds as the current predictions."""
+    return [mean for file in folder.glob("prediction_*.csv/*.csv") for mean in pd.read_csv(file)["mean"]]
 
-    def move_until_stopped(source: Location, target: Location) -> None:
-        if source.name == RUNUP_DATA:
+
+@pytest.mark.parametrize(
+    ("step", "earlier_calls", "committed"),
+    [("concurrently", 0, 1.0), ("commit_version", 0, 1.0), ("for_each_file", 0, 2.0), ("for_each_file", 1, 2.0)],
+)
+def test_a_stop_at_any_step_leaves_a_whole_bundle(spark, tmp_path, monkeypatch, step, earlier_calls, committed):
+    archive, proceed, calls = ForecastArchive(spark, str(tmp_path)), getattr(bundles, step), itertools.count()
+    archive.publish(FIRST, bundle(spark, FIRST, 1.0), {"run": 1.0})
+
+    def until_stopped(*arguments: object) -> object:
+        if next(calls) == earlier_calls:
             raise InterruptedError
-        move(source, target)
+        return proceed(*arguments)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Location, "move_to", move_until_stopped)
-        archive.publish(FIRST, bundle(spark, FIRST, 2.0), {"n_pages": 1})
-    assert archive.dates() == [] and archive.inputs_of(FIRST) is None
-    archive.publish(FIRST, bundle(spark, FIRST, 3.0), {"n_pages": 1})
-    assert archive.inputs_of(FIRST) == {"n_pages": 1} and rows(archive.read(RUNUP_DATA), "volume_green") == [(3.0,)]
+        patch.setattr(bundles, step, until_stopped)
+        archive.publish(FIRST, bundle(spark, FIRST, 2.0), {"run": 2.0})
+
+    assert archive.dates() == [FIRST] and archive.inputs_of(FIRST) == {"run": committed}
+    assert [row[-1] for name in DATASETS for row in archive.read(name).collect()] == [committed] * 3
+    assert archive.finish_stopped_runs() == [FIRST] * (committed == 2.0) and archive.finish_stopped_runs() == []
+    assert fixed_means(tmp_path) == [committed]
+
+
+def test_a_rerun_moves_and_removes_no_file_and_does_not_disturb_a_reader(spark, tmp_path):
+    archive = ForecastArchive(spark, str(tmp_path))
+    archive.publish(FIRST, {name: rows.repartition(3) for name, rows in bundle(spark, FIRST, 1.0, n_series=9).items()})
+    files, reader = set(tmp_path.rglob("*")), archive.read(PREDICTION)
+    archive.publish(FIRST, bundle(spark, FIRST, 2.0))
+
+    assert files < set(tmp_path.rglob("*")) and rows(reader, "mean") == [(1.0,)] * 9
+    assert fixed_means(tmp_path) == [2.0] and rows(archive.read_fixed_paths(PREDICTION), "mean") == [(2.0,)]
+
+
+def test_parts_that_are_not_its_own_copies_are_never_overwritten(spark, tmp_path):
+    bundle(spark, FIRST, 1.0)[PREDICTION].write.csv(str(tmp_path / f"prediction_{FIRST}.csv"), header=True)
+    with pytest.raises(FileExistsError, match="no copy"):
+        ForecastArchive(spark, str(tmp_path)).publish(FIRST, bundle(spark, FIRST, 2.0))
+    assert fixed_means(tmp_path) == [1.0]
 
 
 def test_small_merges_write_in_proportion_to_their_size(spark, tmp_path):
