@@ -46,7 +46,7 @@ def test_any_length_of_block_gives_the_rows_of_whole_series(spark, delivered, bl
 def test_one_long_series_with_a_huge_gap_is_shared_by_many_tasks(spark, tmp_path, query):
     session, start = spark.newSession(), datetime(1990, 1, 1)
     session.conf.set("spark.sql.shuffle.partitions", 16)
-    folder = write_tables(tmp_path, series_hours=series(1, [0.5], start) + series(1, [0.6] * 20_000))
+    folder = write_tables(tmp_path, series_hours=series(1, [0.5], start) + series(1, np.full(20_000, 0.6)))
 
     by_task = query(session, folder).selectExpr("spark_partition_id() AS task").groupBy("task").count()
     counts = [count for _, count in by_task.collect()]
