@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridweek.llm.jaccard_tiles import Verifier, shingle_sets
+from gridweek.llm.jaccard_tiles import Verifier, exact_sizes, shingle_sets
 from gridweek.llm.partenum import PartEnum, Signatures
 from gridweek.llm.support.blocks import MAX_BLOCK_BYTES, Blocks
 from gridweek.llm.support.frames import Scratch, one_row_per_id, with_group_totals, without_ids
@@ -33,7 +33,8 @@ _SPARE_KEY_BITS = 11
 class JaccardJoin:
     """Links documents whose sets of ``shingle_words``-word shingles have a similarity of ``threshold`` or more.
 
-    Words are compared with A-Z in lower case, and shingles by 64-bit hashes. The threshold is applied in
+    Words are compared with A-Z in lower case. Hashes only propose candidates: sizes are counted and links are
+    verified on the words themselves, so no crafted collision can link two texts. The threshold is applied in
     integers, so a pair exactly on it links. A text with fewer words is one shingle. A text without words,
     or a null one, has none and links with nothing; a long one is read whole. Rows without an id are left
     out, and a repeated id counts once. Other columns play no part, and an empty table gives no rows.
@@ -124,7 +125,8 @@ class _Passes:
         groups = np.where(filled.reshape(-1)[taken], holders, -1 - signatures.bands[entries])
         groups = _distinct_per_row(signatures.sets[entries], groups, len(sets))
         texts = pc.if_else(groups.lengths > 0, docs["text"], None)
-        return docs["doc_id"], sets.lengths, _typicality(signatures, counts, len(sets)), groups.to_lists(), texts
+        sizes = exact_sizes(docs["text"], self.shingle_words)
+        return docs["doc_id"], sizes, _typicality(signatures, counts, len(sets)), groups.to_lists(), texts
 
     def _keys(self, signatures: Signatures) -> np.ndarray:
         return signatures.values >> np.uint64(64 - self.key_bits)

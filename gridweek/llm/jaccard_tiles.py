@@ -4,9 +4,12 @@ A group that is too large is cut into slices. Every slice is first verified toge
 group's first and its most typical member, which connects a family of near copies in linear time. After that only
 open members are compared with all slices. Those are the ones outside the group's largest component or, if they
 are fewer, the ones that a size filter cannot rule out. Either way no link that joins two components is lost.
+
+Slices that must meet are written once, and read by the tasks that compare them. So the texts cross a shuffle once
+for each of their groups, however many slices a group has.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -14,34 +17,43 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridweek.llm.jaccard_reach import Reach, open_by_reach
 from gridweek.llm.support.components import connected_components
 from gridweek.llm.support.frames import Scratch, broadcast_if_small
-from gridweek.llm.support.ragged import Ragged, map_chunks, offsets_of, ranges, run_offsets
+from gridweek.llm.support.ordering import running_totals
+from gridweek.llm.support.ragged import Ragged, arrow_schema, map_chunks, offsets_of, ranges, run_offsets
 from gridweek.llm.support.words import Words, ascii_lower, window_hashes, window_starts
 
 # A document counts as at least this many bytes, which bounds the side of a tile's overlap matrix.
 _MIN_LOAD = 4096
 _SHINGLES_PER_PRODUCT = 4096
+_BYTES_PER_DICTIONARY = 1 << 17
 # Up to this many open slices, comparing them costs less than measuring their reach.
 _FEW_SLICES = 4
+_PARTNERS_PER_TASK = 64
 
 
 def shingle_sets(texts: pa.Array | pa.ChunkedArray, width: int) -> Ragged:
     """The distinct hashes of each text's lower-cased word shingles. Fewer words than ``width`` make one."""
-    words = Words.of(ascii_lower(Ragged.of(texts))).hashes()
-    offsets = offsets_of(np.where(words.lengths > 0, np.maximum(words.lengths, width), 0))
-    padded = np.zeros(offsets[-1], np.uint64)
-    padded[ranges(offsets[:-1], words.lengths)] = words.values
-    starts = window_starts(offsets, width)
-    shingles = window_hashes(padded, starts.values, width)
-    for start, end in pairwise(starts.offsets.tolist()):
-        shingles[start:end].sort()
-    distinct = run_offsets(shingles, starts.owners)[:-1]
-    return Ragged(shingles[distinct], np.searchsorted(distinct, starts.offsets))
+    padded, starts = _shingled(Words.of(ascii_lower(Ragged.of(texts))).hashes(), width, filler=0)
+    return _distinct(window_hashes(padded, starts.values, width), starts)
+
+
+def exact_shingle_sets(texts: pa.Array | pa.ChunkedArray, width: int) -> Ragged:
+    """Like ``shingle_sets``, with numbers that are equal only where the words are, among these texts."""
+    padded, starts = _shingled(Words.of(ascii_lower(Ragged.of(texts))).coded()[0], width, filler=-1)
+    spelt = np.column_stack([padded[starts.values + place] for place in range(width)]).reshape(-1)
+    numbers = Ragged(spelt, width * np.arange(len(starts.values) + 1)).to_binary().dictionary_encode().indices
+    return _distinct(numbers.to_numpy().copy(), starts)
+
+
+def exact_sizes(texts: pa.ChunkedArray, width: int) -> np.ndarray:
+    """The sizes of ``exact_shingle_sets``, from a few texts at a time, whose dictionaries fit the processor's cache."""
+    ends = np.cumsum(Ragged.of(texts).lengths) // _BYTES_PER_DICTIONARY
+    return np.concatenate([exact_shingle_sets(texts[a:b], width).lengths for a, b in pairwise(run_offsets(ends))])
 
 
 @dataclass(frozen=True)
@@ -63,12 +75,12 @@ class Verifier:
             WHEN array_contains(anchors, doc_id) THEN sequence(0L, slices - 1)
             ELSE array(pmod(xxhash64(doc_id), slices)) END"""
         anchored = members.join(broadcast_if_small(large), "group", "left")
-        links = scratch.stage(self._spanning_links(anchored.withColumn("tile", F.explode(F.expr(own_slices)))))
+        links = scratch.stage(self._within_tiles(anchored.withColumn("tile", F.explode(F.expr(own_slices))), _SPANNING))
         found = connected_components(links, scratch)
         if large.count() == 0:
             return found
 
-        crowd = members.join(broadcast_if_small(large), "group", "left_semi").join(found, "doc_id", "left")
+        crowd = members.drop("text").join(broadcast_if_small(large), "group", "left_semi").join(found, "doc_id", "left")
         crowd = scratch.stage(crowd.withColumn("component_id", F.coalesce("component_id", "doc_id")))
         loads = crowd.groupBy("group", "component_id").agg(F.sum("load").alias("load"))
         cores = loads.groupBy("group").agg(
@@ -83,16 +95,18 @@ class Verifier:
 
         unsettled = crowd.join(broadcast_if_small(cores), "group").withColumn("is_open", F.expr("component_id != core"))
         if most_open > _FEW_SLICES:
-            unsettled = self._narrowed(unsettled, texts, scratch)
-        links = self._spanning_links(_slice_pairs(unsettled))
+            unsettled = self._pooled(self._narrowed(unsettled, texts, scratch), scratch)
+        links = self._between_slices(unsettled, texts, _SPANNING, scratch)
         return connected_components(scratch.stage(links.union(found).distinct()), scratch)
 
     def all_links(self, texts: DataFrame, scratch: Scratch) -> DataFrame:
         """Every linked pair once: ``doc_id``, the smaller ``linked_id`` and their ``similarity``."""
         members = _members(texts)
         sizes = scratch.stage(members.groupBy("group").agg(self._slices("load").alias("open_slices")))
-        tiled = _slice_pairs(members.join(sizes, "group").selectExpr("*", "0L AS closed_slices", "true AS is_open"))
-        return self._verify(tiled, _every_link, "doc_id long, linked_id long, similarity double").distinct()
+        sized = members.join(sizes, "group").selectExpr("*", "0L AS closed_slices", "true AS is_open", "0L AS tile")
+        in_small_groups = self._within_tiles(sized.where("open_slices = 1"), _EVERY)
+        in_large_groups = self._between_slices(sized.where("open_slices > 1").drop("text"), texts, _EVERY, scratch)
+        return in_small_groups.union(in_large_groups).distinct()
 
     def _narrowed(self, unsettled: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
         """In groups with many open members, open those that the size filter asks for instead, if they are fewer."""
@@ -101,36 +115,100 @@ class Verifier:
         reach = Reach(partial(shingle_sets, width=self.shingle_words), self.threshold)
         reaches = reach.measure(texts.join(broadcast_if_small(components), "doc_id"), self.max_block_bytes)
         filtered = open_by_reach(crowded.join(broadcast_if_small(scratch.stage(reaches)), "doc_id"), scratch)
-        sizes = filtered.groupBy("group", F.col("open_slices").alias("open_before")).agg(
-            self._slices("if(is_open, load, 0)").alias("open_slices"),
-            self._slices("if(is_open, 0, load)").alias("closed_slices"),
-        )
+        sizes = filtered.groupBy("group", F.col("open_slices").alias("open_before"))
+        sizes = sizes.agg(*self._open_and_closed_slices())
         fewer = broadcast_if_small(scratch.stage(sizes.where("open_slices < open_before")))
         narrowed = filtered.drop("open_slices", "closed_slices").join(fewer, "group").where("open_slices > 0")
         return unsettled.join(fewer, "group", "left_anti").unionByName(narrowed.select(unsettled.columns))
 
+    def _pooled(self, unsettled: DataFrame, scratch: Scratch) -> DataFrame:
+        """Make one group of groups that share members, where that takes fewer tiles than comparing within each."""
+        members = scratch.stage(unsettled.select("group", "doc_id", "load", "is_open", "open_slices", "closed_slices"))
+        first_group = F.min("group").over(Window.partitionBy("doc_id"))
+        shared = members.select("group", first_group.alias("first")).where("group > first").distinct()
+        pools = connected_components(scratch.stage(shared.toDF("doc_id", "linked_id")), scratch).toDF("group", "pool")
+        members = members.join(broadcast_if_small(pools), "group", "left")
+        members = members.withColumn("pool", F.coalesce("pool", "group"))
+
+        tiles = "open_slices * (open_slices + closed_slices)"
+        apart = members.selectExpr("pool", "group", f"{tiles} AS tiles").distinct().groupBy("pool")
+        pooled = members.groupBy("pool", "doc_id", "load").agg(F.bool_or("is_open").alias("is_open"))
+        sizes = pooled.groupBy("pool").agg(*self._open_and_closed_slices())
+        sizes = sizes.join(apart.agg(F.sum("tiles").alias("tiles_apart")), "pool").where(f"{tiles} < tiles_apart")
+        cheaper = broadcast_if_small(scratch.stage(sizes))
+        together = pooled.join(cheaper, "pool").withColumn("group", F.col("pool")).select(members.columns)
+        return members.join(cheaper, "pool", "left_anti").unionByName(together)
+
     def _slices(self, load: str) -> Column:
         return F.ceil(F.sum(F.expr(load)) / self.slice_bytes)
 
-    def _spanning_links(self, tiled: DataFrame) -> DataFrame:
-        return self._verify(tiled, _link_to_smallest, "doc_id long, linked_id long")
+    def _open_and_closed_slices(self) -> tuple[Column, Column]:
+        opened, closed = self._slices("if(is_open, load, 0)"), self._slices("if(is_open, 0, load)")
+        return opened.alias("open_slices"), closed.alias("closed_slices")
+
+    def _within_tiles(self, tiled: DataFrame, report: "_Report") -> DataFrame:
+        """Compare the members of each ``tile`` of each group with each other."""
 
-    def _verify(self, tiled: DataFrame, report: Callable[..., tuple], fields: str) -> DataFrame:
         def verify(chunk: pa.RecordBatch) -> list[np.ndarray]:
             docs = chunk["docs"].flatten()
-            ids, sets = docs.field("doc_id").to_numpy(), shingle_sets(docs.field("text"), self.shingle_words)
-            reports = []
-            for start, end in pairwise(offsets_of(chunk["docs"].value_lengths().to_numpy())):
-                rows = start + np.argsort(ids[start:end])
-                tile = sets.take(rows)
-                common = _overlaps(tile)
-                union = np.add.outer(tile.lengths, tile.lengths) - common
-                linked = common * self.threshold.denominator >= union * self.threshold.numerator
-                reports.append(report(ids[rows], linked, common / union))
-            return [np.concatenate(column) for column in zip(*reports)]
+            ids, sets = docs.field("doc_id").to_numpy(), exact_shingle_sets(docs.field("text"), self.shingle_words)
+            bounds = pairwise(offsets_of(chunk["docs"].value_lengths().to_numpy()))
+            links = [self._links(ids, sets, np.arange(start, end), report) for start, end in bounds]
+            return [np.concatenate(column) for column in zip(*links)]
 
         tiles = tiled.groupBy("group", "tile").agg(F.collect_list(F.struct("doc_id", "text")).alias("docs"))
-        return map_chunks(tiles.where(F.size("docs") > 1).select("docs"), verify, fields)
+        return map_chunks(tiles.where(F.size("docs") > 1).select("docs"), verify, report.fields)
+
+    def _between_slices(self, members: DataFrame, texts: DataFrame, report: "_Report", scratch: Scratch) -> DataFrame:
+        """Compare each open slice with itself and every later slice of its group. Closed slices come last."""
+        groups = members.selectExpr("group", "open_slices", "open_slices + closed_slices AS weight").distinct()
+        groups = scratch.stage(running_totals(groups.withColumnRenamed("group", "key"), ["key"], scratch))
+        own = "if(is_open, pmod(xxhash64(doc_id), open_slices), open_slices + pmod(xxhash64(doc_id), closed_slices))"
+        placed = members.join(broadcast_if_small(groups.selectExpr("key AS group", "before")), "group")
+        placed = broadcast_if_small(scratch.stage(placed.selectExpr("doc_id", f"before + {own} AS slice")))
+        shelf = scratch.shelve(texts.select("doc_id", "text").join(placed, "doc_id").hint("rebalance", "slice"))
+        schema = arrow_schema(report.fields)
+
+        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for task in (task for batch in batches for task in batch.to_pylist()):
+                first = shelf.read(task["slice"])
+                for partner in range(task["start"], task["end"]) if first.num_rows else ():
+                    docs = first if partner == task["slice"] else pa.concat_tables([first, shelf.read(partner)])
+                    sets = exact_shingle_sets(docs["text"], self.shingle_words)
+                    links = self._links(docs["doc_id"].to_numpy(), sets, np.arange(len(docs)), report)
+                    yield pa.record_batch(list(links), schema=schema)
+
+        open_ones = "explode(sequence(before, before + open_slices - 1)) AS slice"
+        opened = groups.selectExpr(open_ones, "before + weight AS end")
+        tasks = opened.selectExpr("*", f"explode(sequence(slice, end - 1, {_PARTNERS_PER_TASK})) AS start")
+        tasks = tasks.withColumn("end", F.least("end", F.col("start") + _PARTNERS_PER_TASK))
+        n_tiles = groups.agg(F.expr("sum(open_slices * weight)")).first()[0] or 0
+        cores = groups.sparkSession.sparkContext.defaultParallelism
+        return tasks.repartition(max(cores, n_tiles // _PARTNERS_PER_TASK**2)).mapInArrow(compare, report.fields)
+
+    def _links(self, ids: np.ndarray, sets: Ragged, rows: np.ndarray, report: "_Report") -> tuple:
+        """What is to be reported of the links among some rows."""
+        rows = rows[np.argsort(ids[rows])]
+        tile = sets.take(rows)
+        common = _overlaps(tile)
+        union = np.add.outer(tile.lengths, tile.lengths) - common
+        linked = common * self.threshold.denominator >= union * self.threshold.numerator
+        return report.of(ids[rows], linked, common / union)
+
+
+def _shingled(words: Ragged, width: int, filler: int) -> tuple[np.ndarray, Ragged]:
+    """The words, with those of a short text filled up to one shingle, and where the shingles start."""
+    offsets = offsets_of(np.where(words.lengths > 0, np.maximum(words.lengths, width), 0))
+    padded = np.full(offsets[-1], filler, words.values.dtype)
+    padded[ranges(offsets[:-1], words.lengths)] = words.values
+    return padded, window_starts(offsets, width)
+
+
+def _distinct(shingles: np.ndarray, starts: Ragged) -> Ragged:
+    for start, end in pairwise(starts.offsets.tolist()):
+        shingles[start:end].sort()
+    distinct = run_offsets(shingles, starts.owners)[:-1]
+    return Ragged(shingles[distinct], np.searchsorted(distinct, starts.offsets))
 
 
 def _members(texts: DataFrame) -> DataFrame:
@@ -138,14 +216,6 @@ def _members(texts: DataFrame) -> DataFrame:
     return texts.select(F.explode("groups").alias("group"), "doc_id", "text", "typicality", load)
 
 
-def _slice_pairs(members: DataFrame) -> DataFrame:
-    """Deal members into the tiles that pair each open slice with every slice. Closed slices never meet."""
-    own = "if(is_open, pmod(xxhash64(doc_id), open_slices), open_slices + pmod(xxhash64(doc_id), closed_slices))"
-    others = "sequence(0L, if(is_open, closed_slices, 0L) + open_slices - 1)"
-    paired = members.withColumn("own", F.expr(own)).withColumn("other", F.explode(F.expr(others)))
-    return paired.withColumn("tile", F.array(F.least("own", "other"), F.greatest("own", "other")))
-
-
 def _overlaps(sets: Ragged) -> np.ndarray:
     """The intersection sizes of different sets, as products of their incidence on the shingles that several have."""
     order = np.argsort(sets.values)
@@ -171,3 +241,15 @@ def _link_to_smallest(ids: np.ndarray, linked: np.ndarray, _similarity: np.ndarr
 def _every_link(ids: np.ndarray, linked: np.ndarray, similarity: np.ndarray) -> tuple:
     larger, smaller = np.nonzero(np.tril(linked, -1))
     return ids[larger], ids[smaller], similarity[larger, smaller]
+
+
+@dataclass(frozen=True)
+class _Report:
+    """What a tile tells of its links, and in which fields."""
+
+    of: Callable[[np.ndarray, np.ndarray, np.ndarray], tuple]
+    fields: str
+
+
+_SPANNING = _Report(_link_to_smallest, "doc_id long, linked_id long")
+_EVERY = _Report(_every_link, "doc_id long, linked_id long, similarity double")

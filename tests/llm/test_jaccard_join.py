@@ -14,6 +14,7 @@ from gridweek.llm.jaccard_tiles import shingle_sets
 from gridweek.llm.partenum import PartEnum
 from gridweek.llm.support.frames import Scratch
 from gridweek.llm.support.ragged import Ragged
+from gridweek.llm.support.words import Words
 from tests.llm.corpora import by_id, documents, edited, prose, with_odd_texts, words_of
 
 
@@ -132,6 +133,31 @@ def test_components_equal_brute_force_in_a_crowd_that_hardly_links(spark):
     assert by_id(found, "n_shingles", "component_id") == expected
 
 
+def test_texts_whose_hashes_collide_stay_apart(spark):
+    # Made up so that the two words have the same 64-bit hash.
+    one, other = "responsibilities", "anxhiroz=%6x@8.x"
+    assert len(set(Words.of(Ragged.of(pa.array([one, other]))).hashes().values)) == 1
+    generator = random.Random(9)
+    texts = dict(enumerate([one, other, *(" ".join(generator.choices([one, other], k=n)) for n in range(2, 60))]))
+    expected = brute_force_components({key: shingles(text, 4) for key, text in texts.items()}, Fraction(17, 20))
+    assert 2 < len({component for _, component in expected.values()}) < len(texts)
+    assert by_id(JaccardJoin(4, 0.85).components(documents(spark, texts)), "n_shingles", "component_id") == expected
+
+
+def test_a_crowd_of_reordered_paragraphs_is_stored_once_and_loses_no_link(spark, monkeypatch):
+    generator, shelved, shelve = random.Random(10), [], Scratch.shelve
+    paragraphs = [prose(generator, 16) for _ in range(20)]
+    pages = [" ".join(generator.sample(paragraphs, 20)) for _ in range(400)]
+    texts = dict(enumerate([*pages, *(edited(generator, page, 2) for page in pages[::20])]))
+    monkeypatch.setattr(Scratch, "shelve", lambda scratch, rows: shelved.append(rows.count()) or shelve(scratch, rows))
+
+    found = JaccardJoin(slice_bytes=100_000).components(documents(spark, texts))
+
+    expected = brute_force_components({key: shingles(text, 5) for key, text in texts.items()}, Fraction(4, 5))
+    assert by_id(found, "n_shingles", "component_id") == expected
+    assert len(texts) / 2 < sum(shelved) <= len(texts)
+
+
 def test_pairs_hold_every_link_between_different_texts(spark, texts):
     links, copies = JaccardJoin(slice_bytes=50_000).pairs(documents(spark, texts))
     first = {text or "": key for key, text in sorted(texts.items(), reverse=True)}
