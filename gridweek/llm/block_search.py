@@ -8,38 +8,50 @@ on how alike neighbours are; the result never does.
 Queries go down their orders in waves that grow. Within a wave a block is read once, and scored for all queries
 that still want it in one matrix product.
 
-A query first searches the segment of its own id. Its k-th score there is the floor with which it enters all
-other segments, so that those skip blocks from the start and return only hits that can still count.
+Blocks are stored once, in segments that know their term maxima too. A task takes a batch of queries through a
+stripe of segments in the same way, and does not read a segment that none of them can gain from. Each query starts
+from the k-th score in the segment of its own id. Only hits are shuffled, never a vector for each meeting.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridweek.llm.support.frames import one_row_per_id
-from gridweek.llm.support.ragged import Ragged, arrow_schema, ranges
+from gridweek.llm.score_heaps import ScoreHeaps, as_long, merge_heaps
+from gridweek.llm.support.frames import Scratch, one_row_per_id
+from gridweek.llm.support.ragged import Ragged, map_chunks, ranges
+from gridweek.llm.support.stripes import RangedShelf, Stripes
+from gridweek.llm.support.vectors import integer_tiles, is_finite
 from gridweek.storage.workspace import stage
 
-_HITS = "query_id long, hits array<struct<vec_id: long, score: long>>"
+_HITS = "query_id long, score string, vec_id long"
+_SUMMARY = "segment long, first_id long, highest array<double>, lowest array<double>"
 _NO_SCORE = -np.iinfo(np.int64).max
-# So many neighbouring ids stay together when vectors are dealt into segments.
-_IDS_PER_RANGE = 256
 # The most numbers in one matrix of a task: a segment, a batch of queries, or their bounds.
 _MATRIX_VALUES = 1 << 22
-_MAX_TILE_ROWS = 65_536
+_MAX_TILE_ROWS = 8192
+_SEGMENTS_PER_TASK = 1024
 _WAVE_GROWTH = 8
+# The slice of the summaries that lists the first id of every segment.
+_DIRECTORY = -1
 
 
 def quantized(embedding: Column | str, scale: int = 1024) -> Column:
-    """Each component as ``floor(scale * x)``; null where that is no finite 64-bit integer."""
-    scaled = F.transform(embedding, lambda x: x.cast("double") * scale)
-    return F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0**63, F.floor(x)))
+    """Each component as ``floor(scale * x)``. It stays a double, which holds whole numbers of any size exactly."""
+
+    def whole(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        overflows = (F.abs(scaled) == math.inf) & (F.abs(x) < math.inf)
+        rounded = F.when(F.abs(scaled) < 2.0**53, F.floor(scaled).cast("double"))
+        return rounded.when(overflows, F.raise_error("A finite component overflows at this scale")).otherwise(scaled)
+
+    return F.transform(embedding, whole)
 
 
 def search_top_k(
@@ -52,60 +64,89 @@ def search_top_k(
 ) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-    Both tables hold a ``vec_id`` and an integer ``vector``. A query never finds its own id, and ties go to
-    the smaller id. A task gets one segment of vectors and one batch of queries, so neither side is broadcast.
-    Each side is shuffled once per part of the other, so by default both are as large as 32 MB allow, and
-    segments are only cut smaller to give every core one.
+    Both tables hold a ``vec_id`` and a ``vector`` of whole numbers. A query never finds its own id, and ties go to
+    the smaller id. A task holds one batch of queries and one segment at a time, so neither side is broadcast.
 
-    A vector that is null or holds a null takes no part, and a short one counts as padded with zeros. Rows
-    without an id are left out, and a repeated id counts once. Other columns are ignored, and an empty table
-    gives no rows. Scores that might not fit 64 bits raise an error.
+    A vector that is null or holds a null or non-finite component takes no part, and a short one counts as padded
+    with zeros. Rows without an id are left out, and a repeated id counts once. Other columns are ignored, and an
+    empty table gives no rows. Scores are exact for components of any size; only one that is returned and does not
+    fit a long raises an error.
     """
-    vectors, queries = _usable(vectors), _usable(queries)
-    n_vectors, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-    fitting = min(math.ceil(_MATRIX_VALUES / (width or 1)), _MAX_TILE_ROWS)
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    segments = max(math.ceil(n_vectors / (segment_rows or fitting)), cores)
-    batches = queries.count() // (batch_rows or fitting) + 1
-    home = F.expr(f"pmod(xxhash64(vec_id div {_IDS_PER_RANGE}), {segments})")
-    vectors = vectors.withColumn("segment", home)
-
-    at_home = queries.withColumns({"segment": home, "floor": F.lit(_NO_SCORE)})
-    near = stage(_search_tiles(vectors, at_home, math.ceil(batches / segments), k, block_rows), "near-hits")
-    kth_score = F.coalesce(F.get("hits", k - 1)["score"], F.lit(_NO_SCORE))
-    floors = near.select(F.col("query_id").alias("vec_id"), kth_score.alias("floor"))
-    everywhere = queries.join(floors, "vec_id", "left").selectExpr(
-        "*", f"explode(sequence(0L, {segments - 1})) AS segment"
-    )
-    far = _search_tiles(vectors, everywhere.where(F.col("segment") != home), batches, k, block_rows)
-
-    hits = near.union(far).select("query_id", F.inline("hits"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-
-
-def _search_tiles(vectors: DataFrame, queries: DataFrame, batches: int, k: int, block_rows: int) -> DataFrame:
-    """For each row of ``queries``, the best hits in its ``segment`` that reach its ``floor``, best first."""
-    schema = arrow_schema(_HITS)
-
-    def search_segment(segment, batch):
-        if not (segment.num_rows and batch.num_rows):
-            return schema.empty_table()
-        segment = segment.sort_by("vec_id")
-        rows, asked = Ragged.of(segment["vector"]), Ragged.of(batch["vector"])
-        width = max(rows.lengths.max(), asked.lengths.max(), 1)
-        index = BlockIndex.build(segment["vec_id"].to_numpy(), _matrix(rows, width), block_rows)
-        floors = batch["floor"].fill_null(_NO_SCORE).to_numpy()
-        ids, scores, _ = index.search(batch["vec_id"].to_numpy(), _matrix(asked, width), k, floors)
-        found = scores != _NO_SCORE
-        hits = pa.StructArray.from_arrays([ids[found], scores[found]], ["vec_id", "score"])
-        ends = pa.array(np.append(0, found.sum(axis=1).cumsum()), pa.int32())
-        return pa.table([batch["vec_id"], pa.ListArray.from_arrays(ends, hits)], schema=schema)
-
-    tile = "segment", "batch"
-    vectors = vectors.selectExpr("*", f"explode(sequence(0L, {batches - 1})) AS batch")
-    queries = queries.selectExpr("*", f"pmod(xxhash64(vec_id), {batches}) AS batch")
-    return vectors.groupBy(*tile).cogroup(queries.groupBy(*tile)).applyInArrow(search_segment, _HITS)
+    spark, vectors, queries = vectors.sparkSession, _usable(vectors), _usable(queries)
+    with Scratch(spark, "search") as scratch:
+        width = vectors.agg(F.avg(F.size("vector"))).first()[0]
+        fitting = min(math.ceil(_MATRIX_VALUES / (width or 1)), _MAX_TILE_ROWS)
+        segments = RangedShelf.write(vectors, ["vec_id"], segment_rows or fitting, scratch)
+        batches = RangedShelf.write(queries, ["vec_id"], batch_rows or fitting, scratch)
+        stripes = Stripes.over(batches, segments.count, _SEGMENTS_PER_TASK, spark)
+        search = SegmentSearch(segments.shelf.read, k, block_rows)
+
+        described = map_chunks(spark.range(segments.count), lambda chunk: search.summaries(chunk["id"]), _SUMMARY)
+        described = scratch.stage(described).withColumn("slice", F.col("segment") % stripes.count)
+        directory = described.select("segment", "first_id", F.lit(_DIRECTORY).alias("slice"))
+        summaries = scratch.shelve(described.unionByName(directory, True).hint("rebalance", "slice"))
+
+        def best_hits(batch: pa.Table, stripe: int, _segments: range) -> list[tuple]:
+            return search.best_hits(batch, summaries.read(stripe), summaries.read(_DIRECTORY))
+
+        hits = merge_heaps(stripes.scan(best_hits, _HITS, spark), ["query_id"], k)
+        return stage(hits.select("query_id", "rank", "vec_id", as_long("score")), "hits")
+
+
+@dataclass(frozen=True)
+class SegmentSearch:
+    """The work of a task on stored segments, which it gets by their number from ``read``."""
+
+    read: Callable[[int], pa.Table]
+    k: int
+    block_rows: int
+
+    def summaries(self, numbers: pa.Array) -> list:
+        """Of those segments that have rows: their numbers, first ids, and the extremes of each dimension and 0."""
+        found = [], [], [], []
+        for number, rows in ((number, self.read(number)) for number in numbers.to_pylist()):
+            if rows.num_rows:
+                vectors = Ragged.of(rows["vector"])
+                highest, lowest = np.zeros((2, vectors.lengths.max()))
+                np.maximum.at(highest, ranges(0, vectors.lengths), vectors.values.astype(float))
+                np.minimum.at(lowest, ranges(0, vectors.lengths), vectors.values.astype(float))
+                for column, value in zip(found, (number, rows["vec_id"].to_numpy().min(), highest, lowest)):
+                    column.append(value)
+        return list(found)
+
+    def best_hits(self, queries: pa.Table, stripe: pa.Table, directory: pa.Table) -> list[tuple]:
+        """Each query's best hits in the segments that ``stripe`` sums up, as far as they can count among all."""
+        ids, directory = queries["vec_id"].to_numpy(), directory.sort_by("first_id")
+        if not stripe.num_rows:
+            return []
+        tiles = list(integer_tiles(Ragged.of(queries["vector"]), 1, len(ids)))
+        homes = directory["segment"].to_numpy()[np.searchsorted(directory["first_id"][1:], ids, side="right")]
+        at_home = ScoreHeaps.unbounded(self.k, len(ids))
+        for number in np.unique(homes).tolist():
+            self._search(number, ids, tiles, homes == number, at_home)
+
+        best, bounds = at_home.emptied(), _segment_bounds(tiles, stripe, len(ids))
+        for place in np.argsort(-bounds.max(axis=1)).tolist():
+            if (asking := bounds[place] >= best.lowest).any():
+                self._search(stripe["segment"][place].as_py(), ids, tiles, asking, best)
+        return [(ids[query], str(score), vec_id) for query, score, vec_id in best.entries()]
+
+    def _search(self, number: int, query_ids: np.ndarray, tiles: list, asking: np.ndarray, best: ScoreHeaps) -> None:
+        """Vectors too large for ``int64`` are rare. They are scored in Python's integers, without blocks."""
+        segment = self.read(number).sort_by("vec_id")
+        for rows, vectors in integer_tiles(Ragged.of(segment["vector"]), 1, len(segment)):
+            ids = segment["vec_id"].to_numpy()[rows]
+            for own, queries in ((own[asking[own]], tile[asking[own]]) for own, tile in tiles if asking[own].any()):
+                left, right = (side[:, : min(queries.shape[1], vectors.shape[1])] for side in (queries, vectors))
+                if object in (left.dtype, right.dtype):
+                    best.offer(own, left @ right.T, ids, query_ids[own, None] != ids)
+                    continue
+                index = BlockIndex.build(ids, right, self.block_rows)
+                floors = best.lowest[own].clip(_NO_SCORE, -_NO_SCORE).astype(np.int64)
+                found, scores, _ = index.search(query_ids[own], left, self.k, floors)
+                hits = np.nonzero(scores != _NO_SCORE)
+                for entry in zip(own[hits[0]].tolist(), scores[hits].tolist(), found[hits].tolist()):
+                    best.push(*entry)
 
 
 @dataclass(frozen=True)
@@ -180,12 +221,24 @@ def _by_falling_bound(bounds: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.
         start = end
 
 
+def _segment_bounds(tiles: list, summaries: pa.Table, n_queries: int) -> np.ndarray:
+    """For each segment and query, a score that nothing in the segment exceeds. It allows for its own rounding."""
+    bounds = np.empty((len(summaries), n_queries))
+    extremes = Ragged.of(summaries["highest"]), Ragged.of(summaries["lowest"])
+    for own, queries in tiles:
+        maxima = np.hstack([np.abs(_matrix(side, queries.shape[1])) for side in extremes])
+        with np.errstate(over="ignore"):
+            bounds[:, own] = maxima @ np.maximum(np.hstack([queries, -queries]), 0).astype(float).T * (1 + 1e-9)
+    return bounds
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
-    rows = one_row_per_id(vectors, "vec_id").selectExpr("cast(vec_id AS long)", "cast(vector AS array<long>)")
-    return rows.where(F.forall("vector", F.isnotnull))
+    rows = one_row_per_id(vectors, "vec_id").selectExpr("cast(vec_id AS long)", "vector")
+    return rows.where(is_finite("vector"))
 
 
 def _matrix(vectors: Ragged, width: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), width), np.int64)
-    matrix[vectors.owners, ranges(0, vectors.lengths)] = vectors.values
+    """The vectors cut or padded to one width."""
+    matrix, columns = np.zeros((len(vectors), width)), ranges(0, vectors.lengths)
+    matrix[vectors.owners[columns < width], columns[columns < width]] = vectors.values[columns < width]
     return matrix

@@ -17,11 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridweek.llm.score_heaps import ScoreHeaps, merge_heaps
+from gridweek.llm.score_heaps import ScoreHeaps, as_long, merge_heaps
 from gridweek.llm.strassen import inner_products
 from gridweek.llm.support.frames import Scratch, one_row_per_id
-from gridweek.llm.support.ragged import Ragged, arrow_schema, offsets_of
-from gridweek.llm.support.shelf import Shelf
+from gridweek.llm.support.ragged import Ragged, offsets_of
+from gridweek.llm.support.stripes import RangedShelf, Stripes
 from gridweek.llm.support.vectors import integer_tiles, is_finite
 from gridweek.storage.workspace import stage
 
@@ -79,7 +79,7 @@ class HardNegativeMiner:
             anchors = scratch.stage(anchors.join(found.withColumnRenamed("id", "vec_id"), "vec_id"))
             pair = ["anchor_id", "positive_id"]
             negatives = merge_heaps(scan(anchors, self._window_heaps, _NEGATIVES), pair, self.n_negatives)
-            scores = _as_long("positive_score"), _as_long("score").alias("negative_score")
+            scores = as_long("positive_score"), as_long("score").alias("negative_score")
             return stage(negatives.select(*pair, "rank", F.col("vec_id").alias("negative_id"), *scores), "negatives")
 
     def _scanner(self, candidates: DataFrame, scratch: Scratch) -> Callable[[DataFrame, _Kernel, str], DataFrame]:
@@ -90,14 +90,10 @@ class HardNegativeMiner:
         slices = scratch.shelve(dealt.hint("rebalance", "slice"))
 
         def scan(anchors: DataFrame, kernel: _Kernel, fields: str) -> DataFrame:
-            n_blocks = anchors.count() // self.tile_rows + 1
             # Anchors of one label stay together, so that a block finds its positives among few candidates.
-            ranged = anchors.repartitionByRange(n_blocks, "label", "vec_id")
-            blocks = scratch.shelve(ranged.withColumn("slice", F.spark_partition_id() % n_blocks))
-            stripes_to_fill_cores = min(math.ceil(spark.sparkContext.defaultParallelism / n_blocks), n_slices)
-            n_stripes = max(math.ceil(n_slices / self.slices_per_task), stripes_to_fill_cores)
-            stripes = _Stripes(blocks, slices, n_slices, n_stripes, kernel, arrow_schema(fields))
-            return spark.range(n_blocks * n_stripes, numPartitions=n_blocks * n_stripes).mapInArrow(stripes.run, fields)
+            blocks = RangedShelf.write(anchors, ["label", "vec_id"], self.tile_rows, scratch)
+            stripes = Stripes.over(blocks, n_slices, self.slices_per_task, spark)
+            return stripes.scan(lambda block, _, numbers: kernel(block, map(slices.read, numbers)), fields, spark)
 
         return scan
 
@@ -137,28 +133,3 @@ class HardNegativeMiner:
             for numbers, codes, matrix in tiles(candidates):
                 for own, own_codes, own_matrix in anchor_tiles:
                     yield own, ids[numbers], inner_products(own_matrix, matrix), own_codes[:, None] == codes
-
-
-@dataclass(frozen=True)
-class _Stripes:
-    """The work of one pass. A task's number names a block of anchors and a stripe of the candidate slices."""
-
-    blocks: Shelf
-    slices: Shelf
-    n_slices: int
-    n_stripes: int
-    kernel: _Kernel
-    schema: pa.Schema
-
-    def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for task in (task for batch in batches for task in batch["id"].to_pylist()):
-            block, stripe = divmod(task, self.n_stripes)
-            anchors = self.blocks.read(block)
-            slices = map(self.slices.read, range(stripe, self.n_slices, self.n_stripes))
-            if anchors.num_rows and (entries := self.kernel(anchors, slices)):
-                yield pa.record_batch(list(zip(*entries)), schema=self.schema)
-
-
-def _as_long(digits: str) -> Column:
-    too_large = F.raise_error(F.concat(F.lit("A score does not fit a long; choose a smaller scale: "), digits))
-    return F.coalesce(F.col(digits).try_cast("long"), too_large).alias(digits)

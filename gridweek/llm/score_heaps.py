@@ -9,7 +9,7 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _LONG = np.iinfo(np.int64)
@@ -21,7 +21,7 @@ class ScoreHeaps:
     def __init__(self, size: int, windows: list[tuple[int | float, int | float]]):
         self._size = size
         self._heaps: list[list[tuple[int, int]]] = [[] for _ in windows]
-        self._lowest, self._highest = np.array(windows, object).reshape(-1, 2).T
+        self.lowest, self.highest = np.array(windows, object).reshape(-1, 2).T
 
     @classmethod
     def unbounded(cls, size: int, count: int) -> "ScoreHeaps":
@@ -29,25 +29,29 @@ class ScoreHeaps:
 
     def offer(self, heaps: np.ndarray, scores: np.ndarray, ids: np.ndarray, allowed: np.ndarray) -> None:
         """Offer each of some heaps the ``allowed`` entries in its row of ``scores``. The columns' ``ids`` rise."""
-        lowest, highest = (_like(scores, bounds[heaps, None]) for bounds in (self._lowest, self._highest))
+        lowest, highest = (_like(scores, bounds[heaps, None]) for bounds in (self.lowest, self.highest))
         rows, columns = np.nonzero(allowed & (scores >= lowest) & (scores <= highest))
         order = np.argsort(-scores[rows, columns], kind="stable")
         order = order[np.argsort(rows[order], kind="stable")]
         best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < self._size]
         rows, columns = rows[best], columns[best]
         for entry in zip(heaps[rows].tolist(), scores[rows, columns].tolist(), ids[columns].tolist()):
-            self._push(*entry)
+            self.push(*entry)
 
     def entries(self) -> Iterator[tuple[int, int, int]]:
         """The number of the heap, the score and the id of all that is held."""
         return ((number, score, -key) for number, heap in enumerate(self._heaps) for score, key in heap)
 
-    def _push(self, number: int, score: int, entry_id: int) -> None:
-        """The root of a full heap is its weakest entry, and so the new lower end of its window."""
+    def emptied(self) -> "ScoreHeaps":
+        """New heaps for what could still enter these."""
+        return ScoreHeaps(self._size, list(zip(self.lowest, self.highest)))
+
+    def push(self, number: int, score: int, entry_id: int) -> None:
+        """Add an entry from within the window. The root of a full heap, its weakest, is the window's new lower end."""
         heap = self._heaps[number]
         (heapq.heappush if len(heap) < self._size else heapq.heappushpop)(heap, (score, -entry_id))
         if len(heap) == self._size:
-            self._lowest[number] = heap[0][0]
+            self.lowest[number] = heap[0][0]
 
 
 def merge_heaps(entries: DataFrame, keys: list[str], size: int) -> DataFrame:
@@ -63,6 +67,12 @@ def merge_heaps(entries: DataFrame, keys: list[str], size: int) -> DataFrame:
     return ranked.where(F.col("rank") <= size)
 
 
+def as_long(digits: str) -> Column:
+    """A column of scores in decimal digits as longs. One that does not fit is an error."""
+    too_large = F.raise_error(F.concat(F.lit("A score does not fit a long; choose a smaller scale: "), digits))
+    return F.coalesce(F.col(digits).try_cast("long"), too_large).alias(digits)
+
+
 def _like(scores: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Bounds in the type of the scores. Scores in ``int64`` stay clear of its ends, so clipping changes nothing."""
     return bounds if scores.dtype == object else bounds.clip(_LONG.min, _LONG.max).astype(np.int64)

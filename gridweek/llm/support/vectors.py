@@ -7,10 +7,10 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridweek.llm.support.ragged import Ragged, ranges
+from gridweek.llm.support.ragged import Ragged, ranges, row_sums
 
-# Two vectors whose squared lengths lie below this have an inner product well within 64 bits.
-_MAX_SQUARED_LENGTH = 2.0**62
+# With its largest square times its length below this, a vector's inner products and their bounds fit 64 bits.
+_LARGE = 2.0**61
 
 
 def is_finite(vector: Column | str) -> Column:
@@ -26,7 +26,8 @@ def integer_tiles(vectors: Ragged, scale: int, max_rows: int) -> Iterator[tuple[
     """
     with np.errstate(over="ignore"):
         scaled = np.floor(vectors.values.astype(np.float64) * scale)
-        is_large = np.bincount(vectors.owners, scaled * scaled, len(vectors)) >= _MAX_SQUARED_LENGTH
+        too_large = scaled * scaled * vectors.lengths[vectors.owners] >= _LARGE
+    is_large = row_sums(too_large, vectors.offsets) > 0
     kinds = 2 * np.frexp(vectors.lengths)[1] + is_large
     for kind in np.unique(kinds):
         alike = np.flatnonzero(kinds == kind)
@@ -40,6 +41,6 @@ def integer_tiles(vectors: Ragged, scale: int, max_rows: int) -> Iterator[tuple[
 
 
 def _unbounded(scaled: np.ndarray, components: np.ndarray, scale: int) -> np.ndarray:
-    """A component whose scaled value overflows a double is a whole number already."""
+    """Whole components are scaled as integers, since a double might round them or overflow."""
     pairs = zip(scaled.tolist(), components.tolist())
-    return np.array([int(value) if math.isfinite(value) else int(raw) * scale for value, raw in pairs], object)
+    return np.array([int(raw) * scale if raw == int(raw) else int(value) for value, raw in pairs], object)

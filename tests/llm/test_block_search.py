@@ -2,9 +2,11 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.errors import PySparkException
 
-from gridweek.llm.block_search import BlockIndex, quantized, search_top_k
+from gridweek.llm.block_search import BlockIndex, SegmentSearch, quantized, search_top_k
 
 
 def embeddings(spark, rows: list):
@@ -37,6 +39,40 @@ def test_search_equals_brute_force(spark, rows):
     assert sorted(map(tuple, found.collect())) == brute_force(rows, 7)
 
 
+@pytest.mark.parametrize(
+    "vectors",
+    [[[3e9, 0.0], [1.0, 0.0], [0.5, 1.0]], [[1.0, 0.0, 3e38], [2.0, -3e38], [-1e30], [1.5, 1e300], [1.0]]],
+    ids=["large query", "large candidates"],
+)
+def test_large_components_neither_stop_the_search_nor_vanish(spark, vectors):
+    rows = list(enumerate(vectors))
+    found = search_top_k(embeddings(spark, rows), embeddings(spark, rows[:1]), k=2, segment_rows=2)
+    assert sorted(map(tuple, found.collect())) == brute_force(rows, 2) and found.count() == 2
+
+
+def test_a_returned_score_beyond_64_bits_is_an_error(spark):
+    vectors = embeddings(spark, [(0, [1e20]), (1, [1e20])])
+    with pytest.raises(PySparkException, match="does not fit a long"):
+        search_top_k(vectors, vectors).collect()
+
+
+def test_segments_that_cannot_count_are_never_read():
+    generator, opened = np.random.default_rng(0), []
+    vectors = np.repeat(generator.integers(-100, 100, (50, 32)), 64, axis=0) + generator.integers(-5, 5, (3200, 32))
+    table, queries = pa.table({"vec_id": np.arange(3200), "vector": list(vectors)}), [70, 1000, 3199]
+    search = SegmentSearch(lambda number: opened.append(number) or table.slice(64 * number, 64), k=10, block_rows=8)
+    summaries = pa.table(search.summaries(pa.array(range(50))), ["segment", "first_id", "highest", "lowest"])
+
+    opened.clear()
+    hits = search.best_hits(table.take(queries), summaries, summaries)
+
+    scores = vectors[queries] @ vectors.T
+    scores[np.arange(3), queries] = -(10**9)
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :10]
+    assert {(query, key) for query, _, key in hits} == {(q, key) for q, keys in zip(queries, best) for key in keys}
+    assert set(opened) == {query // 64 for query in queries}
+
+
 def test_most_blocks_are_skipped_when_neighbours_are_alike():
     generator = np.random.default_rng(0)
     vectors = np.repeat(generator.integers(-100, 100, (50, 16)), 64, axis=0) + generator.integers(-5, 5, (3200, 16))
