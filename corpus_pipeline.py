@@ -1,19 +1,20 @@
 """From raw documents to training tokens: filter by quality, drop copies and near copies, mix the sources, encode.
 
 Each stage takes all that the one before it kept. All but the last return the documents' own columns, extra
-ones included. Rows without an id are left out, a repeated id counts once, a null text counts as empty, and an
-empty table stays empty.
+ones included. Rows without an id are left out, a repeated id counts once, a null text counts as empty, a long
+one is read whole, and an empty table stays empty. Sorting the tokens by ``mix_slot`` and ``mix_offset`` gives the
+order in which to train on them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridweek.llm.bpe import BytePairCodec
-from gridweek.llm.corpus import read_corpus, tokenizer_file, training_labels
+from gridweek.llm.corpus import read_corpus, source_weights, tokenizer_file, training_labels
 from gridweek.llm.exact_dedup import drop_exact_duplicates
 from gridweek.llm.jaccard_join import JaccardJoin
 from gridweek.llm.quality import QualityClassifier
-from gridweek.llm.source_mixing import capped_weights, mix_sources
+from gridweek.llm.source_mixing import mix_sources, with_mix_order
 from gridweek.storage.workspace import stage
 
 
@@ -33,14 +34,17 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources by their size, with dominant ones capped. What a source has beyond its share goes."""
-    return mix_sources(docs, capped_weights(docs))
+    """Interleave the sources by the folder's target weights. What a source has beyond its share goes.
+
+    ``surplus_by_source(schedule_of(result))`` tells how much that is, for this stage's result and for the tokens.
+    """
+    return mix_sources(docs, source_weights(spark, sf_dir, docs))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, with a digest of the text that they decode to."""
+    """Each row's token ids, with a digest of the text that they decode to, and its place in the mix."""
     tokens = BytePairCodec.compile(docs, tokenizer_file()).encode(docs, decoded=True)
-    return tokens.select("doc_id", "n_tokens", "ids", F.sha2("text", 256).alias("decoded_sha256"))
+    return with_mix_order(tokens.select("doc_id", "n_tokens", "ids", F.sha2("text", 256).alias("decoded_sha256")), docs)
 
 
 STAGES = [

@@ -5,6 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridweek.llm.source_mixing import capped_weights
 from gridweek.storage.paths import Location
 
 
@@ -22,6 +23,13 @@ def training_labels(spark: SparkSession, folder: str) -> DataFrame:
     return read_corpus(spark, folder, "labels").where(~is_held_out())
 
 
+def source_weights(spark: SparkSession, folder: str, docs: DataFrame) -> DataFrame:
+    """The folder's table ``source_weights`` of ``source`` and ``weight``, or else sizes with the largest capped."""
+    if (Location(spark, folder) / "source_weights.parquet").exists():
+        return read_corpus(spark, folder, "source_weights")
+    return capped_weights(docs)
+
+
 def tokenizer_file(folder: str | None = None) -> str:
     """The byte-level vocabulary of 50,257 ids in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

@@ -2,7 +2,8 @@
 
 Each source is a lane of equal blocks. With weight ``w``, its block ``j`` is released at slot ``floor(j / w)``
 and due by ``ceil((j + 1) / w)``. Every slot goes to the released block with the earliest deadline, so after
-any number of slots each lane is less than one block away from its share.
+any number of slots each lane is less than one block away from its share. That holds in bytes where documents are
+cut at the ends of blocks. A document that is taken whole at its first slot runs ahead by less than its own size.
 
 Every source has a lane of its own, however light it is, and all times are worked out in whole numbers.
 """
@@ -14,7 +15,7 @@ from gridweek.llm.support.frames import Scratch, broadcast_if_small, one_row_per
 from gridweek.llm.support.ordering import running_totals
 from gridweek.llm.support.timetable import with_slots
 from gridweek.llm.support.words import stored_size
-from gridweek.storage.workspace import stage
+from gridweek.storage.workspace import new_folder, stage, write_table
 
 BLOCK_BYTES = 16_384
 RESOLUTION = 10_000
@@ -24,6 +25,7 @@ _END_OF_TIME = 2**62
 # The sum of the weights gets this many digits, which leaves 13 of a decimal's 38 for the number of a block.
 _WEIGHT_DIGITS = 25
 _BLOCKS_PER_ARRAY = 4096
+_SCHEDULE = "mix_schedule"
 
 
 def capped_weights(docs: DataFrame, max_ratio: float = 2.0, safe_share: float = 0.1) -> DataFrame:
@@ -55,17 +57,64 @@ def schedule_sources(
     Rows without an id are left out, and a repeated id counts once. Other columns are ignored, and an empty
     table gives no rows.
     """
+    return _first_pieces(schedule_pieces(docs, weights, block_bytes, resolution, seed))
+
+
+def schedule_pieces(
+    docs: DataFrame, weights: DataFrame, block_bytes: int = BLOCK_BYTES, resolution: int = RESOLUTION, seed: int = 0
+) -> DataFrame:
+    """Like ``schedule_sources``, with a row for each block that a document has a piece in.
+
+    The piece is its bytes from ``start`` to before ``end``, the separator last. Every slot thus gets exactly one
+    block of bytes, unless its source has ended. A document without a slot is one piece.
+    """
     return _schedule(one_row_per_id(docs), weights, block_bytes, resolution, seed)
 
 
+def surplus_by_source(schedule: DataFrame) -> DataFrame:
+    """Per source of a ``schedule_sources``: its target share, and how much of it is in the mix and left over."""
+    sides = {"mixed": F.col("in_mix"), "surplus": ~F.col("in_mix")}
+    counts = (F.count_if(side).alias(f"{name}_docs") for name, side in sides.items())
+    sizes = (F.sum(F.col("size") * side.cast("int")).alias(f"{name}_bytes") for name, side in sides.items())
+    return schedule.groupBy("source").agg(F.max("target_share").alias("target_share"), *counts, *sizes)
+
+
 def mix_sources(
     docs: DataFrame, weights: DataFrame, block_bytes: int = BLOCK_BYTES, resolution: int = RESOLUTION, seed: int = 0
 ) -> DataFrame:
-    """The documents that ``schedule_sources`` puts in the mix, in its order and with all their columns."""
+    """The documents that ``schedule_sources`` puts in the mix, in its order and with all their columns.
+
+    Spark does not read files back in the order in which it wrote them. So the schedule is kept in the shared
+    folder, and the metadata of ``doc_id``, which Parquet preserves, tells ``schedule_of`` where.
+    """
     docs = one_row_per_id(docs)
-    places = _schedule(docs, weights, block_bytes, resolution, seed).where("in_mix").select("doc_id", "slot", "offset")
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    return rows.join(broadcast_if_small(places), "doc_id").orderBy("slot", "offset").select("row.*")
+    folder = new_folder(docs.sparkSession, "mix") / "schedule"
+    schedule = write_table(_first_pieces(_schedule(docs, weights, block_bytes, resolution, seed)), folder)
+    places = broadcast_if_small(schedule.where("in_mix").select("doc_id", "slot", "offset"))
+    mix = docs.select("doc_id", F.struct("*").alias("row")).join(places, "doc_id").orderBy("slot", "offset")
+    return mix.select("row.*").withMetadata("doc_id", {_SCHEDULE: folder.path})
+
+
+def schedule_of(mixed: DataFrame) -> DataFrame | None:
+    """The schedule behind the result of ``mix_sources``, also after that was written and read. Otherwise None."""
+    path = mixed.schema["doc_id"].metadata.get(_SCHEDULE)
+    return mixed.sparkSession.read.parquet(path) if path else None
+
+
+def with_mix_order(rows: DataFrame, mixed: DataFrame) -> DataFrame:
+    """Add ``mix_slot`` and ``mix_offset``, by which rows that derive from mixed documents sort into the mix's order.
+
+    Both are null if the documents were never mixed.
+    """
+    if (schedule := schedule_of(mixed)) is None:
+        return rows.withColumns(dict.fromkeys(("mix_slot", "mix_offset"), F.lit(None).cast("long")))
+    places = schedule.where("in_mix").selectExpr("doc_id", "slot AS mix_slot", "offset AS mix_offset")
+    ordered = rows.drop("mix_slot", "mix_offset").join(broadcast_if_small(places), "doc_id", "left")
+    return ordered.withMetadata("doc_id", mixed.schema["doc_id"].metadata)
+
+
+def _first_pieces(pieces: DataFrame) -> DataFrame:
+    return pieces.where("start = 0").drop("start", "end")
 
 
 def _schedule(docs: DataFrame, weights: DataFrame, block_bytes: int, resolution: int, seed: int) -> DataFrame:
@@ -80,7 +129,8 @@ def _schedule(docs: DataFrame, weights: DataFrame, block_bytes: int, resolution:
 
         wanted = broadcast_if_small(lanes.select("lane"))
         placed = running_totals(rows.join(wanted, "lane", "left_semi"), ["draw", "doc_id"], scratch, "lane")
-        placed = placed.withColumn("block", F.expr(f"before div {block_bytes}"))
+        own_blocks = f"sequence(before div {block_bytes}, (before + weight - 1) div {block_bytes})"
+        placed = placed.withColumn("block", F.explode(F.expr(own_blocks)))
         timetable = blocks.join(slots, ["lane", "block"], "left")
         scheduled = placed.join(timetable, ["lane", "block"]).select(
             "doc_id",
@@ -93,9 +143,12 @@ def _schedule(docs: DataFrame, weights: DataFrame, block_bytes: int, resolution:
             "deadline",
             "slot",
             "in_mix",
+            F.expr(f"greatest(block * {block_bytes} - before, 0) AS start"),
+            F.expr(f"least((block + 1) * {block_bytes} - before, weight) AS end"),
+        )
+        unwanted = rows.join(wanted, "lane", "left_anti").selectExpr(
+            "doc_id", "source", "weight AS size", "false AS in_mix", "0L AS start", "weight AS end"
         )
-        unwanted = rows.join(wanted, "lane", "left_anti")
-        unwanted = unwanted.selectExpr("doc_id", "source", "weight AS size", "false AS in_mix")
         return stage(scheduled.unionByName(unwanted, allowMissingColumns=True), "source-mix")
 
 

@@ -4,6 +4,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from gridweek.llm.source_mixing import schedule_of, schedule_sources, surplus_by_source
 from gridweek.storage.workspace import stage
 from tests.llm.corpora import by_id, documents, edited, prose, with_odd_texts
 
@@ -45,8 +46,26 @@ def test_each_stage_removes_what_was_planted_for_it(spark, planted, tmp_path):
     assert by_id(tokens, "decoded_sha256") == digests
 
 
+def test_the_written_tokens_sort_into_the_mix_of_the_folders_weights(spark, tmp_path):
+    generator = random.Random(15)
+    texts = {key: prose(generator, generator.randint(50, 900)) for key in range(300)}
+    docs = documents(spark, texts, {key: "abc"[key % 3] for key in texts})
+    weights = spark.createDataFrame([("a", 3.0), ("b", 1.0)], "source string, weight double")
+    tables = {"documents": docs, "labels": spark.createDataFrame([], LABELS), "source_weights": weights}
+    for name, rows in tables.items():
+        rows.repartition(4).write.parquet(str(tmp_path / f"{name}.parquet"))
+
+    corpus_pipeline.run(spark, str(tmp_path)).repartition(5).write.parquet(str(tmp_path / "tokens"))
+
+    tokens, mix = spark.read.parquet(str(tmp_path / "tokens")), schedule_sources(docs, weights).where("in_mix")
+    assert list(by_id(tokens.orderBy("mix_slot", "mix_offset"))) == list(by_id(mix.orderBy("slot", "offset")))
+    surplus = by_id(surplus_by_source(schedule_of(tokens)), "surplus_docs", id_column="source")
+    assert surplus == {"a": (0,), "b": (200 - tokens.count(),), "c": (100,)}
+
+
 def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
     documents(spark, {}).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], LABELS).write.parquet(str(tmp_path / "labels.parquet"))
     tokens = corpus_pipeline.run(spark, str(tmp_path))
-    assert (tokens.columns, tokens.count()) == (["doc_id", "n_tokens", "ids", "decoded_sha256"], 0)
+    assert tokens.columns == ["doc_id", "n_tokens", "ids", "decoded_sha256", "mix_slot", "mix_offset"]
+    assert tokens.count() == 0

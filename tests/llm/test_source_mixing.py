@@ -5,7 +5,7 @@ from fractions import Fraction
 
 import pytest
 
-from gridweek.llm.source_mixing import capped_weights, mix_sources, schedule_sources
+from gridweek.llm.source_mixing import capped_weights, mix_sources, schedule_pieces, schedule_sources
 from tests.llm.corpora import by_id, documents, with_odd_texts
 
 # Sorting by deadline alone would let the heavy source run several blocks ahead of these weights.
@@ -62,6 +62,26 @@ def test_every_prefix_is_within_one_block_of_the_weights(schedule):
     assert served["c"] == SIZES["c"] and len(mix) == 80
 
 
+def test_every_prefix_of_uneven_documents_is_within_its_bound_in_bytes(spark):
+    generator = random.Random(5)
+    sources = dict(enumerate(generator.choices(list(WEIGHTS), list(WEIGHTS.values()), k=600)))
+    texts = {key: "é" * int(generator.lognormvariate(3, 1.5)) for key in sources}
+    pieces = schedule_pieces(documents(spark, texts, sources), table(spark, WEIGHTS), block_bytes=100).collect()
+
+    for key, text in texts.items():
+        starts, ends = zip(*sorted((piece.start, piece.end) for piece in pieces if piece.doc_id == key))
+        assert (*starts, 2 * len(text) + 1) == (0, *ends)
+    first_end = min(max(piece.slot for piece in pieces if piece.source == name) for name in WEIGHTS)
+    cut, whole, largest = Counter(), Counter(), max(piece.size for piece in pieces)
+    assert first_end > 200 and largest > 2000
+    for slot in range(first_end):
+        for piece in (piece for piece in pieces if piece.slot == slot):
+            cut[piece.source] += piece.end - piece.start
+            whole[piece.source] += piece.size * (piece.start == 0)
+        assert all(abs(cut[name] - cut.total() * weight / 20) < 100 for name, weight in WEIGHTS.items())
+        assert all(0 <= whole[name] - cut[name] < largest for name in WEIGHTS)
+
+
 def test_each_slot_goes_to_the_released_block_with_the_earliest_deadline(schedule):
     placed = [row for row in schedule if row.source != "unwanted"]
     for row in placed:
