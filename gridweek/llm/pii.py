@@ -25,7 +25,7 @@ _LETTER_SHAPES = bytes.maketrans(
     (string.ascii_uppercase + string.ascii_lowercase).encode() + bytes(range(128, 256)), b"X" * 26 + b"x" * 154
 )
 _OPENING = string.punctuation.replace("+", "").replace("(", "")
-_FEATURES_PER_SHAPE = 9
+_FEATURES_PER_SHAPE = 10
 # The words of a span from this place on share a label.
 _LAST_PLACE = 7
 
@@ -47,6 +47,7 @@ def shape_features(shape: str) -> list[str]:
         f"marks {[(mark, min(count, 4)) for mark, count in marks]}",
         f"at {'@' in core} {'.' in core.partition('@')[2]}",
         f"edges {opening[-1:]} {closing[:1]} {min(len(core), 5) if opening else ''}",
+        f"short {core[:1].lower()} {len(core)} {closing[:1] if core.isalpha() else ''}" if len(core) <= 4 else "long",
     ]
 
 
@@ -99,7 +100,10 @@ class PiiTagger:
         )
 
     def redact(self, docs: DataFrame) -> DataFrame:
-        """One row per input row: ``doc_id`` and its ``text`` with every span replaced by ``<KIND>``; null stays."""
+        """One row per input row: ``doc_id`` and its ``text`` with every span replaced by ``<KIND>``; null stays.
+
+        A long text is read whole. Other columns are ignored, and an empty table gives no rows.
+        """
 
         def redact(chunk: pa.RecordBatch) -> tuple:
             return chunk["doc_id"], list(map(_redacted, chunk["text"].to_pylist(), self.spans(chunk["text"])))

@@ -5,16 +5,17 @@ from pyspark.sql import functions as F
 
 from gridweek.llm.block_search import quantized, search_top_k
 from gridweek.llm.bpe import BytePairCodec
-from gridweek.llm.corpus import is_held_out, read_corpus, tokenizer_file, training_labels
+from gridweek.llm.corpus import is_held_out, read_corpus, source_weights, tokenizer_file, training_labels
 from gridweek.llm.exact_dedup import find_exact_duplicates
 from gridweek.llm.hard_negatives import HardNegativeMiner
 from gridweek.llm.hilbert_shards import HilbertShards
 from gridweek.llm.jaccard_join import JaccardJoin
 from gridweek.llm.periodic_runs import PeriodicRuns
 from gridweek.llm.pii import PiiTagger
+from gridweek.llm.pii_examples import labelled_examples
 from gridweek.llm.pii_patterns import KINDS
 from gridweek.llm.quality import QualityClassifier
-from gridweek.llm.source_mixing import capped_weights, schedule_sources
+from gridweek.llm.source_mixing import schedule_pieces
 from gridweek.llm.substring_dedup import remove_repeated_passages
 from gridweek.llm.support.frames import one_row_per_id
 from gridweek.llm.support.words import single_spaced, stored_size
@@ -45,6 +46,11 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return archive.read().select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document, with a tagger that is trained on the library's own examples."""
+    return personal_data_report(read_corpus(spark, folder), labelled_examples(spark))
+
+
 def personal_data_report(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """Per document, the counts and a digest of what the patterns prove, and all spans with those of the model."""
     found = PiiTagger.fit(labelled).find(docs).withColumn("proven", F.expr("filter(spans, span -> span.by_pattern)"))
@@ -56,10 +62,13 @@ def personal_data_report(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     )
 
 
-def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's place in a mix that weighs the sources by their size, with dominant ones capped."""
+def source_mix(spark: SparkSession, folder: str, weights: DataFrame | None = None) -> DataFrame:
+    """Each document's place in the mix of the given or the folder's weights, with the slots of its ``pieces``."""
     docs = read_corpus(spark, folder)
-    return schedule_sources(docs, capped_weights(docs))
+    pieces = schedule_pieces(docs, source_weights(spark, folder, docs) if weights is None else weights)
+    first = F.min_by(F.struct(*pieces.drop("doc_id", "start", "end").columns), "start").alias("first")
+    listed = F.sort_array(F.collect_list(F.struct("start", "end", "slot", "in_mix"))).alias("pieces")
+    return pieces.groupBy("doc_id").agg(first, listed).select("doc_id", "first.*", "pieces")
 
 
 def jaccard_components(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,8 +97,13 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's quality, learnt without the labels of the held-out quarter."""
-    scored = QualityClassifier().score(read_corpus(spark, folder), training_labels(spark, folder))
+    """Every document's quality, learnt without the labels of the held-out quarter.
+
+    The labelled documents are a random sample, so the cut is the quantile at their share of bad ones.
+    """
+    labels = training_labels(spark, folder)
+    bad_share = labels.where("quality IN (0, 1)").agg(F.avg(1 - F.col("quality"))).first()[0]
+    scored = QualityClassifier(reject_share=bad_share).score(read_corpus(spark, folder), labels)
     predicted = F.col("accepted").cast("int").alias("predicted")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted, "strength")
 

@@ -29,6 +29,20 @@ def test_shards_are_even_runs_of_the_curve_and_hold_every_row(spark, tmp_path):
     assert in_curve_order == [(shard, slot) for shard, size in enumerate(sizes) for slot in range(size)]
 
 
+def test_the_curve_index_is_that_of_cells_worked_out_from_plain_ranks(spark, tmp_path):
+    generator = random.Random(6)
+    docs = documents(spark, with_odd_texts([prose(generator, n % 90) for n in range(200)]))
+    rows = HilbertShards.write(docs, str(tmp_path), ["source", "n_chars"], n_shards=4, bits=5).read().collect()
+
+    def cells(values: list) -> list[int]:
+        """A value's cell is the one in which the middle of its rows lies, with null lowest."""
+        ranked = sorted(values, key=lambda value: (value is not None, value))
+        return [(2 * ranked.index(value) + ranked.count(value)) * 32 // (2 * len(values)) for value in values]
+
+    expected = hilbert_index(np.array([cells([row[name] for row in rows]) for name in ("source", "n_chars")]), 5)
+    assert [row.curve_index for row in rows] == expected.tolist()
+
+
 def test_a_filter_on_either_dimension_skips_most_shards(spark, tmp_path):
     grid = spark.range(1024).selectExpr("id AS doc_id", "id % 32 AS x", "exp(id div 32) AS y", "repeat('a', 9) AS text")
     shards = HilbertShards.write(grid, str(tmp_path), ["x", "y"], n_shards=16, weight=stored_size("text"))

@@ -10,13 +10,51 @@ import pytest
 
 from gridweek.llm.crf import Chains, Crf
 from gridweek.llm.pii import PiiTagger
-from gridweek.llm.pii_patterns import pattern_spans
+from gridweek.llm.pii_examples import labelled_examples
+from gridweek.llm.pii_patterns import KINDS, pattern_spans
 from gridweek.llm.queries import personal_data_report
 from gridweek.llm.support.ragged import Ragged
 from tests.llm.corpora import documents, prose, with_odd_texts
 
 LABELLED = "text string, spans array<struct<kind: string, start: long, end: long>>"
 
+# Personal data is marked as <kind:value>.
+HAND_WRITTEN = """
+Write to <email:jo.doe@example.org> before Friday.
+Contact: <email:sales-team@mail.example.com>, or ask at the desk.
+My address is <email:kim [at] example.net> if you need it.
+Reply-To: <email:A.Person+news@example.co.uk>
+Send the form to <email:office_12@example.de>. We meet @ 10 in room 4.
+The server at <ip:192.0.2.17> did not answer.
+Blocked <ip:203.0.113.250>, <ip:198.51.100.3> and two more.
+It resolves to <ip:2001:db8::8a2e:370:7334> since Monday.
+ping <ip:10.0.0.1> after updating to v2.4.11
+Build 10.0.19045.2965 fixes it, unlike 1.2.3 before.
+card <card:4111 1111 1111 1111> 12/25
+Please charge <card:5555 5555 5555 4444> 08/2027 123 today.
+Paid with <card:3782 822463 10005> 1234 at the till.
+Visa <card:4012-8888-8888-1881> 03/29 was declined.
+Card number: <card:6011111111111117>, thank you.
+Order 55 <card:4242 4242 4242 4242> is on hold.
+Use <card:5105 1051 0510 5100> for the test.
+Results for 2019 2020 2021 2022 are attached.
+The tracking code is 1234567890123456 for now.
+Call <phone:415 555 0134> after six.
+You can reach me on <phone:(212) 555-0187>.
+Tel: <phone:+44 20 7946 0958>
+Our office, <phone:020 7946 0321>, is closed today.
+Text <phone:312-555-0142> or <phone:646.555.0199> instead.
+Toll free <phone:1-800-555-0175> all week.
+Appelez le <phone:01 99 00 12 34> demain.
+Mobile <phone:07700 900123> only.
+Dial <phone:+1 (303) 555-0116> 24 hours a day.
+Fax <phone:206-555-0100> if all else fails.
+part no. 512-300-1200 is out of stock
+On 2024-03-18 at 14:30 we sold 1,250 units for $3,499.00 each.
+ISBN 978-3-16-148410-0, pages 120-135 (2004).
+Sizes 100 200 300 400 and scores 12 15 18 21 30.
+""".strip().splitlines()
+
 
 def passes_luhn(digits: str) -> bool:
     return sum(sum(map(int, str(int(digit) * (1 + place % 2)))) for place, digit in enumerate(digits[::-1])) % 10 == 0
@@ -109,6 +147,19 @@ def test_the_model_finds_held_out_spans(tagger):
     assert np.mean([a == b for a, b in zip(found, expected)]) >= 0.98
 
 
+def test_the_tagger_of_the_librarys_own_examples_is_precise_and_complete_on_hand_written_lines(spark):
+    marked = re.compile(r"<(\w+):([^>]*)>")
+    texts = [marked.sub(r"\2", line) for line in HAND_WRITTEN]
+    spans = PiiTagger.fit(labelled_examples(spark)).spans(pa.array(texts))
+
+    found = {(kind, text[start:end]) for text, own in zip(texts, spans) for kind, start, end, _ in own}
+    expected = {span for line in HAND_WRITTEN for span in marked.findall(line)}
+    assert ("card", "4111 1111 1111 1111") in found
+    for kind in KINDS:
+        right, given, wanted = (sum(span[0] == kind for span in some) for some in (found & expected, found, expected))
+        assert right >= 0.9 * given and right >= 0.9 * wanted, found ^ expected
+
+
 def test_long_lines_in_an_unfamiliar_style_stay_clean(tagger):
     line = prose(random.Random(2), 3000)
     assert tagger.spans(pa.array([line, line.upper().replace(" ", "!! "), line.replace(" ", " | ")])) == [[]] * 3

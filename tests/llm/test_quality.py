@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from gridweek.llm.quality import QualityClassifier, Ranker
-from gridweek.llm.quality_features import text_features
+from gridweek.llm.quality_features import N_SUMMARIES, text_features
 from tests.llm.corpora import by_id, documents, prose, with_odd_texts
 
 LABELS = "doc_id long, quality int"
@@ -41,6 +41,25 @@ def test_preferences_between_neighbours_give_the_whole_order(spark):
     assert np.corrcoef(sorted(unseen, key=unseen.get, reverse=True), range(20))[0, 1] > 0.95
 
 
+def test_strengths_equal_those_of_a_newton_fit_on_explicit_feature_differences(spark, corpus):
+    texts, truth = corpus
+    generator, ids = random.Random(10), list(truth)
+    # One preference in ten is reversed, so that no weights separate all pairs.
+    pairs = [generator.sample(range(len(ids)), 2) for _ in range(600)]
+    pairs = np.array([sorted(pair, key=lambda n: truth[ids[n]], reverse=generator.random() < 0.9) for pair in pairs])
+    preferences = spark.createDataFrame([(ids[a], ids[b]) for a, b in pairs], "winner_id long, loser_id long")
+    ranker = Ranker.fit(documents(spark, texts), preferences, penalty=0.1)
+
+    features = text_features(pa.array([texts[key] for key in ids])).astype(float)
+    scales = np.where(np.arange(features.shape[1]) < N_SUMMARIES, features[np.unique(pairs)].std(axis=0) + 0.05, 1)
+    differences, weights = (features[pairs[:, 0]] - features[pairs[:, 1]]) / scales, np.zeros(len(scales))
+    for _ in range(15):
+        upset = 1 / (1 + np.exp(differences @ weights))
+        curvature = differences.T * (upset * (1 - upset)) @ differences / len(pairs) + 0.1 * np.eye(len(scales))
+        weights += np.linalg.solve(curvature, upset @ differences / len(pairs) - 0.1 * weights)
+    np.testing.assert_allclose(differences @ (ranker.weights * scales), differences @ weights, atol=0.02)
+
+
 def test_unlabelled_documents_are_judged_right(spark, corpus):
     texts, truth = corpus
     labels = spark.createDataFrame([*list(truth.items())[:200], (None, 1), (7, None), (10**9, 0)], LABELS)
