@@ -19,6 +19,8 @@ from gridweek.llm.support.words import Words, ascii_lower
 NGRAM_BITS = 18
 _NGRAM_BYTES = (3, 5)
 _WINDOWS_AT_ONCE = 256
+# Matrix products round a ragged last group of columns differently. With none, equal texts score exactly alike.
+_LANES = 64
 
 # Punctuation parts words, except for the signs that are written in place of letters.
 _PARTING = bytes(set(string.punctuation.encode()) - set(b"$*@"))
@@ -101,6 +103,7 @@ class ToxicityModel:
         logits, by_length = np.empty(len(windows.starts), np.float32), np.argsort(windows.lengths, kind="stable")
         for at in range(0, len(by_length), _WINDOWS_AT_ONCE):
             chosen = by_length[at : at + _WINDOWS_AT_ONCE]
+            chosen = np.pad(chosen, (0, -len(chosen) % _LANES), mode="edge")
             words, present = windows.words(chosen)
             logits[chosen] = self.network.logits(vectors.take(codes[words], axis=0).mT, present)
         return logits

@@ -97,6 +97,12 @@ def test_a_score_is_that_of_the_worst_window_scored_alone(scorer):
         assert logit == pytest.approx(max(alone), abs=1e-3)
 
 
+def test_a_text_scores_exactly_the_same_alone_and_among_others(scorer):
+    texts = pa.array(labelled(100, 6).values())
+    alone = [scorer.model.worst_windows(texts[row : row + 1])[0][0] for row in range(len(texts))]
+    assert list(scorer.model.worst_windows(texts)[0]) == alone
+
+
 def test_unseen_documents_are_told_apart(spark, scorer):
     texts = labelled(500, 2)
     kept = by_id(scorer.drop_toxic(documents(spark, texts)), "score")
