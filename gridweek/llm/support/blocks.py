@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridweek.llm.support.parcels import PARCEL, Route
+from gridweek.llm.support.parcels import PARCEL, pack, unpack
 from gridweek.llm.support.ragged import arrow_schema
 from gridweek.llm.support.words import stored_size
 
@@ -46,23 +46,22 @@ class Blocks:
     count: int
     text_bytes: int
     tasks: int
-    route: Route
 
     @classmethod
     def of(cls, docs: DataFrame, max_block_bytes: int = MAX_BLOCK_BYTES, carried: Sequence[str] = ()) -> Self:
         """Kernels see ``doc_id``, ``text`` and the ``carried`` columns."""
         text_bytes = docs.agg(F.sum(stored_size("text"))).first()[0] or 1
-        count, route = block_layout(text_bytes, max_block_bytes)
+        count = block_count(text_bytes, max_block_bytes)
         tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), count // _BLOCKS_PER_TASK)
         rows = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(count)).alias("block"), "doc_id", "text", *carried)
-        return cls(rows.repartition(tasks, "block"), count, text_bytes, tasks, route)
+        return cls(rows.repartition(tasks, "block"), count, text_bytes, tasks)
 
     def ask(self, kernel: Callable[[int, pa.Table], np.ndarray], n_keys: int) -> DataFrame:
         """Send the shards the entries that ``kernel`` makes of each block. Their keys rise, below ``n_keys``."""
-        pack = self._packer(n_keys)
+        packed = self._packer(n_keys)
 
         def apply(key, docs):
-            return pack(key[0].as_py(), kernel(key[0].as_py(), docs.sort_by("doc_id")))
+            return packed(key[0].as_py(), kernel(key[0].as_py(), docs.sort_by("doc_id")))
 
         return self.rows.groupBy("block").applyInArrow(apply, PARCEL)
 
@@ -70,23 +69,22 @@ class Blocks:
         self, answers: Answers, kernel: Callable[[int, pa.Table, np.ndarray], np.ndarray], n_keys: int
     ) -> DataFrame:
         """Like ``ask``, with a kernel that also gets all entries that its block was answered."""
-        pack = self._packer(n_keys)
-        return self._with_answers(answers, lambda block, *inputs: pack(block, kernel(block, *inputs)), PARCEL)
+        packed = self._packer(n_keys)
+        return self._with_answers(answers, lambda block, *inputs: packed(block, kernel(block, *inputs)), PARCEL)
 
     def answer(
         self, questions: DataFrame, kernel: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]], n_columns: int
     ) -> Answers:
         """``kernel`` gets all entries of a shard, and gives the positions that it answers and an entry for each."""
-        route = self.route
 
         def apply(key, received):
-            senders, entries = route.unpack(received)
+            senders, entries = unpack(received)
             answered, answers = kernel(entries)
             order = np.lexsort((answers[0], senders[answered]))
-            return route.pack(key[0].as_py(), senders[answered[order]], answers[:, order])
+            return pack(key[0].as_py(), senders[answered[order]], answers[:, order])
 
-        shards = route.relayed(questions, self.tasks).repartition(self.tasks, "receiver").groupBy("receiver")
-        return Answers(route.relayed(shards.applyInArrow(apply, PARCEL), self.tasks), n_columns)
+        shards = questions.repartition(self.tasks, "receiver").groupBy("receiver")
+        return Answers(shards.applyInArrow(apply, PARCEL), n_columns)
 
     def finish(
         self, answers: Answers, kernel: Callable[[int, pa.Table, np.ndarray], Sequence], fields: str
@@ -96,25 +94,23 @@ class Blocks:
         return self._with_answers(answers, lambda *inputs: pa.table(list(kernel(*inputs)), schema=schema), fields)
 
     def _packer(self, n_keys: int) -> Callable[[int, np.ndarray], pa.Table]:
-        route, last_shard, keys_per_shard = self.route, self.count - 1, max((n_keys - 1) // self.count, 1)
-        return lambda block, entries: route.pack(block, np.minimum(entries[0] // keys_per_shard, last_shard), entries)
+        last_shard, keys_per_shard = self.count - 1, max((n_keys - 1) // self.count, 1)
+        return lambda block, entries: pack(block, np.minimum(entries[0] // keys_per_shard, last_shard), entries)
 
     def _with_answers(self, answers: Answers, kernel: Callable[..., pa.Table], fields: str) -> DataFrame:
-        route, nothing = self.route, np.empty((answers.n_columns, 0), np.uint64)
+        nothing = np.empty((answers.n_columns, 0), np.uint64)
 
         def apply(key, docs, received):
-            entries = route.unpack(received)[1] if received.num_rows else nothing
+            entries = unpack(received)[1] if received.num_rows else nothing
             return kernel(key[0].as_py(), docs.sort_by("doc_id"), entries)
 
         return self.rows.groupBy("block").cogroup(answers.parcels.groupBy("receiver")).applyInArrow(apply, fields)
 
 
-def block_layout(text_bytes: int, max_block_bytes: int = MAX_BLOCK_BYTES) -> tuple[int, Route]:
-    """The number of blocks for a corpus, and the route that keeps their parcels filled.
+def block_count(text_bytes: int, max_block_bytes: int = MAX_BLOCK_BYTES) -> int:
+    """Blocks grow with the square root of the corpus, which keeps a parcel's share of the text constant.
 
-    Blocks grow with the square root of the corpus. Where ``max_block_bytes`` stops that, by default at
-    4 TiB, direct parcels would thin out, so from there on they go through relays.
+    Beyond where ``max_block_bytes`` stops that, by default at 4 TiB, parcels thin out and cost more for each entry.
     """
     block_bytes = math.isqrt(text_bytes * _TEXT_BYTES_PER_PARCEL)
-    count = math.ceil(text_bytes / min(max(block_bytes, _MIN_BLOCK_BYTES), max_block_bytes))
-    return count, Route(math.isqrt(count) if block_bytes > max_block_bytes else 1)
+    return math.ceil(text_bytes / min(max(block_bytes, _MIN_BLOCK_BYTES), max_block_bytes))

@@ -3,61 +3,19 @@
 Entries are the columns of a matrix of unsigned 64-bit integers. They pack best if its first row, the key, rises.
 """
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gridweek.llm.support.ragged import offsets_of, run_offsets
 
 PARCEL = "sender long, receiver long, n_columns long, n_entries long, payload binary"
 
 
-@dataclass(frozen=True)
-class Route:
-    """How entries get from each of ``n`` numbered senders to each of ``n`` receivers.
+def pack(sender: int, receivers: np.ndarray, entries: np.ndarray) -> pa.Table:
+    """The parcels that take each entry to its receiver. The ``receivers`` must not fall.
 
-    With a ``span`` of 1 they go directly, in ``n ** 2`` parcels. Otherwise every ``span`` numbers form a
-    district, and all that one district sends another is sorted anew by a relay. That costs one more shuffle,
-    but a span of ``sqrt(n)`` needs only ``2 * n ** 1.5`` parcels, and a relay holds as much as one sender sends.
+    Keys are stored as gaps and all numbers byte plane by byte plane, so unused high bytes cost nothing.
     """
-
-    span: int = 1
-
-    def pack(self, sender: int, receivers: np.ndarray, entries: np.ndarray) -> pa.Table:
-        """The parcels that take each entry to its receiver. The ``receivers`` must not fall."""
-        if self.span == 1:
-            return _pack(sender, receivers, entries)
-        districts, places = np.divmod(receivers, np.uint64(self.span))
-        return _pack(sender, districts, np.vstack([entries, places]))
-
-    def relayed(self, parcels: DataFrame, tasks: int) -> DataFrame:
-        """Turn packed parcels into those that their final ``receiver`` can unpack."""
-        if self.span == 1:
-            return parcels
-
-        def relay(key, received):
-            origin, district = (part.as_py() for part in key)
-            senders, entries = _unpack(received)
-            order = np.argsort(entries[-1], kind="stable")
-            receivers = district * self.span + entries[-1, order]
-            entries[-1] = senders % self.span
-            return _pack(origin, receivers, entries[:, order])
-
-        districts = "origin", "receiver"
-        parcels = parcels.withColumn("origin", F.expr(f"sender div {self.span}"))
-        return parcels.repartition(tasks, *districts).groupBy(*districts).applyInArrow(relay, PARCEL)
-
-    def unpack(self, parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The sender of each entry in one receiver's parcels, and the entries: by sender, and then as sent."""
-        senders, entries = _unpack(parcels)
-        return (senders, entries) if self.span == 1 else (senders * self.span + entries[-1], entries[:-1])
-
-
-def _pack(sender: int, receivers: np.ndarray, entries: np.ndarray) -> pa.Table:
-    """Keys are stored as gaps and all numbers byte plane by byte plane, so unused high bytes cost nothing."""
     offsets = run_offsets(receivers)
     starts, ends = offsets[:-1], offsets[1:]
     gaps = np.array(entries, "<u8", order="C")
@@ -76,7 +34,8 @@ def _pack(sender: int, receivers: np.ndarray, entries: np.ndarray) -> pa.Table:
     return pa.table(columns)
 
 
-def _unpack(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def unpack(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The sender of each entry in one receiver's parcels, and the entries: by sender, and then as sent."""
     parcels = parcels.sort_by("sender")
     n_columns, counts = parcels["n_columns"][0].as_py(), parcels["n_entries"].to_numpy()
     offsets = offsets_of(counts)

@@ -89,7 +89,7 @@ def test_shared_boilerplate_makes_no_candidates():
     assert not looked_up(PartEnum(Fraction(4, 5)), sets)
 
 
-@pytest.mark.parametrize("max_block_bytes", [150_000, 4_000], ids=["direct", "relayed"])
+@pytest.mark.parametrize("max_block_bytes", [150_000, 4_000], ids=["large blocks", "small blocks"])
 def test_components_equal_brute_force_when_groups_are_sliced(spark, texts, max_block_bytes):
     join = JaccardJoin(4, 0.85, max_block_bytes, slice_bytes=20_000)
     expected = brute_force_components({key: shingles(text, 4) for key, text in texts.items()}, Fraction(17, 20))

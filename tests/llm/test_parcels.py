@@ -3,28 +3,26 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
-from gridweek.llm.support.blocks import MAX_BLOCK_BYTES, block_layout
-from gridweek.llm.support.parcels import PARCEL, Route
+from gridweek.llm.support.blocks import MAX_BLOCK_BYTES, block_count
+from gridweek.llm.support.parcels import pack, unpack
 
 
-@pytest.mark.parametrize("span", [1, 3, 4])
-def test_every_entry_arrives_with_its_sender_and_in_order(spark, span):
-    generator, route, sent, parcels = np.random.default_rng(0), Route(span), [], []
+def test_every_entry_arrives_with_its_sender_and_in_order():
+    generator, sent, parcels = np.random.default_rng(0), [], []
     for sender in range(10):
         receivers = np.sort(generator.integers(0, 10, 30 * sender, np.uint64))
         entries = generator.integers(0, 2**64, (2, len(receivers)), np.uint64)
         sent += [(receiver, sender, *entry) for receiver, entry in zip(receivers.tolist(), entries.T.tolist())]
-        parcels.append(route.pack(sender, receivers, entries))
+        parcels.append(pack(sender, receivers, entries))
 
-    arrived = route.relayed(spark.createDataFrame(pa.concat_tables(parcels), PARCEL), tasks=2).toArrow()
+    arrived = pa.concat_tables(reversed(parcels))
     for receiver in range(10):
-        senders, entries = route.unpack(arrived.filter(pc.field("receiver") == receiver))
+        senders, entries = unpack(arrived.filter(pc.field("receiver") == receiver))
         assert list(zip(senders.tolist(), *entries.tolist())) == [row[1:] for row in sent if row[0] == receiver]
 
 
 @pytest.mark.parametrize("text_bytes", [10**power for power in range(6, 16)])
-def test_blocks_stay_bounded_and_parcels_filled_at_every_size(text_bytes):
-    count, route = block_layout(text_bytes)
-    parcels_per_block = max(count / route.span, route.span)
+def test_blocks_stay_bounded_and_parcels_are_as_full_as_that_bound_allows(text_bytes):
+    count = block_count(text_bytes)
     assert text_bytes / count <= MAX_BLOCK_BYTES
-    assert text_bytes / count / parcels_per_block >= 1000
+    assert text_bytes / count**2 >= min(1000, 0.99 * MAX_BLOCK_BYTES**2 / text_bytes)

@@ -34,7 +34,7 @@ def test_merged_sketches_lose_no_repeat_and_pass_few_others():
         assert repeated <= passed and len(passed - repeated) < 0.05 * len(keys)
 
 
-@pytest.mark.parametrize("max_block_bytes", [100_000, 4_000], ids=["direct", "relayed"])
+@pytest.mark.parametrize("max_block_bytes", [100_000, 4_000], ids=["large blocks", "small blocks"])
 @pytest.mark.parametrize(("width", "counters_per_byte"), [(13, 1.0), (3, 1e-5)])
 def test_result_equals_brute_force_whatever_the_sketch(spark, width, counters_per_byte, max_block_bytes):
     generator = random.Random(1)
