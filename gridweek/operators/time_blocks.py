@@ -61,11 +61,12 @@ class TimeBlocks:
         blocks = self._openings(rows, indexes, lookback).repartition(tasks, *_BLOCK)
 
         along = Window.partitionBy(*_BLOCK).orderBy("hour")
+        so_far = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         stretches = blocks.join(rows.hint("merge"), list(_BLOCK), "left").withColumns(
             {
                 "start": F.when(F.row_number().over(along) == 1, F.col("start")).otherwise(F.col("hour")),
                 "end": F.coalesce(F.lead("hour").over(along) - 1, "end"),
-                **{f"latest_{index}": F.last(f"value_{index}", ignorenulls=True).over(along) for index in indexes},
+                **{f"latest_{index}": F.last(f"value_{index}", ignorenulls=True).over(so_far) for index in indexes},
             }
         )
         columns = named(
