@@ -30,7 +30,10 @@ class BytePairCodec:
 
     @classmethod
     def compile(cls, docs: DataFrame, tokenizer_file: str, lexicon_words: int = 65_536) -> Self:
-        """Count the words of all documents, and hand the executors a lexicon of the ``lexicon_words`` commonest."""
+        """Count the words of all documents, and hand the executors a lexicon of the ``lexicon_words`` commonest.
+
+        A long text is counted whole. An empty table gives a lexicon without words, and every word is then merged.
+        """
         spark, vocabulary = docs.sparkSession, Vocabulary.load(tokenizer_file)
         specials = list(vocabulary.specials)
 

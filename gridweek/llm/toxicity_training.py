@@ -26,7 +26,10 @@ _STANDARD_ERRORS = 3.0
 
 @dataclass(frozen=True)
 class Training:
-    """The shape of the network, and how long it is trained. The same texts and settings give the same model."""
+    """The shape of the network, and how long it is trained. The same texts and settings give the same model.
+
+    In each step, the share ``word_dropout`` of the words counts as unknown, so that their characters must tell.
+    """
 
     window_words: int = 128
     stride_words: int = 96
@@ -34,6 +37,7 @@ class Training:
     ngram_size: int = 4
     hidden_size: int = 12
     min_texts_per_word: int = 2
+    word_dropout: float = 0.05
     steps: int = 120
     texts_per_label_and_step: int = 16
     step_size: float = 0.02
@@ -55,7 +59,7 @@ class Training:
         model = self._untrained(codes, spellings, ngrams, is_toxic, generator)
         by_label = [np.flatnonzero((is_toxic == label) & (codes.lengths > 0)) for label in (False, True)]
         if all(map(len, by_label)):
-            descent = _Descent(self, model, model.word_rows(spellings), ngrams)
+            descent = _Descent(self, model, model.word_rows(spellings), ngrams, generator)
             for step in range(self.steps):
                 chosen = np.concatenate([generator.choice(some, self.texts_per_label_and_step) for some in by_label])
                 descent.step(codes.take(chosen), is_toxic[chosen], fading=min(1.0, 2 - 2 * step / self.steps))
@@ -89,21 +93,26 @@ class _Descent:
     Embeddings take plain gradient steps, since Adam would move a word that was seen once as far as a telling one.
     """
 
-    def __init__(self, settings: Training, model: ToxicityModel, word_rows: np.ndarray, ngrams: Ragged):
+    def __init__(
+        self, settings: Training, model: ToxicityModel, word_rows: np.ndarray, ngrams: Ragged, dice: np.random.Generator
+    ):
         self._settings, self._model, self._word_rows, self._ngrams = settings, model, word_rows, ngrams
         self._moments = [np.zeros((2, *weights.shape), weights.dtype) for weights in model.network]
-        self._n_steps = 0
+        self._dice, self._n_steps = dice, 0
 
     def step(self, texts: Ragged, is_toxic: np.ndarray, fading: float) -> None:
         model = self._model
         used, codes = np.unique(texts.values, return_inverse=True)
-        vectors, windows = model.embedded(self._word_rows[used], self._ngrams.take(used)), model.windows(texts)
+        is_dropped = self._dice.random(len(used)) < self._settings.word_dropout
+        word_rows, ngrams = np.where(is_dropped, len(model.vocabulary), self._word_rows[used]), self._ngrams.take(used)
+        vectors, windows = model.embedded(word_rows, ngrams), model.windows(texts)
         words, present = windows.words(windows.highest(model.window_logits(windows, codes, vectors)))
         logits, gradients = model.network.traced(vectors[codes[words]].mT, present)
         in_network, in_inputs = gradients((probability(logits) - is_toxic) / len(logits))
         self._move_network(in_network, fading * self._settings.step_size)
         moves = -fading * self._settings.embedding_step_size * in_inputs.mT[present]
-        self._move_embeddings(texts.values[words[present]], moves)
+        seen = codes[words[present]]
+        self._move_embeddings(word_rows[seen], ngrams.take(seen), moves)
 
     def _move_network(self, gradients: BiGru, step_size: float) -> None:
         self._n_steps += 1
@@ -112,10 +121,9 @@ class _Descent:
             square += (gradient * gradient - square) * max(0.01, 1 / self._n_steps)
             weights -= step_size * mean / (np.sqrt(square) + 1e-6)
 
-    def _move_embeddings(self, codes: np.ndarray, moves: np.ndarray) -> None:
+    def _move_embeddings(self, word_rows: np.ndarray, ngrams: Ragged, moves: np.ndarray) -> None:
         own, shared = np.hsplit(moves, [self._settings.word_size])
-        ngrams = self._ngrams.take(codes)
-        np.add.at(self._model.word_vectors, self._word_rows[codes], own)
+        np.add.at(self._model.word_vectors, word_rows, own)
         for component, move in zip(self._model.ngram_vectors.T, shared.T):
             np.add.at(component, ngrams.values, np.repeat((move / ngrams.lengths).astype(move.dtype), ngrams.lengths))
 
