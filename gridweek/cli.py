@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from gridweek.functions.clock import in_period
 from gridweek.models.catalog import DEFAULT_CANDIDATES, MODEL_TYPES
 from gridweek.models.running_regression import RunningRegression
-from gridweek.plans import handover, prediction, restore, training
+from gridweek.plans import band_calibration, handover, prediction, restore, training
 from gridweek.plans.run_weather import NEAREST_CELL, OWN_PACK, Place, WeatherChoice
 from gridweek.session import build_session
 from gridweek.settings import HORIZON, KNOWN_COVARIATES, TARGET, ForecastSpec
@@ -81,6 +81,13 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     prediction.backfill(spark, *folders, weather_from=options.weather)
 
 
+def _calibrate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Have the stored forecaster widen its bands by how far the logged production forecasts of some days missed."""
+    errors = band_calibration.calibrate(spark, options.data_folder, options.model_folder, options.start, options.end)
+    for covariate, (first_day, per_day) in errors.growth.items():
+        print(f"{covariate}: {first_day:.1%} on the first day, and {per_day:.1%} more on each later one")
+
+
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Hand each series its published run as three plain CSV files, and print where they are."""
     print(handover.export_run(spark, options.output_folder, options.run_date, options.export_folder))
@@ -166,9 +173,10 @@ def _parser() -> argparse.ArgumentParser:
     export = command(_export, "output", "export", reports=False)
     for dated in (predict, export, command(_reproduce, "export", "model", "result", reports=False)):
         dated.add_argument("--run-date", required=True, type=date.fromisoformat, help="the first forecast day")
-    for load in (command(_update, "data", "model"), command(_archive, "data", "archive", reports=False)):
-        load.add_argument("--start", type=date.fromisoformat, help="the first day of the load")
-        load.add_argument("--end", type=date.fromisoformat, help="the day after its last")
+    calibrate = command(_calibrate, "data", "model", reports=False)
+    for load in (calibrate, command(_update, "data", "model"), command(_archive, "data", "archive", reports=False)):
+        load.add_argument("--start", type=date.fromisoformat, help="the first day to read")
+        load.add_argument("--end", type=date.fromisoformat, help="the day after the last")
     command(_score, "data", "output", "result", reports=False)
     command(_restore, "data", "training")
     stream = command(_stream, "data", "state", reports=False)

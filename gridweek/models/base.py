@@ -28,6 +28,8 @@ class Model(ABC):
     spread: Mapping[str, str] = {name: double(NormalDist().inv_cdf(level)) for name, level in DECILES.items()}
     # The hourly columns that tell more about the fit.
     details: Sequence[str] = ()
+    # For a model that follows the known covariates: the per-series array with the change of its mean per unit of each.
+    responses: str | None = None
 
     @abstractmethod
     def prepare(self, panel: Panel) -> Panel:
@@ -42,21 +44,22 @@ class Model(ABC):
         return horizon
 
 
-def forecast(panel: Panel, models: Sequence[Model], keep: Sequence[str] = ()) -> DataFrame:
+def forecast(panel: Panel, models: Sequence[Model], keep: Sequence[str] = (), **extra: str) -> DataFrame:
     """One row per series with a target and hour of its horizon, with a struct column per model.
 
     Each struct holds ``mean``, ``sigma``, the deciles and the model's details. A series that is too
-    short to fit repeats its last value. No model adds a shuffle or a join.
+    short to fit repeats its last value. No model adds a shuffle or a join. The per-series columns in
+    ``keep`` and the hourly formulas in ``extra`` are returned too.
     """
     panel = panel.with_target()
     for model in models:
         panel = model.prepare(panel)
     hourly = {name: formula for model in models for name, formula in model.hourly_formulas(panel.spec).items()}
-    horizon = panel.horizon("n_hours", "last_value", "covered", *keep, actual="actual[t]", **hourly)
+    horizon = panel.horizon("n_hours", "last_value", "covered", *keep, actual="actual[t]", **hourly, **extra)
     for model in models:
         horizon = model.predict(horizon, panel.spec)
     results = named(**{model.name: _result(model) for model in models})
-    return horizon.select(*panel.keys, *_HOUR_COLUMNS, *keep, *results)
+    return horizon.select(*panel.keys, *_HOUR_COLUMNS, *keep, *extra, *results)
 
 
 def forecast_alone(panel: Panel, model: Model) -> DataFrame:

@@ -1,7 +1,7 @@
 """The product of training: a blend of models that can be stored, loaded and applied to any series."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from typing import Self
 
@@ -9,17 +9,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridweek.evaluation import blending, scores
+from gridweek.functions.columns import double
 from gridweek.models import regression
 from gridweek.models.base import Model, forecast, stack, with_blend
 from gridweek.models.catalog import DEFAULT_CANDIDATES, MODEL_TYPES, trained
+from gridweek.models.covariate_errors import CovariateErrors, widened
 from gridweek.models.features import learn_slopes
 from gridweek.models.shared import SharedModel, Stopping
 from gridweek.operators.panel import PackedSeries, Panel
-from gridweek.settings import WEEK_AHEAD, ForecastSpec
+from gridweek.settings import MIN_HISTORY, WEEK_AHEAD, ForecastSpec
 from gridweek.storage.model_store import ModelStore, stored_spec
 from gridweek.storage.workspace import concurrently, stage
 
 ENSEMBLE = "ensemble"
+COVARIATE_VARIANCE = "covariate_variance"
 
 _KIND = "forecaster"
 _LEADERBOARD = "leaderboard"
@@ -34,6 +37,7 @@ class Forecaster:
     Shared models are learnt once, from the long history, and so are the tables ``by_series``: the
     ``coefficients`` of the regressions and the ``slopes`` of the shared models' profiles, as far as the
     blend needs them. The other models have nothing to store: they follow whatever recent past they are given.
+    ``covariate_errors`` are those of the forecasts that stand in for the covariates outside training.
     """
 
     spec: ForecastSpec
@@ -41,6 +45,7 @@ class Forecaster:
     weights: Mapping[str, float]
     by_series: Mapping[str, DataFrame]
     leaderboard: DataFrame
+    covariate_errors: CovariateErrors = field(default_factory=CovariateErrors)
 
     @classmethod
     def fit(
@@ -68,18 +73,28 @@ class Forecaster:
 
     def predict(self, panel: Panel) -> DataFrame:
         """The blended ``mean`` and deciles for each horizon hour, also of series that training never saw."""
+        return self.predict_with_variance(panel).drop(COVARIATE_VARIANCE)
+
+    def predict_from_forecasts(self, panel: Panel) -> DataFrame:
+        """``predict`` for a horizon whose covariates are forecasts themselves. The bands allow for their errors."""
+        return widened(self.predict_with_variance(panel), COVARIATE_VARIANCE).drop(COVARIATE_VARIANCE)
+
+    def predict_with_variance(self, panel: Panel) -> DataFrame:
+        """``predict``, with the ``covariate_variance`` that forecast covariates would add to each hour."""
         if panel.spec != self.spec:
             raise ValueError(f"The forecaster was fitted for {self.spec}, but the panel is cut for {panel.spec}")
         if "coefficients" in self.by_series:
             panel = regression.with_stored_fit(panel, self.by_series["coefficients"])
         if "slopes" in self.by_series:
             panel = panel.joined(self.by_series["slopes"])
-        blended = with_blend(forecast(panel, self.models), self.weights, ENSEMBLE)
-        return blended.select(*panel.keys, "time", "step", "actual", f"{ENSEMBLE}.*")
+        variance = {COVARIATE_VARIANCE: self.covariate_errors.variance(self._responses())}
+        blended = with_blend(forecast(panel, self.models, **variance), self.weights, ENSEMBLE)
+        return blended.select(*panel.keys, "time", "step", "actual", f"{ENSEMBLE}.*", COVARIATE_VARIANCE)
 
     def save(self, store: ModelStore) -> None:
         with store.saving(_KIND, self.spec) as version:
             version.manifest["weights"] = dict(self.weights)
+            version.manifest["covariate_errors"] = dict(self.covariate_errors.growth)
             tables = {**self.by_series, _LEADERBOARD: self.leaderboard}
             concurrently(
                 version.folder.spark,
@@ -95,7 +110,18 @@ class Forecaster:
         kinds = [MODEL_TYPES[name] for name, weight in weights.items() if weight]
         models = [kind.load(version) if issubclass(kind, SharedModel) else kind() for kind in kinds]
         by_series = {name: version.read_table(name) for name in version.manifest["tables"] if name != _LEADERBOARD}
-        return cls(stored_spec(version), models, weights, by_series, version.read_table(_LEADERBOARD))
+        errors = CovariateErrors(version.manifest.get("covariate_errors", {}))
+        return cls(stored_spec(version), models, weights, by_series, version.read_table(_LEADERBOARD), errors)
+
+    def _responses(self) -> dict[str, str]:
+        """Formulas for the change of the blend per unit of each known covariate. A repeated last value follows none."""
+        following = [(double(self.weights[model.name]), model.responses) for model in self.models if model.responses]
+
+        def response(index: int) -> str:
+            blended = " + ".join(f"{weight} * {responses}[{index}]" for weight, responses in following) or "0D"
+            return f"IF(n_hours >= {MIN_HISTORY}, {blended}, 0)"
+
+        return {name: response(index) for index, name in enumerate(self.spec.internal.known_covariates)}
 
 
 def stored_leaderboard(store: ModelStore) -> DataFrame:

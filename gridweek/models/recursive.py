@@ -16,6 +16,7 @@ class Recursive(Model):
 
     name = "recursive"
     needs_covariates = True
+    responses = "coefficients"
     hourly = {
         "recursive_mean": "expected[t] + next_residuals[step - 1]",
         "recursive_sigma": "step_rmse * sqrt(residual_growth[step - 1])",

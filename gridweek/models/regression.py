@@ -81,6 +81,7 @@ class Regression(Model):
 
     name = "regression"
     needs_covariates = True
+    responses = "coefficients"
     hourly = {"regression_mean": "expected[t]", "regression_sigma": "fit_rmse"}
 
     def prepare(self, panel: Panel) -> Panel:

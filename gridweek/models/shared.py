@@ -55,6 +55,7 @@ class SharedModel(Model):
     """A model with one set of parameters for all series, which is trained once and then stored."""
 
     needs_covariates = True
+    responses = "slopes"
     learns_from_lags = False
 
     def prepare(self, panel: Panel) -> Panel:

@@ -1,7 +1,7 @@
 """The daily job: apply the stored forecaster to what has landed, and publish the result."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 from itertools import batched
 
@@ -14,10 +14,10 @@ from gridweek.functions.codes import MEASURED, MIX
 from gridweek.models.base import FORECAST_COLUMNS
 from gridweek.models.forecaster import Forecaster
 from gridweek.operators import reading_log
-from gridweek.operators.panel import around_origin
+from gridweek.operators.panel import Panel, around_origin
 from gridweek.plans.inputs import RUN, DailyInputs, arrivals, origin
 from gridweek.plans.run_weather import OWN_PACK, WeatherChoice
-from gridweek.settings import HORIZON, HORIZON_DAYS, TARGET
+from gridweek.settings import HORIZON, HORIZON_DAYS, TARGET, ForecastSpec
 from gridweek.sources import readings
 from gridweek.storage.bundles import PREDICTION, PRODUCTION_FORECAST, RUNUP_DATA, ForecastArchive
 from gridweek.storage.model_store import ModelStore
@@ -84,11 +84,14 @@ def backfill(
 def score_published(spark: SparkSession, data_folder: str, output_folder: str) -> DataFrame:
     """Score all published predictions against the emission factors that were measured afterwards."""
     archive = ForecastArchive(spark, output_folder)
-    dates = archive.dates()
-    period = (dates[0], dates[-1] + timedelta(HORIZON_DAYS)) if dates else ()
+    return scores.of_published(archive.read(PREDICTION), measured_after(spark, data_folder, archive.dates()))
+
+
+def measured_after(spark: SparkSession, data_folder: str, run_dates: Sequence[date]) -> DataFrame:
+    """The ``actual`` emission factors of the weeks that begin on the run dates."""
+    period = (min(run_dates), max(run_dates) + timedelta(HORIZON_DAYS)) if run_dates else ()
     measured = readings.select(readings.read_log(spark, data_folder), [MIX], MEASURED, *period)
-    actuals = reading_log.current(measured, [TARGET]).select("item_id", "time", F.col(TARGET).alias("actual"))
-    return scores.of_published(archive.read(PREDICTION), actuals)
+    return reading_log.current(measured, [TARGET]).select("item_id", "time", F.col(TARGET).alias("actual"))
 
 
 def newest_forecasts(archive: ForecastArchive) -> DataFrame:
@@ -129,6 +132,22 @@ def daily_forecaster(spark: SparkSession, model_folder: str) -> Forecaster:
     return forecaster
 
 
+def prepare_runs(
+    spark: SparkSession,
+    data_folder: str,
+    run_dates: Sequence[date],
+    spec: ForecastSpec,
+    reports: Reports,
+    weather_from: WeatherChoice,
+) -> tuple[DataFrame, Panel]:
+    """The input hours of all runs on the dates, and the panel of those that are ready. The others are reported."""
+    inputs = DailyInputs.read(spark, data_folder, run_dates, reports, weather_from)
+    hours = stage(inputs.hours(), "daily-inputs")
+    inputs.weather.report(hours, reports)
+    reports.write(skipped_series=inputs.readiness(hours).where("NOT ready").select(*RUN, "reason"))
+    return hours, around_origin(hours.join(reports["skipped_series"], RUN, "left_anti"), origin(), RUN, spec)
+
+
 def _with_weather(landed: Mapping[date, dict], choice: WeatherChoice) -> dict[date, dict]:
     """The choice of weather is an input too, so a backfill under another choice publishes every date again."""
     return {run_date: {**inputs, "weather_from": str(choice)} for run_date, inputs in landed.items()}
@@ -143,9 +162,5 @@ def _publish(
     reports: Reports,
     weather_from: WeatherChoice,
 ) -> None:
-    inputs = DailyInputs.read(spark, data_folder, list(runs), reports, weather_from)
-    hours = stage(inputs.hours(), "daily-inputs")
-    inputs.weather.report(hours, reports)
-    reports.write(skipped_series=inputs.readiness(hours).where("NOT ready").select(*RUN, "reason"))
-    ready = hours.join(reports["skipped_series"], RUN, "left_anti")
-    publish_bundles(archive, runs, forecaster.predict(around_origin(ready, origin(), RUN, forecaster.spec)), hours)
+    hours, panel = prepare_runs(spark, data_folder, list(runs), forecaster.spec, reports, weather_from)
+    publish_bundles(archive, runs, forecaster.predict_from_forecasts(panel), hours)

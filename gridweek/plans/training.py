@@ -1,6 +1,8 @@
 """The training job: from a folder of energy and station files to a stored forecaster."""
 
+import logging
 from collections.abc import Collection, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +10,9 @@ from pyspark.sql import functions as F
 from gridweek.functions.codes import ALL_SOURCES
 from gridweek.functions.covariates import with_covariates
 from gridweek.models.catalog import DEFAULT_CANDIDATES, without
+from gridweek.models.covariate_errors import CovariateErrors
 from gridweek.models.forecaster import Forecaster, stored_leaderboard
+from gridweek.operators import forecast_issues
 from gridweek.operators.align import join_station_weather, side_by_side
 from gridweek.operators.panel import around_origin
 from gridweek.operators.timeline import TRAIN, with_holdout
@@ -19,6 +23,8 @@ from gridweek.storage.paths import Location
 from gridweek.storage.reports import Reports
 from gridweek.storage.workspace import concurrently
 
+logger = logging.getLogger(__name__)
+
 
 def history_with_weather(spark: SparkSession, training_folder: str, reports: Reports) -> DataFrame:
     """One row per series and hour with the four sources and the temperature at the series' station."""
@@ -40,6 +46,13 @@ def training_frame(spark: SparkSession, training_folder: str, reports: Reports)
     return with_holdout(with_covariates(history_with_weather(spark, training_folder, reports))).drop("rows_from_end")
 
 
+def forecast_revisions(spark: SparkSession, training_folder: str, reports: Reports) -> DataFrame:
+    """How far the downloaded production forecasts lie from the newest download that holds the same hours."""
+    files = energy_csv.find_files(spark, training_folder, [energy_csv.FORECAST])
+    lines = energy_csv.read_lines(files, reports, "rejected_forecast_lines")
+    return forecast_issues.differences(forecast_issues.downloaded(lines))
+
+
 def train(
     spark: SparkSession,
     training_folder: str,
@@ -49,10 +62,20 @@ def train(
     candidates: Sequence[str] = DEFAULT_CANDIDATES,
     spec: ForecastSpec = WEEK_AHEAD,
 ) -> DataFrame:
-    """Train on the files in ``training_folder``, store the forecaster, and return its leaderboard."""
+    """Train on the files in ``training_folder``, store the forecaster, and return its leaderboard.
+
+    Overlapping downloads of the production forecasts tell by how much the daily job must widen its bands.
+    """
     candidates = without(candidates, excluded_model_types)
     store = ModelStore(spark, model_folder)
-    train_on_frame(training_frame(spark, training_folder, reports), store, candidates, spec)
+    forecaster, errors = concurrently(
+        spark,
+        lambda: _fit(training_frame(spark, training_folder, reports), candidates, spec),
+        lambda: _errors_of_downloads(spark, training_folder, reports),
+    )
+    if not errors.growth:
+        logger.warning("Too few production forecasts overlap in %s; calibrate the bands on the log", training_folder)
+    replace(forecaster, covariate_errors=errors).save(store)
     return stored_leaderboard(store)
 
 
@@ -60,7 +83,7 @@ def train_on_frame(
     frame: DataFrame, store: ModelStore, candidates: Sequence[str] = DEFAULT_CANDIDATES, spec: ForecastSpec = WEEK_AHEAD
 ) -> None:
     """Fit and store a forecaster. The test rows are dropped first, so they cannot influence it."""
-    Forecaster.fit(frame.where(F.col("split") == TRAIN), candidates, spec).save(store)
+    _fit(frame, candidates, spec).save(store)
 
 
 def validate(frame: DataFrame, store: ModelStore) -> DataFrame:
@@ -68,3 +91,16 @@ def validate(frame: DataFrame, store: ModelStore) -> DataFrame:
     last_train_hour = F.max(F.when(F.col("split") == TRAIN, F.col("time")))
     forecaster = Forecaster.load(store)
     return forecaster.predict(around_origin(frame, last_train_hour, spec=forecaster.spec)).drop("step")
+
+
+def _fit(frame: DataFrame, candidates: Sequence[str], spec: ForecastSpec) -> Forecaster:
+    return Forecaster.fit(frame.where(F.col("split") == TRAIN), candidates, spec)
+
+
+def _errors_of_downloads(spark: SparkSession, training_folder: str, reports: Reports) -> CovariateErrors:
+    """A folder of loose files need not hold any production forecast."""
+    try:
+        revisions = forecast_revisions(spark, training_folder, reports)
+    except FileNotFoundError:
+        return CovariateErrors()
+    return CovariateErrors.fit(revisions)

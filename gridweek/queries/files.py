@@ -55,6 +55,11 @@ def merge_forecast_files(spark: SparkSession, data_folder: str) -> DataFrame:
     return history.merge_exports(spark, data_folder, FORECAST, Reports(spark))
 
 
+def forecast_file_revisions(spark: SparkSession, data_folder: str) -> DataFrame:
+    """How much later downloads revised the production forecasts, per series, covariate and days ahead."""
+    return training.forecast_revisions(spark, data_folder, Reports(spark))
+
+
 def upsert_history_files(spark: SparkSession, data_folder: str, second_load_from: date = SECOND_LOAD_FROM) -> DataFrame:
     """Load the earlier history files into a table, merge in the later ones, and show what that changed."""
     table = history.HistoryTable(spark, new_folder(spark, "history").path)

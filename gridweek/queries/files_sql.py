@@ -110,6 +110,29 @@ WITH lines AS (SELECT * FROM ({_ACCEPTED_LINES}) WHERE kind = 'forecast')
 SELECT item_id, time, volume_sun, volume_land_wind, volume_sea_wind FROM {_PRODUCTION_MERGE}
 """
 
+FORECAST_FILE_REVISIONS = f"""
+WITH per_file AS (
+    SELECT item_id, source_name, time, file_id, max(volume) AS volume
+    FROM ({_ACCEPTED_LINES}) WHERE kind = 'forecast' GROUP BY ALL
+), dated AS (
+    SELECT *, (time::DATE - min(time::DATE) OVER (PARTITION BY file_id) + 1)::INT AS lead_day FROM per_file
+), wide AS (
+    SELECT item_id, time, lead_day, {WIDE_PRODUCTION}
+    FROM (FROM dated QUALIFY file_id = max(file_id) OVER (PARTITION BY item_id, source_name, time, lead_day))
+    WHERE lead_day <= 7 GROUP BY ALL
+), issues AS (
+    UNPIVOT (SELECT *, {COVARIATES}, min(lead_day) OVER (PARTITION BY item_id, time) AS against_day FROM wide)
+    ON COLUMNS('^volume_') INTO NAME covariate VALUE volume
+)
+SELECT item_id, covariate, earlier.lead_day, against_day, count(*) AS n_hours,
+    2 * sum(earlier.volume - later.volume) / sum(earlier.volume + later.volume) AS bias,
+    2 * sum(abs(earlier.volume - later.volume)) / sum(earlier.volume + later.volume) AS distance
+FROM issues earlier JOIN issues later USING (item_id, time, covariate, against_day)
+WHERE later.lead_day = against_day AND earlier.lead_day > against_day
+    AND least(earlier.volume, later.volume) >= 0 AND earlier.volume + later.volume > 0
+GROUP BY ALL
+"""
+
 UPSERT_HISTORY_FILES = f"""
 WITH per_file AS (
     SELECT item_id, source_name, time, file_id, landed_at >= TIMESTAMP '2025-01-14' AS second_load,

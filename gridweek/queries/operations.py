@@ -16,7 +16,7 @@ from gridweek.models.catalog import CLASSICAL
 from gridweek.models.forecaster import Forecaster
 from gridweek.models.seasonal_naive import SeasonalNaive
 from gridweek.operators.panel import PackedSeries, around_origin
-from gridweek.plans import handover, prediction, training
+from gridweek.plans import band_calibration, handover, prediction, training
 from gridweek.plans.inputs import RUN, DailyInputs, origin
 from gridweek.plans.next_week import forecastable
 from gridweek.queries.defaults import RUN_DATE
@@ -60,6 +60,12 @@ def score_published_forecasts(spark: SparkSession, data_folder: str, model_folde
     return prediction.score_published(spark, data_folder, _backfilled(spark, data_folder, model_folder))
 
 
+def daily_band_coverage(spark: SparkSession, data_folder: str, model_folder: str | None = None) -> DataFrame:
+    """How the daily runs' bands held per series and day ahead, with and without the production forecasts' errors."""
+    model_folder = model_folder or _trained_model(spark, data_folder)
+    return band_calibration.band_coverage(spark, data_folder, model_folder, Reports(spark))
+
+
 def write_forecast_bundle(spark: SparkSession, data_folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """Publish a fallback bundle, which repeats each series' last day and needs no model, and list what it holds."""
     hours = stage(DailyInputs.read(spark, data_folder, [run_date], Reports(spark)).hours(), "daily-inputs")

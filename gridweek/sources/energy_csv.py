@@ -95,10 +95,10 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("rejection.reason").isNotNull()).select("file_id", "item_id", "rejection.*")
 
 
-def read_lines(files: TextFiles, reports: Reports) -> DataFrame:
+def read_lines(files: TextFiles, reports: Reports, report: str = "rejected_energy_lines") -> DataFrame:
     """Parse classified files once, report what is rejected, and return the accepted lines."""
     parsed = stage(parse_lines(files), "energy-lines")
-    reports.write(rejected_energy_lines=rejected(parsed))
+    reports.write(**{report: rejected(parsed)})
     return accepted(parsed)
 
 

@@ -232,6 +232,23 @@ def test_a_stopped_backfill_resumes_and_its_archive_can_be_scored(
     assert_same_rows(pd.read_parquet(result), expected)
 
 
+def test_the_published_bands_allow_for_the_errors_of_the_production_forecasts(spark, sample_folder, model_folder):
+    days = ["item_id", "lead_day"]
+    report = to_pandas(operations.daily_band_coverage(spark, sample_folder, model_folder), *days).set_index(days)
+    own, wide = report[~report.widened], report[report.widened]
+    published = to_pandas(operations.score_published_forecasts(spark, sample_folder, model_folder))
+    published = published.assign(inside=published.coverage_80 * published.n_scored).groupby(days)
+
+    assert wide.n_scored.equals(published.n_scored.sum())
+    assert list(wide.coverage_80 * wide.n_scored) == pytest.approx(list(published.inside.sum()))
+    gained = (wide.band_width - own.band_width).groupby("lead_day").mean()
+    assert gained.min() > 0 and gained[7] > 3 * gained[1] and (wide.coverage_80 >= own.coverage_80).all()
+
+
+def test_without_landed_runs_no_band_is_scored(spark, model_folder, tmp_path):
+    assert operations.daily_band_coverage(spark, write_tables(tmp_path), model_folder).isEmpty()
+
+
 def test_a_daily_run_can_take_the_weather_of_one_place_for_all_series(spark, model_folder, tmp_path):
     packs = [pack(99, [7.5] * 177, RUN_MIDNIGHT - hours(9), latitude=52.0, longitude=5.0)]
     landed = run(1, range(-9, 0)) + run(2, range(-9, 0))
