@@ -102,7 +102,8 @@ def _reproduce(spark: SparkSession, options: argparse.Namespace) -> None:
 def _update(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add the measured hours of some days to each series' stored regression."""
     hours = measured_hours(spark, options.data_folder, options.start, options.end)
-    RunningRegression(spark, options.model_folder).update(hours, Reports(spark, options.report_folder))
+    history = measured_hours(spark, options.data_folder) if options.correct else None
+    RunningRegression(spark, options.model_folder).update(hours, Reports(spark, options.report_folder), history)
 
 
 def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -174,7 +175,9 @@ def _parser() -> argparse.ArgumentParser:
     for dated in (predict, export, command(_reproduce, "export", "model", "result", reports=False)):
         dated.add_argument("--run-date", required=True, type=date.fromisoformat, help="the first forecast day")
     calibrate = command(_calibrate, "data", "model", reports=False)
-    for load in (calibrate, command(_update, "data", "model"), command(_archive, "data", "archive", reports=False)):
+    update = command(_update, "data", "model")
+    update.add_argument("--correct", action="store_true", help="count a series anew if the load restates its hours")
+    for load in (calibrate, update, command(_archive, "data", "archive", reports=False)):
         load.add_argument("--start", type=date.fromisoformat, help="the first day to read")
         load.add_argument("--end", type=date.fromisoformat, help="the day after the last")
     command(_score, "data", "output", "result", reports=False)

@@ -37,23 +37,34 @@ class RunningRegression:
         """What ``regression.fit`` gives for all hours so far, with each series' ``last_time``."""
         return self._store.load_table(_KIND, self._spec)
 
-    def update(self, hours: DataFrame, reports: Reports) -> DataFrame:
+    def update(self, hours: DataFrame, reports: Reports, history: DataFrame | None = None) -> DataFrame:
         """Add a load with one row per ``item_id`` and ``time``, store the result, and return its parameters.
 
         Only the hours after a series' last one count. So a load may be repeated, or run again after a stop, which
-        leaves the stored version as it was. The other hours go to the report ``hours_already_counted``; to apply
-        corrections of earlier hours, load the history into a new folder.
+        leaves the stored version as it was. The other hours go to the report ``hours_already_counted``.
+
+        Given the ``history`` of the earlier loads, those hours are applied as corrections. A correction also changes
+        the gap that it fills, which moments cannot tell, so its series is counted anew. The other series go on from
+        their state, and a load without such hours does not read the history at all.
         """
-        rows = hours.select("item_id", "time", *(task_columns(self._spec)[name] for name in self._delivered))
+        rows = self._task_rows(hours)
         stored = self._stored_state(hours.sparkSession, hours.schema["item_id"].dataType.simpleString())
         ends = stored.select("item_id", F.col("time").alias("last_time"))
         late = rows.join(ends, "item_id").where("time <= last_time")
         reports.write(hours_already_counted=late.selectExpr("item_id", "time", "'not after the last hour' AS reason"))
+        if history is not None and not reports["hours_already_counted"].isEmpty():
+            corrected = ends.join(reports["hours_already_counted"], "item_id", "left_semi")
+            counted = self._task_rows(history).join(corrected, "item_id").where("time <= last_time").drop("last_time")
+            rows = rows.unionByName(counted.join(rows, ["item_id", "time"], "left_anti"))
+            stored = stored.join(corrected, "item_id", "left_anti")
         with self._store.saving(_KIND, self._spec) as version:
             version.write_table("state", self._merged(self._points(stored, rows)))
             version.write_table("parameters", self._solved(version.read_table("state")))
         return version.read_table("parameters")
 
+    def _task_rows(self, hours: DataFrame) -> DataFrame:
+        return hours.select("item_id", "time", *(task_columns(self._spec)[name] for name in self._delivered))
+
     def _stored_state(self, spark: SparkSession, id_type: str) -> DataFrame:
         if self._store.exists():
             return self._store.load_table(_KIND, self._spec, "state")

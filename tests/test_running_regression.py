@@ -6,6 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from gridweek import cli
 from gridweek.models import regression
@@ -54,6 +55,41 @@ def test_each_update_equals_a_full_refit_although_it_sees_only_its_own_load(spar
     assert state.num_rows == 8 and not any(field.type.num_fields for field in state.schema)
 
 
+def test_corrections_equal_a_full_refit_and_need_only_the_history_of_their_own_series(spark, tmp_path):
+    def measured(name: str, delivered: list[dict]):
+        return measured_hours(spark, write_tables(tmp_path / name, series_hours=delivered))
+
+    own = {item_id: weather_driven(item_id, 200) for item_id in range(1, 6)}
+    first = own[1][:150] + own[2][:60] + own[2][90:150] + own[3][10:150] + own[4][:150] + own[5][:150]
+    restated = series(1, [9.0], MONDAY + hours(70)) + series(4, [None], MONDAY + hours(149), air_temperature=None)
+    second = restated + own[1][150:] + own[2][75:76] + own[3][:1] + own[5][150:180] + weather_driven(6, 60)
+    model = RunningRegression(spark, str(tmp_path / "model"))
+    model.update(measured("first", first), Reports(spark))
+
+    not_loaded_yet = own[2][150:]
+    history = measured("history", first + not_loaded_yet).where("item_id <> 5")
+    model.update(measured("second", second), Reports(spark), history)
+    unreadable = history.where(F.raise_error("the history was read").isNull())
+    updated = model.update(measured("third", own[5][180:]), Reports(spark), unreadable)
+
+    refit = to_pandas(regression.fit(whole(measured("all", first + second + own[5][180:]))), "item_id")
+    np.testing.assert_allclose(to_pandas(updated, "item_id")[refit.columns], refit, rtol=1e-9, atol=1e-14)
+    assert list(refit.n_hours) == [200, 150, 150, 150, 200, 60]
+
+
+def test_the_command_line_applies_a_restated_day_when_asked(spark, tmp_path):
+    delivered, stored = weather_driven(1, 96), str(tmp_path / "model")
+    before = write_tables(tmp_path / "before", series_hours=delivered)
+    after = write_tables(tmp_path / "after", series_hours=delivered + series(1, [9.0], MONDAY + hours(30)))
+    cli.main(["update", "--data-folder", before, "--model-folder", stored])
+
+    day = ["--start", "2024-03-05", "--end", "2024-03-06"]
+    cli.main(["update", "--data-folder", after, "--model-folder", stored, *day, "--correct"])
+
+    refit = regression.fit(whole(measured_hours(spark, after)))
+    assert RunningRegression(spark, stored).parameters().select(refit.columns).first() == pytest.approx(refit.first())
+
+
 def test_a_stopped_or_repeated_load_counts_no_hour_twice(spark, tmp_path, monkeypatch, reports):
     folder, stored = write_tables(tmp_path / "data", series_hours=weather_driven(1, 96)), str(tmp_path / "model")
     model = RunningRegression(spark, stored)
