@@ -1,12 +1,15 @@
 import hashlib
 import random
+import re
 
 import pytest
 
 import corpus_pipeline
-from gridweek.llm.source_mixing import schedule_of, schedule_sources, surplus_by_source
+from gridweek.llm.corpus import training_labels
+from gridweek.llm.quality import QualityClassifier
+from gridweek.llm.source_mixing import capped_weights, schedule_of, schedule_sources, surplus_by_source
 from gridweek.storage.workspace import stage
-from tests.llm.corpora import by_id, documents, edited, prose, with_odd_texts
+from tests.llm.corpora import by_id, documents, edited, prose, with_odd_texts, words_of
 
 LABELS = "doc_id long, quality int"
 
@@ -27,6 +30,27 @@ def planted() -> dict[str, dict]:
     }
 
 
+def are_copies(one: str | None, other: str | None) -> bool:
+    return len({re.sub(r"[\x20\x09-\x0D]+", " ", text or "") for text in (one, other)}) == 1
+
+
+def are_near_copies(*texts: str | None) -> bool:
+    lowered = ([word.encode().lower() for word in words_of(text)] for text in texts)
+    one, other = ({tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} - {()} for words in lowered)
+    return 5 * len(one & other) >= 4 * len(one | other) > 0
+
+
+def odd_rows_to_go(kind: str, docs, odd: dict, folder: str) -> set:
+    """Copies are found by brute force. The two other stages must carry out what their operators decide."""
+    if alike := {"copy": are_copies, "near": are_near_copies}.get(kind):
+        return {key for key in odd for other in odd if other < key and alike(odd[key], odd[other])}
+    if kind == "junk":
+        decided = QualityClassifier().score(docs, training_labels(docs.sparkSession, folder)).where("NOT accepted")
+    else:
+        decided = schedule_sources(docs, capped_weights(docs)).where("NOT in_mix")
+    return odd.keys() & by_id(decided).keys()
+
+
 def test_each_stage_removes_what_was_planted_for_it(spark, planted, tmp_path):
     texts = {key: text for group in planted.values() for key, text in group.items()}
     sources = {key: "flood" if key in planted["flood"] | planted["odd"] else f"s{key % 10}" for key in texts}
@@ -36,7 +60,10 @@ def test_each_stage_removes_what_was_planted_for_it(spark, planted, tmp_path):
     columns, left = docs.columns, set(texts)
 
     for (name, apply), kind in zip(corpus_pipeline.STAGES, ("junk", "copy", "near", "flood")):
+        odd = {key: text for key, text in planted["odd"].items() if key in left}
+        to_go = odd_rows_to_go(kind, docs, odd, str(tmp_path))
         docs = stage(apply(spark, docs, str(tmp_path)), name)
+        assert odd.keys() - by_id(docs).keys() == to_go
         removed, left = left - set(by_id(docs)) - set(planted["odd"]), set(by_id(docs))
         assert docs.columns == columns
         assert removed == set(planted[kind]) if kind != "flood" else set() < removed < set(planted[kind])
@@ -46,6 +73,14 @@ def test_each_stage_removes_what_was_planted_for_it(spark, planted, tmp_path):
     assert by_id(tokens, "decoded_sha256") == digests
 
 
+@pytest.mark.parametrize(("kind", "position"), [("copy", 1), ("near", 2)])
+def test_copies_among_odd_rows_go_also_if_no_stage_came_before(spark, planted, tmp_path, kind, position):
+    odd, (_, apply) = planted["odd"], corpus_pipeline.STAGES[position]
+    docs = documents(spark, odd)
+    to_go = odd_rows_to_go(kind, docs, odd, str(tmp_path))
+    assert to_go and by_id(apply(spark, docs, str(tmp_path)), "text") == {key: (odd[key],) for key in set(odd) - to_go}
+
+
 def test_the_written_tokens_sort_into_the_mix_of_the_folders_weights(spark, tmp_path):
     generator = random.Random(15)
     texts = {key: prose(generator, generator.randint(50, 900)) for key in range(300)}
