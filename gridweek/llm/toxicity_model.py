@@ -1,7 +1,8 @@
 """The toxicity network as a whole: from the bytes of many texts to a logit for each of their overlapping windows.
 
 A word enters twice: by an embedding of its own, if training knew it, and by the embeddings of its character
-n-grams, which also cover inflected, misspelt and unseen words.
+n-grams, which also cover inflected, misspelt and unseen words. Those are pooled by their maximum, so a telling
+stem counts in full whatever is appended to it.
 """
 
 import string
@@ -16,8 +17,9 @@ from gridweek.llm.gru import BiGru
 from gridweek.llm.support.ragged import Ragged, offsets_of, ranges
 from gridweek.llm.support.words import Words, ascii_lower
 
-NGRAM_BITS = 18
 _NGRAM_BYTES = (3, 5)
+# Inflection mostly changes endings, so the beginning of a word is also read at the other lengths that fit a long.
+_STEM_BYTES = (4, 6, 7, 8)
 _WINDOWS_AT_ONCE = 256
 # Matrix products round a ragged last group of columns differently. With none, equal texts score exactly alike.
 _LANES = 64
@@ -34,17 +36,24 @@ def plain_words(texts: pa.Array | pa.ChunkedArray) -> Words:
 
 
 def character_ngrams(spellings: pa.Array) -> Ragged:
-    """For each word, the hashed n-grams that start at each of its bytes, with a space at either end of the word."""
+    """For each word, with a space at either end, its beginnings and the n-grams that start at each of its bytes.
+
+    An n-gram is given as the number that its bytes spell, so unrelated words never meet in a hash.
+    """
     space, nothing = (pa.scalar(text, spellings.type) for text in (b" ", b""))
     framed = Ragged.of(pc.binary_join_element_wise(space, spellings, space, nothing))
     padded = np.concatenate([framed.values, np.zeros(8, np.uint8)])
-    counts = framed.lengths - 2
-    starts = ranges(framed.offsets[:-1], counts)
-    loads = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))[starts]
-    left = np.repeat(framed.offsets[1:], counts) - starts
-    grams = np.column_stack([loads << (64 - 8 * np.minimum(left, size)).view(np.uint64) for size in _NGRAM_BYTES])
-    buckets = (grams ^ grams >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - NGRAM_BITS)
-    return Ragged(buckets.reshape(-1).view(np.int64), offsets_of(len(_NGRAM_BYTES) * counts))
+    loads = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+
+    def read(starts: np.ndarray, ends: np.ndarray, sizes: tuple[int, ...]) -> np.ndarray:
+        loaded, left = loads[starts], (ends - starts).astype(np.uint64)
+        return np.column_stack([loaded << 64 - 8 * np.minimum(left, size) for size in sizes]).reshape(-1)
+
+    firsts, ends, counts = framed.offsets[:-1], framed.offsets[1:], framed.lengths - 2
+    sliding = read(ranges(firsts, counts), np.repeat(ends, counts), _NGRAM_BYTES)
+    places = np.repeat(offsets_of(len(_NGRAM_BYTES) * counts)[:-1], len(_STEM_BYTES))
+    grams = np.insert(sliding, places, read(firsts, ends, _STEM_BYTES))
+    return Ragged(grams, offsets_of(len(_NGRAM_BYTES) * counts + len(_STEM_BYTES)))
 
 
 @dataclass(frozen=True)
@@ -78,22 +87,28 @@ class Windows:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """All that is learnt. The last row of ``word_vectors`` stands for the words outside the ``vocabulary``."""
+    """All that is learnt. The last row of either table of vectors stands for what is outside its vocabulary."""
 
     window_words: int
     stride_words: int
     vocabulary: pa.Array
     word_vectors: np.ndarray
+    ngram_vocabulary: pa.Array
     ngram_vectors: np.ndarray
     network: BiGru
 
     def word_rows(self, spellings: pa.Array) -> np.ndarray:
-        return pc.index_in(spellings, self.vocabulary).fill_null(len(self.vocabulary)).to_numpy()
+        return _rows_in(self.vocabulary, spellings)
 
-    def embedded(self, word_rows: np.ndarray, ngrams: Ragged) -> np.ndarray:
-        """The input of each distinct word: its own vector, and the mean vector of its n-grams."""
-        sums = np.add.reduceat(self.ngram_vectors.take(ngrams.values, axis=0), ngrams.offsets[:-1])
-        return np.hstack([self.word_vectors[word_rows], sums / ngrams.lengths[:, None].astype(sums.dtype)])
+    def ngram_rows(self, spellings: pa.Array) -> Ragged:
+        ngrams = character_ngrams(spellings)
+        return Ragged(_rows_in(self.ngram_vocabulary, pa.array(ngrams.values)), ngrams.offsets)
+
+    def embedded(self, word_rows: np.ndarray, ngram_rows: Ragged) -> np.ndarray:
+        """The input of each distinct word: its own vector, and each component's maximum over its n-grams."""
+        rows, starts = ngram_rows.values, ngram_rows.offsets[:-1]
+        maxima = (np.maximum.reduceat(component.take(rows), starts) for component in self.ngram_vectors.T)
+        return np.column_stack([self.word_vectors[word_rows], *maxima])
 
     def windows(self, texts: Ragged) -> Windows:
         return Windows.over(texts, self.window_words, self.stride_words)
@@ -116,10 +131,14 @@ class ToxicityModel:
         counts = np.diff(windows.offsets)
         highest, (starts, ends) = np.full(len(codes), -np.inf), np.zeros((2, len(codes)), np.int64)
         if len(spellings):
-            vectors = self.embedded(self.word_rows(spellings), character_ngrams(spellings))
+            vectors = self.embedded(self.word_rows(spellings), self.ngram_rows(spellings))
             logits = self.window_logits(windows, codes.values, vectors)
             worst, scored = windows.highest(logits), np.flatnonzero(counts)
             highest[scored] = logits[worst]
             starts[scored] = words.starts[windows.starts[worst]] - words.texts.offsets[scored]
             ends[scored] = words.ends[windows.starts[worst] + windows.lengths[worst] - 1] - words.texts.offsets[scored]
         return highest, starts, ends, counts
+
+
+def _rows_in(vocabulary: pa.Array, entries: pa.Array) -> np.ndarray:
+    return pc.index_in(entries, vocabulary).fill_null(len(vocabulary)).to_numpy().astype(np.intp)

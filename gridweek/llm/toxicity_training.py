@@ -15,13 +15,14 @@ import pyarrow as pa
 
 from gridweek.llm.gru import BiGru
 from gridweek.llm.support.ragged import Ragged, run_offsets
-from gridweek.llm.toxicity_model import NGRAM_BITS, ToxicityModel, character_ngrams, plain_words
+from gridweek.llm.toxicity_model import ToxicityModel, character_ngrams, plain_words
 
 _WORDS_COUNTED_AT_ONCE = 1 << 17
 # A feature that only toxic texts have starts from up to this value.
 _FULL_LEANING = 5.0
 # Among so many features, some lean by chance, and a long text is sure to hold a few of those.
-_STANDARD_ERRORS = 3.0
+# A word takes the maximum over some twenty n-grams, so each of them must be surer than a word.
+_WORD_STANDARD_ERRORS, _NGRAM_STANDARD_ERRORS = 3.0, 3.5
 
 
 @dataclass(frozen=True)
@@ -29,6 +30,7 @@ class Training:
     """The shape of the network, and how long it is trained. The same texts and settings give the same model.
 
     In each step, the share ``word_dropout`` of the words counts as unknown, so that their characters must tell.
+    Up to ``max_ngrams`` n-grams get an embedding: those that lean to the toxic texts, and then the most frequent.
     """
 
     window_words: int = 128
@@ -37,7 +39,8 @@ class Training:
     ngram_size: int = 4
     hidden_size: int = 12
     min_texts_per_word: int = 2
-    word_dropout: float = 0.05
+    max_ngrams: int = 8192
+    word_dropout: float = 0.15
     steps: int = 120
     texts_per_label_and_step: int = 16
     step_size: float = 0.02
@@ -55,11 +58,10 @@ class Training:
         """
         generator = np.random.default_rng(self.seed)
         codes, spellings = plain_words(texts).coded()
-        ngrams = character_ngrams(spellings)
-        model = self._untrained(codes, spellings, ngrams, is_toxic, generator)
+        model = self._untrained(codes, spellings, is_toxic, generator)
         by_label = [np.flatnonzero((is_toxic == label) & (codes.lengths > 0)) for label in (False, True)]
         if all(map(len, by_label)):
-            descent = _Descent(self, model, model.word_rows(spellings), ngrams, generator)
+            descent = _Descent(self, model, model.word_rows(spellings), model.ngram_rows(spellings), generator)
             for step in range(self.steps):
                 chosen = np.concatenate([generator.choice(some, self.texts_per_label_and_step) for some in by_label])
                 descent.step(codes.take(chosen), is_toxic[chosen], fading=min(1.0, 2 - 2 * step / self.steps))
@@ -70,21 +72,27 @@ class Training:
         return model
 
     def _untrained(
-        self, codes: Ragged, spellings: pa.Array, ngrams: Ragged, is_toxic: np.ndarray, generator: np.random.Generator
+        self, codes: Ragged, spellings: pa.Array, is_toxic: np.ndarray, generator: np.random.Generator
     ) -> ToxicityModel:
-        words = _distinct(codes)
+        words, ngrams = _distinct(codes), character_ngrams(spellings)
+        numbered = pa.array(ngrams.values).dictionary_encode()
+        ngrams = Ragged(numbered.indices.to_numpy(), ngrams.offsets)
         parts = np.array_split(np.arange(len(words)), len(words.values) // _WORDS_COUNTED_AT_ONCE + 1)
         word_counts = _texts_by_label([(words, is_toxic)], len(spellings))
         spelt = ((_spelt_out(words.take(part), ngrams), is_toxic[part]) for part in parts)
         known = np.flatnonzero(word_counts.sum(axis=0) >= self.min_texts_per_word)
-
-        word_vectors = np.zeros((len(known) + 1, self.word_size), np.float32)
-        ngram_vectors = np.zeros((1 << NGRAM_BITS, self.ngram_size), np.float32)
-        word_vectors[:-1, 0] = _leaning(*word_counts)[known]
-        ngram_vectors[:, 0] = _leaning(*_texts_by_label(spelt, len(ngram_vectors)))
-        network = BiGru.random(self.word_size + self.ngram_size, self.hidden_size, generator)
-        vocabulary = spellings.take(known)
-        return ToxicityModel(self.window_words, self.stride_words, vocabulary, word_vectors, ngram_vectors, network)
+        ngram_counts = _texts_by_label(spelt, len(numbered.dictionary))
+        leanings = _leaning(*ngram_counts, _NGRAM_STANDARD_ERRORS)
+        telling = np.lexsort((-ngram_counts.sum(axis=0), -leanings))[: self.max_ngrams]
+        return ToxicityModel(
+            self.window_words,
+            self.stride_words,
+            vocabulary=spellings.take(known),
+            word_vectors=_first_vectors(_leaning(*word_counts, _WORD_STANDARD_ERRORS)[known], self.word_size),
+            ngram_vocabulary=numbered.dictionary.take(telling),
+            ngram_vectors=_first_vectors(leanings[telling], self.ngram_size),
+            network=BiGru.random(self.word_size + self.ngram_size, self.hidden_size, generator),
+        )
 
 
 class _Descent:
@@ -125,13 +133,28 @@ class _Descent:
         own, shared = np.hsplit(moves, [self._settings.word_size])
         np.add.at(self._model.word_vectors, word_rows, own)
         for component, move in zip(self._model.ngram_vectors.T, shared.T):
-            np.add.at(component, ngrams.values, np.repeat((move / ngrams.lengths).astype(move.dtype), ngrams.lengths))
+            np.add.at(component, *_through_maxima(component, ngrams, move))
 
 
 def probability(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
+def _first_vectors(leanings: np.ndarray, size: int) -> np.ndarray:
+    """A vector for each leaning, which is its first component, and one for all that is unknown."""
+    vectors = np.zeros((len(leanings) + 1, size), np.float32, order="F")
+    vectors[:-1, 0] = leanings
+    return vectors
+
+
+def _through_maxima(component: np.ndarray, ngrams: Ragged, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams that hold the maxima of some words, and their moves. Those that tie share their word's move."""
+    values, owners = component[ngrams.values], ngrams.owners
+    holders = np.flatnonzero(values == np.maximum.reduceat(values, ngrams.offsets[:-1])[owners])
+    shares = moves / np.bincount(owners[holders], minlength=len(moves)).astype(moves.dtype)
+    return ngrams.values[holders], shares[owners[holders]]
+
+
 def _distinct(rows: Ragged) -> Ragged:
     keys = np.sort(rows.owners << 32 | rows.values)
     keys = keys[run_offsets(keys)[:-1]]
@@ -152,10 +175,10 @@ def _texts_by_label(parts: Iterable[tuple[Ragged, np.ndarray]], n_features: int)
     return counts
 
 
-def _leaning(clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+def _leaning(clean: np.ndarray, toxic: np.ndarray, standard_errors: float) -> np.ndarray:
     """How far the lower Wilson bound of each feature's toxic share lies above the share of all features."""
-    texts, squared = clean + toxic, _STANDARD_ERRORS**2
+    texts, squared = clean + toxic, standard_errors**2
     spread = np.sqrt(toxic * clean / np.maximum(texts, 1) + squared / 4)
-    lower_bound = (toxic + squared / 2 - _STANDARD_ERRORS * spread) / (texts + squared)
+    lower_bound = (toxic + squared / 2 - standard_errors * spread) / (texts + squared)
     usual = toxic.sum() / (texts.sum() + 1)
     return _FULL_LEANING * np.maximum(lower_bound - usual, 0) / (1 - usual)

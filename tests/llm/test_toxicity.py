@@ -12,7 +12,7 @@ from gridweek.llm.gru import BiGru
 from gridweek.llm.support.ragged import Ragged
 from gridweek.llm.toxicity import ToxicityScorer
 from gridweek.llm.toxicity_model import Windows, character_ngrams, plain_words
-from gridweek.llm.toxicity_training import Training, probability
+from gridweek.llm.toxicity_training import Training, _through_maxima, probability
 from tests.llm.corpora import by_id, documents, prose, with_odd_texts
 
 ABUSE = ("zorkwit", "skrumpf", "pixvurk", "jubjakk")
@@ -91,7 +91,7 @@ def test_a_score_is_that_of_the_worst_window_scored_alone(scorer):
     model, texts = scorer.model, list(labelled(12, 1).values())
     for text, logit in zip(texts, model.worst_windows(pa.array(texts))[0]):
         codes, spellings = plain_words(pa.array([text])).coded()
-        inputs = model.embedded(model.word_rows(spellings), character_ngrams(spellings))[codes.values]
+        inputs = model.embedded(model.word_rows(spellings), model.ngram_rows(spellings))[codes.values]
         last = max(len(inputs) - 32, 0)
         alone = [plain_logit(model.network, inputs[start : start + 32]) for start in (*range(0, last, 24), last)]
         assert logit == pytest.approx(max(alone), abs=1e-3)
@@ -115,6 +115,32 @@ def test_characters_give_away_forms_that_training_never_saw(scorer):
     assert np.mean(probability(scorer.model.worst_windows(texts)[0]) >= 0.3) >= 0.9
 
 
+@pytest.mark.parametrize("seed", range(10, 15))
+def test_a_known_stem_is_caught_under_long_endings_whatever_the_seed(seed):
+    texts, generator = labelled(400, seed), random.Random(seed)
+    model = replace(QUICK, seed=seed).fit(pa.array(texts.values()), np.arange(400) % 5 == 0, 0.2)
+    forms = ("zorkwittedness", "skrumpfungen", "pixvurkísimo", "jubjakkerie")
+    unseen = [abusive(generator, 20, forms) for _ in range(100)] + [prose(generator, 99) for _ in range(100)]
+    caught, suspected = (probability(model.worst_windows(pa.array(unseen))[0]) >= 0.3).reshape(2, -1).mean(axis=1)
+    assert caught >= 0.9 and suspected <= 0.02
+
+
+def test_ngrams_are_the_bytes_of_their_own_word():
+    words = [word.encode() for word in ("a", "né", "😀", "unquestionably")]
+    ngrams = character_ngrams(pa.array(words))
+    for word, found in zip(words, np.split(ngrams.values, ngrams.offsets[1:-1])):
+        framed = b" " + word + b" "
+        stems = [framed[:size] for size in (4, 6, 7, 8)]
+        sliding = [framed[start : start + size] for start in range(len(word)) for size in (3, 5)]
+        assert [number.to_bytes(8, "little").lstrip(b"\0") for number in found.tolist()] == stems + sliding
+
+
+def test_a_move_goes_to_the_ngrams_that_hold_the_maximum():
+    ngrams = Ragged.from_rows([[0, 1, 2], [0, 3], [3]], np.int64)
+    rows, moves = _through_maxima(np.array([0.0, 2.0, 2.0, -1.0]), ngrams, np.array([1.0, 3.0, 5.0]))
+    assert list(zip(rows, moves)) == [(1, 0.5), (2, 0.5), (0, 3), (3, 5)]
+
+
 def test_the_order_of_words_can_be_learnt():
     generator, is_toxic = random.Random(4), np.arange(600) % 2 == 0
     phrases = np.where(is_toxic, "you zork it", "it zork you")
@@ -142,6 +168,7 @@ def test_the_sample_is_bounded_and_ids_and_partitions_change_no_score(spark, sco
     docs = documents(spark, {-key: text for key, text in texts.items()}).repartition(5)
     assert np.array_equal(ToxicityScorer.fit(docs, known, QUICK).model.word_vectors, scorer.model.word_vectors)
 
+    assert len(ToxicityScorer.fit(docs, known, replace(QUICK, steps=1, max_ngrams=99)).model.ngram_vectors) == 100
     every_word = replace(QUICK, steps=1, min_texts_per_word=1)
     for bound in ({"max_texts_per_label": 2}, {"max_bytes_per_label": 2000}):
         assert 0 < len(ToxicityScorer.fit(docs, known, every_word, **bound).model.vocabulary) < 500
