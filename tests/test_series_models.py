@@ -9,9 +9,10 @@ import pytest
 from gridweek.models import quantile_regression, regression
 from gridweek.models.arima import Arima
 from gridweek.models.base import forecast_alone
+from gridweek.models.catalog import MODEL_TYPES
 from gridweek.operators.panel import held_out
 from gridweek.plans.next_week import blended_forecast, covered_horizon
-from gridweek.queries import forecasts, series_sql
+from gridweek.queries import backtests, forecasts, series_sql
 from gridweek.settings import MEASURES
 from gridweek.sources.series import announced_hours, measured_hours
 from tests.support import (
@@ -177,3 +178,15 @@ def test_solvers_say_when_they_reach_their_limit(spark, tmp_path):
     for limit, converged in ((1, False), (200, True)):
         assert rows(quantile_regression.fit(panel, [50], limit), "converged") == [(converged,)]
         assert set(rows(forecast_alone(panel, Arima(limit)), "converged")) == {(converged,)}
+
+
+def short_walks(length: int) -> list[dict]:
+    """Walks of whose first 49 hours differencing leaves one day, on which the seasonal factors cancel."""
+    shocks = {seed: np.random.default_rng(seed).normal(0, 0.01, length) for seed in (30, 45, 177, 207)}
+    return [row for item, own in shocks.items() for row in series(item, (0.4 + own.cumsum()).round(4))]
+
+
+def test_every_model_is_ranked_although_arima_factors_cancel(spark, tmp_path):
+    board = to_pandas(backtests.rank_all_model_types(spark, write_tables(tmp_path, series_hours=short_walks(49 + 168))))
+    assert sorted(board.model_name) == sorted(MODEL_TYPES)
+    assert set(board.n_scored) == {4 * 168} and np.isfinite(board.wql).all()
