@@ -190,3 +190,10 @@ def test_every_model_is_ranked_although_arima_factors_cancel(spark, tmp_path):
     board = to_pandas(backtests.rank_all_model_types(spark, write_tables(tmp_path, series_hours=short_walks(49 + 168))))
     assert sorted(board.model_name) == sorted(MODEL_TYPES)
     assert set(board.n_scored) == {4 * 168} and np.isfinite(board.wql).all()
+
+
+def test_arima_fits_series_whose_factors_cancel(spark, tmp_path):
+    weeks = to_pandas(forecasts.forecast_arima(spark, write_tables(tmp_path, series_hours=short_walks(49))))
+    assert_valid_deciles(weeks)
+    assert len(weeks) == 4 * 168 and weeks.orders.notna().all()
+    assert weeks.query("step == 1")["mean"].between(0.1, 0.7).all()
