@@ -76,7 +76,7 @@ class Direct(SharedModel):
             minInstancesPerNode=min_leaf_hours,
             seed=0,
         )
-        trees = learner.fit(with_bins(examples, Features(spec).in_advance, "features"))
+        trees = learner.fit(with_bins(examples, Features(spec).in_advance, "features", to_learn=True))
         if trees.getNumTrees == stopping.max_rounds:
             stopping.warn_of_limit(cls.name)
         return cls(trees)

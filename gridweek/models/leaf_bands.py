@@ -8,11 +8,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridweek.operators.sizing import in_tasks
 from gridweek.settings import DECILES
 from gridweek.storage.versions import Version
 
@@ -67,9 +68,16 @@ class LeafBands:
         return stored and cls(tree=DecisionTreeRegressionModel.load((version.folder / _NAME).path), **stored)
 
 
-def with_bins(hours: DataFrame, inputs: Sequence[str], vector: str) -> DataFrame:
-    """Features share one scale, so fixed bins serve them all. MLlib would draw its own from a sample of partitions."""
-    nominal = {"ml_attr": {"type": "nominal", "num_vals": _BINS}}
-    bins = {f"{name}_bin": f"rint({_BINS - 1} / (1 + exp(-2 * {name})))" for name in inputs}
-    binned = hours.select("*", *(F.expr(formula).alias(name, metadata=nominal) for name, formula in bins.items()))
-    return VectorAssembler(inputCols=list(bins), outputCol=vector).transform(binned).drop(*bins)
+def with_bins(hours: DataFrame, inputs: Sequence[str], vector: str, to_learn: bool = False) -> DataFrame:
+    """Features share one scale, so fixed bins serve them all. MLlib would draw its own from a sample of partitions.
+
+    MLlib keeps hundreds of bytes for each hour ``to_learn`` from, and reads them for every level of every tree. So
+    those hours are counted and, with the bins in place of the inputs, dealt to tasks of a bounded size.
+    """
+    bins = (F.expr(f"tinyint(rint({_BINS - 1} / (1 + exp(-2 * {name}))))") for name in inputs)
+    binned = hours.withColumn(vector, F.array(*bins))
+    if to_learn:
+        binned = in_tasks(binned.drop(*inputs), hours.count(), weight=2)
+    nominal = [{"idx": index, "name": f"{name}_bin", "num_vals": _BINS} for index, name in enumerate(inputs)]
+    vectors = binned.withColumn(vector, array_to_vector(F.col(vector).cast("array<double>")))
+    return vectors.withMetadata(vector, {"ml_attr": {"attrs": {"nominal": nominal}, "num_attrs": len(nominal)}})

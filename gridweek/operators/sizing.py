@@ -1,9 +1,14 @@
-"""Join strategies that follow a counted size rather than Spark's estimate."""
+"""Join strategies and task sizes that follow a counted size rather than Spark's estimate."""
+
+import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 # As a hash table, so many narrow rows take some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
+# Sorting so many narrow rows takes a task about 150 megabytes.
+ROWS_PER_TASK = 1_000_000
 
 
 def by_size(side: DataFrame, n_rows: int, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -12,3 +17,14 @@ def by_size(side: DataFrame, n_rows: int, max_rows: int = MAX_BROADCAST_ROWS) ->
     Spark's own estimate is no guide here: it sizes unpacked rows like the compressed rows that they came from.
     """
     return side.hint("broadcast" if n_rows <= max_rows else "merge")
+
+
+def in_tasks(rows: DataFrame, n_rows: int, keys: Sequence[str] = (), weight: int = 1) -> DataFrame:
+    """Deal the counted rows, by ``keys`` or else evenly, to as many tasks as keep each one small.
+
+    A row takes its task as much memory as ``weight`` narrow ones. Spark sizes tasks by compressed bytes, of which an
+    hour has only a few. Rows that fit one task are left where they are; otherwise every core gets as many tasks.
+    """
+    needed = math.ceil(weight * n_rows / ROWS_PER_TASK)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores * math.ceil(needed / cores), *keys) if needed > 1 else rows
