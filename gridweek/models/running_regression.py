@@ -17,6 +17,7 @@ from gridweek.functions.clock import add_hours, epoch_hour, weekend_hours_before
 from gridweek.functions.columns import named, struct_of
 from gridweek.models import regression
 from gridweek.operators.panel import task_columns
+from gridweek.operators.sizing import in_tasks
 from gridweek.settings import MIN_HISTORY, WEEK_AHEAD, WEEKEND, ForecastSpec
 from gridweek.storage.model_store import ModelStore
 from gridweek.storage.reports import Reports
@@ -77,12 +78,12 @@ class RunningRegression:
 
     def _points(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
         """The weighted points of a series: its stored moments, and the weekday and weekend hours of each stretch."""
-        series = Window.partitionBy("item_id")
-        along = series.orderBy("time")
+        along = Window.partitionBy("item_id").orderBy("time")
         whole = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         is_stored = F.col("n_hours").isNotNull()
         both = stored.unionByName(rows, allowMissingColumns=True)
-        both = both.withColumn("counted_until", F.max(F.when(is_stored, F.col("time"))).over(series))
+        both = in_tasks(both, both.count(), ["item_id"], weight=4)
+        both = both.withColumn("counted_until", F.max(F.when(is_stored, F.col("time"))).over(whole))
         both = both.where(is_stored | F.expr("counted_until IS NULL OR time > counted_until"))
 
         start = epoch_hour("time") + is_stored.cast("int")

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from gridweek.models.direct import Direct
 from gridweek.models.features import Features
+from gridweek.models.running_regression import RunningRegression
 from gridweek.models.shared import Stopping
 from gridweek.operators import sizing
 from gridweek.queries.trials import PRODUCTION_TWO_DAYS_AHEAD
-from tests.support import assert_same_rows, to_pandas
+from gridweek.sources.series import measured_hours
+from gridweek.storage.reports import Reports
+from tests.support import assert_same_rows, to_pandas, weather_driven, write_tables
 
 LIMIT = 400
 
@@ -48,3 +51,15 @@ def test_the_same_trees_are_boosted_in_small_tasks(spark, monkeypatch, learnt_fr
     shrink_tasks(monkeypatch)
     assert_same_rows(forecasts(), expected)
     assert expected.direct_mean.nunique() > 2 and fullest_task(learnt_from[-1]) <= LIMIT / 2
+
+
+def test_a_large_load_updates_the_regression_in_many_tasks(spark, monkeypatch, tmp_path):
+    delivered = [row for item in range(40) for row in weather_driven(item, 60)]
+    load = measured_hours(spark, write_tables(tmp_path / "data", series_hours=delivered))
+    expected = to_pandas(RunningRegression(spark, str(tmp_path / "whole")).update(load, Reports(spark)))
+    shrink_tasks(monkeypatch)
+    parameters = RunningRegression(spark, str(tmp_path / "dealt")).update(load, Reports(spark))
+
+    assert_same_rows(to_pandas(parameters), expected)
+    states = [pd.read_parquet(part) for part in (tmp_path / "dealt").glob("**/state/*.parquet")]
+    assert len(expected) == 40 and max(state.n_hours.sum() for state in states) <= LIMIT
