@@ -13,6 +13,7 @@ from gridweek.models.running_regression import RunningRegression
 from gridweek.models.shared import Stopping
 from gridweek.operators import sizing
 from gridweek.queries.trials import PRODUCTION_TWO_DAYS_AHEAD
+from gridweek.settings import WEEK_AHEAD
 from gridweek.sources.series import measured_hours
 from gridweek.storage.reports import Reports
 from tests.support import assert_same_rows, to_pandas, weather_driven, write_tables
@@ -36,7 +37,7 @@ def learnt_from(monkeypatch) -> list[DataFrame]:
     return tables
 
 
-@pytest.mark.parametrize("spec", [PRODUCTION_TWO_DAYS_AHEAD])
+@pytest.mark.parametrize("spec", [PRODUCTION_TWO_DAYS_AHEAD, WEEK_AHEAD])
 def test_the_same_trees_are_boosted_in_small_tasks(spark, monkeypatch, learnt_from, spec):
     inputs, generator = list(Features(spec).in_advance), np.random.default_rng(0)
     table = pd.DataFrame(generator.normal(size=(3000, len(inputs))), columns=inputs)
