@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from gridweek.operators.sizing import in_tasks
 from gridweek.settings import DECILES
 from gridweek.storage.versions import Version
+from gridweek.storage.workspace import stage
 
 _BINS = 16
 _NAME = "leaf_bands"
@@ -36,7 +37,8 @@ class LeafBands:
         Neighbouring hours err together, so a leaf needs thousands of them. Errors are rounded on a scale that
         compresses spikes; so the exact deciles come from a bounded histogram, whatever the partitioning.
         """
-        hours = with_bins(hours, inputs, "band_features").withColumn("error", F.expr("rint(256 * asinh(error)) / 256"))
+        errors = stage(hours.selectExpr("rint(256 * asinh(error)) / 256 AS error", *inputs), "band-errors")
+        errors = errors.withColumn("error_size", F.abs("error"))
         learner = DecisionTreeRegressor(
             featuresCol="band_features",
             labelCol="error_size",
@@ -46,9 +48,10 @@ class LeafBands:
             minInstancesPerNode=min_leaf_hours,
             seed=0,
         )
-        tree = learner.fit(hours.withColumn("error_size", F.abs("error")))
+        tree = learner.fit(with_bins(errors, inputs, "band_features", to_learn=True))
+        placed = tree.transform(with_bins(errors, inputs, "band_features"))
         deciles = F.transform(F.percentile("error", list(DECILES.values())), F.sinh)
-        by_leaf = sorted(tree.transform(hours).groupBy("leaf").agg(deciles).collect())
+        by_leaf = sorted(placed.groupBy("leaf").agg(deciles).collect())
         return cls(list(inputs), tree, [own for _, own in by_leaf])
 
     def apply(self, hours: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridweek.models.direct import Direct
 from gridweek.models.features import Features
+from gridweek.models.leaf_bands import LeafBands
 from gridweek.models.running_regression import RunningRegression
 from gridweek.models.shared import Stopping
 from gridweek.operators import sizing
@@ -64,3 +65,13 @@ def test_a_large_load_updates_the_regression_in_many_tasks(spark, monkeypatch, t
     assert_same_rows(to_pandas(parameters), expected)
     states = [pd.read_parquet(part) for part in (tmp_path / "dealt").glob("**/state/*.parquet")]
     assert len(expected) == 40 and max(state.n_hours.sum() for state in states) <= LIMIT
+
+
+def test_the_same_bands_are_learnt_in_small_tasks(spark, monkeypatch, learnt_from):
+    lead, noise = np.random.default_rng(0).normal(size=(2, 3000))
+    errors = spark.createDataFrame(pd.DataFrame({"lead": lead, "error": noise * np.exp(lead)})).coalesce(1)
+    expected = LeafBands.fit(errors, ["lead"], min_leaf_hours=500).deciles
+    shrink_tasks(monkeypatch)
+
+    assert LeafBands.fit(errors, ["lead"], min_leaf_hours=500).deciles == expected
+    assert len(expected) > 2 and fullest_task(learnt_from[-1]) <= LIMIT / 2
