@@ -4,12 +4,15 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # As a hash table, so many narrow rows take some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
 # Sorting so many narrow rows takes a task about 150 megabytes.
 ROWS_PER_TASK = 1_000_000
 
+_KEY_BUCKETS = 1024
+
 
 def by_size(side: DataFrame, n_rows: int, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Have one side of a join broadcast if its ``n_rows``, counted or proven, are few. Otherwise the join shuffles.
@@ -28,3 +31,15 @@ def in_tasks(rows: DataFrame, n_rows: int, keys: Sequence[str] = (), weight: int
     needed = math.ceil(weight * n_rows / ROWS_PER_TASK)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores * math.ceil(needed / cores), *keys) if needed > 1 else rows
+
+
+def for_grouping(rows: DataFrame, keys: Sequence[str], weight: int = 1) -> DataFrame:
+    """Count the rows and put them ``in_tasks`` for an aggregation by ``keys``, which then needs no shuffle of its own.
+
+    They are counted in buckets of keys, which shows whether one key alone would overfill a task. If so, they are dealt
+    evenly instead, and the aggregation reduces that key in every task before it shuffles.
+    """
+    buckets = rows.groupBy(F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS))).count()
+    counts = [count for _, count in buckets.collect()]
+    crowded = weight * (max(counts, default=0) - sum(counts) / _KEY_BUCKETS) > ROWS_PER_TASK
+    return in_tasks(rows, sum(counts), () if crowded else keys, weight)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridweek.functions.clock import in_period
 from gridweek.functions.covariates import with_covariates
 from gridweek.operators.latest import latest
+from gridweek.operators.sizing import for_grouping
 from gridweek.settings import MEASURES
 from gridweek.sources.tables import read_table
 
@@ -36,7 +37,7 @@ def audited_hours(deliveries: DataFrame) -> DataFrame:
         f"(count({measure}) > 0 AND (count({measure}) < count(*) OR min({measure}) < max({measure})))"
         for measure in MEASURES
     )
-    hours = deliveries.withColumnRenamed("hour_start", "time")
+    hours = for_grouping(deliveries.withColumnRenamed("hour_start", "time"), _HOUR, weight=4)
     return latest(hours, _HOUR, ["row_id"], n_rows=F.count("*"), conflicting=F.expr(differs))
 
 

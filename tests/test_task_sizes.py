@@ -13,11 +13,13 @@ from gridweek.models.leaf_bands import LeafBands
 from gridweek.models.running_regression import RunningRegression
 from gridweek.models.shared import Stopping
 from gridweek.operators import sizing
+from gridweek.queries import series_sql
 from gridweek.queries.trials import PRODUCTION_TWO_DAYS_AHEAD
 from gridweek.settings import WEEK_AHEAD
-from gridweek.sources.series import measured_hours
+from gridweek.sources.series import audited_hours, measured_hours
+from gridweek.sources.tables import read_table
 from gridweek.storage.reports import Reports
-from tests.support import assert_same_rows, to_pandas, weather_driven, write_tables
+from tests.support import assert_same_rows, run_sql, series, to_pandas, weather_driven, write_tables
 
 LIMIT = 400
 
@@ -75,3 +77,21 @@ def test_the_same_bands_are_learnt_in_small_tasks(spark, monkeypatch, learnt_fro
 
     assert LeafBands.fit(errors, ["lead"], min_leaf_hours=500).deciles == expected
     assert len(expected) > 2 and fullest_task(learnt_from[-1]) <= LIMIT / 2
+
+
+def test_hours_are_audited_in_small_tasks(spark, monkeypatch, tmp_path):
+    first = series(1, [0.3] * 1500)
+    folder = write_tables(tmp_path, series_hours=first + first[:50] + series(1, [None, 0.3, 0.4] * 10))
+    shrink_tasks(monkeypatch)
+    audited = audited_hours(read_table(spark, folder, "series_hours"))
+
+    assert_same_rows(to_pandas(audited.drop("row_id")), run_sql(folder, series_sql.TO_SERIES_FRAME))
+    assert fullest_task(audited) <= LIMIT / 2
+
+
+def test_a_key_that_would_overfill_a_task_is_shared_by_many(spark, monkeypatch):
+    shrink_tasks(monkeypatch)
+    keyed = spark.range(3000, numPartitions=1).selectExpr("IF(id < 2000, NULL, id) AS key")
+    dealt = sizing.for_grouping(keyed, ["key"])
+    assert dealt.count() == 3000 and fullest_task(dealt) <= LIMIT
+    assert sizing.for_grouping(keyed.where("key < 0"), ["key"]).isEmpty()
