@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridweek.functions.codes import WIDE_COLUMNS
+from gridweek.operators.sizing import for_grouping
 from gridweek.storage.workspace import stage
 
 HOUR = ("item_id", "time")
@@ -20,14 +21,17 @@ def side_by_side(
     sources: Sequence[str],
     order: Sequence[str],
     keys: Sequence[str] = HOUR,
+    dealt: bool = False,
     **aggregates: Column,
 ) -> DataFrame:
     """Turn a row per reading into a row per hour, with the columns of each source.
 
     Where a source repeats an hour, the reading that is greatest in ``order`` counts, even if its
     value is null; among readings that tie, the largest value does. Deduplicating and widening share
-    one aggregation, where a chain of outer joins would shuffle once per source.
+    one aggregation, where a chain of outer joins would shuffle once per source. Unless they are
+    ``dealt`` already, the readings are first counted and dealt to tasks of a bounded size.
     """
+    readings = readings if dealt else for_grouping(readings, keys)
     columns = [
         newest_of(source, order, field).alias(column)
         for source in sources

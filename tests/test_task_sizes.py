@@ -13,13 +13,14 @@ from gridweek.models.leaf_bands import LeafBands
 from gridweek.models.running_regression import RunningRegression
 from gridweek.models.shared import Stopping
 from gridweek.operators import sizing
+from gridweek.operators.align import side_by_side
 from gridweek.queries import series_sql
 from gridweek.queries.trials import PRODUCTION_TWO_DAYS_AHEAD
 from gridweek.settings import WEEK_AHEAD
 from gridweek.sources.series import audited_hours, measured_hours
 from gridweek.sources.tables import read_table
 from gridweek.storage.reports import Reports
-from tests.support import assert_same_rows, run_sql, series, to_pandas, weather_driven, write_tables
+from tests.support import assert_same_rows, rows, run_sql, series, to_pandas, weather_driven, write_tables
 
 LIMIT = 400
 
@@ -95,3 +96,12 @@ def test_a_key_that_would_overfill_a_task_is_shared_by_many(spark, monkeypatch):
     dealt = sizing.for_grouping(keyed, ["key"])
     assert dealt.count() == 3000 and fullest_task(dealt) <= LIMIT
     assert sizing.for_grouping(keyed.where("key < 0"), ["key"]).isEmpty()
+
+
+def test_sources_are_put_side_by_side_in_small_tasks(spark, monkeypatch):
+    columns = "id DIV 5000 AS item_id", "id DIV 2 AS time", "'sun' AS source_name", "id AS file_id", "-id AS volume"
+    shrink_tasks(monkeypatch)
+    wide = side_by_side(spark.range(6000, numPartitions=1).selectExpr(*columns), ["sun"], ["file_id"])
+
+    assert rows(wide, "time", "volume_sun") == [(hour, -2 * hour - 1) for hour in range(3000)]
+    assert fullest_task(wide) <= LIMIT
