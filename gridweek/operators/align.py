@@ -72,7 +72,9 @@ def outer_merge(lines: DataFrame, sources: Sequence[str]) -> DataFrame:
 def join_station_weather(hours: DataFrame, series_stations: DataFrame, temperatures: DataFrame) -> DataFrame:
     """Add the ``air_temperature`` that each series' station observed. No hour is added or removed."""
     located = hours.join(series_stations, "item_id", "left")
-    return located.join(temperatures, ["station_id", "time"], "left").select(*hours.columns, "air_temperature")
+    # Station hours compress to a byte or two each, so Spark would broadcast millions of them to every task.
+    joined = located.join(temperatures.hint("merge"), ["station_id", "time"], "left")
+    return joined.select(*hours.columns, "air_temperature")
 
 
 def join_model_weather(hours: DataFrame, temperatures: DataFrame) -> DataFrame:

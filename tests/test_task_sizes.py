@@ -13,7 +13,7 @@ from gridweek.models.leaf_bands import LeafBands
 from gridweek.models.running_regression import RunningRegression
 from gridweek.models.shared import Stopping
 from gridweek.operators import sizing
-from gridweek.operators.align import side_by_side
+from gridweek.operators.align import join_station_weather, side_by_side
 from gridweek.queries import series_sql
 from gridweek.queries.trials import PRODUCTION_TWO_DAYS_AHEAD
 from gridweek.settings import WEEK_AHEAD
@@ -105,3 +105,14 @@ def test_sources_are_put_side_by_side_in_small_tasks(spark, monkeypatch):
 
     assert rows(wide, "time", "volume_sun") == [(hour, -2 * hour - 1) for hour in range(3000)]
     assert fullest_task(wide) <= LIMIT
+
+
+def test_no_task_holds_the_temperatures_of_all_stations(spark, capsys):
+    history = spark.range(3).selectExpr("id AS item_id", "7 AS time")
+    stations = spark.range(2).selectExpr("id AS item_id", "260 + id AS station_id")
+    temperatures = spark.range(9).selectExpr("253 + id AS station_id", "id AS time", "id / 2 AS air_temperature")
+    joined = join_station_weather(history, stations, temperatures)
+
+    assert rows(joined, "item_id", "air_temperature") == [(0, 3.5), (1, None), (2, None)]
+    joined.explain()
+    assert "SortMergeJoin [station_id" in capsys.readouterr().out
