@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from gridweek.functions import codes
 from gridweek.functions.clock import add_hours, midnight, start_of_hour, within_days
-from gridweek.operators.align import side_by_side
+from gridweek.operators.align import HOUR, side_by_side
 from gridweek.operators.latest import latest
+from gridweek.operators.sizing import for_grouping
 from gridweek.settings import HORIZON_DAYS, RUNUP_DAYS
 from gridweek.sources import readings
 from gridweek.sources.readings import DELIVERY_ORDER
@@ -98,11 +99,13 @@ def _replay(
     days_after: int,
     **aggregates: Column,
 ) -> DataFrame:
+    """A reading is copied for the runs that see it only after it has been dealt to its task."""
     start, end = min(run_dates) - timedelta(days_before), max(run_dates) + timedelta(days_after)
+    most_copies = min(len(run_dates), days_before + days_after)
     known = (
-        readings.select(log, sources, classification, start, end)
+        for_grouping(readings.select(log, sources, classification, start, end), HOUR, weight=most_copies)
         .withColumn("run_date", F.explode(F.lit(sorted(set(run_dates)))))
         .where(within_days("time", "run_date", days_before, days_after))
         .where(F.col("landed_at") <= add_hours(midnight("run_date"), RUN_HOUR))
     )
-    return side_by_side(known, sources, DELIVERY_ORDER, ("item_id", "run_date", "time"), **aggregates)
+    return side_by_side(known, sources, DELIVERY_ORDER, ("item_id", "run_date", "time"), dealt=True, **aggregates)

@@ -1,5 +1,7 @@
 """More rows make more tasks rather than larger ones, and change no result."""
 
+from datetime import datetime, timedelta
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -14,13 +16,13 @@ from gridweek.models.running_regression import RunningRegression
 from gridweek.models.shared import Stopping
 from gridweek.operators import sizing
 from gridweek.operators.align import join_station_weather, side_by_side
-from gridweek.queries import series_sql
+from gridweek.queries import readings, readings_sql, series_sql
 from gridweek.queries.trials import PRODUCTION_TWO_DAYS_AHEAD
 from gridweek.settings import WEEK_AHEAD
 from gridweek.sources.series import audited_hours, measured_hours
 from gridweek.sources.tables import read_table
 from gridweek.storage.reports import Reports
-from tests.support import assert_same_rows, rows, run_sql, series, to_pandas, weather_driven, write_tables
+from tests.support import assert_same_rows, reading, rows, run_sql, series, to_pandas, weather_driven, write_tables
 
 LIMIT = 400
 
@@ -116,3 +118,22 @@ def test_no_task_holds_the_temperatures_of_all_stations(spark, capsys):
     assert rows(joined, "item_id", "air_temperature") == [(0, 3.5), (1, None), (2, None)]
     joined.explain()
     assert "SortMergeJoin [station_id" in capsys.readouterr().out
+
+
+def revised_readings(start: datetime, classification: int) -> list[dict]:
+    """A hundred hours of sun for ten series, delivered before the first run and again before the last."""
+    return [
+        reading(item, 2, start + timedelta(hours=hour), float(landed.day), landed, classification=classification)
+        for landed in (datetime(2025, 1, 19), datetime(2025, 1, 22))
+        for item in range(10)
+        for hour in range(100)
+    ]
+
+
+def test_forecasts_are_replayed_in_small_tasks(spark, monkeypatch, tmp_path):
+    folder = write_tables(tmp_path, grid_readings=revised_readings(datetime(2025, 1, 22), classification=1))
+    shrink_tasks(monkeypatch)
+    weeks = readings.horizon_window(spark, folder)
+
+    assert_same_rows(to_pandas(weeks), run_sql(folder, readings_sql.HORIZON_WINDOW))
+    assert weeks.count() == 3000 and fullest_task(weeks) <= LIMIT
