@@ -14,6 +14,7 @@ from gridweek.functions.covariates import with_covariates
 from gridweek.operators.align import side_by_side
 from gridweek.operators.latest import latest
 from gridweek.operators.profiles import emission_sums
+from gridweek.operators.sizing import for_grouping
 from gridweek.sources import readings
 from gridweek.sources.readings import DELIVERY_ORDER
 from gridweek.storage.derived_table import DerivedTable
@@ -57,6 +58,7 @@ class CurrentReadings(StreamJob):
         return self.current.read()
 
     def _latest(self, rows: DataFrame) -> DataFrame:
+        rows = for_grouping(rows, self.keys)
         return latest(rows, self.keys, DELIVERY_ORDER, first_landed_at=F.min("first_landed_at"))
 
 

@@ -16,12 +16,13 @@ from gridweek.models.running_regression import RunningRegression
 from gridweek.models.shared import Stopping
 from gridweek.operators import sizing
 from gridweek.operators.align import join_station_weather, side_by_side
-from gridweek.queries import readings, readings_sql, series_sql
+from gridweek.queries import readings, readings_sql, series_sql, streams_sql
 from gridweek.queries.trials import PRODUCTION_TWO_DAYS_AHEAD
 from gridweek.settings import WEEK_AHEAD
 from gridweek.sources.series import audited_hours, measured_hours
 from gridweek.sources.tables import read_table
 from gridweek.storage.reports import Reports
+from gridweek.streaming.readings import CurrentReadings
 from tests.support import assert_same_rows, reading, rows, run_sql, series, to_pandas, weather_driven, write_tables
 
 LIMIT = 400
@@ -137,3 +138,15 @@ def test_forecasts_are_replayed_in_small_tasks(spark, monkeypatch, tmp_path):
 
     assert_same_rows(to_pandas(weeks), run_sql(folder, readings_sql.HORIZON_WINDOW))
     assert weeks.count() == 3000 and fullest_task(weeks) <= LIMIT
+
+
+def test_streamed_readings_are_combined_in_small_tasks(spark, monkeypatch, tmp_path):
+    folder = write_tables(tmp_path / "data", grid_readings=revised_readings(datetime(2025, 1, 10), classification=2))
+    shrink_tasks(monkeypatch)
+    job = CurrentReadings(spark, str(tmp_path / "state"))
+    job.catch_up(folder)
+    job.merge_batch(job.select(read_table(spark, folder, "grid_readings")))
+    current = job.result()
+
+    assert_same_rows(to_pandas(current), run_sql(folder, streams_sql.STREAM_UPSERT_READINGS))
+    assert fullest_task(current) <= LIMIT
