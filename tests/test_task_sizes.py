@@ -150,3 +150,14 @@ def test_streamed_readings_are_combined_in_small_tasks(spark, monkeypatch, tmp_p
 
     assert_same_rows(to_pandas(current), run_sql(folder, streams_sql.STREAM_UPSERT_READINGS))
     assert fullest_task(current) <= LIMIT
+
+
+def test_a_run_up_is_shuffled_once_for_all_run_dates(spark, monkeypatch, tmp_path, capsys):
+    folder = write_tables(tmp_path, grid_readings=revised_readings(datetime(2025, 1, 10), classification=2))
+    shrink_tasks(monkeypatch)
+    runups = readings.runup_window(spark, folder)
+    runups.explain()
+    after_shuffle, before_shuffle = capsys.readouterr().out.split("Exchange")
+
+    assert "Generate" in after_shuffle and "Generate" not in before_shuffle and "Sort" not in before_shuffle
+    assert_same_rows(to_pandas(runups), run_sql(folder, readings_sql.RUNUP_WINDOW))
