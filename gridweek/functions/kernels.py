@@ -1,9 +1,11 @@
 """The bridge to NumPy, for the few recurrences and solvers that SQL cannot express."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +26,31 @@ def series_udf(kernel: Callable[..., tuple], fields: str) -> Callable[..., Colum
     return F.pandas_udf(apply, fields)
 
 
+def hourly_udf(kernel: Callable[..., tuple], fields: Mapping[str, str]) -> Callable[..., Column]:
+    """Like ``series_udf``, for a kernel that returns values for every hour. Its arrays are never boxed.
+
+    It takes arrays of doubles, in which null is NaN, and a null array is empty. NaN in its results becomes null.
+    """
+
+    def unpacked(column: pa.Array) -> Iterable[np.ndarray]:
+        values = column.flatten().to_numpy(zero_copy_only=False)
+        ends = column.value_lengths().fill_null(0).to_numpy().cumsum()
+        return (values[start:end] for start, end in pairwise([0, *ends]))
+
+    def packed(results: list, kind: str) -> pa.Array:
+        if not kind.startswith("array"):
+            return pa.array(results, from_pandas=True)
+        offsets = pa.array(np.cumsum([0, *map(len, results)]), pa.int32())
+        return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([[], *results]), from_pandas=True))
+
+    def apply(*columns: pa.Array) -> pa.Array:
+        results = [kernel(*arrays) for arrays in zip(*map(unpacked, columns))]
+        parts = [packed([result[index] for result in results], kind) for index, kind in enumerate(fields.values())]
+        return pa.StructArray.from_arrays(parts, names=list(fields))
+
+    return F.arrow_udf(apply, ", ".join(f"{name} {kind}" for name, kind in fields.items()))
+
+
 def matrix_udf(kernel: Callable[[np.ndarray], np.ndarray]) -> Callable[..., Column]:
     """Make a column function of ``kernel``, which maps a batch of rows, as a matrix, to an array per row."""
 

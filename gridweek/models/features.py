@@ -16,25 +16,27 @@ the observed hours alone, so the length of a gap changes none of them.
 """
 
 import math
+from collections.abc import Callable, Mapping
 from dataclasses import replace
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridweek.functions.arrays import array_of, dot, least_squares, let, mean, median, root_mean_square, weighted_sum
+from gridweek.functions.arrays import let
 from gridweek.functions.clock import HOURS_PER_WEEK, add_hours
 from gridweek.functions.columns import named
-from gridweek.operators.panel import DAY_OF_WEEK, HOUR_OF_DAY, OBSERVED_HOURS, PAST_BY_HOUR, Panel
+from gridweek.functions.kernels import hourly_udf
+from gridweek.models import decomposition
+from gridweek.operators.panel import DAY_OF_WEEK, HOUR_OF_DAY, Panel
 from gridweek.settings import MIN_HISTORY, RUNUP, SEASON, WEEKEND, ForecastSpec
 
 LAG_NAMES = {1: "hour_ago", SEASON: "day_ago", HOURS_PER_WEEK: "week_ago"}
 # The scale is measured on the weeks that the profile was fitted to. The fewer they are, the more it flatters.
 SIGMA = f"scale * sqrt(1 + 2 * {HOURS_PER_WEEK} / n_observed)"
 
-# The last month, week, day and few hours before a horizon, over which offsets are summarised.
-_CLOSING_HOURS = (RUNUP, HOURS_PER_WEEK, SEASON, 4)
-# A past covariate seldom matters, so its slope starts as if so many hours had shown no effect.
-_DOUBTING_HOURS = 2 * SEASON
+_ARRAY = "array<double>"
+_LEARNT = ("learnt_slopes", "learnt_evidence")
 
 
 class Features:
@@ -46,7 +48,7 @@ class Features:
 
     def __init__(self, spec: ForecastSpec):
         horizons_back = f"int(({spec.horizon} - step) / {spec.horizon})"
-        month, week, day, hours = (f"closing_offsets[{horizons_back}][{index}]" for index in range(len(_CLOSING_HOURS)))
+        month, week, day, hours = (f"{name}[{horizons_back}]" for name in decomposition.CLOSING_HOURS)
         lead = f"(pmod(step - 1, {spec.horizon}) + 1)"
 
         def lagged(lag: int) -> str:
@@ -81,21 +83,19 @@ class Features:
 
 def with_features(panel: Panel) -> Panel:
     """Add the per-series columns that ``Features`` reads."""
-    if panel.has("closing_offsets"):
+    if panel.has("offsets"):
         return panel
-    announced = panel.spec.internal.announced_covariates
-    return _with_offsets(_with_profiles(panel)).add(
-        closing_offsets=_closing_offsets(panel.spec.horizon),
-        restlessness=_restlessness(),
-        hour_scores=_scores("usual", "usual"),
-        **{f"{name}_scores": _scores(name, f"transform(observed, t -> {name}[t])") for name in announced},
-    )
+    spec, covariates = panel.spec.internal, _covariates(panel.spec)
+    scored = {f"{name}_scores": covariates.index(name) for name in spec.announced_covariates}
+    arrays = ("slopes", "profiles", "offsets", *decomposition.CLOSING_HOURS, "hour_scores", *scored)
+    fields = {"n_observed": "int", "scale": "double", "restlessness": "double", **dict.fromkeys(arrays, _ARRAY)}
+    kernel = partial(decomposition.take_apart, spec.horizon, len(spec.known_covariates), list(scored.values()))
+    return replace(panel, rows=panel.rows.select("*", _per_series(panel, kernel, fields)))
 
 
 def staged_features(panel: Panel) -> Panel:
     """Compute the features once, for training and for the forecast that follows it."""
-    by_products = ["observed", "pairs", "changes", "driven", "usual"]
-    return with_features(panel.with_target()).staged("features", without=by_products)
+    return with_features(panel.with_target()).staged("features")
 
 
 def rehearsals(panel: Panel) -> Panel:
@@ -126,78 +126,16 @@ def learn_slopes(panel: Panel) -> DataFrame:
     A panel that is joined with this table starts its profiles from these slopes. The level and the daily
     cycle change with the season, so those always come from the panel itself.
     """
-    evidence = f"transform(changes, column -> {dot('column', 'column')}) AS learnt_evidence"
-    return _with_slopes(panel.fittable()).rows.selectExpr("item_id", "slopes AS learnt_slopes", evidence)
-
-
-def _covariates(spec: ForecastSpec) -> str:
-    return array_of([*spec.internal.known_covariates, *spec.internal.past_covariates])
-
-
-def _with_slopes(panel: Panel) -> Panel:
-    """Fit observed changes since the day before, in which the daily cycle and slow shifts of the level cancel.
-
-    Few days tell little, so short series get smaller slopes. What is believed beforehand enters as one
-    more equation per covariate.
-    """
-    usual_change = root_mean_square("filter(column, change -> change <> 0)")
-    doubt = f"IF(i < {len(panel.spec.known_covariates)}, 0, {_DOUBTING_HOURS} * pow({usual_change}, 2))"
-    evidence, believed = doubt if panel.spec.past_covariates else "0D", "0D"
-    if panel.has("learnt_slopes"):
-        evidence, believed = f"greatest(learnt_evidence[i], {evidence})", "coalesce(learnt_slopes[i], 0)"
-    target_changes = f"transform(pairs, t -> actual[t] - actual[t - {SEASON}])"
-    slopes = least_squares(
-        "transform(changes, (column, i) -> concat(column, transform(beliefs, (weight, j) -> IF(i = j, weight, 0))))",
-        f"concat({target_changes}, transform(beliefs, (weight, i) -> weight * {believed}))",
-        relative_ridge="4 / n_observed",
-    )
-    changes = f"transform(pairs, t -> coalesce(hours[t] - hours[t - {SEASON}], 0))"
-    return (
-        panel.add(observed=OBSERVED_HOURS)
-        .add(n_observed="size(observed)", pairs=f"filter(observed, t -> get(actual, t - {SEASON}) IS NOT NULL)")
-        .add(changes=f"transform({_covariates(panel.spec)}, hours -> {changes})")
-        .add(slopes=let("beliefs", f"transform(changes, (column, i) -> sqrt(coalesce({evidence}, 0)))", slopes))
-    )
-
-
-def _with_profiles(panel: Panel) -> Panel:
-    """Add the part of each hour that is ``driven`` by the covariates, what is ``usual`` besides, and their sum."""
-    covariates = _covariates(panel.spec)
-    usable_slopes = f"zip_with({covariates}, slopes, (hours, slope) -> IF(hours[0] IS NULL, 0, slope))"
-    remainders = "array_compact(transform(same, t -> IF(t < n_hours, actual[t] - driven[t], NULL)))"
-    usual = f"transform({PAST_BY_HOUR}, same -> coalesce({mean(remainders)}, last_value - driven[n_hours - 1]))"
-    return (
-        _with_slopes(panel)
-        .add(driven=weighted_sum("array_repeat(0D, size(weekend))", covariates, usable_slopes))
-        .add(usual=usual)
-        .add(profiles=f"transform(driven, (effect, t) -> effect + usual[t % {SEASON}])")
-    )
-
-
-def _with_offsets(panel: Panel) -> Panel:
-    """Add ``scale`` and ``offsets``, which are null where nothing was observed or the profile is exact."""
-    # For normal errors this scale is the standard deviation, but spikes inflate it far less.
-    miss = mean("transform(observed, t -> abs(actual[t] - profiles[t]))")
-    scaled = panel.add(scale=f"sqrt(pi() / 2) * round({miss}, 12)")
-    return scaled.add(offsets="transform(target, (value, t) -> try_divide(actual[t] - profiles[t], scale))")
-
-
-def _closing_offsets(horizon: int) -> str:
-    """For each horizon's end, from the origin backwards, the median offset over each of ``_CLOSING_HOURS``."""
-    closing = "array_compact(slice(offsets, greatest(1, ending - hours + 1), greatest(0, least(ending, hours))))"
-    medians = f"transform(array({', '.join(map(str, _CLOSING_HOURS))}), hours -> {median(closing)})"
-    return f"transform(sequence(n_hours, -{horizon}, -{horizon}), ending -> {medians})"
+    kernel = partial(decomposition.slopes_and_evidence, panel.spec.horizon, len(panel.spec.known_covariates))
+    fields = dict.fromkeys(_LEARNT, _ARRAY)
+    return panel.fittable().rows.select("item_id", _per_series(panel, kernel, fields))
 
 
-def _restlessness() -> str:
-    """By what share the last week's offsets lay further from their median than the scale expects."""
-    week = f"array_compact(slice(offsets, greatest(1, n_hours - {HOURS_PER_WEEK - 1}), {HOURS_PER_WEEK}))"
-    distance = let("middle", median("week"), mean("transform(week, offset -> abs(offset - middle))"))
-    return f"coalesce(sqrt(pi() / 2) * {let('week', week, distance)} - 1, 0)"
+def _covariates(spec: ForecastSpec) -> list[str]:
+    return [*spec.internal.known_covariates, *spec.internal.past_covariates]
 
 
-def _scores(values: str, known: str) -> str:
-    """An array in standard deviations from the mean of the array ``known``; 0 where it has none."""
-    spread = root_mean_square("transform(known, value -> value - centre)")
-    scores = f"transform({values}, value -> IF(spread > 0, (value - centre) / spread, 0))"
-    return let("known", known, let("centre", mean("known"), let("spread", spread, scores)))
+def _per_series(panel: Panel, kernel: Callable[..., tuple], fields: Mapping[str, str]) -> Column:
+    """The ``fields`` of a kernel as columns. As in ``Panel.add``, a generator has them computed exactly once."""
+    learnt = (F.col(name) if panel.has(name) else F.lit(None).cast(_ARRAY) for name in _LEARNT)
+    return F.inline_outer(F.array(hourly_udf(kernel, fields)("actual", *learnt, *_covariates(panel.spec))))

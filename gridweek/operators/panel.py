@@ -63,9 +63,9 @@ class Panel:
         """Only the series with a target and enough past to fit a model to."""
         return self.where(f"last_value IS NOT NULL AND n_hours >= {MIN_HISTORY}")
 
-    def staged(self, label: str, without: Sequence[str] = ()) -> "Panel":
+    def staged(self, label: str) -> "Panel":
         """Compute the panel once, for several uses."""
-        return replace(self, rows=stage(self.rows.drop(*without), label))
+        return replace(self, rows=stage(self.rows, label))
 
     def has(self, column: str) -> bool:
         return column in self.rows.columns
