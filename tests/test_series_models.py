@@ -197,3 +197,13 @@ def test_arima_fits_series_whose_factors_cancel(spark, tmp_path):
     assert_valid_deciles(weeks)
     assert len(weeks) == 4 * 168 and weeks.orders.notna().all()
     assert weeks.query("step == 1")["mean"].between(0.1, 0.7).all()
+
+
+def test_arima_fits_no_seasonal_factor_to_a_single_day(spark, tmp_path):
+    walks = 0.4 + np.random.default_rng(0).normal(0, 0.01, (200, 49)).cumsum(axis=1)
+    folder = write_tables(tmp_path, series_hours=[row for item, walk in enumerate(walks) for row in series(item, walk)])
+    first_hours = to_pandas(forecasts.forecast_arima(spark, folder).where("step = 1"))
+    by_day = first_hours[first_hours.orders.str.contains(r",1,\d\)$")]
+
+    assert len(by_day) > 3 and by_day.orders.str.endswith("(0,1,0)").all()
+    assert len(first_hours) == 200 and first_hours.sigma.between(0.004, 0.04).all()
