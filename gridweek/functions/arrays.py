@@ -27,10 +27,6 @@ def mean(values: str) -> str:
     return let("sample", values, let("base", "get(sample, 0)", around_first))
 
 
-def root_mean_square(values: str) -> str:
-    return let("sample", values, f"sqrt(try_divide({_squares('sample')}, size(sample)))")
-
-
 def median(values: str) -> str:
     middle = "(get(ranked, int((size(ranked) - 1) / 2)) + get(ranked, int(size(ranked) / 2))) / 2"
     return let("ranked", f"sort_array({values})", middle)

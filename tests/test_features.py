@@ -34,3 +34,17 @@ def test_profile_scale_and_anchor_follow_their_definitions(spark, tmp_path):
     assert np.allclose(varying.anchor, usual[np.arange(900, 900 + 168) % 24] + np.nanmedian(misses[-168:]))
     assert (constant.scale == 0).all() and (constant.anchor == 1e7 / 3).all()
     assert rows(panel.where("item_id = 2").rows.selectExpr("size(array_compact(offsets)) AS n"), "n") == [(0,)]
+
+
+def test_slopes_of_many_covariates_are_solved_in_one_pass(spark, tmp_path, capsys):
+    names = ("total_volume", "volume_sun", "volume_land_wind", "volume_sea_wind")
+    volumes, effects = np.random.default_rng(0).normal(1e6, 1e5, (4, 1500)), np.array([1e-7, -2e-7, 3e-7, 0])
+    delivered = series(1, np.roll(effects @ volumes, 48), **dict(zip(names, volumes)))
+    spec = ForecastSpec(horizon=48, known_covariates=("air_temperature",), past_covariates=names)
+    hours = measured_hours(spark, write_tables(tmp_path, series_hours=delivered))
+    learnt = learn_slopes(whole(hours, spec).staged("test"))
+    learnt.explain("formatted")
+
+    constant, *slopes = learnt.first().learnt_slopes
+    assert constant == 0 and np.allclose(slopes, effects, rtol=0, atol=2.5e-8)
+    assert "lambdafunction" not in capsys.readouterr().out
