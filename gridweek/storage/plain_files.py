@@ -1,14 +1,17 @@
 """Plain files under names of their own. Spark's writers only give folders of numbered parts."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 
 import pyarrow as pa
+from pyarrow.fs import FileType
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridweek.storage.paths import Location
 from gridweek.storage.task_files import TaskFolder
 
+_FILES_PER_BATCH = 32
+
 
 def write_files(files: DataFrame, folder: Location) -> int:
     """Have the tasks write each row's ``content`` under its ``name`` within the folder, and count the files.
@@ -18,6 +21,38 @@ def write_files(files: DataFrame, folder: Location) -> int:
     return for_each_file(files.select("name", F.col("content").cast("binary")), TaskFolder.of(folder).put)
 
 
+def find_files(folder: Location, file_names: Collection[str]) -> DataFrame:
+    """The ``path`` within the folder, and the ``file_name``, of the files of those names in its subfolders.
+
+    Tasks look into many subfolders each. Spark's readers would start a task for every one, on every read.
+    """
+    shared, wanted = TaskFolder.of(folder), set(file_names)
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parents = batch["parent"].to_pylist()
+            paths = [f"{at}/{name}" for at in parents for name in shared.names(at, FileType.File) if name in wanted]
+            yield pa.record_batch({"path": pa.array(paths, pa.string())})
+
+    subfolders = pa.table({"parent": pa.array(shared.names("", FileType.Directory), pa.string())})
+    files = folder.spark.createDataFrame(subfolders).mapInArrow(look, "path string")
+    return files.withColumn("file_name", F.substring_index("path", "/", -1))
+
+
+def read_files(files: DataFrame, folder: Location) -> DataFrame:
+    """Have the tasks add the ``file_text`` at each row's ``path`` within the folder. The files must be small."""
+    shared = TaskFolder.of(folder)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, _FILES_PER_BATCH):
+                some = batch.slice(start, _FILES_PER_BATCH)
+                texts = [shared.get(path).decode(errors="replace") for path in some["path"].to_pylist()]
+                yield some.append_column("file_text", pa.array(texts, pa.string()))
+
+    return files.mapInArrow(read, files.withColumn("file_text", F.lit("")).schema)
+
+
 def for_each_file(files: DataFrame, action: Callable[..., None]) -> int:
     """Call ``action`` on the executors with the columns of every row, and count the rows."""
 

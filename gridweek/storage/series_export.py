@@ -7,11 +7,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridweek.sources.text_files import LooseFiles
+from gridweek.operators.sizing import in_tasks
+from gridweek.settings import RUNUP
+from gridweek.sources.text_files import StoredTexts
 from gridweek.storage.bundles import CSV_OPTIONS, DATASETS, dated_name, schema_of
 from gridweek.storage.paths import Location
-from gridweek.storage.plain_files import write_files
+from gridweek.storage.plain_files import find_files, read_files, write_files
 from gridweek.storage.versions import begin_version, commit_version, current_version
+from gridweek.storage.workspace import stage
 
 # The columns that are headed by the feed's own name for their source.
 _HEADINGS = {"volume_land_wind": "volume_land-wind", "volume_sea_wind": "volume_sea-wind"}
@@ -41,17 +44,18 @@ class SeriesExport:
     def read(self) -> dict[str, DataFrame]:
         """The datasets of the latest export, with each row's ``file_name`` and its ``line_no`` after the header.
 
-        A file that is missing, has another header or holds a malformed line is an error.
+        A file that is missing, has another header or holds a malformed line is an error. Each file is split in the
+        task that opens it, so its lines are numbered without being stored or shuffled.
         """
         version = current_version(self._root)
         if version is None:
             raise FileNotFoundError(f"{self._root.path} holds no complete export")
-        files = LooseFiles.find(version.folder, self._names.values())
-        if files.listing.count() != version.manifest["n_files"]:
-            raise FileNotFoundError(f"{version.folder.path} no longer has its {version.manifest['n_files']} files")
-        lines = files.lines(self._with_verdict, preamble_lines=0)
-        lines = lines.where("IF(file_reason IS NULL, line IS NOT NULL, raise_error(file_reason))")
-        return {dataset: self._parsed(dataset, lines) for dataset in DATASETS}
+        n_files = version.manifest["n_files"]
+        listing = stage(find_files(version.folder, self._names.values()), "listing")
+        if listing.count() != n_files:
+            raise FileNotFoundError(f"{version.folder.path} no longer has its {n_files} files")
+        listing = in_tasks(listing, n_files, weight=RUNUP)
+        return {dataset: self._parsed(dataset, listing, version.folder) for dataset in DATASETS}
 
     def _files(self, dataset: str, rows: DataFrame) -> DataFrame:
         line = F.to_csv(F.struct(*DATASETS[dataset]), CSV_OPTIONS).alias("line")
@@ -65,9 +69,11 @@ class SeriesExport:
         is_other = ~F.col("header").eqNullSafe(expected[F.col("file_name")])
         return files.withColumn("file_reason", F.when(is_other, F.concat(F.lit("Unexpected header in "), "path")))
 
-    def _parsed(self, dataset: str, lines: DataFrame) -> DataFrame:
+    def _parsed(self, dataset: str, listing: DataFrame, folder: Location) -> DataFrame:
+        files = StoredTexts(read_files(listing.where(F.col("file_name") == self._names[dataset]), folder))
+        lines = files.lines(self._with_verdict, preamble_lines=0)
+        own = lines.where("IF(file_reason IS NULL, line IS NOT NULL, raise_error(file_reason))")
         row = F.from_csv("line", schema_of(dataset), {**CSV_OPTIONS, "mode": "FAILFAST"})
-        own = lines.where(F.col("file_name") == self._names[dataset])
         return own.select("file_name", (F.col("line_no") - 1).cast("int").alias("line_no"), F.inline(F.array(row)))
 
 

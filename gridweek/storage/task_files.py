@@ -5,7 +5,7 @@ import uuid
 from dataclasses import dataclass
 from typing import Self
 
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark import cloudpickle
 
 import gridweek
@@ -33,6 +33,16 @@ class TaskFolder:
         file_system, root = FileSystem.from_uri(self.uri)
         return file_system, f"{root}/{name}"
 
+    def names(self, within: str, kind: FileType) -> list[str]:
+        """The names of the files, or of the folders, that lie directly ``within`` a part of this folder."""
+        file_system, path = self.locate(within)
+        return [entry.base_name for entry in file_system.get_file_info(FileSelector(path)) if entry.type == kind]
+
+    def get(self, name: str) -> bytes:
+        file_system, path = self.locate(name)
+        with file_system.open_input_stream(path, compression=None) as stream:
+            return stream.read()
+
     def put(self, name: str, content: bytes) -> None:
         """Write a file so that it is never seen half-written, even if two attempts of a task run at once."""
         file_system, path = self.locate(name)
