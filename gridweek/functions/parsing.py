@@ -12,6 +12,8 @@ from gridweek.functions.clock import add_hours, midnight
 from gridweek.functions.columns import ColumnOrName, as_column
 
 _NUMBER = r"^ *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
+# Without an exponent, a number this short cannot overflow.
+_PLAIN_NUMBER = r"^[\d.]{1,30}+\z"
 _CSV_STAMP = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _ISO_STAMP = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d"
 _ISO_STAMP_LENGTH = len("2025-01-05T23:00:00")
@@ -20,10 +22,11 @@ _CSV_FIELD = r'( *"[^"]*+(?:""[^"]*+)*+" *|[^,]*+),'
 
 
 def finite_number(text: ColumnOrName) -> Column:
-    """A decimal number as a double."""
+    """A decimal number as a double. Only one with a sign, padding or an exponent pays for the full check."""
     text = as_column(text)
     number = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & (F.abs(number) < float("inf")), number)
+    checked = text.rlike(_NUMBER) & (F.abs(number) < float("inf"))
+    return F.when(text.rlike(_PLAIN_NUMBER) | checked, number)
 
 
 def whole_number(text: ColumnOrName) -> Column:

@@ -29,6 +29,13 @@ def test_only_finite_decimals_are_numbers(spark):
     assert numbers == [1.5, -2000.0, 0.5, *[None] * 7]
 
 
+def test_plain_numbers_are_read_without_the_full_check(spark, monkeypatch):
+    monkeypatch.setattr(parsing, "_NUMBER", "matches no number")
+    texts = ["295518", "0.507", "1.", ".5", "1.2.3", ".", "9" * 400, "7\n"]
+    numbers = evaluate(spark, *(parsing.finite_number(F.lit(text)) for text in texts))
+    assert numbers == [295518.0, 0.507, 1.0, 0.5, *[None] * 4]
+
+
 def test_closing_hour_24_stays_on_its_date(spark):
     cases = [("20241231", "24"), ("20240229", "1"), ("20230229", "1"), ("20240101", "0"), ("20240101", "25")]
     times = evaluate(spark, *(parsing.hour_ending_to_time(F.lit(day), F.lit(hour)) for day, hour in cases))
