@@ -241,11 +241,21 @@ def _by_series(hours: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _folded(series: Panel) -> Panel:
-    """Renumber the delivered hours of the series that have a past, so that its long gaps are short."""
-    bounded = series.add_column("origin_hour", epoch_hour("origin")).add(
-        first_hour="delivered[0].hour",
-        span="origin_hour - delivered[0].hour + 1",
-        gaps=long_gaps.find_gaps("delivered.hour", "origin_hour", series.spec.horizon),
+    """Renumber the delivered hours of the series that have a past, so that its long gaps are short.
+
+    A series with one entry for every hour is ``unbroken_until`` its last. Spark interprets a lambda element by
+    element, so only the other series are searched for gaps, and only they are later spread hour by hour.
+    """
+    every_hour = "sequence(delivered[0].hour, delivered[0].hour + size(delivered) - 1)"
+    gaps = long_gaps.find_gaps("delivered.hour", "origin_hour", series.spec.horizon)
+    bounded = (
+        series.add_column("origin_hour", epoch_hour("origin"))
+        .add(
+            first_hour="delivered[0].hour",
+            span="origin_hour - delivered[0].hour + 1",
+            unbroken_until=f"IF(delivered.hour = {every_hour}, element_at(delivered, -1).hour, NULL)",
+        )
+        .add(gaps=f"IF(origin_hour <= unbroken_until, array(), {gaps})")
     )
     values = {name: f"entry.{name}" for name in series.rows.schema["delivered"].dataType.elementType.names}
     renumbered = struct_of(**values | {"hour": long_gaps.packed_hour("entry.hour")})
@@ -286,13 +296,14 @@ def _filled(series: Panel) -> Panel:
 def _carried_forward(column: str, end: str) -> str:
     """Each known value lasts until the next one, and the first also stands for the hours before it."""
     length = f"coalesce(get(known, i + 1).hour, {end} + 1) - IF(i = 0, first_hour, entry.hour)"
-    return let(
+    carried = let(
         "known",
         f"filter(entries, entry -> entry.{column} IS NOT NULL AND entry.hour <= {end})",
         f"""IF(size(known) = 0,
             array_repeat(double(NULL), {end} - first_hour + 1),
             flatten(transform(known, (entry, i) -> array_repeat(entry.{column}, {length}))))""",
     )
+    return let("given", _as_delivered(column, end), f"IF(forall(given, value -> value IS NOT NULL), given, {carried})")
 
 
 def _delayed(column: str, hours: int) -> str:
@@ -307,7 +318,13 @@ def _with_gaps(column: str, end: str) -> str:
     value = f"array(entry.{column})"
     padded = f"IF({absent} = 0, {value}, concat({value}, array_repeat(double(NULL), {absent})))"
     known = f"filter(entries, entry -> entry.hour <= {end})"
-    return let("known", known, f"flatten(transform(known, (entry, i) -> {padded}))")
+    spread = let("known", known, f"flatten(transform(known, (entry, i) -> {padded}))")
+    return f"coalesce({_as_delivered(column, end)}, {spread})"
+
+
+def _as_delivered(column: str, end: str) -> str:
+    """The values up to ``end`` of a series that is unbroken until then; otherwise null."""
+    return f"IF({end} <= unbroken_until, slice(entries.{column}, 1, {end} - first_hour + 1), NULL)"
 
 
 def _weekends(week_hour: str, length: str) -> str:
