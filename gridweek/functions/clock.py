@@ -63,8 +63,9 @@ def is_weekend(time: ColumnOrName) -> Column:
 
 def within_days(time: ColumnOrName, day: ColumnOrName | date, before: int, after: int) -> Column:
     """True from midnight ``before`` days ahead of ``day`` up to, not including, midnight ``after`` days on."""
-    time, start = as_column(time), midnight(day)
-    return (time >= add_hours(start, -24 * before)) & (time < add_hours(start, 24 * after))
+    time, day = as_column(time), F.lit(day) if isinstance(day, date) else as_column(day)
+    # Moving a date is a sum of integers, whereas ``add_hours`` would go through the calendar for every row.
+    return (time >= midnight(F.date_sub(day, before))) & (time < midnight(F.date_add(day, after)))
 
 
 def in_period(time: ColumnOrName, start: date | None, end: date | None) -> Column:

@@ -4,10 +4,14 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from gridweek.functions.clock import add_hours, midnight, within_days
 from gridweek.plans.prediction import score_published
 from gridweek.queries import backtests, files, forecasts, quality, readings
 from gridweek.storage.bundles import ForecastArchive
+from gridweek.storage.workspace import stage
+from tests.support import rows
 from tests.test_storage import FIRST, bundle
 
 
@@ -86,3 +90,12 @@ def test_both_cuts_of_a_calibration_come_from_series_that_were_packed_once(spark
 def test_only_repeated_hours_of_a_merge_are_joined(spark, sample_folder, plan_of):
     plan = plan_of(files.merge_history(spark, sample_folder))
     assert sorted(re.findall(r"Location: .*/staged-([a-z]+)", plan)) == ["merged"] * 2 + ["repeats"] * 4
+
+
+def test_a_window_of_days_needs_no_calendar_arithmetic_for_each_row(spark, plan_of):
+    time = add_hours(midnight(F.lit("2025-03-27")), "id").alias("time")
+    hours = stage(spark.range(24 * 7).select("id", time, F.to_date(F.lit("2025-03-31")).alias("day")), "hours")
+    window = hours.where(within_days("time", "day", 2, 1))
+
+    assert rows(window, "id") == [(hour,) for hour in range(48, 120)]
+    assert "timestampadd" not in plan_of(window)
